@@ -1,0 +1,29 @@
+"""Aggregates of prices whose rounding and ties do not depend on the order of summation."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marketsift.functions import ColumnOrName, as_column
+
+# Values below the limit are summed in this type, which leaves room for 10^15 of them.
+_EXACT_TYPE = "decimal(28,12)"
+_EXACT_LIMIT = 1e11
+
+
+def exact_mean(values: ColumnOrName, places: int | None = None) -> Column:
+    """The mean of the values as they were written, optionally rounded half up.
+
+    In binary arithmetic the mean of 1.00 and 1.01 falls just short of 1.005 and may round down,
+    so the sum is taken in decimals. A group with a value too large for that falls back on doubles.
+    """
+    values = as_column(values)
+    fits = F.abs(values) < _EXACT_LIMIT
+    exact, inexact = F.avg(F.when(fits, values).cast(_EXACT_TYPE)), F.avg(values)
+    if places is not None:
+        exact, inexact = F.round(exact, places), F.round(inexact, places)
+    return F.when(F.bool_and(fits), exact.cast("double")).otherwise(inexact)
+
+
+def rounded_stddev(values: ColumnOrName, places: int) -> Column:
+    """The sample standard deviation rounded half up, after shedding the binary noise that hides a tie."""
+    return F.round(F.round(F.stddev_samp(values), places + 8), places)

@@ -1,0 +1,27 @@
+"""Advert links: cutting tracking suffixes and decoding hidden paths."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marketsift.functions import ColumnOrName, as_column
+
+# The well-formed UTF-8 sequences of two to four bytes (RFC 3629), with one character standing for each byte.
+_MULTIBYTE = (
+    r"[\xC2-\xDF][\x80-\xBF]"
+    r"|(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+    r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
+)
+
+
+def canonical_link(link: ColumnOrName) -> Column:
+    """A link cut before its first ``#`` or ``?``, which identifies the advert however it was reached."""
+    return F.substring_index(F.substring_index(link, "#", 1), "?", 1)
+
+
+def decode_base64(encoded: ColumnOrName) -> Column:
+    """The text that base64 encodes, without bytes that are not UTF-8; null if invalid or mispadded."""
+    encoded = as_column(encoded)
+    well_formed = encoded.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z") & (F.length(encoded) % 4 == 0)
+    octets = F.decode(F.try_to_binary(F.when(well_formed, encoded), F.lit("base64")), "ISO-8859-1")
+    valid_octets = F.regexp_replace(octets, rf"({_MULTIBYTE})|[\x80-\xFF]", "$1")
+    return F.encode(valid_octets, "ISO-8859-1").cast("string")

@@ -1,0 +1,42 @@
+"""Pack weights and prices per kilogram, read from a product's format text."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marketsift.functions import ColumnOrName, as_column
+from marketsift.functions.numbers import commas_as_dots, finite
+from marketsift.functions.text import first_match
+
+# A number and the unit of weight that follows it.
+_WEIGHT = r"(?<![0-9])([0-9]++[.,]?[0-9]*+)\s*+(?i)(kg|g)"
+
+# A number with a fractional part.
+_FRACTIONAL = r"(?<![0-9])([0-9]++[.,][0-9]++)"
+
+
+def _first_decimal(text: ColumnOrName, pattern: str) -> Column:
+    return finite(commas_as_dots(first_match(text, pattern)).try_cast("double"))
+
+
+def listed_unit_price(format_text: ColumnOrName) -> Column:
+    """The price per kilogram that a shop lists, taken to be the first number with a fractional part.
+
+    A fractional pack weight comes first and is mistaken for it: ``2,5 kg 8,00 €/kg`` gives 2.5.
+    """
+    return _first_decimal(format_text, _FRACTIONAL)
+
+
+def pack_weight(format_text: ColumnOrName) -> Column:
+    """The first weight in kilograms, taken as grams if the whole text has a ``g`` but no ``kg``.
+
+    The test is case-sensitive, so ``12 Kg`` gives 0.012, and ``400 g 9,50 €/kg`` gives 400.
+    """
+    text = as_column(format_text)
+    in_grams = text.contains("g") & ~text.contains("kg")
+    return _first_decimal(text, _WEIGHT) / F.when(in_grams, 1000.0).otherwise(1.0)
+
+
+def pack_weight_by_unit(format_text: ColumnOrName) -> Column:
+    """The first weight in kilograms, going by its own unit. ``12 Kg`` gives 12 and ``400 g`` 0.4."""
+    in_grams = F.regexp_extract(format_text, _WEIGHT, 2).isin("g", "G")
+    return _first_decimal(format_text, _WEIGHT) / F.when(in_grams, 1000.0).otherwise(1.0)

@@ -1,0 +1,77 @@
+"""Reading prices as each kind of site writes them, converting them and labelling them."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marketsift.functions import ColumnOrName, as_column
+from marketsift.functions.numbers import (
+    decimal_comma,
+    finite,
+    first_comma_as_dot,
+    only_digits,
+    plain_decimal,
+    plain_digits,
+)
+from marketsift.functions.text import empty_as_null, first_non_empty, joined, or_default, without
+
+# What may surround the digits of a rent in pesos.
+RENT_DECORATION = ("$", "/mes", ".", ",", "\n")
+
+# Units of each currency that buy one euro.
+UNITS_PER_EURO = {"CLP": 980.0}
+
+
+def strict_price(text: ColumnOrName, decoration: Iterable[str] = RENT_DECORATION) -> Column:
+    """A whole price if only digits remain without the decoration, else 0. ``UF 15`` gives 0."""
+    return or_default(plain_digits(without(text, decoration)), 0.0)
+
+
+def digits_price(text: ColumnOrName) -> Column:
+    """All digits as one price, 0 if none. A discount badge spoils it: ``$370.000 -5%`` gives 3700005."""
+    return or_default(finite(empty_as_null(only_digits(text)).try_cast("double")), 0.0)
+
+
+def first_amount(text: ColumnOrName) -> Column:
+    """The first amount without its separators, 0 if none. ``$370.000 -5%`` gives 370000."""
+    return digits_price(F.regexp_extract(text, "[0-9][0-9.,]*", 0))
+
+
+def pound_price(text: ColumnOrName) -> Column:
+    """A price such as ``£1,045.17``; null if it does not parse."""
+    return plain_decimal(without(text, ("£", ",")))
+
+
+def _price_characters(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, "[^0-9.,]+", "")
+
+
+def comma_price(text: ColumnOrName) -> Column:
+    """A price such as ``54,99 €``; null if it does not parse, as with the two marks in ``1.234,56``."""
+    return decimal_comma(_price_characters(text))
+
+
+def dotted_price_text(text: ColumnOrName) -> Column:
+    """A displayed price reduced to digits and marks, its first comma turned into a dot; still text."""
+    return first_comma_as_dot(_price_characters(text))
+
+
+def join_price_parts(whole: ColumnOrName, fraction: ColumnOrName) -> Column:
+    """The text of a price that is displayed in two pieces: ``24,`` and ``99`` give ``24.99``."""
+    parts = joined(".", first_non_empty(whole, default="0"), first_non_empty(fraction, default="0"))
+    return F.regexp_replace(parts, "[^0-9.]+", "")
+
+
+def in_euros(
+    price: ColumnOrName, currency: ColumnOrName, units_per_euro: Mapping[str, float] = UNITS_PER_EURO
+) -> Column:
+    """A price in euros. A null or unlisted currency is taken to be euros already."""
+    currency = as_column(currency)
+    rates = [F.when(currency == code, units) for code, units in units_per_euro.items()]
+    return as_column(price) / F.coalesce(*rates, F.lit(1.0))
+
+
+def money_label(amount: ColumnOrName) -> Column:
+    """An amount rounded half up, like ``$616,501``. Alone, ``format_number`` would round half to even."""
+    return F.concat(F.lit("$"), F.format_number(F.round(amount), 0))

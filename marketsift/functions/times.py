@@ -1,0 +1,31 @@
+"""Wall-clock times. Nothing here depends on the session's time zone."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marketsift.functions import ColumnOrName, as_column
+
+MICROS_PER_SECOND = 1_000_000
+
+
+def parse_capture_time(text: ColumnOrName) -> Column:
+    """A real date and time written exactly like ``2026-03-02 17:05:09``; otherwise null."""
+    text = as_column(text)
+    well_formed = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+    return F.when(well_formed, text).try_cast("timestamp_ntz")
+
+
+def day_of(time: ColumnOrName) -> Column:
+    """The date of a time."""
+    return as_column(time).cast("date")
+
+
+def week_of(time: ColumnOrName) -> Column:
+    """The date of the Monday that starts a time's week."""
+    return F.trunc(day_of(time), "week")
+
+
+def clock_micros(time: ColumnOrName) -> Column:
+    """Microseconds that the clock has advanced since 1970, for arithmetic on times."""
+    elapsed = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (elapsed.cast("decimal(20,6)") * MICROS_PER_SECOND).cast("bigint")

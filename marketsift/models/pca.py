@@ -1,0 +1,28 @@
+"""Principal components of the scaled features. They follow from the moments, without another pass."""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.models.features import Moments, scaled_names, weighted_sum
+from marketsift.sources.tables import small_table
+
+
+def principal_axes(moments: Moments, count: int = 2) -> dict[str, np.ndarray]:
+    """The unit vectors of greatest variance as ``pc1``, ``pc2``, ..., each with its largest weight positive."""
+    _, vectors = np.linalg.eigh(moments.scaled_covariance)
+    leading = vectors.T[::-1][:count]
+    return {f"pc{rank}": axis * np.sign(axis[np.abs(axis).argmax()]) for rank, axis in enumerate(leading, 1)}
+
+
+def with_scores(scaled_rows: DataFrame, moments: Moments, count: int = 2) -> DataFrame:
+    """Add each row's uncentred score on every component. Fewer than two rows have no components."""
+    columns = scaled_names(moments.features)
+    scores = {name: weighted_sum(columns, axis) for name, axis in principal_axes(moments, count).items()}
+    return scaled_rows.withColumns(scores).where(F.lit(moments.count >= 2))
+
+
+def loadings(spark: SparkSession, moments: Moments, count: int = 2) -> DataFrame:
+    """One row per ``feature`` with its weight in every component."""
+    weights = {f"{name}_weight": axis for name, axis in principal_axes(moments, count).items()}
+    return small_table(spark, {"feature": list(moments.features), **weights}).where(F.lit(moments.count >= 2))

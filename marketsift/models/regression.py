@@ -1,0 +1,64 @@
+"""Unregularised least squares, solved exactly from the moments of the training rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketsift.models.features import Moments, weighted_sum
+
+# Predictors that are correlated more closely than this are treated as one.
+_COLLINEAR = 1e-12
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Weights in the predictors' own units. Without training rows, the ``intercept`` is None."""
+
+    target: str
+    predictors: Sequence[str]
+    weights: Sequence[float]
+    intercept: float | None
+
+    @classmethod
+    def fit(cls, training: Moments, target: str, predictors: Sequence[str]) -> "LinearModel":
+        """Solve the normal equations. A constant predictor gets weight 0."""
+        y, xs = training.features.index(target), [training.features.index(name) for name in predictors]
+        correlations, scales = training.scaled_covariance, training.scales
+        standard, *_ = np.linalg.lstsq(correlations[np.ix_(xs, xs)], correlations[xs, y], rcond=_COLLINEAR)
+        weights = np.divide(standard * scales[y], scales[xs], out=np.zeros(len(xs)), where=scales[xs] > 0)
+        intercept = float(training.means[y] - weights @ training.means[xs]) if training.count else None
+        return cls(target, predictors, weights.tolist(), intercept)
+
+    def prediction(self) -> Column:
+        """The predicted target; null if the model had nothing to train on."""
+        if self.intercept is None:
+            return F.lit(None).cast("double")
+        return weighted_sum(self.predictors, self.weights, self.intercept)
+
+    def report(self, split_rows: DataFrame, scaling: Moments) -> DataFrame:
+        """One row: row counts, the scales, the coefficients in scaled units, and test ``r2`` and ``rmse``."""
+        scales = {name: float(scaling.scales[scaling.features.index(name)]) for name in self.predictors}
+        trained = self.intercept is not None
+        constants = {
+            **{f"{name}_scale": scale if scaling.count > 1 else None for name, scale in scales.items()},
+            "intercept": self.intercept,
+            **{f"{name}_weight": w * scales[name] if trained else None for name, w in zip(scales, self.weights)},
+        }
+        tested = split_rows.select(F.expr(f"if(is_test, `{self.target}`, NULL) AS actual"), self.prediction().alias("predicted"))
+        errors = tested.selectExpr(
+            "count(*) AS examples",
+            "count(actual) AS test_rows",
+            "avg(pow(actual - predicted, 2)) AS mean_square",
+            "if(min(actual) < max(actual), var_pop(actual), NULL) AS variance",
+        )
+        return errors.select(
+            "examples",
+            F.expr("examples - test_rows AS train_rows"),
+            "test_rows",
+            *(F.lit(value).cast("double").alias(name) for name, value in constants.items()),
+            F.expr("1 - try_divide(mean_square, variance) AS r2"),
+            F.expr("sqrt(mean_square) AS rmse"),
+        )

@@ -1,0 +1,80 @@
+"""Decision trees as tables that people can read."""
+
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketsift.models.classifiers import class_position, classes_of, with_target
+from marketsift.models.features import is_complete, sql_double, with_vector
+from marketsift.operators.sampling import SEED
+
+# By node id, the column and threshold of each split. The root is 1, and node n leads to 2n and 2n + 1.
+Splits = Mapping[int, tuple[str, float]]
+
+# Candidate thresholds per feature. An explanation is read for its thresholds, so they should be fine.
+_EXPLANATION_BINS = 256
+
+# Below this, a gain in purity is rounding noise.
+_LEAST_GAIN = 1e-12
+
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+
+
+def splits_of(tree: DecisionTreeClassificationModel, columns: Sequence[str]) -> Splits:
+    """The splits of a tree that was fitted on a vector of these columns."""
+    splits, pending = {}, [1]
+    for position, threshold in _NODE.findall(tree.toDebugString):
+        node = pending.pop()
+        if position:
+            splits[node] = (columns[int(position)], float(threshold))
+            pending += [2 * node + 1, 2 * node]
+    return splits
+
+
+def rules_text(tree: DecisionTreeClassificationModel, columns: Sequence[str], classes: Sequence[int]) -> str:
+    """A tree's nested rules, with column names and labels in place of their positions."""
+    named = re.sub(r"feature (\d+)", lambda found: columns[int(found[1])], tree.toDebugString)
+    return re.sub(r"(?<=Predict: )(\d+)\.0", lambda found: str(classes[int(found[1])]), named)
+
+
+def _leaf_id(splits: Splits, node: int = 1) -> str:
+    if node not in splits:
+        return str(node)
+    column, threshold = splits[node]
+    return f"if(`{column}` <= {sql_double(threshold)}, {_leaf_id(splits, 2 * node)}, {_leaf_id(splits, 2 * node + 1)})"
+
+
+def node_table(rows: DataFrame, splits: Splits, label: str) -> DataFrame:
+    """Per node: its split, the ``examples`` that reach it, their commonest label and how many agree."""
+    levels = (2 * max(splits, default=0) + 1).bit_length()
+    ancestors = ", ".join(f"shiftright(leaf, {level})" for level in range(levels))
+    rules = ", ".join(f"{node}, ('{column}' AS feature, {sql_double(at)} AS threshold)" for node, (column, at) in splits.items())
+    return (
+        rows.selectExpr(f"{_leaf_id(splits)} AS leaf", f"`{label}` AS label")
+        .selectExpr(f"explode(array_remove(array({ancestors}), 0)) AS node_id", "label")
+        .groupBy("node_id", "label")
+        .count()
+        .groupBy("node_id")
+        .agg(
+            F.expr("sum(count) AS examples"),
+            F.expr("min_by(label, (-count, label))").alias(label),
+            F.expr("max(count) AS agreeing"),
+        )
+        .withColumn("rule", F.expr(f"try_element_at(cast(map({rules}) AS map<int, struct<feature: string, threshold: double>>), node_id)"))
+        .select("node_id", "rule.*", "examples", label, "agreeing")
+        .orderBy("node_id")
+    )
+
+
+def explain_labels(rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 3) -> DataFrame:
+    """The ``node_table`` of a shallow tree fitted on all complete rows, in the features' own units."""
+    complete = rows.where(is_complete(features))
+    classes, splits = classes_of(complete, label), {}
+    if len(classes) > 1:
+        examples = with_target(with_vector(complete, features), class_position(label, classes), len(classes))
+        tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=_EXPLANATION_BINS, minInfoGain=_LEAST_GAIN, seed=SEED)
+        splits = splits_of(tree.fit(examples), features)
+    return node_table(complete, splits, label)

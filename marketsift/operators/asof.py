@@ -1,0 +1,34 @@
+"""A forward as-of join: for each row, the first event of its key within a time limit."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketsift.operators.merging import lookup
+
+
+def first_event_after(rows: DataFrame, events: DataFrame, key: str, time: str, event_id: str, limit: int) -> DataFrame:
+    """Add ``event``: the ``delay`` and ``id`` of the key's earliest event from 0 to ``limit`` after the row.
+
+    Times are integers. Simultaneous events go to the lowest id, and ``event`` is null without one.
+
+    A range join would pair every row of a hot key with every event near it. Instead, the distinct
+    moments of both sides are laid on one timeline per key and span of ``limit``, and each moment
+    takes the nearest event ahead. Events are also copied to the span before, whose rows they can serve.
+    """
+    moment = F.struct(key, time).alias("_moment")
+    span = F.expr(f"(`{time}` - pmod(`{time}`, {limit})) DIV {limit}")
+    asked = rows.select(key, time, span.alias("_span"))
+    offered = events.select(key, time, F.explode(F.array(span, span - 1)).alias("_span"), F.col(event_id).alias("_id"))
+    timeline = (
+        asked.unionByName(offered, allowMissingColumns=True)
+        .groupBy(key, "_span", time)
+        .agg(F.expr("min(_id) AS _id"), F.expr("bool_or(_id IS NULL) AS _asked"))
+    )
+    ahead = Window.partitionBy(key, "_span").orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, 0)
+    nearest = F.expr(f"last(if(_id IS NULL, NULL, struct(`{time}` AS time, _id AS id)), true)").over(ahead)
+    answers = (
+        timeline.withColumn("_next", nearest)
+        .where(f"_asked AND _next.time - `{time}` <= {limit}")
+        .select(moment, F.expr(f"struct(_next.time - `{time}` AS delay, _next.id AS id) AS event"))
+    )
+    return lookup(rows.select("*", moment), answers, "_moment").drop("_moment")

@@ -1,0 +1,79 @@
+"""Percentiles and box statistics per group.
+
+Spark's exact ``percentile`` gathers a group's distinct values in one task's memory. Here equal values
+are counted first and then ranked by a distributed running total, so a group may be of any size.
+Null, NaN and infinite values are left out.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketsift.functions.numbers import finite
+from marketsift.operators.cleaning import derive_once
+from marketsift.operators.merging import lookup
+from marketsift.operators.ordering import TASK_ROWS, running_total
+from marketsift.workspace import stage
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# Tukey's fences lie this many interquartile ranges outside the box.
+FENCE_RANGES = 1.5
+FENCE_TOLERANCE = 1e-9
+
+
+def _values(rows: DataFrame, by: str, column: str) -> DataFrame:
+    return derive_once(rows, "value", finite(column)).select(by, "value").where("value IS NOT NULL")
+
+
+def _ranked_values(rows: DataFrame, by: str, column: str, task_rows: int) -> DataFrame:
+    counted = _values(rows, by, column).groupBy(by, "value").agg(F.expr("count(*) AS copies"))
+    return running_total(stage(counted), [by], ["value"], "copies", task_rows)
+
+
+def _interpolate(ranked: DataFrame, by: str, fractions: Mapping[str, float]) -> DataFrame:
+    columns = [F.expr("sum(copies) AS count")]
+    for name, fraction in fractions.items():
+        position = f"{float(fraction)}D * (group_total - 1)"
+        below = f"min(value) FILTER (WHERE running_total > floor({position}))"
+        above = f"min(value) FILTER (WHERE running_total > ceil({position}))"
+        columns.append(F.expr(f"{below} + ({above} - {below}) * max({position} % 1)").alias(name))
+    return ranked.groupBy(by).agg(*columns)
+
+
+def exact_percentiles(
+    rows: DataFrame, by: str, column: str, fractions: Mapping[str, float], task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Per group, the ``count`` of values and each named fraction p, interpolated at position p(n - 1)."""
+    return _interpolate(_ranked_values(rows, by, column, task_rows), by, fractions)
+
+
+def box_statistics(rows: DataFrame, by: str, column: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Per group, the count, exact quartiles, whiskers and number of outliers of a box plot."""
+    ranked = _ranked_values(rows, by, column, task_rows)
+    # A struct equals itself even when the key in it is null.
+    box = F.struct(by).alias("_box")
+    values = ranked.select(box, "value", "copies")
+    boxes = _interpolate(ranked, by, QUARTILES).select(box, "*")
+    reach = f"{FENCE_RANGES}D * (q3 - q1) + {FENCE_TOLERANCE}D"
+    return (
+        lookup(values, boxes, "_box", "inner")
+        .withColumn("inside", F.expr(f"value BETWEEN q1 - ({reach}) AND q3 + ({reach})"))
+        .groupBy(by, "count", *QUARTILES)
+        .agg(
+            F.expr("min(value) FILTER (WHERE inside) AS low_whisker"),
+            F.expr("max(value) FILTER (WHERE inside) AS high_whisker"),
+            F.expr("sum(if(inside, 0, copies)) AS outliers"),
+        )
+    )
+
+
+def approximate_percentiles(
+    rows: DataFrame, by: str, column: str, percents: Sequence[int], rank_error: float = 1e-4
+) -> DataFrame:
+    """Per group and ``pct``, the ``count`` of values and a ``value`` of nearly that rank, in one pass."""
+    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))
+    estimates = F.map_from_arrays(F.lit(list(percents)), sketch).alias("estimates")
+    sketched = _values(rows, by, column).groupBy(by).agg(F.expr("count(*) AS count"), estimates)
+    return sketched.select(by, "count", F.explode("estimates").alias("pct", "value"))

@@ -1,0 +1,21 @@
+"""Price reports. All are partial aggregates, so only one row per task and group is shuffled."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketsift.functions.prices import money_label
+
+
+def price_by(listings: DataFrame, *keys: str) -> DataFrame:
+    """Per group, in key order: the number of ``listings``, their ``avg_price`` and its ``price_label``."""
+    report = listings.groupBy(*keys).agg(F.expr("count(*) AS listings"), F.expr("avg(price) AS avg_price"))
+    return report.withColumn("price_label", money_label("avg_price")).orderBy(*keys)
+
+
+def price_by_each(
+    listings: DataFrame, columns: Sequence[str], name: str, value: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """``price_by`` for each of several columns in one pass, keyed by the column's name and its value."""
+    return price_by(listings.unpivot([*within, "price"], list(columns), name, value), *within, name, value)

@@ -1,0 +1,23 @@
+"""Random choices drawn from a row's id, so that retries, row order and file layout change nothing."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SEED = 42
+
+_TICKETS = 1 << 30
+
+
+def _is_drawn(key: str, share: float, seed: int, purpose: str) -> Column:
+    """True for a share of the keys. Draws for different purposes are independent."""
+    return F.pmod(F.xxhash64(F.lit(f"{purpose}:{seed}"), key), _TICKETS) < round(share * _TICKETS)
+
+
+def sample_rows(rows: DataFrame, key: str, fraction: float, seed: int = SEED) -> DataFrame:
+    """Keep each row with the given probability, without replacement."""
+    return rows.where(_is_drawn(key, fraction, seed, "sample"))
+
+
+def mark_test_rows(rows: DataFrame, key: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
+    """Add ``is_test``, true for the rows that are held out of training."""
+    return rows.withColumn("is_test", _is_drawn(key, test_share, seed, "test"))

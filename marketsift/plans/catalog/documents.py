@@ -1,0 +1,107 @@
+"""The catalogue collection: JSON documents of books and of marketplace goods, some of them damaged."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.aggregates import exact_mean
+from marketsift.functions.documents import if_number, if_string, json_type, member, members, parse_object
+from marketsift.functions.text import first_word
+from marketsift.functions.times import parse_capture_time
+from marketsift.operators.cleaning import derive_once
+from marketsift.operators.ordering import top_rows
+from marketsift.sources.tables import read_table
+from marketsift.workspace import stage
+
+log = logging.getLogger(__name__)
+
+# The documents' field names.
+BOOK_TITLE = "item"
+GOODS_TITLE = "identificador"
+PRICE = "valor"
+CATEGORY = "categoria"
+TEAM = "grupo"
+CAPTURED_AT = "fecha_captura"
+
+_VALID_ITEMS = "count_if(name IS NOT NULL AND price > 0) AS valid_items"
+
+
+def parse_documents(lines: DataFrame) -> DataFrame:
+    """Add ``document``: the line's JSON object, parsed once; null if it is damaged or something else."""
+    return derive_once(lines, "document", parse_object("doc"))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_documents(read_table(spark, data_dir, "catalog_docs"))
+
+
+def read_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both record shapes as one typed table. A mistyped field is null; a damaged line is not ``readable``."""
+    text = {name: if_string(member("document", name)) for name in (BOOK_TITLE, GOODS_TITLE, CATEGORY, TEAM, CAPTURED_AT)}
+    return _documents(spark, data_dir).select(
+        "doc_id",
+        F.isnotnull("document").alias("readable"),
+        F.coalesce(text[BOOK_TITLE], text[GOODS_TITLE]).alias("name"),
+        if_number(member("document", PRICE)).alias("price"),
+        text[CATEGORY].alias("category"),
+        text[TEAM].alias("team"),
+        parse_capture_time(text[CAPTURED_AT]).alias("captured_at"),
+    )
+
+
+def catalog_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which top-level fields occur with which JSON types, and in what share of the readable documents."""
+    objects = _documents(spark, data_dir).where("document IS NOT NULL")
+    fields = objects.select(F.posexplode_outer(members("document")).alias("position", "field", "value"))
+    # Counting each document's first field, or its lack of any, gives their total without a second pass.
+    counts = fields.groupBy("field", json_type("value").alias("json_type")).agg(
+        F.expr("count(*) AS documents"), F.expr("count_if(coalesce(position, 0) = 0) AS firsts")
+    )
+    inventory = stage(counts, objects=F.expr("coalesce(sum(firsts), 0)"))
+    share = F.try_divide("documents", F.lit(inventory.figures["objects"]))
+    return inventory.rows.where("field IS NOT NULL").drop("firsts").withColumn("share", share)
+
+
+def category_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named items and mean, lowest and highest price per category, dearest first. Nothing is filtered."""
+    items = read_catalog_documents(spark, data_dir).where("readable").drop("readable")
+    categories = items.groupBy("category").agg(
+        F.expr("count(name) AS named_items"),
+        F.expr("avg(price) AS avg_price"),
+        F.expr("min(price) AS min_price"),
+        F.expr("max(price) AS max_price"),
+        F.expr("count(*) AS documents"),
+        F.expr(_VALID_ITEMS),
+    )
+    report = stage(categories, **{name: F.expr(f"coalesce(sum({name}), 0)") for name in ("documents", "valid_items")})
+    log.info("catalogue schema: %s", items.schema.simpleString())
+    log.info("%(documents)d documents, %(valid_items)d with a name and a positive price", report.figures)
+    return report.rows.drop("documents", "valid_items").orderBy(F.desc("avg_price"), "category")
+
+
+def catalog_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: documents stored, those with a name and a positive price, the rest, and those over 100."""
+    return (
+        read_catalog_documents(spark, data_dir)
+        .where("readable")
+        .groupBy("team")
+        .agg(F.expr("count(*) AS documents"), F.expr(_VALID_ITEMS), F.expr("count_if(price > 100) AS over_100"))
+        .selectExpr("team", "documents", "valid_items", "documents - valid_items AS dropped", "over_100")
+    )
+
+
+def top_clothing_brands(
+    spark: SparkSession, data_dir: str, category: str = "Ropa", price_floor: float = 5, count: int = 15
+) -> DataFrame:
+    """The dearest brands of a category by mean price. The brand is the first word of a product's title."""
+    goods = _documents(spark, data_dir).where(if_string(member("document", CATEGORY)) == category)
+    priced = derive_once(goods, "price", if_number(member("document", PRICE))).where(F.col("price") > price_floor)
+    brand = first_word(if_string(member("document", GOODS_TITLE))).alias("brand")
+    brands = stage(
+        priced.groupBy(brand).agg(F.expr("count(*) AS products"), exact_mean("price").alias("avg_price")),
+        products=F.expr("coalesce(sum(products), 0)"),
+    )
+    log.info("%(products)d products of %(count)d brands entered the report", brands.figures)
+    top = top_rows(brands.rows, [F.desc("avg_price"), "brand"], count)
+    return top.selectExpr("place", "brand", "products", "avg_price")

@@ -1,0 +1,56 @@
+"""Loading catalogue items from stored pages."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.numbers import above
+from marketsift.functions.text import first_word
+from marketsift.sites import catalogs
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import read_pages, read_table
+from marketsift.workspace import stage
+
+log = logging.getLogger(__name__)
+
+
+def load_book_catalog(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Append the books whose price parses to ``books``, and return every book with its ``outcome``.
+
+    Each of the others goes to ``rejected_books`` with its price text, and the run goes on.
+    """
+    store = open_store(spark, out)
+    found = catalogs.books(read_pages(spark, data_dir), read_table(spark, data_dir, "crawls"))
+    books = stage(found, loaded=F.count("price"), rejected=F.expr("count_if(price IS NULL)"))
+    store.append("books", books.rows.where("price IS NOT NULL"))
+    if books.figures["rejected"]:
+        store.append("rejected_books", books.rows.where("price IS NULL").drop("price"))
+        log.warning("%(rejected)d price texts do not parse; rejected_books lists each", books.figures)
+    log.info("%(loaded)d books loaded, %(rejected)d rejected", books.figures)
+    outcome = "if(price IS NULL, 'rejected', 'loaded') AS outcome"
+    return books.rows.selectExpr("page_id", "card_pos", "name", "price_text", "price", outcome, "category", "team", "captured_at")
+
+
+def extract_marketplace_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketplace's goods with their whole price, and the category and team of their crawl."""
+    return catalogs.marketplace_items(read_pages(spark, data_dir), read_table(spark, data_dir, "crawls"))
+
+
+def marketplace_brand_prices(
+    spark: SparkSession, data_dir: str, out: Destination = None, price_floor: float = 100
+) -> DataFrame:
+    """From marketplace pages to mean price per brand, dearest first; the floor keeps accessories out.
+
+    All items are appended to ``marketplace_items``, and the report covers that whole collection.
+    """
+    store = open_store(spark, out)
+    items = extract_marketplace_items(spark, data_dir)
+    store.append("marketplace_items", items)
+    return (
+        store.read("marketplace_items", items.schema)
+        .where(above("price", price_floor))
+        .groupBy(first_word("name").alias("brand"))
+        .agg(F.expr("count(*) AS products"), F.expr("avg(price) AS avg_price"))
+        .orderBy(F.desc("avg_price"), "brand")
+    )

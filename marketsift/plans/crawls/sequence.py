@@ -1,0 +1,67 @@
+"""Which pages each crawl should have fetched, and in which order it met those that it did."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.text import contains_any
+from marketsift.operators.cards import Field, page_fields, parse_only
+from marketsift.operators.merging import latest_per_key, lookup
+from marketsift.operators.paging import expected_pages, walk_links
+from marketsift.sources.tables import read_pages, read_table
+
+CAPTURE_ORDER = ("captured_at", "page_id")
+
+# The markup of the sites' pagers. Every class in it contains one of the hints.
+_PAGER_ANCHORS = "a[class*=next], a[class*=pagination]"
+_PAGER_FIELDS = {
+    "anchor_classes": Field(_PAGER_ANCHORS, "@class", every=True),
+    "anchor_texts": Field(_PAGER_ANCHORS, every=True),
+    "anchor_links": Field(_PAGER_ANCHORS, "link", every=True),
+    "button_link": Field(".andes-pagination__button--next a", "link"),
+    "item_link": Field("li.next a", "link"),
+    "arrow_link": Field(".s-pagination-next", "link"),
+    "arrow_classes": Field(".s-pagination-next", "@class"),
+}
+_PAGER_HINTS = ("next", "pagination")
+
+
+def _next_links() -> dict[str, Column]:
+    """For each site that chains its pages, the url that a page's pager leads to."""
+    forward = """zip_with(anchor_classes, anchor_texts, (classes, text) ->
+        contains(classes, 'next') OR contains(text, 'Siguiente'))"""
+    enabled_arrow = F.when(~F.col("arrow_classes").rlike(r"(?<!\S)s-pagination-disabled(?!\S)"), F.col("arrow_link"))
+    return {
+        "classifieds": F.expr(f"get(anchor_links, int(array_position({forward}, true)) - 1)"),
+        "portal": F.col("button_link"),
+        "bookshop": F.col("item_link"),
+        "shop_d": enabled_arrow,
+        "marketplace": enabled_arrow,
+    }
+
+
+def crawl_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every URL in each crawl's page range, with how often it is stored and its latest capture."""
+    styles = read_table(spark, data_dir, "sites").select("site", "paging")
+    expected = expected_pages(lookup(read_table(spark, data_dir, "crawls"), styles, "site", "inner"))
+    stored = (
+        read_table(spark, data_dir, "result_pages")
+        .groupBy("crawl_id", "url")
+        .agg(F.expr("count(*) AS captures"), F.max_by("page_id", F.struct(*CAPTURE_ORDER)).alias("page_id"))
+    )
+    return expected.join(stored, ["crawl_id", "url"], "left").selectExpr(
+        "crawl_id", "page_no", "url", "coalesce(captures, 0) AS captures", "page_id"
+    )
+
+
+def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each crawl's page sequence by following the stored pages' next links from its start URL."""
+    next_links, site = _next_links(), F.col("site")
+    crawls = read_table(spark, data_dir, "crawls").where(site.isin(*next_links))
+    # The crawl's site decides which pager counts. Reading all kinds first keeps the markup out of that join.
+    promising = site.isin(*next_links) | contains_any("html", _PAGER_HINTS)
+    pagers = page_fields(parse_only(read_pages(spark, data_dir), promising), ["crawl_id", "url", *CAPTURE_ORDER], **_PAGER_FIELDS)
+    next_url = F.coalesce(*(F.when(site == name, link) for name, link in next_links.items()))
+    captures = lookup(pagers, crawls.select("crawl_id", "site"), "crawl_id", "inner").select(
+        "crawl_id", "url", *CAPTURE_ORDER, next_url.alias("next_url")
+    )
+    return walk_links(crawls, latest_per_key(captures, ["crawl_id", "url"], CAPTURE_ORDER))

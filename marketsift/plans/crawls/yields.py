@@ -1,0 +1,56 @@
+"""How many cards the pages yield, and taking a set number of them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.links import canonical_link
+from marketsift.functions.prices import strict_price
+from marketsift.operators.cards import cards_by_page, cards_by_site, first_cards, last_cards, of_site
+from marketsift.operators.ordering import first_per_group, running_total
+from marketsift.plans.crawls.sequence import CAPTURE_ORDER
+from marketsift.sites import classifieds, portal, shops
+from marketsift.sources.tables import read_pages
+from marketsift.workspace import stage
+
+
+def extraction_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards detected and kept per page, with a running total per crawl. A sudden drop means a changed layout."""
+    screening_shops = [name for name, shop in shops.SHOPS.items() if shop.unusable_sku]
+    layouts = {
+        **{site.SITE: site.LAYOUT.only(*site.VALIDITY_FIELDS) for site in (classifieds, portal)},
+        **{name: shops.SHOPS[name].layout for name in screening_shops},
+    }
+    valid_cards = {
+        **{site.SITE: F.filter("cards", site.is_valid) for site in (classifieds, portal)},
+        **{name: F.array_compact(shops.page_offers(name)) for name in screening_shops},
+    }
+    kept = F.coalesce(*(F.when(F.col("site") == name, F.size(cards)) for name, cards in valid_cards.items()))
+    pages = cards_by_site(read_pages(spark, data_dir), layouts, ["crawl_id", "site", *CAPTURE_ORDER])
+    counts = pages.withColumns({"detected": F.size("cards").cast("bigint"), "kept": kept.cast("bigint")})
+    return running_total(stage(counts.drop("cards")), ["crawl_id"], CAPTURE_ORDER, "kept").selectExpr(
+        "page_id", "crawl_id", "site", "detected", "kept", "running_total AS kept_so_far"
+    )
+
+
+def first_valid_cards(spark: SparkSession, data_dir: str, quota: int = 500) -> DataFrame:
+    """Each classifieds crawl's quota: its first valid cards in the order in which it met them."""
+    cards = classifieds.valid_cards(read_pages(spark, data_dir), keep=["crawl_id", *CAPTURE_ORDER])
+    return first_per_group(cards, ["crawl_id"], [*CAPTURE_ORDER, "card_pos"], quota).selectExpr(
+        "crawl_id", "pick_no", "page_id", "card_pos", "card.title", "card.price AS price_text", "card.link"
+    )
+
+
+def last_cards_reversed(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The last cards of each portal page, valid or not, bottom first: a second collector's share of it."""
+    pages = of_site(read_pages(spark, data_dir), portal.SITE)
+    picks = last_cards(cards_by_page(pages, portal.LAYOUT.only("title", "link"), ["page_id"]), count)
+    return picks.select("page_id", "pick_no", "card_pos", "card.title", canonical_link("card.link").alias("link"))
+
+
+def preview_portal_cards(spark: SparkSession, data_dir: str, count: int = 5, among: int = 10) -> DataFrame:
+    """The first valid cards at the top of each portal page with raw and parsed price, to check the selectors."""
+    pages = of_site(read_pages(spark, data_dir), portal.SITE)
+    parsed = cards_by_page(pages, portal.LAYOUT.only(*portal.VALIDITY_FIELDS), ["page_id"])
+    picks = first_cards(parsed, portal.is_valid, count, among).withColumn("price_text", portal.price_text(F.col("card")))
+    price = strict_price("price_text", portal.PRICE_DECORATION)
+    return picks.select("page_id", "pick_no", "card_pos", "card.title", "price_text", price.alias("price"))

@@ -1,0 +1,124 @@
+"""From raw offers to typed products, and to prices and weights that compare across markets."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.numbers import plain_decimal, plain_integer
+from marketsift.functions.packs import listed_unit_price, pack_weight, pack_weight_by_unit
+from marketsift.functions.prices import comma_price, in_euros
+from marketsift.functions.text import first_label, joined
+from marketsift.operators.cleaning import drop_placeholders
+from marketsift.operators.merging import latest_per_key
+from marketsift.sites.shops import NO_ID, NO_NAME, NO_PRICE
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import read_table
+from marketsift.workspace import Tally
+
+log = logging.getLogger(__name__)
+
+CLEAN_PRODUCTS = "clean_products"
+
+# Veterinary diet types in order of priority, each with the lower-case words that name it.
+SPECIALTIES = {
+    "Hypoallergenic": ["hypoallergenic"],
+    "Digestive": ["gastrointestinal", "gastroenteric", "biome"],
+    "Weight management": ["metabolic", "weight", "obesity"],
+    "Dermatological": ["atopic", "sensitives"],
+    "Urinary": ["struvite", "urinary"],
+    "Joint Care": ["mobility", "j/d"],
+}
+NO_SPECIALTY = "General Care"
+
+
+def identified(offers: DataFrame) -> DataFrame:
+    """The offers that have a real SKU."""
+    return drop_placeholders(offers, "sku", ("", NO_ID, NO_NAME))
+
+
+def clean_products(offers: DataFrame) -> DataFrame:
+    """The identified offers with typed numbers, null where malformed, a specialty and a readable key."""
+    products = (
+        identified(offers)
+        .withColumn("words", F.lower("format_text"))
+        .select(
+            "offer_id",
+            "sku",
+            "shop",
+            "brand",
+            "format_text",
+            comma_price("price_text").alias("price"),
+            plain_decimal("rating_text").alias("rating"),
+            plain_integer("reviews_text").alias("reviews"),
+            listed_unit_price("format_text").alias("price_kg"),
+            first_label("words", SPECIALTIES, NO_SPECIALTY).alias("specialty"),
+        )
+    )
+    return products.withColumn("record_key", joined("_", "brand", "specialty", "sku"))
+
+
+def with_euro_price(offers: DataFrame) -> DataFrame:
+    """Add ``price_eur``, null unless the price text is a plain decimal."""
+    return offers.withColumn("price_eur", in_euros(plain_decimal("price_text"), "currency"))
+
+
+def with_unit_price(offers: DataFrame) -> DataFrame:
+    """Add ``price_eur``, ``weight_kg`` and their ratio ``eur_per_kg``, null without both or at weight 0."""
+    weighed = with_euro_price(offers).withColumn("weight_kg", pack_weight("format_text"))
+    return weighed.withColumn("eur_per_kg", F.try_divide("price_eur", "weight_kg"))
+
+
+def current_offers(offers: DataFrame) -> DataFrame:
+    """The latest offer per shop and SKU if it is priced, with its format text as the new ``sku``."""
+    # Offers without a SKU are dropped anyway; dropping them first keeps them out of the shuffle.
+    latest = latest_per_key(offers.where("sku IS NOT NULL"), ["shop", "sku"], ["captured_at", "offer_id"])
+    priced = drop_placeholders(latest, "price_text", [NO_PRICE])
+    return priced.withColumnRenamed("sku", "original_sku").withColumn("sku", F.col("format_text"))
+
+
+def curate_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Clean the raw offers into ``clean_products``, replacing the stored table, and return it."""
+    store = open_store(spark, out)
+    offers = Tally(read_table(spark, data_dir, "raw_products"))
+    products = clean_products(offers.rows)
+    kept = store.replace(CLEAN_PRODUCTS, products)["count"]
+    log.info("%d offers before cleaning, %d after", offers.figures()["count"], kept)
+    return store.read(CLEAN_PRODUCTS, products.schema)
+
+
+def dedupe_shop_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Store the latest priced offer per shop and SKU as ``current_offers``, re-keyed by its format text."""
+    store = open_store(spark, out)
+    raw = read_table(spark, data_dir, "raw_products")
+    offers = Tally(raw.drop("rating_text", "reviews_text", "currency", "team"))
+    current = current_offers(offers.rows).selectExpr(
+        "offer_id", "shop", "original_sku", "sku", "brand", "price_text", "captured_at"
+    )
+    kept = store.replace("current_offers", current)["count"]
+    log.info("%d offers before deduplication, %d after", offers.figures()["count"], kept)
+    return store.read("current_offers", current.schema)
+
+
+def normalize_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offer's raw price and format beside its euro price, pack weight and euros per kilogram."""
+    return with_unit_price(read_table(spark, data_dir, "raw_products")).selectExpr(
+        "offer_id", "shop", "price_text", "format_text", "price_eur", "weight_kg", "eur_per_kg"
+    )
+
+
+def pack_weight_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pack weight read from the whole text and from its own unit. A gap spoils euros per kilogram."""
+    readings = read_table(spark, data_dir, "raw_products").select(
+        "offer_id",
+        "format_text",
+        pack_weight("format_text").alias("weight_kg"),
+        pack_weight_by_unit("format_text").alias("weight_by_unit_kg"),
+    )
+    return readings.withColumn("agree", F.expr("weight_kg <=> weight_by_unit_kg"))
+
+
+def query_clean_products(spark: SparkSession, data_dir: str, sql: str = f"TABLE {CLEAN_PRODUCTS}") -> DataFrame:
+    """Run SQL over the cleaned offers, which stay in the session as the view ``clean_products``."""
+    clean_products(read_table(spark, data_dir, "raw_products")).createOrReplaceTempView(CLEAN_PRODUCTS)
+    return spark.sql(sql)

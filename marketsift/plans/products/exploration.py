@@ -1,0 +1,67 @@
+"""Exploratory runs that deliver a set of reports at once. Side reports are stored as ``reports/NAME``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.numbers import plain_decimal
+from marketsift.operators.categories import Codebook
+from marketsift.operators.profiling import describe, duplicate_counts, missing_counts
+from marketsift.plans.products.cleaning import curate_products, current_offers, with_unit_price
+from marketsift.plans.products.profiles import NUMBERS, charted_histograms
+from marketsift.plans.products.reports import (
+    dispersion_by_brand,
+    implausible_prices,
+    price_boxes,
+    prices_by_specialty,
+)
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import read_table
+
+
+def compare_markets(spark: SparkSession, data_dir: str, out: Destination = None, dedupe: bool = False) -> DataFrame:
+    """Put euro and peso offers on one footing, profile them and rank brands by mean euros per kilogram.
+
+    Every offer counts unless ``dedupe`` keeps only the latest per shop and SKU.
+    """
+    raw = read_table(spark, data_dir, "raw_products")
+    offers = with_unit_price(current_offers(raw) if dedupe else raw).withColumn("rating", plain_decimal("rating_text"))
+    open_store(spark, out).publish(
+        {
+            "reports/offers_per_shop": offers.groupBy("shop").agg(F.expr("count(*) AS offers")),
+            "reports/offer_summary": describe(offers, ["price_eur", "weight_kg", "rating"]),
+            "reports/offer_missing_values": missing_counts(offers),
+            "reports/shop_price_boxes": price_boxes(offers),
+        }
+    )
+    return (
+        offers.groupBy("brand")
+        .agg(
+            F.expr("count(*) AS offers"),
+            F.expr("count(eur_per_kg) AS priced"),
+            F.expr("avg(eur_per_kg) AS avg_eur_per_kg"),
+        )
+        .orderBy(F.desc("avg_eur_per_kg"), "brand")
+    )
+
+
+def product_eda_run(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Clean and store the products, deliver their quality and price reports, and summarise each column.
+
+    All reports read the stored table, so the text is parsed once. Outliers and duplicates are
+    reported and never removed.
+    """
+    store = open_store(spark, out)
+    products = curate_products(spark, data_dir, store)
+    codebook = Codebook.fit(products, ["brand", "specialty"])
+    store.publish(
+        {
+            "reports/brand_codes": codebook.dictionary("brand"),
+            "reports/product_missing_values": missing_counts(products),
+            "reports/brand_dispersion": dispersion_by_brand(products),
+            "reports/brand_specialty_prices": prices_by_specialty(products),
+            "reports/unit_price_outliers": implausible_prices(products),
+            "reports/product_duplicates": duplicate_counts(products.drop("offer_id")),
+            "reports/product_histograms": charted_histograms(products),
+        }
+    )
+    return describe(codebook.encode(products), ["brand_code", *NUMBERS, "specialty_code"])

@@ -1,0 +1,67 @@
+"""Raw classified adverts, whose price and room counts are still text."""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.numbers import joined_count
+from marketsift.functions.prices import digits_price, first_amount, strict_price
+from marketsift.functions.text import or_default, strip
+from marketsift.operators.cleaning import drop_blank
+from marketsift.sites.listing import NO_ADDRESS, NO_DESCRIPTION, ROOMS
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import FILES_PER_BATCH, read_in_batches, read_table
+
+log = logging.getLogger(__name__)
+
+ADVERTS = "rental_adverts"
+
+
+def room_counts() -> list[Column]:
+    """Bedrooms, bathrooms and parking spaces as numbers; 0 where the text gives none."""
+    return [joined_count(f"{room}_text").alias(room) for room in ROOMS]
+
+
+def typed_adverts(ads: DataFrame) -> DataFrame:
+    """The adverts that have a title and a price text, with stripped texts and numeric price and rooms."""
+    return drop_blank(ads, "title", "price_text").select(
+        "ad_id",
+        strip("title").alias("title"),
+        or_default(strip("address"), NO_ADDRESS).alias("address"),
+        or_default(strip("description"), NO_DESCRIPTION).alias("description"),
+        digits_price("price_text").alias("price"),
+        *room_counts(),
+        "link",
+        "team",
+        "captured_at",
+    )
+
+
+def load_rental_ads(
+    spark: SparkSession, data_dir: str, out: Destination = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Append the typed adverts to ``rental_adverts`` and return that collection.
+
+    Each batch of input files is committed on its own, so a stop keeps the batches before it. An
+    empty batch writes nothing, and a run of only empty batches returns no rows.
+    """
+    store, stored = open_store(spark, out), 0
+    for batch in read_in_batches(spark, data_dir, "rental_ads", files_per_batch):
+        adverts = typed_adverts(batch)
+        if not adverts.isEmpty():
+            stored += store.append(ADVERTS, adverts)["count"]
+    log.info("loaded %d adverts", stored)
+    return store.read(ADVERTS, adverts.schema) if stored else adverts
+
+
+def rent_price_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rent text read in three ways. They disagree where a badge or another unit spoils the price."""
+    readings = read_table(spark, data_dir, "rental_ads").select(
+        "ad_id",
+        "price_text",
+        strict_price("price_text").alias("strict_price"),
+        digits_price("price_text").alias("digits_price"),
+        first_amount("price_text").alias("first_amount"),
+    )
+    return readings.withColumn("agree", F.expr("strict_price = digits_price AND digits_price = first_amount"))

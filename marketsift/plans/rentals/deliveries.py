@@ -1,0 +1,68 @@
+"""Keeping a listing table current from weekly deliveries, without rebuilding it."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.text import fold_address
+from marketsift.functions.times import week_of
+from marketsift.plans.rentals.snapshot import is_priced
+from marketsift.sources.files import list_names
+from marketsift.sources.merged_table import MergedTable
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import read_table
+from marketsift.workspace import fresh_folder
+
+_SCHEMA = """
+    link string, record_id bigint, site string, title string, address string, price double,
+    first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint
+"""
+
+
+def _combine(listings: DataFrame, *within: str) -> DataFrame:
+    """One row per link. Copies of a record arrive in the same delivery, so sightings add up."""
+    merged = listings.groupBy("link", *within).agg(
+        F.expr("max_by(struct(record_id, site, title, address, price), (last_seen, record_id)) AS newest"),
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+        F.expr("sum(sightings) AS sightings"),
+    )
+    return merged.selectExpr("link", "newest.*", "first_seen", "last_seen", "sightings", *within)
+
+
+def listing_table(store: Store) -> MergedTable:
+    """The table that deliveries are merged into. Its ``batches`` are the Mondays of those merged."""
+    return MergedTable(store.spark, store.path("listing_history"), _SCHEMA, _combine)
+
+
+def upsert_listing_snapshot(
+    spark: SparkSession, data_dir: str, out: Destination = None, complete_before: str | None = None
+) -> DataFrame:
+    """Merge each week's delivery into the stored listing table, oldest first, and return the table.
+
+    A delivery is the records that were loaded in one week. It is merged once and then skipped, so a
+    run can be repeated or resumed. While a week is still arriving, give today's date as
+    ``complete_before`` to leave it for later. A late, older record never replaces a newer one.
+    """
+    table = listing_table(open_store(spark, out))
+    records = read_table(spark, data_dir, "listing_records").where("link IS NOT NULL").where(is_priced())
+    delivery = F.col("delivery")
+    due = ~delivery.cast("string").isin(*table.batches) if table.batches else F.lit(True)
+    if complete_before:
+        due &= delivery <= datetime.date.fromisoformat(complete_before) - datetime.timedelta(weeks=1)
+    sightings = (
+        records.withColumn("delivery", week_of("loaded_at"))
+        .where(due)
+        .selectExpr("delivery", "link", "record_id", "site", "title", "address", "price", "captured_at AS last_seen")
+        .distinct()
+        .selectExpr("*", "last_seen AS first_seen", "1L AS sightings")
+    )
+    # One scan reduces all due deliveries to a row per link, each in a folder of its own.
+    pending = fresh_folder(spark)
+    reduced = _combine(sightings, "delivery").withColumn("address", fold_address("address"))
+    reduced.write.partitionBy("delivery").parquet(pending)
+    for folder in list_names(spark, pending):
+        if folder.startswith("delivery="):
+            table.merge(folder.removeprefix("delivery="), spark.read.schema(_SCHEMA).parquet(f"{pending}/{folder}"))
+    return table.read()

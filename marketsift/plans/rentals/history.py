@@ -1,0 +1,77 @@
+"""What the stream of listing records says about adverts over time."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.links import canonical_link
+from marketsift.functions.times import week_of
+from marketsift.operators.merging import latest_per_key
+from marketsift.plans.rentals.snapshot import RECORD_ORDER, is_priced
+from marketsift.sources.tables import read_table
+
+# A sketch of 2^14 registers has a standard error below 1%.
+SKETCH_BITS = 14
+
+
+def _linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_records").where("link IS NOT NULL")
+
+
+def canonical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advert, once tracking suffixes are cut: its link's spellings, its records and when it was seen."""
+    # Copies of a record are equal in every column, so distinct records add up across spellings.
+    spellings = (
+        _linked_records(spark, data_dir)
+        .groupBy("link")
+        .agg(
+            F.expr("count(DISTINCT record_id) AS records"),
+            F.expr("min(captured_at) AS first_seen"),
+            F.expr("max(captured_at) AS last_seen"),
+        )
+    )
+    return spellings.groupBy(canonical_link("link").alias("canonical_link")).agg(
+        F.expr("count(*) AS spellings"),
+        F.expr("sum(records) AS records"),
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+    )
+
+
+def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each site's number of different links, per week and under ``all``, from mergeable sketches."""
+    # The sketch would ignore an empty link, but not its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("link"), SKETCH_BITS)
+    weeks = (
+        _linked_records(spark, data_dir)
+        .groupBy("site", week_of("captured_at").alias("week"))
+        .agg(F.expr("count(*) AS records"), sketch.alias("links"))
+    )
+    return (
+        weeks.selectExpr("*", "explode(array(string(week), 'all')) AS period")
+        .groupBy("site", "period")
+        .agg(F.expr("sum(records) AS records"), F.expr("hll_sketch_estimate(hll_union_agg(links)) AS approx_links"))
+    )
+
+
+def listing_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how many adverts were added, removed, raised, lowered and unchanged since the week before."""
+    records = _linked_records(spark, data_dir).where(is_priced())
+    weekly = records.select("link", week_of("captured_at").alias("week"), "price", *RECORD_ORDER)
+    # Each weekly price is this week's ``now`` and next week's ``before``.
+    sides = latest_per_key(weekly, ["link", "week"], RECORD_ORDER).selectExpr(
+        "link", "stack(2, week, price, NULL, week + 7, NULL, price) AS (week_start, now, before)"
+    )
+    return (
+        sides.groupBy("link", "week_start")
+        .agg(F.expr("max(now) AS now"), F.expr("max(before) AS before"))
+        .groupBy("week_start")
+        .agg(
+            F.expr("count_if(before IS NULL) AS added"),
+            F.expr("count_if(now IS NULL) AS removed"),
+            F.expr("count_if(now > before) AS raised"),
+            F.expr("count_if(now < before) AS lowered"),
+            F.expr("count_if(now = before) AS unchanged"),
+        )
+        .where("added + raised + lowered + unchanged > 0")
+        .orderBy("week_start")
+    )

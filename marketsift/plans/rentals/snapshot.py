@@ -1,0 +1,101 @@
+"""The listing snapshot: one row per advert across all sites, holding its latest validly priced record."""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.numbers import above
+from marketsift.functions.text import fold_address
+from marketsift.operators.merging import latest_per_key, union_sources
+from marketsift.sites import aggregator, classifieds, portal
+from marketsift.sites.listing import MEASURES
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import read_pages, read_table
+
+log = logging.getLogger(__name__)
+
+SNAPSHOT = "listing_snapshot"
+
+# Anything up to this many pesos is a price that was not read, or that of an inactive advert.
+PRICE_FLOOR = 1000
+
+# Of two records of an advert, the one that is greater by these columns is the newer.
+RECORD_ORDER = ("captured_at", "record_id")
+
+
+def is_priced() -> Column:
+    """Whether a record has a valid price."""
+    return above("price", PRICE_FLOOR)
+
+
+def latest_listings(records: DataFrame, order: tuple[str, ...] = RECORD_ORDER) -> DataFrame:
+    """Per link, the newest validly priced record, so that a later unpriced one cannot erase a listing."""
+    latest = latest_per_key(records.where(is_priced()), ["link"], order)
+    return latest.withColumn("address", fold_address("address"))
+
+
+def _replace_snapshot(store: Store, snapshot: DataFrame, any_records: bool) -> DataFrame:
+    if not any_records:
+        log.error("no site delivered any record; the stored snapshot is left as it is")
+        return snapshot.limit(0)
+    log.info("the snapshot holds %d listings", store.replace(SNAPSHOT, snapshot)["count"])
+    return store.read(SNAPSHOT, snapshot.schema)
+
+
+def _report_source(site: str, records: int) -> None:
+    if records:
+        log.info("%s delivered %d records", site, records)
+    else:
+        log.warning("%s delivered no records; going on without it", site)
+
+
+def rental_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each expected rental site delivered: ``ok``, a ``warning`` if nothing, ``failed`` if none did."""
+    expected = read_table(spark, data_dir, "sites").where("kind = 'rental'").select("site")
+    delivered = (
+        read_table(spark, data_dir, "listing_records")
+        .groupBy("site")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.count_if(is_priced()).alias("priced"),
+            F.expr("max(captured_at) AS last_capture"),
+        )
+    )
+    verdict = "CASE WHEN records > 0 THEN 'ok' WHEN max(records) OVER () > 0 THEN 'warning' ELSE 'failed' END"
+    return expected.join(delivered, "site", "left").fillna(0).withColumn("verdict", F.expr(verdict))
+
+
+def consolidate_listings(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Merge the delivered records of all sites into a new snapshot, which replaces the stored one.
+
+    A silent site draws a warning. If there are no records at all, nothing is written or returned.
+    """
+    records = read_table(spark, data_dir, "listing_records")
+    sources = rental_source_health(spark, data_dir).select("site", "records").collect()
+    for source in sources:
+        _report_source(*source)
+    any_records = any(source.records for source in sources) or not records.isEmpty()
+    columns = ("record_id", "link", "site", "captured_at", "title", "address", "price", *MEASURES)
+    return _replace_snapshot(open_store(spark, out), latest_listings(records.selectExpr(*columns)), any_records)
+
+
+def rental_snapshot_from_pages(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Extract the three rental sites' stored pages into a new snapshot, which replaces the stored one.
+
+    The records pass through a scratch table, so the pages are parsed once and each site's yield is
+    known before the snapshot is touched. If no site yields any, nothing is written or returned.
+    """
+    pages, details = read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages")
+    sources = {
+        classifieds.SITE: classifieds.listings(pages, details),
+        aggregator.SITE: aggregator.listings(aggregator.parse_pages(pages), details),
+        portal.SITE: portal.listings(pages, details),
+    }
+    pooled = union_sources(listings.select(F.lit(site).alias("site"), "*") for site, listings in sources.items())
+    scratch = open_store(spark, None)
+    counts = scratch.replace("records", pooled, **{site: F.count_if(F.col("site") == site) for site in sources})
+    for site in sources:
+        _report_source(site, counts[site])
+    snapshot = latest_listings(scratch.read("records", pooled.schema), ("captured_at", "page_id", "card_pos"))
+    return _replace_snapshot(open_store(spark, out), snapshot, counts["count"] > 0)

@@ -1,0 +1,52 @@
+"""The whole modelling chain, in two halves that meet in the stored labelled products."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketsift.models.classifiers import TRAINERS, Examples, accuracy_report, predict_with_all
+from marketsift.plans.products.cleaning import curate_products
+from marketsift.plans.segments.clustering import label_products
+from marketsift.plans.segments.features import FEATURES
+from marketsift.plans.segments.supervised import LABEL, fit_price_model, read_split
+from marketsift.sources.store import Destination, open_store
+
+PREDICTIONS = "model_predictions"
+
+
+def train_product_models(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Train the four segment classifiers and the unit-price model from labelled products alone.
+
+    Their predictions replace ``model_predictions`` and are returned. Their test results replace
+    ``reports/classifier_accuracy`` and ``reports/price_model``.
+    """
+    store, split = open_store(spark, out), read_split(spark, data_dir)
+    price_model, moments = fit_price_model(split)
+    classified = predict_with_all(Examples.prepare(split, FEATURES, LABEL))
+    predictions = classified.select(
+        "example_id", *FEATURES, LABEL, "is_test", *TRAINERS, price_model.prediction().alias("predicted_price_kg")
+    )
+    store.replace(PREDICTIONS, predictions)
+    stored = store.read(PREDICTIONS, predictions.schema)
+    store.publish(
+        {
+            "reports/classifier_accuracy": accuracy_report(stored, LABEL),
+            "reports/price_model": price_model.report(stored, moments),
+        }
+    )
+    return stored
+
+
+def product_modelling_run(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Clean the raw offers, segment them, and train all five models from the stored labels."""
+    store = open_store(spark, out)
+    label_products(curate_products(spark, data_dir, store), "offer_id", store)
+    return train_product_models(spark, store.root, store).selectExpr(
+        "example_id AS offer_id",
+        "price_kg",
+        LABEL,
+        "is_test",
+        "decision_tree AS by_tree",
+        "random_forest AS by_forest",
+        "linear_svm AS by_svm",
+        "logistic_regression AS by_logistic",
+        "predicted_price_kg",
+    )

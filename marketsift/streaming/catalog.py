@@ -1,0 +1,60 @@
+"""Validating catalogue documents as they arrive."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.documents import if_number, if_string, member
+from marketsift.functions.prices import pound_price
+from marketsift.plans.catalog.documents import PRICE, parse_documents
+from marketsift.sources.files import list_names
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import FILES_PER_BATCH, read_stream
+from marketsift.streaming.running import run_stream
+
+log = logging.getLogger(__name__)
+
+VALIDATED = "validated_documents"
+
+
+def validate_documents(lines: DataFrame) -> DataFrame:
+    """Each line with its ``outcome``, loaded or the reason why not, and the ``price`` of a loaded one.
+
+    A price is a JSON number or a text such as ``£45.20``. An absent one is 0; a null one is bad.
+    """
+    stated = F.col("stated")
+    price = F.when(stated.isNull(), 0.0).otherwise(F.coalesce(if_number(stated), pound_price(if_string(stated))))
+    outcome = "CASE WHEN document IS NULL THEN 'bad_document' WHEN price IS NULL THEN 'bad_price' ELSE 'loaded' END"
+    return (
+        parse_documents(lines)
+        .withColumn("stated", member("document", PRICE))
+        .withColumn("price", F.when(F.isnotnull("document"), price))
+        .selectExpr("doc_id", "doc", "price", f"{outcome} AS outcome")
+    )
+
+
+def stream_catalog_load(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Load the documents whose price can be read and set the rest aside with their text, each exactly once.
+
+    The collection is the partition ``outcome=loaded`` of ``validated_documents``, and the rejected
+    documents lie beside it under their reason. One commit covers them all. Read the table from its
+    top folder, where the commit log hides the files of an interrupted batch.
+    """
+    store = open_store(spark, out)
+    path = store.path(f"{VALIDATED}.parquet")
+    documents = validate_documents(read_stream(spark, data_dir, "catalog_docs", files_per_batch))
+    run_stream(documents.writeStream.format("parquet").partitionBy("outcome").option("path", path), store, VALIDATED, every)
+    if any(name.startswith("outcome=") for name in list_names(spark, path)):
+        stored = spark.read.schema(documents.schema).parquet(path)
+    else:
+        stored = spark.createDataFrame([], documents.schema)
+    counts = stored.selectExpr("count_if(outcome = 'loaded')", "count_if(outcome != 'loaded')").first()
+    log.info("%d documents loaded, %d rejected", *counts)
+    return stored.select("doc_id", "outcome", "price")

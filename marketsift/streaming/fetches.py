@@ -1,0 +1,119 @@
+"""Streams of fetched pages: signs of blocking, and cards waiting for their detail page."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.text import contains_any
+from marketsift.functions.times import MICROS_PER_SECOND, clock_micros, day_of
+from marketsift.operators.asof import first_event_after
+from marketsift.operators.cards import extract_cards, of_site
+from marketsift.operators.merging import union_sources
+from marketsift.plans.crawls.pages import BLOCK_MARKERS
+from marketsift.sites import classifieds
+from marketsift.sites.listing import PAGE_COLUMNS
+from marketsift.sources.merged_table import MergedTable
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import FILES_PER_BATCH, read_stream
+from marketsift.streaming.running import run_stream
+from marketsift.workspace import Tally
+
+DAILY_FETCHES = "daily_fetches"
+CARD_PAIRS = "card_detail_pairs"
+
+# How long after its result page a detail page still counts as fetched for a card.
+LONGEST_WAIT_MICROS = 3600 * MICROS_PER_SECOND
+
+_FETCHES_SCHEMA = "site string, capture_day date, fetches bigint, failed bigint, blocked bigint"
+_PAIRS_SCHEMA = "page_id bigint, card_pos int, link string, detail struct<wait_micros: bigint, id: bigint>"
+
+
+def _add_up_fetches(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("site", "capture_day").agg(*(F.sum(name).alias(name) for name in ("fetches", "failed", "blocked")))
+
+
+def daily_fetch_table(store: Store) -> MergedTable:
+    """The daily figures that ``stream_block_monitor`` maintains."""
+    return MergedTable(store.spark, store.path(DAILY_FETCHES), _FETCHES_SCHEMA, _add_up_fetches)
+
+
+def stream_block_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Count fetches, empty ones and blocked ones per site and capture day as result pages arrive."""
+    store = open_store(spark, out)
+    table = daily_fetch_table(store)
+    pages = read_stream(spark, data_dir, "result_pages", files_per_batch).withColumn("html", F.lower("html"))
+    fetches = pages.select(
+        "site",
+        day_of("captured_at").alias("capture_day"),
+        F.expr("1 AS fetches"),
+        F.expr("int(coalesce(html, '') = '') AS failed"),
+        contains_any("html", BLOCK_MARKERS["activity_check"]).cast("int").alias("blocked"),
+    )
+    writer = fetches.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), _add_up_fetches(batch)))
+    run_stream(writer, store, DAILY_FETCHES, every)
+    return table.read().withColumn("trouble_share", F.expr("(failed + blocked) / fetches"))
+
+
+def _earliest_details(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("page_id", "card_pos", "link").agg(F.expr("min(detail) AS detail"))
+
+
+def card_pair_table(store: Store) -> MergedTable:
+    """The pairs that ``stream_card_detail_match`` maintains; ``detail`` is null while a card waits."""
+    return MergedTable(store.spark, store.path(CARD_PAIRS), _PAIRS_SCHEMA, _earliest_details)
+
+
+def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int) -> None:
+    """Log a batch of sightings, then merge the pairs in which a card or the winning detail page is new.
+
+    Only logged rows within an hour of the batch's times can matter. The log is written in arrival
+    order, so Parquet's statistics skip most of the rest.
+    """
+    log_path = store.path(f"{CARD_PAIRS}_sightings")
+    logged = Tally(batch, first=F.min("time"), last=F.max("time"))
+    logged.rows.write.mode("overwrite").parquet(f"{log_path}/batch={number}")
+    times = logged.figures()
+    if not times["count"]:
+        return
+    in_reach = F.col("time").between(times["first"] - LONGEST_WAIT_MICROS, times["last"] + LONGEST_WAIT_MICROS)
+    nearby = store.spark.read.schema(batch.schema).parquet(log_path).where(in_reach)
+    nearby = nearby.withColumn("is_new", F.col("batch") == number)
+    details = nearby.where("detail_id IS NOT NULL").withColumn("fetch", F.struct("detail_id", "is_new"))
+    pairs = first_event_after(nearby.where("page_id IS NOT NULL"), details, "link", "time", "fetch", LONGEST_WAIT_MICROS)
+    detail = "if(event IS NULL, NULL, struct(event.delay AS wait_micros, event.id.detail_id AS id)) AS detail"
+    table.merge(str(number), pairs.where("is_new OR event.id.is_new").selectExpr("page_id", "card_pos", "link", detail))
+
+
+def stream_card_detail_match(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Pair each classifieds card with the first detail page fetched for it within the hour, if any.
+
+    Either side may arrive first, and a late page may improve a pair. A stream-stream join would hold
+    both sides in memory for good and match every card of a promoted advert with every fetch of it.
+    So both are reduced to link and time, logged, and matched batch by batch with an as-of join.
+    """
+    store = open_store(spark, out)
+    table = card_pair_table(store)
+    pages = of_site(read_stream(spark, data_dir, "result_pages", files_per_batch), classifieds.SITE)
+    cards = extract_cards(pages, classifieds.LAYOUT.only("link"), PAGE_COLUMNS).where("card.link IS NOT NULL")
+    details = read_stream(spark, data_dir, "detail_pages", files_per_batch).where("html IS NOT NULL")
+    time = clock_micros("captured_at").alias("time")
+    sightings = union_sources(
+        [cards.select("card.link", time, "page_id", "card_pos"), details.select(F.expr("url AS link"), time, "detail_id")]
+    )
+    run_stream(sightings.writeStream.foreachBatch(partial(_pair_batch, store, table)), store, CARD_PAIRS, every)
+    return table.read().selectExpr(
+        "page_id", "card_pos", "link", "detail.id AS detail_id", f"detail.wait_micros DIV {MICROS_PER_SECOND} AS wait_seconds"
+    )

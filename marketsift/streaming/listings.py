@@ -1,0 +1,101 @@
+"""Streams of listing records: the current snapshot, and daily rents per city."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.text import first_label
+from marketsift.functions.times import day_of
+from marketsift.operators.merging import latest_per_key
+from marketsift.plans.rentals.reports import is_monthly_rent
+from marketsift.plans.rentals.snapshot import RECORD_ORDER, latest_listings
+from marketsift.sites.listing import CITIES, OTHER_CITY
+from marketsift.sources.merged_table import MergedTable
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import FILES_PER_BATCH, read_stream
+from marketsift.streaming.running import run_stream
+
+LIVE_SNAPSHOT = "live_listing_snapshot"
+DAILY_RENTS = "daily_city_rent"
+
+_SNAPSHOT_COLUMNS = ("record_id", "link", "site", "captured_at", "title", "address", "price", "bedrooms")
+_SNAPSHOT_SCHEMA = """
+    record_id bigint, link string, site string, captured_at timestamp_ntz, title string, address string,
+    price double, bedrooms int
+"""
+_RENTS_SCHEMA = "capture_day date, city string, records bigint, total double, min_price double, max_price double"
+
+
+def snapshot_table(store: Store) -> MergedTable:
+    """The snapshot that ``stream_listing_snapshot`` maintains."""
+    newest = partial(latest_per_key, keys=["link"], order=RECORD_ORDER)
+    return MergedTable(store.spark, store.path(LIVE_SNAPSHOT), _SNAPSHOT_SCHEMA, newest)
+
+
+def stream_listing_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each link's newest validly priced record as records arrive, in whatever order.
+
+    The stored table is the only state: a batch adds its own newest records, and the newer row wins.
+    """
+    store = open_store(spark, out)
+    table = snapshot_table(store)
+    records = read_stream(spark, data_dir, "listing_records", files_per_batch).selectExpr(*_SNAPSHOT_COLUMNS)
+    writer = records.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), latest_listings(batch)))
+    run_stream(writer, store, LIVE_SNAPSHOT, every)
+    return table.read()
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Write it in update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate reduces them before
+    the shuffle, and a row is new if the first and the last batch that held it are the same.
+    """
+    batches = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns).agg(batches)
+    return seen.where("_is_new").drop("_is_new")
+
+
+def _add_up_rents(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("capture_day", "city").agg(
+        F.expr("sum(records) AS records"),
+        F.expr("sum(total) AS total"),
+        F.expr("min(min_price) AS min_price"),
+        F.expr("max(max_price) AS max_price"),
+    )
+
+
+def daily_rent_table(store: Store) -> MergedTable:
+    """The daily figures that ``stream_daily_city_rent`` maintains, with a ``total`` in place of the mean."""
+    return MergedTable(store.spark, store.path(DAILY_RENTS), _RENTS_SCHEMA, _add_up_rents)
+
+
+def stream_daily_city_rent(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Track record counts and rents per capture day and city, counting a redelivered record once.
+
+    A record may be delivered again at any time, so the state keeps one small entry for each.
+    """
+    store = open_store(spark, out)
+    table = daily_rent_table(store)
+    records = read_stream(spark, data_dir, "listing_records", files_per_batch).where(is_monthly_rent())
+    city = first_label(F.lower("address"), CITIES, OTHER_CITY)
+    rents = records.select("record_id", day_of("captured_at").alias("capture_day"), city.alias("city"), "price")
+    figures = first_arrivals(rents).selectExpr(
+        "capture_day", "city", "1L AS records", "price AS total", "price AS min_price", "price AS max_price"
+    )
+    writer = figures.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), _add_up_rents(batch)))
+    run_stream(writer.outputMode("update"), store, DAILY_RENTS, every)
+    return table.read().selectExpr("capture_day", "city", "records", "total / records AS avg_price", "min_price", "max_price")

@@ -1,0 +1,37 @@
+"""Starting a stream so that it can be stopped and resumed."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from marketsift.sources.store import Store
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams started here keep their state in RocksDB, unless the session names a state store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
+def run_stream(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
+    """Run a stream until it has caught up, or for good at the interval ``every``, recording its progress."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _state_on_disk(store.spark):
+        query = writer.option("checkpointLocation", store.path(f"progress/{name}")).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query
