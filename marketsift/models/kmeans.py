@@ -74,9 +74,10 @@ def _training_points(rows: DataFrame, moments: Moments) -> Staged:
     return stage(with_vector(laid_out, columns))
 
 
-def _fit(points: Staged, moments: Moments, k: int, seed: int) -> SegmentModel:
-    centres = []
-    for attempt in range(1 + _RESTARTS if points.size else 0):
+def _find_centres(points: Staged, k: int, seed: int) -> list[np.ndarray]:
+    if points.size <= k:
+        return [row.features.toArray() for row in points.rows.collect()]
+    for attempt in range(1 + _RESTARTS):
         model = KMeans(
             k=k,
             seed=seed + attempt,
@@ -84,11 +85,17 @@ def _fit(points: Staged, moments: Moments, k: int, seed: int) -> SegmentModel:
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
             weightCol="count",
+            # The block solver fails if it is handed fewer than k starting centres.
+            solver="row",
         ).fit(points.rows)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        if np.count_nonzero(model.summary.clusterSizes) == min(k, points.size):
+        if np.count_nonzero(model.summary.clusterSizes) == k:
             break
-    return SegmentModel(list(moments.features), moments.scales.tolist(), sorted(centres))
+    return model.clusterCenters()
+
+
+def _fit(points: Staged, moments: Moments, k: int, seed: int) -> SegmentModel:
+    centres = sorted(centre.tolist() for centre in _find_centres(points, k, seed))
+    return SegmentModel(list(moments.features), moments.scales.tolist(), centres)
 
 
 def fit_segments(rows: DataFrame, moments: Moments, k: int = 3, seed: int = SEED) -> SegmentModel:

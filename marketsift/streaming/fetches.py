@@ -16,7 +16,7 @@ from marketsift.sites.listing import PAGE_COLUMNS
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import FILES_PER_BATCH, read_stream
-from marketsift.streaming.running import run_stream
+from marketsift.streaming.running import merging_into, run_stream
 from marketsift.workspace import Tally
 
 DAILY_FETCHES = "daily_fetches"
@@ -56,8 +56,7 @@ def stream_block_monitor(
         F.expr("int(coalesce(html, '') = '') AS failed"),
         contains_any("html", BLOCK_MARKERS["activity_check"]).cast("int").alias("blocked"),
     )
-    writer = fetches.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), _add_up_fetches(batch)))
-    run_stream(writer, store, DAILY_FETCHES, every)
+    run_stream(merging_into(table, fetches, _add_up_fetches), store, DAILY_FETCHES, every)
     return table.read().withColumn("trouble_share", F.expr("(failed + blocked) / fetches"))
 
 

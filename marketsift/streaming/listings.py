@@ -14,7 +14,7 @@ from marketsift.sites.listing import CITIES, OTHER_CITY
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import FILES_PER_BATCH, read_stream
-from marketsift.streaming.running import run_stream
+from marketsift.streaming.running import merging_into, run_stream
 
 LIVE_SNAPSHOT = "live_listing_snapshot"
 DAILY_RENTS = "daily_city_rent"
@@ -47,8 +47,7 @@ def stream_listing_snapshot(
     store = open_store(spark, out)
     table = snapshot_table(store)
     records = read_stream(spark, data_dir, "listing_records", files_per_batch).selectExpr(*_SNAPSHOT_COLUMNS)
-    writer = records.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), latest_listings(batch)))
-    run_stream(writer, store, LIVE_SNAPSHOT, every)
+    run_stream(merging_into(table, records, latest_listings), store, LIVE_SNAPSHOT, every)
     return table.read()
 
 
@@ -96,6 +95,5 @@ def stream_daily_city_rent(
     figures = first_arrivals(rents).selectExpr(
         "capture_day", "city", "1L AS records", "price AS total", "price AS min_price", "price AS max_price"
     )
-    writer = figures.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), _add_up_rents(batch)))
-    run_stream(writer.outputMode("update"), store, DAILY_RENTS, every)
+    run_stream(merging_into(table, figures, _add_up_rents), store, DAILY_RENTS, every)
     return table.read().selectExpr("capture_day", "city", "records", "total / records AS avg_price", "min_price", "max_price")

@@ -1,11 +1,12 @@
 """Starting a stream so that it can be stopped and resumed."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -25,6 +26,19 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
+def merging_into(table: MergedTable, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """A writer that reduces each batch of the stream to one row per key and merges it into the table."""
+
+    def merge(batch: DataFrame, number: int) -> None:
+        if str(number) in table.batches:
+            # A replayed batch must still be computed, or Spark cannot commit the stream's own state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(str(number), reduce(batch))
+
+    return stream.writeStream.outputMode("update").foreachBatch(merge)
+
+
 def run_stream(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Run a stream until it has caught up, or for good at the interval ``every``, recording its progress."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
