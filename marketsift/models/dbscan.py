@@ -42,10 +42,11 @@ def _within(dx: str, dy: str, radius: float) -> str:
     return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy})) <= {sql_double(radius)}"
 
 
-def _cells_at(offsets: list[tuple[int, int]]) -> str:
-    """One row per cell at these offsets from ``cell``."""
-    cells = ", ".join(f"struct(cell.across + {across} AS across, cell.up + {up} AS up)" for across, up in offsets)
-    return f"explode(array({cells})) AS cell"
+def _sent_to(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
+    """A copy of each row for the ``cell`` at each of these offsets from its own."""
+    copies = rows.selectExpr("*", f"inline(array({', '.join(map(str, offsets))})) AS (east, north)")
+    moved = F.expr("struct(cell.across + east AS across, cell.up + north AS up)")
+    return copies.withColumn("cell", moved).drop("east", "north")
 
 
 def _part(value: str, low: str, high: str) -> str:
@@ -60,11 +61,10 @@ def _contacts(points: DataFrame, cells: Staged, radius: float, min_points: int)
     """
     kinds = cells.rows.select("cell", "dense")
     probe_bytes = cells.figures["loners"] * len(_AROUND) * _ROW_BYTES
-    probes = (
-        lookup(points, kinds.where("NOT dense"), "cell", "semi", cells.size * _ROW_BYTES)
-        .selectExpr("id AS loner", "x AS loner_x", "y AS loner_y", "cell AS home", _cells_at(_AROUND))
-        .join(kinds, "cell")
+    loners = lookup(points, kinds.where("NOT dense"), "cell", "semi", cells.size * _ROW_BYTES).selectExpr(
+        "id AS loner", "x AS loner_x", "y AS loner_y", "cell AS home", "cell"
     )
+    probes = _sent_to(loners, _AROUND).join(kinds, "cell")
     contacts = (
         lookup(points, probes, "cell", "inner", probe_bytes)
         .where(_within("x - loner_x", "y - loner_y", radius))
@@ -88,11 +88,10 @@ def _near_pairs(pairs: DataFrame, radius: float) -> DataFrame:
 def _subdivide(members: DataFrame, undecided: Staged) -> tuple[DataFrame, DataFrame]:
     """Cut the boxes of undecided pairs. Returns their points in the smaller boxes, and the pairs of those."""
     boxes = undecided.rows.selectExpr("stack(2, a, a_outline, b, b_outline) AS (box, outline)").distinct()
-    path = f"""concat(
-        box.path, {_part("x", "outline.west.x", "outline.east.x")}, {_part("y", "outline.south.y", "outline.north.y")}
-    )"""
+    column, row = _part("x", "outline.west.x", "outline.east.x"), _part("y", "outline.south.y", "outline.north.y")
+    smaller_box = f"struct(box.cell, concat(box.path, {column}, {row}) AS path) AS box"
     inside = lookup(members, boxes, "box", "inner", 2 * undecided.size * _ROW_BYTES)
-    members = stage(inside.selectExpr("box AS parent", f"struct(box.cell, {path} AS path) AS box", "x", "y")).rows
+    members = stage(inside.selectExpr("box AS parent", smaller_box, "x", "y").distinct()).rows
     parts = stage(members.groupBy("parent", "box").agg(F.expr(_OUTLINE))).rows
     pairs = undecided.rows.selectExpr("a AS a_parent", "b AS b_parent")
     for side in "ab":
@@ -103,11 +102,10 @@ def _subdivide(members: DataFrame, undecided: Staged) -> tuple[DataFrame, DataFr
 def _cell_components(points: DataFrame, dense: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
     """The components of the cells under the given edges and those between dense cells that touch."""
     whole_cell = "struct(cell, '' AS path)"
-    ahead = _cells_at([offset for offset in _AROUND if offset >= (0, 0)])
+    ahead = [offset for offset in _AROUND if offset >= (0, 0)]
     members = points.selectExpr(f"{whole_cell} AS box", "x", "y")
-    pairs = dense.selectExpr(f"{whole_cell} AS a", "outline AS a_outline", ahead).join(
-        dense.selectExpr(f"{whole_cell} AS b", "outline AS b_outline", "cell"), "cell"
-    )
+    a, b = (dense.selectExpr(f"{whole_cell} AS {side}", f"outline AS {side}_outline", "cell") for side in "ab")
+    pairs = _sent_to(a, ahead).join(b, "cell")
     while True:
         near = _near_pairs(pairs, radius)
         components = connected_components(edges.union(near.where("touch").selectExpr("a.cell", "b.cell")))
@@ -141,8 +139,10 @@ def density_clusters(rows: DataFrame, key: str, x: str, y: str, radius: float =
     contacts = _contacts(points, cells, radius, min_points)
     loners = contacts.where("other = loner")
     core_loners = loners.where("is_core")
-    core_contacts = contacts.where("other IS NULL").unionByName(contacts.join(core_loners.select("other"), "other", "semi"))
-    components = _cell_components(points, dense, core_contacts.where("is_core").selectExpr("home AS a", "cell AS b"), radius)
+    with_core_loner = contacts.join(core_loners.select("other"), "other", "semi")
+    core_contacts = contacts.where("other IS NULL").unionByName(with_core_loner)
+    loner_edges = core_contacts.where("is_core").selectExpr("home AS a", "cell AS b")
+    components = _cell_components(points, dense, loner_edges, radius)
 
     first_ids = dense.select("cell", "first_id").union(core_loners.select("home", "loner"))
     firsts = first_ids.join(components, "cell").groupBy("component").agg(F.expr("min(first_id) AS first_id"))

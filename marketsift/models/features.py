@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations_with_replacement
 from operator import and_
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import is_finite
@@ -75,39 +74,27 @@ class Moments:
         return with_scaled(rows, self.features, self.scales)
 
 
-def _moment_aggregates(features: Sequence[str], subset: str) -> Column:
-    def each(calls: list[str]) -> str:
-        return "array(" + ", ".join(f"{call} FILTER (WHERE _complete AND ({subset}))" for call in calls) + ")"
-
-    names = [f"double(`{name}`)" for name in features]
-    return F.expr(f"""struct(
-        count_if({subset}) AS seen,
-        count_if(_complete AND ({subset})) AS used,
-        {each([f"avg({name})" for name in names])} AS means,
-        {each([f"min({name})" for name in names])} AS lows,
-        {each([f"max({name})" for name in names])} AS highs,
-        {each([f"covar_samp({a}, {b})" for a, b in combinations_with_replacement(names, 2)])} AS covariances
-    )""")
-
-
-def _as_moments(features: Sequence[str], measured: Row) -> Moments:
-    covariance = np.zeros((len(features), len(features)))
-    # Rounding can leave a constant feature a tiny variance, which scaling would then blow up.
-    varies = [low != high for low, high in zip(measured.lows, measured.highs)]
-    for (i, j), value in zip(combinations_with_replacement(range(len(features)), 2), measured.covariances):
-        if varies[i] and varies[j]:
-            covariance[i, j] = covariance[j, i] = value
-    means = np.array([mean or 0.0 for mean in measured.means])
-    return Moments(tuple(features), measured.used, measured.seen - measured.used, means, covariance)
-
-
-def measure_subsets(rows: DataFrame, features: Sequence[str], subsets: Sequence[str]) -> list[Moments]:
-    """The moments of several subsets, each given as a SQL condition, from one pass over the rows."""
-    flagged = rows.withColumn("_complete", is_complete(features))
-    (measured,) = flagged.agg(*(_moment_aggregates(features, subset) for subset in subsets)).collect()
-    return [_as_moments(features, subset) for subset in measured]
-
-
 def measure(rows: DataFrame, features: Sequence[str]) -> Moments:
-    """The moments of all complete rows, from one pass."""
-    return measure_subsets(rows, features, ["true"])[0]
+    """The moments of the features, from one pass over the rows."""
+    size = len(features)
+    names = [f"double(`{name}`)" for name in features]
+    upper = np.triu_indices(size)
+    calls = {
+        "means": [f"avg({name})" for name in names],
+        "varies": [f"min({name}) < max({name})" for name in names],
+        "covariances": [f"covar_samp({names[i]}, {names[j]})" for i, j in zip(*upper)],
+    }
+    aggregates = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in calls.items()]
+    groups = rows.groupBy(is_complete(features).alias("complete")).agg(F.expr("count(*) AS size"), *aggregates)
+
+    count, left_out, means, covariance = 0, 0, np.zeros(size), np.zeros((size, size))
+    for group in groups.collect():
+        if not group.complete:
+            left_out += group.size
+            continue
+        count, means = group.size, np.array(group.means)
+        covariance[upper] = covariance.T[upper] = [value or 0.0 for value in group.covariances]
+        # Rounding can leave a constant feature a tiny variance, which scaling would then blow up.
+        has_spread = np.isfinite(np.diag(covariance)) & group.varies
+        covariance = np.where(np.outer(has_spread, has_spread), covariance, 0.0)
+    return Moments(tuple(features), count, left_out, means, covariance)

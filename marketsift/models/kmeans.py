@@ -1,9 +1,9 @@
 """Market segments by k-means on the scaled features."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -14,7 +14,7 @@ from marketsift.models.features import Moments, scaled_names, sql_double, with_s
 from marketsift.operators.sampling import SEED
 from marketsift.sources.store import Store
 from marketsift.sources.tables import small_table
-from marketsift.workspace import Staged, side_by_side, stage
+from marketsift.workspace import Staged, side_by_side, stage, task_count
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -22,6 +22,11 @@ TOLERANCE = 1e-4
 # How often a fit that leaves a segment empty is tried again from other starting points.
 _RESTARTS = 4
 
+# Fixed rather than read from the cluster, so that its size cannot change the segments.
+_PARALLELISM = 256
+
+_MODEL_SCHEMA = "features array<string>, scales array<double>, centres array<array<double>>"
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -31,46 +36,39 @@ class SegmentModel:
     scales: Sequence[float]
     centres: Sequence[Sequence[float]]
 
-    def nearest(self) -> Column:
-        """For scaled rows, the ``squared_distance`` to the nearest centre and its ``segment``, the lowest of ties."""
-        if not self.centres:
-            return F.lit(None).cast("struct<squared_distance: double, segment: int>")
-        options = []
-        for segment, centre in enumerate(self.centres):
+    def placement(self) -> dict[str, Column]:
+        """For scaled rows, the nearest ``segment``, the lowest of ties, and the ``distance`` to its centre."""
+        squares = []
+        for centre in self.centres:
             gaps = [f"(`{name}` - {sql_double(at)})" for name, at in zip(scaled_names(self.features), centre)]
-            squared = " + ".join(f"{gap} * {gap}" for gap in gaps)
-            options.append(f"struct({squared} AS squared_distance, {segment} AS segment)")
-        return F.expr(f"array_min(array({', '.join(options)}))")
+            squares.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
+        squared = F.expr(f"array({', '.join(squares)})").cast("array<double>")
+        least = F.array_min(squared)
+        return {"segment": (F.array_position(squared, least) - 1).cast("int"), "distance": F.sqrt(least)}
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """The complete rows with their scaled features, ``segment`` and ``distance`` to its centre."""
-        placed = with_scaled(rows, self.features, self.scales).withColumn("_nearest", self.nearest())
-        return placed.selectExpr("* EXCEPT (_nearest)", "_nearest.segment", "sqrt(_nearest.squared_distance) AS distance")
+        """The complete rows with their scaled features and their ``placement``."""
+        return with_scaled(rows, self.features, self.scales).withColumns(self.placement())
 
     def save(self, store: Store, name: str) -> None:
         """Store the model as one Parquet row, which any engine can read."""
-        row = {"features": [list(self.features)], "scales": [list(self.scales)], "centres": [self.centres]}
-        typed = small_table(store.spark, row).withColumn("centres", F.col("centres").cast("array<array<double>>"))
-        store.as_parquet().replace(name, typed)
+        store.as_parquet().replace(name, small_table(store.spark, [astuple(self)], _MODEL_SCHEMA))
 
     @classmethod
     def load(cls, store: Store, name: str) -> "SegmentModel":
         """Read a model that ``save`` stored."""
-        schema = "features array<string>, scales array<double>, centres array<array<double>>"
-        (row,) = store.as_parquet().read(name, schema).collect()
+        (row,) = store.as_parquet().read(name, _MODEL_SCHEMA).collect()
         return cls(*row)
 
 
 def _training_points(rows: DataFrame, moments: Moments) -> Staged:
     """The distinct scaled points with their ``count``, laid out the same way however the input was.
 
-    MLlib draws its starting centres partition by partition, so a seed alone does not fix them. The
-    number of partitions depends on the data alone: 50,000 rows each at first, 4 million at most.
+    MLlib draws its starting centres partition by partition, so a seed alone does not fix them.
     """
     columns = scaled_names(moments.features)
-    partitions = max(min(math.ceil(moments.count / 50_000), 64), math.ceil(moments.count / 4_000_000), 1)
     points = moments.scale(rows).groupBy(*columns).count()
-    laid_out = points.repartition(partitions, *columns).sortWithinPartitions(*columns)
+    laid_out = points.repartition(task_count(moments.count, _PARALLELISM), *columns).sortWithinPartitions(*columns)
     return stage(with_vector(laid_out, columns))
 
 
@@ -103,28 +101,26 @@ def fit_segments(rows: DataFrame, moments: Moments, k: int = 3, seed: int = SEED
     return _fit(_training_points(rows, moments), moments, k, seed)
 
 
-def elbow_curve(
-    rows: DataFrame, moments: Moments, ks: Sequence[int], seed: int = SEED, at_once: int = 9
-) -> DataFrame:
+def _costed_fit(points: Staged, moments: Moments, k: int, seed: int) -> list[tuple]:
+    """One fit's rows of the elbow curve. MLlib's own cost is that of the centres before their last move."""
+    model = _fit(points, moments, k, seed)
+    segments = (
+        points.rows.withColumns(model.placement())
+        .groupBy("segment")
+        .agg(F.expr("sum(count) AS size"), F.expr("sum(count * distance * distance) AS cost"))
+        .collect()
+    )
+    sizes, cost = {row.segment: row.size for row in segments}, sum(row.cost for row in segments)
+    return [(k, segment, *centre, sizes.get(segment, 0), cost) for segment, centre in enumerate(model.centres)]
+
+
+def elbow_curve(rows: DataFrame, moments: Moments, ks: Sequence[int], seed: int = SEED, at_once: int = 9) -> DataFrame:
     """Per ``k`` and ``segment``: its centre, its ``count`` of rows, and the ``cost`` of that k's fit.
 
-    Each fit caches its own copy of the points, so lower ``at_once`` where memory is short. All fits
-    are then costed in a single pass.
+    The points are prepared once and the fits run side by side. Each caches its own copy of the
+    points, so lower ``at_once`` where memory is short.
     """
-    spark = rows.sparkSession
-    points = _training_points(rows, moments)
-    models = dict(zip(ks, side_by_side(spark, [partial(_fit, points, moments, k, seed) for k in ks], at_once)))
-    placements = [F.struct(F.lit(k).alias("k"), model.nearest().alias("nearest")) for k, model in models.items()]
-    sizes = (
-        points.rows.select("count", F.inline(F.array(*placements)))
-        .groupBy("k", "nearest.segment")
-        .agg(F.expr("sum(count) AS count"), F.expr("sum(count * nearest.squared_distance) AS cost"))
-    )
-    fitted = [(k, segment, *centre) for k, model in models.items() for segment, centre in enumerate(model.centres)]
-    names = ["k", "segment", *(f"centre_{name}" for name in moments.features)]
-    centres = small_table(spark, dict(zip(names, np.reshape(fitted, (-1, len(names))).T)))
-    return (
-        centres.withColumns({"k": F.expr("int(k)"), "segment": F.expr("int(segment)")})
-        .join(sizes, ["k", "segment"], "left")
-        .selectExpr(*names, "coalesce(count, 0) AS count", "sum(cost) OVER (PARTITION BY k) AS cost")
-    )
+    spark, points = rows.sparkSession, _training_points(rows, moments)
+    fits = side_by_side(spark, [partial(_costed_fit, points, moments, k, seed) for k in ks], at_once)
+    centres = ", ".join(f"`centre_{name}` double" for name in moments.features)
+    return small_table(spark, chain(*fits), f"k int, segment int, {centres}, count bigint, cost double")

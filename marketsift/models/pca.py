@@ -24,5 +24,6 @@ def with_scores(scaled_rows: DataFrame, moments: Moments, count: int = 2) -> Dat
 
 def loadings(spark: SparkSession, moments: Moments, count: int = 2) -> DataFrame:
     """One row per ``feature`` with its weight in every component."""
-    weights = {f"{name}_weight": axis for name, axis in principal_axes(moments, count).items()}
-    return small_table(spark, {"feature": list(moments.features), **weights}).where(F.lit(moments.count >= 2))
+    axes = principal_axes(moments, count)
+    rows = zip(moments.features, *axes.values()) if moments.count >= 2 else []
+    return small_table(spark, rows, ", ".join(["feature string", *(f"{name}_weight double" for name in axes)]))

@@ -13,6 +13,11 @@ from marketsift.models.features import Moments, weighted_sum
 _COLLINEAR = 1e-12
 
 
+def _spread(function: str, column: str) -> str:
+    """An aggregate of spread that is exactly 0 for a constant column, whatever rounding leaves."""
+    return f"{function}(`{column}`) * int(min(`{column}`) < max(`{column}`))"
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Weights in the predictors' own units. Without training rows, the ``intercept`` is None."""
@@ -38,27 +43,26 @@ class LinearModel:
             return F.lit(None).cast("double")
         return weighted_sum(self.predictors, self.weights, self.intercept)
 
-    def report(self, split_rows: DataFrame, scaling: Moments) -> DataFrame:
-        """One row: row counts, the scales, the coefficients in scaled units, and test ``r2`` and ``rmse``."""
-        scales = {name: float(scaling.scales[scaling.features.index(name)]) for name in self.predictors}
-        trained = self.intercept is not None
-        constants = {
-            **{f"{name}_scale": scale if scaling.count > 1 else None for name, scale in scales.items()},
-            "intercept": self.intercept,
-            **{f"{name}_weight": w * scales[name] if trained else None for name, w in zip(scales, self.weights)},
-        }
-        tested = split_rows.select(F.expr(f"if(is_test, `{self.target}`, NULL) AS actual"), self.prediction().alias("predicted"))
-        errors = tested.selectExpr(
+    def report(self, split_rows: DataFrame) -> DataFrame:
+        """One row: counts, the predictors' scales, the coefficients in scaled units, and the test errors."""
+        tested = split_rows.withColumns(
+            {"_actual": F.when(F.col("is_test"), F.col(self.target)), "_predicted": self.prediction()}
+        )
+        figures = tested.selectExpr(
             "count(*) AS examples",
-            "count(actual) AS test_rows",
-            "avg(pow(actual - predicted, 2)) AS mean_square",
-            "if(min(actual) < max(actual), var_pop(actual), NULL) AS variance",
+            "count(_actual) AS test_rows",
+            "avg(pow(_actual - _predicted, 2)) AS mean_square",
+            f"{_spread('var_pop', '_actual')} AS variance",
+            *(f"{_spread('stddev_samp', name)} AS `{name}_scale`" for name in self.predictors),
         )
-        return errors.select(
+        weights = [None] * len(self.weights) if self.intercept is None else self.weights
+        return figures.select(
             "examples",
             F.expr("examples - test_rows AS train_rows"),
             "test_rows",
-            *(F.lit(value).cast("double").alias(name) for name, value in constants.items()),
+            *(f"{name}_scale" for name in self.predictors),
+            F.lit(self.intercept).cast("double").alias("intercept"),
+            *((F.zeroifnull(f"{name}_scale") * w).alias(f"{name}_weight") for name, w in zip(self.predictors, weights)),
             F.expr("1 - try_divide(mean_square, variance) AS r2"),
             F.expr("sqrt(mean_square) AS rmse"),
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketsift.models.classifiers import class_position, classes_of, with_target
 from marketsift.models.features import is_complete, sql_double, with_vector
 from marketsift.operators.sampling import SEED
+from marketsift.sources.tables import small_table
 
 # By node id, the column and threshold of each split. The root is 1, and node n leads to 2n and 2n + 1.
 Splits = Mapping[int, tuple[str, float]]
@@ -51,8 +52,7 @@ def node_table(rows: DataFrame, splits: Splits, label: str) -> DataFrame:
     """Per node: its split, the ``examples`` that reach it, their commonest label and how many agree."""
     levels = (2 * max(splits, default=0) + 1).bit_length()
     ancestors = ", ".join(f"shiftright(leaf, {level})" for level in range(levels))
-    rules = ", ".join(f"{node}, ('{column}' AS feature, {sql_double(at)} AS threshold)" for node, (column, at) in splits.items())
-    return (
+    nodes = (
         rows.selectExpr(f"{_leaf_id(splits)} AS leaf", f"`{label}` AS label")
         .selectExpr(f"explode(array_remove(array({ancestors}), 0)) AS node_id", "label")
         .groupBy("node_id", "label")
@@ -63,10 +63,10 @@ def node_table(rows: DataFrame, splits: Splits, label: str) -> DataFrame:
             F.expr("min_by(label, (-count, label))").alias(label),
             F.expr("max(count) AS agreeing"),
         )
-        .withColumn("rule", F.expr(f"try_element_at(cast(map({rules}) AS map<int, struct<feature: string, threshold: double>>), node_id)"))
-        .select("node_id", "rule.*", "examples", label, "agreeing")
-        .orderBy("node_id")
     )
+    rules = [(node, *split) for node, split in splits.items()]
+    rule_table = small_table(rows.sparkSession, rules, "node_id int, feature string, threshold double")
+    return rule_table.join(nodes, "node_id", "right").orderBy("node_id")
 
 
 def explain_labels(rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 3) -> DataFrame:

@@ -127,11 +127,6 @@ def of_site(pages: DataFrame, site: str) -> DataFrame:
     return pages.where(F.col("site") == site)
 
 
-def parse_only(pages: DataFrame, promising: Column) -> DataFrame:
-    """All pages, with null html in those that cannot hold what is sought, which spares parsing them."""
-    return pages.withColumn("html", F.when(promising, F.col("html")))
-
-
 def first_cards(pages: DataFrame, is_valid: Callable[[Column], Column], count: int, among: int) -> DataFrame:
     """The first ``count`` valid ones ``among`` each page's first ``cards``, numbered as ``pick_no``."""
     top = F.expr(f"transform(slice(cards, 1, {among}), (card, at) -> struct(at + 1 AS card_pos, card AS card))")

@@ -1,11 +1,11 @@
 """Connected components of an undirected graph."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from marketsift.operators.merging import lookup
+from marketsift.sources.tables import small_table
 from marketsift.workspace import stage
 
 # A graph measured to have no more edges than this is resolved in memory.
@@ -17,15 +17,15 @@ def _by_union_find(edges: DataFrame) -> DataFrame:
 
     def root(node):
         while parents.setdefault(node, node) != node:
-            parents[node] = node = parents[parents[node]]
+            parents[node] = parents[parents[node]]
+            node = parents[node]
         return node
 
     for a, b in edges.collect():
         low, high = sorted((root(a), root(b)))
         parents[high] = low
-    node_type = to_arrow_type(edges.schema["a"].dataType)
-    nodes, roots = pa.array(list(parents), node_type), pa.array([root(node) for node in parents], node_type)
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "component": roots}))
+    schema = StructType([StructField(name, edges.schema["a"].dataType) for name in ("node", "component")])
+    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], schema)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

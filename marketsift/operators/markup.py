@@ -28,7 +28,10 @@ _TOKEN = re.compile(
 _TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,}")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+_ORIGIN = re.compile(r"https?://[\w.:-]++(?![^/?#])")
+# An absolute or root-relative link in which there is nothing to normalise.
+_PLAIN_LINK = re.compile(rf"({_ORIGIN.pattern})?(?:/[^/.?#\s][^/?#\s]*+)++(?:[?#]\S*+)?")
 _SELECTOR_PART = re.compile(
     r"""\s*([,>])\s*|(\s+)|([.#]?)([\w-]+|\*)|\[([\w-]+)(?:([*^$~]?=)(?:"([^"]*)"|'([^']*)'|([^\]]*)))?\]"""
 )
@@ -86,7 +89,10 @@ def parse_selector(selector):
 
 
 def _decode(text):
-    return unescape(_OVERLONG_ENTITY.sub("&#xFFFD", text)) if "&" in text else text
+    try:
+        return unescape(text)
+    except ValueError:
+        return unescape(_OVERLONG_ENTITY.sub("&#xFFFD;", text))
 
 
 def _decode_attribute(value):
@@ -108,8 +114,11 @@ class CardReader:
             (selector and parse_selector(selector), self._reading(reading), every)
             for selector, reading, every in fields
         ]
-        selectors = filter(None, [self._card, *(selector for selector, _, _ in self._fields)])
-        self._matches = {tests: {} for selector in selectors for steps in selector for _, tests in steps}
+        selectors = [selector for selector, _, _ in self._fields]
+        alternatives = [steps for selector in filter(None, [self._card, *selectors]) for steps in selector]
+        self._matches = {tests: {} for steps in alternatives for _, tests in steps}
+        essential = self._card or (alternatives if all(selectors) else [[]])
+        self._clues = [[value for _, tests in steps for key, _, value in tests if key != _NAME] for steps in essential]
         self._open = defaultdict(list)
         self._implied = defaultdict(list)
         for starts, closed, barriers in _IMPLIED_ENDS:
@@ -119,7 +128,7 @@ class CardReader:
 
     def read(self, html, url):
         """One tuple of field values per card. Without a card selector, the page is the only card."""
-        self._load(html, url)
+        self._load(html if self._has_clue(html) or self._has_clue(_decode(html)) else "", url)
         if self._card:
             cards = self._select(self._card)
             spans = [(card, self._ends[card]) for card in cards]
@@ -138,6 +147,10 @@ class CardReader:
                 columns.append([reading(hits[0], ends[hits[0]]) if hits else None for hits in inside])
         return list(zip(*columns))
 
+    def _has_clue(self, html):
+        """Whether the attribute values that a selector needs occur at all. If not, parsing is pointless."""
+        return any(all(value in html for value in values) for values in self._clues)
+
     def _examine(self, token):
         """A tag's kind, its name's open elements, what it closes, the tests it passes and its attributes."""
         tag = _TAG.fullmatch(token)
@@ -170,7 +183,7 @@ class CardReader:
         for matches in self._matches.values():
             matches.clear()
         pieces = _TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html)
-        self._url, self._texts, self._tokens, self._code = url, pieces[0::4], pieces[1::4], set()
+        self._url, self._texts, self._tokens, self._code = url or "", pieces[0::4], pieces[1::4], set()
         known, examine = self._known.get, self._examine
         self._tags = [known(token) or examine(token) for token in self._tokens]
         ends = self._ends = [-1] * len(self._tags)
@@ -183,7 +196,9 @@ class CardReader:
 
         for at, (kind, same_name, implied, passed, attributes) in enumerate(self._tags):
             if kind == _END:
-                if same_name:
+                if path[-1] is same_name:
+                    ends[path.pop().pop()] = at
+                elif same_name:
                     close(same_name, at)
             elif kind:
                 for closed, barriers in implied:
@@ -265,8 +280,12 @@ class CardReader:
 
     def _read_link(self, at, end):
         href = self._tags[at][-1].get("href")
+        if href is None:
+            return None
+        if (plain := _PLAIN_LINK.fullmatch(href)) and (origin := _ORIGIN.match(self._url)):
+            return href if plain[1] else origin[0] + href
         try:
-            return None if href is None else urljoin(self._url or "", href.strip("\t\n\f "))
+            return urljoin(self._url, href.strip("\t\n\f "))
         except ValueError:
             return href
 

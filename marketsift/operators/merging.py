@@ -19,10 +19,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Per key, the row that is greatest by ``order``. Null is a key like any other.
 
     This is an aggregate rather than a window, so each task sends on one row per key and the copies
-    of a hot key never gather in one place.
+    of a hot key never gather in one place. Spark sorts to compute it, and links all begin alike, so
+    the key's hash goes first and settles nearly every comparison.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
+    latest = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
     return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in rows.columns))
 
 

@@ -3,31 +3,19 @@
 In each function ``order`` must leave no ties within a group.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.functions import ColumnOrName
-from marketsift.workspace import Staged, stage
-
-# The most rows of one group that a single task is asked to sort.
-TASK_ROWS = 2_000_000
+from marketsift.workspace import SMALL_TASK_ROWS, Staged, stage, task_count
 
 # How many tasks share the first selection from one group's rows.
 QUOTA_SHARDS = 1024
 
 
-def _fits_one_task(staged: Staged, by: Sequence[str], task_rows: int) -> bool:
-    if staged.size <= task_rows:
-        return True
-    return bool(by) and staged.rows.groupBy(*by).count().where(F.col("count") > task_rows).isEmpty()
-
-
-def _with_sums(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amount: ColumnOrName
-) -> DataFrame:
+def _with_sums(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amount: ColumnOrName) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -40,17 +28,21 @@ def running_total(
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     amount: ColumnOrName,
-    task_rows: int = TASK_ROWS,
+    task_rows: int = SMALL_TASK_ROWS,
 ) -> DataFrame:
     """Add each row's ``running_total`` of ``amount`` within its group, and the ``group_total``.
 
-    If every group is measured to be small, this is a plain window. Otherwise the rows are cut into
+    If no group has more than ``task_rows``, this is a plain window. Otherwise the rows are cut into
     consecutive slices, each slice is summed on its own, and the sums of the slices before it are
     added. The cut comes from a sample, so it is checkpointed before anything depends on it.
     """
-    if _fits_one_task(staged, by, task_rows):
-        return _with_sums(staged.rows, by, order, amount)
-    ranged = staged.rows.repartitionByRange(math.ceil(staged.size / task_rows), *by, *order)
+    rows = staged.rows
+    if staged.size <= task_rows:
+        return _with_sums(rows.coalesce(1), by, order, amount)
+    if by and rows.groupBy(*by).count().where(F.col("count") > task_rows).isEmpty():
+        return _with_sums(rows, by, order, amount)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranged = rows.repartitionByRange(task_count(staged.size, 4 * cores, task_rows), *by, *order)
     sliced = stage(ranged.withColumn("_slice", F.struct(*by, F.spark_partition_id().alias("_no")))).rows
     slices = sliced.groupBy("_slice").agg(F.sum(amount).alias("_sum")).select("*", "_slice.*")
     offsets = _with_sums(slices, by, ["_no"], "_sum").selectExpr(
@@ -70,7 +62,7 @@ def number_rows(
     name: str,
     by: Sequence[str] = (),
     start: int = 1,
-    task_rows: int = TASK_ROWS,
+    task_rows: int = SMALL_TASK_ROWS,
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, without gaps."""
     counted = running_total(staged, by, order, F.lit(1), task_rows)

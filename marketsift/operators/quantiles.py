@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from marketsift.functions.numbers import finite
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.merging import lookup
-from marketsift.operators.ordering import TASK_ROWS, running_total
-from marketsift.workspace import stage
+from marketsift.operators.ordering import running_total
+from marketsift.workspace import SMALL_TASK_ROWS, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -43,13 +43,13 @@ def _interpolate(ranked: DataFrame, by: str, fractions: Mapping[str, float]) ->
 
 
 def exact_percentiles(
-    rows: DataFrame, by: str, column: str, fractions: Mapping[str, float], task_rows: int = TASK_ROWS
+    rows: DataFrame, by: str, column: str, fractions: Mapping[str, float], task_rows: int = SMALL_TASK_ROWS
 ) -> DataFrame:
     """Per group, the ``count`` of values and each named fraction p, interpolated at position p(n - 1)."""
     return _interpolate(_ranked_values(rows, by, column, task_rows), by, fractions)
 
 
-def box_statistics(rows: DataFrame, by: str, column: str, task_rows: int = TASK_ROWS) -> DataFrame:
+def box_statistics(rows: DataFrame, by: str, column: str, task_rows: int = SMALL_TASK_ROWS) -> DataFrame:
     """Per group, the count, exact quartiles, whiskers and number of outliers of a box plot."""
     ranked = _ranked_values(rows, by, column, task_rows)
     # A struct equals itself even when the key in it is null.

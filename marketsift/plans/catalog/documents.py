@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.aggregates import exact_mean
@@ -36,17 +36,20 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents(read_table(spark, data_dir, "catalog_docs"))
 
 
+def _text(field: str) -> Column:
+    return if_string(member("document", field))
+
+
 def read_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both record shapes as one typed table. A mistyped field is null; a damaged line is not ``readable``."""
-    text = {name: if_string(member("document", name)) for name in (BOOK_TITLE, GOODS_TITLE, CATEGORY, TEAM, CAPTURED_AT)}
     return _documents(spark, data_dir).select(
         "doc_id",
         F.isnotnull("document").alias("readable"),
-        F.coalesce(text[BOOK_TITLE], text[GOODS_TITLE]).alias("name"),
+        F.coalesce(_text(BOOK_TITLE), _text(GOODS_TITLE)).alias("name"),
         if_number(member("document", PRICE)).alias("price"),
-        text[CATEGORY].alias("category"),
-        text[TEAM].alias("team"),
-        parse_capture_time(text[CAPTURED_AT]).alias("captured_at"),
+        _text(CATEGORY).alias("category"),
+        _text(TEAM).alias("team"),
+        parse_capture_time(_text(CAPTURED_AT)).alias("captured_at"),
     )
 
 
@@ -95,9 +98,9 @@ def top_clothing_brands(
     spark: SparkSession, data_dir: str, category: str = "Ropa", price_floor: float = 5, count: int = 15
 ) -> DataFrame:
     """The dearest brands of a category by mean price. The brand is the first word of a product's title."""
-    goods = _documents(spark, data_dir).where(if_string(member("document", CATEGORY)) == category)
+    goods = _documents(spark, data_dir).where(_text(CATEGORY) == category)
     priced = derive_once(goods, "price", if_number(member("document", PRICE))).where(F.col("price") > price_floor)
-    brand = first_word(if_string(member("document", GOODS_TITLE))).alias("brand")
+    brand = first_word(_text(GOODS_TITLE)).alias("brand")
     brands = stage(
         priced.groupBy(brand).agg(F.expr("count(*) AS products"), exact_mean("price").alias("avg_price")),
         products=F.expr("coalesce(sum(products), 0)"),

@@ -29,7 +29,9 @@ def load_book_catalog(spark: SparkSession, data_dir: str, out: Destination = Non
         log.warning("%(rejected)d price texts do not parse; rejected_books lists each", books.figures)
     log.info("%(loaded)d books loaded, %(rejected)d rejected", books.figures)
     outcome = "if(price IS NULL, 'rejected', 'loaded') AS outcome"
-    return books.rows.selectExpr("page_id", "card_pos", "name", "price_text", "price", outcome, "category", "team", "captured_at")
+    return books.rows.selectExpr(
+        "page_id", "card_pos", "name", "price_text", "price", outcome, "category", "team", "captured_at"
+    )
 
 
 def extract_marketplace_items(spark: SparkSession, data_dir: str) -> DataFrame:

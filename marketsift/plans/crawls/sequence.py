@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.functions.text import contains_any
-from marketsift.operators.cards import Field, page_fields, parse_only
+from marketsift.operators.cards import Field, page_fields
 from marketsift.operators.merging import latest_per_key, lookup
 from marketsift.operators.paging import expected_pages, walk_links
 from marketsift.sources.tables import read_pages, read_table
 
 CAPTURE_ORDER = ("captured_at", "page_id")
 
-# The markup of the sites' pagers. Every class in it contains one of the hints.
+# The markup of the sites' pagers.
 _PAGER_ANCHORS = "a[class*=next], a[class*=pagination]"
 _PAGER_FIELDS = {
     "anchor_classes": Field(_PAGER_ANCHORS, "@class", every=True),
@@ -22,7 +21,6 @@ _PAGER_FIELDS = {
     "arrow_link": Field(".s-pagination-next", "link"),
     "arrow_classes": Field(".s-pagination-next", "@class"),
 }
-_PAGER_HINTS = ("next", "pagination")
 
 
 def _next_links() -> dict[str, Column]:
@@ -58,8 +56,7 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     next_links, site = _next_links(), F.col("site")
     crawls = read_table(spark, data_dir, "crawls").where(site.isin(*next_links))
     # The crawl's site decides which pager counts. Reading all kinds first keeps the markup out of that join.
-    promising = site.isin(*next_links) | contains_any("html", _PAGER_HINTS)
-    pagers = page_fields(parse_only(read_pages(spark, data_dir), promising), ["crawl_id", "url", *CAPTURE_ORDER], **_PAGER_FIELDS)
+    pagers = page_fields(read_pages(spark, data_dir), ["crawl_id", "url", *CAPTURE_ORDER], **_PAGER_FIELDS)
     next_url = F.coalesce(*(F.when(site == name, link) for name, link in next_links.items()))
     captures = lookup(pagers, crawls.select("crawl_id", "site"), "crawl_id", "inner").select(
         "crawl_id", "url", *CAPTURE_ORDER, next_url.alias("next_url")

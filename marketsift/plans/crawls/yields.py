@@ -51,6 +51,8 @@ def preview_portal_cards(spark: SparkSession, data_dir: str, count: int = 5, amo
     """The first valid cards at the top of each portal page with raw and parsed price, to check the selectors."""
     pages = of_site(read_pages(spark, data_dir), portal.SITE)
     parsed = cards_by_page(pages, portal.LAYOUT.only(*portal.VALIDITY_FIELDS), ["page_id"])
-    picks = first_cards(parsed, portal.is_valid, count, among).withColumn("price_text", portal.price_text(F.col("card")))
-    price = strict_price("price_text", portal.PRICE_DECORATION)
-    return picks.select("page_id", "pick_no", "card_pos", "card.title", "price_text", price.alias("price"))
+    price_text = portal.price_text(F.col("card"))
+    price = strict_price(price_text, portal.PRICE_DECORATION)
+    return first_cards(parsed, portal.is_valid, count, among).select(
+        "page_id", "pick_no", "card_pos", "card.title", price_text.alias("price_text"), price.alias("price")
+    )

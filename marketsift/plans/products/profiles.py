@@ -49,5 +49,5 @@ def product_density_curves(spark: SparkSession, data_dir: str, points: int = 200
 
 def sample_products(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
     """A random share of the raw offers for exploration, half by default."""
-    offers = read_table(spark, data_dir, "raw_products")
-    return sample_rows(offers.selectExpr("offer_id", "shop", "sku", "price_text", "currency"), "offer_id", fraction, seed)
+    sample = sample_rows(read_table(spark, data_dir, "raw_products"), "offer_id", fraction, seed)
+    return sample.selectExpr("offer_id", "shop", "sku", "price_text", "currency")

@@ -1,5 +1,8 @@
 """The whole modelling chain, in two halves that meet in the stored labelled products."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsift.models.classifiers import TRAINERS, Examples, accuracy_report, predict_with_all
@@ -7,11 +10,21 @@ from marketsift.plans.products.cleaning import curate_products
 from marketsift.plans.segments.clustering import label_products
 from marketsift.plans.segments.features import FEATURES
 from marketsift.plans.segments.supervised import LABEL, fit_price_model, read_split
-from marketsift.sources.store import Destination, open_store
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.workspace import side_by_side
+
+log = logging.getLogger(__name__)
 
 PREDICTIONS = "model_predictions"
 
 
+def _report_models(store: Store, name: str, report: DataFrame) -> None:
+    """Store and log a report that has one row per model."""
+    store.replace(f"reports/{name}", report)
+    for row in store.read(f"reports/{name}", report.schema).collect():
+        log.info("%s: %s", name, row.asDict())
+
+
 def train_product_models(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Train the four segment classifiers and the unit-price model from labelled products alone.
 
@@ -19,19 +32,15 @@ def train_product_models(spark: SparkSession, data_dir: str, out: Destination =
     ``reports/classifier_accuracy`` and ``reports/price_model``.
     """
     store, split = open_store(spark, out), read_split(spark, data_dir)
-    price_model, moments = fit_price_model(split)
+    price_model = fit_price_model(split)
     classified = predict_with_all(Examples.prepare(split, FEATURES, LABEL))
     predictions = classified.select(
         "example_id", *FEATURES, LABEL, "is_test", *TRAINERS, price_model.prediction().alias("predicted_price_kg")
     )
     store.replace(PREDICTIONS, predictions)
     stored = store.read(PREDICTIONS, predictions.schema)
-    store.publish(
-        {
-            "reports/classifier_accuracy": accuracy_report(stored, LABEL),
-            "reports/price_model": price_model.report(stored, moments),
-        }
-    )
+    reports = {"classifier_accuracy": accuracy_report(stored, LABEL), "price_model": price_model.report(stored)}
+    side_by_side(spark, [partial(_report_models, store, name, report) for name, report in reports.items()])
     return stored
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.models.classifiers import Classifier, Examples, accuracy_report, predict_with_all
-from marketsift.models.features import Moments, is_complete, measure_subsets, scaled_names
+from marketsift.models.features import is_complete, measure, scaled_names
 from marketsift.models.regression import LinearModel
 from marketsift.models.trees import explain_labels, node_table, rules_text, splits_of
 from marketsift.operators.sampling import mark_test_rows
@@ -30,21 +30,24 @@ def read_split(spark: SparkSession, folder: str) -> DataFrame:
     return mark_test_rows(read_table(spark, folder, "labelled_products"), "example_id")
 
 
-def fit_price_model(split: DataFrame) -> tuple[LinearModel, Moments]:
-    """The unit-price model of the training rows, and the moments of all rows, from one pass."""
-    overall, training = measure_subsets(split, FEATURES, ["true", "NOT is_test"])
-    return LinearModel.fit(training, PRICE_TARGET, PRICE_PREDICTORS), overall
+def fit_price_model(split: DataFrame) -> LinearModel:
+    """The unit-price model of the complete training rows."""
+    return LinearModel.fit(measure(split.where("NOT is_test"), FEATURES), PRICE_TARGET, PRICE_PREDICTORS)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.prepare(read_split(spark, data_dir), FEATURES, LABEL)
 
 
-def _classify(spark: SparkSession, data_dir: str, out: Destination, kind: str, score: str) -> tuple[Classifier, DataFrame]:
+def _classify(
+    spark: SparkSession, data_dir: str, out: Destination, kind: str, score: str
+) -> tuple[Classifier, DataFrame]:
     """Train one classifier, store its predictions as ``KIND_predictions`` and report its test accuracy."""
     store, examples = open_store(spark, out), _examples(spark, data_dir)
     classifier = Classifier.fit(kind, examples)
-    predictions = classifier.predict(examples.rows).selectExpr("example_id", LABEL, "is_test", "predicted", f"score AS {score}")
+    predictions = classifier.predict(examples.rows).selectExpr(
+        "example_id", LABEL, "is_test", "predicted", f"score AS {score}"
+    )
     accuracy = F.expr(f"avg(if(is_test, int(predicted <=> {LABEL}), NULL))")
     figures = store.replace(f"{kind}_predictions", predictions, accuracy=accuracy)
     log.info("%s: test accuracy %s", kind, figures["accuracy"])
@@ -118,12 +121,11 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price per kilogram beside the one that its rating and review count predict."""
     split = read_split(spark, data_dir).where(is_complete(FEATURES))
-    model, _ = fit_price_model(split)
-    return split.select("example_id", "brand_code", "price_kg", "is_test", model.prediction().alias("predicted_price_kg"))
+    predicted = fit_price_model(split).prediction().alias("predicted_price_kg")
+    return split.select("example_id", "brand_code", "price_kg", "is_test", predicted)
 
 
 def unit_price_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-price model's coefficients in scaled units, and how well it predicts the held-out rows."""
     split = read_split(spark, data_dir).where(is_complete(FEATURES))
-    model, overall = fit_price_model(split)
-    return model.report(split, overall)
+    return fit_price_model(split).report(split)

@@ -1,4 +1,4 @@
-"""A Spark session for command-line runs. The jobs work on any session and change none of its settings."""
+"""A Spark session for command-line runs. The jobs work just as well on a session of your own."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,7 @@ DEFAULT_SETTINGS = {
     # Joins on links, crawls and brands count on adaptive execution to split a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression quadruples the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,7 +16,6 @@ from marketsift.operators.cards import (
     items_by_position,
     of_site,
     page_fields,
-    parse_only,
 )
 from marketsift.operators.merging import attach_details, latest_details
 from marketsift.sites.listing import (
@@ -44,7 +43,7 @@ LAYOUT = Layout(
     },
 )
 VALIDITY_FIELDS = ("title", "price", "anchor")
-DESCRIPTION_CLASS = "d3-property-about__text"
+DESCRIPTION = Field(".d3-property-about__text")
 
 # The icon that marks each detail item of a card.
 ROOM_ICONS = {"bedrooms": ["#bed"], "bathrooms": ["#bath"], "parking": ["#parking"]}
@@ -90,9 +89,7 @@ def _typed_cards(pages: DataFrame, no_address: str) -> DataFrame:
 
 def _descriptions(detail_pages: DataFrame) -> DataFrame:
     """Every capture with its ``description``. A card may link to a page stored under another site."""
-    promising = (F.col("site") == SITE) | F.col("html").contains(DESCRIPTION_CLASS)
-    description = Field(f".{DESCRIPTION_CLASS}")
-    return page_fields(parse_only(detail_pages, promising), CAPTURE_COLUMNS, description=description)
+    return page_fields(detail_pages, CAPTURE_COLUMNS, description=DESCRIPTION)
 
 
 def _mined_descriptions(detail_pages: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketsift.sources.files import is_file
 from marketsift.sources.schemas import SCHEMAS
@@ -71,6 +73,8 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], name
     return spark.createDataFrame([dict(record) for record in records], SCHEMAS[name])
 
 
-def small_table(spark: SparkSession, columns: Mapping[str, Any]) -> DataFrame:
-    """A model-sized table from its columns. It goes through Arrow, so reading it starts no Python worker."""
-    return spark.createDataFrame(pa.table(columns))
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A model-sized table. It goes through Arrow, so reading it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -50,7 +50,8 @@ def stream_catalog_load(
     store = open_store(spark, out)
     path = store.path(f"{VALIDATED}.parquet")
     documents = validate_documents(read_stream(spark, data_dir, "catalog_docs", files_per_batch))
-    run_stream(documents.writeStream.format("parquet").partitionBy("outcome").option("path", path), store, VALIDATED, every)
+    writer = documents.writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    run_stream(writer, store, VALIDATED, every)
     if any(name.startswith("outcome=") for name in list_names(spark, path)):
         stored = spark.read.schema(documents.schema).parquet(path)
     else:

@@ -30,7 +30,8 @@ _PAIRS_SCHEMA = "page_id bigint, card_pos int, link string, detail struct<wait_m
 
 
 def _add_up_fetches(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("site", "capture_day").agg(*(F.sum(name).alias(name) for name in ("fetches", "failed", "blocked")))
+    sums = [F.sum(name).alias(name) for name in ("fetches", "failed", "blocked")]
+    return figures.groupBy("site", "capture_day").agg(*sums)
 
 
 def daily_fetch_table(store: Store) -> MergedTable:
@@ -84,8 +85,9 @@ def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int)
     in_reach = F.col("time").between(times["first"] - LONGEST_WAIT_MICROS, times["last"] + LONGEST_WAIT_MICROS)
     nearby = store.spark.read.schema(batch.schema).parquet(log_path).where(in_reach)
     nearby = nearby.withColumn("is_new", F.col("batch") == number)
+    cards = nearby.where("page_id IS NOT NULL")
     details = nearby.where("detail_id IS NOT NULL").withColumn("fetch", F.struct("detail_id", "is_new"))
-    pairs = first_event_after(nearby.where("page_id IS NOT NULL"), details, "link", "time", "fetch", LONGEST_WAIT_MICROS)
+    pairs = first_event_after(cards, details, "link", "time", "fetch", LONGEST_WAIT_MICROS)
     detail = "if(event IS NULL, NULL, struct(event.delay AS wait_micros, event.id.detail_id AS id)) AS detail"
     table.merge(str(number), pairs.where("is_new OR event.id.is_new").selectExpr("page_id", "card_pos", "link", detail))
 
@@ -110,9 +112,11 @@ def stream_card_detail_match(
     details = read_stream(spark, data_dir, "detail_pages", files_per_batch).where("html IS NOT NULL")
     time = clock_micros("captured_at").alias("time")
     sightings = union_sources(
-        [cards.select("card.link", time, "page_id", "card_pos"), details.select(F.expr("url AS link"), time, "detail_id")]
+        [
+            cards.select("card.link", time, "page_id", "card_pos"),
+            details.select(F.expr("url AS link"), time, "detail_id"),
+        ]
     )
     run_stream(sightings.writeStream.foreachBatch(partial(_pair_batch, store, table)), store, CARD_PAIRS, every)
-    return table.read().selectExpr(
-        "page_id", "card_pos", "link", "detail.id AS detail_id", f"detail.wait_micros DIV {MICROS_PER_SECOND} AS wait_seconds"
-    )
+    wait = f"detail.wait_micros DIV {MICROS_PER_SECOND} AS wait_seconds"
+    return table.read().selectExpr("page_id", "card_pos", "link", "detail.id AS detail_id", wait)

@@ -96,4 +96,6 @@ def stream_daily_city_rent(
         "capture_day", "city", "1L AS records", "price AS total", "price AS min_price", "price AS max_price"
     )
     run_stream(merging_into(table, figures, _add_up_rents), store, DAILY_RENTS, every)
-    return table.read().selectExpr("capture_day", "city", "records", "total / records AS avg_price", "min_price", "max_price")
+    return table.read().selectExpr(
+        "capture_day", "city", "records", "total / records AS avg_price", "min_price", "max_price"
+    )

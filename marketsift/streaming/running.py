@@ -9,21 +9,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the data belongs on disk, and a commit should upload only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started here keep their state in RocksDB, unless the session names a state store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A stream copies them when it starts."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def merging_into(table: MergedTable, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
@@ -42,7 +48,7 @@ def merging_into(table: MergedTable, stream: DataFrame, reduce: Callable[[DataFr
 def run_stream(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Run a stream until it has caught up, or for good at the interval ``every``, recording its progress."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(store.spark):
+    with _state_defaults(store.spark):
         query = writer.option("checkpointLocation", store.path(f"progress/{name}")).trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -1,5 +1,6 @@
 """Shared scratch space, reliable checkpoints, and figures gathered while rows are being written."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Fewer rows than the first are not worth a task of their own, and no task is given more than the second.
+SMALL_TASK_ROWS = 100_000
+LARGE_TASK_ROWS = 4_000_000
+
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
@@ -82,9 +87,12 @@ def stage(rows: DataFrame, **aggregates: Column) -> Staged:
     return Staged(tally.rows.checkpoint(), tally.figures())
 
 
-def side_by_side(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
-) -> list[Result]:
+def task_count(rows: int, parallelism: int, small_task_rows: int = SMALL_TASK_ROWS) -> int:
+    """How many tasks to cut a measured number of rows into, to use this parallelism if it is worth it."""
+    return max(1, min(math.ceil(rows / small_task_rows), parallelism), math.ceil(rows / LARGE_TASK_ROWS))
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

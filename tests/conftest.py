@@ -2,10 +2,13 @@
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marketsift import build_session
+from marketsift.cli import find_jobs
+from marketsift.sources.tables import small_table
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -19,6 +22,8 @@ def spark(tmp_path_factory):
         # A zone whose clocks change within the test data's dates; no result may depend on it.
         "spark.sql.session.timeZone": "Europe/Madrid",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
     }
     return build_session("local[4]", settings)
@@ -41,6 +46,21 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The future result of each ``job`` that the module's selected tests name. Small jobs overlap well."""
+    jobs = find_jobs()
+
+    def run(job):
+        result = jobs[job](spark, data_dir)
+        return small_table(spark, result.collect(), result.schema)
+
+    selected = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def reported(caplog):
     """What the jobs log."""

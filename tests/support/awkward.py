@@ -66,7 +66,9 @@ def _tile(pick):
 def _aggregator_card(pick):
     paths = [b"/ficha/1", b"/ficha/\xff2", "/ficha/ñ\ufffd🌊".encode(), b"/f\xe2\x82icha/3", b"javascript:void(0)"]
     destination = pick([base64.b64encode(path).decode() for path in paths] + ["L2E", "a", "L2E=L2E=", "¿?", "", None])
-    attributes = _attribute("data-listingid", pick(["1", "2", "3", "", None])) + _attribute("data-clickdestination", destination)
+    attributes = _attribute(
+        "data-listingid", pick(["1", "2", "3", "", None])
+    ) + _attribute("data-clickdestination", destination)
     facts = pick(["2 DORMITORIOS 1\xa0ba&ntilde;o 94,5 m&sup2;", "3dormitorio 60 mts", "99999999999 m2", ""])
     content = f"{_of_class('price__actual', pick(RENT_TEXTS), 'span')} {pick(PLACES)} {facts}"
     return _element(pick(["article"] * 5 + ["div"]), f"class='listing listing-card'{attributes}", content)
@@ -86,8 +88,21 @@ def _portal_card(pick):
 
 
 def _storefront_card(pick):
-    data = pick(['{"id": "A1"}', '{"id": 77}', '{"id": ""}', '{"id": null}', '{"x": {"id": 1}}', '{"id": "A2"', '{"id": 1} x', None])
-    attributes = _attribute("data-product-card-data", data) + _attribute("data-itemid", pick(["I1", "Sin ID", "", None]))
+    data = pick(
+        [
+            '{"id": "A1"}',
+            '{"id": 77}',
+            '{"id": ""}',
+            '{"id": null}',
+            '{"x": {"id": 1}}',
+            '{"id": "A2"',
+            '{"id": 1} x',
+            None,
+        ]
+    )
+    attributes = _attribute("data-product-card-data", data) + _attribute(
+        "data-itemid", pick(["I1", "Sin ID", "", None])
+    )
     name = pick(NAMES)
     brand = _of_class("isk-product-card__headline-brand", pick(["Acme", "", None]), "span")
     parts = [
@@ -138,9 +153,15 @@ def _box(pick):
 
 
 def _product_tile(pick):
-    value = _element("span", "class=value" + _attribute("content", pick(["49000", "", None])), pick(["$09.990", "-", None]))
+    value = _element(
+        "span", "class=value" + _attribute("content", pick(["49000", "", None])), pick(["$09.990", "-", None])
+    )
     stars = _element("i", "class=rating-stars" + _attribute("data-rating", pick(["4", "", None])), "")
-    parts = [_of_class("text-base bold", pick(NAMES), "H2"), _of_class(pick(["sales", "list"]), value, "span"), _of_class("tile-ratings", stars)]
+    parts = [
+        _of_class("text-base bold", pick(NAMES), "H2"),
+        _of_class(pick(["sales", "list"]), value, "span"),
+        _of_class("tile-ratings", stars),
+    ]
     return _of_class("product-tile", "".join(parts))
 
 
@@ -204,21 +225,22 @@ def _detail_pages(pick):
         container = "x" if number == 4 else "ui-pdp-collapsable__container"
         bodies = {
             "classifieds.example/aviso/": _of_class("d3-property-about__text", DESCRIPTIONS[number % 6]),
-            "aggregator.example/ficha/": "<p>Pis<b>cina</b> y LAVANDERÍA<script>gimnasio &amp;</script><!-- terraza -->",
+            "aggregator.example/ficha/": "Pis<b>cina</b> LAVANDERÍA<script>gimnasio &amp;</script><!-- terraza -->",
             "aggregator.example/propiedad_id_": "estacionamiento<style>.quincho{}</style>",
             "portal.example/ARR-": notice + _of_class(container, f"<table>{sheet}</table>"),
         }
         for path, body in bodies.items():
+            html = f"<html><head><title>piscina</title></head><body> {body}</body></html>"
             yield {
                 "site": "bulletin" if number == 1 else path.split(".")[0],
                 "url": f"https://{path}{number}",
                 "captured_at": START + timedelta(seconds=pick([-1, 0, 0, 1199.5, 2400, 3600, 3600.5, 4800, 7200])),
-                "html": None if number == 7 else f"<html><head><title>piscina</title></head><body> {body}</body></html>",
+                "html": None if number == 7 else html,
             }
 
 
 DOCUMENTS = [
-    '{"item": "Libro \\u00f1", "valor": 10.5, "categoria": "Ropa", "grupo": "a", "fecha_captura": "2026-03-29 02:30:00"}',
+    '{"item": "\\u00f1", "valor": 10.5, "categoria": "Ropa", "grupo": "a", "fecha_captura": "2026-03-29 02:30:00"}',
     '{"identificador": "Acme camisa", "valor": 10.1, "categoria": "Ropa", "fecha_captura": "2026-02-30 10:00:00"}',
     '{"identificador": "Acme", "valor": 10.3, "categoria": "Ropa", "fecha_captura": "2026-3-2 10:00:00"}',
     '{"identificador": "Abe x", "valor": 10.2, "categoria": "Ropa", "fecha_captura": "2026-03-02T10:00:00"}',
@@ -227,10 +249,19 @@ DOCUMENTS = [
     '{"item": 3, "identificador": "", "valor": 101, "categoria": "ropa ", "grupo": ""}',
     '{"item": null, "valor": -1, "extra": {"valor": 9, "item": "x"}, "Item": true, "lista": [1]}',
     '{"\\u0076alor": 0, "item": "clave con escape"}',
-    *(f'{{"item": "x", "valor": {price}}}' for price in ('"£1,045.20 "', '"n/a"', '"1e3"', '""', "null", "true", "[1]")),
+    *(
+        f'{{"item": "x", "valor": {price}}}'
+        for price in ('"£1,045.20 "', '"n/a"', '"1e3"', '""', "null", "true", "[1]")
+    ),
     ' \n{"item": "sin precio"}\n',
     *("{}", "[]", '[{"item": "x"}]', '"texto"', "12", "null", "", None),
-    *('{"item": "cortado", "valor": 3', '{"valor": 1} resto', '{"valor": 1},{"valor": 2}', '{"valor": 1}]', "{'valor': 1}"),
+    *(
+        '{"item": "cortado", "valor": 3',
+        '{"valor": 1} resto',
+        '{"valor": 1},{"valor": 2}',
+        '{"valor": 1}]',
+        "{'valor': 1}",
+    ),
 ]
 
 TITLED_PAGES = [
@@ -288,7 +319,18 @@ def awkward_tables():
         "listing_records": records + records[:60],
         "rental_ads": _numbered(
             "ad_id",
-            rows(300, title=TITLES, price_text=RENT_TEXTS, address=PLACES, bedrooms_text=COUNTS, bathrooms_text=COUNTS, parking_text=COUNTS, description=DESCRIPTIONS, link=links, captured_at=times),
+            rows(
+                300,
+                title=TITLES,
+                price_text=RENT_TEXTS,
+                address=PLACES,
+                bedrooms_text=COUNTS,
+                bathrooms_text=COUNTS,
+                parking_text=COUNTS,
+                description=DESCRIPTIONS,
+                link=links,
+                captured_at=times,
+            ),
         ),
         "catalog_docs": _numbered("doc_id", ({"doc": doc} for doc in DOCUMENTS * 2)),
         "raw_products": _numbered(
@@ -323,7 +365,10 @@ def awkward_tables():
             "example_id",
             [
                 {"brand_code": pick(range(4)), "price_kg": chance.gauss(centre, 1), "rating": 4.1, "segment": segment}
-                | {"reviews": round(chance.gauss(100 - 3 * centre, 5)), "price": pick([9.5, 20.0] * 9 + [math.nan, math.inf])}
+                | {
+                    "reviews": round(chance.gauss(100 - 3 * centre, 5)),
+                    "price": pick([9.5, 20.0] * 9 + [math.nan, math.inf]),
+                }
                 for segment, centre in [(-1, 3), (4, 15), (900, 28)] * 80
             ],
         ),

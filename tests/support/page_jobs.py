@@ -212,7 +212,9 @@ def extract_portal_listings(folder):
         if link and title is not None and city and _portal_price(card):
             measures = {name: sheets.get(link, {}).get(name, 0) for name in MEASURES}
             price = _portal_price(card) if link in sheets else 0.0
-            yield dict(place, captured_at=page.captured_at, link=link, title=title, address=city, price=price, **measures)
+            yield dict(
+                place, captured_at=page.captured_at, link=link, title=title, address=city, price=price, **measures
+            )
 
 
 def _valid_portal_cards(folder):
@@ -291,7 +293,9 @@ def export_classified_csv(folder):
 def export_card_values_csv(folder):
     for _, place, card in _cards(folder, None, ".product-tile"):
         if card.first("h2") and card.first(".sales"):
-            yield _as_read_from_csv(dict(place, name=card.text("h2"), value_digits=_digits(card.text(".sales")), status=1.0))
+            yield _as_read_from_csv(
+                dict(place, name=card.text("h2"), value_digits=_digits(card.text(".sales")), status=1.0)
+            )
 
 
 def _headline(card):
@@ -375,10 +379,17 @@ def _shop_g(page, card):
 SHOPS = {
     "shop_a": (".isk-product-card", _shop_a),
     "shop_b": ("div.isk-product-card", _shop_b),
-    "shop_c": _sister("[class*=priceBlock], [class*=Price]", "[class*=ProductCard_productRating]", "C_Veterinary", "Consultar Web"),
+    "shop_c": _sister(
+        "[class*=priceBlock], [class*=Price]", "[class*=ProductCard_productRating]", "C_Veterinary", "Consultar Web"
+    ),
     "shop_d": (SEARCH_RESULT, _shop_d),
     "shop_e": ("li.prod_box", _shop_e),
-    "shop_f": _sister("[class*=price], [class*=PriceBlock]", "[class*=Rating], [data-zta=rating-link]", "F_Veterinary", "Ver en tienda"),
+    "shop_f": _sister(
+        "[class*=price], [class*=PriceBlock]",
+        "[class*=Rating], [data-zta=rating-link]",
+        "F_Veterinary",
+        "Ver en tienda",
+    ),
     "shop_g": ("div.product-tile", _shop_g),
 }
 

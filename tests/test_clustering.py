@@ -72,7 +72,11 @@ def test_segments_are_stored_with_their_model(spark, data_dir, tmp_path, reporte
     assert (nearest(points, means)[0] == segments).mean() >= 0.95
 
     stored = store.read(clustering.LABELLED_PRODUCTS).orderBy("example_id").collect()
-    codes = {r["label"]: r["code"] for r in run_sql(data_dir, result_statements()["category_codes"]) if r["column_name"] == "brand"}
+    codes = {
+        r["label"]: r["code"]
+        for r in run_sql(data_dir, result_statements()["category_codes"])
+        if r["column_name"] == "brand"
+    }
     assert all(row.brand_code == codes[row.brand] for row in stored)
     np.testing.assert_allclose([row.scaled_features.toArray() for row in stored], points)
     assert f"{len(table)} complete products" in reported.text
@@ -106,7 +110,9 @@ def test_elbow_curve(spark, sample_dir):
 
 
 def test_market_map_segments_on_all_features(spark, sample_dir):
-    points, placed = scaled(complete_rows(sample_dir, "product_metrics")), by_id(clustering.segment_market_map(spark, sample_dir))
+    points, placed = scaled(complete_rows(sample_dir, "product_metrics")), by_id(
+        clustering.segment_market_map(spark, sample_dir)
+    )
     np.testing.assert_allclose(placed[["pc1", "pc2"]], scores_of(points)[1], atol=1e-8)
     means = [points[placed.segment == segment].mean(axis=0) for segment in range(3)]
     assert (nearest(points, means)[0] == placed.segment).mean() >= 0.95
@@ -117,7 +123,9 @@ def test_offers_are_scored_in_the_saved_scales(spark, data_dir, tmp_path):
     scored = by_id(clustering.score_with_saved_segments(spark, data_dir, store))
     offers = sorted(run_sql(data_dir, result_statements()["curate_products"]), key=lambda row: row["offer_id"])
     offers = [row for row in offers if all(row[name] is not None for name in FEATURES)]
-    points = scaled([[row[name] for name in FEATURES] for row in offers], like=complete_rows(data_dir, "product_metrics"))
+    points = scaled(
+        [[row[name] for name in FEATURES] for row in offers], like=complete_rows(data_dir, "product_metrics")
+    )
     segments, distances = nearest(points, SegmentModel.load(store, clustering.SEGMENT_MODEL).centres)
     assert list(zip(scored.offer_id, scored.segment)) == [(row["offer_id"], s) for row, s in zip(offers, segments)]
     np.testing.assert_allclose(scored.filter(like="scaled_"), points)
@@ -143,7 +151,9 @@ def test_density_clusters_that_barely_touch_or_barely_miss(spark):
         chance.uniform(20, 28, (350, 2)),
     ]
     points = chance.permutation(np.vstack(shapes))
-    rows = spark.createDataFrame([(n, *map(float, point)) for n, point in enumerate(points)], "n long, a double, b double")
+    rows = spark.createDataFrame(
+        [(n, *map(float, point)) for n, point in enumerate(points)], "n long, a double, b double"
+    )
     found = by_id(density_clusters(rows, "n", "a", "b"))
     assert set(found.point_kind) == {"core", "border", "noise"}
     assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(points, 0.5, 5)

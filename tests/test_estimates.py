@@ -31,7 +31,9 @@ def test_price_percentiles_are_within_half_a_percent_of_their_rank(spark, data_d
         if offer["price_eur"] is not None:
             prices[offer["shop"]].append(offer["price_eur"])
     estimates = approx_shop_price_percentiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in estimates) == [(shop, pct) for shop in sorted(prices) for pct in (1, 25, 50, 75, 99)]
+    assert sorted(row[:2] for row in estimates) == [
+        (shop, pct) for shop in sorted(prices) for pct in (1, 25, 50, 75, 99)
+    ]
     for shop, pct, offers, estimate in estimates:
         assert offers == len(prices[shop]) and estimate in prices[shop]
         assert sum(price < estimate for price in prices[shop]) <= (pct / 100 + 0.005) * offers + 1

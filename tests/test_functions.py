@@ -55,7 +55,9 @@ CASES = {
         {"2,5 kg": 2.5, "12 x 400 g": 0.4, "12 Kg": 0.012, "400 g 9,50 €/kg": 400.0, "3\xa0kg": None},
     ),
     "pack_weight_by_unit": (packs.pack_weight_by_unit, {"12 Kg": 12.0, "400 g 9,50 €/kg": 0.4, "800GR": 0.8}),
-    "canonical_link": (links.canonical_link, {"https://a.example/x?p=1#f": "https://a.example/x", "a#b?c": "a", "": ""}),
+    "canonical_link": (
+        links.canonical_link, {"https://a.example/x?p=1#f": "https://a.example/x", "a#b?c": "a", "": ""}
+    ),
     "decode_base64": (links.decode_base64, {"L2E=": "/a", "L2E": None, "a": None, "L2E=L2E=": None, "L2 E=": None}),
     "json_type": (
         lambda c: documents.json_type(documents.member(documents.parse_object(c), "a")),
@@ -96,7 +98,9 @@ def test_expression(session, name):
 
 def test_base64_loses_exactly_the_bytes_that_are_not_utf8(spark):
     chance = random.Random(1)
-    pieces = [b"a", "ñ".encode(), "�".encode(), "🌊".encode(), *(bytes([n]) for n in b"\x80\xa0\xbf\xc0\xe0\xed\xf0\xf4\xff")]
+    pieces = [
+        b"a", "ñ".encode(), "�".encode(), "🌊".encode(), *(bytes([n]) for n in b"\x80\xa0\xbf\xc0\xe0\xed\xf0\xf4\xff")
+    ]
     payloads = [b"".join(chance.choices(pieces, k=8)) for _ in range(500)]
     encoded = spark.createDataFrame([(base64.b64encode(payload).decode(),) for payload in payloads], "value string")
     decoded = [row[0] for row in encoded.select(links.decode_base64("value")).collect()]

@@ -1,6 +1,7 @@
 """The page reader on broken markup. All pages here are made up, and damaged on purpose."""
 
 import time
+from urllib.parse import urljoin
 
 import pytest
 from hypothesis import given, settings
@@ -38,6 +39,7 @@ def read(html, selector, reading="text"):
         ("<b><i>1</i><u><i>2</i></u></b><i>3</i>", "b > i", ["1"]),
         ("<i id=x>1</i><b data-k='u v'>2</b><u data-k>3</u>", "[data-k^=u], #x", ["1", "2"]),
         ("<b class=x class=y>1</b>", ".y", []),
+        ("<b class='un&#111;&lowbar;dos'>1</b>", ".uno_dos", ["1"]),
     ],
 )
 def test_elements_are_found_as_in_a_browser(html, selector, texts):
@@ -113,6 +115,17 @@ def test_agrees_with_a_plain_tree_from_page_to_page(pages):
         assert reader.read(html, URL) == [(e.text(), e.text("div span, p")) for e in dom.parse(html).all(".a, li")]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.sampled_from(["", "/", "//other.example/", "https://other.example/"]),
+    st.lists(st.sampled_from(["a", "b.html", "ñ", ".", "..", ".x"]), max_size=4).map("/".join),
+    st.sampled_from(["", "/", "?q=/../1", "#f?g", "?q#f"]),
+)
+def test_links_resolve_by_the_standard(start, path, suffix):
+    href = start + path + suffix
+    assert read(f"<a href='{href}'>", "a", "link") == [urljoin(URL, href)]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text("<>/!-='\" &#;ap1\n", max_size=60))
 def test_no_text_makes_it_fail(html):

@@ -30,7 +30,9 @@ def test_sources_are_pooled_by_column_name(spark):
 
 
 def test_latest_per_key_keeps_one_row_even_for_null_and_is_idempotent(spark):
-    rows = spark.createDataFrame([("a", 1, 9), ("a", 2, 1), ("a", 2, 3), ("a", 2, 3), (None, 1, 4), (None, 0, 5)], "k string, t int, id int")
+    rows = spark.createDataFrame(
+        [("a", 1, 9), ("a", 2, 1), ("a", 2, 3), ("a", 2, 3), (None, 1, 4), (None, 0, 5)], "k string, t int, id int"
+    )
     latest = latest_per_key(rows, ["k"], ["t", "id"])
     assert Counter(latest.collect()) == Counter([("a", 2, 3), (None, 1, 4)])
     assert Counter(latest_per_key(latest, ["k"], ["t", "id"]).collect()) == Counter(latest.collect())
@@ -43,7 +45,9 @@ def test_lookup_splits_a_hot_key_although_the_table_was_just_grouped(spark, how)
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
-    rows = session.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 512) AS body")
+    rows = session.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 512) AS body"
+    )
     table = session.range(120_000).groupBy(F.expr("id DIV 2 AS key")).count()
     joined = lookup(rows, table, "key", how).selectExpr("sum(count)", "count(body)")
     assert joined.collect() == [(120_000, 60_000)]
@@ -79,7 +83,9 @@ def test_first_per_group(spark):
 @pytest.mark.parametrize("task_rows", [20, 10_000], ids=["sliced", "small"])
 def test_percentiles_and_boxes(spark, task_rows):
     chance = random.Random(3)
-    rows = [(hot_key(chance), chance.choice([7.0, chance.lognormvariate(2, 1)])) for _ in range(500)] + [("single", 3.0)]
+    rows = [
+        (hot_key(chance), chance.choice([7.0, chance.lognormvariate(2, 1)])) for _ in range(500)
+    ] + [("single", 3.0)]
     frame = spark.createDataFrame([*rows, ("hot", math.nan), ("hot", math.inf), ("void", None)], "key string, v double")
     groups = {key: np.array([v for k, v in rows if k == key]) for key, _ in rows}
 
@@ -93,7 +99,9 @@ def test_percentiles_and_boxes(spark, task_rows):
     for key, values in groups.items():
         q1, median, q3 = np.percentile(values, [25, 50, 75])
         inside = values[abs(values - (q1 + q3) / 2) <= 2 * (q3 - q1) + 1e-9]
-        assert boxes[key] == pytest.approx([len(values), q1, median, q3, min(inside), max(inside), len(values) - len(inside)])
+        assert boxes[key] == pytest.approx(
+            [len(values), q1, median, q3, min(inside), max(inside), len(values) - len(inside)]
+        )
 
 
 @pytest.mark.parametrize("size_bytes", [0, 1 << 40], ids=["broadcast", "shuffled"])
@@ -118,7 +126,9 @@ def test_walks_end_at_gaps_loops_and_limits(spark, pages_per_row):
         while page in graph and page not in path and len(path) < limit:
             path, page = [*path, page], graph[page]
         expected += [(crawl, step, 100 * crawl + page, str(page)) for step, page in enumerate(path, 1)]
-    crawls = spark.createDataFrame([(n, "0", limit) for n, limit in enumerate(limits)], "crawl_id long, start_url string, last_page int")
+    crawls = spark.createDataFrame(
+        [(n, "0", limit) for n, limit in enumerate(limits)], "crawl_id long, start_url string, last_page int"
+    )
     links = spark.createDataFrame(
         [(n, page, 100 * n + page, target) for n, graph in enumerate(graphs) for page, target in graph.items()],
         "crawl_id long, url string, page_id long, next_url string",
@@ -146,7 +156,9 @@ def test_first_event_after(spark):
     by_key = defaultdict(list)
     for key, time, event_id in events:
         by_key[key].append((time, event_id))
-    expected = {n: min(((t - time, e) for t, e in by_key[key] if 0 <= t - time <= 10), default=None) for key, time, n in rows}
+    expected = {
+        n: min(((t - time, e) for t, e in by_key[key] if 0 <= t - time <= 10), default=None) for key, time, n in rows
+    }
     frames = [spark.createDataFrame(side, "key string, time long, n long") for side in (rows, events)]
     found = first_event_after(*frames, "key", "time", "n", 10)
     assert sorted(found.select("n", "event").collect()) == sorted(expected.items())

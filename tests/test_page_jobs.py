@@ -6,11 +6,9 @@ from marketsift.cli import find_jobs
 from tests.support import page_jobs
 from tests.support.tables import assert_same_rows
 
-JOBS = find_jobs()
 
-
-@pytest.mark.parametrize("job", [name for name in JOBS if hasattr(page_jobs, name)])
-def test_job_matches_brute_force(spark, data_dir, job):
+@pytest.mark.parametrize("job", [name for name in find_jobs() if hasattr(page_jobs, name)])
+def test_job_matches_brute_force(results, data_dir, job):
     expected = list(getattr(page_jobs, job)(data_dir))
     assert expected
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+    assert_same_rows(results[job].result(), expected)

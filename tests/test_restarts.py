@@ -93,7 +93,9 @@ def test_deliveries_are_merged_once_each(spark, awkward_dir, tmp_path, monkeypat
         with crash(monkeypatch, recorded):
             upsert_listing_snapshot(spark, awkward_dir, store)
     for _ in range(2):
-        assert_same_rows(upsert_listing_snapshot(spark, awkward_dir, store), expected_rows("upsert_listing_snapshot", awkward_dir))
+        assert_same_rows(
+            upsert_listing_snapshot(spark, awkward_dir, store), expected_rows("upsert_listing_snapshot", awkward_dir)
+        )
     assert listing_table(store).batches == {"2026-03-23", "2026-03-30", "2026-04-06"}
 
 

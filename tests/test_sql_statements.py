@@ -2,17 +2,15 @@
 
 import pytest
 
-from marketsift.cli import find_jobs
 from marketsift.statements import result_statements
 from tests.support.tables import assert_same_rows, run_sql
 
-JOBS = find_jobs()
 STATEMENTS = result_statements()
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, job):
+def test_job_matches_its_statement(results, data_dir, job):
     expected = run_sql(data_dir, STATEMENTS[job])
-    result = JOBS[job](spark, data_dir)
+    result = results[job].result()
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)

@@ -44,7 +44,9 @@ def test_collections_keep_their_rows_in_every_format(spark, tmp_path, file_forma
 
 def test_csv_survives_spark_and_any_standard_reader(spark, tmp_path):
     texts = ['di "hola", ñu 🌊', "a\nb", "a\r\nb", "a\rb", "fin\\", '\\"', " borde ", "#1", '"', '""', "\\N", "null"]
-    rows, path = spark.createDataFrame([(text, n) for n, text in enumerate(texts)], "text string, n int"), tmp_path / "out"
+    rows, path = spark.createDataFrame(
+        [(text, n) for n, text in enumerate(texts)], "text string, n int"
+    ), tmp_path / "out"
     assert [row.text for row in export_csv(rows, str(path)).orderBy("n").collect()] == texts
     assert export_csv(rows.limit(0), str(path)).collect() == []
     found = []
@@ -126,8 +128,12 @@ def test_extraction_reports_what_it_found(spark, tmp_path, reported):
 
 
 def test_callers_choose_the_selectors(spark, tmp_path):
-    folder = write_tables(tmp_path, result_pages=[page("any", "<ul><li class='x:y z'><b>uno</b><i>nº 007</i><li><b>dos</b></ul>")])
-    assert pages.export_card_values_csv(spark, folder, card="li", name="b", value="i").collect() == [(1, 1, "uno", "007", 1.0)]
+    folder = write_tables(
+        tmp_path, result_pages=[page("any", "<ul><li class='x:y z'><b>uno</b><i>nº 007</i><li><b>dos</b></ul>")]
+    )
+    assert pages.export_card_values_csv(
+        spark, folder, card="li", name="b", value="i"
+    ).collect() == [(1, 1, "uno", "007", 1.0)]
     assert pages.select_element_text(spark, folder, tag="LI", css_class="x:y").collect() == [(1, 1, "unonº 007")]
 
 
@@ -173,8 +179,25 @@ def test_an_empty_collection_draws_a_warning(spark, tmp_path, reported):
 def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "top_clothing_brands" in capsys.readouterr().out
-    cli.main(["run", "top_clothing_brands", "--data", awkward_dir, "--out", str(tmp_path), "--format", "json", "--set", "count=2"])
-    lines = [line for part in tmp_path.glob("results/top_clothing_brands.json/*.json") for line in part.read_text().splitlines()]
+    cli.main(
+        [
+            "run",
+            "top_clothing_brands",
+            "--data",
+            awkward_dir,
+            "--out",
+            str(tmp_path),
+            "--format",
+            "json",
+            "--set",
+            "count=2",
+        ]
+    )
+    lines = [
+        line
+        for part in tmp_path.glob("results/top_clothing_brands.json/*.json")
+        for line in part.read_text().splitlines()
+    ]
     assert [json.loads(line)["place"] for line in lines] == [1, 2]
     with pytest.raises(SystemExit, match="no parameter 'size'"):
         cli.main(["run", "top_clothing_brands", "--data", awkward_dir, "--set", "size=2"])

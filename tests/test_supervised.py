@@ -124,11 +124,15 @@ def test_modelling_run(spark, sample_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     result = by_id(modelling.product_modelling_run(spark, sample_dir, store))
     clean, tested = complete_rows(store.root, "clean_products"), result[result.is_test]
-    assert list(result.offer_id) == list(clean.offer_id) == list(complete_rows(store.root, "labelled_products").example_id)
+    assert list(result.offer_id) == list(clean.offer_id) == list(
+        complete_rows(store.root, "labelled_products").example_id
+    )
     np.testing.assert_allclose(result.predicted_price_kg, least_squares(clean, result.is_test))
 
     accuracy = {name: (tested[name] == tested.segment).mean() for name in result.filter(like="by_")}
     guessing = (tested.segment == result.segment[~result.is_test].mode()[0]).mean()
     assert accuracy["by_tree"] >= 0.9 and min(accuracy.values()) >= guessing - 0.05
-    assert sorted(row.accuracy for row in store.read("reports/classifier_accuracy").collect()) == sorted(accuracy.values())
+    assert sorted(
+        row.accuracy for row in store.read("reports/classifier_accuracy").collect()
+    ) == sorted(accuracy.values())
     assert store.read("reports/price_model").first().test_rows == len(tested)
