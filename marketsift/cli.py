@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from marketsift import plans, streaming
 from marketsift.session import build_session
-from marketsift.sources.store import FILE_FORMATS, Store
+from marketsift.sources.store import Store
 
 Job = Callable[..., DataFrame]
 
@@ -49,7 +49,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="store the job's tables here, and its result as results/JOB")
-    run.add_argument("--format", default="parquet", choices=FILE_FORMATS, help="the format of what is stored")
+    run.add_argument("--format", default="parquet", help="store as parquet, orc or json, or through this connector")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -69,9 +69,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("marketsift").setLevel(logging.INFO)
     job = jobs[options.job]
     arguments = _job_arguments(job, options.set)
+    out = inspect.signature(job).parameters.get("out")
+    if out and out.default is out.empty and not options.out:
+        raise SystemExit(f"{options.job} needs --out")
     spark = build_session(options.master)
     store = Store(spark, options.out, options.format) if options.out else None
-    if "out" in inspect.signature(job).parameters:
+    if out:
         arguments["out"] = store
     result = job(spark, options.data, **arguments)
     if store:

@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.models.features import Moments, scaled_names, sql_double, with_scaled, with_vector
+from marketsift.models.features import Moments, is_complete, scaled_names, sql_double, with_scaled, with_vector
 from marketsift.operators.sampling import SEED
 from marketsift.sources.store import Store
 from marketsift.sources.tables import small_table
@@ -64,12 +64,13 @@ class SegmentModel:
 def _training_points(rows: DataFrame, moments: Moments) -> Staged:
     """The distinct scaled points with their ``count``, laid out the same way however the input was.
 
-    MLlib draws its starting centres partition by partition, so a seed alone does not fix them.
+    MLlib draws its starting centres partition by partition, so a seed alone does not fix them. The
+    layout goes by the raw values, because the last bit of a scale depends on the order of summation.
     """
-    columns = scaled_names(moments.features)
-    points = moments.scale(rows).groupBy(*columns).count()
-    laid_out = points.repartition(task_count(moments.count, _PARALLELISM), *columns).sortWithinPartitions(*columns)
-    return stage(with_vector(laid_out, columns))
+    features = moments.features
+    points = rows.where(is_complete(features)).groupBy(*features).count()
+    laid_out = points.repartition(task_count(moments.count, _PARALLELISM), *features).sortWithinPartitions(*features)
+    return stage(with_vector(moments.scale(laid_out), scaled_names(features)).drop(*features))
 
 
 def _find_centres(points: Staged, k: int, seed: int) -> list[np.ndarray]:

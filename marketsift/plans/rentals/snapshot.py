@@ -12,6 +12,7 @@ from marketsift.sites import aggregator, classifieds, portal
 from marketsift.sites.listing import MEASURES
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import read_pages, read_table
+from marketsift.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +84,8 @@ def consolidate_listings(spark: SparkSession, data_dir: str, out: Destination =
 def rental_snapshot_from_pages(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Extract the three rental sites' stored pages into a new snapshot, which replaces the stored one.
 
-    The records pass through a scratch table, so the pages are parsed once and each site's yield is
-    known before the snapshot is touched. If no site yields any, nothing is written or returned.
+    The records are checkpointed, so the pages are parsed once and each site's yield is known
+    before the snapshot is touched. If no site yields any, nothing is written or returned.
     """
     pages, details = read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages")
     sources = {
@@ -93,9 +94,8 @@ def rental_snapshot_from_pages(spark: SparkSession, data_dir: str, out: Destinat
         portal.SITE: portal.listings(pages, details),
     }
     pooled = union_sources(listings.select(F.lit(site).alias("site"), "*") for site, listings in sources.items())
-    scratch = open_store(spark, None)
-    counts = scratch.replace("records", pooled, **{site: F.count_if(F.col("site") == site) for site in sources})
+    records = stage(pooled, **{site: F.count_if(F.col("site") == site) for site in sources})
     for site in sources:
-        _report_source(site, counts[site])
-    snapshot = latest_listings(scratch.read("records", pooled.schema), ("captured_at", "page_id", "card_pos"))
-    return _replace_snapshot(open_store(spark, out), snapshot, counts["count"] > 0)
+        _report_source(site, records.figures[site])
+    snapshot = latest_listings(records.rows, ("captured_at", "page_id", "card_pos"))
+    return _replace_snapshot(open_store(spark, out), snapshot, records.size > 0)

@@ -1,69 +1,70 @@
 """A Parquet table that batches are merged into exactly once, whatever is replayed or interrupted."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketsift.sources.files import create_marker, list_names
+from marketsift.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# How many parts of one level are folded into a part of the next. Stored tables depend on this number.
+FOLD = 8
+
 
 class MergedTable:
     """Insert-or-update on plain Parquet, for one writer at a time.
 
     ``combine`` reduces rows to one per key and must not care how they are batched. A merge
-    normally writes only its own rows, as a part that readers combine with the earlier parts. Once
-    there are ``max_parts``, the next merge folds them all into one, so the whole table is rewritten
-    only now and then.
+    normally writes only its own rows, as a part that readers combine with the earlier ones. Every
+    eighth merge folds the last eight into one part, every sixty-fourth folds eight of those, and so
+    on, so the cost of a merge follows the size of the batch rather than that of the table.
 
-    A batch counts from the moment its entry appears in the ``merged`` folder, after its part is
-    complete. Folding alternates between two sides, so no write touches a part in use and a stop at
-    any point leaves the table as it was before the batch.
+    A batch counts from the moment its name appears in the ``merged`` folder, after its part is
+    complete. No write touches a part in use, so a stop leaves the table as it was before the batch.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 8,
+        self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._combine = combine
-        self._max_parts = max_parts
-        entries = [name.split("_", 3) for name in list_names(spark, f"{path}/merged")]
-        self.batches = {batch for *_, batch in entries}
-        self._side, self._parts = (int(entries[-1][1]), int(entries[-1][2])) if entries else (0, 0)
+        self.batches = set(list_names(spark, f"{path}/merged"))
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge ``rows``, at most one per key, unless a batch of this name is in the table already."""
         if batch in self.batches:
             log.info("batch %s is already merged into %s", batch, self._path)
             return
-        side, parts = self._side, self._parts + 1
-        if parts > self._max_parts:
-            side, parts, rows = 1 - side, 1, self._combine(self._read_parts().unionByName(rows))
-        rows.write.mode("overwrite").parquet(self._part_path(side, parts))
-        create_marker(self._spark, f"{self._path}/merged/{len(self.batches):010d}_{side}_{parts}_{batch}")
+        before, after = self._parts(len(self.batches)), self._parts(len(self.batches) + 1)
+        if folded := before - after:
+            rows = self._combine(self._read(folded).unionByName(rows))
+        (new_part,) = after - before
+        rows.write.mode("overwrite").parquet(new_part)
+        create_marker(self._spark, f"{self._path}/merged/{batch}")
         self.batches.add(batch)
-        self._side, self._parts = side, parts
         log.info("merged batch %s into %s", batch, self._path)
 
     def read(self) -> DataFrame:
         """The table as of the last completed merge, one row per key."""
-        if not self._parts:
-            return self._spark.createDataFrame([], self._schema)
-        return self._read_parts() if self._parts == 1 else self._combine(self._read_parts())
+        parts = self._parts(len(self.batches))
+        if not parts:
+            return small_table(self._spark, [], self._schema)
+        return self._read(parts) if len(parts) == 1 else self._combine(self._read(parts))
 
-    def _part_path(self, side: int, part: int) -> str:
-        return f"{self._path}/side-{side}/part-{part}"
+    def _parts(self, merges: int) -> set[str]:
+        """The parts in use after this many merges: on each level, as many as that digit of the number."""
+        parts, level = set(), 0
+        while merges:
+            merges, digit = divmod(merges, FOLD)
+            parts.update(f"{self._path}/level-{level}/part-{number}" for number in range(digit))
+            level += 1
+        return parts
 
-    def _read_parts(self) -> DataFrame:
-        paths = [self._part_path(self._side, part) for part in range(1, self._parts + 1)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _read(self, parts: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*sorted(parts))

@@ -10,7 +10,7 @@ from marketsift.functions.prices import pound_price
 from marketsift.plans.catalog.documents import PRICE, parse_documents
 from marketsift.sources.files import list_names
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import FILES_PER_BATCH, read_stream
+from marketsift.sources.tables import FILES_PER_BATCH, read_stream, small_table
 from marketsift.streaming.running import run_stream
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def stream_catalog_load(
     if any(name.startswith("outcome=") for name in list_names(spark, path)):
         stored = spark.read.schema(documents.schema).parquet(path)
     else:
-        stored = spark.createDataFrame([], documents.schema)
+        stored = small_table(spark, [], documents.schema)
     counts = stored.selectExpr("count_if(outcome = 'loaded')", "count_if(outcome != 'loaded')").first()
     log.info("%d documents loaded, %d rejected", *counts)
     return stored.select("doc_id", "outcome", "price")

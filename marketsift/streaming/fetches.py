@@ -9,7 +9,7 @@ from marketsift.functions.text import contains_any
 from marketsift.functions.times import MICROS_PER_SECOND, clock_micros, day_of
 from marketsift.operators.asof import first_event_after
 from marketsift.operators.cards import extract_cards, of_site
-from marketsift.operators.merging import union_sources
+from marketsift.operators.merging import lookup, union_sources
 from marketsift.plans.crawls.pages import BLOCK_MARKERS
 from marketsift.sites import classifieds
 from marketsift.sites.listing import PAGE_COLUMNS
@@ -25,6 +25,9 @@ CARD_PAIRS = "card_detail_pairs"
 # How long after its result page a detail page still counts as fetched for a card.
 LONGEST_WAIT_MICROS = 3600 * MICROS_PER_SECOND
 
+# What one hashed key takes in a join's hash table.
+_SLOT_BYTES = 32
+
 _FETCHES_SCHEMA = "site string, capture_day date, fetches bigint, failed bigint, blocked bigint"
 _PAIRS_SCHEMA = "page_id bigint, card_pos int, link string, detail struct<wait_micros: bigint, id: bigint>"
 
@@ -70,26 +73,38 @@ def card_pair_table(store: Store) -> MergedTable:
     return MergedTable(store.spark, store.path(CARD_PAIRS), _PAIRS_SCHEMA, _earliest_details)
 
 
-def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int) -> None:
-    """Log a batch of sightings, then merge the pairs in which a card or the winning detail page is new.
+def _with_neighbours(log: DataFrame, number: int, figures: dict[str, int]) -> DataFrame:
+    """A batch's sightings, and the earlier ones of the same links in the same or an adjacent hour.
 
-    Only logged rows within an hour of the batch's times can matter. The log is written in arrival
-    order, so Parquet's statistics skip most of the rest.
+    The log is in arrival order, so Parquet's statistics skip most of what lies outside the batch's times.
     """
+    batch, hour = F.col("batch"), F.floor(F.col("time") / LONGEST_WAIT_MICROS)
+    new = log.where(batch == number)
+    if not number:
+        return new
+    slots = [F.xxhash64("link", hour + shift) for shift in (0, -1, 1)]
+    touched = new.select(F.explode(F.array(*slots)).alias("slot")).distinct()
+    in_reach = F.col("time").between(figures["first"] - LONGEST_WAIT_MICROS, figures["last"] + LONGEST_WAIT_MICROS)
+    earlier = log.where((batch < number) & in_reach).withColumn("slot", slots[0])
+    touched_bytes = figures["count"] * len(slots) * _SLOT_BYTES
+    return new.unionByName(lookup(earlier, touched, "slot", "semi", touched_bytes).drop("slot"))
+
+
+def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int) -> None:
+    """Log a batch of sightings, then merge the pairs in which the card or the winning detail page is new."""
     log_path = store.path(f"{CARD_PAIRS}_sightings")
     logged = Tally(batch, first=F.min("time"), last=F.max("time"))
     logged.rows.write.mode("overwrite").parquet(f"{log_path}/batch={number}")
-    times = logged.figures()
-    if not times["count"]:
+    figures = logged.figures()
+    if not figures["count"]:
         return
-    in_reach = F.col("time").between(times["first"] - LONGEST_WAIT_MICROS, times["last"] + LONGEST_WAIT_MICROS)
-    nearby = store.spark.read.schema(batch.schema).parquet(log_path).where(in_reach)
-    nearby = nearby.withColumn("is_new", F.col("batch") == number)
-    cards = nearby.where("page_id IS NOT NULL")
-    details = nearby.where("detail_id IS NOT NULL").withColumn("fetch", F.struct("detail_id", "is_new"))
+    sightings = _with_neighbours(store.spark.read.schema(batch.schema).parquet(log_path), number, figures)
+    cards = sightings.where("page_id IS NOT NULL")
+    details = sightings.where("detail_id IS NOT NULL").withColumn("fetch", F.struct("detail_id", "batch"))
     pairs = first_event_after(cards, details, "link", "time", "fetch", LONGEST_WAIT_MICROS)
+    changed = pairs.where(F.greatest("batch", "event.id.batch") == number)
     detail = "if(event IS NULL, NULL, struct(event.delay AS wait_micros, event.id.detail_id AS id)) AS detail"
-    table.merge(str(number), pairs.where("is_new OR event.id.is_new").selectExpr("page_id", "card_pos", "link", detail))
+    table.merge(str(number), changed.selectExpr("page_id", "card_pos", "link", detail))
 
 
 def stream_card_detail_match(

@@ -21,9 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone whose clocks change within the test data's dates; no result may depend on it.
         "spark.sql.session.timeZone": "Europe/Madrid",
-        "spark.driver.memory": "4g",
-        # Hundreds of tiny jobs finish sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
     }
     return build_session("local[4]", settings)

@@ -84,8 +84,8 @@ def test_segments_are_stored_with_their_model(spark, data_dir, tmp_path, reporte
 
 def test_segments_do_not_depend_on_the_input_layout(spark, sample_dir):
     rows = read_table(spark, sample_dir, "product_metrics")
-    moments = measure(rows, FEATURES)
-    assert fit_segments(rows.repartition(7), moments) == fit_segments(rows, moments)
+    first, second = (fit_segments(layout, measure(layout, FEATURES), k=6) for layout in (rows, rows.repartition(7)))
+    np.testing.assert_allclose(first.centres, second.centres, rtol=1e-9)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])

@@ -104,8 +104,9 @@ def test_a_crash_while_folding_leaves_the_table_whole(spark, tmp_path, monkeypat
         def add_up(rows):
             return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-        return merged_table.MergedTable(spark, str(tmp_path), "key string, amount long", add_up, max_parts=2)
+        return merged_table.MergedTable(spark, str(tmp_path), "key string, amount long", add_up)
 
+    monkeypatch.setattr(merged_table, "FOLD", 2)
     assert open_table().read().collect() == []
     for number in range(6):
         batch = spark.sql(f"SELECT 'a' AS key, {10**number}L AS amount")
@@ -114,4 +115,4 @@ def test_a_crash_while_folding_leaves_the_table_whole(spark, tmp_path, monkeypat
         open_table().merge(f"batch_{number}", batch)
         open_table().merge("batch_0", batch)
         assert open_table().read().collect() == [("a", int("1" * (number + 1)))]
-    assert len(list(tmp_path.glob("side-*/part-*"))) == 4
+    assert len(list(tmp_path.glob("level-*/part-*"))) == 3

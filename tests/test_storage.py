@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from marketsift import Store, cli
 from marketsift.plans.catalog import documents, loading
@@ -42,6 +43,25 @@ def test_collections_keep_their_rows_in_every_format(spark, tmp_path, file_forma
     assert store.read("ads").select("ad_id", "address").collect() == [(1, " ñ\n")]
 
 
+def test_a_connector_is_given_its_options_and_the_collection(spark, tmp_path):
+    class EchoReader(DataSourceReader):
+        def __init__(self, options):
+            self.options = options
+
+        def read(self, partition):
+            yield self.options["database"], self.options["collection"]
+
+    class Echo(DataSource):
+        def schema(self):
+            return "database string, collection string"
+
+        def reader(self, schema):
+            return EchoReader(self.options)
+
+    spark.dataSource.register(Echo)
+    assert Store(spark, str(tmp_path), "Echo", {"database": "market"}).read("ads").collect() == [("market", "ads")]
+
+
 def test_csv_survives_spark_and_any_standard_reader(spark, tmp_path):
     texts = ['di "hola", ñu 🌊', "a\nb", "a\r\nb", "a\rb", "fin\\", '\\"', " borde ", "#1", '"', '""', "\\N", "null"]
     rows, path = spark.createDataFrame(

@@ -1,12 +1,14 @@
 """The split, the classifiers and the price model: held-out accuracy and exact checks."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
 from marketsift import Store
 from marketsift.plans.segments import modelling, supervised
+from marketsift.workspace import side_by_side
 from tests.support.numeric import FEATURES, complete_rows, least_squares, scaled
 from tests.support.tables import table_rows, write_tables
 
@@ -25,7 +27,8 @@ def examples(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def predictions(spark, data_dir):
-    return {kind: by_id(getattr(supervised, f"segment_{kind}")(spark, data_dir)) for kind in LEAST_ACCURACY}
+    jobs = [partial(getattr(supervised, f"segment_{kind}"), spark, data_dir) for kind in LEAST_ACCURACY]
+    return dict(zip(LEAST_ACCURACY, map(by_id, side_by_side(spark, jobs))))
 
 
 def test_split_is_even_and_ignores_order_and_layout(spark, sample_dir, tmp_path, reported):
