@@ -50,7 +50,8 @@ def _sent_to(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
 
 
 def _part(value: str, low: str, high: str) -> str:
-    return f"int(coalesce(least(floor({_CUTS} * try_divide({value} - {low}, {high} - {low})), {_CUTS - 1}), 0))"
+    """In which part of its range a value lies. The two ends always differ, so cutting makes progress."""
+    return f"least(floor({_CUTS} * try_divide({value} - {low}, {high} - {low})), {_CUTS - 1})"
 
 
 def _contacts(points: DataFrame, cells: Staged, radius: float, min_points: int) -> DataFrame:

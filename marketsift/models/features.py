@@ -24,8 +24,8 @@ def scaled_names(features: Sequence[str]) -> list[str]:
 
 
 def sql_double(value: float) -> str:
-    """A finite number as a SQL literal that loses no precision."""
-    return f"{float(value)!r}D"
+    """A number as a SQL constant that loses no precision."""
+    return f"double('{float(value)!r}')"
 
 
 def with_scaled(rows: DataFrame, features: Sequence[str], scales: Sequence[float]) -> DataFrame:

@@ -65,6 +65,7 @@ def _parse(pages: DataFrame, keep: Sequence[str], choice: Column, layouts: Mappi
     fields = {name: field for layout in layouts.values() for name, field in layout.fields.items()}
     text, texts = StringType(), ArrayType(StringType())
     cards_type = ArrayType(StructType([StructField(n, texts if f.every else text) for n, f in fields.items()]))
+    # What the tasks capture must be plain values, or they would have to import this module.
     arrow_type, white_space = to_arrow_type(cards_type), WHITE_SPACE
     plain = {
         key: (layout.card, list(layout.fields), [tuple(field) for field in layout.fields.values()])

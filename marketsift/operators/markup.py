@@ -10,20 +10,24 @@ The module is sent to executors by value, so it imports nothing but the standard
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html import unescape
 from html.entities import html5
 from itertools import accumulate
 from urllib.parse import urljoin
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+# Splitting a page on this gives four pieces per tag: the text before it, the tag, and for an element that
+# holds nothing but text, its name and that text.
 _TOKEN = re.compile(
     rf"""<(
-        (script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>?  # opens text that holds no elements
-      | /?[a-z]{_ATTRIBUTES}>?                                  # any other tag
-      | !--(?:-?>|.*?(?:--!?>|\Z))                              # comment
-      | [!?/][^>]*+>?                                           # doctype and the like
-    )((?(2)(?:[^<]++|<(?!/\2[\s/>]))*+))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+        /[a-z0-9]++>                                                 # a plain end tag, the commonest case
+      | ((?i:script|style|title|textarea))(?=[\s/>]){_ATTRIBUTES}>?  # opens text that holds no elements
+      | /?[a-zA-Z]{_ATTRIBUTES}>?                                    # any other tag
+      | !--(?:-?>|.*?(?:--!?>|\Z))                                   # a comment
+      | [!?/][^>]*+>?                                                # a doctype or the like
+    )((?(2)(?:[^<]++|<(?!/(?i:\2)[\s/>]))*+))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -66,9 +70,12 @@ _IGNORED, _START, _END, _EMPTY, _SELF_CLOSED = range(5)
 _NAME = ""
 _REMEMBERED_TAGS = 4096
 
+# Alternatives, each a chain of steps. A step says whether its element must be a direct child of the
+# one before, and which ``(attribute, operator, value)`` tests it must pass.
+Selector = list[list[tuple[bool, tuple[tuple[str, str, str], ...]]]]
 
-def parse_selector(selector):
-    """A CSS selector as alternatives, each a list of ``(must be a child, attribute tests)`` steps."""
+
+def _parse_selector(selector: str) -> Selector:
     alternatives, text, at = [[(False, [])]], selector.strip(), 0
     while part := _SELECTOR_PART.match(text, at):
         combinator, space, sigil, word, attribute, operator, *values = part.groups("")
@@ -88,14 +95,14 @@ def parse_selector(selector):
     return [[(child, tuple(tests)) for child, tests in steps] for steps in alternatives]
 
 
-def _decode(text):
+def _decode(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
         return unescape(_OVERLONG_ENTITY.sub("&#xFFFD;", text))
 
 
-def _decode_attribute(value):
+def _decode_attribute(value: str) -> str:
     """Like text, except that ``?a=1&copy=2`` keeps its second parameter."""
     return _ATTRIBUTE_ENTITY.sub(lambda m: _decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
 
@@ -107,18 +114,20 @@ class CardReader:
     positions up to its end. Sites repeat the same tags endlessly, so each is examined only once.
     """
 
-    def __init__(self, card, fields, white_space):
+    def __init__(self, card: str | None, fields: Iterable[tuple[str | None, str, bool]], white_space: str):
         self._white_space = white_space
-        self._card = card and parse_selector(card)
+        self._card = card and _parse_selector(card)
         self._fields = [
-            (selector and parse_selector(selector), self._reading(reading), every)
+            (selector and _parse_selector(selector), self._reading(reading), every)
             for selector, reading, every in fields
         ]
         selectors = [selector for selector, _, _ in self._fields]
         alternatives = [steps for selector in filter(None, [self._card, *selectors]) for steps in selector]
+        # For each step of a selector, the elements of the current page that pass its tests, with their parents.
         self._matches = {tests: {} for steps in alternatives for _, tests in steps}
         essential = self._card or (alternatives if all(selectors) else [[]])
         self._clues = [[value for _, tests in steps for key, _, value in tests if key != _NAME] for steps in essential]
+        # For each tag name, the elements that are open at this point of the page, outermost first.
         self._open = defaultdict(list)
         self._implied = defaultdict(list)
         for starts, closed, barriers in _IMPLIED_ENDS:
@@ -126,7 +135,7 @@ class CardReader:
                 self._implied[start] += [(self._open[c], [self._open[b] for b in barriers]) for c in closed]
         self._known = {}
 
-    def read(self, html, url):
+    def read(self, html: str, url: str | None) -> list[tuple]:
         """One tuple of field values per card. Without a card selector, the page is the only card."""
         self._load(html if self._has_clue(html) or self._has_clue(_decode(html)) else "", url)
         if self._card:
@@ -147,11 +156,11 @@ class CardReader:
                 columns.append([reading(hits[0], ends[hits[0]]) if hits else None for hits in inside])
         return list(zip(*columns))
 
-    def _has_clue(self, html):
+    def _has_clue(self, html: str) -> bool:
         """Whether the attribute values that a selector needs occur at all. If not, parsing is pointless."""
         return any(all(value in html for value in values) for values in self._clues)
 
-    def _examine(self, token):
+    def _examine(self, token: str) -> tuple:
         """A tag's kind, its name's open elements, what it closes, the tests it passes and its attributes."""
         tag = _TAG.fullmatch(token)
         name = tag[2].lower() if tag else None
@@ -176,8 +185,8 @@ class CardReader:
         self._known[token] = known
         return known
 
-    def _load(self, html, url):
-        """Find where every element ends, and note each one that passes a test along with its parent."""
+    def _load(self, html: str, url: str | None) -> None:
+        """Find where every element ends, and which steps of the selectors it passes."""
         if len(self._known) > _REMEMBERED_TAGS:
             self._known.clear()
         for matches in self._matches.values():
@@ -187,9 +196,10 @@ class CardReader:
         known, examine = self._known.get, self._examine
         self._tags = [known(token) or examine(token) for token in self._tokens]
         ends = self._ends = [-1] * len(self._tags)
+        # All open elements, outermost first, each given by the list in ``_open`` that holds it.
         path, svg = [[-1]], self._open["svg"]
 
-        def close(same_name, at):
+        def close(same_name: list[int], at: int) -> None:
             while (innermost := path.pop()) is not same_name:
                 ends[innermost.pop()] = at
             ends[same_name.pop()] = at
@@ -218,7 +228,7 @@ class CardReader:
         for same_name in reversed(path[1:]):
             ends[same_name.pop()] = len(ends)
 
-    def _select(self, selector):
+    def _select(self, selector: Selector) -> list[int]:
         """The page's elements that match a selector, in document order."""
         selected = set()
         for (_, first), *steps in selector:
@@ -234,7 +244,7 @@ class CardReader:
             selected.update(found)
         return sorted(selected)
 
-    def _body(self):
+    def _body(self) -> int:
         """The position after which the body begins, whether or not its start tag is written."""
         in_title = False
         for at, (*_, attributes) in enumerate(self._tags):
@@ -246,26 +256,29 @@ class CardReader:
         last = len(self._tags)
         return last if in_title or last in self._code else last - 1
 
-    def _reading(self, name):
+    def _reading(self, name: str) -> Callable[[int, int], str | None]:
+        """The function that takes this kind of value from an element, given its start and its end."""
         if name.startswith("@"):
             return lambda at, end: self._tags[at][-1].get(name[1:])
+        if not hasattr(self, f"_read_{name}"):
+            raise ValueError(f"unknown reading: {name!r}")
         return getattr(self, f"_read_{name}")
 
-    def _read_exact_text(self, at, end):
+    def _read_exact_text(self, at: int, end: int) -> str:
         text = "".join(self._texts[at + 1 : end + 1])
         if "&" not in text:
             return text
         texts = self._texts
         return "".join([texts[n] if n in self._code else _decode(texts[n]) for n in range(at + 1, end + 1)])
 
-    def _read_text(self, at, end):
+    def _read_text(self, at: int, end: int) -> str:
         return self._read_exact_text(at, end).strip(self._white_space)
 
-    def _read_visible_text(self, at, end):
+    def _read_visible_text(self, at: int, end: int) -> str:
         visible = [_decode(self._texts[n]) for n in range(at + 1, end + 1) if n not in self._code]
         return "".join(visible).strip(self._white_space)
 
-    def _read_last_child_text(self, at, end):
+    def _read_last_child_text(self, at: int, end: int) -> str:
         last, child = (at, at), at + 1
         while child < end:
             if self._tags[child][-1]:
@@ -274,11 +287,11 @@ class CardReader:
         trailing = [n for n in range(last[1] + 1, end + 1) if self._texts[n]]
         return self._read_text(trailing[-1] - 1, trailing[-1]) if trailing else self._read_text(*last)
 
-    def _read_inner_markup(self, at, end):
+    def _read_inner_markup(self, at: int, end: int) -> str:
         inner = [f"<{self._tokens[n]}{self._texts[n + 1]}" for n in range(at + 1, end)]
         return self._texts[at + 1] + "".join(inner) if end > at else ""
 
-    def _read_link(self, at, end):
+    def _read_link(self, at: int, end: int) -> str | None:
         href = self._tags[at][-1].get("href")
         if href is None:
             return None
@@ -289,5 +302,5 @@ class CardReader:
         except ValueError:
             return href
 
-    def _read_name(self, at, end):
+    def _read_name(self, at: int, end: int) -> str:
         return self._tags[at][-1][_NAME]
