@@ -48,6 +48,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--data-format", default="parquet", help="read parquet, orc or json, or through this connector")
     run.add_argument("--out", help="store the job's tables here, and its result as results/JOB")
     run.add_argument("--format", default="parquet", help="store as parquet, orc or json, or through this connector")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
@@ -76,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = Store(spark, options.out, options.format) if options.out else None
     if out:
         arguments["out"] = store
-    result = job(spark, options.data, **arguments)
+    result = job(spark, Store(spark, options.data, options.data_format), **arguments)
     if store:
         store.replace(f"results/{options.job}", result)
         result = store.read(f"results/{options.job}", result.schema)

@@ -6,7 +6,7 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +38,9 @@ def with_scaled(rows: DataFrame, features: Sequence[str], scales: Sequence[float
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
-    """Add the columns as one MLlib vector."""
-    return VectorAssembler(inputCols=list(columns), outputCol=name).transform(rows)
+    """Add the columns as one MLlib vector. Stating its size spares MLlib a job to find it."""
+    size = {"ml_attr": {"num_attrs": len(columns)}}
+    return rows.select("*", array_to_vector(F.array(*columns).cast("array<double>")).alias(name, metadata=size))
 
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float], intercept: float = 0.0) -> Column:

@@ -19,6 +19,11 @@ def derive_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give columns that were derived earlier the protection of ``derive_once``."""
+    return reduce(lambda protected, name: derive_once(protected, name, F.col(name)), columns, rows)
+
+
 def drop_blank(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop rows in which any of the columns is null or only white space."""
     return rows.where(reduce(and_, map(is_filled, columns)))
@@ -32,5 +37,5 @@ def drop_placeholders(rows: DataFrame, column: str, placeholders: Iterable[str])
 def outliers(rows: DataFrame, column: str, low: float, high: float) -> DataFrame:
     """The rows below ``low`` or above ``high``, with the ``side`` on which they lie."""
     value = F.col(column)
-    outside = rows.where(~value.between(low, high) & ~value.isNaN())
+    outside = computed_once(rows, column).where(~value.between(low, high) & ~value.isNaN())
     return outside.withColumn("side", F.when(value < low, "low").otherwise("high"))

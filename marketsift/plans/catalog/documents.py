@@ -11,7 +11,7 @@ from marketsift.functions.text import first_word
 from marketsift.functions.times import parse_capture_time
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.ordering import top_rows
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     return derive_once(lines, "document", parse_object("doc"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _documents(spark: SparkSession, data_dir: Source) -> DataFrame:
     return parse_documents(read_table(spark, data_dir, "catalog_docs"))
 
 
@@ -40,7 +40,7 @@ def _text(field: str) -> Column:
     return if_string(member("document", field))
 
 
-def read_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_catalog_documents(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Both record shapes as one typed table. A mistyped field is null; a damaged line is not ``readable``."""
     return _documents(spark, data_dir).select(
         "doc_id",
@@ -53,7 +53,7 @@ def read_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalog_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_field_inventory(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Which top-level fields occur with which JSON types, and in what share of the readable documents."""
     objects = _documents(spark, data_dir).where("document IS NOT NULL")
     fields = objects.select(F.posexplode_outer(members("document")).alias("position", "field", "value"))
@@ -66,7 +66,7 @@ def catalog_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.rows.where("field IS NOT NULL").drop("firsts").withColumn("share", share)
 
 
-def category_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Named items and mean, lowest and highest price per category, dearest first. Nothing is filtered."""
     items = read_catalog_documents(spark, data_dir).where("readable").drop("readable")
     categories = items.groupBy("category").agg(
@@ -83,7 +83,7 @@ def category_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.rows.drop("documents", "valid_items").orderBy(F.desc("avg_price"), "category")
 
 
-def catalog_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_cleaning_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per team: documents stored, those with a name and a positive price, the rest, and those over 100."""
     return (
         read_catalog_documents(spark, data_dir)
@@ -95,7 +95,7 @@ def catalog_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_clothing_brands(
-    spark: SparkSession, data_dir: str, category: str = "Ropa", price_floor: float = 5, count: int = 15
+    spark: SparkSession, data_dir: Source, category: str = "Ropa", price_floor: float = 5, count: int = 15
 ) -> DataFrame:
     """The dearest brands of a category by mean price. The brand is the first word of a product's title."""
     goods = _documents(spark, data_dir).where(_text(CATEGORY) == category)

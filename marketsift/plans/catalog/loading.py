@@ -9,13 +9,13 @@ from marketsift.functions.numbers import above
 from marketsift.functions.text import first_word
 from marketsift.sites import catalogs
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_pages, read_table
+from marketsift.sources.tables import Source, read_pages, read_table
 from marketsift.workspace import stage
 
 log = logging.getLogger(__name__)
 
 
-def load_book_catalog(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def load_book_catalog(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Append the books whose price parses to ``books``, and return every book with its ``outcome``.
 
     Each of the others goes to ``rejected_books`` with its price text, and the run goes on.
@@ -34,13 +34,13 @@ def load_book_catalog(spark: SparkSession, data_dir: str, out: Destination = Non
     )
 
 
-def extract_marketplace_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_marketplace_items(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The marketplace's goods with their whole price, and the category and team of their crawl."""
     return catalogs.marketplace_items(read_pages(spark, data_dir), read_table(spark, data_dir, "crawls"))
 
 
 def marketplace_brand_prices(
-    spark: SparkSession, data_dir: str, out: Destination = None, price_floor: float = 100
+    spark: SparkSession, data_dir: Source, out: Destination = None, price_floor: float = 100
 ) -> DataFrame:
     """From marketplace pages to mean price per brand, dearest first; the floor keeps accessories out.
 

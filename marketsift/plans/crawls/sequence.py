@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketsift.operators.cards import Field, page_fields
 from marketsift.operators.merging import latest_per_key, lookup
 from marketsift.operators.paging import expected_pages, walk_links
-from marketsift.sources.tables import read_pages, read_table
+from marketsift.sources.tables import Source, read_pages, read_table
 
 CAPTURE_ORDER = ("captured_at", "page_id")
 
@@ -37,7 +37,7 @@ def _next_links() -> dict[str, Column]:
     }
 
 
-def crawl_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_page_manifest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every URL in each crawl's page range, with how often it is stored and its latest capture."""
     styles = read_table(spark, data_dir, "sites").select("site", "paging")
     expected = expected_pages(lookup(read_table(spark, data_dir, "crawls"), styles, "site", "inner"))
@@ -51,7 +51,7 @@ def crawl_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_next_links(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rebuild each crawl's page sequence by following the stored pages' next links from its start URL."""
     next_links, site = _next_links(), F.col("site")
     crawls = read_table(spark, data_dir, "crawls").where(site.isin(*next_links))

@@ -9,11 +9,11 @@ from marketsift.operators.cards import cards_by_page, cards_by_site, first_cards
 from marketsift.operators.ordering import first_per_group, running_total
 from marketsift.plans.crawls.sequence import CAPTURE_ORDER
 from marketsift.sites import classifieds, portal, shops
-from marketsift.sources.tables import read_pages
+from marketsift.sources.tables import Source, read_pages
 from marketsift.workspace import stage
 
 
-def extraction_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_yield(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Cards detected and kept per page, with a running total per crawl. A sudden drop means a changed layout."""
     screening_shops = [name for name, shop in shops.SHOPS.items() if shop.unusable_sku]
     layouts = {
@@ -32,7 +32,7 @@ def extraction_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_valid_cards(spark: SparkSession, data_dir: str, quota: int = 500) -> DataFrame:
+def first_valid_cards(spark: SparkSession, data_dir: Source, quota: int = 500) -> DataFrame:
     """Each classifieds crawl's quota: its first valid cards in the order in which it met them."""
     cards = classifieds.valid_cards(read_pages(spark, data_dir), keep=["crawl_id", *CAPTURE_ORDER])
     return first_per_group(cards, ["crawl_id"], [*CAPTURE_ORDER, "card_pos"], quota).selectExpr(
@@ -40,14 +40,14 @@ def first_valid_cards(spark: SparkSession, data_dir: str, quota: int = 500) -> D
     )
 
 
-def last_cards_reversed(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def last_cards_reversed(spark: SparkSession, data_dir: Source, count: int = 20) -> DataFrame:
     """The last cards of each portal page, valid or not, bottom first: a second collector's share of it."""
     pages = of_site(read_pages(spark, data_dir), portal.SITE)
     picks = last_cards(cards_by_page(pages, portal.LAYOUT.only("title", "link"), ["page_id"]), count)
     return picks.select("page_id", "pick_no", "card_pos", "card.title", canonical_link("card.link").alias("link"))
 
 
-def preview_portal_cards(spark: SparkSession, data_dir: str, count: int = 5, among: int = 10) -> DataFrame:
+def preview_portal_cards(spark: SparkSession, data_dir: Source, count: int = 5, among: int = 10) -> DataFrame:
     """The first valid cards at the top of each portal page with raw and parsed price, to check the selectors."""
     pages = of_site(read_pages(spark, data_dir), portal.SITE)
     parsed = cards_by_page(pages, portal.LAYOUT.only(*portal.VALIDITY_FIELDS), ["page_id"])

@@ -13,7 +13,7 @@ from marketsift.operators.cleaning import drop_placeholders
 from marketsift.operators.merging import latest_per_key
 from marketsift.sites.shops import NO_ID, NO_NAME, NO_PRICE
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import Tally
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def current_offers(offers: DataFrame) -> DataFrame:
     return priced.withColumnRenamed("sku", "original_sku").withColumn("sku", F.col("format_text"))
 
 
-def curate_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def curate_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Clean the raw offers into ``clean_products``, replacing the stored table, and return it."""
     store = open_store(spark, out)
     offers = Tally(read_table(spark, data_dir, "raw_products"))
@@ -87,7 +87,7 @@ def curate_products(spark: SparkSession, data_dir: str, out: Destination = None)
     return store.read(CLEAN_PRODUCTS, products.schema)
 
 
-def dedupe_shop_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Store the latest priced offer per shop and SKU as ``current_offers``, re-keyed by its format text."""
     store = open_store(spark, out)
     raw = read_table(spark, data_dir, "raw_products")
@@ -100,14 +100,14 @@ def dedupe_shop_products(spark: SparkSession, data_dir: str, out: Destination =
     return store.read("current_offers", current.schema)
 
 
-def normalize_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_product_offers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each offer's raw price and format beside its euro price, pack weight and euros per kilogram."""
     return with_unit_price(read_table(spark, data_dir, "raw_products")).selectExpr(
         "offer_id", "shop", "price_text", "format_text", "price_eur", "weight_kg", "eur_per_kg"
     )
 
 
-def pack_weight_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_weight_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each pack weight read from the whole text and from its own unit. A gap spoils euros per kilogram."""
     readings = read_table(spark, data_dir, "raw_products").select(
         "offer_id",
@@ -118,7 +118,7 @@ def pack_weight_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.withColumn("agree", F.expr("weight_kg <=> weight_by_unit_kg"))
 
 
-def query_clean_products(spark: SparkSession, data_dir: str, sql: str = f"TABLE {CLEAN_PRODUCTS}") -> DataFrame:
+def query_clean_products(spark: SparkSession, data_dir: Source, sql: str = f"TABLE {CLEAN_PRODUCTS}") -> DataFrame:
     """Run SQL over the cleaned offers, which stay in the session as the view ``clean_products``."""
     clean_products(read_table(spark, data_dir, "raw_products")).createOrReplaceTempView(CLEAN_PRODUCTS)
     return spark.sql(sql)

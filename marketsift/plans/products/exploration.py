@@ -15,10 +15,10 @@ from marketsift.plans.products.reports import (
     prices_by_specialty,
 )
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 
 
-def compare_markets(spark: SparkSession, data_dir: str, out: Destination = None, dedupe: bool = False) -> DataFrame:
+def compare_markets(spark: SparkSession, data_dir: Source, out: Destination = None, dedupe: bool = False) -> DataFrame:
     """Put euro and peso offers on one footing, profile them and rank brands by mean euros per kilogram.
 
     Every offer counts unless ``dedupe`` keeps only the latest per shop and SKU.
@@ -44,7 +44,7 @@ def compare_markets(spark: SparkSession, data_dir: str, out: Destination = None,
     )
 
 
-def product_eda_run(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def product_eda_run(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Clean and store the products, deliver their quality and price reports, and summarise each column.
 
     All reports read the stored table, so the text is parsed once. Outliers and duplicates are

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketsift.operators.merging import lookup
 from marketsift.sites import shops
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_pages, read_table
+from marketsift.sources.tables import Source, read_pages, read_table
 from marketsift.workspace import Tally
 
 log = logging.getLogger(__name__)
@@ -19,18 +19,18 @@ COLLECTED_OFFERS = "collected_offers"
 TEAM_SHOP = "shop_d"
 
 
-def _offers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+def _offers(spark: SparkSession, data_dir: Source, *names: str) -> DataFrame:
     return shops.offers(shops.parse_pages(read_pages(spark, data_dir), names))
 
 
-def _offers_with_team(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+def _offers_with_team(spark: SparkSession, data_dir: Source, *names: str) -> DataFrame:
     """Offers with the team of their crawl. The join is per page, before the cards are spread into rows."""
     teams = read_table(spark, data_dir, "crawls").select("crawl_id", "team")
     pages = lookup(shops.parse_pages(read_pages(spark, data_dir), names), teams, "crawl_id")
     return shops.offers(pages.withColumn("team", F.when(F.col("site") == TEAM_SHOP, F.col("team"))), "team")
 
 
-def _screened_offers(spark: SparkSession, data_dir: str, name: str, out: Destination) -> DataFrame:
+def _screened_offers(spark: SparkSession, data_dir: Source, name: str, out: Destination) -> DataFrame:
     """Store the offers of a shop that drops cards, and report how many of its cards were kept."""
     store = open_store(spark, out)
     parsed = shops.parse_pages(read_pages(spark, data_dir), [name])
@@ -41,37 +41,37 @@ def _screened_offers(spark: SparkSession, data_dir: str, name: str, out: Destina
     return store.read(f"{name}_offers", offers.schema)
 
 
-def extract_shop_a_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def extract_shop_a_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """shop_a's priced offers. The SKU comes from embedded JSON, else an attribute, else the link."""
     return _screened_offers(spark, data_dir, "shop_a", out)
 
 
-def extract_shop_b_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def extract_shop_b_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """shop_b's priced offers. The SKU comes from an attribute, else the product's name."""
     return _screened_offers(spark, data_dir, "shop_b", out)
 
 
-def extract_shop_c_and_f_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_shop_c_and_f_products(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The offers of the two sister shops, which show neither brand nor reviews."""
     return _offers(spark, data_dir, "shop_c", "shop_f").drop("currency")
 
 
-def extract_shop_d_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_shop_d_products(spark: SparkSession, data_dir: Source) -> DataFrame:
     """shop_d's offers, with each price joined from its two pieces and the team that collected it."""
     return _offers_with_team(spark, data_dir, "shop_d").drop("currency")
 
 
-def extract_shop_e_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_shop_e_products(spark: SparkSession, data_dir: Source) -> DataFrame:
     """shop_e's offers, whichever element the current promotion puts the price in."""
     return _offers(spark, data_dir, "shop_e").drop("currency")
 
 
-def extract_shop_g_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_shop_g_products(spark: SparkSession, data_dir: Source) -> DataFrame:
     """shop_g's offers, priced in pesos, with nulls rather than placeholders for what is missing."""
     return _offers(spark, data_dir, "shop_g")
 
 
-def collect_shop_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def collect_shop_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Extract all seven shops in one scan, append to ``collected_offers`` and return that collection."""
     store = open_store(spark, out)
     offers = _offers_with_team(spark, data_dir, *shops.SHOPS)

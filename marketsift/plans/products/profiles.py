@@ -7,7 +7,7 @@ from marketsift.operators.merging import union_sources
 from marketsift.operators.profiling import density_curves, describe, duplicate_counts, histograms, missing_counts
 from marketsift.operators.sampling import SEED, sample_rows
 from marketsift.plans.products.cleaning import identified
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 
 NUMBERS = ("price", "rating", "reviews", "price_kg")
 CHARTED = ("price_kg", "rating", "reviews")
@@ -18,12 +18,12 @@ def charted_histograms(products: DataFrame, bins: int = 30) -> DataFrame:
     return histograms(products, CHARTED, bins).withColumnRenamed("count", "products")
 
 
-def describe_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_products(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count, mean, spread and extremes of each numeric product column."""
     return describe(read_table(spark, data_dir, "product_metrics"), NUMBERS).drop("missing")
 
 
-def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Null and NaN counts for every column of the raw and the typed product table."""
     return union_sources(
         missing_counts(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
@@ -31,23 +31,23 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many identified offers repeat another in all that the card showed, as reruns leave them."""
     offers = identified(read_table(spark, data_dir, "raw_products"))
     return duplicate_counts(offers.drop("offer_id", "currency", "team", "captured_at"))
 
 
-def product_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def product_histograms(spark: SparkSession, data_dir: Source, bins: int = 30) -> DataFrame:
     """Histograms of unit price, rating and review count, empty bins included."""
     return charted_histograms(read_table(spark, data_dir, "product_metrics"), bins)
 
 
-def product_density_curves(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+def product_density_curves(spark: SparkSession, data_dir: Source, points: int = 200) -> DataFrame:
     """The smooth density curves that go with the histograms."""
     return density_curves(read_table(spark, data_dir, "product_metrics"), CHARTED, points)
 
 
-def sample_products(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
+def sample_products(spark: SparkSession, data_dir: Source, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
     """A random share of the raw offers for exploration, half by default."""
     sample = sample_rows(read_table(spark, data_dir, "raw_products"), "offer_id", fraction, seed)
     return sample.selectExpr("offer_id", "shop", "sku", "price_text", "currency")

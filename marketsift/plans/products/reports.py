@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.aggregates import exact_mean, rounded_stddev
 from marketsift.operators.categories import frequency_order
-from marketsift.operators.cleaning import derive_once, outliers
+from marketsift.operators.cleaning import outliers
 from marketsift.operators.merging import latest_per_key
 from marketsift.operators.ordering import number_rows
 from marketsift.operators.quantiles import approximate_percentiles, box_statistics
@@ -17,7 +17,7 @@ from marketsift.plans.products.cleaning import (
     with_unit_price,
 )
 from marketsift.sites import shops
-from marketsift.sources.tables import read_pages, read_table
+from marketsift.sources.tables import Source, read_pages, read_table
 from marketsift.workspace import stage
 
 # Listed prices per kilogram outside this range are probably misread.
@@ -50,7 +50,7 @@ def prices_by_specialty(products: DataFrame) -> DataFrame:
 def implausible_prices(products: DataFrame) -> DataFrame:
     """The products whose listed unit price is implausible, with the ``side`` on which it lies."""
     listed = products.selectExpr("offer_id", "shop", "sku", "brand", "format_text", "price_kg")
-    return outliers(derive_once(listed, "price_kg", F.col("price_kg")), "price_kg", *PLAUSIBLE_PRICE_KG)
+    return outliers(listed, "price_kg", *PLAUSIBLE_PRICE_KG)
 
 
 def price_boxes(priced_offers: DataFrame) -> DataFrame:
@@ -58,41 +58,41 @@ def price_boxes(priced_offers: DataFrame) -> DataFrame:
     return box_statistics(priced_offers, "shop", "price_eur").withColumnRenamed("count", "offers")
 
 
-def brand_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_dispersion(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How listed prices per kilogram spread within each brand, dearest brand first."""
     return dispersion_by_brand(clean_products(read_table(spark, data_dir, "raw_products")))
 
 
-def brand_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_price_ranking(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every brand's place by mean listed price per kilogram, read from the view ``clean_products``."""
     brands = query_clean_products(spark, data_dir).groupBy("brand").agg(exact_mean("price_kg", 2).alias("avg_price_kg"))
     ranked = number_rows(stage(brands), [F.desc("avg_price_kg"), "brand"], "place")
     return ranked.select("place", "brand", "avg_price_kg").orderBy("place")
 
 
-def brand_specialty_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_specialty_prices(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean price per kilogram of each brand's specialties, read from the view ``clean_products``."""
     return prices_by_specialty(query_clean_products(spark, data_dir))
 
 
-def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_outliers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The offers whose listed price per kilogram is implausibly low or high, to be checked by hand."""
     return implausible_prices(clean_products(read_table(spark, data_dir, "raw_products")))
 
 
-def shop_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_price_boxes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of each shop's euro prices."""
     return price_boxes(with_euro_price(read_table(spark, data_dir, "raw_products")))
 
 
-def approx_shop_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shop_price_percentiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate each shop's euro price quartiles and outer percentiles in one pass, without sorting."""
     offers = with_euro_price(read_table(spark, data_dir, "raw_products"))
     estimates = approximate_percentiles(offers, "shop", "price_eur", PRICE_PERCENTS)
     return estimates.selectExpr("shop", "pct", "count AS offers", "value AS approx_price_eur")
 
 
-def shop_unit_prices_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_unit_prices_from_pages(spark: SparkSession, data_dir: Source) -> DataFrame:
     """From stored shop pages to mean euros per kilogram by shop and brand, at each product's latest offer."""
     offers = shops.offers(shops.parse_pages(read_pages(spark, data_dir))).drop("rating_text", "reviews_text")
     latest = latest_per_key(identified(offers), ["shop", "sku"], ["captured_at", "page_id", "card_pos"])

@@ -11,7 +11,7 @@ from marketsift.functions.text import or_default, strip
 from marketsift.operators.cleaning import drop_blank
 from marketsift.sites.listing import NO_ADDRESS, NO_DESCRIPTION, ROOMS
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import FILES_PER_BATCH, read_in_batches, read_table
+from marketsift.sources.tables import FILES_PER_BATCH, Source, read_in_batches, read_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def typed_adverts(ads: DataFrame) -> DataFrame:
 
 
 def load_rental_ads(
-    spark: SparkSession, data_dir: str, out: Destination = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: Source, out: Destination = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append the typed adverts to ``rental_adverts`` and return that collection.
 
@@ -55,7 +55,7 @@ def load_rental_ads(
     return store.read(ADVERTS, adverts.schema) if stored else adverts
 
 
-def rent_price_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each rent text read in three ways. They disagree where a badge or another unit spoils the price."""
     readings = read_table(spark, data_dir, "rental_ads").select(
         "ad_id",

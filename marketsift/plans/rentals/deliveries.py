@@ -11,7 +11,7 @@ from marketsift.plans.rentals.snapshot import is_priced
 from marketsift.sources.files import list_names
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import fresh_folder
 
 _SCHEMA = """
@@ -37,7 +37,7 @@ def listing_table(store: Store) -> MergedTable:
 
 
 def upsert_listing_snapshot(
-    spark: SparkSession, data_dir: str, out: Destination = None, complete_before: str | None = None
+    spark: SparkSession, data_dir: Source, out: Destination = None, complete_before: str | None = None
 ) -> DataFrame:
     """Merge each week's delivery into the stored listing table, oldest first, and return the table.
 

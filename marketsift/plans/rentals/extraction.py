@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from marketsift.sites import aggregator, classifieds, portal
 from marketsift.sources.csv_files import export_csv
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_pages
+from marketsift.sources.tables import Source, read_pages
 from marketsift.workspace import Tally
 
 log = logging.getLogger(__name__)
 
 
-def extract_classified_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_classified_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The classifieds site's listings, with area and amenities mined from each advert's description."""
     return classifieds.listings(read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages"))
 
 
-def extract_aggregator_listings(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def extract_aggregator_listings(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """The aggregator's listings, with decoded links and the amenities that their detail pages mention.
 
     They replace ``aggregator_listings``. Pages without cards, often block pages, draw a warning.
@@ -38,22 +38,22 @@ def extract_aggregator_listings(spark: SparkSession, data_dir: str, out: Destina
     return store.read("aggregator_listings", listings.schema)
 
 
-def extract_portal_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_portal_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The portal's listings, filled from specification tables; adverts that are not active get price 0."""
     return portal.listings(read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages"))
 
 
-def portal_spec_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def portal_spec_sheets(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Area, rooms and amenities of each portal advert, and whether it is active, inactive or unreadable."""
     return portal.spec_sheets(read_pages(spark, data_dir, "detail_pages"))
 
 
-def extract_portal_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_portal_cards(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Price, rooms and area of each portal card, for crawls that fetched no detail pages."""
     return portal.card_summaries(read_pages(spark, data_dir))
 
 
-def export_classified_csv(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def export_classified_csv(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Export the classifieds site's cards as ``classified_cards.csv`` and return them as read back."""
     sheet = classifieds.card_sheet(read_pages(spark, data_dir))
     return export_csv(sheet, open_store(spark, out).path("classified_cards.csv"))

@@ -7,17 +7,17 @@ from marketsift.functions.links import canonical_link
 from marketsift.functions.times import week_of
 from marketsift.operators.merging import latest_per_key
 from marketsift.plans.rentals.snapshot import RECORD_ORDER, is_priced
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 
 # A sketch of 2^14 registers has a standard error below 1%.
 SKETCH_BITS = 14
 
 
-def _linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _linked_records(spark: SparkSession, data_dir: Source) -> DataFrame:
     return read_table(spark, data_dir, "listing_records").where("link IS NOT NULL")
 
 
-def canonical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_links(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per advert, once tracking suffixes are cut: its link's spellings, its records and when it was seen."""
     # Copies of a record are equal in every column, so distinct records add up across spellings.
     spellings = (
@@ -37,7 +37,7 @@ def canonical_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate each site's number of different links, per week and under ``all``, from mergeable sketches."""
     # The sketch would ignore an empty link, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("link"), SKETCH_BITS)
@@ -53,7 +53,7 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listing_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_snapshot_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per week, how many adverts were added, removed, raised, lowered and unchanged since the week before."""
     records = _linked_records(spark, data_dir).where(is_priced())
     weekly = records.select("link", week_of("captured_at").alias("week"), "price", *RECORD_ORDER)

@@ -16,7 +16,7 @@ from marketsift.plans.rentals.snapshot import RECORD_ORDER, latest_listings
 from marketsift.sites import classifieds, portal
 from marketsift.sites.listing import CITIES, CITIES_AS_WRITTEN, OTHER_CITY, ROOMS
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_pages, read_table
+from marketsift.sources.tables import Source, read_pages, read_table
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def _monthly_rents(ads: DataFrame) -> DataFrame:
     return derive_once(ads, "price", digits_price("price_text")).where(is_monthly_rent())
 
 
-def consolidated_rent_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidated_rent_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean rent by city and bedrooms across all sites, counting each advert once, at its latest price."""
     records = read_table(spark, data_dir, "listing_records")
     adverts = records.select(canonical_link("link").alias("link"), "address", "bedrooms", "price", *RECORD_ORDER)
@@ -56,7 +56,7 @@ def consolidated_rent_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_by(rents.withColumns(keys), *keys)
 
 
-def rent_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_by_feature(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean rent by number of bedrooms, of bathrooms and of parking spaces."""
     ads = read_table(spark, data_dir, "rental_ads")
     if count := ads.count():
@@ -66,7 +66,7 @@ def rent_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_by_each(_monthly_rents(ads).select("price", *room_counts()), ROOMS, "feature", "amount")
 
 
-def rent_by_city_and_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_by_city_and_feature(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean rent per city: overall, under the feature ``all``, and by bedrooms, bathrooms and parking."""
     rents = _monthly_rents(read_table(spark, data_dir, "rental_ads")).select(
         first_label("address", CITIES_AS_WRITTEN, OTHER_CITY).alias("city"),
@@ -77,7 +77,7 @@ def rent_by_city_and_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_by_each(rents, ["all", *ROOMS], "feature", "amount", within=["city"])
 
 
-def amenity_rent_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def amenity_rent_impact(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean rent with and without a gym, barbecue areas, a laundry and green areas, going by advert text."""
     rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"))
     flags = keyword_flags("description", DESCRIPTION_KEYWORDS)
@@ -87,7 +87,7 @@ def amenity_rent_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_by_each(texts.withColumns(flags), list(flags), "amenity", "present")
 
 
-def amenity_study(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def amenity_study(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """From classifieds pages to mean rent with and without each of five amenities in the two cities.
 
     The adverts are appended to ``described_adverts``, and the report covers that whole collection.
@@ -109,7 +109,7 @@ def amenity_study(spark: SparkSession, data_dir: str, out: Destination = None) -
     return price_by_each(rents, list(STUDY_KEYWORDS), "amenity", "present", within=["city"])
 
 
-def portal_room_report(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def portal_room_report(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """From portal result pages to mean rent by bedrooms and by bathrooms.
 
     The cards are appended to ``portal_cards``, and the report covers that whole collection.

@@ -11,7 +11,7 @@ from marketsift.operators.merging import latest_per_key, union_sources
 from marketsift.sites import aggregator, classifieds, portal
 from marketsift.sites.listing import MEASURES
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import read_pages, read_table
+from marketsift.sources.tables import Source, read_pages, read_table
 from marketsift.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def _report_source(site: str, records: int) -> None:
         log.warning("%s delivered no records; going on without it", site)
 
 
-def rental_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def rental_source_health(spark: SparkSession, data_dir: Source) -> DataFrame:
     """What each expected rental site delivered: ``ok``, a ``warning`` if nothing, ``failed`` if none did."""
     expected = read_table(spark, data_dir, "sites").where("kind = 'rental'").select("site")
     delivered = (
@@ -67,7 +67,7 @@ def rental_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.join(delivered, "site", "left").fillna(0).withColumn("verdict", F.expr(verdict))
 
 
-def consolidate_listings(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def consolidate_listings(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Merge the delivered records of all sites into a new snapshot, which replaces the stored one.
 
     A silent site draws a warning. If there are no records at all, nothing is written or returned.
@@ -81,7 +81,7 @@ def consolidate_listings(spark: SparkSession, data_dir: str, out: Destination =
     return _replace_snapshot(open_store(spark, out), latest_listings(records.selectExpr(*columns)), any_records)
 
 
-def rental_snapshot_from_pages(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def rental_snapshot_from_pages(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Extract the three rental sites' stored pages into a new snapshot, which replaces the stored one.
 
     The records are checkpointed, so the pages are parsed once and each site's yield is known

@@ -10,10 +10,11 @@ from marketsift.models.dbscan import density_clusters
 from marketsift.models.features import scaled_names, with_vector
 from marketsift.models.kmeans import SegmentModel, elbow_curve, fit_segments
 from marketsift.operators.categories import Codebook
+from marketsift.operators.cleaning import computed_once
 from marketsift.plans.products.cleaning import clean_products
 from marketsift.plans.segments.features import FEATURES, measure_products, product_pca_scores
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import Tally, side_by_side
 
 log = logging.getLogger(__name__)
@@ -46,20 +47,20 @@ def label_products(products: DataFrame, key: str, store: Store, k: int = SEGMENT
     return store.as_parquet().read(LABELLED_PRODUCTS, labelled.schema)
 
 
-def segment_products(spark: SparkSession, data_dir: str, out: Destination = None, k: int = SEGMENTS) -> DataFrame:
+def segment_products(spark: SparkSession, data_dir: Source, out: Destination = None, k: int = SEGMENTS) -> DataFrame:
     """Group the products into market segments, storing the labelled rows and the model for later jobs."""
     labelled = label_products(read_table(spark, data_dir, "product_metrics"), "product_id", open_store(spark, out), k)
     return labelled.selectExpr("example_id AS product_id", "brand", *FEATURES, "segment", "distance")
 
 
-def segment_elbow_curve(spark: SparkSession, data_dir: str, least: int = 2, most: int = 10) -> DataFrame:
+def segment_elbow_curve(spark: SparkSession, data_dir: Source, least: int = 2, most: int = 10) -> DataFrame:
     """Centres, sizes and cost for each number of segments, so that an analyst can choose one."""
     products = read_table(spark, data_dir, "product_metrics")
     curve = elbow_curve(products, measure_products(products), range(least, most + 1))
     return curve.withColumnRenamed("count", "products").orderBy("k", "segment")
 
 
-def segment_market_map(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
+def segment_market_map(spark: SparkSession, data_dir: Source, k: int = SEGMENTS) -> DataFrame:
     """Each product's place on the two principal components beside its segment, fitted on all features."""
     products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
@@ -67,24 +68,26 @@ def segment_market_map(spark: SparkSession, data_dir: str, k: int = SEGMENTS) ->
     return placed.selectExpr("product_id", "brand", "pc1", "pc2", "segment")
 
 
-def score_offers(spark: SparkSession, data_dir: str, out: Store | str) -> DataFrame:
+def score_offers(spark: SparkSession, data_dir: Source, out: Store | str) -> DataFrame:
     """Assign the raw offers to the segments of the model saved in ``out``, as ``scored_offers``."""
     store = open_store(spark, out)
     offers = Tally(clean_products(read_table(spark, data_dir, "raw_products")))
-    assigned = SegmentModel.load(store, SEGMENT_MODEL).assign(offers.rows)
+    assigned = SegmentModel.load(store, SEGMENT_MODEL).assign(computed_once(offers.rows, *FEATURES))
     scored = assigned.selectExpr("offer_id", *scaled_names(FEATURES), "segment", "distance")
     count = store.replace("scored_offers", scored)["count"]
     log.info("%d offers scored; %d incomplete ones are left out", count, offers.figures()["count"] - count)
     return store.read("scored_offers", scored.schema)
 
 
-def score_with_saved_segments(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def score_with_saved_segments(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Fit and save segments on the typed products, then score the raw offers from the saved model alone."""
     store = open_store(spark, out)
     _fit_and_save(read_table(spark, data_dir, "product_metrics"), store, SEGMENTS)
     return score_offers(spark, data_dir, store)
 
 
-def product_density_clusters(spark: SparkSession, data_dir: str, radius: float = 0.5, min_points: int = 5) -> DataFrame:
+def product_density_clusters(
+    spark: SparkSession, data_dir: Source, radius: float = 0.5, min_points: int = 5
+) -> DataFrame:
     """Dense groups of products on the two principal components; isolated products are noise."""
     return density_clusters(product_pca_scores(spark, data_dir), "product_id", "pc1", "pc2", radius, min_points)

@@ -9,7 +9,7 @@ from marketsift.models.features import Moments, measure, scaled_names
 from marketsift.operators.categories import Codebook
 from marketsift.operators.quantiles import exact_percentiles
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def measure_products(products: DataFrame) -> Moments:
     return moments
 
 
-def category_codes(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def category_codes(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """The brand and specialty dictionaries. The products with both codes replace ``coded_products``."""
     products = read_table(spark, data_dir, "product_metrics")
     codebook = Codebook.fit(products, ["brand", "specialty"])
@@ -31,25 +31,25 @@ def category_codes(spark: SparkSession, data_dir: str, out: Destination = None)
     return codebook.entries.withColumnRenamed("count", "products")
 
 
-def scale_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_product_features(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The four features of each complete product, divided by their standard deviations and not centred."""
     products = read_table(spark, data_dir, "product_metrics")
     return measure_products(products).scale(products).selectExpr("product_id", *scaled_names(FEATURES))
 
 
-def product_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pca_scores(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each complete product's place on the two principal components of the scaled features."""
     products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
     return pca.with_scores(moments.scale(products), moments).selectExpr("product_id", "brand", "pc1", "pc2")
 
 
-def product_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pca_loadings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How much each feature weighs in the two principal components."""
     return pca.loadings(spark, measure_products(read_table(spark, data_dir, "product_metrics")))
 
 
-def pca_percentile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_percentile_bounds(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The range that holds the central 98% of products on each component, to frame the market map."""
     scores = product_pca_scores(spark, data_dir).unpivot([], ["pc1", "pc2"], "component", "score")
     bounds = exact_percentiles(scores, "component", "score", {"p01": 0.01, "p99": 0.99})

@@ -11,6 +11,7 @@ from marketsift.plans.segments.clustering import label_products
 from marketsift.plans.segments.features import FEATURES
 from marketsift.plans.segments.supervised import LABEL, fit_price_model, read_split
 from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import Source
 from marketsift.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -25,16 +26,16 @@ def _report_models(store: Store, name: str, report: DataFrame) -> None:
         log.info("%s: %s", name, row.asDict())
 
 
-def train_product_models(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def train_product_models(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Train the four segment classifiers and the unit-price model from labelled products alone.
 
     Their predictions replace ``model_predictions`` and are returned. Their test results replace
     ``reports/classifier_accuracy`` and ``reports/price_model``.
     """
     store, split = open_store(spark, out), read_split(spark, data_dir)
-    price_model = fit_price_model(split)
-    classified = predict_with_all(Examples.prepare(split, FEATURES, LABEL))
-    predictions = classified.select(
+    first_passes = [partial(fit_price_model, split), partial(Examples.prepare, split, FEATURES, LABEL)]
+    price_model, examples = side_by_side(spark, first_passes)
+    predictions = predict_with_all(examples).select(
         "example_id", *FEATURES, LABEL, "is_test", *TRAINERS, price_model.prediction().alias("predicted_price_kg")
     )
     store.replace(PREDICTIONS, predictions)
@@ -44,7 +45,7 @@ def train_product_models(spark: SparkSession, data_dir: str, out: Destination =
     return stored
 
 
-def product_modelling_run(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def product_modelling_run(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Clean the raw offers, segment them, and train all five models from the stored labels."""
     store = open_store(spark, out)
     label_products(curate_products(spark, data_dir, store), "offer_id", store)

@@ -16,7 +16,7 @@ from marketsift.models.trees import explain_labels, node_table, rules_text, spli
 from marketsift.operators.sampling import mark_test_rows
 from marketsift.plans.segments.features import FEATURES
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +25,9 @@ PRICE_TARGET = "price_kg"
 PRICE_PREDICTORS = ("rating", "reviews")
 
 
-def read_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled products in a folder, with the one 70/30 split that all supervised jobs share."""
-    return mark_test_rows(read_table(spark, folder, "labelled_products"), "example_id")
+def read_split(spark: SparkSession, source: Source) -> DataFrame:
+    """The labelled products, with the one 70/30 split that all supervised jobs share."""
+    return mark_test_rows(read_table(spark, source, "labelled_products"), "example_id")
 
 
 def fit_price_model(split: DataFrame) -> LinearModel:
@@ -35,12 +35,12 @@ def fit_price_model(split: DataFrame) -> LinearModel:
     return LinearModel.fit(measure(split.where("NOT is_test"), FEATURES), PRICE_TARGET, PRICE_PREDICTORS)
 
 
-def _examples(spark: SparkSession, data_dir: str) -> Examples:
+def _examples(spark: SparkSession, data_dir: Source) -> Examples:
     return Examples.prepare(read_split(spark, data_dir), FEATURES, LABEL)
 
 
 def _classify(
-    spark: SparkSession, data_dir: str, out: Destination, kind: str, score: str
+    spark: SparkSession, data_dir: Source, out: Destination, kind: str, score: str
 ) -> tuple[Classifier, DataFrame]:
     """Train one classifier, store its predictions as ``KIND_predictions`` and report its test accuracy."""
     store, examples = open_store(spark, out), _examples(spark, data_dir)
@@ -54,14 +54,14 @@ def _classify(
     return classifier, store.read(f"{kind}_predictions", predictions.schema)
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mark a random 30% of the labelled products as test rows, the same ones on every run."""
     split = read_split(spark, data_dir).select("example_id", LABEL, "is_test")
     log.info("%d training rows, %d test rows", *split.selectExpr("count_if(NOT is_test)", "count_if(is_test)").first())
     return split
 
 
-def segment_decision_tree(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def segment_decision_tree(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Predict each product's segment with one decision tree, and log the tree's rules."""
     classifier, predictions = _classify(spark, data_dir, out, "decision_tree", "confidence")
     for tree in classifier.models:
@@ -69,27 +69,27 @@ def segment_decision_tree(spark: SparkSession, data_dir: str, out: Destination =
     return predictions
 
 
-def segment_random_forest(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def segment_random_forest(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Predict each product's segment with a forest of twenty trees."""
     return _classify(spark, data_dir, out, "random_forest", "confidence")[1]
 
 
-def segment_linear_svm(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def segment_linear_svm(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Predict each product's segment with one linear support vector machine per segment."""
     return _classify(spark, data_dir, out, "linear_svm", "margin")[1]
 
 
-def segment_logistic_regression(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+def segment_logistic_regression(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Predict each product's segment and its probability with multinomial logistic regression."""
     return _classify(spark, data_dir, out, "logistic_regression", "confidence")[1]
 
 
-def compare_segment_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_segment_classifiers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The accuracy of all four classifiers on the same held-out rows."""
     return accuracy_report(predict_with_all(_examples(spark, data_dir)), LABEL)
 
 
-def segment_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_tree_nodes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The nodes of the tree behind ``segment_decision_tree``, with the training rows that reach each."""
     examples = _examples(spark, data_dir)
     trees = Classifier.fit("decision_tree", examples).models
@@ -97,12 +97,12 @@ def segment_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return node_table(examples.rows.where("NOT is_test"), splits, LABEL)
 
 
-def explain_segments(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
+def explain_segments(spark: SparkSession, data_dir: Source, max_depth: int = 3) -> DataFrame:
     """Explain the segments with a shallow tree whose thresholds are real prices, ratings and review counts."""
     return explain_labels(read_table(spark, data_dir, "labelled_products"), FEATURES, LABEL, max_depth)
 
 
-def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_profiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each segment's size and share, its mean features, and its number of brands and the leading one."""
     products = read_table(spark, data_dir, "labelled_products").where(is_complete(FEATURES))
     brands = products.groupBy(LABEL, "brand_code").agg(
@@ -118,14 +118,14 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.orderBy(LABEL)
 
 
-def unit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_regression(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each product's price per kilogram beside the one that its rating and review count predict."""
     split = read_split(spark, data_dir).where(is_complete(FEATURES))
     predicted = fit_price_model(split).prediction().alias("predicted_price_kg")
     return split.select("example_id", "brand_code", "price_kg", "is_test", predicted)
 
 
-def unit_price_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_regression_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The unit-price model's coefficients in scaled units, and how well it predicts the held-out rows."""
     split = read_split(spark, data_dir).where(is_complete(FEATURES))
     return fit_price_model(split).report(split)

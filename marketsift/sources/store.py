@@ -20,10 +20,9 @@ FILE_FORMATS = ("parquet", "orc", "json")
 class Store:
     """Named collections in one place.
 
-    In a file format, a collection is the folder ``root/NAME.FORMAT``, so a Parquet store can serve
-    as the data folder of a later job. Any other format is taken to be a document database
-    connector, which gets ``options`` and the name as its ``collection`` option. Models, exports,
-    merged tables and stream checkpoints are always files under ``root``.
+    In a file format, a collection is the folder ``root/NAME.FORMAT``. Any other format is taken to
+    be a document database connector, which gets ``options`` and the name as its ``collection``
+    option. Models, exports, merged tables and stream checkpoints are always files under ``root``.
     """
 
     spark: SparkSession
@@ -35,13 +34,19 @@ class Store:
         """A path under the store's root."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def address(self, name: str) -> dict[str, str]:
+        """The options that lead a reader or writer to a collection."""
+        if self.format in FILE_FORMATS:
+            return {**self.options, "path": self.path(f"{name}.{self.format}")}
+        return {**self.options, "collection": name}
+
     def as_parquet(self) -> "Store":
         """The same root as a Parquet store, for rows that only Parquet can hold, such as vectors."""
         return self if self.format == "parquet" else Store(self.spark, self.root)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a collection. Without a schema, it is inferred from what is stored."""
-        reader = self.spark.read.format(self.format).options(**self._address(name))
+        reader = self.spark.read.format(self.format).options(**self.address(name))
         return (reader if schema is None else reader.schema(schema)).load()
 
     def replace(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
@@ -56,14 +61,9 @@ class Store:
         """Replace several independent collections at once."""
         side_by_side(self.spark, [partial(self.replace, name, rows) for name, rows in reports.items()])
 
-    def _address(self, name: str) -> dict[str, str]:
-        if self.format in FILE_FORMATS:
-            return {**self.options, "path": self.path(f"{name}.{self.format}")}
-        return {**self.options, "collection": name}
-
     def _write(self, name: str, rows: DataFrame, mode: str, aggregates: dict[str, Column]) -> dict[str, Any]:
         tally = Tally(rows, **aggregates)
-        tally.rows.write.format(self.format).options(**self._address(name)).mode(mode).save()
+        tally.rows.write.format(self.format).options(**self.address(name)).mode(mode).save()
         figures = tally.figures()
         log.info("stored %d rows in %s (%s)", figures["count"], name, mode)
         return figures
@@ -73,7 +73,7 @@ Destination = Store | str | None
 
 
 def open_store(spark: SparkSession, out: Destination) -> Store:
-    """The store a job writes to: the one given, Parquet under a given path, or a fresh scratch folder."""
+    """The store that is given, or Parquet under a given path, or else under a fresh scratch folder."""
     if isinstance(out, Store):
         return out
     if out is None:

@@ -1,4 +1,8 @@
-"""Input tables. A data folder holds each as ``NAME.parquet``, a single file or a folder of files."""
+"""Input tables.
+
+Jobs read them from ``data_dir``: a folder that holds each as ``NAME.parquet``, a single file or a
+folder of files, or else a ``Store`` in any other format.
+"""
 
 from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
@@ -12,21 +16,19 @@ from pyspark.sql.types import StructType
 
 from marketsift.sources.files import is_file
 from marketsift.sources.schemas import SCHEMAS
+from marketsift.sources.store import Store, open_store
 
 FILES_PER_BATCH = 4096
 
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+Source = Store | str
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Source, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return open_store(spark, data_dir).read(name, SCHEMAS[name])
 
 
-def read_pages(spark: SparkSession, data_dir: str, name: str = "result_pages") -> DataFrame:
+def read_pages(spark: SparkSession, data_dir: Source, name: str = "result_pages") -> DataFrame:
     """Read a table of stored pages that are about to be parsed.
 
     Markup compresses well and parses slowly, so a table with too few file splits to occupy the
@@ -44,7 +46,7 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_in_batches(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: Source, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> Iterator[DataFrame]:
     """Read a table as consecutive batches of files, for loads that commit as they go."""
     table = read_table(spark, data_dir, name)
@@ -52,20 +54,22 @@ def read_in_batches(
     if len(files) <= files_per_batch:
         yield table
         return
-    reader = spark.read.schema(SCHEMAS[name]).option("basePath", table_path(data_dir, name))
+    source = open_store(spark, data_dir)
+    reader = spark.read.format(source.format).options(**source.options, basePath=source.address(name)["path"])
     for first in range(0, len(files), files_per_batch):
-        yield reader.parquet(*map(unquote, files[first : first + files_per_batch]))
+        yield reader.load([unquote(file) for file in files[first : first + files_per_batch]], schema=SCHEMAS[name])
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: Source, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its files, those already there and those that arrive later."""
-    path = table_path(data_dir, name)
-    if is_file(spark, path):
+    source = open_store(spark, data_dir)
+    address = source.address(name)
+    if "path" in address and is_file(spark, address["path"]):
         # A file stream takes a folder or a pattern; this pattern matches the one file.
-        path = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        address = source.address("{" + name + "}")
+    # By default Spark would ignore a file that is dated a week before the newest, such as a restored one.
+    reader = spark.readStream.options(**address, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.load(format=source.format, schema=SCHEMAS[name])
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marketsift.functions.prices import pound_price
 from marketsift.plans.catalog.documents import PRICE, parse_documents
 from marketsift.sources.files import list_names
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import FILES_PER_BATCH, read_stream, small_table
+from marketsift.sources.tables import FILES_PER_BATCH, Source, read_stream, small_table
 from marketsift.streaming.running import run_stream
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def validate_documents(lines: DataFrame) -> DataFrame:
 
 def stream_catalog_load(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out: Destination = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,

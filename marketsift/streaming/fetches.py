@@ -15,7 +15,7 @@ from marketsift.sites import classifieds
 from marketsift.sites.listing import PAGE_COLUMNS
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import FILES_PER_BATCH, read_stream
+from marketsift.sources.tables import FILES_PER_BATCH, Source, read_stream
 from marketsift.streaming.running import merging_into, run_stream
 from marketsift.workspace import Tally
 
@@ -44,7 +44,7 @@ def daily_fetch_table(store: Store) -> MergedTable:
 
 def stream_block_monitor(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out: Destination = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -109,7 +109,7 @@ def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int)
 
 def stream_card_detail_match(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out: Destination = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,

@@ -13,7 +13,7 @@ from marketsift.plans.rentals.snapshot import RECORD_ORDER, latest_listings
 from marketsift.sites.listing import CITIES, OTHER_CITY
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import FILES_PER_BATCH, read_stream
+from marketsift.sources.tables import FILES_PER_BATCH, Source, read_stream
 from marketsift.streaming.running import merging_into, run_stream
 
 LIVE_SNAPSHOT = "live_listing_snapshot"
@@ -35,7 +35,7 @@ def snapshot_table(store: Store) -> MergedTable:
 
 def stream_listing_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out: Destination = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -78,7 +78,7 @@ def daily_rent_table(store: Store) -> MergedTable:
 
 def stream_daily_city_rent(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out: Destination = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,

@@ -275,9 +275,9 @@ def _numbered(name, rows):
     return [{name: number, **row} for number, row in enumerate(rows, 1)]
 
 
-def awkward_tables():
+def awkward_tables(seed=7):
     """Rows for every input table, by name."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     pick = chance.choice
 
     def rows(size, **choices):

@@ -27,7 +27,9 @@ def write_tables(folder, **tables):
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
         path = Path(folder) / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), path / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), path / "_incoming")
+        (path / "_incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

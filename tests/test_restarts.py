@@ -1,6 +1,9 @@
 """Streams and incremental merges give the batch answer in any arrival order, across stops and crashes."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +16,7 @@ from marketsift.cli import find_jobs
 from marketsift.plans.rentals.deliveries import listing_table, upsert_listing_snapshot
 from marketsift.sources import merged_table
 from marketsift.statements import result_statements
+from marketsift.streaming.listings import snapshot_table
 from tests.support import page_jobs
 from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 
@@ -67,6 +71,28 @@ def test_stream_survives_stops_and_crashes(spark, awkward_dir, tmp_path, monkeyp
     assert_same_rows(JOBS[job](spark, inbox, out, files_per_batch=1), expected_rows(job, awkward_dir))
 
 
+def test_a_watching_stream_takes_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    job, inbox, store = "stream_listing_snapshot", str(tmp_path / "inbox"), Store(spark, str(tmp_path / "out"))
+
+    def wait_for(batches):
+        deadline = time.monotonic() + 120
+        while len(snapshot_table(store).batches) < batches:
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    deliver(awkward_dir, inbox, STREAMS[job], 0, 1, 2)
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(JOBS[job], spark, inbox, store, every="200 milliseconds")
+        try:
+            wait_for(1)
+            deliver(awkward_dir, inbox, STREAMS[job], 3)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(watching.result(), expected_rows(job, awkward_dir))
+
+
 def test_catalog_load_repeats_an_unconfirmed_batch_without_doubling_it(spark, awkward_dir, tmp_path, reported):
     job, inbox, out = "stream_catalog_load", str(tmp_path / "inbox"), str(tmp_path / "out")
     deliver(awkward_dir, inbox, ["catalog_docs"], 0)
@@ -74,7 +100,11 @@ def test_catalog_load_repeats_an_unconfirmed_batch_without_doubling_it(spark, aw
     # Without its confirmation, the batch looks as it would after a crash at the last moment.
     for confirmation in Path(out, "progress/validated_documents/commits").iterdir():
         confirmation.unlink()
+    first_files = set(Path(inbox).glob("*/*"))
     deliver(awkward_dir, inbox, ["catalog_docs"], 1, 2, 3)
+    # The later files are dated as if restored from an old backup.
+    for file in set(Path(inbox).glob("*/*")) - first_files:
+        os.utime(file, (1e9, 1e9))
     expected = expected_rows(job, awkward_dir)
     assert_same_rows(JOBS[job](spark, inbox, out, files_per_batch=2), expected)
 

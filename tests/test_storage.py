@@ -15,11 +15,13 @@ from marketsift.plans.crawls import pages
 from marketsift.plans.products import cleaning, exploration, reports
 from marketsift.plans.products import extraction as shop_extraction
 from marketsift.plans.rentals import adverts, extraction, snapshot
-from marketsift.plans.rentals.reports import rent_by_feature
+from marketsift.plans.rentals.reports import consolidated_rent_report, rent_by_feature
 from marketsift.sources.csv_files import export_csv
-from marketsift.sources.tables import from_records, read_page_files
+from marketsift.sources.tables import from_records, read_page_files, read_table
+from marketsift.statements import result_statements
+from marketsift.streaming.listings import stream_listing_snapshot
 from marketsift.workspace import fresh_folder, shared_folder
-from tests.support.tables import table_rows, write_tables
+from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 
 NOON = datetime(2026, 3, 2, 12)
 
@@ -43,6 +45,13 @@ def test_collections_keep_their_rows_in_every_format(spark, tmp_path, file_forma
     assert store.read("ads").select("ad_id", "address").collect() == [(1, " ñ\n")]
 
 
+def test_jobs_read_their_input_from_a_store_of_json_documents(spark, awkward_dir, tmp_path):
+    exported = Store(spark, str(tmp_path), "json")
+    exported.replace("listing_records", read_table(spark, awkward_dir, "listing_records"))
+    for job in (consolidated_rent_report, stream_listing_snapshot):
+        assert_same_rows(job(spark, exported), run_sql(awkward_dir, result_statements()[job.__name__]))
+
+
 def test_a_connector_is_given_its_options_and_the_collection(spark, tmp_path):
     class EchoReader(DataSourceReader):
         def __init__(self, options):
@@ -63,7 +72,7 @@ def test_a_connector_is_given_its_options_and_the_collection(spark, tmp_path):
 
 
 def test_csv_survives_spark_and_any_standard_reader(spark, tmp_path):
-    texts = ['di "hola", ñu 🌊', "a\nb", "a\r\nb", "a\rb", "fin\\", '\\"', " borde ", "#1", '"', '""', "\\N", "null"]
+    texts = ['di "hola", ñu 🌊', "a\nb", "a\r\nb", "a\rb", "fin\\", '\\"', " borde ", "#1", '"', '""', ",\0", "null"]
     rows, path = spark.createDataFrame(
         [(text, n) for n, text in enumerate(texts)], "text string, n int"
     ), tmp_path / "out"
@@ -86,6 +95,12 @@ def test_scratch_space_is_the_sessions_shared_folder(spark):
     assert fresh_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
