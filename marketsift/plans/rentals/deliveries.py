@@ -1,68 +1,72 @@
 """Keeping a listing table current from weekly deliveries, without rebuilding it."""
 
-import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.text import fold_address
 from marketsift.functions.times import week_of
 from marketsift.plans.rentals.snapshot import is_priced
-from marketsift.sources.files import list_names
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import fresh_folder
 
+# Sightings are kept per delivery, so merging a delivery again replaces its share and adds nothing twice.
 _SCHEMA = """
     link string, record_id bigint, site string, title string, address string, price double,
-    first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint
+    first_seen timestamp_ntz, last_seen timestamp_ntz, sightings map<date, bigint>
 """
+_RECORD_COLUMNS = ("record_id", "site", "title", "address", "price")
 
 
-def _combine(listings: DataFrame, *within: str) -> DataFrame:
-    """One row per link. Copies of a record arrive in the same delivery, so sightings add up."""
-    merged = listings.groupBy("link", *within).agg(
-        F.expr("max_by(struct(record_id, site, title, address, price), (last_seen, record_id)) AS newest"),
+def _summarise(groups: GroupedData, sightings: Column) -> DataFrame:
+    summaries = groups.agg(
+        F.max_by(F.struct(*_RECORD_COLUMNS), F.struct("last_seen", "record_id")).alias("newest"),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
-        F.expr("sum(sightings) AS sightings"),
+        sightings.alias("sightings"),
     )
-    return merged.selectExpr("link", "newest.*", "first_seen", "last_seen", "sightings", *within)
+    return summaries.selectExpr("link", "newest.*", "* EXCEPT (link, newest)")
+
+
+def _summarise_deliveries(records: DataFrame) -> DataFrame:
+    """One table row per link and ``delivery``. The copies of a record all lie in the same delivery."""
+    times = ("captured_at AS first_seen", "captured_at AS last_seen")
+    distinct = records.select("link", "delivery", "captured_at", *_RECORD_COLUMNS).distinct().selectExpr("*", *times)
+    summaries = _summarise(distinct.groupBy("link", "delivery"), F.expr("map(delivery, count(*))"))
+    return summaries.withColumn("address", fold_address("address"))
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    """One row per link, out of at most one from each of the table's few parts."""
+    sightings = """reduce(
+        collect_list(sightings),
+        cast(map() AS map<date, bigint>),
+        (known, more) -> map_zip_with(known, more, (delivery, a, b) -> greatest(a, b))
+    )"""
+    return _summarise(parts.groupBy("link"), F.expr(sightings))
 
 
 def listing_table(store: Store) -> MergedTable:
-    """The table that deliveries are merged into. Its ``batches`` are the Mondays of those merged."""
+    """The table that deliveries are merged into. Its ``batches`` name each by its Monday and its size."""
     return MergedTable(store.spark, store.path("listing_history"), _SCHEMA, _combine)
 
 
-def upsert_listing_snapshot(
-    spark: SparkSession, data_dir: Source, out: Destination = None, complete_before: str | None = None
-) -> DataFrame:
+def upsert_listing_snapshot(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Merge each week's delivery into the stored listing table, oldest first, and return the table.
 
-    A delivery is the records that were loaded in one week. It is merged once and then skipped, so a
-    run can be repeated or resumed. While a week is still arriving, give today's date as
-    ``complete_before`` to leave it for later. A late, older record never replaces a newer one.
+    A delivery is the records that were loaded in one week. A late, older record never replaces a
+    newer one. A delivery that is already merged is skipped unless it has grown since, so a run can
+    be repeated, resumed, or made while a week is still arriving.
     """
     table = listing_table(open_store(spark, out))
-    records = read_table(spark, data_dir, "listing_records").where("link IS NOT NULL").where(is_priced())
-    delivery = F.col("delivery")
-    due = ~delivery.cast("string").isin(*table.batches) if table.batches else F.lit(True)
-    if complete_before:
-        due &= delivery <= datetime.date.fromisoformat(complete_before) - datetime.timedelta(weeks=1)
-    sightings = (
-        records.withColumn("delivery", week_of("loaded_at"))
-        .where(due)
-        .selectExpr("delivery", "link", "record_id", "site", "title", "address", "price", "captured_at AS last_seen")
-        .distinct()
-        .selectExpr("*", "last_seen AS first_seen", "1L AS sightings")
-    )
-    # One scan reduces all due deliveries to a row per link, each in a folder of its own.
-    pending = fresh_folder(spark)
-    reduced = _combine(sightings, "delivery").withColumn("address", fold_address("address"))
-    reduced.write.partitionBy("delivery").parquet(pending)
-    for folder in list_names(spark, pending):
-        if folder.startswith("delivery="):
-            table.merge(folder.removeprefix("delivery="), spark.read.schema(_SCHEMA).parquet(f"{pending}/{folder}"))
-    return table.read()
+    usable = read_table(spark, data_dir, "listing_records").where("link IS NOT NULL").where(is_priced())
+    records = usable.withColumn("delivery", week_of("loaded_at"))
+    batches = {monday: f"{monday}_{size}" for monday, size in sorted(records.groupBy("delivery").count().collect())}
+    if due := [monday for monday, batch in batches.items() if batch not in table.batches]:
+        # One scan reduces all the deliveries that are due, each into a folder of its own.
+        pending = fresh_folder(spark)
+        _summarise_deliveries(records.where(F.col("delivery").isin(due))).write.partitionBy("delivery").parquet(pending)
+        for monday in due:
+            table.merge(batches[monday], spark.read.schema(_SCHEMA).parquet(f"{pending}/delivery={monday}"))
+    return table.read().withColumn("sightings", F.expr("reduce(map_values(sightings), 0L, (sum, n) -> sum + n)"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketsift import Store
 from marketsift.cli import find_jobs
-from marketsift.plans.rentals.deliveries import listing_table, upsert_listing_snapshot
+from marketsift.plans.rentals.deliveries import listing_table
 from marketsift.sources import merged_table
 from marketsift.statements import result_statements
 from marketsift.streaming.listings import snapshot_table
@@ -115,18 +115,19 @@ def test_catalog_load_repeats_an_unconfirmed_batch_without_doubling_it(spark, aw
     assert f"{len(expected) - len(rejected)} documents loaded, {len(rejected)} rejected" in reported.text
 
 
-def test_deliveries_are_merged_once_each(spark, awkward_dir, tmp_path, monkeypatch):
-    store = Store(spark, str(tmp_path))
-    upsert_listing_snapshot(spark, awkward_dir, store, complete_before="2026-04-05")
-    assert listing_table(store).batches == {"2026-03-23"}
+def test_deliveries_survive_crashes_replays_and_growing_weeks(spark, awkward_dir, tmp_path, monkeypatch):
+    job, inbox, store = "upsert_listing_snapshot", str(tmp_path / "inbox"), Store(spark, str(tmp_path / "out"))
+    deliver(awkward_dir, inbox, ["listing_records"], 0, 1)
     for recorded in (False, True):
         with crash(monkeypatch, recorded):
-            upsert_listing_snapshot(spark, awkward_dir, store)
+            JOBS[job](spark, inbox, store)
+    assert [batch[:10] for batch in listing_table(store).batches] == ["2026-03-23"]
+    assert_same_rows(JOBS[job](spark, inbox, store), expected_rows(job, inbox))
+
+    deliver(awkward_dir, inbox, ["listing_records"], 2, 3)
     for _ in range(2):
-        assert_same_rows(
-            upsert_listing_snapshot(spark, awkward_dir, store), expected_rows("upsert_listing_snapshot", awkward_dir)
-        )
-    assert listing_table(store).batches == {"2026-03-23", "2026-03-30", "2026-04-06"}
+        assert_same_rows(JOBS[job](spark, inbox, store), expected_rows(job, awkward_dir))
+        assert len(listing_table(store).batches) == 6
 
 
 def test_a_crash_while_folding_leaves_the_table_whole(spark, tmp_path, monkeypatch):

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -211,6 +212,11 @@ def test_an_empty_collection_draws_a_warning(spark, tmp_path, reported):
     assert "no adverts" in reported.text
 
 
+def test_every_job_is_documented():
+    table = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", table, re.MULTILINE)) == set(cli.find_jobs())
+
+
 def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "top_clothing_brands" in capsys.readouterr().out
