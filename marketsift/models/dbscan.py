@@ -19,7 +19,7 @@ from marketsift.models.features import sql_double
 from marketsift.operators.components import connected_components
 from marketsift.operators.merging import lookup
 from marketsift.operators.ordering import number_rows
-from marketsift.workspace import Staged, stage
+from marketsift.workspace import Staged, stage, stage_as_table
 
 # A cell's side as a share of the radius: its diagonal is shorter, and two sides are longer.
 _SIDE = 2 / 3
@@ -92,8 +92,8 @@ def _subdivide(members: DataFrame, undecided: Staged) -> tuple[DataFrame, DataFr
     column, row = _part("x", "outline.west.x", "outline.east.x"), _part("y", "outline.south.y", "outline.north.y")
     smaller_box = f"struct(box.cell, concat(box.path, {column}, {row}) AS path) AS box"
     inside = lookup(members, boxes, "box", "inner", 2 * undecided.size * _ROW_BYTES)
-    members = stage(inside.selectExpr("box AS parent", smaller_box, "x", "y").distinct()).rows
-    parts = stage(members.groupBy("parent", "box").agg(F.expr(_OUTLINE))).rows
+    members = stage_as_table(inside.selectExpr("box AS parent", smaller_box, "x", "y").distinct()).rows
+    parts = stage_as_table(members.groupBy("parent", "box").agg(F.expr(_OUTLINE))).rows
     pairs = undecided.rows.selectExpr("a AS a_parent", "b AS b_parent")
     for side in "ab":
         pairs = pairs.join(parts.toDF(f"{side}_parent", side, f"{side}_outline"), f"{side}_parent")
@@ -113,7 +113,8 @@ def _cell_components(points: DataFrame, dense: DataFrame, edges: DataFrame, radi
         doubtful = near.where("NOT touch").selectExpr("*", "a.cell AS a_cell", "b.cell AS b_cell")
         for side in "ab":
             doubtful = lookup(doubtful, components.toDF(f"{side}_cell", f"{side}_component"), f"{side}_cell", "inner")
-        undecided = stage(doubtful.where("a_component != b_component").select("a", "a_outline", "b", "b_outline"))
+        apart = doubtful.where("a_component != b_component")
+        undecided = stage_as_table(apart.select("a", "a_outline", "b", "b_outline"))
         if not undecided.size:
             return components.toDF("cell", "component")
         members, pairs = _subdivide(members, undecided)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from marketsift.operators.merging import lookup
 from marketsift.sources.tables import small_table
-from marketsift.workspace import stage
+from marketsift.workspace import stage, stage_as_table
 
 # A graph measured to have no more edges than this is resolved in memory.
 SMALL_GRAPH_EDGES = 100_000
@@ -46,14 +46,14 @@ def _are_stars(links: DataFrame) -> bool:
 def _by_star_contraction(edges: DataFrame) -> DataFrame:
     """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014) until only stars remain."""
     descending = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = stage(descending.distinct()).rows
+    links = stage_as_table(descending.distinct()).rows
     while not _are_stars(links):
         greater = _with_least_neighbour(_both_ways(links)).where("other > node")
-        links = stage(greater.selectExpr("other AS node", "least AS other").distinct()).rows
+        links = stage_as_table(greater.selectExpr("other AS node", "least AS other").distinct()).rows
         lesser = _with_least_neighbour(links).selectExpr("if(other = least, node, other) AS node", "least AS other")
-        links = stage(lesser.distinct()).rows
+        links = stage_as_table(lesser.distinct()).rows
     themselves = edges.selectExpr("stack(2, a, a, b, b) AS (node, other)")
-    return stage(links.union(themselves).groupBy("node").agg(F.expr("min(other) AS component"))).rows
+    return stage_as_table(links.union(themselves).groupBy("node").agg(F.expr("min(other) AS component"))).rows
 
 
 def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:

@@ -69,7 +69,7 @@ class Tally:
 
 
 class Staged(NamedTuple):
-    """Checkpointed rows and what was measured while they were written."""
+    """Rows kept in the shared folder, and what was measured while they were written."""
 
     rows: DataFrame
     figures: dict[str, Any]
@@ -87,6 +87,17 @@ def stage(rows: DataFrame, **aggregates: Column) -> Staged:
     return Staged(tally.rows.checkpoint(), tally.figures())
 
 
+def stage_as_table(rows: DataFrame) -> Staged:
+    """Like ``stage``, for loops. The rows go to a Parquet table, whose true size Spark then knows.
+
+    A checkpoint inherits the size estimate of its plan. Every join multiplies estimates, so in a loop
+    the number doubles in length with each pass, until planning takes longer than the work.
+    """
+    path, tally = fresh_folder(rows.sparkSession), Tally(rows)
+    tally.rows.write.parquet(path)
+    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), tally.figures())
+
+
 def task_count(rows: int, parallelism: int, small_task_rows: int = SMALL_TASK_ROWS) -> int:
     """How many tasks to cut a measured number of rows into, to use this parallelism if it is worth it."""
     return max(1, min(math.ceil(rows / small_task_rows), parallelism), math.ceil(rows / LARGE_TASK_ROWS))

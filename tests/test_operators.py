@@ -16,7 +16,7 @@ from marketsift.operators.merging import latest_per_key, lookup, union_sources
 from marketsift.operators.ordering import first_per_group, number_rows, running_total
 from marketsift.operators.paging import walk_links
 from marketsift.operators.quantiles import box_statistics, exact_percentiles
-from marketsift.workspace import stage
+from marketsift.workspace import stage, stage_as_table
 
 
 def hot_key(chance):
@@ -67,6 +67,13 @@ def test_running_totals(spark, task_rows):
     assert Counter(result.collect()) == Counter((*row, running[row[1]], so_far[row[0]]) for row in rows)
 
 
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    rows = spark.range(10, numPartitions=1)
+    for _ in range(4):
+        rows = stage_as_table(rows.join(rows, "id")).rows
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10_000
+
+
 def test_a_whole_table_is_numbered_in_slices(spark):
     staged = stage(spark.range(500).selectExpr("id", "id % 3 AS tier"))
     numbered = number_rows(staged, [F.desc("tier"), "id"], "place", task_rows=40)
