@@ -38,6 +38,9 @@ def first_amount(text: ColumnOrName) -> Column:
     return digits_price(F.regexp_extract(text, "[0-9][0-9.,]*", 0))
 
 
+RENT_READINGS = {"strict_price": strict_price, "digits_price": digits_price, "first_amount": first_amount}
+
+
 def pound_price(text: ColumnOrName) -> Column:
     """A price such as ``£1,045.17``; null if it does not parse."""
     return plain_decimal(without(text, ("£", ",")))

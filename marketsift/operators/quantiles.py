@@ -70,7 +70,7 @@ def box_statistics(rows: DataFrame, by: str, column: str, task_rows: int = SMALL
 
 
 def approximate_percentiles(
-    rows: DataFrame, by: str, column: str, percents: Sequence[int], rank_error: float = 1e-4
+    rows: DataFrame, by: str, column: str, percents: Sequence[int], rank_error: float = 5e-4
 ) -> DataFrame:
     """Per group and ``pct``, the ``count`` of values and a ``value`` of nearly that rank, in one pass."""
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))

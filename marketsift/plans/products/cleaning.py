@@ -63,9 +63,13 @@ def with_euro_price(offers: DataFrame) -> DataFrame:
     return offers.withColumn("price_eur", in_euros(plain_decimal("price_text"), "currency"))
 
 
-def with_unit_price(offers: DataFrame) -> DataFrame:
-    """Add ``price_eur``, ``weight_kg`` and their ratio ``eur_per_kg``, null without both or at weight 0."""
-    weighed = with_euro_price(offers).withColumn("weight_kg", pack_weight("format_text"))
+def with_unit_price(offers: DataFrame, weigh_by_unit: bool = False) -> DataFrame:
+    """Add ``price_eur``, ``weight_kg`` and their ratio ``eur_per_kg``, null without both or at weight 0.
+
+    With ``weigh_by_unit``, grams are told from kilograms by the weight's own unit, not by the whole text.
+    """
+    weigh = pack_weight_by_unit if weigh_by_unit else pack_weight
+    weighed = with_euro_price(offers).withColumn("weight_kg", weigh("format_text"))
     return weighed.withColumn("eur_per_kg", F.try_divide("price_eur", "weight_kg"))
 
 
@@ -100,9 +104,9 @@ def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination
     return store.read("current_offers", current.schema)
 
 
-def normalize_product_offers(spark: SparkSession, data_dir: Source) -> DataFrame:
+def normalize_product_offers(spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False) -> DataFrame:
     """Each offer's raw price and format beside its euro price, pack weight and euros per kilogram."""
-    return with_unit_price(read_table(spark, data_dir, "raw_products")).selectExpr(
+    return with_unit_price(read_table(spark, data_dir, "raw_products"), weigh_by_unit).selectExpr(
         "offer_id", "shop", "price_text", "format_text", "price_eur", "weight_kg", "eur_per_kg"
     )
 

@@ -18,13 +18,16 @@ from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_table
 
 
-def compare_markets(spark: SparkSession, data_dir: Source, out: Destination = None, dedupe: bool = False) -> DataFrame:
+def compare_markets(
+    spark: SparkSession, data_dir: Source, out: Destination = None, dedupe: bool = False, weigh_by_unit: bool = False
+) -> DataFrame:
     """Put euro and peso offers on one footing, profile them and rank brands by mean euros per kilogram.
 
     Every offer counts unless ``dedupe`` keeps only the latest per shop and SKU.
     """
     raw = read_table(spark, data_dir, "raw_products")
-    offers = with_unit_price(current_offers(raw) if dedupe else raw).withColumn("rating", plain_decimal("rating_text"))
+    priced = with_unit_price(current_offers(raw) if dedupe else raw, weigh_by_unit)
+    offers = priced.withColumn("rating", plain_decimal("rating_text"))
     open_store(spark, out).publish(
         {
             "reports/offers_per_shop": offers.groupBy("shop").agg(F.expr("count(*) AS offers")),

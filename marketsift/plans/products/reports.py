@@ -92,13 +92,13 @@ def approx_shop_price_percentiles(spark: SparkSession, data_dir: Source) -> Data
     return estimates.selectExpr("shop", "pct", "count AS offers", "value AS approx_price_eur")
 
 
-def shop_unit_prices_from_pages(spark: SparkSession, data_dir: Source) -> DataFrame:
+def shop_unit_prices_from_pages(spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False) -> DataFrame:
     """From stored shop pages to mean euros per kilogram by shop and brand, at each product's latest offer."""
     offers = shops.offers(shops.parse_pages(read_pages(spark, data_dir))).drop("rating_text", "reviews_text")
     latest = latest_per_key(identified(offers), ["shop", "sku"], ["captured_at", "page_id", "card_pos"])
     priced = "price_eur > 0 AND weight_kg > 0"
     return (
-        with_unit_price(latest)
+        with_unit_price(latest, weigh_by_unit)
         .groupBy("shop", "brand")
         .agg(
             F.expr("count(*) AS products"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import joined_count
-from marketsift.functions.prices import digits_price, first_amount, strict_price
+from marketsift.functions.prices import RENT_READINGS, digits_price
 from marketsift.functions.text import or_default, strip
 from marketsift.operators.cleaning import drop_blank
 from marketsift.sites.listing import NO_ADDRESS, NO_DESCRIPTION, ROOMS
@@ -57,11 +57,6 @@ def load_rental_ads(
 
 def rent_price_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each rent text read in three ways. They disagree where a badge or another unit spoils the price."""
-    readings = read_table(spark, data_dir, "rental_ads").select(
-        "ad_id",
-        "price_text",
-        strict_price("price_text").alias("strict_price"),
-        digits_price("price_text").alias("digits_price"),
-        first_amount("price_text").alias("first_amount"),
-    )
+    prices = [read("price_text").alias(name) for name, read in RENT_READINGS.items()]
+    readings = read_table(spark, data_dir, "rental_ads").select("ad_id", "price_text", *prices)
     return readings.withColumn("agree", F.expr("strict_price = digits_price AND digits_price = first_amount"))

@@ -1,4 +1,8 @@
-"""Mean rent by city, rooms and amenity."""
+"""Mean rent by city, rooms and amenity.
+
+Reports on raw adverts take a ``reading`` of the price text. The default joins all its digits, which
+pushes a rent with a discount badge out of the plausible band; ``first_amount`` keeps it.
+"""
 
 import logging
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.links import canonical_link
 from marketsift.functions.numbers import above
-from marketsift.functions.prices import digits_price
+from marketsift.functions.prices import RENT_READINGS
 from marketsift.functions.text import first_label, joined, keyword_flags, or_default
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.reports import price_by, price_by_each
@@ -43,8 +47,8 @@ def is_monthly_rent() -> Column:
     return F.col("price").between(*RENT_BAND)
 
 
-def _monthly_rents(ads: DataFrame) -> DataFrame:
-    return derive_once(ads, "price", digits_price("price_text")).where(is_monthly_rent())
+def _monthly_rents(ads: DataFrame, reading: str) -> DataFrame:
+    return derive_once(ads, "price", RENT_READINGS[reading]("price_text")).where(is_monthly_rent())
 
 
 def consolidated_rent_report(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -56,19 +60,19 @@ def consolidated_rent_report(spark: SparkSession, data_dir: Source) -> DataFrame
     return price_by(rents.withColumns(keys), *keys)
 
 
-def rent_by_feature(spark: SparkSession, data_dir: Source) -> DataFrame:
+def rent_by_feature(spark: SparkSession, data_dir: Source, reading: str = "digits_price") -> DataFrame:
     """Mean rent by number of bedrooms, of bathrooms and of parking spaces."""
     ads = read_table(spark, data_dir, "rental_ads")
     if count := ads.count():
         log.info("read %d adverts", count)
     else:
         log.warning("there are no adverts to report on")
-    return price_by_each(_monthly_rents(ads).select("price", *room_counts()), ROOMS, "feature", "amount")
+    return price_by_each(_monthly_rents(ads, reading).select("price", *room_counts()), ROOMS, "feature", "amount")
 
 
-def rent_by_city_and_feature(spark: SparkSession, data_dir: Source) -> DataFrame:
+def rent_by_city_and_feature(spark: SparkSession, data_dir: Source, reading: str = "digits_price") -> DataFrame:
     """Mean rent per city: overall, under the feature ``all``, and by bedrooms, bathrooms and parking."""
-    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads")).select(
+    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading).select(
         first_label("address", CITIES_AS_WRITTEN, OTHER_CITY).alias("city"),
         "price",
         F.expr("int(NULL) AS `all`"),
@@ -77,9 +81,9 @@ def rent_by_city_and_feature(spark: SparkSession, data_dir: Source) -> DataFrame
     return price_by_each(rents, ["all", *ROOMS], "feature", "amount", within=["city"])
 
 
-def amenity_rent_impact(spark: SparkSession, data_dir: Source) -> DataFrame:
+def amenity_rent_impact(spark: SparkSession, data_dir: Source, reading: str = "digits_price") -> DataFrame:
     """Mean rent with and without a gym, barbecue areas, a laundry and green areas, going by advert text."""
-    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"))
+    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading)
     flags = keyword_flags("description", DESCRIPTION_KEYWORDS)
     for amenity, in_title in keyword_flags("title", TITLE_KEYWORDS).items():
         flags[amenity] = F.greatest(flags[amenity], in_title)
