@@ -19,23 +19,21 @@ def extract_classified_listings(spark: SparkSession, data_dir: Source) -> DataFr
     return classifieds.listings(read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages"))
 
 
-def extract_aggregator_listings(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def extract_aggregator_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The aggregator's listings, with decoded links and the amenities that their detail pages mention.
 
-    They replace ``aggregator_listings``. Pages without cards, often block pages, draw a warning.
+    Pages without cards, often block pages, draw a warning. They are counted as the cards are checkpointed.
     """
-    store = open_store(spark, out)
     pages = Tally(
         aggregator.parse_pages(read_pages(spark, data_dir)),
         empty=F.expr("count_if(size(cards) = 0)"),
         example=F.expr("min(if(size(cards) = 0, page_id, NULL))"),
     )
     listings = aggregator.listings(pages.rows, read_pages(spark, data_dir, "detail_pages"))
-    store.replace("aggregator_listings", listings)
     figures = pages.figures()
     if figures["empty"]:
         log.warning("%(empty)d of %(count)d aggregator pages have no cards, such as page %(example)d", figures)
-    return store.read("aggregator_listings", listings.schema)
+    return listings
 
 
 def extract_portal_listings(spark: SparkSession, data_dir: Source) -> DataFrame:

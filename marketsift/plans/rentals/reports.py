@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketsift.functions.links import canonical_link
 from marketsift.functions.numbers import above
 from marketsift.functions.prices import RENT_READINGS
-from marketsift.functions.text import first_label, joined, keyword_flags, or_default
+from marketsift.functions.text import first_label, keyword_flags, or_default
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.reports import price_by, price_by_each
 from marketsift.plans.rentals.adverts import room_counts
@@ -97,18 +97,14 @@ def amenity_study(spark: SparkSession, data_dir: Source, out: Destination = None
     The adverts are appended to ``described_adverts``, and the report covers that whole collection.
     """
     store = open_store(spark, out)
-    adverts = classifieds.described_adverts(read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages"))
+    pages, details = read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages")
+    adverts = classifieds.described_adverts(pages, details, STUDY_KEYWORDS)
     store.append("described_adverts", adverts)
     rents = (
         store.read("described_adverts", adverts.schema)
         .where(is_monthly_rent())
-        .select(
-            first_label("address", CITIES_AS_WRITTEN).alias("city"),
-            "price",
-            F.lower(joined(" ", "title", "description")).alias("text"),
-        )
+        .withColumn("city", first_label("address", CITIES_AS_WRITTEN))
         .where("city IS NOT NULL")
-        .withColumns(keyword_flags("text", STUDY_KEYWORDS))
     )
     return price_by_each(rents, list(STUDY_KEYWORDS), "amenity", "present", within=["city"])
 

@@ -1,6 +1,7 @@
 """The listing snapshot: one row per advert across all sites, holding its latest validly priced record."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from marketsift.sites import aggregator, classifieds, portal
 from marketsift.sites.listing import MEASURES
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import Source, read_pages, read_table
-from marketsift.workspace import stage
+from marketsift.workspace import side_by_side, stage
 
 log = logging.getLogger(__name__)
 
@@ -88,11 +89,12 @@ def rental_snapshot_from_pages(spark: SparkSession, data_dir: Source, out: Desti
     before the snapshot is touched. If no site yields any, nothing is written or returned.
     """
     pages, details = read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages")
-    sources = {
-        classifieds.SITE: classifieds.listings(pages, details),
-        aggregator.SITE: aggregator.listings(aggregator.parse_pages(pages), details),
-        portal.SITE: portal.listings(pages, details),
+    extractions = {
+        classifieds.SITE: partial(classifieds.listings, pages, details),
+        aggregator.SITE: partial(aggregator.listings, aggregator.parse_pages(pages), details),
+        portal.SITE: partial(portal.listings, pages, details),
     }
+    sources = dict(zip(extractions, side_by_side(spark, extractions.values())))
     pooled = union_sources(listings.select(F.lit(site).alias("site"), "*") for site, listings in sources.items())
     records = stage(pooled, **{site: F.count_if(F.col("site") == site) for site in sources})
     for site in sources:

@@ -1,13 +1,14 @@
 """The classifieds site: cards show price and room icons, and the detail page holds a free description."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import count_or_zero, digits_before, joined_count
 from marketsift.functions.prices import digits_price, strict_price
-from marketsift.functions.text import is_filled, keyword_flags, or_default
+from marketsift.functions.text import Lexicon, is_filled, keyword_flags, or_default
 from marketsift.operators.cards import (
     Field,
     Layout,
@@ -87,22 +88,30 @@ def _typed_cards(pages: DataFrame, no_address: str) -> DataFrame:
     )
 
 
-def _descriptions(detail_pages: DataFrame) -> DataFrame:
-    """Every capture with its ``description``. A card may link to a page stored under another site."""
-    return page_fields(detail_pages, CAPTURE_COLUMNS, description=DESCRIPTION)
+def _with_mined_details(cards: DataFrame, detail_pages: DataFrame, lexicon: Lexicon, how: str, *keep: str) -> DataFrame:
+    """Add ``area_m2`` and the lexicon's flags, as found in each card's title, a space and its description.
 
-
-def _mined_descriptions(detail_pages: DataFrame) -> DataFrame:
-    """Per advert, what its description says of area and amenities. The text itself is never shuffled."""
-    captures = _descriptions(detail_pages).withColumn("text", F.lower("description"))
-    mined = captures.select(
+    A description is mined whole before the join, not once for every card that links to it. Its
+    opening travels with the findings, to catch a phrase that begins in the title and ends in it.
+    All sites' detail pages are searched, since a card may link to a page stored under another.
+    """
+    longest_phrase = max(map(len, chain(AREA_UNITS, *lexicon.values())))
+    flags = keyword_flags("text", lexicon)
+    captures = page_fields(detail_pages, CAPTURE_COLUMNS, description=DESCRIPTION)
+    findings = captures.withColumn("text", F.lower("description")).select(
         *CAPTURE_COLUMNS,
-        F.regexp_extract("text", rf"\A({'|'.join(AREA_UNITS)})", 1).alias("opening_unit"),
-        digits_before("text", AREA_UNITS).alias("described_area"),
-        *(flag.alias(name) for name, flag in keyword_flags("text", AMENITY_KEYWORDS).items()),
-        F.isnotnull("text").alias("described"),
+        *keep,
+        F.substring("text", 1, longest_phrase).alias("opening"),
+        digits_before("text", AREA_UNITS).alias("area_m2"),
+        *(flag.alias(name) for name, flag in flags.items()),
+    )
+    return (
+        attach_details(cards, latest_details(findings).where("opening IS NOT NULL"), how)
+        .withColumn("text", F.concat_ws(" ", F.lower("title"), "opening"))
+        .withColumn("area_m2", count_or_zero(F.coalesce(digits_before("text", AREA_UNITS), "area_m2")))
+        .withColumns({name: F.greatest(name, in_title) for name, in_title in flags.items()})
+        .drop("text", "opening")
     )
-    return latest_details(mined).where("described")
 
 
 def listings(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
@@ -110,22 +119,13 @@ def listings(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
 
     A card is dropped unless the latest capture of its advert has a description.
     """
-    cards = _typed_cards(pages, NO_LOCATION)
-    described = attach_details(cards, _mined_descriptions(detail_pages), "inner")
-    # The two are read as one text, so a title's last number may take the unit that opens the description.
-    title_area = digits_before(F.concat_ws(" ", "text", "opening_unit"), AREA_UNITS)
-    in_title = keyword_flags("text", AMENITY_KEYWORDS)
-    mined = {
-        "area_m2": count_or_zero(F.coalesce(title_area, "described_area")),
-        "parking": F.least("parking", F.lit(1)),
-        **{name: F.greatest(name, flag) for name, flag in in_title.items()},
-    }
-    return described.withColumn("text", F.lower("title")).withColumns(mined).selectExpr(*LISTING_COLUMNS)
-
-
-def described_adverts(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Every valid card with numeric price and rooms, and its advert's whole latest description."""
-    adverts = attach_details(_typed_cards(pages, NO_ADDRESS), latest_details(_descriptions(detail_pages)))
+    adverts = _with_mined_details(_typed_cards(pages, NO_LOCATION), detail_pages, AMENITY_KEYWORDS, "inner")
+    return adverts.withColumn("parking", F.expr("least(parking, 1)")).selectExpr(*LISTING_COLUMNS)
+
+
+def described_adverts(pages: DataFrame, detail_pages: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Every valid card with numeric price and rooms, its latest description, its area and the lexicon's flags."""
+    adverts = _with_mined_details(_typed_cards(pages, NO_ADDRESS), detail_pages, lexicon, "left", "description")
     return adverts.withColumn("description", or_default("description", NO_DESCRIPTION))
 
 

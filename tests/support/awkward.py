@@ -18,11 +18,11 @@ PLACES = [
     *("ÑUÑOA", "", None),
 ]
 COUNTS = ["2", " 1 ", "2+", "1 a 2", "-", "0", "2147483647", "2147483648", "", None]
-TITLES = ["Depto con GIMNASIO", 'Casa "sur", 45', "Quinchos\\y terraza\n80 mts", " Piso\xa0", "", "\u2003", None]
+TITLES = ["Depto con GIMNASIO", 'Casa "sur", 45', "Quinchos\\y terraza\n80 mts", " Piso PET\xa0", "", "\u2003", None]
 DESCRIPTIONS = [
-    "m2 útiles, luego 70 metros. Sin piscina.",
+    "m2 útiles, luego 70 metros. Sin piscina ni mascotas.",
     "ÁREAS VERDES, LAVANDERÍA y gym; 54,5\xa0m2",
-    "lavanderi\u0301a, no se aceptan mascotas, 99999999999 m2",
+    "Friendly, con lavanderi\u0301a y 99999999999 m2",
     "relleno " * 4000 + "quinchos y jardin con balcón",
     "",
     None,

@@ -12,7 +12,7 @@ from marketsift.operators.asof import first_event_after
 from marketsift.operators.cards import Field, page_fields
 from marketsift.operators.categories import Codebook
 from marketsift.operators.components import connected_components
-from marketsift.operators.merging import latest_per_key, lookup, union_sources
+from marketsift.operators.merging import latest_per_key, lookup, salted_lookup, union_sources
 from marketsift.operators.ordering import first_per_group, number_rows, running_total
 from marketsift.operators.paging import walk_links
 from marketsift.operators.quantiles import box_statistics, exact_percentiles
@@ -54,6 +54,18 @@ def test_lookup_splits_a_hot_key_although_the_table_was_just_grouped(spark, how)
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_lookup_spreads_hot_keys_without_adaptive_execution(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key", "id")
+    table = session.range(0, 3000, 2).selectExpr("id AS key", "-id AS detail")
+    joined = salted_lookup(rows, table, "key", how, hot_key_rows=20).select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in joined) == Counter(rows.join(table, "key", how).collect())
+    assert max(Counter(row[3] for row in joined if row.key == 0).values()) < 500
+
+
 @pytest.mark.parametrize("task_rows", [25, 300, 10_000], ids=["sliced", "small groups", "small table"])
 def test_running_totals(spark, task_rows):
     chance = random.Random(2)

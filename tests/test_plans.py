@@ -39,9 +39,9 @@ def test_seven_shops_share_one_scan(plan_of):
 
 
 @pytest.mark.parametrize("job", ["extract_classified_listings", "extract_portal_listings"])
-def test_each_page_table_is_parsed_once_and_never_broadcast(plan_of, job):
+def test_details_are_parsed_once_and_joined_to_checkpointed_cards(plan_of, job):
     plan = plan_of(job)
-    assert plan.count("MapInArrow") == 2 and "EqualTo(site," in plan
+    assert plan.count("MapInArrow") == 1 and "result_pages" not in plan
     assert not re.search("Broadcast|Cartesian", plan)
 
 
