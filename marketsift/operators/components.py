@@ -1,31 +1,21 @@
 """Connected components of an undirected graph."""
 
+import math
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from marketsift.operators import forests
 from marketsift.operators.merging import lookup
-from marketsift.sources.tables import small_table
-from marketsift.workspace import stage, stage_as_table
-
-# A graph measured to have no more edges than this is resolved in memory.
-SMALL_GRAPH_EDGES = 100_000
-
-
-def _by_union_find(edges: DataFrame) -> DataFrame:
-    parents = {}
+from marketsift.workspace import stage_as_table
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
+# Executors need not have this library installed.
+cloudpickle.register_pickle_by_value(forests)
 
-    for a, b in edges.collect():
-        low, high = sorted((root(a), root(b)))
-        parents[high] = low
-    schema = StructType([StructField(name, edges.schema["a"].dataType) for name in ("node", "component")])
-    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], schema)
+# How many edges a task contracts at a time.
+TASK_EDGES = 1_000_000
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -37,29 +27,37 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
     return lookup(links, least, "node", "inner")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.expr("min(other) < node AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+def _large_star(links: DataFrame) -> DataFrame:
+    greater = _with_least_neighbour(_both_ways(links)).where("other >= node")
+    return stage_as_table(greater.selectExpr("other AS node", "least AS other").distinct()).rows
 
 
-def _by_star_contraction(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014) until only stars remain."""
-    descending = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = stage_as_table(descending.distinct()).rows
-    while not _are_stars(links):
-        greater = _with_least_neighbour(_both_ways(links)).where("other > node")
-        links = stage_as_table(greater.selectExpr("other AS node", "least AS other").distinct()).rows
-        lesser = _with_least_neighbour(links).selectExpr("if(other = least, node, other) AS node", "least AS other")
-        links = stage_as_table(lesser.distinct()).rows
-    themselves = edges.selectExpr("stack(2, a, a, b, b) AS (node, other)")
-    return stage_as_table(links.union(themselves).groupBy("node").agg(F.expr("min(other) AS component"))).rows
+def _small_star(links: DataFrame) -> DataFrame:
+    lesser = _with_least_neighbour(links).selectExpr("if(other = least, node, other) AS node", "least AS other")
+    return stage_as_table(lesser.distinct()).rows
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """``(node, component)`` for edges ``(a, b)`` of any ordered type; a component is its least node.
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """``(node, component)`` for edges ``(a, b)``; a component is named by its least node.
 
-    A node without neighbours is given as an edge to itself.
+    Nodes are non-null values of an ordered type, or flat structs of them. A node without neighbours
+    is given as an edge to itself. Each task first contracts the edges that it holds, as a combiner
+    would. Large-star and small-star steps (Kiveris et al., SoCC 2014) then alternate until every node
+    with a lesser neighbour has no other.
     """
-    staged = stage(edges.select("a", "b"))
-    return _by_union_find(staged.rows) if staged.size <= small_graph_edges else _by_star_contraction(staged.rows)
+    staged = stage_as_table(edges.select("a", "b"))
+    dealt = staged.rows.coalesce(max(1, math.ceil(staged.size / task_edges)))
+    contracted = dealt.mapInArrow(partial(forests.contract, most_edges=task_edges), dealt.toDF("node", "other").schema)
+    links = stage_as_table(contracted).rows
+    while True:
+        neighbours = _both_ways(links).groupBy("node")
+        nodes = stage_as_table(
+            neighbours.agg(
+                F.expr("least(min(other), node) AS component"),
+                F.expr("min(other) < node AND max(nullif(other, node)) > min(other) AS unsettled"),
+            ),
+            unsettled=F.count_if("unsettled"),
+        )
+        if not nodes.figures["unsettled"]:
+            return nodes.rows.drop("unsettled")
+        links = _small_star(_large_star(links))

@@ -1,4 +1,4 @@
-"""Finding elements in one HTML page, the only per-row Python in the library.
+"""Finding elements in one HTML page, the only per-row Python of the page jobs.
 
 Spark's XPath functions need well-formed XML, which stored pages are not. Here comments and scripts
 hold no elements, omitted end tags are implied as in a browser, and an unclosed element ends with its
@@ -19,7 +19,7 @@ from urllib.parse import urljoin
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 # Splitting a page on this gives four pieces per tag: the text before it, the tag, and for an element that
 # holds nothing but text, its name and that text.
-_TOKEN = re.compile(
+TOKEN = re.compile(
     rf"""<(
         /[a-z0-9]++>                                                 # a plain end tag, the commonest case
       | ((?i:script|style|title|textarea))(?=[\s/>]){_ATTRIBUTES}>?  # opens text that holds no elements
@@ -29,8 +29,8 @@ _TOKEN = re.compile(
     )((?(2)(?:[^<]++|<(?!/(?i:\2)[\s/>]))*+))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _ORIGIN = re.compile(r"https?://[\w.:-]++(?![^/?#])")
@@ -49,7 +49,7 @@ _TESTS = {
 }
 
 # Element names from the HTML standard's parsing rules.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEAD = set("base head html link meta noscript script style title".split())
 _SECTIONS = """article aside blockquote center dd details dialog dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol pre section summary table ul""".split()
@@ -95,7 +95,7 @@ def _parse_selector(selector: str) -> Selector:
     return [[(child, tuple(tests)) for child, tests in steps] for steps in alternatives]
 
 
-def _decode(text: str) -> str:
+def decode(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
@@ -104,7 +104,7 @@ def _decode(text: str) -> str:
 
 def _decode_attribute(value: str) -> str:
     """Like text, except that ``?a=1&copy=2`` keeps its second parameter."""
-    return _ATTRIBUTE_ENTITY.sub(lambda m: _decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+    return _ATTRIBUTE_ENTITY.sub(lambda m: decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
 
 
 class CardReader:
@@ -137,7 +137,7 @@ class CardReader:
 
     def read(self, html: str, url: str | None) -> list[tuple]:
         """One tuple of field values per card. Without a card selector, the page is the only card."""
-        self._load(html if self._has_clue(html) or self._has_clue(_decode(html)) else "", url)
+        self._load(html if self._has_clue(html) or self._has_clue(decode(html)) else "", url)
         if self._card:
             cards = self._select(self._card)
             spans = [(card, self._ends[card]) for card in cards]
@@ -162,7 +162,7 @@ class CardReader:
 
     def _examine(self, token: str) -> tuple:
         """A tag's kind, its name's open elements, what it closes, the tests it passes and its attributes."""
-        tag = _TAG.fullmatch(token)
+        tag = TAG.fullmatch(token)
         name = tag[2].lower() if tag else None
         if not tag or (tag[1] and name in ("body", "html")):
             known = (_IGNORED, None, (), (), None)
@@ -170,7 +170,7 @@ class CardReader:
             known = (_END, self._open[name], (), (), None)
         else:
             attributes = {_NAME: name}
-            for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag[3]):
+            for key, double_quoted, single_quoted, bare in ATTRIBUTE.findall(tag[3]):
                 value = double_quoted or single_quoted or bare
                 attributes.setdefault(key.lower(), _decode_attribute(value) if "&" in value else value)
             passed = []
@@ -180,7 +180,7 @@ class CardReader:
                         break
                 else:
                     passed.append(matches)
-            kind = _EMPTY if name in _VOID else _SELF_CLOSED if tag[3].endswith("/") else _START
+            kind = _EMPTY if name in VOID else _SELF_CLOSED if tag[3].endswith("/") else _START
             known = (kind, self._open[name], self._implied.get(name, ()), passed, attributes)
         self._known[token] = known
         return known
@@ -191,7 +191,7 @@ class CardReader:
             self._known.clear()
         for matches in self._matches.values():
             matches.clear()
-        pieces = _TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html)
+        pieces = TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html)
         self._url, self._texts, self._tokens, self._code = url or "", pieces[0::4], pieces[1::4], set()
         known, examine = self._known.get, self._examine
         self._tags = [known(token) or examine(token) for token in self._tokens]
@@ -269,13 +269,13 @@ class CardReader:
         if "&" not in text:
             return text
         texts = self._texts
-        return "".join([texts[n] if n in self._code else _decode(texts[n]) for n in range(at + 1, end + 1)])
+        return "".join([texts[n] if n in self._code else decode(texts[n]) for n in range(at + 1, end + 1)])
 
     def _read_text(self, at: int, end: int) -> str:
         return self._read_exact_text(at, end).strip(self._white_space)
 
     def _read_visible_text(self, at: int, end: int) -> str:
-        visible = [_decode(self._texts[n]) for n in range(at + 1, end + 1) if n not in self._code]
+        visible = [decode(self._texts[n]) for n in range(at + 1, end + 1) if n not in self._code]
         return "".join(visible).strip(self._white_space)
 
     def _read_last_child_text(self, at: int, end: int) -> str:

@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path as Spark understands it, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     file_system, location = _locate(spark, path)
@@ -23,7 +29,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, failing if it exists."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.create(location, False)
+    stream.write(content)
+    stream.close()

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketsift.sources.files import create_marker, list_names
+from marketsift.sources.files import create_file, list_names
 from marketsift.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ class MergedTable:
             rows = self._combine(self._read(folded).unionByName(rows))
         (new_part,) = after - before
         rows.write.mode("overwrite").parquet(new_part)
-        create_marker(self._spark, f"{self._path}/merged/{batch}")
+        create_file(self._spark, f"{self._path}/merged/{batch}")
         self.batches.add(batch)
         log.info("merged batch %s into %s", batch, self._path)
 

@@ -87,13 +87,13 @@ def stage(rows: DataFrame, **aggregates: Column) -> Staged:
     return Staged(tally.rows.checkpoint(), tally.figures())
 
 
-def stage_as_table(rows: DataFrame) -> Staged:
+def stage_as_table(rows: DataFrame, **aggregates: Column) -> Staged:
     """Like ``stage``, for loops. The rows go to a Parquet table, whose true size Spark then knows.
 
     A checkpoint inherits the size estimate of its plan. Every join multiplies estimates, so in a loop
     the number doubles in length with each pass, until planning takes longer than the work.
     """
-    path, tally = fresh_folder(rows.sparkSession), Tally(rows)
+    path, tally = fresh_folder(rows.sparkSession), Tally(rows, **aggregates)
     tally.rows.write.parquet(path)
     return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), tally.figures())
 

@@ -155,8 +155,8 @@ def test_walks_end_at_gaps_loops_and_limits(spark, pages_per_row):
     assert sorted(walk_links(crawls, links, pages_per_row).collect()) == expected
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 10_000], ids=["stars", "union-find"])
-def test_connected_components(spark, small_graph_edges):
+@pytest.mark.parametrize("task_edges", [1, 10_000], ids=["many tasks", "one task"])
+def test_connected_components(spark, task_edges):
     chance = random.Random(5)
     chain = chance.sample(range(100, 140), 40)
     edges = [*zip(chain, chain[1:]), *((250, n) for n in range(200, 300)), (500, 500)]
@@ -164,7 +164,7 @@ def test_connected_components(spark, small_graph_edges):
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), small_graph_edges)
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), task_edges)
     assert sorted(found.collect()) == sorted((node, min(group)) for node, group in groups.items())
 
 

@@ -46,15 +46,15 @@ def deliver(source, target, tables, *parts):
 @contextmanager
 def crash(monkeypatch, recorded):
     """Make a merge fail when its rows are written, just before or just after it is recorded."""
-    create_marker = merged_table.create_marker
+    create_file = merged_table.create_file
 
     def fail(*arguments):
         if recorded:
-            create_marker(*arguments)
+            create_file(*arguments)
         raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises((RuntimeError, StreamingQueryException), match="made-up crash"):
-        patch.setattr(merged_table, "create_marker", fail)
+        patch.setattr(merged_table, "create_file", fail)
         yield
 
 
