@@ -1,0 +1,98 @@
+"""Anchors: short strings that stand for the windows around them (minimizers; Roberts et al., 2004).
+
+A window is any ``length`` consecutive bytes, and its anchor is the substring with the least hash among
+those of about a third of that length. Equal windows have the same anchor at the same place, and
+neighbouring windows mostly share theirs.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import xxhash
+
+from marketsift.llm.tasks import changes
+
+_CHUNK_WINDOWS = 1 << 16
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+# The two odd multipliers of the SplitMix64 generator's output function.
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+# So many neighbouring windows share a context, which is all but so many bytes of each, less one.
+_BAND = 8
+
+
+class Runs(NamedTuple):
+    """Stretches of consecutive ``windows`` from ``start`` in a ``text``, with their ``anchor`` at so many ``places``."""
+
+    text: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
+    places: np.ndarray
+
+
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every position on."""
+    step = 8 if width >= 8 else 1
+    mixed = np.ndarray(len(data) - step + 1, f"<u{step}", data, strides=(1,)).astype(np.uint64)
+    mixed *= _MULTIPLIERS[0]
+    mixed ^= mixed >> np.uint64(32)
+    hashes = np.zeros(len(data) - width + 1, np.uint64)
+    for ahead in (*range(0, width - step, step), width - step):
+        hashes += mixed[ahead : ahead + len(hashes)]
+        hashes *= _MULTIPLIERS[1]
+    return hashes
+
+
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each window's anchor, the leftmost if tied, and the hash at every position."""
+    width = max(1, length // 3 - 1)
+    hashes = _hashes(data, width)
+    least = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+    covered, choices = 1, length - width + 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & _LOW_HALF).view(np.int64), hashes
+
+
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[Runs]:
+    """Cover all windows of the texts between ``offsets`` with runs, in bounded memory however long a text is."""
+    edges = np.concatenate([offsets, offsets[1:] - length + 1])
+    for low in range(0, len(data) - length + 1, _CHUNK_WINDOWS):
+        places, hashes = _anchors(data[low : low + _CHUNK_WINDOWS + length - 1], length)
+        opens = changes(places)
+        opens[edges[(edges >= low) & (edges < low + len(opens))] - low] = True
+        starts = np.flatnonzero(opens)
+        windows = np.diff(starts, append=len(opens))
+        texts = np.searchsorted(offsets, starts + low, "right") - 1
+        inside = starts + low + length <= offsets[texts + 1]
+        if inside.any():
+            starts, windows, texts = starts[inside], windows[inside], texts[inside]
+            anchors = hashes[places[starts]].view(np.int64)
+            # In periodic text the same anchor follows itself.
+            firsts = np.flatnonzero(changes(anchors) | changes(texts))
+            yield Runs(
+                texts[firsts],
+                (starts + low - offsets[texts])[firsts],
+                np.add.reduceat(windows, firsts),
+                anchors[firsts],
+                np.diff(firsts, append=len(starts)),
+            )
+
+
+def context_runs(passage: bytes, length: int) -> Iterator[tuple[int, int, int]]:
+    """Cover a passage's windows with ``(start, stop, hash)`` of byte ranges, by nearly all of each window.
+
+    Windows whose anchor lies within the same band of offsets have most of their bytes in common. Equal
+    windows get the same hash of those bytes, and windows that share only the anchor do not.
+    """
+    band = min(_BAND, length)
+    places, _ = _anchors(np.frombuffer(passage, np.uint8), length)
+    windows = np.arange(len(places))
+    contexts = windows + (places - windows) % band
+    starts = np.flatnonzero(changes(contexts))
+    stops = np.append(starts[1:], len(places)) + length - 1
+    for start, stop, at in zip(starts.tolist(), stops.tolist(), contexts[starts].tolist()):
+        yield start, stop, xxhash.xxh3_64_intdigest(passage[at : at + length - band + 1]) >> 1

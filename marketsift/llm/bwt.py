@@ -1,0 +1,97 @@
+"""Burrows-Wheeler transforms of shards, and their merge by interleave refinement.
+
+The merge follows Holt and McMillan (Bioinformatics, 2014) and takes common prefixes from the pass in
+which two rows part, as Egidi and Manzini do (SPIRE 2017). A pass here doubles the depth instead of adding
+one symbol to it, so a depth of 100 takes six passes.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from marketsift.llm.tasks import changes, offsets_of
+
+# A symbol is a byte plus one, which leaves 0 for the end of a shard.
+_SYMBOL_BITS = 9
+
+# Two ranks and a position must fit one 64-bit sort key.
+MAX_SHARD_BYTES = (1 << 21) - 2
+
+
+class Transform(NamedTuple):
+    """A shard's suffixes in order: the symbol ``before`` each, which is the transform, and where it ``starts``."""
+
+    before: np.ndarray
+    starts: np.ndarray
+
+
+class Merge(NamedTuple):
+    """The ``rows`` of several transforms, numbered end to end, in their joint order.
+
+    ``common`` is the greatest depth of any pass to which a row's suffix equals the one before it.
+    """
+
+    rows: np.ndarray
+    common: np.ndarray
+
+
+def transform(shard: bytes) -> Transform:
+    """Sort one shard's suffixes, the empty one included, by doubling the prefixes of those that are still tied."""
+    if len(shard) > MAX_SHARD_BYTES:
+        raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes")
+    size = len(shard) + 1
+    bits = size.bit_length()
+    depth = (63 - bits) // _SYMBOL_BITS
+    symbols = np.zeros(size + depth, np.uint16)
+    symbols[: size - 1] = np.frombuffer(shard, np.uint8) + np.uint16(1)
+    keys = np.zeros(size, np.int64)
+    for ahead in range(depth):
+        keys <<= _SYMBOL_BITS
+        keys |= symbols[ahead : ahead + size]
+
+    rows = tied = np.arange(size)
+    ranks = np.empty(size, np.int64)
+    while len(rows):
+        packed = np.sort(keys << bits | tied)
+        tied, opens = packed & ((1 << bits) - 1), changes(packed >> bits)
+        ranks[tied] = groups = np.maximum.accumulate(rows * opens)
+        still = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        rows, tied = rows.take(still), tied.take(still)
+        keys = groups.take(still) << bits | ranks.take(tied + depth)
+        depth *= 2
+    starts = np.empty(size, np.int64)
+    starts[ranks] = np.arange(size)
+    return Transform(symbols.take(starts - 1), starts)
+
+
+def merge(transforms: Sequence[np.ndarray], depth: int) -> Merge:
+    """Interleave the rows of several transforms by the first ``depth`` symbols of their suffixes.
+
+    Only the transforms are read, not the texts. Each gives its rows' first symbols and, for every row, the
+    row of the suffix one symbol on. The interleave starts as one block per first symbol. A pass orders
+    each block by the blocks that its suffixes run on into, and splits it where those differ. A shard's own
+    rows are in that order already, so the stable sort does no more than merge one sorted run per shard.
+    """
+    offsets = offsets_of([len(before) for before in transforms])[:-1]
+    next_rows = np.concatenate([np.argsort(before, kind="stable") + at for before, at in zip(transforms, offsets)])
+    symbols = np.concatenate(transforms).take(next_rows).astype(np.int64) + len(transforms)
+    # Each shard ends in a symbol of its own, so no common prefix runs past an end.
+    symbols[offsets] = np.arange(len(transforms))
+    alphabet = (1 << _SYMBOL_BITS) + len(transforms)
+
+    rows = np.argsort(symbols, kind="stable")
+    common = (~changes(symbols.take(rows))).astype(np.int32)
+    blocks, onward, reached = symbols, next_rows, 1
+    for digit in f"{depth:b}"[1:]:
+        keys = blocks * (len(rows) + alphabet) + blocks.take(onward)
+        onward, reached = onward.take(onward), 2 * reached
+        if digit == "1":
+            keys = keys * alphabet + symbols.take(onward)
+            onward, reached = next_rows.take(onward), reached + 1
+        rows = np.argsort(keys, kind="stable")
+        opens = changes(keys.take(rows))
+        np.copyto(common, reached, where=~opens)
+        blocks = np.empty_like(keys)
+        blocks[rows] = np.cumsum(opens)
+    return Merge(rows, common)

@@ -1,0 +1,131 @@
+"""Each corpus operator applied to a whole table of a data folder, with results that can be checked at a glance.
+
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id, embedding) and
+``pages`` (page_id, url, html).
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.llm import mixing, neighbours, packing, quality, simhash, token_files, warc
+from marketsift.llm.frames import word_count
+from marketsift.llm.line_dedup import delete_repeated_lines
+from marketsift.llm.main_text import extract_main_text, learn_weights
+from marketsift.llm.substring_dedup import remove_repeated_substrings
+from marketsift.llm.tokenizing import Encoding, id_count, tokenize, tokenizer_file
+from marketsift.operators.ordering import number_rows
+from marketsift.sources.store import open_store
+from marketsift.sources.tables import Source
+from marketsift.workspace import fresh_folder, stage_as_table
+
+# What ``archived_pages`` returns, as DuckDB SQL over a view of the pages.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+originals AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END
+        AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM originals
+"""
+
+
+def read_corpus(spark: SparkSession, data_dir: Source, name: str = "documents") -> DataFrame:
+    """A table of the data folder, with the columns that it has."""
+    return open_store(spark, data_dir).read(name)
+
+
+def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal out a table that has too few file splits to occupy the cluster. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def alternating_rates(sizes: DataFrame) -> DataFrame:
+    """Rates for sources that weigh 1, 2, 3, 1, ... by name, null last, and are taken three times at most."""
+    numbered = number_rows(stage_as_table(sizes), [F.asc_nulls_last("source")], "place", start=0)
+    return mixing.repetition_rates(numbered.withColumn("weight", F.expr("place % 3 + 1")), budget=1.0, max_rate=3.0)
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 word-level ids, with a checksum of its ids."""
+    pieces = packing.cut_pieces(tokenize(docs, Encoding(tokenizer_file("word_bpe_49k.json"))))
+    return packing.pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+
+
+def source_mix(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """How many words of each document a mix at ``alternating_rates`` takes, beside its source's size and target."""
+    sized = stage_as_table(spread(read_corpus(spark, data_dir)).select("doc_id", "source", word_count().alias("size")))
+    rates = alternating_rates(mixing.source_sizes(sized.rows, F.col("size")))
+    rated = mixing.with_rates(sized.rows, rates)
+    mix = mixing.repeat_documents(rated, rates).drop("copy").withColumn("copies", F.lit(1))
+    taken = mix.union(rated.withColumn("copies", F.lit(0))).groupBy("doc_id", "size", "source_size", "target", "source")
+    return taken.agg(F.sum("copies").alias("copies")).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The five nearest others, among all vectors, of every vector whose id is divisible by 50."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def near_duplicates(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Each document's SimHash over three-word shingles, and its group under links of at most three bits."""
+    return simhash.near_duplicate_groups(spread(read_corpus(spark, data_dir)), shingle_words=3, max_distance=3)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Each document's quality measures, whether it is kept, and the signals on which it is an outlier."""
+    verdicts = quality.judge_quality(spread(read_corpus(spark, data_dir)))
+    return verdicts.withColumn("outside", F.concat_ws(",", "outside"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The main text of every page, with weights learnt from the labelled pages among them."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = extract_main_text(spread(pages, "page_id"), learn_weights(pages))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Every text without the runs of three lines or 200 characters that occurred earlier."""
+    cleaned = delete_repeated_lines(spread(read_corpus(spark, data_dir)))
+    return cleaned.selectExpr("doc_id", "text", "bigint(length(text)) AS n_chars", "n_removed_lines")
+
+
+def packed_pieces(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    return packing_plan(spread(read_corpus(spark, data_dir)))
+
+
+def archived_pages(spark: SparkSession, data_dir: Source, out: str | None = None) -> DataFrame:
+    """Archive every page, repeated payloads once, and report each record as it is read back."""
+    folder = out or fresh_folder(spark)
+    warc.write_warc(warc.page_records(read_corpus(spark, data_dir, "pages")), folder)
+    readings = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    return warc.read_archived_pages(spark, folder, **readings).select("page_id", *readings, "record_type", "refers_to")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: Source, out: str | None = None) -> DataFrame:
+    """Write the byte-level ids of all documents, and report each one's place, length and checksum as read back."""
+    folder = out or fresh_folder(spark)
+    token_files.write_token_files(read_corpus(spark, data_dir), folder, Encoding(tokenizer_file("byte_bpe_50k.json")))
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", id_count().alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """How much of each text lies in strings of 100 bytes that occurred earlier, and a digest of the rest."""
+    cut = remove_repeated_substrings(spread(read_corpus(spark, data_dir)), length=100)
+    measured = cut.selectExpr("*", "aggregate(removed, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed")
+    return measured.selectExpr(
+        "doc_id",
+        "length(kept) + n_removed AS n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

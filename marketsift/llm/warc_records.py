@@ -1,0 +1,123 @@
+"""The records of one WARC file (ISO 28500), plain or gzipped."""
+
+import gzip
+import io
+import re
+import struct
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
+from urllib.parse import quote
+
+_BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*chunked", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+
+# A gzip header whose extra field "sl" holds the member's length and that of its content, as the standard
+# suggests, so that a reader can step over a record without inflating it.
+_MEMBER = struct.Struct("<4s6s6sII")
+_MEMBER_START, _NO_TIME, _SKIP_LENGTHS = b"\x1f\x8b\x08\x04", b"\0\0\0\0\0\xff", b"\x0c\0sl\x08\0"
+_MEMBER_END = struct.Struct("<II")
+_HEAD_STEP = 512
+
+# A record's named fields, by lower-case name, and a function that reads its block until the next is asked for.
+Record = tuple[dict[str, str], Callable[[], bytes]]
+
+
+def encode_record(fields: Iterable[tuple[str, str]], block: bytes) -> bytes:
+    """One record. Control characters are percent-encoded, so that no value can forge a field."""
+    lines = [_CONTROL.sub(lambda found: quote(found[0]), f"{name}: {value}") for name, value in fields]
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
+
+
+def gzip_member(record: bytes) -> bytes:
+    """A record as a gzip member of its own, with skip lengths."""
+    deflated = zlib.compress(record, 4, -zlib.MAX_WBITS)
+    size = _MEMBER.size + len(deflated) + _MEMBER_END.size
+    start = _MEMBER.pack(_MEMBER_START, _NO_TIME, _SKIP_LENGTHS, size, len(record))
+    return start + deflated + _MEMBER_END.pack(zlib.crc32(record), len(record))
+
+
+def _parse_head(head: bytes) -> dict[str, str]:
+    version, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).strip("\r\n").split("\n")
+    fields = {}
+    for name, _, value in (line.partition(":") for line in lines):
+        name, value = name.lower(), value.strip(" \t\r")
+        fields[name] = f"{fields[name]}, {value}" if name in fields else value
+    if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
+        raise ValueError(f"not a WARC record: {head[:60]!r}")
+    return fields
+
+
+def _whole(block: bytes, fields: dict[str, str]) -> bytes:
+    if len(block) < int(fields["content-length"]):
+        raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
+    return block
+
+
+def _member_record(file: BinaryIO, end: int) -> Record:
+    """Inflate no more of the member that starts here than its fields."""
+    inflater, content = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
+    while _BLANK_LINE not in content and (more := file.read(min(_HEAD_STEP, end - file.tell()))):
+        content += inflater.decompress(more)
+    head, _, begun = content.partition(_BLANK_LINE)
+    fields = _parse_head(head)
+
+    def block() -> bytes:
+        rest = inflater.decompress(file.read(end - file.tell()))
+        return _whole((begun + rest)[: int(fields["content-length"])], fields)
+
+    return fields, block
+
+
+def _stream_records(stream: BinaryIO) -> Iterator[Record]:
+    lines = []
+    for line in iter(stream.readline, b""):
+        if line.strip(b"\r\n"):
+            lines.append(line)
+        elif lines:
+            fields, lines = _parse_head(b"".join(lines)), []
+            end = stream.tell() + int(fields["content-length"])
+            yield fields, lambda: _whole(stream.read(end - stream.tell()), fields)
+            stream.seek(end)
+    if lines:
+        raise ValueError(f"the last record is cut off: {lines[0][:60]!r}")
+
+
+def scan_records(file: io.BufferedReader) -> Iterator[Record]:
+    """Each record's fields. Its block is only decoded if asked for.
+
+    Plain files and gzip members with skip lengths are stepped over. Other gzip data has to be inflated
+    to find the next record, but an unwanted block is then neither kept nor parsed.
+    """
+    at = 0
+    while start := file.read(_MEMBER.size):
+        file.seek(at)
+        magic, _, extra, size, _ = _MEMBER.unpack(start.ljust(_MEMBER.size))
+        if (magic, extra) != (_MEMBER_START, _SKIP_LENGTHS) or size <= _MEMBER.size:
+            yield from _stream_records(gzip.GzipFile(fileobj=file, mode="rb") if magic[:2] == b"\x1f\x8b" else file)
+            return
+        at += size
+        yield _member_record(file, at)
+        file.seek(at)
+
+
+def split_http(block: bytes) -> tuple[str, bytes]:
+    """The header lines of an HTTP message, and its payload without any chunked framing."""
+    head, *rest = _HTTP_HEAD_END.split(block, maxsplit=1)
+    body = b"".join(rest)
+    return head.decode("latin-1"), _dechunked(body) if _CHUNKED.search(head) else body
+
+
+def _dechunked(body: bytes) -> bytes:
+    """Some crawlers join the chunks and keep the header, so a body that does not parse is left as it is."""
+    chunks, at = [], 0
+    while found := _CHUNK_SIZE.match(body, at):
+        if not (size := int(found[1], 16)):
+            return b"".join(chunks)
+        at = min(found.end() + size, len(body))
+        chunks.append(body[found.end() : at])
+    return body

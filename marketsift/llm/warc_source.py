@@ -1,0 +1,228 @@
+"""The ``warc`` format, as a Python data source. ``marketsift.llm.warc`` has the functions to use it through."""
+
+import heapq
+import io
+import math
+import operator
+import uuid
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import chain
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import datasource
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from marketsift.llm.warc_records import encode_record, gzip_member, scan_records, split_http
+
+# The columns that are named fields of a record.
+FIELDS = {
+    "record_type": "WARC-Type",
+    "record_id": "WARC-Record-ID",
+    "date": "WARC-Date",
+    "target_uri": "WARC-Target-URI",
+    "content_type": "Content-Type",
+    "payload_digest": "WARC-Payload-Digest",
+    "refers_to": "WARC-Refers-To",
+}
+_HEADER_COLUMNS = {"file": pa.string(), **dict.fromkeys(FIELDS, pa.string()), "content_length": pa.int64()}
+SCHEMA = pa.schema(
+    {
+        **_HEADER_COLUMNS,
+        "other_fields": pa.map_(pa.string(), pa.string()),
+        "http_headers": pa.string(),
+        "payload": pa.binary(),
+    }
+)
+
+PARTITION_BYTES = 128 << 20
+FILE_BYTES = 256 << 20
+
+_BATCH_BYTES = 8 << 20
+_ROW_BYTES = 2048
+_BUFFER_BYTES = 1 << 18
+_COMPARISONS = {
+    datasource.EqualTo: operator.eq,
+    datasource.GreaterThan: operator.gt,
+    datasource.GreaterThanOrEqual: operator.ge,
+    datasource.LessThan: operator.lt,
+    datasource.LessThanOrEqual: operator.le,
+    datasource.StringStartsWith: str.startswith,
+    datasource.StringEndsWith: str.endswith,
+    datasource.StringContains: operator.contains,
+}
+_PUSHED = (*_COMPARISONS, datasource.In, datasource.EqualNullSafe, datasource.IsNull, datasource.IsNotNull)
+
+
+def warc_date() -> str:
+    """The present time as a record's date."""
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def _is_on_header(condition: datasource.Filter) -> bool:
+    if isinstance(condition, datasource.Not):
+        return _is_on_header(condition.child)
+    return isinstance(condition, _PUSHED) and condition.attribute[0] in _HEADER_COLUMNS
+
+
+def _holds(condition: datasource.Filter, row: dict) -> bool | None:
+    """As in SQL, a comparison with null is neither true nor false."""
+    if isinstance(condition, datasource.Not):
+        holds = _holds(condition.child, row)
+        return None if holds is None else not holds
+    value = row[condition.attribute[0]]
+    if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
+        return (value is None) == isinstance(condition, datasource.IsNull)
+    if isinstance(condition, datasource.EqualNullSafe):
+        return value == condition.value
+    if value is None or condition.value is None:
+        return None
+    if isinstance(condition, datasource.In):
+        return value in condition.value or (None if None in condition.value else False)
+    return _COMPARISONS[type(condition)](value, condition.value)
+
+
+@dataclass
+class _Files(datasource.InputPartition, datasource.WriterCommitMessage):
+    paths: list[str]
+
+
+class WarcReader(datasource.DataSourceReader):
+    """Plans partitions of whole files, and tests pushed conditions on a record's fields before touching its block."""
+
+    def __init__(self, options: dict[str, str]):
+        self._uri = options["path"]
+        self._payloads = options.get("payloads", "true").lower() == "true"
+        self._partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
+        self._min_partitions = int(options.get("min_partitions", 1))
+        self._conditions = []
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        self._conditions = [condition for condition in filters if _is_on_header(condition)]
+        return [condition for condition in filters if not _is_on_header(condition)]
+
+    def partitions(self) -> list[_Files]:
+        """Each file, largest first, goes to the partition that has least so far."""
+        file_system, root = FileSystem.from_uri(self._uri)
+        files = [file_system.get_file_info(root)]
+        if not files[0].is_file:
+            files = [
+                file
+                for file in file_system.get_file_info(FileSelector(root, recursive=True))
+                if file.is_file and file.path.endswith((".warc", ".warc.gz"))
+                if not any(part.startswith(("_", ".")) for part in file.path.removeprefix(root).split("/"))
+            ]
+        wanted = max(self._min_partitions, math.ceil(sum(file.size for file in files) / self._partition_bytes))
+        partitions = [_Files([]) for _ in range(max(1, min(wanted, len(files))))]
+        loads = [(0, number) for number in range(len(partitions))]
+        for file in sorted(files, key=lambda file: (-file.size, file.path)):
+            load, number = loads[0]
+            partitions[number].paths.append(file.path)
+            heapq.heapreplace(loads, (load + file.size, number))
+        return partitions
+
+    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in chain.from_iterable(map(self._rows, partition.paths)):
+            rows.append(row)
+            size += _ROW_BYTES + len(row.get("payload", b""))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+
+    def _rows(self, path: str) -> Iterator[dict]:
+        file_system, _ = FileSystem.from_uri(self._uri)
+        with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
+            try:
+                yield from filter(None, (self._row(path, *record) for record in scan_records(file)))
+            except (ValueError, EOFError, zlib.error) as error:
+                raise ValueError(f"{path} is damaged near byte {file.tell()}: {error}") from error
+
+    def _row(self, path: str, fields: dict[str, str], block: Callable[[], bytes]) -> dict | None:
+        others = dict(fields)
+        row = {column: others.pop(name.lower(), None) for column, name in FIELDS.items()}
+        row.update(file=path, content_length=int(others.pop("content-length")))
+        if not all(_holds(condition, row) for condition in self._conditions):
+            return None
+        row["other_fields"] = list(others.items())
+        if self._payloads and (row["content_type"] or "").lower().startswith("application/http"):
+            row["http_headers"], row["payload"] = split_http(block())
+        elif self._payloads:
+            row["payload"] = block()
+        return row
+
+
+class WarcWriter(datasource.DataSourceArrowWriter):
+    """Tasks write hidden files under names of their own. Only those of successful tasks are revealed, at the end."""
+
+    def __init__(self, options: dict[str, str]):
+        self._uri = options["path"]
+        self._gzip = options.get("compression", "gzip").lower() == "gzip"
+        self._file_bytes = int(options.get("file_bytes", FILE_BYTES))
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Files:
+        file_system, root = FileSystem.from_uri(self._uri)
+        slices = (batch[first : first + 256] for batch in iterator for first in range(0, len(batch), 256))
+        records, names = (self._encode(row) for rows in slices for row in rows.to_pylist()), []
+        for first in records:
+            names.append(f"part-{uuid.uuid4().hex}.warc" + ".gz" * self._gzip)
+            file_system.create_dir(root)
+            with file_system.open_output_stream(f"{root}/_{names[-1]}", None, _BUFFER_BYTES) as file:
+                size = file.write(self._encode(self._about(names[-1]))) + file.write(first)
+                while size < self._file_bytes and (record := next(records, None)):
+                    size += file.write(record)
+        return _Files(names)
+
+    def commit(self, messages: list[_Files]) -> None:
+        file_system, root = FileSystem.from_uri(self._uri)
+        file_system.create_dir(root)
+        for name in chain.from_iterable(message.paths for message in messages):
+            file_system.move(f"{root}/_{name}", f"{root}/{name}")
+
+    @staticmethod
+    def _about(name: str) -> dict:
+        return {
+            "record_type": "warcinfo",
+            "record_id": f"<{uuid.uuid4().urn}>",
+            "date": warc_date(),
+            "content_type": "application/warc-fields",
+            "other_fields": [("WARC-Filename", name)],
+            "payload": b"software: marketsift\r\nformat: WARC File Format 1.1\r\n",
+        }
+
+    def _encode(self, row: dict) -> bytes:
+        fields = [(name, row.get(column)) for column, name in FIELDS.items()] + (row.get("other_fields") or [])
+        block = row.get("payload") or b""
+        if row.get("http_headers") is not None:
+            block = f"{row['http_headers']}\r\n\r\n".encode("latin-1") + block
+        record = encode_record([(name, value) for name, value in fields if value is not None], block)
+        return gzip_member(record) if self._gzip else record
+
+
+class WarcDataSource(datasource.DataSource):
+    """One row per record. ``other_fields`` holds the fields without a column, and is read with lower-case names.
+
+    Reading takes the options ``payloads``, ``partition_bytes`` and ``min_partitions``. Writing appends, and takes
+    ``compression`` (gzip or none) and ``file_bytes``.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc"
+
+    def schema(self) -> StructType:
+        return from_arrow_schema(SCHEMA)
+
+    def reader(self, schema: StructType) -> WarcReader:
+        return WarcReader(self.options)
+
+    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are only ever appended to")
+        return WarcWriter(self.options)
