@@ -1,8 +1,8 @@
 """Finding elements in one HTML page, the only per-row Python of the page jobs.
 
-Spark's XPath functions need well-formed XML, which stored pages are not. Here comments and scripts
-hold no elements, omitted end tags are implied as in a browser, and an unclosed element ends with its
-parent or the page. Misnested formatting and stray table content are not rearranged.
+Spark's XPath functions need well-formed XML, which stored pages are not. Here comments, scripts and
+templates hold no elements, omitted and stray end tags are treated as in a browser, and an unclosed element
+ends with its parent or the page. Misnested formatting and stray table content are not rearranged.
 
 The module is sent to executors by value, so it imports nothing but the standard library.
 """
@@ -17,12 +17,13 @@ from itertools import accumulate
 from urllib.parse import urljoin
 
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_TEXT_ONLY = "script|style|title|textarea|iframe|noembed|noframes|xmp"
 # Splitting a page on this gives four pieces per tag: the text before it, the tag, and for an element that
 # holds nothing but text, its name and that text.
 TOKEN = re.compile(
     rf"""<(
         /[a-z0-9]++>                                                 # a plain end tag, the commonest case
-      | ((?i:script|style|title|textarea))(?=[\s/>]){_ATTRIBUTES}>?  # opens text that holds no elements
+      | ((?i:{_TEXT_ONLY}))(?=[\s/>]){_ATTRIBUTES}>?                 # opens text that holds no elements
       | /?[a-zA-Z]{_ATTRIBUTES}>?                                    # any other tag
       | !--(?:-?>|.*?(?:--!?>|\Z))                                   # a comment
       | [!?/][^>]*+>?                                                # a doctype or the like
@@ -31,6 +32,7 @@ TOKEN = re.compile(
 )
 TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TEMPLATE = re.compile(r"<(/?)template[\s/>]", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _ORIGIN = re.compile(r"https?://[\w.:-]++(?![^/?#])")
@@ -50,19 +52,22 @@ _TESTS = {
 
 # Element names from the HTML standard's parsing rules.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEAD = set("base head html link meta noscript script style title".split())
+_HEAD = set("base head html link meta noscript script style template title".split())
+_HEADINGS = "h1 h2 h3 h4 h5 h6".split()
 _SECTIONS = """article aside blockquote center dd details dialog dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol pre section summary table ul""".split()
+ENDS_PARAGRAPH = {"address", "div", "p", *_SECTIONS}
 # Omitted end tags: which start tags close which open elements, unless one of the third kind lies between.
 _IMPLIED_ENDS = (
     (["li"], ["li"], _SECTIONS),
     (["dd", "dt"], ["dd", "dt"], _SECTIONS),
-    (["address", "div", "p", *_SECTIONS], ["p"], ["button", "table"]),
+    (ENDS_PARAGRAPH, ["p"], ["button", "table"]),
     (["td", "th", "tr", "tbody", "tfoot", "thead"], ["td", "th"], ["table"]),
     (["tr", "tbody", "tfoot", "thead"], ["tr"], ["table"]),
     (["tbody", "tfoot", "thead"], ["tbody", "tfoot", "thead"], ["table"]),
     (["option", "optgroup"], ["option"], ["select"]),
     (["a"], ["a"], ["div", *_SECTIONS]),
+    (_HEADINGS, ["h1"], ["a", "div", "span", *_SECTIONS]),
 )
 
 _IGNORED, _START, _END, _EMPTY, _SELF_CLOSED = range(5)
@@ -107,6 +112,18 @@ def _decode_attribute(value: str) -> str:
     return _ATTRIBUTE_ENTITY.sub(lambda m: decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
 
 
+def _without_template_content(pieces: list[str]) -> list[str]:
+    kept, depth = pieces[:1], 0
+    for at in range(1, len(pieces), 4):
+        template = _TEMPLATE.match("<" + pieces[at])
+        if template and not template[1]:
+            kept += [] if depth else [*pieces[at : at + 3], ""]
+            depth += 1
+        elif not (depth := max(0, depth - bool(template))):
+            kept += pieces[at : at + 4]
+    return kept
+
+
 class CardReader:
     """Reads the same fields from the cards of page after page.
 
@@ -128,7 +145,8 @@ class CardReader:
         essential = self._card or (alternatives if all(selectors) else [[]])
         self._clues = [[value for _, tests in steps for key, _, value in tests if key != _NAME] for steps in essential]
         # For each tag name, the elements that are open at this point of the page, outermost first.
-        self._open = defaultdict(list)
+        # Headings share one list, since the end tag of any of them closes the one that is open.
+        self._open = defaultdict(list, dict.fromkeys(_HEADINGS, []))
         self._implied = defaultdict(list)
         for starts, closed, barriers in _IMPLIED_ENDS:
             for start in starts:
@@ -161,13 +179,13 @@ class CardReader:
         return any(all(value in html for value in values) for values in self._clues)
 
     def _examine(self, token: str) -> tuple:
-        """A tag's kind, its name's open elements, what it closes, the tests it passes and its attributes."""
+        """A tag's kind, its name's open elements, what it closes or stops at, the tests it passes, its attributes."""
         tag = TAG.fullmatch(token)
         name = tag[2].lower() if tag else None
         if not tag or (tag[1] and name in ("body", "html")):
             known = (_IGNORED, None, (), (), None)
         elif tag[1]:
-            known = (_END, self._open[name], (), (), None)
+            known = (_END, self._open[name], self._open["table"], (), None)
         else:
             attributes = {_NAME: name}
             for key, double_quoted, single_quoted, bare in ATTRIBUTE.findall(tag[3]):
@@ -192,6 +210,8 @@ class CardReader:
         for matches in self._matches.values():
             matches.clear()
         pieces = TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html)
+        if _TEMPLATE.search(html):
+            pieces = _without_template_content(pieces)
         self._url, self._texts, self._tokens, self._code = url or "", pieces[0::4], pieces[1::4], set()
         known, examine = self._known.get, self._examine
         self._tags = [known(token) or examine(token) for token in self._tokens]
@@ -208,7 +228,7 @@ class CardReader:
             if kind == _END:
                 if path[-1] is same_name:
                     ends[path.pop().pop()] = at
-                elif same_name:
+                elif same_name and not (implied and implied[-1] > same_name[-1]):
                     close(same_name, at)
             elif kind:
                 for closed, barriers in implied:
@@ -285,7 +305,11 @@ class CardReader:
                 last = (child, self._ends[child])
             child = max(child + 1, self._ends[child])
         trailing = [n for n in range(last[1] + 1, end + 1) if self._texts[n]]
-        return self._read_text(trailing[-1] - 1, trailing[-1]) if trailing else self._read_text(*last)
+        if not trailing:
+            return self._read_text(*last)
+        # A comment ends a text node, but a stray end tag does not.
+        comments = [n for n in range(last[1] + 1, trailing[-1]) if self._tokens[n][0] != "/"]
+        return self._read_text(max([last[1], *comments]), trailing[-1])
 
     def _read_inner_markup(self, at: int, end: int) -> str:
         inner = [f"<{self._tokens[n]}{self._texts[n + 1]}" for n in range(at + 1, end)]

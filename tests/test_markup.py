@@ -39,6 +39,10 @@ def read(html, selector, reading="text"):
         ("<b><i>1</i><u><i>2</i></u></b><i>3</i>", "b > i", ["1"]),
         ("<i id=x>1</i><b data-k='u v'>2</b><u data-k>3</u>", "[data-k^=u], #x", ["1", "2"]),
         ("<b class=x class=y>1</b>", ".y", []),
+        ("<p>1<template>a<p>b<template></template><p>c</template>2</template><p>3<TEMPLATE><p>", "p", ["12", "3"]),
+        ("<iframe><p>no</iframe><p>sí", "p", ["sí"]),
+        ("<h2>1</h3>2<h2>3<h4>4</h4>", "h2", ["1", "3"]),
+        ("<div><table><td>1</div>2<div>3</td><td>4</table>5</div>6", "div", ["12345", "3"]),
         ("<b class='un&#111;&lowbar;dos'>1</b>", ".uno_dos", ["1"]),
     ],
 )
@@ -60,6 +64,7 @@ def test_elements_are_found_as_in_a_browser(html, selector, texts):
         ("<a><b>marca</b> </a>", "last_child_text", ""),
         ("<a>marca<b>nombre", "last_child_text", "nombre"),
         ("<a></a>x", "last_child_text", ""),
+        ("<a><i>marca</i>otro<!-- x -->nom</b>bre</a>", "last_child_text", "nombre"),
         ("<a>1<style>&amp;</style>&amp;</a>", "text", "1&amp;&"),
         ("<a>1<style>&amp;</style>&amp;</a>", "visible_text", "1&"),
         ("<a>1<i x='#bed'>2</i></a>3", "inner_markup", "1<i x='#bed'>2</i>"),
@@ -96,7 +101,7 @@ def test_an_unsupported_selector_fails_before_any_task_runs(selector):
         Layout(selector, {"text": Field(None)})
 
 
-@pytest.mark.parametrize("piece", ["<b>", "</i><b>", "<a ", "<!--", "<script>", "<p x='", "&", "<"])
+@pytest.mark.parametrize("piece", ["<b>", "</i><b>", "<a ", "<!--", "<script>", "<p x='", "&", "<", "<template>"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     read(f"<div>{piece * 200_000}", "div")
