@@ -46,6 +46,9 @@ def winnow(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHA
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
+    if min_lines == 1:
+        # Every line is a window then. Those of two lines are still needed, to span the blank lines in a run.
+        min_lines, min_chars = 2, 0
     middle, near = min_lines - 1, F.col("near")
     own = near[middle]["hash"]
 

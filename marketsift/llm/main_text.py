@@ -26,7 +26,7 @@ SAMPLE_PAGES = 5_000
 # By zone and kind of token (see ``page_tokens``).
 Weights = Mapping[tuple[str, str], float]
 
-_LEAST, _MOST = 0.02, 4.0
+_LEAST, _MOST = 0.001, 6.0
 _WORD_KINDS = ("word", "link word")
 _UNMARKED = {
     "word": 1.0,

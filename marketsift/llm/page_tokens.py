@@ -7,7 +7,7 @@ from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
-from marketsift.operators.markup import ATTRIBUTE, TAG, TOKEN, VOID, decode
+from marketsift.operators.markup import ATTRIBUTE, ENDS_PARAGRAPH, TAG, TOKEN, VOID, decode
 
 # Element names by the part they play in text. Any other element is a container.
 _TAG_KINDS = {
@@ -101,7 +101,7 @@ def _element_ends(tags: list[_Tag | None]) -> dict[int, int]:
         if tag and tag.closes and is_open[tag.name]:
             close(tag.name, at)
         elif tag and tag.opens:
-            if is_open["p"] and (tag.name == "div" or tag.kind not in ("inline", "container")):
+            if is_open["p"] and tag.name in ENDS_PARAGRAPH:
                 close("p", at)
             if tag.name in ("a", "li", "td") and path and tags[path[-1]].name == tag.name:
                 close(tag.name, at)

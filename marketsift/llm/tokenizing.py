@@ -56,10 +56,11 @@ class Encoding:
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cuts between texts, before a word's leading space, around its leading newline, and before its comma or stop."""
     cuts = np.zeros(len(data) + 1, bool)
+    cuts[offsets] = True
     leads = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    leads = leads[_SOLID[data[leads + 1]]]
+    leads = leads[_SOLID[data[leads + 1]] & ~cuts[leads + 1]]
     marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
-    for places in (offsets, leads, leads[data[leads] == ord("\n")] + 1, marks[_LETTER[data[marks]]] + 1):
+    for places in (leads, leads[data[leads] == ord("\n")] + 1, marks[_LETTER[data[marks]]] + 1):
         cuts[places] = True
     return np.flatnonzero(cuts)
 
