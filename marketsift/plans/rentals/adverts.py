@@ -10,8 +10,9 @@ from marketsift.functions.prices import RENT_READINGS, digits_price
 from marketsift.functions.text import or_default, strip
 from marketsift.operators.cleaning import drop_blank
 from marketsift.sites.listing import NO_ADDRESS, NO_DESCRIPTION, ROOMS
-from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import FILES_PER_BATCH, Source, read_in_batches, read_table
+from marketsift.sources.schemas import SCHEMAS
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import Source, read_in_batches, read_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -38,21 +39,27 @@ def typed_adverts(ads: DataFrame) -> DataFrame:
     )
 
 
+def stored_adverts(store: Store) -> DataFrame:
+    """The collection that ``load_rental_ads`` appends to; no rows before the first load."""
+    none = typed_adverts(small_table(store.spark, [], SCHEMAS["rental_ads"]))
+    return store.read(ADVERTS, none.schema) if store.holds(ADVERTS) else none
+
+
 def load_rental_ads(
-    spark: SparkSession, data_dir: Source, out: Destination = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: Source, out: Destination = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Append the typed adverts to ``rental_adverts`` and return that collection.
 
     Each batch of input files is committed on its own, so a stop keeps the batches before it. An
-    empty batch writes nothing, and a run of only empty batches returns no rows.
+    empty batch writes nothing.
     """
     store, stored = open_store(spark, out), 0
-    for batch in read_in_batches(spark, data_dir, "rental_ads", files_per_batch):
+    for batch in read_in_batches(spark, data_dir, "rental_ads", batch_bytes):
         adverts = typed_adverts(batch)
         if not adverts.isEmpty():
             stored += store.append(ADVERTS, adverts)["count"]
     log.info("loaded %d adverts", stored)
-    return store.read(ADVERTS, adverts.schema) if stored else adverts
+    return stored_adverts(store)
 
 
 def rent_price_readings(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -1,6 +1,13 @@
-"""Keeping a listing table current from weekly deliveries, without rebuilding it."""
+"""Keeping a listing table current from weekly deliveries, without rebuilding it.
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+Beside the merged table lie two ledgers. ``files`` names the input files that are fully merged, so a run
+reads only the others. ``records`` holds each batch's records by week, so that one which arrives again,
+in whatever file, is known by its id and counted once.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.text import fold_address
@@ -8,65 +15,79 @@ from marketsift.functions.times import week_of
 from marketsift.plans.rentals.snapshot import is_priced
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source, read_table
-from marketsift.workspace import fresh_folder
+from marketsift.sources.tables import Source, read_files, read_table, small_table, table_files
+from marketsift.workspace import Tally
+
+HISTORY = "listing_history"
 
-# Sightings are kept per delivery, so merging a delivery again replaces its share and adds nothing twice.
 _SCHEMA = """
     link string, record_id bigint, site string, title string, address string, price double,
-    first_seen timestamp_ntz, last_seen timestamp_ntz, sightings map<date, bigint>
+    first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint
 """
-_RECORD_COLUMNS = ("record_id", "site", "title", "address", "price")
+_MERGED_FILES = f"{HISTORY}/files"
 
 
-def _summarise(groups: GroupedData, sightings: Column) -> DataFrame:
-    summaries = groups.agg(
-        F.max_by(F.struct(*_RECORD_COLUMNS), F.struct("last_seen", "record_id")).alias("newest"),
+def _combine(rows: DataFrame) -> DataFrame:
+    links = rows.groupBy("link").agg(
+        F.expr("max_by((record_id, site, title, address, price), (last_seen, record_id)) AS newest"),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
-        sightings.alias("sightings"),
+        F.expr("sum(sightings) AS sightings"),
     )
-    return summaries.selectExpr("link", "newest.*", "* EXCEPT (link, newest)")
+    return links.selectExpr("link", "newest.*", "* EXCEPT (link, newest)")
+
 
+def listing_table(store: Store) -> MergedTable:
+    """The table that deliveries are merged into. Its ``batches`` name each by its Monday and the run that merged it."""
+    return MergedTable(store.spark, store.path(HISTORY), _SCHEMA, _combine)
 
-def _summarise_deliveries(records: DataFrame) -> DataFrame:
-    """One table row per link and ``delivery``. The copies of a record all lie in the same delivery."""
-    times = ("captured_at AS first_seen", "captured_at AS last_seen")
-    distinct = records.select("link", "delivery", "captured_at", *_RECORD_COLUMNS).distinct().selectExpr("*", *times)
-    summaries = _summarise(distinct.groupBy("link", "delivery"), F.expr("map(delivery, count(*))"))
-    return summaries.withColumn("address", fold_address("address"))
 
+def _batch_folder(store: Store, batch: str) -> str:
+    monday, run = batch.split("_")
+    return store.path(f"{HISTORY}/records/{run}/delivery={monday}")
 
-def _combine(parts: DataFrame) -> DataFrame:
-    """One row per link, out of at most one from each of the table's few parts."""
-    sightings = """reduce(
-        collect_list(sightings),
-        cast(map() AS map<date, bigint>),
-        (known, more) -> map_zip_with(known, more, (delivery, a, b) -> greatest(a, b))
-    )"""
-    return _summarise(parts.groupBy("link"), F.expr(sightings))
 
+def _sightings(records: DataFrame) -> DataFrame:
+    """Each usable record as a row of the table, with its ``delivery``. All copies of a record lie in the same."""
+    usable = records.where("link IS NOT NULL").where(is_priced())
+    folded = usable.withColumns({"address": fold_address("address"), "delivery": week_of("loaded_at").cast("string")})
+    seen = ("captured_at AS first_seen", "captured_at AS last_seen", "1L AS sightings")
+    return folded.selectExpr("link", "record_id", "site", "title", "address", "price", *seen, "delivery")
 
-def listing_table(store: Store) -> MergedTable:
-    """The table that deliveries are merged into. Its ``batches`` name each by its Monday and its size."""
-    return MergedTable(store.spark, store.path("listing_history"), _SCHEMA, _combine)
+
+def _not_yet_merged(sightings: DataFrame, store: Store, table: MergedTable) -> DataFrame:
+    """Only the ledger of the weeks that the sightings belong to is read."""
+    weeks = {row.delivery for row in sightings.select("delivery").distinct().collect()} if table.batches else ()
+    folders = [_batch_folder(store, batch) for batch in table.batches if batch.split("_")[0] in weeks]
+    if not folders:
+        return sightings
+    return sightings.join(store.spark.read.schema("record_id bigint").parquet(*folders), "record_id", "anti")
+
+
+def merge_deliveries(records: DataFrame, store: Store) -> None:
+    """Merge the records that the listing table lacks, one week at a time and oldest first."""
+    table, run = listing_table(store), uuid.uuid4().hex
+    new = _not_yet_merged(_sightings(records).distinct(), store, table)
+    due = Tally(new.hint("rebalance", "delivery"), mondays=F.collect_set("delivery"))
+    due.rows.write.partitionBy("delivery").parquet(store.path(f"{HISTORY}/records/{run}"))
+    for batch in (f"{monday}_{run}" for monday in sorted(due.figures()["mondays"])):
+        table.merge(batch, _combine(store.spark.read.schema(_SCHEMA).parquet(_batch_folder(store, batch))))
 
 
 def upsert_listing_snapshot(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Merge each week's delivery into the stored listing table, oldest first, and return the table.
 
     A delivery is the records that were loaded in one week. A late, older record never replaces a
-    newer one. A delivery that is already merged is skipped unless it has grown since, so a run can
-    be repeated, resumed, or made while a week is still arriving.
+    newer one, and no record counts twice. So a run can be repeated or resumed, a week may arrive in
+    parts, and merged files may stay in the inbox or leave it.
     """
-    table = listing_table(open_store(spark, out))
-    usable = read_table(spark, data_dir, "listing_records").where("link IS NOT NULL").where(is_priced())
-    records = usable.withColumn("delivery", week_of("loaded_at"))
-    batches = {monday: f"{monday}_{size}" for monday, size in sorted(records.groupBy("delivery").count().collect())}
-    if due := [monday for monday, batch in batches.items() if batch not in table.batches]:
-        # One scan reduces all the deliveries that are due, each into a folder of its own.
-        pending = fresh_folder(spark)
-        _summarise_deliveries(records.where(F.col("delivery").isin(due))).write.partitionBy("delivery").parquet(pending)
-        for monday in due:
-            table.merge(batches[monday], spark.read.schema(_SCHEMA).parquet(f"{pending}/delivery={monday}"))
-    return table.read().withColumn("sightings", F.expr("reduce(map_values(sightings), 0L, (sum, n) -> sum + n)"))
+    store = open_store(spark, out).as_parquet()
+    if (files := table_files(spark, data_dir, "listing_records")) is None:
+        merge_deliveries(read_table(spark, data_dir, "listing_records"), store)
+        return listing_table(store).read()
+    if store.holds(_MERGED_FILES):
+        files = files.join(store.read(_MERGED_FILES, files.schema), files.columns, "anti")
+    if arrived := files.collect():
+        merge_deliveries(read_files(spark, data_dir, "listing_records", [file.path for file in arrived]), store)
+        store.append(_MERGED_FILES, small_table(spark, arrived, files.schema).coalesce(1))
+    return listing_table(store).read()

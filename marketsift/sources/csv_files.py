@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketsift.sources.files import replace_folder
 from marketsift.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,6 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     if not staged.size:
         log.warning("nothing to export; %s is left as it is", path)
         return staged.rows
-    staged.rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(path)
+    replace_folder(rows.sparkSession, path, staged.rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv)
     log.info("exported %d rows to %s", staged.size, path)
     return read_csv(rows.sparkSession, path, rows.schema)

@@ -1,6 +1,10 @@
 """The few file operations that the DataFrame API lacks, on whatever file system a path names."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -35,3 +45,26 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     stream = file_system.create(location, False)
     stream.write(content)
     stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, length, modified)`` of a file, or of every data file under a folder. None of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, and only if it succeeds put that in the place of ``path``.
+
+    Nothing is deleted. The replaced folder and any failed attempt stay in ``_versions``, beside ``path``.
+    """
+    file_system, current = _locate(spark, path)
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = f"{current.getParent().toString()}/_versions/{current.getName()}/{stamp}"
+    write(f"{version}-new")
+    (_, new), (_, replaced) = _locate(spark, f"{version}-new"), _locate(spark, f"{version}-replaced")
+    if file_system.exists(current) and not file_system.rename(current, replaced):
+        raise OSError(f"cannot set {path} aside; its replacement is in {version}-new")
+    if not file_system.rename(new, current):
+        file_system.rename(replaced, current)
+        raise OSError(f"cannot move {version}-new to {path}")

@@ -24,7 +24,8 @@ class MergedTable:
     on, so the cost of a merge follows the size of the batch rather than that of the table.
 
     A batch counts from the moment its name appears in the ``merged`` folder, after its part is
-    complete. No write touches a part in use, so a stop leaves the table as it was before the batch.
+    complete. Every part has a name of its own and is never written again once it counts, so a stop leaves
+    the table as it was before the batch, and a frame that was read earlier stays readable.
     """
 
     def __init__(
@@ -62,7 +63,7 @@ class MergedTable:
         parts, level = set(), 0
         while merges:
             merges, digit = divmod(merges, FOLD)
-            parts.update(f"{self._path}/level-{level}/part-{number}" for number in range(digit))
+            parts.update(f"{self._path}/level-{level}/part-{merges * FOLD + number}" for number in range(digit))
             level += 1
         return parts
 

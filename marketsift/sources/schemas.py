@@ -14,6 +14,8 @@ SCHEMAS = {
     "result_pages": """
         page_id bigint, crawl_id bigint, site string, url string, captured_at timestamp_ntz, html string
     """,
+    # One fetch of a search result page whose markup was saved as a file.
+    "fetch_log": "page_id bigint, crawl_id bigint, site string, url string, captured_at timestamp_ntz",
     # One fetch of an advert's own page.
     "detail_pages": "detail_id bigint, site string, url string, captured_at timestamp_ntz, html string",
     # Any stored web page.
@@ -37,6 +39,11 @@ SCHEMAS = {
         offer_id bigint, shop string, sku string, brand string, price_text string, format_text string,
         rating_text string, reviews_text string, currency string, team string, captured_at timestamp_ntz
     """,
+    # The same, as ``collect_shop_products`` takes it from a stored page.
+    "collected_offers": """
+        page_id bigint, card_pos int, shop string, captured_at timestamp_ntz, sku string, brand string,
+        price_text string, format_text string, rating_text string, reviews_text string, currency string, team string
+    """,
     # One typed product, ready for profiling and clustering.
     "product_metrics": """
         product_id bigint, shop string, brand string, specialty string, price_kg double, rating double,

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketsift.sources.files import list_names, replace_folder
 from marketsift.workspace import Tally, fresh_folder, side_by_side
 
 log = logging.getLogger(__name__)
@@ -16,6 +17,10 @@ log = logging.getLogger(__name__)
 FILE_FORMATS = ("parquet", "orc", "json")
 
 
+class NothingToStore(RuntimeError):
+    """A job found no input at all, and left what is stored as it was."""
+
+
 @dataclass(frozen=True)
 class Store:
     """Named collections in one place.
@@ -49,8 +54,15 @@ class Store:
         reader = self.spark.read.format(self.format).options(**self.address(name))
         return (reader if schema is None else reader.schema(schema)).load()
 
+    def holds(self, name: str) -> bool:
+        """Whether a collection can be read. A database has every collection, if only an empty one."""
+        return self.format not in FILE_FORMATS or bool(list_names(self.spark, self.address(name)["path"]))
+
     def replace(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
-        """Make ``rows`` the whole collection. Returns their ``count`` and any other aggregates asked for."""
+        """Make ``rows`` the whole collection. Returns their ``count`` and any other aggregates asked for.
+
+        In a file format, the earlier rows stay in place until the new ones are complete.
+        """
         return self._write(name, rows, "overwrite", aggregates)
 
     def append(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
@@ -63,7 +75,11 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, mode: str, aggregates: dict[str, Column]) -> dict[str, Any]:
         tally = Tally(rows, **aggregates)
-        tally.rows.write.format(self.format).options(**self.address(name)).mode(mode).save()
+        writer, address = tally.rows.write.format(self.format), self.address(name)
+        if mode == "overwrite" and self.format in FILE_FORMATS:
+            replace_folder(self.spark, address["path"], writer.options(**self.options).save)
+        else:
+            writer.options(**address).mode(mode).save()
         figures = tally.figures()
         log.info("stored %d rows in %s (%s)", figures["count"], name, mode)
         return figures

@@ -4,22 +4,24 @@ Jobs read them from ``data_dir``: a folder that holds each as ``NAME.parquet``,
 folder of files, or else a ``Store`` in any other format.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketsift.sources.files import is_file
+from marketsift.sources.files import is_file, list_files
 from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Store, open_store
 
 FILES_PER_BATCH = 4096
 
+# What one task reads, by Spark's default.
+_SPLIT_BYTES = 128 << 20
+
 Source = Store | str
 
 
@@ -40,24 +42,52 @@ def read_pages(spark: SparkSession, data_dir: Source, name: str = "result_pages"
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved UTF-8 HTML files as ``(url, html)``, one row per file, with its location as the url."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("html"))
+    """Read the ``.html`` files under a folder as ``(url, html)``, with each one's location as its url.
+
+    Bytes that are not UTF-8 become U+FFFD. A file that is empty, unreadable or gone has no row.
+    """
+    lenient = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html", **lenient)
+    return files.where("length > 0").selectExpr("path AS url", "make_valid_utf8(string(content)) AS html")
+
+
+def table_files(spark: SparkSession, data_dir: Source, name: str) -> DataFrame | None:
+    """The ``list_files`` of a table; None if it lies in a database."""
+    path = open_store(spark, data_dir).address(name).get("path")
+    return list_files(spark, path) if path else None
+
+
+def read_files(spark: SparkSession, data_dir: Source, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some of the ``table_files``, with the table's declared schema."""
+    if not paths:
+        return small_table(spark, [], SCHEMAS[name])
+    source = open_store(spark, data_dir)
+    root = source.address(name)["path"]
+    options = {**source.options, **({} if is_file(spark, root) else {"basePath": root})}
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spark.read.load(literal_paths, source.format, SCHEMAS[name], **options)
 
 
 def read_in_batches(
-    spark: SparkSession, data_dir: Source, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: Source, name: str, batch_bytes: int | None = None
 ) -> Iterator[DataFrame]:
-    """Read a table as consecutive batches of files, for loads that commit as they go."""
-    table = read_table(spark, data_dir, name)
-    files = sorted(table.inputFiles())
-    if len(files) <= files_per_batch:
-        yield table
+    """Read a table as consecutive batches of whole files, for loads that commit as they go.
+
+    A batch ends once it has ``batch_bytes``, by default what gives every core one task. A table in a
+    database is a single batch.
+    """
+    if (files := table_files(spark, data_dir, name)) is None:
+        yield read_table(spark, data_dir, name)
         return
-    source = open_store(spark, data_dir)
-    reader = spark.read.format(source.format).options(**source.options, basePath=source.address(name)["path"])
-    for first in range(0, len(files), files_per_batch):
-        yield reader.load([unquote(file) for file in files[first : first + files_per_batch]], schema=SCHEMAS[name])
+    batch_bytes = batch_bytes or _SPLIT_BYTES * spark.sparkContext.defaultParallelism
+    paths, size = [], 0
+    for file in sorted(files.collect()):
+        if size >= batch_bytes:
+            yield read_files(spark, data_dir, name, paths)
+            paths, size = [], 0
+        paths.append(file.path)
+        size += file.length
+    yield read_files(spark, data_dir, name, paths)
 
 
 def read_stream(spark: SparkSession, data_dir: Source, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from marketsift import Store
+from marketsift.plans.products.cleaning import curate_products
 from marketsift.plans.rentals.reports import consolidated_rent_report
 from marketsift.sources.csv_files import export_csv
 from marketsift.sources.tables import from_records, read_page_files, read_table
 from marketsift.statements import result_statements
 from marketsift.streaming.listings import stream_listing_snapshot
 from marketsift.workspace import fresh_folder, shared_folder
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, run_sql, write_tables
 
 NOON = datetime(2026, 3, 2, 12)
 
@@ -29,6 +30,16 @@ def test_collections_keep_their_rows_in_every_format(spark, tmp_path, file_forma
     assert store.read("ads").select("ad_id", "address").collect() == [(1, " ñ\n")]
 
 
+def test_a_failed_refresh_leaves_the_last_good_table(spark, tmp_path):
+    store, folder = Store(spark, f"{tmp_path}/out"), write_tables(tmp_path, raw_products=[{"offer_id": 1, "sku": "a"}])
+    curate_products(spark, folder, store)
+    # A made-up broken file.
+    (tmp_path / "raw_products.parquet" / "z.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="z.parquet"):
+        curate_products(spark, folder, store)
+    assert store.read("clean_products").select("offer_id", "sku").collect() == [(1, "a")]
+
+
 def test_jobs_read_their_input_from_a_store_of_json_documents(spark, awkward_dir, tmp_path):
     exported = Store(spark, str(tmp_path), "json")
     exported.replace("listing_records", read_table(spark, awkward_dir, "listing_records"))
