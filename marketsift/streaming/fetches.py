@@ -13,6 +13,7 @@ from marketsift.operators.merging import lookup, union_sources
 from marketsift.plans.crawls.pages import BLOCK_MARKERS
 from marketsift.sites import classifieds
 from marketsift.sites.listing import PAGE_COLUMNS
+from marketsift.sources.files import list_names
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import FILES_PER_BATCH, Source, read_stream
@@ -25,6 +26,8 @@ CARD_PAIRS = "card_detail_pairs"
 # How long after its result page a detail page still counts as fetched for a card.
 LONGEST_WAIT_MICROS = 3600 * MICROS_PER_SECOND
 
+_DAY_MICROS = 86_400 * MICROS_PER_SECOND
+
 # What one hashed key takes in a join's hash table.
 _SLOT_BYTES = 32
 
@@ -74,10 +77,7 @@ def card_pair_table(store: Store) -> MergedTable:
 
 
 def _with_neighbours(log: DataFrame, number: int, figures: dict[str, int]) -> DataFrame:
-    """A batch's sightings, and the earlier ones of the same links in the same or an adjacent hour.
-
-    The log is in arrival order, so Parquet's statistics skip most of what lies outside the batch's times.
-    """
+    """A batch's sightings, and the earlier ones of the same links in the same or an adjacent hour."""
     batch, hour = F.col("batch"), F.floor(F.col("time") / LONGEST_WAIT_MICROS)
     new = log.where(batch == number)
     if not number:
@@ -91,14 +91,26 @@ def _with_neighbours(log: DataFrame, number: int, figures: dict[str, int]) -> Da
 
 
 def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int) -> None:
-    """Log a batch of sightings, then merge the pairs in which the card or the winning detail page is new."""
+    """Log a batch of sightings, then merge the pairs in which the card or the winning detail page is new.
+
+    The log is partitioned by capture day, and only the days within an hour of the batch's times are read.
+    """
     log_path = store.path(f"{CARD_PAIRS}_sightings")
-    logged = Tally(batch, first=F.min("time"), last=F.max("time"))
-    logged.rows.write.mode("overwrite").parquet(f"{log_path}/batch={number}")
+    earlier, day, later = (F.floor((F.col("time") + hours * LONGEST_WAIT_MICROS) / _DAY_MICROS) for hours in (-1, 0, 1))
+    logged = Tally(
+        batch.withColumns({"day": day, "batch": F.lit(number)}).hint("rebalance", "day"),
+        first=F.min("time"),
+        last=F.max("time"),
+        days=F.array_union(F.collect_set(earlier), F.collect_set(later)),
+    )
+    writer = logged.rows.write.partitionBy("day", "batch").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(log_path)
     figures = logged.figures()
     if not figures["count"]:
         return
-    sightings = _with_neighbours(store.spark.read.schema(batch.schema).parquet(log_path), number, figures)
+    days = {f"day={day}" for day in figures["days"]}.intersection(list_names(store.spark, log_path))
+    log = store.spark.read.schema(batch.schema).option("basePath", log_path)
+    sightings = _with_neighbours(log.parquet(*(f"{log_path}/{day}" for day in days)), number, figures)
     cards = sightings.where("page_id IS NOT NULL")
     details = sightings.where("detail_id IS NOT NULL").withColumn("fetch", F.struct("detail_id", "batch"))
     pairs = first_event_after(cards, details, "link", "time", "fetch", LONGEST_WAIT_MICROS)

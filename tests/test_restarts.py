@@ -5,6 +5,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -130,6 +131,53 @@ def test_deliveries_survive_crashes_replays_and_growing_weeks(spark, awkward_dir
         assert len(listing_table(store).batches) == 6
 
 
+def sighting(record_id, link, price=2000.0):
+    time = datetime(2026, 3, 2, record_id)
+    return dict(record_id=record_id, site="portal", captured_at=time, loaded_at=time, link=link, price=price)
+
+
+def test_a_rotated_inbox_and_a_split_week_equal_one_run_over_all_records(spark, tmp_path):
+    job, store = "upsert_listing_snapshot", Store(spark, str(tmp_path / "out"))
+    inboxes = [
+        [sighting(1, "a"), sighting(2, "a")],
+        [sighting(3, "a", 3000.0), sighting(4, "b")],
+        [sighting(1, "a"), sighting(5, "b")],
+        [sighting(5, "b")],
+    ]
+    for number, records in enumerate(inboxes):
+        result = JOBS[job](spark, write_tables(tmp_path / f"inbox {number}", listing_records=records), store)
+        assert_same_rows(result, expected_rows(job, write_tables(tmp_path / "all", listing_records=records)))
+    assert sorted(result.select("link", "price", "sightings").collect()) == [("a", 3000.0, 3), ("b", 2000.0, 2)]
+
+
+def spoil(file):
+    """Make a file unreadable on purpose, without changing its size or date."""
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def test_merged_files_are_not_read_again(spark, tmp_path):
+    job, out = JOBS["upsert_listing_snapshot"], str(tmp_path / "out")
+    job(spark, write_tables(tmp_path, listing_records=[sighting(1, "a")]), out)
+    spoil(next(tmp_path.glob("listing_records.parquet/*")))
+    assert job(spark, write_tables(tmp_path, listing_records=[sighting(2, "a")]), out).first().sightings == 2
+
+
+def test_pairing_reads_only_the_days_of_the_log_that_a_batch_touches(spark, tmp_path):
+    job, link = JOBS["stream_card_detail_match"], "https://site.example/1"
+    html = f"<div class=d3-ad-tile__content><a class=d3-ad-tile__description href={link}>"
+    card = dict(page_id=1, crawl_id=1, site="classifieds", url=link, captured_at=datetime(2026, 3, 9, 23, 50), html=html)
+
+    def fetch(number, *time):
+        return [dict(detail_id=number, site="classifieds", url=link, captured_at=datetime(2026, 3, *time), html="")]
+
+    job(spark, write_tables(tmp_path, result_pages=[card], detail_pages=fetch(1, 2, 12)), f"{tmp_path}/out")
+    spoil(min(tmp_path.glob("out/*_sightings/day=*/batch=0/*.parquet")))
+    pairs = job(spark, write_tables(tmp_path, detail_pages=fetch(2, 10, 0, 10)), f"{tmp_path}/out")
+    assert pairs.collect() == [(1, 1, link, 2, 1200)]
+
+
 def test_a_crash_while_folding_leaves_the_table_whole(spark, tmp_path, monkeypatch):
     def open_table():
         def add_up(rows):
@@ -139,6 +187,7 @@ def test_a_crash_while_folding_leaves_the_table_whole(spark, tmp_path, monkeypat
 
     monkeypatch.setattr(merged_table, "FOLD", 2)
     assert open_table().read().collect() == []
+    frames = []
     for number in range(6):
         batch = spark.sql(f"SELECT 'a' AS key, {10**number}L AS amount")
         with crash(monkeypatch, recorded=False):
@@ -146,4 +195,7 @@ def test_a_crash_while_folding_leaves_the_table_whole(spark, tmp_path, monkeypat
         open_table().merge(f"batch_{number}", batch)
         open_table().merge("batch_0", batch)
         assert open_table().read().collect() == [("a", int("1" * (number + 1)))]
-    assert len(list(tmp_path.glob("level-*/part-*"))) == 3
+        frames.append(open_table().read())
+    # Each frame still shows its own moment, and needs only as many parts as that number of merges has ones.
+    assert [frame.first().amount for frame in frames] == [1, 11, 111, 1111, 11111, 111111]
+    assert [len({Path(file).parent for file in frame.inputFiles()}) for frame in frames] == [1, 1, 2, 1, 2, 2]
