@@ -1,5 +1,7 @@
 """Column expressions for messy marketplace text. All run in the JVM, and none raises on bad input."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """A column given as itself or by name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, which within a branch or a lambda Spark would not ensure."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

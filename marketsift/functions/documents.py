@@ -3,37 +3,78 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketsift.functions import ColumnOrName, as_column
+from marketsift.functions import ColumnOrName, as_column, let
 from marketsift.functions.numbers import finite
 
 # How Spark's name for a variant's type begins, for every JSON type but numbers.
 _JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STRICT_AND_UNLIMITED = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 
-def parse_object(text: ColumnOrName) -> Column:
-    """Text that is exactly one well-formed JSON object, as a variant; otherwise null.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
+def _parse_whole(text: Column) -> Column:
+    """The object's fields, if the variant parser takes the text.
+
+    That parser stops after the first value and ignores the rest. So the text is parsed as the
     first element of an array whose second is the text's own hash, which only arrives in its place
     if nothing trails the object.
     """
-    text = as_column(text)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.when(text.rlike(r"\A\s*+\{"), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.filter(
-        F.array(F.try_parse_json(sealed)), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal
-    )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
+    def if_intact(pair: Column) -> Column:
+        fields = F.try_variant_get(pair, "$[0]", "map<string,variant>")
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, fields)
 
-def member(document: ColumnOrName, name: str) -> Column:
-    """A top-level field as a variant. It is null if absent; a JSON null is a value like any other."""
-    return F.try_variant_get(document, f"$['{name}']", "variant")
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))), if_intact)
+
+
+def _is_well_formed(text: Column) -> Column:
+    """Whether a parser that builds nothing gets through the text, its strings emptied, to a seal behind it."""
+    sealed = F.concat(F.lit("["), F.regexp_replace(text, _STRING, '""'), F.lit(',{"seal":true}]'))
+    return F.get(F.from_json(sealed, "array<struct<seal: boolean>>", _STRICT_AND_UNLIMITED), 1)["seal"]
+
+
+def _parse_top_level(text: Column) -> Column:
+    """The fields of a well-formed object, with nested objects and arrays emptied. A repeated name has its last value."""
+
+    def add(state: Column, piece: Column) -> Column:
+        opens, closes = piece.isin("{", "["), piece.isin("}", "]")
+        depth = state["depth"] + opens.cast("int") - closes.cast("int")
+        is_outer = F.least(state["depth"], depth) == 1
+        shown = F.when(~is_outer, "").when(piece == ":", ",").otherwise(piece)
+        return F.struct(depth.alias("depth"), F.concat(state["flat"], shown).alias("flat"))
+
+    def paired(items: Column) -> Column:
+        names = F.filter(items, lambda _, at: at % 2 == 0).cast("array<string>")
 
+        def last_value(name: Column) -> Column:
+            return F.element_at(items, (1 - 2 * F.array_position(F.reverse(names), name)).cast("int"))
 
-def members(document: ColumnOrName) -> Column:
-    """All top-level fields, as a map from name to variant."""
-    return F.try_variant_get(document, "$", "map<string,variant>")
+        return F.map_from_arrays(F.array_distinct(names), F.transform(F.array_distinct(names), last_value))
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}:]++)++|.'), 0)
+    flat = F.aggregate(pieces, F.expr("struct(0 AS depth, '' AS flat)"), add)["flat"]
+    return let(F.from_json(F.concat(F.lit("["), flat, F.lit("]")), "array<variant>", _STRICT_AND_UNLIMITED), paired)
+
+
+def parse_object(text: ColumnOrName) -> Column:
+    """Text that is exactly one well-formed JSON object, as a map from top-level name to variant; otherwise null.
+
+    The variant parser refuses deep nesting, very long names and numbers, and repeated names. Only what
+    it refuses is read a second, slower way, which has none of those limits.
+    """
+    text = as_column(text)
+    fields = F.coalesce(_parse_whole(text), F.when(_is_well_formed(text), _parse_top_level(text)))
+    return F.when(text.rlike(r"\A\s*+\{"), fields)
+
+
+def member(document: ColumnOrName, name: str) -> Column:
+    """A top-level field as a variant. It is null if absent; a JSON null is a value like any other."""
+    return F.try_element_at(document, F.lit(name))
 
 
 def json_type(value: ColumnOrName) -> Column:

@@ -20,6 +20,7 @@ from marketsift.functions.text import empty_as_null, first_non_empty, joined, or
 RENT_DECORATION = ("$", "/mes", ".", ",", "\n")
 
 # Units of each currency that buy one euro.
+Rates = Mapping[str, float]
 UNITS_PER_EURO = {"CLP": 980.0}
 
 
@@ -66,9 +67,7 @@ def join_price_parts(whole: ColumnOrName, fraction: ColumnOrName) -> Column:
     return F.regexp_replace(parts, "[^0-9.]+", "")
 
 
-def in_euros(
-    price: ColumnOrName, currency: ColumnOrName, units_per_euro: Mapping[str, float] = UNITS_PER_EURO
-) -> Column:
+def in_euros(price: ColumnOrName, currency: ColumnOrName, units_per_euro: Rates = UNITS_PER_EURO) -> Column:
     """A price in euros. A null or unlisted currency is taken to be euros already."""
     currency = as_column(currency)
     rates = [F.when(currency == code, units) for code, units in units_per_euro.items()]

@@ -1,18 +1,20 @@
 """The catalogue collection: JSON documents of books and of marketplace goods, some of them damaged."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.aggregates import exact_mean
-from marketsift.functions.documents import if_number, if_string, json_type, member, members, parse_object
+from marketsift.functions.documents import if_number, if_string, json_type, member, parse_object
 from marketsift.functions.text import first_word
 from marketsift.functions.times import parse_capture_time
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.ordering import top_rows
+from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import Source, read_table
-from marketsift.workspace import stage
+from marketsift.workspace import side_by_side, stage
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,25 @@ CATEGORY = "categoria"
 TEAM = "grupo"
 CAPTURED_AT = "fecha_captura"
 
-_VALID_ITEMS = "count_if(name IS NOT NULL AND price > 0) AS valid_items"
+IS_DEAR = "price > 100"
+
+# The figures that reports give for a group of items.
+_FIGURES = {
+    "documents": "count(*)",
+    "named_items": "count(name)",
+    "valid_items": "count_if(name IS NOT NULL AND price > 0)",
+    "over_100": f"count_if({IS_DEAR})",
+    "avg_price": "avg(price)",
+    "min_price": "min(price)",
+    "max_price": "max(price)",
+}
+# The stored report lists every field; the log names only the commonest.
+_LOGGED_FIELDS = 100
+
+
+def item_figures(items: DataFrame, *keys: str) -> DataFrame:
+    """Per group: its documents, the named, valid and dear ones among them, and mean, lowest and highest price."""
+    return items.groupBy(*keys).agg(*(F.expr(f"{figure} AS {name}") for name, figure in _FIGURES.items()))
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:
@@ -40,10 +60,10 @@ def _text(field: str) -> Column:
     return if_string(member("document", field))
 
 
-def read_catalog_documents(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Both record shapes as one typed table. A mistyped field is null; a damaged line is not ``readable``."""
-    return _documents(spark, data_dir).select(
-        "doc_id",
+def typed_items(documents: DataFrame, *keep: str) -> DataFrame:
+    """Both record shapes of parsed documents as the same typed columns, after the ``keep`` columns."""
+    return documents.select(
+        *keep,
         F.isnotnull("document").alias("readable"),
         F.coalesce(_text(BOOK_TITLE), _text(GOODS_TITLE)).alias("name"),
         if_number(member("document", PRICE)).alias("price"),
@@ -53,10 +73,10 @@ def read_catalog_documents(spark: SparkSession, data_dir: Source) -> DataFrame:
     )
 
 
-def catalog_field_inventory(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Which top-level fields occur with which JSON types, and in what share of the readable documents."""
-    objects = _documents(spark, data_dir).where("document IS NOT NULL")
-    fields = objects.select(F.posexplode_outer(members("document")).alias("position", "field", "value"))
+def field_inventory(documents: DataFrame) -> DataFrame:
+    """Per top-level ``field`` and ``json_type`` of parsed documents: how many have it, and their ``share``."""
+    objects = documents.where("document IS NOT NULL")
+    fields = objects.select(F.posexplode_outer("document").alias("position", "field", "value"))
     # Counting each document's first field, or its lack of any, gives their total without a second pass.
     counts = fields.groupBy("field", json_type("value").alias("json_type")).agg(
         F.expr("count(*) AS documents"), F.expr("count_if(coalesce(position, 0) = 0) AS firsts")
@@ -66,32 +86,42 @@ def catalog_field_inventory(spark: SparkSession, data_dir: Source) -> DataFrame:
     return inventory.rows.where("field IS NOT NULL").drop("firsts").withColumn("share", share)
 
 
-def category_price_report(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Named items and mean, lowest and highest price per category, dearest first. Nothing is filtered."""
-    items = read_catalog_documents(spark, data_dir).where("readable").drop("readable")
-    categories = items.groupBy("category").agg(
-        F.expr("count(name) AS named_items"),
-        F.expr("avg(price) AS avg_price"),
-        F.expr("min(price) AS min_price"),
-        F.expr("max(price) AS max_price"),
-        F.expr("count(*) AS documents"),
-        F.expr(_VALID_ITEMS),
-    )
-    report = stage(categories, **{name: F.expr(f"coalesce(sum({name}), 0)") for name in ("documents", "valid_items")})
-    log.info("catalogue schema: %s", items.schema.simpleString())
+def report_schema(documents: DataFrame, store: Store) -> None:
+    """Store the ``field_inventory`` as ``reports/catalog_fields``, and log the fields and types found."""
+    inventory = field_inventory(documents)
+    store.replace("reports/catalog_fields", inventory)
+    commonest = inventory.orderBy(F.desc("documents"), "field", "json_type").take(_LOGGED_FIELDS)
+    log.info("catalogue schema: %s", ", ".join(f"{row.field}: {row.json_type} ({row.documents})" for row in commonest))
+
+
+def read_catalog_documents(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Both record shapes as one typed table. A mistyped field is null; a damaged line is not ``readable``."""
+    return typed_items(_documents(spark, data_dir), "doc_id")
+
+
+def catalog_field_inventory(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Which top-level fields occur with which JSON types, and in what share of the readable documents."""
+    return field_inventory(_documents(spark, data_dir))
+
+
+def category_price_report(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+    """Named items and mean, lowest and highest price per category, dearest first. Nothing is filtered.
+
+    The fields and types that the collection holds are reported beside it.
+    """
+    documents = _documents(spark, data_dir)
+    categories = item_figures(typed_items(documents).where("readable"), "category")
+    totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("documents", "valid_items")}
+    passes = [partial(stage, categories, **totals), partial(report_schema, documents, open_store(spark, out))]
+    report, _ = side_by_side(spark, passes)
     log.info("%(documents)d documents, %(valid_items)d with a name and a positive price", report.figures)
-    return report.rows.drop("documents", "valid_items").orderBy(F.desc("avg_price"), "category")
+    return report.rows.drop(*totals, "over_100").orderBy(F.desc("avg_price"), "category")
 
 
 def catalog_cleaning_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per team: documents stored, those with a name and a positive price, the rest, and those over 100."""
-    return (
-        read_catalog_documents(spark, data_dir)
-        .where("readable")
-        .groupBy("team")
-        .agg(F.expr("count(*) AS documents"), F.expr(_VALID_ITEMS), F.expr("count_if(price > 100) AS over_100"))
-        .selectExpr("team", "documents", "valid_items", "documents - valid_items AS dropped", "over_100")
-    )
+    teams = item_figures(read_catalog_documents(spark, data_dir).where("readable"), "team")
+    return teams.selectExpr("team", "documents", "valid_items", "documents - valid_items AS dropped", "over_100")
 
 
 def top_clothing_brands(

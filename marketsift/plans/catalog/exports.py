@@ -1,0 +1,49 @@
+"""A document collection as its database exports it: a folder of text files with one JSON document per line."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.text import is_filled
+from marketsift.plans.catalog.documents import IS_DEAR, item_figures, parse_documents, report_schema, typed_items
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import Source, read_table
+from marketsift.workspace import side_by_side, stage
+
+# The sections in which a line counts, each with its label.
+_SECTIONS = """inline(if(
+    readable,
+    array(
+        ('all' AS section, NULL AS label), ('category' AS section, category AS label), ('team' AS section, team AS label)
+    ),
+    array(('damaged' AS section, NULL AS label))
+))"""
+
+
+def _lines(spark: SparkSession, folder: Source) -> DataFrame:
+    """Every line that is not blank, as ``doc``. Compressed files are unpacked, and subfolders count."""
+    lines = spark.read.text(open_store(spark, folder).root, recursiveFileLookup=True)
+    return lines.where(is_filled("value")).toDF("doc")
+
+
+def import_catalog_export(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+    """Store a folder of JSON-lines files as the table ``catalog_docs``, which every catalogue job can read.
+
+    Damaged lines are stored like the others. Ids are unique, but differ from one import to the next.
+    """
+    store = open_store(spark, out)
+    store.replace("catalog_docs", _lines(spark, data_dir).selectExpr("monotonically_increasing_id() AS doc_id", "doc"))
+    return read_table(spark, store, "catalog_docs")
+
+
+def analyse_catalog_export(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+    """Counts and prices of a folder of JSON-lines files: overall, by category and by team, and the damaged lines.
+
+    The fields and types found replace ``reports/catalog_fields``, and the documents that cost over 100
+    replace ``reports/dear_documents``.
+    """
+    store, documents = open_store(spark, out), parse_documents(_lines(spark, data_dir))
+    items, _ = side_by_side(spark, [partial(stage, typed_items(documents)), partial(report_schema, documents, store)])
+    store.replace("reports/dear_documents", items.rows.where(IS_DEAR).drop("readable"))
+    return item_figures(items.rows.select("*", F.expr(_SECTIONS)), "section", "label").orderBy("section", "label")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import above
 from marketsift.functions.text import first_word
+from marketsift.plans.catalog.documents import IS_DEAR, item_figures
 from marketsift.sites import catalogs
 from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_pages, read_table
@@ -14,6 +15,13 @@ from marketsift.workspace import stage
 
 log = logging.getLogger(__name__)
 
+BOOKS = "books"
+
+_BOOK_SCHEMA = """
+    page_id bigint, card_pos int, name string, price_text string, price double, category string, team string,
+    captured_at timestamp_ntz
+"""
+
 
 def load_book_catalog(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Append the books whose price parses to ``books``, and return every book with its ``outcome``.
@@ -23,7 +31,7 @@ def load_book_catalog(spark: SparkSession, data_dir: Source, out: Destination =
     store = open_store(spark, out)
     found = catalogs.books(read_pages(spark, data_dir), read_table(spark, data_dir, "crawls"))
     books = stage(found, loaded=F.count("price"), rejected=F.expr("count_if(price IS NULL)"))
-    store.append("books", books.rows.where("price IS NOT NULL"))
+    store.append(BOOKS, books.rows.where("price IS NOT NULL"))
     if books.figures["rejected"]:
         store.append("rejected_books", books.rows.where("price IS NULL").drop("price"))
         log.warning("%(rejected)d price texts do not parse; rejected_books lists each", books.figures)
@@ -34,6 +42,25 @@ def load_book_catalog(spark: SparkSession, data_dir: Source, out: Destination =
     )
 
 
+def report_stored_books(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+    """Counts and prices per category of the collection ``books``, earlier loads included, dearest first.
+
+    Those over 100 replace ``reports/dear_books``, and the number per team replaces ``reports/books_per_team``.
+    """
+    books = open_store(spark, data_dir).read(BOOKS, _BOOK_SCHEMA)
+    per_team = books.groupBy("team").agg(F.expr("count(*) AS books"))
+    open_store(spark, out).publish({"reports/dear_books": books.where(IS_DEAR), "reports/books_per_team": per_team})
+    categories = item_figures(books, "category").drop("over_100").withColumnRenamed("documents", "books")
+    return categories.orderBy(F.desc("avg_price"), "category")
+
+
+def book_market_from_pages(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+    """From bookshop pages through the stored collection of validated books to their prices per category."""
+    store = open_store(spark, out)
+    load_book_catalog(spark, data_dir, store)
+    return report_stored_books(spark, store, store)
+
+
 def extract_marketplace_items(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The marketplace's goods with their whole price, and the category and team of their crawl."""
     return catalogs.marketplace_items(read_pages(spark, data_dir), read_table(spark, data_dir, "crawls"))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.functions.documents import parse_object
+from marketsift.functions.documents import member, parse_object
 from marketsift.functions.numbers import first_comma_as_dot, first_number_text, only_digits
 from marketsift.functions.prices import dotted_price_text, join_price_parts
 from marketsift.functions.text import first_non_empty, first_word, or_default, strip
@@ -68,7 +68,7 @@ def _storefront_offer(card: Column) -> Offer:
 
 
 def _shop_a_offer(card: Column) -> Offer:
-    embedded_id = F.try_variant_get(parse_object(card["data"]), "$.id", "string")
+    embedded_id = member(parse_object(card["data"]), "id").try_cast("string")
     linked_id = F.replace(F.substring_index(card["link"], "-", -1), F.lit(".html"))
     return {
         **_storefront_offer(card),

@@ -463,6 +463,15 @@ def load_book_catalog(folder):
             yield dict(row, outcome="rejected" if price is None else "loaded", **_stamp(page, crawls))
 
 
+def book_market_from_pages(folder):
+    loaded = [book for book in load_book_catalog(folder) if book["outcome"] == "loaded"]
+    for category, books in _grouped((book["category"], book) for book in loaded):
+        prices = [book["price"] for book in books]
+        named = [book["price"] for book in books if book["name"] is not None]
+        counts = dict(books=len(books), named_items=len(named), valid_items=sum(price > 0 for price in named))
+        yield dict(counts, category=category, avg_price=fmean(prices), min_price=min(prices), max_price=max(prices))
+
+
 def extract_marketplace_items(folder):
     crawls = _crawls(folder)
     for page, place, card in _cards(folder, "marketplace", SEARCH_RESULT):

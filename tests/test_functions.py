@@ -12,6 +12,7 @@ from marketsift.functions import aggregates, documents, links, numbers, packs, p
 from marketsift.plans.products.cleaning import NO_SPECIALTY, SPECIALTIES
 
 HUGE = "9" * 400
+DEEP = "[" * 20_000 + "]" * 20_000
 
 CASES = {
     "strip": (text.strip, {"\xa0\n a b \t": "a b", "": "", None: None}),
@@ -64,6 +65,14 @@ CASES = {
         {'{"a": 1e3}': "number", '{"a": "1"}': "string", '{"a": null}': "null", '{"A": 1}': None}
         | {'{"a": []}': "array", '{"a": 1} x': None, '{"a": 1}, 2]': None, '[{"a": 1}]': None},
     ),
+    "beyond the variant parser": (
+        lambda c: documents.if_string(documents.member(documents.parse_object(c), "a")),
+        {f'{{"b": {DEEP}, "a": "}}:\\"\\u00f1"}}': '}:"ñ', f'{{"{"n" * 60_000}": 1,\n"a": "x"}} ': "x"}
+        | {'{"b": {"c": 1, "c": 2, "a": "y"}, "a": "x"}': "x", '{"a": "y", "a": "x"}': "x"}
+        | {f'{{"b": {HUGE * 3}, "a": "x"}}': "x", f'{{"a": "x", "b": {DEEP[:-1]}}}': None}
+        | {f'{{"a": "x", "b": {DEEP}}}, {{"seal": true}}': None, '{"a": "x", "b": {"c": "\\q"}}': None}
+        | {'{"a": "x", "b": [1,]}': None, '{"a": "x", "b": [NaN]}': None, """{"a": "x", "b": ['c']}""": None},
+    ),
     "parse_capture_time": (
         times.parse_capture_time,
         {"2026-03-29 02:30:00": datetime(2026, 3, 29, 2, 30), "2026-02-30 10:00:00": None}
