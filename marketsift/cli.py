@@ -7,13 +7,14 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import UnionType
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from marketsift import plans, streaming
 from marketsift.session import build_session
-from marketsift.sources.store import Store
+from marketsift.sources.store import NothingToStore, Store
 
 Job = Callable[..., DataFrame]
 
@@ -36,8 +37,9 @@ def _job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     for name, _, value in (assignment.partition("=") for assignment in assignments):
         if name not in parameters:
             raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has {', '.join(parameters) or 'none'}")
-        is_literal = parameters[name].annotation in (int, float, bool)
-        arguments[name] = json.loads(value.lower()) if is_literal else value
+        kind = parameters[name].annotation
+        is_text = kind is str or (isinstance(kind, UnionType) and str in kind.__args__)
+        arguments[name] = value if is_text else json.loads(value.lower() if kind is bool else value)
     return arguments
 
 
@@ -51,7 +53,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--data-format", default="parquet", help="read parquet, orc or json, or through this connector")
     run.add_argument("--out", help="store the job's tables here, and its result as results/JOB")
     run.add_argument("--format", default="parquet", help="store as parquet, orc or json, or through this connector")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter: text or JSON")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
@@ -70,14 +72,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("marketsift").setLevel(logging.INFO)
     job = jobs[options.job]
     arguments = _job_arguments(job, options.set)
-    out = inspect.signature(job).parameters.get("out")
+    parameters = inspect.signature(job).parameters
+    if "fail_if_empty" in parameters:
+        arguments.setdefault("fail_if_empty", True)
+    out = parameters.get("out")
     if out and out.default is out.empty and not options.out:
         raise SystemExit(f"{options.job} needs --out")
     spark = build_session(options.master)
     store = Store(spark, options.out, options.format) if options.out else None
     if out:
         arguments["out"] = store
-    result = job(spark, Store(spark, options.data, options.data_format), **arguments)
+    try:
+        result = job(spark, Store(spark, options.data, options.data_format), **arguments)
+    except NothingToStore as error:
+        raise SystemExit(f"{options.job}: {error}") from error
     if store:
         store.replace(f"results/{options.job}", result)
         result = store.read(f"results/{options.job}", result.schema)

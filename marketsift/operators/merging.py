@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.workspace import stage
+from marketsift.workspace import Staged
 
 # The largest measured table that is sent to every executor.
 BROADCAST_BYTES = 32 << 20
@@ -51,15 +51,14 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot_key_rows: int = HOT_KEY_ROWS
+    staged: Staged, table: DataFrame, key: str, how: str = "left", hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Like ``lookup``, for a table whose rows may be far wider than the distinct ``rows`` they join.
+    """Like ``lookup``, for a table whose rows may be far wider than the distinct staged rows they join.
 
     Adaptive execution goes by the size of a join's input and would overlook a hot key whose output
-    is vast. So the rows are checkpointed and counted, each hot key's rows are dealt into shards, and
+    is vast. So the rows are counted by key, each hot key's rows are dealt into shards, and
     only that key's table row is copied to them. There are fewer than ``MOST_HOT_KEYS`` to broadcast.
     """
-    staged = stage(rows)
     shard_rows = max(hot_key_rows, math.ceil(staged.size / MOST_HOT_KEYS))
     if staged.size <= shard_rows:
         return staged.rows.join(table, key, how)
@@ -71,16 +70,6 @@ def salted_lookup(
         return side.select("*", key_hash).join(hot_keys, "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
 
     shards = F.expr("coalesce(_shards, 1)")
-    dealt = salted(staged.rows, F.pmod(F.xxhash64(*rows.columns), shards))
+    dealt = salted(staged.rows, F.pmod(F.xxhash64(*staged.rows.columns), shards))
     copied = salted(table, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
-
-
-def latest_details(captures: DataFrame) -> DataFrame:
-    """Per ``url``, what was read from its latest capture among the detail pages."""
-    return latest_per_key(captures, ["url"], ["captured_at", "detail_id"]).drop("captured_at")
-
-
-def attach_details(cards: DataFrame, details: DataFrame, how: str = "left") -> DataFrame:
-    """Add to each card the columns of the ``latest_details`` row whose url is the card's ``link``."""
-    return salted_lookup(cards, details.drop("detail_id").withColumnRenamed("url", "link"), "link", how)

@@ -1,0 +1,36 @@
+"""Pages that a collector saved as files, beside its log of what it fetched."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.functions.text import empty_as_null, first_match
+from marketsift.operators.cards import page_fields
+from marketsift.operators.merging import latest_per_key
+from marketsift.plans.crawls.pages import TITLE
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import Source, read_page_files, read_pages, read_table
+
+log = logging.getLogger(__name__)
+
+
+def import_page_archive(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+    """Store saved HTML files as the table ``result_pages``, and show each page's size, digest and title.
+
+    The data folder holds the table ``fetch_log`` and, at any depth, files named ``PAGE_ID.html``. Every log
+    entry is stored, with null html if its file is missing or empty. Of two files of one name, that with the
+    greater path counts. Afterwards ``out`` serves as the data folder of the extraction jobs.
+    """
+    archive, store = open_store(spark, data_dir), open_store(spark, out)
+    fetches = read_table(spark, archive, "fetch_log")
+    page_id = first_match("url", r"/(-?[0-9]+)\.html\z").try_cast("long")
+    files = read_page_files(spark, archive.root).withColumn("page_id", page_id).where("page_id IS NOT NULL")
+    pages = fetches.join(latest_per_key(files, ["page_id"], ["url"]).drop("url"), "page_id", "left")
+    figures = store.replace("result_pages", pages, missing=F.expr("count_if(html IS NULL)"))
+    if figures["missing"]:
+        log.warning("%(missing)d of %(count)d logged pages have no file, or an empty one", figures)
+
+    digests = {"html_bytes": F.octet_length("html").cast("long"), "html_sha256": F.sha2("html", 256)}
+    titled = page_fields(read_pages(spark, store).withColumns(digests), [*fetches.columns, *digests], title=TITLE)
+    return titled.withColumn("title", empty_as_null("title"))

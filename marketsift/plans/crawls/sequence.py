@@ -7,9 +7,13 @@ from marketsift.operators.cards import Field, page_fields
 from marketsift.operators.merging import latest_per_key, lookup
 from marketsift.operators.paging import expected_pages, walk_links
 from marketsift.sources.tables import Source, read_pages, read_table
+from marketsift.workspace import stage
 
 CAPTURE_ORDER = ("captured_at", "page_id")
 
+# What a crawl's id and site take in a join's hash table.
+_CRAWL_BYTES = 64
+
 # The markup of the sites' pagers.
 _PAGER_ANCHORS = "a[class*=next], a[class*=pagination]"
 _PAGER_FIELDS = {
@@ -54,11 +58,11 @@ def crawl_page_manifest(spark: SparkSession, data_dir: Source) -> DataFrame:
 def follow_next_links(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rebuild each crawl's page sequence by following the stored pages' next links from its start URL."""
     next_links, site = _next_links(), F.col("site")
-    crawls = read_table(spark, data_dir, "crawls").where(site.isin(*next_links))
-    # The crawl's site decides which pager counts. Reading all kinds first keeps the markup out of that join.
-    pagers = page_fields(read_pages(spark, data_dir), ["crawl_id", "url", *CAPTURE_ORDER], **_PAGER_FIELDS)
+    crawls = stage(read_table(spark, data_dir, "crawls").where(site.isin(*next_links)))
+    # The crawl's site decides which pager counts, and the pages of other crawls are not parsed at all.
+    pages = read_pages(spark, data_dir).drop("site")
+    chained = lookup(pages, crawls.rows.select("crawl_id", "site"), "crawl_id", "inner", crawls.size * _CRAWL_BYTES)
+    pagers = page_fields(chained, ["crawl_id", "site", "url", *CAPTURE_ORDER], **_PAGER_FIELDS)
     next_url = F.coalesce(*(F.when(site == name, link) for name, link in next_links.items()))
-    captures = lookup(pagers, crawls.select("crawl_id", "site"), "crawl_id", "inner").select(
-        "crawl_id", "url", *CAPTURE_ORDER, next_url.alias("next_url")
-    )
-    return walk_links(crawls, latest_per_key(captures, ["crawl_id", "url"], CAPTURE_ORDER))
+    captures = pagers.select("crawl_id", "url", *CAPTURE_ORDER, next_url.alias("next_url"))
+    return walk_links(crawls.rows, latest_per_key(captures, ["crawl_id", "url"], CAPTURE_ORDER))

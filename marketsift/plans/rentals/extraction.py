@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.sites import aggregator, classifieds, portal
+from marketsift.sites.listing import LISTING_COLUMNS, RentalSite, complete_cards, parse_pages, stage_cards
 from marketsift.sources.csv_files import export_csv
 from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_pages
@@ -14,31 +15,36 @@ from marketsift.workspace import Tally
 log = logging.getLogger(__name__)
 
 
-def extract_classified_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The classifieds site's listings, with area and amenities mined from each advert's description."""
-    return classifieds.listings(read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages"))
-
+def site_listings(spark: SparkSession, source: Source, *sites: RentalSite) -> DataFrame:
+    """The sites' standard rental records, each with its ``site``, from one scan of the result pages.
 
-def extract_aggregator_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The aggregator's listings, with decoded links and the amenities that their detail pages mention.
-
-    Pages without cards, often block pages, draw a warning. They are counted as the cards are checkpointed.
+    Pages without cards, often block pages, draw a warning.
     """
     pages = Tally(
-        aggregator.parse_pages(read_pages(spark, data_dir)),
+        parse_pages(read_pages(spark, source), sites),
         empty=F.expr("count_if(size(cards) = 0)"),
         example=F.expr("min(if(size(cards) = 0, page_id, NULL))"),
     )
-    listings = aggregator.listings(pages.rows, read_pages(spark, data_dir, "detail_pages"))
-    figures = pages.figures()
+    cards = stage_cards(pages.rows, sites)
+    figures = {**pages.figures(), "sites": ", ".join(site.name for site in sites)}
     if figures["empty"]:
-        log.warning("%(empty)d of %(count)d aggregator pages have no cards, such as page %(example)d", figures)
-    return listings
+        log.warning("%(empty)d of %(count)d %(sites)s pages have no cards, such as page %(example)d", figures)
+    return complete_cards(cards, read_pages(spark, source, "detail_pages"), sites).select("site", *LISTING_COLUMNS)
+
+
+def extract_classified_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The classifieds site's listings, with area and amenities mined from each advert's description."""
+    return site_listings(spark, data_dir, classifieds.LISTINGS).drop("site")
+
+
+def extract_aggregator_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The aggregator's listings, with decoded links and the amenities that their detail pages mention."""
+    return site_listings(spark, data_dir, aggregator.LISTINGS).drop("site")
 
 
 def extract_portal_listings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The portal's listings, filled from specification tables; adverts that are not active get price 0."""
-    return portal.listings(read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages"))
+    return site_listings(spark, data_dir, portal.LISTINGS).drop("site")
 
 
 def portal_spec_sheets(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -1,10 +1,12 @@
 """Mean rent by city, rooms and amenity.
 
 Reports on raw adverts take a ``reading`` of the price text. The default joins all its digits, which
-pushes a rent with a discount badge out of the plausible band; ``first_amount`` keeps it.
+pushes a rent with a discount badge out of the plausible band; ``first_amount`` keeps it. The ``band`` of
+rents, the ``cities`` in order of priority and the ``amenities`` with their keywords can be replaced too.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,13 @@ from pyspark.sql import functions as F
 from marketsift.functions.links import canonical_link
 from marketsift.functions.numbers import above
 from marketsift.functions.prices import RENT_READINGS
-from marketsift.functions.text import first_label, keyword_flags, or_default
+from marketsift.functions.text import Lexicon, first_label, keyword_flags, or_default
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.reports import price_by, price_by_each
-from marketsift.plans.rentals.adverts import room_counts
+from marketsift.plans.rentals.adverts import load_rental_ads, room_counts, stored_adverts
 from marketsift.plans.rentals.snapshot import RECORD_ORDER, latest_listings
 from marketsift.sites import classifieds, portal
-from marketsift.sites.listing import CITIES, CITIES_AS_WRITTEN, OTHER_CITY, ROOMS
+from marketsift.sites.listing import CITIES, OTHER_CITY, ROOMS, extract_records
 from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_pages, read_table
 
@@ -28,6 +30,8 @@ log = logging.getLogger(__name__)
 RENT_BAND = (150_000, 1_500_000)
 PORTAL_PRICE_FLOOR = 10_000
 
+CITY_NAMES = tuple(CITIES)
+
 # Amenity keywords in lower case: for an advert's description, for its title, and for the two together.
 DESCRIPTION_KEYWORDS = {
     "gym": ["gimnasio", "gym"],
@@ -42,71 +46,136 @@ STUDY_KEYWORDS = {
 }
 
 
-def is_monthly_rent() -> Column:
+def is_monthly_rent(band: Sequence[float] = RENT_BAND) -> Column:
     """Whether a price is plausible as a monthly rent."""
-    return F.col("price").between(*RENT_BAND)
+    return F.col("price").between(*band)
+
+
+def _monthly_rents(ads: DataFrame, reading: str, band: Sequence[float]) -> DataFrame:
+    return derive_once(ads, "price", RENT_READINGS[reading]("price_text")).where(is_monthly_rent(band))
+
 
+def _city_as_written(cities: Sequence[str], default: str | None = None) -> Column:
+    return first_label("address", {city: [city] for city in cities}, default)
 
-def _monthly_rents(ads: DataFrame, reading: str) -> DataFrame:
-    return derive_once(ads, "price", RENT_READINGS[reading]("price_text")).where(is_monthly_rent())
+
+def _report_size(adverts: DataFrame) -> None:
+    if count := adverts.count():
+        log.info("read %d adverts", count)
+    else:
+        log.warning("there are no adverts to report on")
 
 
-def consolidated_rent_report(spark: SparkSession, data_dir: Source) -> DataFrame:
+def consolidated_rent_report(
+    spark: SparkSession, data_dir: Source, band: Sequence[float] = RENT_BAND, cities: Sequence[str] = CITY_NAMES
+) -> DataFrame:
     """Mean rent by city and bedrooms across all sites, counting each advert once, at its latest price."""
     records = read_table(spark, data_dir, "listing_records")
     adverts = records.select(canonical_link("link").alias("link"), "address", "bedrooms", "price", *RECORD_ORDER)
-    rents = latest_listings(adverts).where(is_monthly_rent())
-    keys = {"city": first_label("address", CITIES, OTHER_CITY), "bedrooms": or_default("bedrooms", 0)}
+    rents = latest_listings(adverts).where(is_monthly_rent(band))
+    city = first_label("address", {city: [city.lower()] for city in cities}, OTHER_CITY)
+    keys = {"city": city, "bedrooms": or_default("bedrooms", 0)}
     return price_by(rents.withColumns(keys), *keys)
 
 
-def rent_by_feature(spark: SparkSession, data_dir: Source, reading: str = "digits_price") -> DataFrame:
+def rent_by_feature(
+    spark: SparkSession, data_dir: Source, reading: str = "digits_price", band: Sequence[float] = RENT_BAND
+) -> DataFrame:
     """Mean rent by number of bedrooms, of bathrooms and of parking spaces."""
     ads = read_table(spark, data_dir, "rental_ads")
-    if count := ads.count():
-        log.info("read %d adverts", count)
-    else:
-        log.warning("there are no adverts to report on")
-    return price_by_each(_monthly_rents(ads, reading).select("price", *room_counts()), ROOMS, "feature", "amount")
+    _report_size(ads)
+    return price_by_each(_monthly_rents(ads, reading, band).select("price", *room_counts()), ROOMS, "feature", "amount")
 
 
-def rent_by_city_and_feature(spark: SparkSession, data_dir: Source, reading: str = "digits_price") -> DataFrame:
+def rent_by_city_and_feature(
+    spark: SparkSession,
+    data_dir: Source,
+    reading: str = "digits_price",
+    band: Sequence[float] = RENT_BAND,
+    cities: Sequence[str] = CITY_NAMES,
+) -> DataFrame:
     """Mean rent per city: overall, under the feature ``all``, and by bedrooms, bathrooms and parking."""
-    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading).select(
-        first_label("address", CITIES_AS_WRITTEN, OTHER_CITY).alias("city"),
-        "price",
-        F.expr("int(NULL) AS `all`"),
-        *room_counts(),
+    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading, band).select(
+        _city_as_written(cities, OTHER_CITY).alias("city"), "price", F.expr("int(NULL) AS `all`"), *room_counts()
     )
     return price_by_each(rents, ["all", *ROOMS], "feature", "amount", within=["city"])
 
 
-def amenity_rent_impact(spark: SparkSession, data_dir: Source, reading: str = "digits_price") -> DataFrame:
+def amenity_rent_impact(
+    spark: SparkSession,
+    data_dir: Source,
+    reading: str = "digits_price",
+    band: Sequence[float] = RENT_BAND,
+    amenities: Lexicon = DESCRIPTION_KEYWORDS,
+    title_keywords: Lexicon = TITLE_KEYWORDS,
+) -> DataFrame:
     """Mean rent with and without a gym, barbecue areas, a laundry and green areas, going by advert text."""
-    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading)
-    flags = keyword_flags("description", DESCRIPTION_KEYWORDS)
-    for amenity, in_title in keyword_flags("title", TITLE_KEYWORDS).items():
-        flags[amenity] = F.greatest(flags[amenity], in_title)
+    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading, band)
+    flags, in_title = keyword_flags("description", amenities), keyword_flags("title", title_keywords)
+    for amenity in flags.keys() & in_title.keys():
+        flags[amenity] = F.greatest(flags[amenity], in_title[amenity])
     texts = rents.selectExpr("price", "lower(title) AS title", "lower(description) AS description")
     return price_by_each(texts.withColumns(flags), list(flags), "amenity", "present")
 
 
-def amenity_study(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def amenity_study(
+    spark: SparkSession,
+    data_dir: Source,
+    out: Destination = None,
+    band: Sequence[float] = RENT_BAND,
+    cities: Sequence[str] = CITY_NAMES,
+    amenities: Lexicon = STUDY_KEYWORDS,
+) -> DataFrame:
     """From classifieds pages to mean rent with and without each of five amenities in the two cities.
 
-    The adverts are appended to ``described_adverts``, and the report covers that whole collection.
+    The adverts are appended to ``described_adverts``, and the report covers that whole collection. They
+    are flagged as they are stored, so an amenity that is added later is null for the earlier ones.
     """
     store = open_store(spark, out)
     pages, details = read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages")
-    adverts = classifieds.described_adverts(pages, details, STUDY_KEYWORDS)
+    adverts = extract_records(pages, details, classifieds.described_adverts(amenities)).drop("site")
     store.append("described_adverts", adverts)
     rents = (
         store.read("described_adverts", adverts.schema)
-        .where(is_monthly_rent())
-        .withColumn("city", first_label("address", CITIES_AS_WRITTEN))
+        .where(is_monthly_rent(band))
+        .withColumn("city", _city_as_written(cities))
         .where("city IS NOT NULL")
     )
-    return price_by_each(rents, list(STUDY_KEYWORDS), "amenity", "present", within=["city"])
+    return price_by_each(rents, list(amenities), "amenity", "present", within=["city"])
+
+
+def report_stored_adverts(
+    spark: SparkSession,
+    data_dir: Source,
+    band: Sequence[float] = RENT_BAND,
+    cities: Sequence[str] = CITY_NAMES,
+    amenities: Lexicon = STUDY_KEYWORDS,
+) -> DataFrame:
+    """Mean rent by city, rooms and amenities in the collection ``rental_adverts``, earlier loads included.
+
+    Every advert counts under its own city and under ``all``. Amenities are reported for the listed cities only.
+    """
+    adverts = stored_adverts(open_store(spark, data_dir))
+    _report_size(adverts)
+    rents = adverts.where(is_monthly_rent(band)).withColumn("text", F.lower(F.concat_ws(" ", "title", "description")))
+    features = rents.withColumns({"all": F.lit(None).cast("int"), **keyword_flags("text", amenities)})
+    placed = features.withColumn("city", F.explode(F.array(_city_as_written(cities, OTHER_CITY), F.lit("all"))))
+    report = price_by_each(placed, ["all", *ROOMS, *amenities], "feature", "amount", within=["city"])
+    return report.where(F.col("city").isin(*cities) | ~F.col("feature").isin(*amenities))
+
+
+def rental_analysis_run(
+    spark: SparkSession,
+    data_dir: Source,
+    out: Destination = None,
+    band: Sequence[float] = RENT_BAND,
+    cities: Sequence[str] = CITY_NAMES,
+    amenities: Lexicon = STUDY_KEYWORDS,
+) -> DataFrame:
+    """Append the raw adverts to the stored collection, then report its rents by city, rooms and amenities."""
+    store = open_store(spark, out)
+    load_rental_ads(spark, data_dir, store)
+    return report_stored_adverts(spark, store, band, cities, amenities)
 
 
 def portal_room_report(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:

@@ -1,19 +1,19 @@
 """The listing snapshot: one row per advert across all sites, holding its latest validly priced record."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import above
 from marketsift.functions.text import fold_address
-from marketsift.operators.merging import latest_per_key, union_sources
+from marketsift.operators.merging import latest_per_key
+from marketsift.plans.rentals.extraction import site_listings
 from marketsift.sites import aggregator, classifieds, portal
 from marketsift.sites.listing import MEASURES
-from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source, read_pages, read_table
-from marketsift.workspace import side_by_side, stage
+from marketsift.sources.store import Destination, NothingToStore, Store, open_store
+from marketsift.sources.tables import Source, read_table
+from marketsift.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +37,12 @@ def latest_listings(records: DataFrame, order: tuple[str, ...] = RECORD_ORDER) -
     return latest.withColumn("address", fold_address("address"))
 
 
-def _replace_snapshot(store: Store, snapshot: DataFrame, any_records: bool) -> DataFrame:
+def _replace_snapshot(store: Store, snapshot: DataFrame, any_records: bool, fail_if_empty: bool) -> DataFrame:
     if not any_records:
-        log.error("no site delivered any record; the stored snapshot is left as it is")
+        problem = "no site delivered any record; the stored snapshot is left as it is"
+        if fail_if_empty:
+            raise NothingToStore(problem)
+        log.error(problem)
         return snapshot.limit(0)
     log.info("the snapshot holds %d listings", store.replace(SNAPSHOT, snapshot)["count"])
     return store.read(SNAPSHOT, snapshot.schema)
@@ -68,10 +71,13 @@ def rental_source_health(spark: SparkSession, data_dir: Source) -> DataFrame:
     return expected.join(delivered, "site", "left").fillna(0).withColumn("verdict", F.expr(verdict))
 
 
-def consolidate_listings(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def consolidate_listings(
+    spark: SparkSession, data_dir: Source, out: Destination = None, fail_if_empty: bool = False
+) -> DataFrame:
     """Merge the delivered records of all sites into a new snapshot, which replaces the stored one.
 
-    A silent site draws a warning. If there are no records at all, nothing is written or returned.
+    A silent site draws a warning. If there are no records at all, nothing is written, and the job
+    returns no rows or, with ``fail_if_empty``, raises ``NothingToStore``.
     """
     records = read_table(spark, data_dir, "listing_records")
     sources = rental_source_health(spark, data_dir).select("site", "records").collect()
@@ -79,25 +85,22 @@ def consolidate_listings(spark: SparkSession, data_dir: Source, out: Destination
         _report_source(*source)
     any_records = any(source.records for source in sources) or not records.isEmpty()
     columns = ("record_id", "link", "site", "captured_at", "title", "address", "price", *MEASURES)
-    return _replace_snapshot(open_store(spark, out), latest_listings(records.selectExpr(*columns)), any_records)
+    snapshot = latest_listings(records.selectExpr(*columns))
+    return _replace_snapshot(open_store(spark, out), snapshot, any_records, fail_if_empty)
 
 
-def rental_snapshot_from_pages(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def rental_snapshot_from_pages(
+    spark: SparkSession, data_dir: Source, out: Destination = None, fail_if_empty: bool = False
+) -> DataFrame:
     """Extract the three rental sites' stored pages into a new snapshot, which replaces the stored one.
 
-    The records are checkpointed, so the pages are parsed once and each site's yield is known
-    before the snapshot is touched. If no site yields any, nothing is written or returned.
+    The records are checkpointed, so each site's yield is known before the snapshot is touched. If no
+    site yields any, the job ends as ``consolidate_listings`` does.
     """
-    pages, details = read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages")
-    extractions = {
-        classifieds.SITE: partial(classifieds.listings, pages, details),
-        aggregator.SITE: partial(aggregator.listings, aggregator.parse_pages(pages), details),
-        portal.SITE: partial(portal.listings, pages, details),
-    }
-    sources = dict(zip(extractions, side_by_side(spark, extractions.values())))
-    pooled = union_sources(listings.select(F.lit(site).alias("site"), "*") for site, listings in sources.items())
-    records = stage(pooled, **{site: F.count_if(F.col("site") == site) for site in sources})
-    for site in sources:
+    sites = classifieds.LISTINGS, aggregator.LISTINGS, portal.LISTINGS
+    yields = {site.name: F.count_if(F.col("site") == site.name) for site in sites}
+    records = stage(site_listings(spark, data_dir, *sites), **yields)
+    for site in yields:
         _report_source(site, records.figures[site])
     snapshot = latest_listings(records.rows, ("captured_at", "page_id", "card_pos"))
-    return _replace_snapshot(open_store(spark, out), snapshot, records.size > 0)
+    return _replace_snapshot(open_store(spark, out), snapshot, records.size > 0, fail_if_empty)

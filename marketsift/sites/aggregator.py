@@ -1,16 +1,15 @@
 """The aggregator: cards hide their link in base64 and state city, area and rooms in running text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketsift.functions import let
 from marketsift.functions.links import decode_base64
 from marketsift.functions.numbers import count_or_zero, digits_before
 from marketsift.functions.prices import strict_price
-from marketsift.functions.text import first_label, keyword_flags
-from marketsift.operators.cards import Field, Layout, cards_by_page, explode_cards, of_site, page_fields
-from marketsift.operators.cleaning import derive_once
-from marketsift.operators.merging import attach_details, latest_details
-from marketsift.sites.listing import CAPTURE_COLUMNS, LISTING_COLUMNS, PAGE_COLUMNS
+from marketsift.functions.text import first_label, keyword_flags, or_default
+from marketsift.operators.cards import Field, Layout
+from marketsift.sites.listing import RentalSite, named
 
 SITE = "aggregator"
 HOST = "https://aggregator.example"
@@ -42,40 +41,38 @@ AMENITY_KEYWORDS = {
 }
 
 
-def _link(card: Column, host: str) -> Column:
+def _link(card: Column) -> Column:
     """The host plus the decoded destination, or a path made from the id; null if it does not decode."""
     destination = card["destination"]
     by_id = F.concat(F.lit("/propiedad_id_"), card["id"])
-    return F.concat(F.lit(host), F.when(destination != "", decode_base64(destination)).otherwise(by_id))
-
-
-def _amenities(detail_pages: DataFrame, host: str) -> DataFrame:
-    own_pages = detail_pages.where(F.col("url").startswith(host))
-    captures = page_fields(own_pages, CAPTURE_COLUMNS, text=Field(None, "visible_text"))
-    flagged = captures.withColumn("text", F.lower("text")).withColumns(keyword_flags("text", AMENITY_KEYWORDS))
-    return latest_details(flagged.drop("text"))
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """The site's result pages, each with its ``cards``."""
-    return cards_by_page(of_site(pages, SITE), LAYOUT, PAGE_COLUMNS)
-
-
-def listings(parsed_pages: DataFrame, detail_pages: DataFrame, host: str = HOST) -> DataFrame:
-    """Standard rental records from ``parse_pages``: the priced cards in the two cities with a real link.
-
-    A card without a stored detail page stays, with no amenities.
-    """
-    card = F.col("card")
-    cards = explode_cards(parsed_pages).where(card["id"] != "")
-    cards = derive_once(cards, "price", strict_price(card["price"], PRICE_DECORATION)).where("price > 0")
-    cards = derive_once(cards, "link", _link(card, host)).where("NOT contains(link, 'javascript')")
-    cards = derive_once(cards, "text", F.lower(card["text"])).withColumns(
-        {
-            "title": F.lit(TITLE),
-            "address": first_label("text", CITIES),
-            **{name: count_or_zero(digits_before("text", units)) for name, units in UNITS.items()},
-        }
-    )
-    flagged = attach_details(cards.where("address IS NOT NULL"), _amenities(detail_pages, host))
-    return flagged.fillna(0, list(AMENITY_KEYWORDS)).selectExpr(*LISTING_COLUMNS)
+    return F.concat(F.lit(HOST), F.when(destination != "", decode_base64(destination)).otherwise(by_id))
+
+
+def _read_card(card: Column) -> Column:
+    def read(text: Column) -> Column:
+        stated = {name: count_or_zero(digits_before(text, units)) for name, units in UNITS.items()}
+        price = strict_price(card["price"], PRICE_DECORATION)
+        return named(link=_link(card), address=first_label(text, CITIES), price=price, **stated)
+
+    def if_usable(values: Column) -> Column:
+        is_placed = values["address"].isNotNull() & ~values["link"].contains("javascript")
+        return F.when(is_placed & (values["price"] > 0), values)
+
+    return F.when(card["id"] != "", let(let(F.lower(card["text"]), read), if_usable))
+
+
+def _amenities(page: Column) -> Column:
+    return let(F.lower(page["text"]), lambda text: named(**keyword_flags(text, AMENITY_KEYWORDS)))
+
+
+def _listing(card: Column, amenities: Column) -> dict[str, Column]:
+    return {
+        "title": F.lit(TITLE),
+        **{name: card[name] for name in ("link", "address", "price", *UNITS)},
+        **{name: or_default(amenities[name], 0) for name in AMENITY_KEYWORDS},
+    }
+
+
+# Standard rental records: the priced cards in the two cities with a real link. A card without a stored
+# detail page stays, with no amenities.
+LISTINGS = RentalSite(SITE, LAYOUT, _read_card, {"text": Field(None, "visible_text")}, _amenities, _listing)

@@ -1,31 +1,18 @@
 """The classifieds site: cards show price and room icons, and the detail page holds a free description."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.functions import let
 from marketsift.functions.numbers import count_or_zero, digits_before, joined_count
 from marketsift.functions.prices import digits_price, strict_price
 from marketsift.functions.text import Lexicon, is_filled, keyword_flags, or_default
-from marketsift.operators.cards import (
-    Field,
-    Layout,
-    extract_cards,
-    items_by_marker,
-    items_by_position,
-    of_site,
-    page_fields,
-)
-from marketsift.operators.merging import attach_details, latest_details
-from marketsift.sites.listing import (
-    CAPTURE_COLUMNS,
-    LISTING_COLUMNS,
-    NO_ADDRESS,
-    NO_DESCRIPTION,
-    PAGE_COLUMNS,
-)
+from marketsift.operators.cards import Field, Layout, extract_cards, items_by_marker, items_by_position, of_site
+from marketsift.sites.listing import NO_ADDRESS, NO_DESCRIPTION, PAGE_COLUMNS, ROOMS, RentalSite, named
 
 SITE = "classifieds"
 
@@ -74,59 +61,67 @@ def valid_cards(pages: DataFrame, *fields: str, keep: Sequence[str] = PAGE_COLUM
     return cards.where(is_valid(F.col("card")))
 
 
-def _typed_cards(pages: DataFrame, no_address: str) -> DataFrame:
-    card = F.col("card")
+def _read_card(card: Column, no_address: str) -> Column:
     rooms = items_by_marker(card["items"], card["item_markups"], ROOM_ICONS)
-    return valid_cards(pages, "location", "items", "item_markups").select(
-        *PAGE_COLUMNS,
-        "card_pos",
-        "card.link",
-        "card.title",
-        or_default("card.location", no_address).alias("address"),
-        digits_price("card.price").alias("price"),
-        *(joined_count(text).alias(name) for name, text in rooms.items()),
+    values = named(
+        link=card["link"],
+        title=card["title"],
+        address=or_default(card["location"], no_address),
+        price=digits_price(card["price"]),
+        **{name: joined_count(text) for name, text in rooms.items()},
     )
+    return F.when(is_valid(card), values)
 
 
-def _with_mined_details(cards: DataFrame, detail_pages: DataFrame, lexicon: Lexicon, how: str, *keep: str) -> DataFrame:
-    """Add ``area_m2`` and the lexicon's flags, as found in each card's title, a space and its description.
-
-    A description is mined whole before the join, not once for every card that links to it. Its
-    opening travels with the findings, to catch a phrase that begins in the title and ends in it.
-    All sites' detail pages are searched, since a card may link to a page stored under another.
-    """
+def _mine(page: Column, lexicon: Lexicon, **more: Column) -> Column:
+    """The area and flags of a whole description, and its ``opening``, for a phrase that begins in the title."""
     longest_phrase = max(map(len, chain(AREA_UNITS, *lexicon.values())))
-    flags = keyword_flags("text", lexicon)
-    captures = page_fields(detail_pages, CAPTURE_COLUMNS, description=DESCRIPTION)
-    findings = captures.withColumn("text", F.lower("description")).select(
-        *CAPTURE_COLUMNS,
-        *keep,
-        F.substring("text", 1, longest_phrase).alias("opening"),
-        digits_before("text", AREA_UNITS).alias("area_m2"),
-        *(flag.alias(name) for name, flag in flags.items()),
-    )
-    return (
-        attach_details(cards, latest_details(findings).where("opening IS NOT NULL"), how)
-        .withColumn("text", F.concat_ws(" ", F.lower("title"), "opening"))
-        .withColumn("area_m2", count_or_zero(F.coalesce(digits_before("text", AREA_UNITS), "area_m2")))
-        .withColumns({name: F.greatest(name, in_title) for name, in_title in flags.items()})
-        .drop("text", "opening")
-    )
 
+    def findings(text: Column) -> Column:
+        opening, area = F.substring(text, 1, longest_phrase), digits_before(text, AREA_UNITS)
+        return named(opening=opening, area_m2=area, flags=named(**keyword_flags(text, lexicon)), **more)
+
+    return let(F.lower(page["description"]), findings)
 
-def listings(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Standard rental records, with area and amenities mined from title and description together.
 
-    A card is dropped unless the latest capture of its advert has a description.
-    """
-    adverts = _with_mined_details(_typed_cards(pages, NO_LOCATION), detail_pages, AMENITY_KEYWORDS, "inner")
-    return adverts.withColumn("parking", F.expr("least(parking, 1)")).selectExpr(*LISTING_COLUMNS)
+def _combine(card: Column, findings: Column, lexicon: Lexicon) -> dict[str, Column]:
+    """The card's values, with the area and flags found in its title, a space and its description."""
+    text = F.concat_ws(" ", F.lower(card["title"]), findings["opening"])
+    return {
+        **{name: card[name] for name in ("link", "title", "address", "price", *ROOMS)},
+        "area_m2": count_or_zero(F.coalesce(digits_before(text, AREA_UNITS), findings["area_m2"])),
+        **{name: F.greatest(findings["flags"][name], flag) for name, flag in keyword_flags(text, lexicon).items()},
+    }
 
 
-def described_adverts(pages: DataFrame, detail_pages: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Every valid card with numeric price and rooms, its latest description, its area and the lexicon's flags."""
-    adverts = _with_mined_details(_typed_cards(pages, NO_ADDRESS), detail_pages, lexicon, "left", "description")
-    return adverts.withColumn("description", or_default("description", NO_DESCRIPTION))
+def _listing(card: Column, findings: Column) -> dict[str, Column]:
+    return _combine(card, findings, AMENITY_KEYWORDS) | {"parking": F.least(card["parking"], F.lit(1))}
+
+
+# Standard rental records. A card is dropped unless the latest capture of its advert has a description.
+LISTINGS = RentalSite(
+    SITE,
+    LAYOUT.only(*VALIDITY_FIELDS, "link", "location", "items", "item_markups"),
+    partial(_read_card, no_address=NO_LOCATION),
+    {"description": DESCRIPTION},
+    partial(_mine, lexicon=AMENITY_KEYWORDS),
+    _listing,
+    needs="opening",
+)
+
+
+def described_adverts(lexicon: Lexicon) -> RentalSite:
+    """Every valid card with numeric price and rooms, its area, the lexicon's flags and its latest description."""
+
+    def advert(card: Column, findings: Column) -> dict[str, Column]:
+        return _combine(card, findings, lexicon) | {"description": or_default(findings["description"], NO_DESCRIPTION)}
+
+    return LISTINGS._replace(
+        read_card=partial(_read_card, no_address=NO_ADDRESS),
+        read_detail=lambda page: _mine(page, lexicon, description=page["description"]),
+        combine=advert,
+        needs=None,
+    )
 
 
 def card_sheet(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,15 @@
-"""The record that every rental site is reduced to."""
+"""The record that every rental site is reduced to, and the way there from result and detail pages."""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketsift.operators.cards import Field, Layout, cards_by_site, explode_cards
+from marketsift.operators.cleaning import derive_once
+from marketsift.operators.merging import lookup, salted_lookup
+from marketsift.workspace import Staged, stage
 
 ROOMS = ("bedrooms", "bathrooms", "parking")
 AMENITIES = ("pool", "barbecue", "terrace", "gym", "laundry")
@@ -8,14 +19,108 @@ MEASURES = ("area_m2", *ROOMS, *AMENITIES)
 
 LISTING_COLUMNS = ("page_id", "card_pos", "captured_at", "link", "title", "address", "price", *MEASURES)
 
-# What extraction keeps of a result page and of a detail page.
+# What extraction keeps of a result page.
 PAGE_COLUMNS = ("page_id", "captured_at")
-CAPTURE_COLUMNS = ("url", "captured_at", "detail_id")
 
-# The cities studied, as spelled in lower-cased text and as written. An address may name both.
+# The cities studied, and how lower-cased text spells them. An address may name both.
 CITIES = {"La Serena": ["la serena"], "Coquimbo": ["coquimbo"]}
-CITIES_AS_WRITTEN = {city: [city] for city in CITIES}
 OTHER_CITY = "Otras zonas"
 
 NO_DESCRIPTION = "Sin descripción"
 NO_ADDRESS = "Dirección no especificada"
+
+# What a capture's id and a site's name take in a join's hash table.
+_CAPTURE_BYTES = 64
+
+
+class RentalSite(NamedTuple):
+    """How one site's pages become records. The three functions take and give structs.
+
+    ``read_card`` turns the fields of ``layout`` into values with a ``link``, or into null to drop the card.
+    ``read_detail`` turns the ``detail_fields`` into findings. ``combine`` makes the record's columns from
+    the values and the findings, which are null if no page is stored. A card that lacks the finding which
+    the site ``needs`` gives no record. A link leads to pages stored under any site, unless ``own_details_only``.
+    """
+
+    name: str
+    layout: Layout
+    read_card: Callable[[Column], Column]
+    detail_fields: Mapping[str, Field]
+    read_detail: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Mapping[str, Column]]
+    needs: str | None = None
+    own_details_only: bool = False
+
+
+def named(**values: Column) -> Column:
+    """A struct of these values."""
+    return F.struct(*(value.alias(name) for name, value in values.items()))
+
+
+def _by_site(readers: Mapping[str, Callable[[Column], Column]], fields: Column) -> Column:
+    """A struct with one member per site, all null but that of the row's own."""
+    return named(**{name: F.when(F.col("site") == name, read(fields)) for name, read in readers.items()})
+
+
+def parse_pages(pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """The sites' result pages, all in one scan, each with its ``cards``."""
+    return cards_by_site(pages, {site.name: site.layout for site in sites}, ["site", *PAGE_COLUMNS])
+
+
+def stage_cards(parsed_pages: DataFrame, sites: Sequence[RentalSite]) -> Staged:
+    """Checkpoint the values of the cards that are kept, and none of their raw text."""
+    values = _by_site({site.name: site.read_card for site in sites}, F.col("card"))
+    cards = derive_once(explode_cards(parsed_pages), "values", values)
+    advert = named(site=F.col("site"), link=F.coalesce(*(f"values.{site.name}.link" for site in sites)))
+    kept = cards.where(" OR ".join(f"values.{site.name} IS NOT NULL" for site in sites))
+    return stage(kept.select(advert.alias("advert"), "card_pos", *PAGE_COLUMNS, "values"))
+
+
+def latest_capture(among: Column | None = None) -> Column:
+    """As an aggregate, the ``detail_id`` of the latest capture. No markup is read for this."""
+    capture = F.struct("captured_at", "detail_id")
+    return F.max(capture if among is None else F.when(among, capture))["detail_id"]
+
+
+def _linked_captures(cards: DataFrame, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """For each ``site`` and url that it links to, the ``detail_id`` of the capture that counts."""
+    latest = {
+        site.name: latest_capture(F.col("site") == site.name if site.own_details_only else None) for site in sites
+    }
+    captures = detail_pages.groupBy("url").agg(named(**latest).alias("latest"))
+    links = cards.selectExpr("advert.site", "advert.link AS url").distinct()
+    detail_id = F.coalesce(*(F.when(F.col("site") == name, F.col("latest")[name]) for name in latest))
+    return links.join(captures, "url").select("site", detail_id.alias("detail_id"))
+
+
+def with_markup(captures: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Add ``url`` and ``html`` to narrow rows with a ``detail_id``, so that only those pages need parsing."""
+    chosen, pages = stage(captures), detail_pages.select("detail_id", "url", "html")
+    return lookup(pages, chosen.rows, "detail_id", "inner", chosen.size * _CAPTURE_BYTES)
+
+
+def complete_cards(cards: Staged, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """The records of ``stage_cards``, each after its ``site``, ``page_id``, ``card_pos`` and ``captured_at``.
+
+    Only the latest capture of a linked url is parsed, by the rules of the linking site and once however
+    many cards link to it.
+    """
+    linked = with_markup(_linked_captures(cards.rows, detail_pages, sites), detail_pages)
+    parsed = cards_by_site(linked, {site.name: Layout(None, site.detail_fields) for site in sites}, ["site", "url"])
+    findings = _by_site({site.name: site.read_detail for site in sites}, F.col("card"))
+    details = explode_cards(parsed).select(F.expr("struct(site, url AS link) AS advert"), findings.alias("findings"))
+
+    joined, own_site = salted_lookup(cards, details, "advert"), F.col("advert.site")
+    for site in (site for site in sites if site.needs):
+        joined = joined.where((own_site != site.name) | F.isnotnull(f"findings.{site.name}.{site.needs}"))
+    records = {site.name: site.combine(F.col(f"values.{site.name}"), F.col(f"findings.{site.name}")) for site in sites}
+    columns = [
+        F.coalesce(*(F.when(own_site == site, record[name]) for site, record in records.items())).alias(name)
+        for name in records[sites[0].name]
+    ]
+    return joined.select(own_site, "page_id", "card_pos", "captured_at", *columns)
+
+
+def extract_records(pages: DataFrame, detail_pages: DataFrame, *sites: RentalSite) -> DataFrame:
+    """From pages to the records of ``complete_cards``."""
+    return complete_cards(stage_cards(parse_pages(pages, sites), sites), detail_pages, sites)

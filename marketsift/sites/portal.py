@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.functions import let
 from marketsift.functions.links import canonical_link
 from marketsift.functions.numbers import ASCII_SPACE, count_or_zero, digits_before, first_integer
 from marketsift.functions.prices import strict_price
 from marketsift.functions.text import contains_any, first_label, is_filled, or_default
-from marketsift.operators.cards import Field, Layout, extract_cards, of_site, page_fields
-from marketsift.operators.cleaning import derive_once
-from marketsift.operators.merging import attach_details, latest_details
+from marketsift.operators.cards import Field, Layout, cards_by_page, extract_cards, of_site
 from marketsift.sites.listing import (
-    CAPTURE_COLUMNS,
     CITIES,
-    LISTING_COLUMNS,
     MEASURES,
     NO_ADDRESS,
     PAGE_COLUMNS,
+    RentalSite,
+    latest_capture,
+    named,
+    with_markup,
 )
 
 SITE = "portal"
@@ -90,55 +91,66 @@ def _row_value(row: Column) -> Column:
     return F.struct(measure.alias("measure"), value.alias("value"))
 
 
-def spec_sheets(detail_pages: DataFrame) -> DataFrame:
-    """Per advert url, the ``state`` and the measures of its latest capture.
+def _read_sheet(page: Column) -> Column:
+    """A detail page's ``state`` and measures.
 
     Measures start at 0 and change only for an active advert. A row sets at most one of them, and
-    later rows overwrite earlier ones. The table is read within the page's row, so only numbers are
-    shuffled.
+    later rows overwrite earlier ones.
     """
-    state = (
-        F.when(contains_any("text", INACTIVE_NOTICES), "inactive")
-        .when(F.isnull("sheet"), "unreadable")
-        .otherwise("active")
-    )
-    bottom_up = F.expr("transform(reverse(rows), row -> lower(row))")
-    rows = F.transform(F.transform(bottom_up, _classify_row), _row_value)
-    findings = F.when(F.col("state") == "active", F.filter(rows, lambda row: row["value"].isNotNull()))
-    last_value = "coalesce(get(filter(findings, row -> row.measure = '{0}'), 0).value, 0) AS {0}"
-    captures = (
-        page_fields(of_site(detail_pages, SITE), CAPTURE_COLUMNS, **SHEET_FIELDS)
-        .withColumn("text", F.lower("text"))
-        .withColumn("state", state)
-        .withColumn("findings", findings)
-        .selectExpr("url", "state", "detail_id", "captured_at", *map(last_value.format, MEASURES))
-    )
-    return latest_details(captures)
 
+    def state_of(text: Column) -> Column:
+        is_inactive = contains_any(text, INACTIVE_NOTICES)
+        return F.when(is_inactive, "inactive").when(page["sheet"].isNull(), "unreadable").otherwise("active")
 
-def listings(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Standard rental records for the priced cards in the two cities.
+    def last_value(findings: Column, measure: str) -> Column:
+        at = F.array_position(findings["measure"], measure).cast("int") - 1
+        return or_default(F.get(findings, at)["value"], 0)
 
-    An advert that is paused, ended, unreadable or not stored keeps its card, with price 0.
-    """
-    card = F.col("card")
-    cards = extract_cards(of_site(pages, SITE), LAYOUT.only(*VALIDITY_FIELDS, "link", "location"), PAGE_COLUMNS)
-    cards = derive_once(cards, "price", strict_price(price_text(card), PRICE_DECORATION)).where("price > 0")
-    cards = derive_once(cards, "location", F.lower("card.location")).select(
-        *PAGE_COLUMNS,
-        "card_pos",
-        canonical_link("card.link").alias("link"),
-        "card.title",
-        first_label("location", CITIES).alias("address"),
-        "price",
-    )
-    complete = cards.where("link IS NOT NULL AND title IS NOT NULL AND address IS NOT NULL")
-    return (
-        attach_details(complete, spec_sheets(detail_pages))
-        .withColumn("price", F.expr("if(state = 'active', price, 0)"))
-        .fillna(0, list(MEASURES))
-        .selectExpr(*LISTING_COLUMNS)
-    )
+    def sheet(state: Column) -> Column:
+        rows = F.transform(F.reverse(page["rows"]), lambda row: let(let(F.lower(row), _classify_row), _row_value))
+        findings = F.when(state == "active", F.filter(rows, lambda row: row["value"].isNotNull()))
+        return let(findings, lambda found: named(state=state, **{name: last_value(found, name) for name in MEASURES}))
+
+    return let(let(F.lower(page["text"]), state_of), sheet)
+
+
+def spec_sheets(detail_pages: DataFrame) -> DataFrame:
+    """Per advert url, the ``state`` and the measures of its latest capture, which alone is parsed."""
+    own_pages = of_site(detail_pages, SITE)
+    latest = with_markup(own_pages.groupBy("url").agg(latest_capture().alias("detail_id")).drop("url"), own_pages)
+    parsed = cards_by_page(latest, Layout(None, SHEET_FIELDS), ["url", "detail_id"])
+    sheets = parsed.select("url", "detail_id", F.inline(F.array(_read_sheet(F.get("cards", 0)))))
+    return sheets.select("url", "state", "detail_id", *MEASURES)
+
+
+def _read_card(card: Column) -> Column:
+    def if_usable(values: Column) -> Column:
+        is_complete = values["link"].isNotNull() & values["title"].isNotNull() & values["address"].isNotNull()
+        return F.when(is_complete & (values["price"] > 0), values)
+
+    city, price = first_label(F.lower(card["location"]), CITIES), strict_price(price_text(card), PRICE_DECORATION)
+    return let(named(link=canonical_link(card["link"]), title=card["title"], address=city, price=price), if_usable)
+
+
+def _listing(card: Column, sheet: Column) -> dict[str, Column]:
+    return {
+        **{name: card[name] for name in ("link", "title", "address")},
+        "price": F.when(sheet["state"] == "active", card["price"]).otherwise(0.0),
+        **{name: or_default(sheet[name], 0) for name in MEASURES},
+    }
+
+
+# Standard rental records for the priced cards in the two cities. An advert that is paused, ended,
+# unreadable or not stored keeps its card, with price 0.
+LISTINGS = RentalSite(
+    SITE,
+    LAYOUT.only(*VALIDITY_FIELDS, "link", "location"),
+    _read_card,
+    SHEET_FIELDS,
+    _read_sheet,
+    _listing,
+    own_details_only=True,
+)
 
 
 def card_summaries(pages: DataFrame) -> DataFrame:

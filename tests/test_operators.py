@@ -61,7 +61,8 @@ def test_salted_lookup_spreads_hot_keys_without_adaptive_execution(spark, how):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key", "id")
     table = session.range(0, 3000, 2).selectExpr("id AS key", "-id AS detail")
-    joined = salted_lookup(rows, table, "key", how, hot_key_rows=20).select("*", F.spark_partition_id()).collect()
+    salted = salted_lookup(stage(rows), table, "key", how, hot_key_rows=20)
+    joined = salted.select("*", F.spark_partition_id()).collect()
     assert Counter(row[:3] for row in joined) == Counter(rows.join(table, "key", how).collect())
     assert max(Counter(row[3] for row in joined if row.key == 0).values()) < 500
 

@@ -5,6 +5,11 @@ import re
 import pytest
 
 from marketsift.cli import find_jobs
+from marketsift.operators import cards
+from marketsift.sites import aggregator, listing
+from marketsift.sources.tables import read_table
+from tests.support import page_jobs
+from tests.support.tables import table_rows
 
 JOBS = find_jobs()
 
@@ -42,8 +47,43 @@ def test_seven_shops_share_one_scan(plan_of):
 def test_details_are_parsed_once_and_joined_to_checkpointed_cards(plan_of, job):
     plan = plan_of(job)
     assert plan.count("MapInArrow") == 1 and "result_pages" not in plan
-    assert not re.search("Broadcast|Cartesian", plan)
+    # Nothing is broadcast but the measured list of the captures that are to be parsed.
+    assert re.findall(r"Broadcast\w+Join \[?([a-z_]*)|Cartesian", plan) == ["detail_id"]
 
 
 def test_the_manifest_does_not_read_markup(plan_of):
     assert "html" not in plan_of("crawl_page_manifest")
+
+
+@pytest.fixture
+def parsed(monkeypatch):
+    """The page tables that jobs hand to Python."""
+    tables, parse = [], cards._parse
+    monkeypatch.setattr(cards, "_parse", lambda pages, *rest: tables.append(pages) or parse(pages, *rest))
+    return tables
+
+
+def test_only_the_latest_capture_of_each_linked_advert_is_parsed(spark, sample_dir, parsed):
+    JOBS["extract_portal_listings"](spark, sample_dir)
+    links = {record["link"] for record in page_jobs.extract_portal_listings(sample_dir)}
+    latest = [sheet["detail_id"] for sheet in page_jobs.portal_spec_sheets(sample_dir) if sheet["url"] in links]
+    assert sorted(page.detail_id for page in parsed[1].collect()) == sorted(latest)
+
+
+def test_the_snapshot_parses_each_page_table_once_and_keeps_no_card_text(spark, sample_dir, parsed):
+    JOBS["rental_snapshot_from_pages"](spark, sample_dir)
+    assert ["page_id" in pages.columns for pages in parsed] == [True, False]
+    sites = [aggregator.LISTINGS]
+    staged = listing.stage_cards(listing.parse_pages(read_table(spark, sample_dir, "result_pages"), sites), sites)
+    assert staged.size and "text" not in staged.rows.schema.simpleString()
+
+
+def test_pagers_are_read_only_in_crawls_that_chain_their_pages(spark, sample_dir, parsed):
+    JOBS["follow_next_links"](spark, sample_dir)
+    chaining = ("classifieds", "portal", "bookshop", "shop_d", "marketplace")
+    crawls = {crawl.crawl_id for crawl in table_rows(sample_dir, "crawls") if crawl.site in chaining}
+    assert parsed[0].count() == sum(page.crawl_id in crawls for page in table_rows(sample_dir, "result_pages"))
+
+
+def test_market_comparison_reads_the_parsed_offers_rather_than_the_raw_ones(plan_of):
+    assert not re.search("raw_products|regexp", plan_of("compare_markets"))
