@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketsift.models.features import Moments, is_complete, measure, scaled_names, weighted_sum, with_vector
 from marketsift.operators.sampling import SEED
-from marketsift.workspace import side_by_side
+from marketsift.workspace import side_by_side, stage
 
 MAX_CLASSES = 100
 MAX_DEPTH = 5
@@ -26,11 +26,11 @@ FOREST_TREES = 20
 MAX_ITERATIONS = 10
 
 
-def classes_of(rows: DataFrame, label: str) -> list[int]:
+def classes_of(rows: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> list[int]:
     """The labels that occur, in order. They need not start at 0 or be consecutive."""
-    found = rows.select(label).distinct().orderBy(label).limit(MAX_CLASSES + 1).collect()
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for a class label")
+    found = rows.select(label).distinct().orderBy(label).limit(max_classes + 1).collect()
+    if len(found) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} values; raise max_classes if it is a class label")
     return [row[0] for row in found]
 
 
@@ -47,27 +47,33 @@ def class_position(label: str, classes: Sequence[int]) -> Column:
 
 @dataclass(frozen=True)
 class Examples:
-    """Complete labelled rows with ``is_test``, their scaled features and the vector of those."""
+    """Complete labelled rows with ``is_test``, their scaled features and the vector of those.
+
+    ``training_rows`` is a checkpoint of only the vectors and labels that all the fits share.
+    """
 
     rows: DataFrame
+    training_rows: DataFrame
     label: str
     classes: Sequence[int]
     moments: Moments
 
     @classmethod
-    def prepare(cls, split_rows: DataFrame, features: Sequence[str], label: str) -> "Examples":
+    def prepare(
+        cls, split_rows: DataFrame, features: Sequence[str], label: str, max_classes: int = MAX_CLASSES
+    ) -> "Examples":
         """Scale by all complete rows, and take the classes from the training rows alone."""
         training = split_rows.where(is_complete(features)).where("NOT is_test")
-        actions = [partial(measure, split_rows, features), partial(classes_of, training, label)]
+        actions = [partial(measure, split_rows, features), partial(classes_of, training, label, max_classes)]
         moments, classes = side_by_side(split_rows.sparkSession, actions)
-        return cls(with_vector(moments.scale(split_rows), scaled_names(features)), label, classes, moments)
+        rows = with_vector(moments.scale(split_rows), scaled_names(features))
+        return cls(rows, stage(rows.where("NOT is_test").select("features", label)).rows, label, classes, moments)
 
     def training(self, against_rest: int | None = None) -> DataFrame:
         """The training rows for MLlib: all classes, or one class against the rest."""
-        rows = self.rows.where("NOT is_test")
         if against_rest is None:
-            return with_target(rows, class_position(self.label, self.classes), len(self.classes))
-        return with_target(rows, F.col(self.label) == against_rest, 2)
+            return with_target(self.training_rows, class_position(self.label, self.classes), len(self.classes))
+        return with_target(self.training_rows, F.col(self.label) == against_rest, 2)
 
 
 def _decision_tree(examples: Examples) -> list[Model]:

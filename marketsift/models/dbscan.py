@@ -108,7 +108,7 @@ def _cell_components(points: DataFrame, dense: DataFrame, edges: DataFrame, radi
     a, b = (dense.selectExpr(f"{whole_cell} AS {side}", f"outline AS {side}_outline", "cell") for side in "ab")
     pairs = _sent_to(a, ahead).join(b, "cell")
     while True:
-        near = _near_pairs(pairs, radius)
+        near = stage_as_table(_near_pairs(pairs, radius)).rows
         components = connected_components(edges.union(near.where("touch").selectExpr("a.cell", "b.cell")))
         doubtful = near.where("NOT touch").selectExpr("*", "a.cell AS a_cell", "b.cell AS b_cell")
         for side in "ab":

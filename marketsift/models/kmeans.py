@@ -1,13 +1,14 @@
 """Market segments by k-means on the scaled features."""
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import chain
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.models.features import Moments, is_complete, scaled_names, sql_double, with_scaled, with_vector
@@ -19,13 +20,14 @@ from marketsift.workspace import Staged, side_by_side, stage, task_count
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
-# How often a fit that leaves a segment empty is tried again from other starting points.
-_RESTARTS = 4
+# MLlib caches the points once per fit. Fits run side by side only while they hold no more than this together.
+_CACHED_POINTS = 20_000_000
 
 # Fixed rather than read from the cluster, so that its size cannot change the segments.
 _PARALLELISM = 256
 
 _MODEL_SCHEMA = "features array<string>, scales array<double>, centres array<array<double>>"
+_FITS_SCHEMA = "array<struct<k: int, centres: array<array<double>>>>"
 
 
 @dataclass(frozen=True)
@@ -73,55 +75,79 @@ def _training_points(rows: DataFrame, moments: Moments) -> Staged:
     return stage(with_vector(moments.scale(laid_out), scaled_names(features)).drop(*features))
 
 
-def _find_centres(points: Staged, k: int, seed: int) -> list[np.ndarray]:
-    if points.size <= k:
-        return [row.features.toArray() for row in points.rows.collect()]
-    for attempt in range(1 + _RESTARTS):
-        model = KMeans(
-            k=k,
-            seed=seed + attempt,
-            initMode="random" if attempt else "k-means||",
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-            weightCol="count",
-            # The block solver fails if it is handed fewer than k starting centres.
-            solver="row",
-        ).fit(points.rows)
-        if np.count_nonzero(model.summary.clusterSizes) == k:
-            break
-    return model.clusterCenters()
+class Fit(NamedTuple):
+    """A model, the number of rows in each of its segments, and the sum of their squared distances."""
 
+    model: SegmentModel
+    sizes: list[int]
+    cost: float
 
-def _fit(points: Staged, moments: Moments, k: int, seed: int) -> SegmentModel:
-    centres = sorted(centre.tolist() for centre in _find_centres(points, k, seed))
-    return SegmentModel(list(moments.features), moments.scales.tolist(), centres)
 
+def _find_centres(points: Staged, k: int, seed: int) -> list[list[float]]:
+    # The block solver fails if it is handed fewer than k starting centres.
+    k_means = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="count", solver="row")
+    return [centre.tolist() for centre in k_means.fit(points.rows).clusterCenters()] if points.size else []
 
-def fit_segments(rows: DataFrame, moments: Moments, k: int = 3, seed: int = SEED) -> SegmentModel:
-    """Fit ``k`` segments on all complete rows. They are numbered by their centres, first feature first."""
-    return _fit(_training_points(rows, moments), moments, k, seed)
-
-
-def _costed_fit(points: Staged, moments: Moments, k: int, seed: int) -> list[tuple]:
-    """One fit's rows of the elbow curve. MLlib's own cost is that of the centres before their last move."""
-    model = _fit(points, moments, k, seed)
-    segments = (
-        points.rows.withColumns(model.placement())
-        .groupBy("segment")
-        .agg(F.expr("sum(count) AS size"), F.expr("sum(count * distance * distance) AS cost"))
-        .collect()
+
+def _occupied_segments(
+    points: Staged, models: Mapping[int, SegmentModel], features: Sequence[str]
+) -> dict[int, list[Row]]:
+    """For all models in one pass, each occupied ``segment``'s ``size``, ``cost``, ``mean`` and ``farthest`` point."""
+    names, count = scaled_names(features), F.col("count")
+    fits = json.dumps([{"k": k, "centres": model.centres} for k, model in models.items()])
+    squared = " + ".join(f"(`{name}` - centre[{at}]) * (`{name}` - centre[{at}])" for at, name in enumerate(names))
+    nearest = f"array_min(transform(centres, (centre, at) -> ({squared} AS squared, at AS segment)))"
+    paired = points.rows.select("*", F.inline(F.from_json(F.lit(fits), _FITS_SCHEMA)))
+    placed = paired.selectExpr("*", f"inline(array({nearest}))")
+    summaries = placed.groupBy("k", "segment").agg(
+        F.sum(count).alias("size"),
+        F.expr("sum(count * squared) AS cost"),
+        F.array(*(F.sum(count * F.col(name)) / F.sum(count) for name in names)).alias("mean"),
+        F.max(F.array("squared", *names)).alias("farthest"),
     )
-    sizes, cost = {row.segment: row.size for row in segments}, sum(row.cost for row in segments)
-    return [(k, segment, *centre, sizes.get(segment, 0), cost) for segment, centre in enumerate(model.centres)]
+    segments = summaries.collect()
+    return {k: [segment for segment in segments if segment.k == k] for k in models}
 
 
-def elbow_curve(rows: DataFrame, moments: Moments, ks: Sequence[int], seed: int = SEED, at_once: int = 9) -> DataFrame:
-    """Per ``k`` and ``segment``: its centre, its ``count`` of rows, and the ``cost`` of that k's fit.
+def fit_each(rows: DataFrame, moments: Moments, ks: Sequence[int], seed: int = SEED) -> dict[int, Fit]:
+    """One fit on all complete rows for each number of segments. Segments are numbered by their centres.
 
-    The points are prepared once and the fits run side by side. Each caches its own copy of the
-    points, so lower ``at_once`` where memory is short.
+    Every fit has one start, from ``seed``. If it leaves a segment empty, that segment's centre moves to
+    the point that lies farthest from its own centre, and the centres settle again from there.
     """
-    spark, points = rows.sparkSession, _training_points(rows, moments)
-    fits = side_by_side(spark, [partial(_costed_fit, points, moments, k, seed) for k in ks], at_once)
-    centres = ", ".join(f"`centre_{name}` double" for name in moments.features)
-    return small_table(spark, chain(*fits), f"k int, segment int, {centres}, count bigint, cost double")
+    points = _training_points(rows, moments)
+    starts = [partial(_find_centres, points, k, seed) for k in ks]
+    at_once = max(1, min(len(ks), _CACHED_POINTS // max(1, points.size)))
+    unsettled = dict(zip(ks, side_by_side(rows.sparkSession, starts, at_once)))
+    fits, moves_left = {}, dict.fromkeys(ks, 0)
+    while unsettled:
+        scales = moments.scales.tolist()
+        models = {k: SegmentModel(list(moments.features), scales, sorted(centres)) for k, centres in unsettled.items()}
+        unsettled = {}
+        for k, segments in _occupied_segments(points, models, moments.features).items():
+            centres, sizes = models[k].centres, {row.segment: row.size for row in segments}
+            cost = sum(row.cost for row in segments)
+            fits[k] = Fit(models[k], [sizes.get(segment, 0) for segment in range(len(centres))], cost)
+            farthest = sorted((row.farthest for row in segments), reverse=True)
+            refills = [point for squared, *point in farthest if squared][: min(k, points.size) - len(segments)]
+            has_moved = any(math.dist(row.mean, centres[row.segment]) > TOLERANCE for row in segments)
+            moves_left[k] = MAX_ITERATIONS if refills else moves_left[k] - 1
+            if refills or (has_moved and moves_left[k] > 0):
+                unsettled[k] = [row.mean for row in segments] + refills
+    return fits
+
+
+def fit_segments(rows: DataFrame, moments: Moments, k: int = 3, seed: int = SEED) -> SegmentModel:
+    """The model of ``fit_each`` for one number of segments."""
+    return fit_each(rows, moments, [k], seed)[k].model
+
+
+def elbow_curve(spark: SparkSession, fits: Mapping[int, Fit], features: Sequence[str]) -> DataFrame:
+    """Per ``k`` and ``segment``: its centre, its ``count`` of rows, and the ``cost`` of that k's fit."""
+    rows = [
+        (k, segment, *centre, size, fit.cost)
+        for k, fit in fits.items()
+        for segment, (centre, size) in enumerate(zip(fit.model.centres, fit.sizes))
+    ]
+    centres = ", ".join(f"`centre_{name}` double" for name in features)
+    return small_table(spark, rows, f"k int, segment int, {centres}, count bigint, cost double")

@@ -2,7 +2,6 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketsift.models.features import Moments, scaled_names, weighted_sum
 from marketsift.sources.tables import small_table
@@ -15,15 +14,19 @@ def principal_axes(moments: Moments, count: int = 2) -> dict[str, np.ndarray]:
     return {f"pc{rank}": axis * np.sign(axis[np.abs(axis).argmax()]) for rank, axis in enumerate(leading, 1)}
 
 
+def has_components(moments: Moments) -> bool:
+    """Fewer than two rows have no variance, and so no components."""
+    return moments.count >= 2
+
+
 def with_scores(scaled_rows: DataFrame, moments: Moments, count: int = 2) -> DataFrame:
-    """Add each row's uncentred score on every component. Fewer than two rows have no components."""
-    columns = scaled_names(moments.features)
-    scores = {name: weighted_sum(columns, axis) for name, axis in principal_axes(moments, count).items()}
-    return scaled_rows.withColumns(scores).where(F.lit(moments.count >= 2))
+    """Add each row's uncentred score on every component. Unless it ``has_components``, they are all 0."""
+    columns, axes = scaled_names(moments.features), principal_axes(moments, count)
+    return scaled_rows.withColumns({name: weighted_sum(columns, axis) for name, axis in axes.items()})
 
 
 def loadings(spark: SparkSession, moments: Moments, count: int = 2) -> DataFrame:
     """One row per ``feature`` with its weight in every component."""
     axes = principal_axes(moments, count)
-    rows = zip(moments.features, *axes.values()) if moments.count >= 2 else []
+    rows = zip(moments.features, *axes.values()) if has_components(moments) else []
     return small_table(spark, rows, ", ".join(["feature string", *(f"{name}_weight double" for name in axes)]))

@@ -7,7 +7,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.models.classifiers import class_position, classes_of, with_target
+from marketsift.models.classifiers import MAX_CLASSES, class_position, classes_of, with_target
 from marketsift.models.features import is_complete, sql_double, with_vector
 from marketsift.operators.sampling import SEED
 from marketsift.sources.tables import small_table
@@ -69,10 +69,12 @@ def node_table(rows: DataFrame, splits: Splits, label: str) -> DataFrame:
     return rule_table.join(nodes, "node_id", "right").orderBy("node_id")
 
 
-def explain_labels(rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 3) -> DataFrame:
+def explain_labels(
+    rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 3, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """The ``node_table`` of a shallow tree fitted on all complete rows, in the features' own units."""
     complete = rows.where(is_complete(features))
-    classes, splits = classes_of(complete, label), {}
+    classes, splits = classes_of(complete, label, max_classes), {}
     if len(classes) > 1:
         examples = with_target(with_vector(complete, features), class_position(label, classes), len(classes))
         tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=_EXPLANATION_BINS, minInfoGain=_LEAST_GAIN, seed=SEED)

@@ -2,17 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.functions.numbers import plain_decimal, plain_integer
+from marketsift.functions.numbers import decimal_comma, only_digits, plain_decimal, plain_integer
 from marketsift.functions.packs import listed_unit_price, pack_weight, pack_weight_by_unit
-from marketsift.functions.prices import comma_price, in_euros
+from marketsift.functions.prices import UNITS_PER_EURO, Rates, comma_price, in_euros
 from marketsift.functions.text import first_label, joined
 from marketsift.operators.cleaning import drop_placeholders
 from marketsift.operators.merging import latest_per_key
+from marketsift.plans.products.extraction import COLLECTED_OFFERS
 from marketsift.sites.shops import NO_ID, NO_NAME, NO_PRICE
-from marketsift.sources.store import Destination, open_store
+from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import Tally
 
@@ -37,20 +38,31 @@ def identified(offers: DataFrame) -> DataFrame:
     return drop_placeholders(offers, "sku", ("", NO_ID, NO_NAME))
 
 
-def clean_products(offers: DataFrame) -> DataFrame:
+def offer_key(offers: DataFrame) -> list[str]:
+    """What identifies an offer: its id if it was delivered, and its page and place if it was collected here."""
+    return ["offer_id"] if "offer_id" in offers.columns else ["page_id", "card_pos"]
+
+
+def _popularity(lenient: bool) -> dict[str, Column]:
+    """``rating`` and ``reviews``. Only the lenient reading understands ``4,5`` and ``1.234``."""
+    if lenient:
+        return {"rating": decimal_comma("rating_text"), "reviews": plain_integer(only_digits("reviews_text"))}
+    return {"rating": plain_decimal("rating_text"), "reviews": plain_integer("reviews_text")}
+
+
+def clean_products(offers: DataFrame, lenient: bool = False) -> DataFrame:
     """The identified offers with typed numbers, null where malformed, a specialty and a readable key."""
     products = (
         identified(offers)
         .withColumn("words", F.lower("format_text"))
         .select(
-            "offer_id",
+            *offer_key(offers),
             "sku",
             "shop",
             "brand",
             "format_text",
             comma_price("price_text").alias("price"),
-            plain_decimal("rating_text").alias("rating"),
-            plain_integer("reviews_text").alias("reviews"),
+            *(value.alias(name) for name, value in _popularity(lenient).items()),
             listed_unit_price("format_text").alias("price_kg"),
             first_label("words", SPECIALTIES, NO_SPECIALTY).alias("specialty"),
         )
@@ -58,18 +70,18 @@ def clean_products(offers: DataFrame) -> DataFrame:
     return products.withColumn("record_key", joined("_", "brand", "specialty", "sku"))
 
 
-def with_euro_price(offers: DataFrame) -> DataFrame:
+def with_euro_price(offers: DataFrame, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Add ``price_eur``, null unless the price text is a plain decimal."""
-    return offers.withColumn("price_eur", in_euros(plain_decimal("price_text"), "currency"))
+    return offers.withColumn("price_eur", in_euros(plain_decimal("price_text"), "currency", rates))
 
 
-def with_unit_price(offers: DataFrame, weigh_by_unit: bool = False) -> DataFrame:
+def with_unit_price(offers: DataFrame, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Add ``price_eur``, ``weight_kg`` and their ratio ``eur_per_kg``, null without both or at weight 0.
 
     With ``weigh_by_unit``, grams are told from kilograms by the weight's own unit, not by the whole text.
     """
     weigh = pack_weight_by_unit if weigh_by_unit else pack_weight
-    weighed = with_euro_price(offers).withColumn("weight_kg", weigh("format_text"))
+    weighed = with_euro_price(offers, rates).withColumn("weight_kg", weigh("format_text"))
     return weighed.withColumn("eur_per_kg", F.try_divide("price_eur", "weight_kg"))
 
 
@@ -81,16 +93,49 @@ def current_offers(offers: DataFrame) -> DataFrame:
     return priced.withColumnRenamed("sku", "original_sku").withColumn("sku", F.col("format_text"))
 
 
-def curate_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
-    """Clean the raw offers into ``clean_products``, replacing the stored table, and return it."""
-    store = open_store(spark, out)
-    offers = Tally(read_table(spark, data_dir, "raw_products"))
-    products = clean_products(offers.rows)
+def _curate(raw: DataFrame, store: Store, lenient: bool) -> DataFrame:
+    offers = Tally(raw)
+    products = clean_products(offers.rows, lenient)
     kept = store.replace(CLEAN_PRODUCTS, products)["count"]
     log.info("%d offers before cleaning, %d after", offers.figures()["count"], kept)
     return store.read(CLEAN_PRODUCTS, products.schema)
 
 
+def curate_products(spark: SparkSession, data_dir: Source, out: Destination = None, lenient: bool = False) -> DataFrame:
+    """Clean the raw offers into ``clean_products``, replacing the stored table, and return it.
+
+    With ``lenient``, ratings may have a decimal comma and review counts thousands dots.
+    """
+    return _curate(read_table(spark, data_dir, "raw_products"), open_store(spark, out), lenient)
+
+
+def curate_collected_offers(
+    spark: SparkSession, data_dir: Source, out: Destination = None, lenient: bool = False
+) -> DataFrame:
+    """Like ``curate_products``, for the offers that ``collect_shop_products`` has stored."""
+    return _curate(read_table(spark, data_dir, COLLECTED_OFFERS), open_store(spark, out), lenient)
+
+
+def rating_review_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Each offer's rating and review count read strictly and leniently, and whether that wins it for the models."""
+    readings = {"strict": _popularity(lenient=False), "lenient": _popularity(lenient=True)}
+    is_priced = comma_price("price_text").isNotNull() & listed_unit_price("format_text").isNotNull()
+    outcome = """CASE
+        WHEN is_priced AND strict_rating IS NOT NULL AND strict_reviews IS NOT NULL THEN 'usable'
+        WHEN is_priced AND lenient_rating IS NOT NULL AND lenient_reviews IS NOT NULL THEN 'recovered'
+        ELSE 'incomplete'
+    END"""
+    offers = identified(read_table(spark, data_dir, "raw_products")).select(
+        "offer_id",
+        "shop",
+        "rating_text",
+        "reviews_text",
+        *(readings[way][name].alias(f"{way}_{name}") for name in ("rating", "reviews") for way in readings),
+        is_priced.alias("is_priced"),
+    )
+    return offers.withColumn("outcome", F.expr(outcome)).drop("is_priced")
+
+
 def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
     """Store the latest priced offer per shop and SKU as ``current_offers``, re-keyed by its format text."""
     store = open_store(spark, out)
@@ -104,9 +149,11 @@ def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination
     return store.read("current_offers", current.schema)
 
 
-def normalize_product_offers(spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False) -> DataFrame:
+def normalize_product_offers(
+    spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
+) -> DataFrame:
     """Each offer's raw price and format beside its euro price, pack weight and euros per kilogram."""
-    return with_unit_price(read_table(spark, data_dir, "raw_products"), weigh_by_unit).selectExpr(
+    return with_unit_price(read_table(spark, data_dir, "raw_products"), weigh_by_unit, rates).selectExpr(
         "offer_id", "shop", "price_text", "format_text", "price_eur", "weight_kg", "eur_per_kg"
     )
 

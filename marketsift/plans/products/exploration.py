@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import plain_decimal
+from marketsift.functions.prices import UNITS_PER_EURO, Rates
 from marketsift.operators.categories import Codebook
 from marketsift.operators.profiling import describe, duplicate_counts, missing_counts
 from marketsift.plans.products.cleaning import curate_products, current_offers, with_unit_price
@@ -16,18 +17,25 @@ from marketsift.plans.products.reports import (
 )
 from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_table
+from marketsift.workspace import stage_as_table
 
 
 def compare_markets(
-    spark: SparkSession, data_dir: Source, out: Destination = None, dedupe: bool = False, weigh_by_unit: bool = False
+    spark: SparkSession,
+    data_dir: Source,
+    out: Destination = None,
+    dedupe: bool = False,
+    weigh_by_unit: bool = False,
+    rates: Rates = UNITS_PER_EURO,
 ) -> DataFrame:
     """Put euro and peso offers on one footing, profile them and rank brands by mean euros per kilogram.
 
-    Every offer counts unless ``dedupe`` keeps only the latest per shop and SKU.
+    Every offer counts unless ``dedupe`` keeps only the latest per shop and SKU. The offers are read
+    and parsed once, for all the reports.
     """
     raw = read_table(spark, data_dir, "raw_products")
-    priced = with_unit_price(current_offers(raw) if dedupe else raw, weigh_by_unit)
-    offers = priced.withColumn("rating", plain_decimal("rating_text"))
+    priced = with_unit_price(current_offers(raw) if dedupe else raw, weigh_by_unit, rates)
+    offers = stage_as_table(priced.withColumn("rating", plain_decimal("rating_text"))).rows
     open_store(spark, out).publish(
         {
             "reports/offers_per_shop": offers.groupBy("shop").agg(F.expr("count(*) AS offers")),

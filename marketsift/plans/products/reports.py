@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.aggregates import exact_mean, rounded_stddev
+from marketsift.functions.prices import UNITS_PER_EURO, Rates
 from marketsift.operators.categories import frequency_order
 from marketsift.operators.cleaning import outliers
 from marketsift.operators.merging import latest_per_key
@@ -80,25 +81,27 @@ def unit_price_outliers(spark: SparkSession, data_dir: Source) -> DataFrame:
     return implausible_prices(clean_products(read_table(spark, data_dir, "raw_products")))
 
 
-def shop_price_boxes(spark: SparkSession, data_dir: Source) -> DataFrame:
+def shop_price_boxes(spark: SparkSession, data_dir: Source, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of each shop's euro prices."""
-    return price_boxes(with_euro_price(read_table(spark, data_dir, "raw_products")))
+    return price_boxes(with_euro_price(read_table(spark, data_dir, "raw_products"), rates))
 
 
-def approx_shop_price_percentiles(spark: SparkSession, data_dir: Source) -> DataFrame:
+def approx_shop_price_percentiles(spark: SparkSession, data_dir: Source, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Estimate each shop's euro price quartiles and outer percentiles in one pass, without sorting."""
-    offers = with_euro_price(read_table(spark, data_dir, "raw_products"))
+    offers = with_euro_price(read_table(spark, data_dir, "raw_products"), rates)
     estimates = approximate_percentiles(offers, "shop", "price_eur", PRICE_PERCENTS)
     return estimates.selectExpr("shop", "pct", "count AS offers", "value AS approx_price_eur")
 
 
-def shop_unit_prices_from_pages(spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False) -> DataFrame:
+def shop_unit_prices_from_pages(
+    spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
+) -> DataFrame:
     """From stored shop pages to mean euros per kilogram by shop and brand, at each product's latest offer."""
     offers = shops.offers(shops.parse_pages(read_pages(spark, data_dir))).drop("rating_text", "reviews_text")
     latest = latest_per_key(identified(offers), ["shop", "sku"], ["captured_at", "page_id", "card_pos"])
     priced = "price_eur > 0 AND weight_kg > 0"
     return (
-        with_unit_price(latest, weigh_by_unit)
+        with_unit_price(latest, weigh_by_unit, rates)
         .groupBy("shop", "brand")
         .agg(
             F.expr("count(*) AS products"),

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsift.models import pca
 from marketsift.models.dbscan import density_clusters
 from marketsift.models.features import scaled_names, with_vector
-from marketsift.models.kmeans import SegmentModel, elbow_curve, fit_segments
+from marketsift.models.kmeans import SegmentModel, elbow_curve, fit_each, fit_segments
 from marketsift.operators.categories import Codebook
 from marketsift.operators.cleaning import computed_once
 from marketsift.plans.products.cleaning import clean_products
-from marketsift.plans.segments.features import FEATURES, measure_products, product_pca_scores
+from marketsift.plans.segments.features import FEATURES, measure_products
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import Tally, side_by_side
@@ -31,13 +31,17 @@ def _fit_and_save(products: DataFrame, store: Store, k: int) -> SegmentModel:
 
 
 def label_products(products: DataFrame, key: str, store: Store, k: int = SEGMENTS) -> DataFrame:
-    """Fit and save a segment model, and store and return the complete products as labelled examples.
+    """Fit and save a segment model, and ``store_labelled`` products with it."""
+    fits = [partial(_fit_and_save, products, store, k), partial(Codebook.fit, products, ["brand"])]
+    return store_labelled(products, key, store, *side_by_side(store.spark, fits))
+
+
+def store_labelled(products: DataFrame, key: str, store: Store, model: SegmentModel, codebook: Codebook) -> DataFrame:
+    """Store and return the complete products as labelled examples.
 
     They replace the Parquet table ``labelled_products`` and have ``key`` as their ``example_id``, so
     the store's root can be given as the data folder of any supervised job.
     """
-    fits = [partial(_fit_and_save, products, store, k), partial(Codebook.fit, products, ["brand"])]
-    model, codebook = side_by_side(store.spark, fits)
     assigned = codebook.encode(model.assign(products))
     vectors = with_vector(with_vector(assigned, FEATURES), scaled_names(FEATURES), "scaled_features")
     labelled = vectors.selectExpr(
@@ -56,7 +60,7 @@ def segment_products(spark: SparkSession, data_dir: Source, out: Destination = N
 def segment_elbow_curve(spark: SparkSession, data_dir: Source, least: int = 2, most: int = 10) -> DataFrame:
     """Centres, sizes and cost for each number of segments, so that an analyst can choose one."""
     products = read_table(spark, data_dir, "product_metrics")
-    curve = elbow_curve(products, measure_products(products), range(least, most + 1))
+    curve = elbow_curve(spark, fit_each(products, measure_products(products), range(least, most + 1)), FEATURES)
     return curve.withColumnRenamed("count", "products").orderBy("k", "segment")
 
 
@@ -65,7 +69,8 @@ def segment_market_map(spark: SparkSession, data_dir: Source, k: int = SEGMENTS)
     products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
     placed = pca.with_scores(fit_segments(products, moments, k).assign(products), moments)
-    return placed.selectExpr("product_id", "brand", "pc1", "pc2", "segment")
+    mapped = placed.selectExpr("product_id", "brand", "pc1", "pc2", "segment")
+    return mapped if pca.has_components(moments) else mapped.limit(0)
 
 
 def score_offers(spark: SparkSession, data_dir: Source, out: Store | str) -> DataFrame:
@@ -90,4 +95,7 @@ def product_density_clusters(
     spark: SparkSession, data_dir: Source, radius: float = 0.5, min_points: int = 5
 ) -> DataFrame:
     """Dense groups of products on the two principal components; isolated products are noise."""
-    return density_clusters(product_pca_scores(spark, data_dir), "product_id", "pc1", "pc2", radius, min_points)
+    products = read_table(spark, data_dir, "product_metrics")
+    moments = measure_products(products)
+    scores = pca.with_scores(moments.scale(products), moments)
+    return density_clusters(scores, "product_id", "pc1", "pc2", radius, min_points)

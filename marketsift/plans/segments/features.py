@@ -41,7 +41,8 @@ def product_pca_scores(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each complete product's place on the two principal components of the scaled features."""
     products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
-    return pca.with_scores(moments.scale(products), moments).selectExpr("product_id", "brand", "pc1", "pc2")
+    scores = pca.with_scores(moments.scale(products), moments).selectExpr("product_id", "brand", "pc1", "pc2")
+    return scores if pca.has_components(moments) else scores.limit(0)
 
 
 def product_pca_loadings(spark: SparkSession, data_dir: Source) -> DataFrame:

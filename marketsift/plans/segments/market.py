@@ -1,0 +1,73 @@
+"""The whole product chain in one store: pages, collected offers, clean products, and their segments and clusters."""
+
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsift.models import pca
+from marketsift.models.dbscan import density_clusters
+from marketsift.models.features import Moments, is_complete
+from marketsift.models.kmeans import SegmentModel, elbow_curve, fit_each
+from marketsift.operators.categories import Codebook
+from marketsift.operators.ordering import running_total
+from marketsift.plans.products.cleaning import CLEAN_PRODUCTS, curate_collected_offers, offer_key
+from marketsift.plans.products.extraction import collect_shop_products
+from marketsift.plans.segments.clustering import SEGMENT_MODEL, SEGMENTS, store_labelled
+from marketsift.plans.segments.features import FEATURES, measure_products
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import Source
+from marketsift.workspace import side_by_side, stage, stage_as_table
+
+log = logging.getLogger(__name__)
+
+COSTED_SEGMENTS = range(2, 11)
+
+
+def _segment(examples: DataFrame, moments: Moments, store: Store, k: int) -> SegmentModel:
+    """Fit the segments, and store the model, the labelled rows and the reports."""
+    fitting = partial(fit_each, examples, moments, sorted({k, *COSTED_SEGMENTS}))
+    fits, codebook = side_by_side(store.spark, [fitting, partial(Codebook.fit, examples, ["brand"])])
+    model, loadings = fits[k].model, pca.loadings(store.spark, moments)
+    log.info("component loadings: %s", {row.feature: row[1:] for row in loadings.collect()})
+    log.info("cost by number of segments: %s", {segments: fit.cost for segments, fit in fits.items()})
+    reports = {"reports/pca_loadings": loadings, "reports/segment_costs": elbow_curve(store.spark, fits, FEATURES)}
+    label = partial(store_labelled, examples, "example_id", store, model, codebook)
+    side_by_side(store.spark, [label, partial(model.save, store, SEGMENT_MODEL), partial(store.publish, reports)])
+    return model
+
+
+def segment_clean_products(
+    spark: SparkSession, data_dir: Source, out: Destination = None, k: int = SEGMENTS
+) -> DataFrame:
+    """Give each complete row of the stored ``clean_products`` its place on the market map, segment and cluster.
+
+    The model and the labelled rows are stored as by ``segment_products``. The component loadings replace
+    ``reports/pca_loadings``, and the cost of two to ten segments ``reports/segment_costs``.
+    """
+    store, products = open_store(spark, out), open_store(spark, data_dir).read(CLEAN_PRODUCTS)
+    key = offer_key(products)
+    shown = [*key, "shop", "sku", "brand", "specialty", *FEATURES]
+    complete = products.where(is_complete(FEATURES)).select(*shown)
+    moments, staged = side_by_side(spark, [partial(measure_products, products), partial(stage, complete)])
+    # Numbering the rows in key order also tells apart the copies that collecting the same pages again leaves.
+    numbered = running_total(staged, [], key, F.lit(1)).withColumnRenamed("running_total", "example_id")
+    examples = stage_as_table(numbered).rows
+
+    scores = pca.with_scores(moments.scale(examples), moments)
+    cluster = partial(density_clusters, scores, "example_id", "pc1", "pc2")
+    model, clusters = side_by_side(spark, [partial(_segment, examples, moments, store, k), cluster])
+    placed = scores.withColumns(model.placement()).join(clusters, "example_id")
+    components = [F.when(F.lit(pca.has_components(moments)), F.col(name)).alias(name) for name in ("pc1", "pc2")]
+    return placed.select(*shown, *components, "segment", "distance", "cluster_id", "point_kind")
+
+
+def product_segments_from_pages(
+    spark: SparkSession, data_dir: Source, out: Destination = None, k: int = SEGMENTS, lenient: bool = False
+) -> DataFrame:
+    """From shop pages through the stored offers and clean products to the market map, segments and clusters."""
+    store = open_store(spark, out)
+    collect_shop_products(spark, data_dir, store)
+    curate_collected_offers(spark, store, store, lenient)
+    return segment_clean_products(spark, store, store, k)

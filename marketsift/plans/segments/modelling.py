@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsift.models.classifiers import TRAINERS, Examples, accuracy_report, predict_with_all
+from marketsift.models.classifiers import MAX_CLASSES, TRAINERS, Examples, accuracy_report, predict_with_all
 from marketsift.plans.products.cleaning import curate_products
 from marketsift.plans.segments.clustering import label_products
 from marketsift.plans.segments.features import FEATURES
@@ -26,14 +26,16 @@ def _report_models(store: Store, name: str, report: DataFrame) -> None:
         log.info("%s: %s", name, row.asDict())
 
 
-def train_product_models(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def train_product_models(
+    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Train the four segment classifiers and the unit-price model from labelled products alone.
 
     Their predictions replace ``model_predictions`` and are returned. Their test results replace
     ``reports/classifier_accuracy`` and ``reports/price_model``.
     """
     store, split = open_store(spark, out), read_split(spark, data_dir)
-    first_passes = [partial(fit_price_model, split), partial(Examples.prepare, split, FEATURES, LABEL)]
+    first_passes = [partial(fit_price_model, split), partial(Examples.prepare, split, FEATURES, LABEL, max_classes)]
     price_model, examples = side_by_side(spark, first_passes)
     predictions = predict_with_all(examples).select(
         "example_id", *FEATURES, LABEL, "is_test", *TRAINERS, price_model.prediction().alias("predicted_price_kg")
@@ -45,10 +47,12 @@ def train_product_models(spark: SparkSession, data_dir: Source, out: Destination
     return stored
 
 
-def product_modelling_run(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def product_modelling_run(
+    spark: SparkSession, data_dir: Source, out: Destination = None, lenient: bool = False
+) -> DataFrame:
     """Clean the raw offers, segment them, and train all five models from the stored labels."""
     store = open_store(spark, out)
-    label_products(curate_products(spark, data_dir, store), "offer_id", store)
+    label_products(curate_products(spark, data_dir, store, lenient), "offer_id", store)
     return train_product_models(spark, store.root, store).selectExpr(
         "example_id AS offer_id",
         "price_kg",

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.models.classifiers import Classifier, Examples, accuracy_report, predict_with_all
+from marketsift.models.classifiers import MAX_CLASSES, Classifier, Examples, accuracy_report, predict_with_all
 from marketsift.models.features import is_complete, measure, scaled_names
 from marketsift.models.regression import LinearModel
 from marketsift.models.trees import explain_labels, node_table, rules_text, splits_of
@@ -35,15 +35,15 @@ def fit_price_model(split: DataFrame) -> LinearModel:
     return LinearModel.fit(measure(split.where("NOT is_test"), FEATURES), PRICE_TARGET, PRICE_PREDICTORS)
 
 
-def _examples(spark: SparkSession, data_dir: Source) -> Examples:
-    return Examples.prepare(read_split(spark, data_dir), FEATURES, LABEL)
+def _examples(spark: SparkSession, data_dir: Source, max_classes: int) -> Examples:
+    return Examples.prepare(read_split(spark, data_dir), FEATURES, LABEL, max_classes)
 
 
 def _classify(
-    spark: SparkSession, data_dir: Source, out: Destination, kind: str, score: str
+    spark: SparkSession, data_dir: Source, out: Destination, max_classes: int, kind: str, score: str
 ) -> tuple[Classifier, DataFrame]:
     """Train one classifier, store its predictions as ``KIND_predictions`` and report its test accuracy."""
-    store, examples = open_store(spark, out), _examples(spark, data_dir)
+    store, examples = open_store(spark, out), _examples(spark, data_dir, max_classes)
     classifier = Classifier.fit(kind, examples)
     predictions = classifier.predict(examples.rows).selectExpr(
         "example_id", LABEL, "is_test", "predicted", f"score AS {score}"
@@ -61,45 +61,55 @@ def train_test_split(spark: SparkSession, data_dir: Source) -> DataFrame:
     return split
 
 
-def segment_decision_tree(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def segment_decision_tree(
+    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Predict each product's segment with one decision tree, and log the tree's rules."""
-    classifier, predictions = _classify(spark, data_dir, out, "decision_tree", "confidence")
+    classifier, predictions = _classify(spark, data_dir, out, max_classes, "decision_tree", "confidence")
     for tree in classifier.models:
         log.info("tree rules:\n%s", rules_text(tree, scaled_names(FEATURES), classifier.classes))
     return predictions
 
 
-def segment_random_forest(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def segment_random_forest(
+    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Predict each product's segment with a forest of twenty trees."""
-    return _classify(spark, data_dir, out, "random_forest", "confidence")[1]
+    return _classify(spark, data_dir, out, max_classes, "random_forest", "confidence")[1]
 
 
-def segment_linear_svm(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def segment_linear_svm(
+    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Predict each product's segment with one linear support vector machine per segment."""
-    return _classify(spark, data_dir, out, "linear_svm", "margin")[1]
+    return _classify(spark, data_dir, out, max_classes, "linear_svm", "margin")[1]
 
 
-def segment_logistic_regression(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def segment_logistic_regression(
+    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Predict each product's segment and its probability with multinomial logistic regression."""
-    return _classify(spark, data_dir, out, "logistic_regression", "confidence")[1]
+    return _classify(spark, data_dir, out, max_classes, "logistic_regression", "confidence")[1]
 
 
-def compare_segment_classifiers(spark: SparkSession, data_dir: Source) -> DataFrame:
+def compare_segment_classifiers(spark: SparkSession, data_dir: Source, max_classes: int = MAX_CLASSES) -> DataFrame:
     """The accuracy of all four classifiers on the same held-out rows."""
-    return accuracy_report(predict_with_all(_examples(spark, data_dir)), LABEL)
+    return accuracy_report(predict_with_all(_examples(spark, data_dir, max_classes)), LABEL)
 
 
-def segment_tree_nodes(spark: SparkSession, data_dir: Source) -> DataFrame:
+def segment_tree_nodes(spark: SparkSession, data_dir: Source, max_classes: int = MAX_CLASSES) -> DataFrame:
     """The nodes of the tree behind ``segment_decision_tree``, with the training rows that reach each."""
-    examples = _examples(spark, data_dir)
+    examples = _examples(spark, data_dir, max_classes)
     trees = Classifier.fit("decision_tree", examples).models
     splits = splits_of(trees[0], scaled_names(FEATURES)) if trees else {}
     return node_table(examples.rows.where("NOT is_test"), splits, LABEL)
 
 
-def explain_segments(spark: SparkSession, data_dir: Source, max_depth: int = 3) -> DataFrame:
+def explain_segments(
+    spark: SparkSession, data_dir: Source, max_depth: int = 3, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Explain the segments with a shallow tree whose thresholds are real prices, ratings and review counts."""
-    return explain_labels(read_table(spark, data_dir, "labelled_products"), FEATURES, LABEL, max_depth)
+    return explain_labels(read_table(spark, data_dir, "labelled_products"), FEATURES, LABEL, max_depth, max_classes)
 
 
 def segment_profiles(spark: SparkSession, data_dir: Source) -> DataFrame:

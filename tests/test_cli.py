@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from marketsift import cli
+from tests.support.tables import table_rows, write_tables
 
 
 def test_every_job_is_documented():
@@ -39,3 +40,16 @@ def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     assert [json.loads(line)["place"] for line in lines] == [1, 2]
     with pytest.raises(SystemExit, match="no parameter 'size'"):
         cli.main(["run", "top_clothing_brands", "--data", awkward_dir, "--set", "size=2"])
+
+
+def test_a_run_without_any_record_writes_nothing_and_fails(spark, tmp_path):
+    empty = write_tables(tmp_path / "in", sites=[], listing_records=[])
+    with pytest.raises(SystemExit, match="no site delivered any record"):
+        cli.main(["run", "consolidate_listings", "--data", empty, "--out", f"{tmp_path}/out"])
+    assert not (tmp_path / "out").exists()
+
+
+def test_presets_are_given_as_json(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_products=[{"offer_id": 1, "price_text": "3000", "currency": "CLP"}])
+    cli.main(["run", "normalize_product_offers", "--data", folder, "--out", folder, "--set", 'rates={"CLP": 1000}'])
+    assert table_rows(f"{folder}/results", "normalize_product_offers")[0].price_eur == 3

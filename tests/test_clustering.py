@@ -1,19 +1,22 @@
 """Components, segments and density clusters against NumPy."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from marketsift import Store
+from marketsift.models import dbscan, kmeans
 from marketsift.models.dbscan import density_clusters
 from marketsift.models.features import measure
 from marketsift.models.kmeans import SegmentModel, fit_segments
+from marketsift.operators.components import connected_components
 from marketsift.plans.segments import clustering, features
 from marketsift.plans.segments.features import FEATURES
 from marketsift.sources.tables import read_table
 from marketsift.statements import result_statements
-from tests.support.numeric import complete_rows, nearest, scaled, scores_of
+from tests.support.numeric import brute_force_dbscan, complete_rows, nearest, scaled, scores_of
 from tests.support.tables import run_sql, write_tables
 
 
@@ -25,19 +28,6 @@ def products(points):
     return [dict(zip(FEATURES, point), product_id=n, shop="s", specialty="x") for n, point in enumerate(points)]
 
 
-def brute_force_dbscan(points, radius, min_points):
-    near = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2)) <= radius
-    core = near.sum(axis=1) >= min_points
-    cluster = np.full(len(points), -1)
-    for start in np.flatnonzero(core):
-        if cluster[start] < 0:
-            number, frontier = cluster.max() + 1, np.arange(len(points)) == start
-            while frontier.any():
-                cluster[frontier] = number
-                frontier = near[frontier & core].any(axis=0) & (cluster < 0)
-    return list(zip(cluster, np.where(core, "core", np.where(cluster < 0, "noise", "border"))))
-
-
 def test_principal_components(spark, data_dir):
     table = complete_rows(data_dir, "product_metrics")
     axes, expected = scores_of(scaled(table))
@@ -59,6 +49,15 @@ def test_one_product_has_no_components(spark, tmp_path):
     assert features.scale_product_features(spark, folder).collect() == [(0, 0.0, 0.0, 0.0, 0.0)]
     for job in (features.product_pca_loadings, features.pca_percentile_bounds, clustering.segment_market_map):
         assert job(spark, folder).collect() == []
+    assert clustering.product_density_clusters(spark, folder).collect() == [(0, -1, "noise")]
+    assert clustering.segment_products(spark, folder).collect() == [(0, None, 1.0, 2.0, 3, 4.0, 0, 0.0)]
+    assert clustering.segment_elbow_curve(spark, folder, most=3).collect() == [(k, 0, 0, 0, 0, 0, 1, 0) for k in (2, 3)]
+
+
+def test_no_products_give_no_rows(spark, tmp_path):
+    folder = write_tables(tmp_path, product_metrics=[])
+    for job in (clustering.segment_products, clustering.segment_elbow_curve, clustering.product_density_clusters):
+        assert job(spark, folder).collect() == []
 
 
 def test_segments_are_stored_with_their_model(spark, data_dir, tmp_path, reported):
@@ -96,6 +95,20 @@ def test_every_segment_occurs_if_there_are_enough_distinct_points(spark, distinc
     assert {row.segment for row in assigned} == set(range(min(distinct, 3)))
 
 
+def test_empty_segments_are_refilled_within_the_one_seeded_fit(spark, monkeypatch):
+    starts = []
+    monkeypatch.setattr(kmeans, "_find_centres", lambda _, k, seed: starts.append((k, seed)) or [[0.0], [99.0]])
+    rows = spark.createDataFrame([(float(n**2),) for n in range(12)], "x double")
+    moments = measure(rows, ["x"])
+    for k, fit in kmeans.fit_each(rows, moments, [3, 5]).items():
+        points = np.arange(12.0)[:, None] ** 2 / moments.scales
+        segments, distances = nearest(points, fit.model.centres)
+        assert fit.sizes == list(np.bincount(segments)) and len(fit.sizes) == k and all(fit.sizes)
+        np.testing.assert_allclose(fit.model.centres, [points[segments == s].mean(axis=0) for s in range(k)])
+        assert fit.cost == pytest.approx((distances**2).sum())
+    assert sorted(starts) == [(3, 42), (5, 42)]
+
+
 def test_elbow_curve(spark, sample_dir):
     points = scaled(complete_rows(sample_dir, "product_metrics"))
     curve = clustering.segment_elbow_curve(spark, sample_dir).toPandas()
@@ -157,3 +170,13 @@ def test_density_clusters_that_barely_touch_or_barely_miss(spark):
     found = by_id(density_clusters(rows, "n", "a", "b"))
     assert set(found.point_kind) == {"core", "border", "noise"}
     assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(points, 0.5, 5)
+
+
+def test_density_clusters_whose_cells_are_joined_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dbscan, "connected_components", partial(connected_components, task_edges=1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    points = np.random.default_rng(9).uniform(0, 7, (300, 2))
+    rows = session.createDataFrame([(n, *point) for n, point in enumerate(points.tolist())], "n long, a double, b double")
+    found = by_id(density_clusters(rows, "n", "a", "b"))
+    assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(points, 0.5, 5)

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from marketsift import Store
@@ -11,10 +12,14 @@ from marketsift.plans.crawls import pages
 from marketsift.plans.products import cleaning, exploration, reports
 from marketsift.plans.products import extraction as shop_extraction
 from marketsift.plans.rentals import adverts, extraction, snapshot
+from marketsift.plans.rentals import reports as rent_reports
 from marketsift.plans.rentals.reports import rent_by_feature
-from tests.support.tables import table_rows, write_tables
+from marketsift.plans.segments.features import category_codes
+from marketsift.statements import result_statements
+from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 
 NOON = datetime(2026, 3, 2, 12)
+STATEMENTS = result_statements()
 
 
 @pytest.fixture
@@ -53,7 +58,7 @@ def test_adverts_are_appended_batch_by_batch(spark, store, tmp_path):
     # A made-up broken file, named so that it is loaded last.
     Path(folder, "rental_ads.parquet", "z.parquet").write_text("not a Parquet file")
     with pytest.raises(Exception, match="z.parquet"):
-        adverts.load_rental_ads(spark, folder, store, files_per_batch=1)
+        adverts.load_rental_ads(spark, folder, store, batch_bytes=1)
     assert store.read(adverts.ADVERTS).count() == 2
 
 
@@ -97,7 +102,7 @@ def test_exploration_delivers_its_reports(spark, awkward_dir, store, reported):
     clean, folder = table_rows(store.root, cleaning.CLEAN_PRODUCTS), store.path("reports")
     assert f"400 offers before cleaning, {len(clean)} after" in reported.text
     assert not hasattr(clean[0], "brand_code")
-    assert len(list(Path(folder).iterdir())) == 11
+    assert len(list(Path(folder).glob("*.parquet"))) == 11
     assert {row.brand for row in table_rows(folder, "brand_codes")} == {row.brand for row in clean}
     assert table_rows(folder, "product_duplicates")[0].total_rows == len(clean)
     for name in ("brand_dispersion", "brand_specialty_prices"):
@@ -106,6 +111,57 @@ def test_exploration_delivers_its_reports(spark, awkward_dir, store, reported):
     assert sum(row.offers for row in table_rows(folder, "offers_per_shop")) == deduplicated
 
 
+def test_side_reports_of_the_market_comparison(spark, awkward_dir, store):
+    exploration.compare_markets(spark, awkward_dir, store)
+    assert_same_rows(store.read("reports/shop_price_boxes"), run_sql(awkward_dir, STATEMENTS["shop_price_boxes"]))
+    offers = pd.DataFrame(run_sql(awkward_dir, STATEMENTS["normalize_product_offers"]))
+    missing = {row.column_name: row.missing for row in store.read("reports/offer_missing_values").collect()}
+    assert {name: missing[name] for name in offers} == offers.isna().sum().to_dict()
+    summary = {row[0]: row[1:] for row in store.read("reports/offer_summary").drop("missing").collect()}
+    for name in ("price_eur", "weight_kg"):
+        assert summary[name] == pytest.approx(tuple(offers[name].agg(["count", "mean", "std", "min", "max"])))
+
+
+def test_side_reports_of_the_exploratory_run(spark, awkward_dir, store, tmp_path):
+    exploration.product_eda_run(spark, awkward_dir, store)
+    assert_same_rows(store.read("reports/unit_price_outliers"), run_sql(awkward_dir, STATEMENTS["unit_price_outliers"]))
+    clean = run_sql(awkward_dir, STATEMENTS["curate_products"])
+    missing = {row.column_name: row.missing for row in store.read("reports/product_missing_values").collect()}
+    assert missing == pd.DataFrame(clean).isna().sum().to_dict()
+    histograms = run_sql(write_tables(tmp_path, product_metrics=clean), STATEMENTS["product_histograms"])
+    assert_same_rows(store.read("reports/product_histograms"), histograms)
+
+
+@pytest.mark.parametrize(
+    ("job", "count"),
+    [
+        (rent_reports.amenity_study, "listings"),
+        (rent_reports.portal_room_report, "listings"),
+        (rent_reports.rental_analysis_run, "listings"),
+        (loading.marketplace_brand_prices, "products"),
+        (loading.book_market_from_pages, "books"),
+    ],
+)
+def test_a_second_run_adds_to_the_collection_that_is_reported(spark, awkward_dir, store, job, count):
+    first, second = (sorted(row[count] for row in job(spark, awkward_dir, store).collect()) for _ in range(2))
+    assert first and second == [2 * number for number in first]
+
+
+def test_coded_products_carry_the_codes_of_the_dictionaries(spark, awkward_dir, store):
+    codes = {(row.column_name, row.label): row.code for row in category_codes(spark, awkward_dir, store).collect()}
+    products = table_rows(awkward_dir, "product_metrics")
+    assert sorted(store.read("coded_products").select("product_id", "brand_code", "specialty_code").collect()) == sorted(
+        (row.product_id, codes["brand", row.brand], codes["specialty", row.specialty]) for row in products
+    )
+
+
+def test_rankings_and_deduplication_report_their_counts(spark, awkward_dir, reported):
+    brands = documents.top_clothing_brands(spark, awkward_dir, count=1000).collect()
+    assert f"{sum(row.products for row in brands)} products of {len(brands)} brands" in reported.text
+    kept = cleaning.dedupe_shop_products(spark, awkward_dir).count()
+    assert f"400 offers before deduplication, {kept} after" in reported.text
+
+
 def test_cleaned_products_can_be_queried_by_name(spark, awkward_dir):
     report = reports.brand_specialty_prices(spark, awkward_dir).collect()
     assert spark.sql("SELECT count(*) FROM clean_products").first()[0] == sum(row.products for row in report)
@@ -137,3 +193,24 @@ def test_options_correct_the_literal_readings(spark, tmp_path):
     assert {row.avg_price for row in rent_by_feature(spark, folder, reading="first_amount").collect()} == {370_000}
     assert cleaning.normalize_product_offers(spark, folder).first().eur_per_kg == 5000
     assert cleaning.normalize_product_offers(spark, folder, weigh_by_unit=True).first().eur_per_kg == 5
+
+
+def test_the_lenient_reading_wins_offers_back(spark, tmp_path):
+    offer = dict(offer_id=1, sku="a", price_text="9", format_text="1,5 kg", rating_text="4,5", reviews_text="1.234")
+    folder = write_tables(tmp_path, raw_products=[offer])
+    assert cleaning.rating_review_readings(spark, folder).first()[4:] == (None, 4.5, None, 1234, "recovered")
+    assert cleaning.curate_products(spark, folder).select("rating", "reviews").first() == (None, None)
+    assert cleaning.curate_products(spark, folder, lenient=True).select("rating", "reviews").first() == (4.5, 1234)
+
+
+def test_callers_replace_the_rent_band_the_cities_and_the_keywords(spark, tmp_path):
+    ad = dict(ad_id=1, title="Casa", address="Ovalle", price_text="$90.000", description="Con BODEGA")
+    record = dict(record_id=1, captured_at=NOON, link="a", address="OVALLE", price=90_000.0)
+    folder = write_tables(tmp_path, rental_ads=[ad], listing_records=[record])
+    band, cities, amenities = (1, 100_000), ["Ovalle"], {"storage": ["bodega"]}
+    assert rent_reports.rental_analysis_run(spark, folder).collect() == []
+    analysis = rent_reports.rental_analysis_run(spark, folder, None, band, cities, amenities)
+    assert analysis.where("feature = 'storage'").collect() == [("Ovalle", "storage", 1, 1, 90_000, "$90,000")]
+    assert rent_reports.consolidated_rent_report(spark, folder, band, cities).first().city == "Ovalle"
+    assert rent_reports.rent_by_city_and_feature(spark, folder, band=band, cities=cities).first().city == "Ovalle"
+    assert rent_reports.amenity_rent_impact(spark, folder, band=band, amenities=amenities).first()[:2] == ("storage", 1)

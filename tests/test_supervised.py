@@ -1,6 +1,7 @@
 """The split, the classifiers and the price model: held-out accuracy and exact checks."""
 
 import math
+import re
 from functools import partial
 
 import numpy as np
@@ -123,6 +124,26 @@ def test_without_rows_everything_is_undefined(spark, tmp_path):
     assert {row[1:] for row in supervised.compare_segment_classifiers(spark, folder).collect()} == {(0, 0, 0, 0, None)}
 
 
+def test_the_tree_reports_its_rules_and_its_accuracy(spark, awkward_dir, reported):
+    predictions = supervised.segment_decision_tree(spark, awkward_dir).where("is_test").toPandas()
+    assert f"test accuracy {(predictions.predicted == predictions.segment).mean()}" in reported.text
+    root = supervised.segment_tree_nodes(spark, awkward_dir).first()
+    first_rule = reported.text.split("tree rules:\n")[1].splitlines()[0]
+    assert root.feature in first_rule
+    assert float(re.search(r"<= (-?[0-9.]+)", first_rule)[1]) == pytest.approx(root.threshold, rel=1e-3)
+
+
+def test_the_number_of_classes_has_a_limit_that_can_be_set(spark, awkward_dir):
+    with pytest.raises(ValueError, match="more than 2 values"):
+        supervised.explain_segments(spark, awkward_dir, max_classes=2)
+
+
+def test_all_models_train_from_stored_labels_alone(spark, data_dir, examples, predictions):
+    found = by_id(modelling.train_product_models(spark, data_dir))
+    assert all(found[kind].equals(rows.predicted) for kind, rows in predictions.items())
+    np.testing.assert_allclose(found.predicted_price_kg, least_squares(examples, examples.is_test))
+
+
 def test_modelling_run(spark, sample_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     result = by_id(modelling.product_modelling_run(spark, sample_dir, store))
