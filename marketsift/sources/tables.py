@@ -20,7 +20,7 @@ from marketsift.sources.store import Store, open_store
 FILES_PER_BATCH = 4096
 
 # What one task reads, by Spark's default.
-_SPLIT_BYTES = 128 << 20
+SPLIT_BYTES = 128 << 20
 
 Source = Store | str
 
@@ -79,7 +79,7 @@ def read_in_batches(
     if (files := table_files(spark, data_dir, name)) is None:
         yield read_table(spark, data_dir, name)
         return
-    batch_bytes = batch_bytes or _SPLIT_BYTES * spark.sparkContext.defaultParallelism
+    batch_bytes = batch_bytes or SPLIT_BYTES * spark.sparkContext.defaultParallelism
     paths, size = [], 0
     for file in sorted(files.collect()):
         if size >= batch_bytes:
