@@ -40,11 +40,6 @@ def document_key() -> Column:
     return F.struct(ordered_id().alias("id"), F.hash(text_or_empty()).alias("variant"))
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once. Spark recomputes what a lambda refers to for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside all of the caller's under names that cannot clash with anything."""
     return rows.select("*", *working.values()).toDF(*(f"_own_{at}" for at in range(len(rows.columns))), *working)

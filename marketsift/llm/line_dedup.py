@@ -16,7 +16,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.llm.frames import WORD, document_key, let, restore, set_aside, text_or_empty
+from marketsift.functions import let
+from marketsift.llm.frames import WORD, document_key, restore, set_aside, text_or_empty
 from marketsift.operators.merging import lookup
 from marketsift.workspace import stage_as_table
 

@@ -67,8 +67,10 @@ def _count_tokens(batches: Batches) -> Batches:
         for at, token in enumerate(tokens if prose else ()):
             inside = prose[0] <= at <= prose[-1] and not token.hidden
             counts["unmarked", token.kind, inside] += token.count
+            # Where a mark bounds the article, the boxes that open and close within it are no sign of its end.
+            is_wrapping = token.zone == "main" and not token.kind.startswith("link")
             if not token.hidden:
-                counts[token.zone, token.kind, inside] += token.count
+                counts[token.zone, token.kind, inside or is_wrapping] += token.count
     if counts:
         columns = zip(*((*key, count) for key, count in counts.items()))
         yield pa.record_batch([pa.array(column) for column in columns], names=["zone", "kind", "inside", "tokens"])

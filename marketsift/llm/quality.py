@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.llm.frames import WORD, let, restore, set_aside, text_or_empty, words
+from marketsift.functions import let
+from marketsift.llm.frames import WORD, restore, set_aside, text_or_empty, words
 from marketsift.operators.merging import lookup
 from marketsift.workspace import stage_as_table
 

@@ -4,6 +4,8 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings
 ``pages`` (page_id, url, html).
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from marketsift.llm.main_text import extract_main_text, learn_weights
 from marketsift.llm.substring_dedup import remove_repeated_substrings
 from marketsift.llm.tokenizing import Encoding, id_count, tokenize, tokenizer_file
 from marketsift.operators.ordering import number_rows
+from marketsift.sources.files import file_size
 from marketsift.sources.store import open_store
-from marketsift.sources.tables import Source
+from marketsift.sources.tables import SPLIT_BYTES, Source
 from marketsift.workspace import fresh_folder, stage_as_table
 
 # What ``archived_pages`` returns, as DuckDB SQL over a view of the pages.
@@ -38,9 +41,11 @@ def read_corpus(spark: SparkSession, data_dir: Source, name: str = "documents")
 
 
 def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Deal out a table that has too few file splits to occupy the cluster. A larger one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    """Deal out a table whose files are too few and too small to occupy the cluster. A larger one is not shuffled."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < 2 * len(files) <= cores and all(file_size(spark, unquote(file)) <= SPLIT_BYTES for file in files)
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def alternating_rates(sizes: DataFrame) -> DataFrame:
