@@ -6,8 +6,9 @@ that reach the guaranteed count are retained, and their bits are compared.
 
 One such index would have lists of a 256th of the corpus. It is therefore split into cells by the bytes at
 a few leading positions, in several ways, chosen so that any ``d`` damaged bytes spare one of them. A cell
-that is still large, as around a heavily copied text, is cut into tiles. Neither loses a link. A tile
-returns a spanning forest, never its pairs, and connected components join the forests.
+that is still crowded, as around a heavily copied text, is split by further bytes and then cut into tiles.
+None of this loses a link. A tile returns a spanning forest, never its pairs, and connected components join
+the forests.
 """
 
 from functools import partial
@@ -16,7 +17,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.llm.frames import NO_ID, document_key, restore, set_aside, text_or_empty
@@ -34,6 +35,7 @@ _SEED = 42
 _BYTES = 8
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _PAIRS_AT_ONCE = 1 << 19
+_CELL_BYTES = 96
 _NODE = "struct<id: long, variant: int, fingerprint: long>"
 
 
@@ -72,19 +74,32 @@ def leading_positions(count: int, max_distance: int) -> list[tuple[int, ...]]:
     return chosen
 
 
-def _tiles(nodes: Staged, max_distance: int, cell_size: int) -> DataFrame:
-    """The ``mask`` of the leading bytes and the ``members`` of every tile that has two or more."""
-    most_leading = _BYTES - max_distance - 1
-    count = next((count for count in range(most_leading) if nodes.size <= cell_size * 256**count), most_leading)
-    masks = [
-        int.from_bytes(bytes(255 * (at in lead) for at in range(_BYTES)), "little", signed=True)
-        for lead in leading_positions(count, max_distance)
-    ]
-    masked = nodes.rows.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks))))
+def _masks(count: int, max_distance: int) -> Column:
+    """The ``leading_positions`` as an array of bit masks."""
+    masks = [bytes(255 * (at in lead) for at in range(_BYTES)) for lead in leading_positions(count, max_distance)]
+    return F.lit([int.from_bytes(mask, "little", signed=True) for mask in masks]).cast("array<long>")
+
+
+def _in_cells(masked: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
+    """Each ``node`` in the ``cell`` of its ``mask``, with the ``parts`` that a crowded cell needs; and how many are."""
     posted = masked.selectExpr("node", "struct(mask, node.fingerprint & mask AS bytes) AS cell")
     sizes = posted.groupBy("cell").agg(F.expr(f"ceil(count(*) / {cell_size}) AS parts"))
-    # A large cell is dealt into parts, and every two parts meet in one tile.
-    dealt = lookup(posted, sizes.where("parts > 2"), "cell").selectExpr("*", "pmod(xxhash64(node), parts) AS part")
+    crowded = stage_as_table(sizes.where("parts > 2"))
+    return lookup(posted, crowded.rows, "cell", "left", crowded.size * _CELL_BYTES), crowded.size
+
+
+def _tiles(nodes: Staged, max_distance: int, cell_size: int) -> DataFrame:
+    """The ``mask`` of the leading bytes and the ``members`` of every tile that has two or more."""
+    guaranteed = _BYTES - max_distance
+    count = next((count for count in range(guaranteed) if nodes.size <= cell_size * 256**count), guaranteed)
+    posted, crowded = _in_cells(nodes.rows.withColumn("mask", F.explode(_masks(count, max_distance))), cell_size)
+    if crowded:
+        own = F.col("cell.mask")
+        wider = F.filter(_masks(guaranteed, max_distance), lambda mask: mask.bitwiseAND(own) == own)
+        finer = posted.where("parts IS NOT NULL").select("node", F.explode(wider).alias("mask")).distinct()
+        posted = posted.where("parts IS NULL").unionByName(_in_cells(finer, cell_size)[0])
+    # A cell that is crowded even so is dealt into parts, and every two parts meet in one tile.
+    dealt = posted.selectExpr("*", "pmod(xxhash64(node), parts) AS part")
     met = dealt.selectExpr("*", "explode_outer(array_remove(sequence(0, parts - 1), part)) AS other")
     tiled = met.selectExpr("node", "cell", "least(part, other) AS low", "greatest(part, other) AS high")
     tiles = tiled.repartition("cell", "low", "high").groupBy("cell", "low", "high")
@@ -98,6 +113,8 @@ def _linked_pairs(
     size = len(fingerprints)
     values = fingerprints.astype("<i8").view(np.uint8).reshape(size, _BYTES)
     is_leading = masks.astype("<i8").view(np.uint8).reshape(size, _BYTES) > 0
+    # The last of the guaranteed matches is always left to the lists, so that every linked pair meets in one.
+    is_leading &= is_leading.cumsum(axis=1) < _BYTES - max_distance
 
     members, positions = np.nonzero(~is_leading)
     postings = np.sort(((tiles[members] * _BYTES + positions) * 256 + values[members, positions]) * size + members)
