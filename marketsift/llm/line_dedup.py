@@ -73,7 +73,7 @@ def winnow(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHA
 
 
 def _extended_matches(fingerprints: DataFrame) -> DataFrame:
-    """For the positions of fingerprints that occur twice or more, each ``run`` that they extend to and its ``place``."""
+    """Each ``run`` that a fingerprint with two or more positions extends to, and its ``place``."""
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = lookup(fingerprints, shared, "fingerprint", "semi")
     return matches.selectExpr("document", "hashes", "numbers", "inline(windows)").selectExpr(

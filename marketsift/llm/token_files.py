@@ -86,7 +86,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` among all ids of the corpus, and its ``ids`` as ``tokenize`` gives them."""
+    """Per document: ``doc_id``, its ``start`` among all ids of the corpus, and its ``ids`` as from ``tokenize``."""
     manifest = read_manifest(spark, path)
     files = manifest.repartitionByRange(max(1, manifest.count()), F.col("start"))
     read = partial(_read_files, folder=qualified(spark, path))

@@ -41,8 +41,8 @@ def test_groups_match_all_pairs_however_the_index_is_split(spark, max_distance,
 
 
 def test_one_row_of_each_group_stays_whatever_the_rows(spark):
-    rows = [(None, prose(1), None, None), (1, prose(1).upper()), *[(2, prose(2))] * 2, (2, prose(3)), (4, ""), (3, None)]
-    docs = with_clashes(documents(spark, rows))
+    rows = [(None, prose(1), None, None), (1, prose(1).upper()), *[(2, prose(2))] * 2, (2, prose(3))]
+    docs = with_clashes(documents(spark, [*rows, (4, ""), (3, None)]))
     kept = drop_near_duplicates(docs).collect()
     assert len(kept) == 4 and keeps_clashes(kept)
     assert {row[:2] for row in kept} == {(None, prose(1)), (2, prose(2)), (2, prose(3)), (3, None)}

@@ -49,7 +49,8 @@ def test_foreign_archives_are_read(spark, foreign):
     responses = records.where("record_type = 'response'").collect()
     assert [(row.payload, row.other_fields["warc-ip-address"]) for row in responses] == [(b"<p>hola", "192.0.2.1")] * 3
     assert records.count() == 12
-    assert read_archived_pages(spark, foreign).collect() == [(None, "http://a.example/", "response", None, "<p>hola")] * 3
+    pages = read_archived_pages(spark, foreign)
+    assert pages.collect() == [(None, "http://a.example/", "response", None, "<p>hola")] * 3
 
 
 @pytest.mark.parametrize(
@@ -86,7 +87,8 @@ def test_files_are_planned_into_even_partitions(tmp_path):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_odd_pages_survive_a_round_trip(spark, tmp_path, compression):
     long, folder = prose(1, 300_000), tmp_path / "two words"
-    rows = [(1, "a\r\nWARC-Type: forged", FOREIGN[2].decode()), (2, None, None), (None, "ñ", long), *[(3, "c", long)] * 2]
+    rows = [(1, "a\r\nWARC-Type: forged", FOREIGN[2].decode()), (2, None, None)]
+    rows += [(None, "ñ", long), (3, "c", long), (3, "c", long)]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string"))
     write_warc(page_records(pages), str(folder), compression=compression, file_bytes=100)
     assert Counter(read_archived_pages(spark, str(folder)).collect()) == {
