@@ -23,13 +23,13 @@ _BAND = 8
 
 
 class Runs(NamedTuple):
-    """Stretches of consecutive ``windows`` from ``start`` in a ``text``, with their ``anchor`` at so many ``places``."""
+    """Stretches of consecutive ``windows`` from ``start`` in a ``text``, and the ``anchor`` that they share."""
 
     text: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
-    places: np.ndarray
+    occurrences: np.ndarray
 
 
 def _hashes(data: np.ndarray, width: int) -> np.ndarray:

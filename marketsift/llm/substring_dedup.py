@@ -28,7 +28,6 @@ from marketsift.llm import bwt
 from marketsift.llm.anchors import anchor_runs, context_runs
 from marketsift.llm.frames import NO_ID, document_key, text_or_empty
 from marketsift.llm.tasks import Batches, changes, flat_bytes, map_batches, offsets_of, portions, ranges
-from marketsift.operators.merging import lookup
 
 LENGTH = 100
 HOME_BYTES = 1 << 20
@@ -77,26 +76,33 @@ def _in_portions(batches: Batches) -> Batches:
 
 
 def _find_runs(batches: Batches, length: int) -> Batches:
+    """Per run: where it is, as the document's ``id`` and a ``place`` that holds both its variant and the start."""
     for batch in _in_portions(batches):
         if found := list(anchor_runs(*flat_bytes(batch["text"]), length)):
-            texts, starts, windows, anchors, places = map(np.concatenate, zip(*found))
-            small = [column.astype(np.int32) for column in (starts, windows, places)]
-            names = [*_KEY, "start", "windows", "places", "anchor"]
-            yield pa.record_batch([*(batch[name].take(texts) for name in _KEY), *small, anchors], names=names)
-
-
-def _homes(runs: DataFrame, length: int, home_bytes: int) -> DataFrame:
-    """The ``home`` of each ``anchor`` that occurs more than once."""
-    anchors = runs.groupBy("anchor").agg(
-        F.expr("sum(places) AS places"),
-        F.expr(f"sum(windows + {length - 1}) AS load"),
-        F.expr("min(shiftleft(bigint(variant), 32) + start) AS place"),
-    )
+            texts, starts, windows, anchors, occurrences = map(np.concatenate, zip(*found))
+            places = batch["variant"].to_numpy().astype(np.int64)[texts] << 32 | starts
+            loads = windows + occurrences * (length - 1)
+            yield pa.record_batch(
+                {"id": batch["id"].take(texts), "place": places, "windows": windows, "load": loads, "anchor": anchors}
+            )
+
+
+def _routes(runs: DataFrame, length: int, home_bytes: int) -> DataFrame:
+    """Per document, the ``runs`` whose anchor occurs more than once, each with that anchor's home."""
+    # One occurrence of an anchor brings fewer than twice ``length`` bytes with it, and two bring no fewer.
+    anchors = runs.groupBy("anchor").agg(F.expr("sum(load) AS load"), F.expr("min(place) AS place"))
+    shared = anchors.where(F.col("load") >= 2 * length)
     # Loads are rounded up to a power of 16, so that neighbouring anchors seldom fall into different classes.
     load_class = "pow(16, greatest(3, ceil(log(16, load))))"
     stretch = f"ceil({home_bytes * max(1, length // 3)} / {load_class})"
     home = f"if(load > {home_bytes}, {_CROWDED}, shiftrightunsigned(xxhash64({stretch}, place DIV {stretch}), 1))"
-    return anchors.where("places > 1").selectExpr("anchor", f"{home} AS home")
+    # Adaptive execution splits a hot anchor only if both sides of the join come straight from a shuffle. Joining
+    # on the complement gives the homes theirs, without the extra column that ``lookup`` would add to every run.
+    homes = shared.selectExpr("~anchor AS complement", f"{home} AS home")
+    routed = runs.selectExpr("id", "windows", "place", "~anchor AS complement").join(homes, "complement")
+    run = F.expr("struct(int(pmod(place, shiftleft(1L, 32))) AS start, int(windows) AS windows, home)")
+    by_document = routed.groupBy("id", F.expr("int(shiftright(place, 32)) AS variant"))
+    return by_document.agg(F.sort_array(F.collect_list(run)).alias("runs"))
 
 
 class _Sender:
@@ -269,10 +275,8 @@ def remove_repeated_substrings(
     keyed = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     texts = keyed.select("key.*", "text")
 
-    run_schema = "id long, variant int, start int, windows int, places int, anchor long"
-    runs = map_batches(texts, partial(_find_runs, length=length), run_schema)
-    routed = lookup(runs, _homes(runs, length, home_bytes), "anchor", "inner")
-    routes = routed.groupBy(*_KEY).agg(F.expr("sort_array(collect_list(struct(start, windows, home))) AS runs"))
+    run_schema = "id long, place long, windows long, load long, anchor long"
+    routes = _routes(map_batches(texts, partial(_find_runs, length=length), run_schema), length, home_bytes)
 
     passage_schema = f"{_SPAN}, home long, content binary"
     passages = map_batches(texts.join(routes, _KEY), partial(_send_passages, length=length), passage_schema)
