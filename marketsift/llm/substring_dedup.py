@@ -106,7 +106,7 @@ def _routes(runs: DataFrame, length: int, home_bytes: int) -> DataFrame:
 
 
 class _Sender:
-    """Cuts documents into passages. As a combiner would, it sends content only once while it remembers it."""
+    """Cuts documents into passages. Of equal ones around a crowded anchor it sends one, as a combiner would."""
 
     def __init__(self, length: int):
         self._length = length
@@ -116,10 +116,10 @@ class _Sender:
     def passages(self, key: tuple[int, int], text: bytes, runs: list[np.ndarray]) -> Iterator[_Passage]:
         copies = []
         for start, stop, home in self._stretches(*runs):
-            if self._is_copy(text[start:stop], (*key, start)):
-                copies.append((start, stop))
-            elif home != _CROWDED:
+            if home != _CROWDED:
                 yield _Passage(*key, start, stop, home, text[start:stop])
+            elif self._is_copy(text[start:stop], (*key, start)):
+                copies.append((start, stop))
             else:
                 for low, high, context in context_runs(text[start:stop], self._length):
                     low, high = start + low, start + high
