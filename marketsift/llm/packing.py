@@ -129,7 +129,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
     histograms = pooled.where("length > 0").groupBy("pool", "length").count().groupBy("pool")
     places = histograms.applyInArrow(plan, "pool long, length long, nth long, sequence_id long, offset long")
     numbered = pooled.selectExpr("*", "bigint(row_number() OVER (PARTITION BY pool, length ORDER BY `order`)) AS nth")
-    placed = numbered.join(places, ["pool", "length", "nth"], "left")
+    # Spark takes the places to be as small as the histograms, and would broadcast them.
+    placed = numbered.join(places.hint("merge"), ["pool", "length", "nth"], "left")
     return restore(placed, pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
