@@ -27,9 +27,10 @@ SAMPLE_PAGES = 5_000
 Weights = Mapping[tuple[str, str], float]
 
 _LEAST, _MOST = 0.001, 6.0
-_WORD_KINDS = ("word", "link word")
+_WORD_KINDS = ("word", "outlying word", "link word")
 _UNMARKED = {
     "word": 1.0,
+    "outlying word": 0.2,
     "link word": _LEAST,
     "inline": -_LEAST,
     "paragraph": -0.2,
@@ -57,7 +58,7 @@ def _pages(column: pa.Array) -> Iterable[list[Token]]:
 
 
 def _is_marked_prose(token: Token) -> bool:
-    return (token.zone, token.kind) == ("main", "word") and token.count > 0 and not token.hidden
+    return token.zone == "main" and token.kind in ("word", "outlying word") and token.count > 0 and not token.hidden
 
 
 def _count_tokens(batches: Batches) -> Batches:

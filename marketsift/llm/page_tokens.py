@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -18,6 +18,8 @@ _TAG_KINDS = {
     "table": "caption table tbody td tfoot th thead tr",
 }
 _KIND_OF = {name: kind for kind, names in _TAG_KINDS.items() for name in names.split()}
+_BOXES = ("container", "article", "main")
+_IN_LINK_BLOCK = {"word": "link word", "outlying word": "link word", "inline": "link"}
 
 # Furniture is what surrounds an article or interrupts it. It is known by element name, ARIA role, or a word
 # of its class or id.
@@ -127,6 +129,8 @@ class _Page:
         self.furniture = self._outermost(
             lambda at: self.tags[at].furniture or (self.tags[at].header and at not in self.main)
         )
+        self.hidden = {at for start in self.furniture for at in range(start, self.ends[start])}
+        self.core = self._core()
 
     def _holds(self, at: int, positions: list[int]) -> bool:
         return bisect_left(positions, at) < bisect_left(positions, self.ends[at])
@@ -163,22 +167,38 @@ class _Page:
             return range(0)
         return range(-at, self.ends[-at])
 
+    def _core(self) -> set[int]:
+        """The positions within the box that has most text of its own, and those that share the first title's box."""
+        own, path = defaultdict(list), [0]
+        for at, tag in enumerate(self.tags):
+            while self.ends.get(path[-1], at + 1) <= at:
+                path.pop()
+            if at in self.ends and tag.kind in _BOXES:
+                path.append(at)
+            if at not in self.hidden:
+                own[path[-1]].append(at)
+        fullest = max(own, key=lambda box: sum(self._size(at, at + 1) for at in own[box]))
+        title = next((at for at in self._titles if at not in self.hidden), None)
+        beside_title = next((positions for positions in own.values() if title in positions), ())
+        return {*range(fullest, self.ends.get(fullest, len(self.tags))), *beside_title}
+
 
 def page_tokens(html: str) -> list[Token]:
     """The words and tags of a page in order. Scripts, styles, comments and the title give no words.
 
     In a block that is mostly link text and no paragraph or heading, words are of the kind "link word" and
-    inline tags of the kind "link".
+    inline tags of the kind "link". Other words away from the page's fullest box and its title, as in
+    comments and teasers, are of the kind "outlying word".
     """
     page, tokens = _Page(html), []
     furniture = set(page.furniture)
-    block_start = block_words = link_words = hidden_until = link_until = 0
+    block_start = block_words = link_words = link_until = 0
     is_prose = False
 
     def end_block() -> None:
         if not is_prose and 2 * link_words > block_words:
             for at, token in enumerate(tokens[block_start:], block_start):
-                tokens[at] = token._replace(kind={"word": "link word", "inline": "link"}.get(token.kind, token.kind))
+                tokens[at] = token._replace(kind=_IN_LINK_BLOCK.get(token.kind, token.kind))
 
     for at, (tag, text) in enumerate(zip(page.tags, page.texts)):
         zone = "main" if at in page.main else "beside" if page.main else "unmarked"
@@ -189,15 +209,13 @@ def page_tokens(html: str) -> list[Token]:
                 is_prose = is_prose if tag.name == "br" else tag.opens and tag.kind == "paragraph"
             elif tag.name == "a" and tag.opens:
                 link_until = page.ends[at]
-            kind = "furniture" if at in furniture else "container" if tag.kind in ("article", "main") else tag.kind
-            hidden = at < hidden_until or (at == hidden_until and tag.closes)
+            kind = "furniture" if at in furniture else "container" if tag.kind in _BOXES else tag.kind
+            hidden = at not in furniture and at - tag.closes in page.hidden
             tokens.append(Token(zone, kind, 1, "" if tag.kind == "inline" else " ", hidden))
-            if at in furniture:
-                hidden_until = page.ends[at]
         if text:
             text = decode(text) if "&" in text else text
             count = len(text.split())
-            tokens.append(Token(zone, "word", count, text, at < hidden_until))
+            tokens.append(Token(zone, "word" if at in page.core else "outlying word", count, text, at in page.hidden))
             block_words += count
             link_words += count * (at < link_until)
     end_block()
