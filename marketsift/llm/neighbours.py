@@ -79,12 +79,15 @@ def _with_permutations(rows: DataFrame, pivots: np.ndarray, count: int) -> Stage
 
 
 def _choose_pivots(rows: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The distinct ones among the ``2 * count`` vectors whose ids hash lowest, ``count`` at most."""
-    commonest = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    """The distinct ones among ``2 * count`` vectors that are chosen by a hash of their id, ``count`` at most."""
+    figures = F.count("*").alias("rows"), F.approx_count_distinct("id").alias("ids")
+    commonest = rows.groupBy(F.size("vector").alias("size")).agg(*figures).orderBy(F.desc("rows"), "size").first()
     if commonest is None:
         return np.zeros((0, 0), np.float32)
-    comparable = rows.where(F.size("vector") == commonest["size"])
-    sample = comparable.orderBy(F.xxhash64(F.lit(seed), "id"), "vector").limit(2 * count).toArrow()
+    # Thinning first keeps every task from sending a full sample of its own to the one that chooses.
+    draw, one_in = F.xxhash64(F.lit(seed), "id"), max(1, commonest["ids"] // (4 * count + 100))
+    thinned = rows.where((F.size("vector") == commonest["size"]) & (F.pmod(draw, one_in) == 0))
+    sample = thinned.orderBy(draw, "vector").limit(2 * count).toArrow()
     vectors, norms = _with_norms(sample["vector"])
     directions = (vectors / norms[:, None]).astype(np.float32)
     return directions[np.sort(np.unique(directions, axis=0, return_index=True)[1])[:count]]

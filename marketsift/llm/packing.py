@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.llm.frames import restore, set_aside
@@ -117,7 +117,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
     place and gets nulls, and one beyond the capacity is refused. Other columns are passed on, unless
     they are named like the two new ones. An empty table stays empty.
     """
-    staged = stage_as_table(set_aside(pieces, order=F.struct("doc_id", "piece"), length=F.col("length").cast("long")))
+    # The stored serial number keeps repeated pieces in the same order when a task is retried.
+    working = {"order": F.struct("doc_id", "piece"), "serial": F.monotonically_increasing_id()}
+    staged = stage_as_table(set_aside(pieces, **working, length=F.col("length").cast("long")))
     pools = max(1, math.ceil(staged.size / pool_pieces))
     pooled = staged.rows.withColumn("pool", F.pmod(F.xxhash64("order", "length"), pools))
 
@@ -128,7 +130,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
     supply_library(pieces.sparkSession)
     histograms = pooled.where("length > 0").groupBy("pool", "length").count().groupBy("pool")
     places = histograms.applyInArrow(plan, "pool long, length long, nth long, sequence_id long, offset long")
-    numbered = pooled.selectExpr("*", "bigint(row_number() OVER (PARTITION BY pool, length ORDER BY `order`)) AS nth")
+    equally_long = Window.partitionBy("pool", "length").orderBy("order", "serial")
+    numbered = pooled.withColumn("nth", F.row_number().over(equally_long).cast("long"))
     # Spark takes the places to be as small as the histograms, and would broadcast them.
     placed = numbered.join(places.hint("merge"), ["pool", "length", "nth"], "left")
     return restore(placed, pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
