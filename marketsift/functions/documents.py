@@ -39,7 +39,7 @@ def _is_well_formed(text: Column) -> Column:
 
 
 def _parse_top_level(text: Column) -> Column:
-    """The fields of a well-formed object, with nested objects and arrays emptied. A repeated name has its last value."""
+    """The fields of a well-formed object, nested objects and arrays emptied. A repeated name has its last value."""
 
     def add(state: Column, piece: Column) -> Column:
         opens, closes = piece.isin("{", "["), piece.isin("}", "]")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.models.features import sql_double
+from marketsift.operators.cleaning import derive_once
 from marketsift.operators.components import connected_components
 from marketsift.operators.merging import lookup
 from marketsift.operators.ordering import number_rows
@@ -129,8 +130,8 @@ def density_clusters(rows: DataFrame, key: str, x: str, y: str, radius: float =
     neighbours, and noise takes -1. Coordinates must be finite.
     """
     side = sql_double(radius * _SIDE)
-    cell = f"struct(floor(x / {side}) AS across, floor(y / {side}) AS up) AS cell"
-    points = rows.select(key, x, y).toDF("id", "x", "y").selectExpr("*", cell)
+    cell = F.expr(f"struct(floor(x / {side}) AS across, floor(y / {side}) AS up)")
+    points = derive_once(rows.select(key, x, y).toDF("id", "x", "y"), "cell", cell)
     summaries = points.groupBy("cell").agg(F.expr("count(*) AS size"), F.expr("min(id) AS first_id"), F.expr(_OUTLINE))
     cells = stage(
         summaries.withColumn("dense", F.col("size") >= min_points),

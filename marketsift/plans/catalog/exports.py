@@ -15,7 +15,9 @@ from marketsift.workspace import side_by_side, stage
 _SECTIONS = """inline(if(
     readable,
     array(
-        ('all' AS section, NULL AS label), ('category' AS section, category AS label), ('team' AS section, team AS label)
+        ('all' AS section, NULL AS label),
+        ('category' AS section, category AS label),
+        ('team' AS section, team AS label)
     ),
     array(('damaged' AS section, NULL AS label))
 ))"""

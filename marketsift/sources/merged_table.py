@@ -1,6 +1,7 @@
 """A Parquet table that batches are merged into exactly once, whatever is replayed or interrupted."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,9 @@ class MergedTable:
     eighth merge folds the last eight into one part, every sixty-fourth folds eight of those, and so
     on, so the cost of a merge follows the size of the batch rather than that of the table.
 
-    A batch counts from the moment its name appears in the ``merged`` folder, after its part is
-    complete. Every part has a name of its own and is never written again once it counts, so a stop leaves
-    the table as it was before the batch, and a frame that was read earlier stays readable.
+    A batch counts from the moment its part's name appears in the ``merged`` folder. Every attempt writes
+    a part of its own and nothing is overwritten, so a stop leaves the table as it was before the batch,
+    and a frame that was read earlier stays readable.
     """
 
     def __init__(
@@ -35,37 +36,43 @@ class MergedTable:
         self._path = path
         self._schema = schema
         self._combine = combine
-        self.batches = set(list_names(spark, f"{path}/merged"))
+        # One per merge, in order, each named by its number, its attempt and its batch.
+        self._written = list_names(spark, f"{path}/merged")
+        self.batches = {part.split("-", 2)[2] for part in self._written}
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge ``rows``, at most one per key, unless a batch of this name is in the table already."""
         if batch in self.batches:
             log.info("batch %s is already merged into %s", batch, self._path)
             return
-        before, after = self._parts(len(self.batches)), self._parts(len(self.batches) + 1)
-        if folded := before - after:
+        number = len(self._written) + 1
+        if folded := _in_use(number - 1) - _in_use(number):
             rows = self._combine(self._read(folded).unionByName(rows))
-        (new_part,) = after - before
-        rows.write.mode("overwrite").parquet(new_part)
-        create_file(self._spark, f"{self._path}/merged/{batch}")
+        part = f"{number:010}-{uuid.uuid4().hex}-{batch}"
+        rows.write.parquet(f"{self._path}/parts/{part}")
+        create_file(self._spark, f"{self._path}/merged/{part}")
+        self._written.append(part)
         self.batches.add(batch)
         log.info("merged batch %s into %s", batch, self._path)
 
     def read(self) -> DataFrame:
         """The table as of the last completed merge, one row per key."""
-        parts = self._parts(len(self.batches))
-        if not parts:
+        numbers = _in_use(len(self._written))
+        if not numbers:
             return small_table(self._spark, [], self._schema)
-        return self._read(parts) if len(parts) == 1 else self._combine(self._read(parts))
+        return self._read(numbers) if len(numbers) == 1 else self._combine(self._read(numbers))
 
-    def _parts(self, merges: int) -> set[str]:
-        """The parts in use after this many merges: on each level, as many as that digit of the number."""
-        parts, level = set(), 0
-        while merges:
-            merges, digit = divmod(merges, FOLD)
-            parts.update(f"{self._path}/level-{level}/part-{merges * FOLD + number}" for number in range(digit))
-            level += 1
-        return parts
+    def _read(self, numbers: Iterable[int]) -> DataFrame:
+        parts = [f"{self._path}/parts/{self._written[number - 1]}" for number in sorted(numbers)]
+        return self._spark.read.schema(self._schema).parquet(*parts)
 
-    def _read(self, parts: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*sorted(parts))
+
+def _in_use(merges: int) -> set[int]:
+    """The merges whose parts make up the table after this many: of each span, as many as that digit of the number."""
+    numbers, span = set(), 1
+    while merges:
+        while merges % (span * FOLD):
+            numbers.add(merges)
+            merges -= span
+        span *= FOLD
+    return numbers

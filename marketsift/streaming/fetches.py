@@ -94,6 +94,7 @@ def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int)
     """Log a batch of sightings, then merge the pairs in which the card or the winning detail page is new.
 
     The log is partitioned by capture day, and only the days within an hour of the batch's times are read.
+    A replayed batch is logged twice, which changes no card's earliest page.
     """
     log_path = store.path(f"{CARD_PAIRS}_sightings")
     earlier, day, later = (F.floor((F.col("time") + hours * LONGEST_WAIT_MICROS) / _DAY_MICROS) for hours in (-1, 0, 1))
@@ -103,8 +104,7 @@ def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int)
         last=F.max("time"),
         days=F.array_union(F.collect_set(earlier), F.collect_set(later)),
     )
-    writer = logged.rows.write.partitionBy("day", "batch").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(log_path)
+    logged.rows.write.partitionBy("day", "batch").mode("append").parquet(log_path)
     figures = logged.figures()
     if not figures["count"]:
         return
@@ -116,7 +116,7 @@ def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int)
     pairs = first_event_after(cards, details, "link", "time", "fetch", LONGEST_WAIT_MICROS)
     changed = pairs.where(F.greatest("batch", "event.id.batch") == number)
     detail = "if(event IS NULL, NULL, struct(event.delay AS wait_micros, event.id.detail_id AS id)) AS detail"
-    table.merge(str(number), changed.selectExpr("page_id", "card_pos", "link", detail))
+    table.merge(str(number), _earliest_details(changed.selectExpr("page_id", "card_pos", "link", detail)))
 
 
 def stream_card_detail_match(

@@ -29,7 +29,7 @@ def store(spark, tmp_path):
 
 
 def test_from_shop_pages_to_segments_and_clusters_in_one_store(spark, sample_dir, store, tmp_path, reported):
-    offers = sorted(page_jobs.collect_shop_products(sample_dir), key=lambda offer: (offer["page_id"], offer["card_pos"]))
+    offers = sorted(page_jobs.collect_shop_products(sample_dir), key=lambda row: (row["page_id"], row["card_pos"]))
     raw = write_tables(tmp_path, raw_products=[dict(offer, offer_id=number) for number, offer in enumerate(offers)])
     clean = sorted(run_sql(raw, STATEMENTS["curate_products"]), key=lambda row: row["offer_id"])
     usable = [offers[row["offer_id"]] | row for row in clean if None not in map(row.get, FEATURES)]
@@ -108,8 +108,8 @@ def test_saved_pages_become_a_table_that_extraction_reads(spark, store, tmp_path
     html = "\ufeff<title> Ñ &amp; b</title>\r\n<div class=product-tile><h2 class=text-base>Dog</h2>\n".encode()
     # The byte that is not UTF-8 is made up for the test.
     files = {"a/b/1.html": html, "a/2.html": b"", "4.html": b"\xff", "9.html": b"not logged", "notes.html": b"no id"}
-    fetches = [dict(page_id=n, crawl_id=1, site="shop_g", url="u", captured_at=datetime(2026, 3, 2)) for n in range(1, 5)]
-    archive = write_tables(tmp_path / "archive", fetch_log=fetches)
+    fetch = dict(crawl_id=1, site="shop_g", url="u", captured_at=datetime(2026, 3, 2))
+    archive = write_tables(tmp_path / "archive", fetch_log=[dict(fetch, page_id=number) for number in range(1, 5)])
     for name, content in files.items():
         (tmp_path / "archive" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "archive" / name).write_bytes(content)

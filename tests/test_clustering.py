@@ -177,6 +177,6 @@ def test_density_clusters_whose_cells_are_joined_across_tasks(spark, monkeypatch
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     points = np.random.default_rng(9).uniform(0, 7, (300, 2))
-    rows = session.createDataFrame([(n, *point) for n, point in enumerate(points.tolist())], "n long, a double, b double")
+    rows = session.createDataFrame([(n, *xy) for n, xy in enumerate(points.tolist())], "n long, a double, b double")
     found = by_id(density_clusters(rows, "n", "a", "b"))
     assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(points, 0.5, 5)

@@ -150,7 +150,8 @@ def test_a_second_run_adds_to_the_collection_that_is_reported(spark, awkward_dir
 def test_coded_products_carry_the_codes_of_the_dictionaries(spark, awkward_dir, store):
     codes = {(row.column_name, row.label): row.code for row in category_codes(spark, awkward_dir, store).collect()}
     products = table_rows(awkward_dir, "product_metrics")
-    assert sorted(store.read("coded_products").select("product_id", "brand_code", "specialty_code").collect()) == sorted(
+    coded = store.read("coded_products").select("product_id", "brand_code", "specialty_code")
+    assert sorted(coded.collect()) == sorted(
         (row.product_id, codes["brand", row.brand], codes["specialty", row.specialty]) for row in products
     )
 

@@ -167,7 +167,7 @@ def test_merged_files_are_not_read_again(spark, tmp_path):
 def test_pairing_reads_only_the_days_of_the_log_that_a_batch_touches(spark, tmp_path):
     job, link = JOBS["stream_card_detail_match"], "https://site.example/1"
     html = f"<div class=d3-ad-tile__content><a class=d3-ad-tile__description href={link}>"
-    card = dict(page_id=1, crawl_id=1, site="classifieds", url=link, captured_at=datetime(2026, 3, 9, 23, 50), html=html)
+    card = dict(page_id=1, site="classifieds", url=link, captured_at=datetime(2026, 3, 9, 23, 50), html=html)
 
     def fetch(number, *time):
         return [dict(detail_id=number, site="classifieds", url=link, captured_at=datetime(2026, 3, *time), html="")]

@@ -128,7 +128,7 @@ def test_the_tree_reports_its_rules_and_its_accuracy(spark, awkward_dir, reporte
     predictions = supervised.segment_decision_tree(spark, awkward_dir).where("is_test").toPandas()
     assert f"test accuracy {(predictions.predicted == predictions.segment).mean()}" in reported.text
     root = supervised.segment_tree_nodes(spark, awkward_dir).first()
-    first_rule = reported.text.split("tree rules:\n")[1].splitlines()[0]
+    first_rule = reported.text.split("tree rules:\n")[1].splitlines()[1]
     assert root.feature in first_rule
     assert float(re.search(r"<= (-?[0-9.]+)", first_rule)[1]) == pytest.approx(root.threshold, rel=1e-3)
 
