@@ -4,9 +4,11 @@ A document's ids travel as one binary value of little-endian unsigned 32-bit int
 """
 
 import os
+import string
 import uuid
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,22 @@ from marketsift.llm.tasks import Batches, cut_bytes, flat_bytes, map_batches, po
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 2 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2_000
+_PORTION_BYTES = 4 << 20
+_REMEMBERED_WORDS = 1_200_000
+_LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 64
+
+# How a byte-level vocabulary writes a space.
+_SPACE_MARK = "Ġ"
 
 # Bytes that begin a character which is certainly not white space. The others begin control characters or
 # one of the blocks of Unicode in which spaces occur.
 _SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_MARK = np.array([chr(byte) in string.punctuation for byte in range(256)])
 
 # Made-up text with every kind of cut in it. A tokenizer that reads it differently in parts gets whole texts.
-_PROBE = "One of the  two, it's said.\nThree,four.five...\n\nSix: \n 7.5 (été)\r\nU.S. \t x\n\n\ny  z 中 文.\n"
+_PROBE = "One of the  two, it's said.\nThree,four.five...\n\nSix: \n 7.5 (été)\r\nU.S. \t x-ray!?\n\n\ny \xa0z 中 文.\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,13 +60,16 @@ class Encoding:
     _identity: str = field(default_factory=lambda: uuid.uuid4().hex, repr=False)
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before a word's leading space, around its leading newline, and before its comma or stop."""
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, is_reserved: np.ndarray) -> np.ndarray:
+    """Cuts between texts, before a word's leading space, around its leading newline, and before a mark after it.
+
+    No cut is made before a reserved byte, one that begins a special token or is a mark within one.
+    """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[offsets] = True
     leads = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    leads = leads[_SOLID[data[leads + 1]] & ~cuts[leads + 1]]
-    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    leads = leads[(_SOLID & ~is_reserved)[data[leads + 1]] & ~cuts[leads + 1]]
+    marks = np.flatnonzero((_MARK & ~is_reserved)[data[1:]])
     for places in (leads, leads[data[leads] == ord("\n")] + 1, marks[_LETTER[data[marks]]] + 1):
         cuts[places] = True
     return np.flatnonzero(cuts)
@@ -69,41 +79,71 @@ class _Encoder:
     def __init__(self, encoding: Encoding):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(encoding.path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = self._tokenizer = Tokenizer.from_file(encoding.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._end_id = encoding.end_id
         self._known: dict[bytes, bytes] = {}
-        probe = pa.array([_PROBE.encode()])
-        agrees = encoding.by_word and np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self._encode = self._by_word if agrees else self._by_text
+
+        special_tokens = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        reserved = [byte for token in special_tokens for at, byte in enumerate(token) if not at or _MARK[byte]]
+        self._is_reserved = np.isin(np.arange(256), reserved)
+        self._word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        edges = [number for token, number in vocabulary.items() if (self._word_end or _SPACE_MARK) in token]
+        self._is_word_edge = np.isin(np.arange(max(vocabulary.values()) + 1), edges)
+
+        probe = pa.array([_PROBE.encode(), b" and ".join([b"", *special_tokens, b""])])
+        self._cuts_words = encoding.by_word and np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids and the end id."""
-        data, offsets = self._encode(texts)
+        data, offsets = self._by_word(texts) if self._cuts_words else self._by_text(texts)
         ids = np.insert(data.view(ID_TYPE), offsets[1:] // ID_TYPE.itemsize, self._end_id)
         return cut_bytes(ids, offsets + ID_TYPE.itemsize * np.arange(len(offsets)))
 
-    def _ids_of(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+    def _ids_one_by_one(self, texts: list[bytes]) -> list[bytes]:
+        return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
+
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        """Words of a space and letters cost half as much as running text, if its tokens show where each one ends."""
+        texts = (b"".join(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), ID_TYPE)
+        edges = np.flatnonzero(self._is_word_edge[ids])
+        if len(edges) != len(words):
+            return self._ids_one_by_one(words)
+        bounds, packed = np.append(0, edges + 1) if self._word_end else np.append(edges, len(ids)), ids.tobytes()
+        return [packed[start:stop] for start, stop in pairwise((bounds * ID_TYPE.itemsize).tolist())]
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, others = [], []
+        for word in words:
+            (plain if word[:1] == b" " and word[1:].decode(errors="replace").isalpha() else others).append(word)
+        self._known.update(zip(plain, self._ids_of_words(plain)))
+        self._known.update(zip(others, self._ids_one_by_one(others)))
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return flat_bytes(pa.array([self._ids_of([text.as_py()])[0] for text in texts], pa.large_binary()))
+        return flat_bytes(pa.array(self._ids_one_by_one(texts.to_pylist()), pa.large_binary()))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
-        bounds = _word_bounds(data, offsets)
+        bounds = _word_bounds(data, offsets, self._is_reserved)
         words = cut_bytes(data, bounds).dictionary_encode()
-        distinct, known = words.dictionary.to_pylist(), self._known
+        distinct, known = words.dictionary.to_numpy(zero_copy_only=False), self._known
+        found = np.fromiter(map(known.get, distinct), object, len(distinct))
+        is_new = np.equal(found, None)
+        self._learn(new := distinct[is_new].tolist())
+        # Long strings seldom come again, and text without spaces would fill the memory with them.
+        learnt = (known[word] if len(word) <= _LONGEST_REMEMBERED else known.pop(word) for word in new)
+        found[is_new] = np.fromiter(learnt, object, len(new))
         if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in distinct if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            known.update(zip(some, self._ids_of(some)))
-        ids, id_offsets = flat_bytes(pa.array([known[word] for word in distinct], pa.binary()).take(words.indices))
+            # The words that were met last are the rarest.
+            while 3 * len(known) > 2 * _REMEMBERED_WORDS:
+                known.popitem()
+        ids, id_offsets = flat_bytes(pa.array(found, pa.binary()).take(words.indices))
         return ids, id_offsets[np.searchsorted(bounds, offsets)]
 
 
