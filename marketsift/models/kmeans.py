@@ -95,10 +95,15 @@ def _occupied_segments(
     """For all models in one pass, each occupied ``segment``'s ``size``, ``cost``, ``mean`` and ``farthest`` point."""
     names, count = scaled_names(features), F.col("count")
     fits = json.dumps([{"k": k, "centres": model.centres} for k, model in models.items()])
-    squared = " + ".join(f"(`{name}` - centre[{at}]) * (`{name}` - centre[{at}])" for at, name in enumerate(names))
-    nearest = f"array_min(transform(centres, (centre, at) -> ({squared} AS squared, at AS segment)))"
+    # The centres are data rather than constants, which keeps the generated code small. Missing ones give null.
+    squares = [
+        " + ".join(f"pow(`{name}` - get(get(centres, {segment}), {at}), 2)" for at, name in enumerate(names))
+        for segment in range(max(models))
+    ]
     paired = points.rows.select("*", F.inline(F.from_json(F.lit(fits), _FITS_SCHEMA)))
-    placed = paired.selectExpr("*", f"inline(array({nearest}))")
+    placed = paired.selectExpr("*", f"array({', '.join(squares)}) AS squares").selectExpr(
+        "*", "array_min(squares) AS squared", "array_position(squares, array_min(squares)) - 1 AS segment"
+    )
     summaries = placed.groupBy("k", "segment").agg(
         F.sum(count).alias("size"),
         F.expr("sum(count * squared) AS cost"),
