@@ -35,7 +35,8 @@ _SEED = 42
 _BYTES = 8
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _PAIRS_AT_ONCE = 1 << 19
-_CELL_BYTES = 96
+# What a cell or a document takes in a join's hash table.
+_KEY_BYTES = 192
 _NODE = "struct<id: long, variant: int, fingerprint: long>"
 
 
@@ -85,7 +86,7 @@ def _in_cells(masked: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
     posted = masked.selectExpr("node", "struct(mask, node.fingerprint & mask AS bytes) AS cell")
     sizes = posted.groupBy("cell").agg(F.expr(f"ceil(count(*) / {cell_size}) AS parts"))
     crowded = stage_as_table(sizes.where("parts > 2"))
-    return lookup(posted, crowded.rows, "cell", "left", crowded.size * _CELL_BYTES), crowded.size
+    return lookup(posted, crowded.rows, "cell", "left", crowded.size * _KEY_BYTES), crowded.size
 
 
 def _tiles(nodes: Staged, max_distance: int, cell_size: int) -> DataFrame:
@@ -191,6 +192,14 @@ def drop_near_duplicates(
     Rows that tie in their id are ordered by a hash of their text, and of rows that repeat both, one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, cell_size)
-    firsts = grouped.where("id = first.id AND variant = first.variant").selectExpr("struct(id, variant) AS document")
-    distinct = set_aside(docs, document=document_key()).dropDuplicates(["document"])
-    return restore(distinct.join(firsts, "document", "semi"), docs)
+    documents = grouped.groupBy(F.struct("id", "variant").alias("document")).agg(
+        F.expr("bool_or(id = first.id AND variant = first.variant) AS stays"), F.expr("count(*) AS copies")
+    )
+    # Only the exceptions are joined to the texts, which need no shuffle while those are few.
+    exceptions = stage_as_table(documents.where("NOT stays OR copies > 1"), repeated=F.count_if("stays"))
+    worked, size = set_aside(docs, document=document_key()), exceptions.size * _KEY_BYTES
+    kept = lookup(worked, exceptions.rows, "document", "anti", size)
+    if exceptions.figures["repeated"]:
+        repeated = lookup(worked, exceptions.rows.where("stays"), "document", "semi", size)
+        kept = kept.unionByName(repeated.dropDuplicates(["document"]))
+    return restore(kept, docs)
