@@ -14,6 +14,8 @@ import xxhash
 from marketsift.llm.tasks import changes
 
 _CHUNK_WINDOWS = 1 << 16
+# Anchors that collide only cause needless work, and with this many bits about one in a hundred does at 100 TB.
+_ANCHOR_BITS = 48
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 # The two odd multipliers of the SplitMix64 generator's output function.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -70,7 +72,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[
         inside = starts + low + length <= offsets[texts + 1]
         if inside.any():
             starts, windows, texts = starts[inside], windows[inside], texts[inside]
-            anchors = hashes[places[starts]].view(np.int64)
+            anchors = (hashes[places[starts]] >> np.uint64(64 - _ANCHOR_BITS)).view(np.int64)
             # In periodic text the same anchor follows itself.
             firsts = np.flatnonzero(changes(anchors) | changes(texts))
             yield Runs(
