@@ -50,12 +50,14 @@ class Encoding:
 
     Most of a corpus is the same words over and over, so each worker remembers the ids of the words it has
     met. That needs a tokenizer whose tokens never reach across the start of a word, which is checked on
-    a probe text; ``by_word=False`` encodes whole texts in any case.
+    a probe text; ``by_word=False`` encodes whole texts in any case. A special token that a text spells out
+    becomes that token's id, unless ``specials_as_text``.
     """
 
     path: str
     end_id: int = 0
     by_word: bool = True
+    specials_as_text: bool = False
     # Workers outlive jobs. This keeps a job from using what was remembered of an earlier file at the same path.
     _identity: str = field(default_factory=lambda: uuid.uuid4().hex, repr=False)
 
@@ -82,6 +84,7 @@ class _Encoder:
         tokenizer = self._tokenizer = Tokenizer.from_file(encoding.path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = encoding.specials_as_text
         self._end_id = encoding.end_id
         self._known: dict[bytes, bytes] = {}
 
