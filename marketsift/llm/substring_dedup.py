@@ -34,12 +34,13 @@ HOME_BYTES = 1 << 20
 SHARD_BYTES = 1 << 16
 
 _SHARDS_PER_MERGE = 4
+_FREQUENT_LOAD = 16**3
 _PASSAGE_WINDOWS = 1 << 14
 _PORTION_BYTES = 4 << 20
 _REMEMBERED_BYTES = 32 << 20
 _NO_WINDOW = np.iinfo(np.int64).max
 
-# In place of a home: the anchor is too frequent for one.
+# The homes of frequent anchors are negative numbers, and this one says that an anchor is too frequent for any.
 _CROWDED = -1
 
 _KEY = ["id", "variant"]
@@ -93,9 +94,10 @@ def _routes(runs: DataFrame, length: int, home_bytes: int) -> DataFrame:
     anchors = runs.groupBy("anchor").agg(F.expr("sum(load) AS load"), F.expr("min(place) AS place"))
     shared = anchors.where(F.col("load") >= 2 * length)
     # Loads are rounded up to a power of 16, so that neighbouring anchors seldom fall into different classes.
-    load_class = "pow(16, greatest(3, ceil(log(16, load))))"
+    load_class = f"greatest({_FREQUENT_LOAD}, pow(16, ceil(log(16, load))))"
     stretch = f"ceil({home_bytes * max(1, length // 3)} / {load_class})"
-    home = f"if(load > {home_bytes}, {_CROWDED}, shiftrightunsigned(xxhash64({stretch}, place DIV {stretch}), 1))"
+    number = f"shiftrightunsigned(xxhash64({stretch}, place DIV {stretch}), 1)"
+    home = f"if(load > {home_bytes}, {_CROWDED}, if(load > {_FREQUENT_LOAD}, ~{number}, {number}))"
     # Adaptive execution splits a hot anchor only if both sides of the join come straight from a shuffle. Joining
     # on the complement gives the homes theirs, without the extra column that ``lookup`` would add to every run.
     homes = shared.selectExpr("~anchor AS complement", f"{home} AS home")
@@ -106,7 +108,7 @@ def _routes(runs: DataFrame, length: int, home_bytes: int) -> DataFrame:
 
 
 class _Sender:
-    """Cuts documents into passages. Of equal ones around a crowded anchor it sends one, as a combiner would."""
+    """Cuts documents into passages. Of equal ones around a frequent anchor it sends one, as a combiner would."""
 
     def __init__(self, length: int):
         self._length = length
@@ -116,10 +118,10 @@ class _Sender:
     def passages(self, key: tuple[int, int], text: bytes, runs: list[np.ndarray]) -> Iterator[_Passage]:
         copies = []
         for start, stop, home in self._stretches(*runs):
-            if home != _CROWDED:
-                yield _Passage(*key, start, stop, home, text[start:stop])
-            elif self._is_copy(text[start:stop], (*key, start)):
+            if home < 0 and self._is_copy(text[start:stop], (*key, start)):
                 copies.append((start, stop))
+            elif home != _CROWDED:
+                yield _Passage(*key, start, stop, home, text[start:stop])
             else:
                 for low, high, context in context_runs(text[start:stop], self._length):
                     low, high = start + low, start + high
