@@ -12,6 +12,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,7 @@ _PORTION_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_200_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 64
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # How a byte-level vocabulary writes a space.
 _SPACE_MARK = "Ġ"
@@ -86,7 +88,7 @@ class _Encoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = encoding.specials_as_text
         self._end_id = encoding.end_id
-        self._known: dict[bytes, bytes] = {}
+        self._known = _WORD_IDS.empty_table()
 
         special_tokens = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         reserved = [byte for token in special_tokens for at, byte in enumerate(token) if not at or _MARK[byte]]
@@ -112,7 +114,7 @@ class _Encoder:
         return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
 
     def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
-        """Words of a space and letters cost half as much as running text, if its tokens show where each one ends."""
+        """Encode words of a space and letters as running text, at half the cost, and cut it where its tokens say."""
         texts = (b"".join(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), ID_TYPE)
         edges = np.flatnonzero(self._is_word_edge[ids])
@@ -121,12 +123,17 @@ class _Encoder:
         bounds, packed = np.append(0, edges + 1) if self._word_end else np.append(edges, len(ids)), ids.tobytes()
         return [packed[start:stop] for start, stop in pairwise((bounds * ID_TYPE.itemsize).tolist())]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: pa.Array) -> pa.Table:
         plain, others = [], []
-        for word in words:
+        for word in words.to_numpy(zero_copy_only=False):
             (plain if word[:1] == b" " and word[1:].decode(errors="replace").isalpha() else others).append(word)
-        self._known.update(zip(plain, self._ids_of_words(plain)))
-        self._known.update(zip(others, self._ids_one_by_one(others)))
+        learnt = pa.table([plain + others, self._ids_of_words(plain) + self._ids_one_by_one(others)], schema=_WORD_IDS)
+        # The words that were met last are the rarest, so they make room.
+        kept = self._known if len(self._known) < _REMEMBERED_WORDS else self._known[: 2 * _REMEMBERED_WORDS // 3]
+        # Long strings seldom come again, and text without spaces would fill the memory with them.
+        short = learnt.filter(pc.less_equal(pc.binary_length(learnt["word"]), _LONGEST_REMEMBERED))
+        self._known = pa.concat_tables([kept.combine_chunks() if kept["word"].num_chunks > 64 else kept, short])
+        return learnt
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return flat_bytes(pa.array(self._ids_one_by_one(texts.to_pylist()), pa.large_binary()))
@@ -135,18 +142,11 @@ class _Encoder:
         data, offsets = flat_bytes(texts)
         bounds = _word_bounds(data, offsets, self._is_reserved)
         words = cut_bytes(data, bounds).dictionary_encode()
-        distinct, known = words.dictionary.to_numpy(zero_copy_only=False), self._known
-        found = np.fromiter(map(known.get, distinct), object, len(distinct))
-        is_new = np.equal(found, None)
-        self._learn(new := distinct[is_new].tolist())
-        # Long strings seldom come again, and text without spaces would fill the memory with them.
-        learnt = (known[word] if len(word) <= _LONGEST_REMEMBERED else known.pop(word) for word in new)
-        found[is_new] = np.fromiter(learnt, object, len(new))
-        if len(known) > _REMEMBERED_WORDS:
-            # The words that were met last are the rarest.
-            while 3 * len(known) > 2 * _REMEMBERED_WORDS:
-                known.popitem()
-        ids, id_offsets = flat_bytes(pa.array(found, pa.binary()).take(words.indices))
+        distinct = words.dictionary
+        met = self._known.filter(pc.is_in(self._known["word"], distinct))
+        found = pa.concat_tables([met, self._learn(distinct.filter(pc.invert(pc.is_in(distinct, met["word"]))))])
+        places = pc.index_in(distinct, found["word"]).take(words.indices)
+        ids, id_offsets = flat_bytes(found["ids"].combine_chunks().take(places))
         return ids, id_offsets[np.searchsorted(bounds, offsets)]
 
 
@@ -164,6 +164,8 @@ def encode_batches(batches: Batches, encoding: Encoding) -> Batches:
         for first, stop in portions(flat_bytes(batch["text"])[1], _PORTION_BYTES):
             ids = _encoder(encoding).encode(batch["text"][first:stop])
             yield pa.record_batch({"doc_id": batch["doc_id"][first:stop], "ids": ids})
+    # The worker may now idle for long, beside others that need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def tokenize(docs: DataFrame, encoding: Encoding) -> DataFrame:
