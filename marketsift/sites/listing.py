@@ -34,7 +34,7 @@ _CAPTURE_BYTES = 64
 
 
 class RentalSite(NamedTuple):
-    """How one site's pages become records. The three functions take and give structs.
+    """How one site's pages become records. Fields, values and findings are structs.
 
     ``read_card`` turns the fields of ``layout`` into values with a ``link``, or into null to drop the card.
     ``read_detail`` turns the ``detail_fields`` into findings. ``combine`` makes the record's columns from
