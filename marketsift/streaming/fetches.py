@@ -104,12 +104,12 @@ def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int)
         last=F.max("time"),
         days=F.array_union(F.collect_set(earlier), F.collect_set(later)),
     )
-    logged.rows.write.partitionBy("day", "batch").mode("append").parquet(log_path)
+    logged.rows.write.partitionBy("day").mode("append").parquet(log_path)
     figures = logged.figures()
     if not figures["count"]:
         return
     days = {f"day={day}" for day in figures["days"]}.intersection(list_names(store.spark, log_path))
-    log = store.spark.read.schema(batch.schema).option("basePath", log_path)
+    log = store.spark.read.schema(logged.rows.drop("day").schema)
     sightings = _with_neighbours(log.parquet(*(f"{log_path}/{day}" for day in days)), number, figures)
     cards = sightings.where("page_id IS NOT NULL")
     details = sightings.where("detail_id IS NOT NULL").withColumn("fetch", F.struct("detail_id", "batch"))

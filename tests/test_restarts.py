@@ -173,7 +173,7 @@ def test_pairing_reads_only_the_days_of_the_log_that_a_batch_touches(spark, tmp_
         return [dict(detail_id=number, site="classifieds", url=link, captured_at=datetime(2026, 3, *time), html="")]
 
     job(spark, write_tables(tmp_path, result_pages=[card], detail_pages=fetch(1, 2, 12)), f"{tmp_path}/out")
-    spoil(min(tmp_path.glob("out/*_sightings/day=*/batch=0/*.parquet")))
+    spoil(min(tmp_path.glob("out/*_sightings/day=*/*.parquet")))
     pairs = job(spark, write_tables(tmp_path, detail_pages=fetch(2, 10, 0, 10)), f"{tmp_path}/out")
     assert pairs.collect() == [(1, 1, link, 2, 1200)]
 
