@@ -33,7 +33,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that occurred earlier, and recount ``n_chars``. A document that loses every word goes."""
     cleaned = delete_repeated_lines(spread(docs.select(*COLUMNS)), drop_emptied=True)
-    recounted = F.expr("if(n_removed_lines > 0, length(text), n_chars)")
+    recounted = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", recounted).select(*COLUMNS)
 
 

@@ -74,18 +74,22 @@ def winnow(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHA
 
 def _extended_matches(fingerprints: DataFrame) -> DataFrame:
     """Each ``run`` that a fingerprint with two or more positions extends to, and its ``place``."""
-    shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
     matches = lookup(fingerprints, shared, "fingerprint", "semi")
-    return matches.selectExpr("document", "hashes", "numbers", "inline(windows)").selectExpr(
-        "slice(hashes, first + 1, last - first + 1) AS run",
-        "struct(document, numbers[first] AS first_line, numbers[last] AS last_line) AS place",
+    return matches.select("document", "hashes", "numbers", F.inline("windows")).select(
+        F.slice("hashes", F.col("first") + 1, F.col("last") - F.col("first") + 1).alias("run"),
+        F.struct(
+            "document",
+            F.col("numbers")[F.col("first")].alias("first_line"),
+            F.col("numbers")[F.col("last")].alias("last_line"),
+        ).alias("place"),
     )
 
 
 def _later_places(runs: DataFrame) -> DataFrame:
-    places = runs.groupBy("run").agg(F.expr("min(place) AS earliest"), F.expr("count(*) AS places"))
-    repeated = lookup(runs, places.where("places > 1"), "run", "inner")
-    return repeated.where("place > earliest").select("place.*")
+    places = runs.groupBy("run").agg(F.min("place").alias("earliest"), F.count("*").alias("places"))
+    repeated = lookup(runs, places.where(F.col("places") > 1), "run", "inner")
+    return repeated.where(F.col("place") > F.col("earliest")).select("place.*")
 
 
 def delete_repeated_lines(
@@ -104,10 +108,10 @@ def delete_repeated_lines(
     """
     fingerprints = stage_as_table(winnow(docs, min_lines, min_chars)).rows
     later = _later_places(stage_as_table(_extended_matches(fingerprints)).rows)
-    lines = later.selectExpr("document", "explode(sequence(first_line, last_line)) AS line")
+    lines = later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     deletions = stage_as_table(
         lines.groupBy("document").agg(F.collect_set("line").alias("deleted")),
-        size=F.expr("coalesce(sum(96 + 8 * size(deleted)), 0)"),
+        size=F.coalesce(F.sum(96 + 8 * F.size("deleted")), F.lit(0)),
     )
 
     def remaining(all_lines: Column) -> Column:
@@ -119,4 +123,4 @@ def delete_repeated_lines(
     text = F.when(F.isnull("deleted"), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
     if drop_emptied:
         marked = marked.where(F.isnull("deleted") | text.rlike(WORD))
-    return restore(marked, docs, text=text, n_removed_lines=F.expr("bigint(coalesce(array_size(deleted), 0))"))
+    return restore(marked, docs, text=text, n_removed_lines=F.coalesce(F.array_size("deleted"), F.lit(0)).cast("long"))

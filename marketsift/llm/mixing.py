@@ -71,8 +71,13 @@ def repeat_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), ordered_id()), 11) / float(1 << 53)
     rated = _join_rates(set_aside(docs, source=F.struct("source"), draw=draw), rates.select("source", "rate"))
-    counted = rated.withColumn("copies", F.expr("int(floor(rate)) + int(draw < rate - floor(rate))"))
-    repeated = counted.where("copies > 0").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    rate, copies = F.col("rate"), F.col("copies")
+    one_more = F.col("draw") < rate - F.floor(rate)
+    repeated = (
+        rated.withColumn("copies", F.floor(rate).cast("int") + one_more.cast("int"))
+        .where(copies > 0)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    )
     return restore(repeated, docs, copy=F.col("copy"))
 
 
@@ -90,12 +95,12 @@ def mix_sources(
     """
     if isinstance(weights, Mapping):
         weights = small_table(docs.sparkSession, weights.items(), "source string, weight double")
-    named = weights.selectExpr("source AS weighted_source", "weight")
-    sources = source_sizes(docs, size).join(named, F.expr("source <=> weighted_source"), "left")
+    named = weights.select(F.col("source").alias("weighted_source"), "weight")
+    sources = source_sizes(docs, size).join(named, F.col("source").eqNullSafe(F.col("weighted_source")), "left")
     return repeat_documents(docs, repetition_rates(sources, budget, max_rate), seed)
 
 
 def _join_rates(worked: DataFrame, rates: DataFrame) -> DataFrame:
     """Join on the source wrapped in a struct, where null equals null. Only rates measured as small are broadcast."""
-    rate_bytes = rates.agg(F.expr(f"sum(coalesce(octet_length(source), 0) + {_RATE_BYTES})")).first()[0]
+    rate_bytes = rates.agg(F.sum(F.zeroifnull(F.octet_length("source")) + _RATE_BYTES)).first()[0]
     return lookup(worked, rates.withColumn("source", F.struct("source")), "source", "left", rate_bytes or 0)

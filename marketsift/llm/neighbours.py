@@ -41,9 +41,9 @@ class PermutationIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
-    finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
 
 
 def _rows_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -173,11 +173,15 @@ def nearest_neighbours(
     asked = _with_permutations(_usable(queries), index.pivots, probes)
     shards = max(1, math.ceil(index.entries.size / shard_vectors))
     blocks = max(1, math.ceil(asked.size / block_queries))
-    entries = index.entries.rows.selectExpr(
-        "*", f"int(pmod(xxhash64(id), {shards})) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"
+    entries = index.entries.rows.select(
+        "*",
+        F.pmod(F.xxhash64("id"), shards).cast("int").alias("shard"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
-    visitors = asked.rows.selectExpr(
-        "*", f"explode(sequence(0, {shards - 1})) AS shard", f"int(pmod(xxhash64(id), {blocks})) AS block"
+    visitors = asked.rows.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+        F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
     )
     pivots = len(index.pivots)
 

@@ -104,7 +104,7 @@ def cut_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``(doc_id, piece, start, length, ids)`` from ``tokenize``. Only documents beyond ``capacity`` are cut."""
     starts = F.sequence(F.lit(0).cast("long"), id_count() - 1, F.lit(capacity).cast("long"))
     cut = tokenized.where(id_count() > 0).select("doc_id", "ids", F.posexplode(starts).alias("piece", "start"))
-    ids = F.expr(f"substring(ids, start * {ID_TYPE.itemsize} + 1, {capacity * ID_TYPE.itemsize})")
+    ids = F.substring("ids", F.col("start") * ID_TYPE.itemsize + 1, capacity * ID_TYPE.itemsize)
     length = F.least(id_count() - F.col("start"), F.lit(capacity))
     return cut.select("doc_id", "piece", "start", length.alias("length"), ids.alias("ids"))
 
@@ -128,7 +128,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
         return _plan_pool(histogram["pool"][0].as_py(), counts, capacity)
 
     supply_library(pieces.sparkSession)
-    histograms = pooled.where("length > 0").groupBy("pool", "length").count().groupBy("pool")
+    histograms = pooled.where(F.col("length") > 0).groupBy("pool", "length").count().groupBy("pool")
     places = histograms.applyInArrow(plan, "pool long, length long, nth long, sequence_id long, offset long")
     equally_long = Window.partitionBy("pool", "length").orderBy("order", "serial")
     numbered = pooled.withColumn("nth", F.row_number().over(equally_long).cast("long"))
@@ -139,11 +139,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, doc_ids, offsets, ids)``: the training sequences, from packed pieces that kept their ``ids``."""
-    pieces = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces)
-    return sequences.selectExpr(
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(pieces)
+    return sequences.select(
         "sequence_id",
-        "pieces.doc_id AS doc_ids",
-        "pieces.offset AS offsets",
-        "aggregate(pieces.ids, X'', (before, ids) -> concat(before, ids)) AS ids",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
     )

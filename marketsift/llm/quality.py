@@ -25,6 +25,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # More than the key of a rejected row takes.
 _KEY_BYTES = 128
 
+# The grouping ids of a rollup over language and source.
+_SOURCE, _LANGUAGE, _CORPUS = 0, 1, 3
+
 
 class Signal(NamedTuple):
     """The ratio of two measures, and on which sides of its group's median it can be too far out.
@@ -131,8 +134,9 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
         let(F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""), _character_measures).alias("characters"),
     ).select("key", "words.*", "lines.*", "characters.*")
     counts = measured.select("key", *(F.col(name).cast("long") for name in measured.columns[1:]))
-    failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    return counts.withColumn("base_failed", F.expr(failed))
+    is_short = F.col("n_words") < rules.min_words
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return counts.withColumn("base_failed", is_short | is_repetitive)
 
 
 def _value(signal: Signal) -> Column:
@@ -152,13 +156,14 @@ def _fence(signal: Signal, rules: QualityRules) -> Column:
 def adaptive_thresholds(measures: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``(lang, source, fences)``, where ``fences`` has each signal's ``low`` and ``high``, for rows of ``measure``."""
     fences = F.struct(*(_fence(signal, rules).alias(name) for name, signal in rules.signals.items()))
-    groups = measures.where("NOT base_failed").select("*", "key.lang", "key.source").rollup("lang", "source")
+    groups = measures.where(~F.col("base_failed")).select("*", "key.lang", "key.source").rollup("lang", "source")
     sketched = groups.agg(F.grouping_id().alias("level"), F.count("*").alias("size"), fences.alias("fences"))
-    trusted = F.expr(f"if(level = 3 OR size >= {rules.min_group}, fences, NULL)")
+    level, language = F.col("level"), F.struct("lang").alias("language")
+    trusted = F.when((level == _CORPUS) | (F.col("size") >= rules.min_group), F.col("fences"))
     levels = stage_as_table(sketched.withColumn("fences", trusted)).rows
-    languages = levels.where("level = 1").selectExpr("struct(lang) AS language", "fences AS language_fences")
-    sources = levels.where("level = 0").selectExpr("*", "struct(lang) AS language")
-    corpus_fences = levels.where("level = 3").select("fences").scalar()
+    languages = levels.where(level == _LANGUAGE).select(language, F.col("fences").alias("language_fences"))
+    sources = levels.where(level == _SOURCE).select("*", language)
+    corpus_fences = levels.where(level == _CORPUS).select("fences").scalar()
     return sources.join(languages, "language").select(
         "lang", "source", F.coalesce("fences", "language_fences", corpus_fences).alias("fences")
     )
@@ -167,10 +172,10 @@ def adaptive_thresholds(measures: DataFrame, rules: QualityRules = QualityRules(
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measures = stage_as_table(measure(docs, rules)).rows
     thresholds = stage_as_table(
-        adaptive_thresholds(measures, rules).selectExpr("struct(lang, source) AS peers", "fences"),
-        size=F.expr("coalesce(sum(octet_length(to_json(struct(peers, fences)))), 0)"),
+        adaptive_thresholds(measures, rules).select(F.struct("lang", "source").alias("peers"), "fences"),
+        size=F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("peers", "fences")))), F.lit(0)),
     )
-    grouped = measures.selectExpr("*", "struct(key.lang, key.source) AS peers")
+    grouped = measures.select("*", F.struct("key.lang", "key.source").alias("peers"))
     fenced = lookup(grouped, thresholds.rows, "peers", "left", thresholds.figures["size"])
     within = {
         name: _value(signal).between(F.col("fences")[name]["low"], F.col("fences")[name]["high"])
@@ -194,8 +199,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, repeated ones included, with all their columns unchanged."""
     rejected = stage_as_table(
-        _verdicts(docs, rules).where("NOT kept").select("key"),
-        size=F.expr(f"coalesce(sum(octet_length(concat_ws('', key.lang, key.source)) + {_KEY_BYTES}), 0)"),
+        _verdicts(docs, rules).where(~F.col("kept")).select("key"),
+        size=F.coalesce(F.sum(F.octet_length(F.concat_ws("", "key.lang", "key.source")) + _KEY_BYTES), F.lit(0)),
     )
     kept = lookup(set_aside(docs, key=_row_key()), rejected.rows, "key", "anti", rejected.figures["size"])
     return restore(kept, docs)

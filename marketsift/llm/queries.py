@@ -51,13 +51,13 @@ def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 def alternating_rates(sizes: DataFrame) -> DataFrame:
     """Rates for sources that weigh 1, 2, 3, 1, ... by name, null last, and are taken three times at most."""
     numbered = number_rows(stage_as_table(sizes), [F.asc_nulls_last("source")], "place", start=0)
-    return mixing.repetition_rates(numbered.withColumn("weight", F.expr("place % 3 + 1")), budget=1.0, max_rate=3.0)
+    return mixing.repetition_rates(numbered.withColumn("weight", F.col("place") % 3 + 1), budget=1.0, max_rate=3.0)
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 word-level ids, with a checksum of its ids."""
     pieces = packing.cut_pieces(tokenize(docs, Encoding(tokenizer_file("word_bpe_49k.json"))))
-    return packing.pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def source_mix(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -67,15 +67,17 @@ def source_mix(spark: SparkSession, data_dir: Source) -> DataFrame:
     rated = mixing.with_rates(sized.rows, rates)
     mix = mixing.repeat_documents(rated, rates).drop("copy").withColumn("copies", F.lit(1))
     taken = mix.union(rated.withColumn("copies", F.lit(0))).groupBy("doc_id", "size", "source_size", "target", "source")
-    return taken.agg(F.sum("copies").alias("copies")).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    return taken.agg(F.sum("copies").alias("copies")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The five nearest others, among all vectors, of every vector whose id is divisible by 50."""
     vectors = read_corpus(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"), count=5)
+    return neighbours.nearest_neighbours(
+        neighbours.build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), count=5
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -93,13 +95,13 @@ def page_main_texts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The main text of every page, with weights learnt from the labelled pages among them."""
     pages = read_corpus(spark, data_dir, "pages")
     texts = extract_main_text(spread(pages, "page_id"), learn_weights(pages))
-    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every text without the runs of three lines or 200 characters that occurred earlier."""
     cleaned = delete_repeated_lines(spread(read_corpus(spark, data_dir)))
-    return cleaned.selectExpr("doc_id", "text", "bigint(length(text)) AS n_chars", "n_removed_lines")
+    return cleaned.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "n_removed_lines")
 
 
 def packed_pieces(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -126,11 +128,12 @@ def stored_token_ids(spark: SparkSession, data_dir: Source, out: str | None = No
 def repeated_substrings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How much of each text lies in strings of 100 bytes that occurred earlier, and a digest of the rest."""
     cut = remove_repeated_substrings(spread(read_corpus(spark, data_dir)), length=100)
-    measured = cut.selectExpr("*", "aggregate(removed, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed")
-    return measured.selectExpr(
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    measured = cut.withColumn("n_removed", n_removed)
+    return measured.select(
         "doc_id",
-        "length(kept) + n_removed AS n_bytes",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
         "n_removed",
-        "bigint(size(removed)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -83,9 +83,11 @@ def _masks(count: int, max_distance: int) -> Column:
 
 def _in_cells(masked: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
     """Each ``node`` in the ``cell`` of its ``mask``, with the ``parts`` that a crowded cell needs; and how many are."""
-    posted = masked.selectExpr("node", "struct(mask, node.fingerprint & mask AS bytes) AS cell")
-    sizes = posted.groupBy("cell").agg(F.expr(f"ceil(count(*) / {cell_size}) AS parts"))
-    crowded = stage_as_table(sizes.where("parts > 2"))
+    posted = masked.select(
+        "node", F.struct("mask", F.col("node.fingerprint").bitwiseAND(F.col("mask")).alias("bytes")).alias("cell")
+    )
+    sizes = posted.groupBy("cell").agg(F.ceil(F.count("*") / cell_size).alias("parts"))
+    crowded = stage_as_table(sizes.where(F.col("parts") > 2))
     return lookup(posted, crowded.rows, "cell", "left", crowded.size * _KEY_BYTES), crowded.size
 
 
@@ -97,14 +99,20 @@ def _tiles(nodes: Staged, max_distance: int, cell_size: int) -> DataFrame:
     if crowded:
         own = F.col("cell.mask")
         wider = F.filter(_masks(guaranteed, max_distance), lambda mask: mask.bitwiseAND(own) == own)
-        finer = posted.where("parts IS NOT NULL").select("node", F.explode(wider).alias("mask")).distinct()
-        posted = posted.where("parts IS NULL").unionByName(_in_cells(finer, cell_size)[0])
+        finer = posted.where(F.col("parts").isNotNull()).select("node", F.explode(wider).alias("mask")).distinct()
+        posted = posted.where(F.col("parts").isNull()).unionByName(_in_cells(finer, cell_size)[0])
     # A cell that is crowded even so is dealt into parts, and every two parts meet in one tile.
-    dealt = posted.selectExpr("*", "pmod(xxhash64(node), parts) AS part")
-    met = dealt.selectExpr("*", "explode_outer(array_remove(sequence(0, parts - 1), part)) AS other")
-    tiled = met.selectExpr("node", "cell", "least(part, other) AS low", "greatest(part, other) AS high")
-    tiles = tiled.repartition("cell", "low", "high").groupBy("cell", "low", "high")
-    return tiles.agg(F.collect_list("node").alias("members")).where("size(members) > 1").select("cell.mask", "members")
+    other_parts = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))
+    return (
+        posted.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("other", F.explode_outer(other_parts))
+        .select("node", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .repartition("cell", "low", "high")
+        .groupBy("cell", "low", "high")
+        .agg(F.collect_list("node").alias("members"))
+        .where(F.size("members") > 1)
+        .select("cell.mask", "members")
+    )
 
 
 def _linked_pairs(
@@ -157,12 +165,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_size:
     prints = stage_as_table(map_batches(texts.select("key.*", "text"), take_prints, schema)).rows
 
     # Documents with the same fingerprint are one node, named after the first of them.
-    firsts = prints.groupBy("fingerprint").agg(F.expr("min(struct(id, variant, fingerprint)) AS node"))
+    firsts = prints.groupBy("fingerprint").agg(F.min(F.struct("id", "variant", "fingerprint")).alias("node"))
     nodes = stage_as_table(firsts.select("node"))
     link = partial(_link_tiles, max_distance=max_distance)
     links = map_batches(_tiles(nodes, max_distance, cell_size), link, f"a {_NODE}, b {_NODE}")
     groups = nodes.rows.join(connected_components(links), "node", "left")
-    return lookup(prints, groups.selectExpr("node.fingerprint", "coalesce(component, node) AS first"), "fingerprint")
+    return lookup(
+        prints, groups.select("node.fingerprint", F.coalesce("component", "node").alias("first")), "fingerprint"
+    )
 
 
 def near_duplicate_groups(
@@ -179,7 +189,7 @@ def near_duplicate_groups(
     """
     return _grouped(docs, shingle_words, max_distance, cell_size).select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
-        F.expr("lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.nullif("first.id", F.lit(NO_ID)).alias("component_id"),
     )
 
@@ -193,13 +203,14 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance, cell_size)
     documents = grouped.groupBy(F.struct("id", "variant").alias("document")).agg(
-        F.expr("bool_or(id = first.id AND variant = first.variant) AS stays"), F.expr("count(*) AS copies")
+        F.bool_or((F.col("id") == F.col("first.id")) & (F.col("variant") == F.col("first.variant"))).alias("stays"),
+        F.count("*").alias("copies"),
     )
     # Only the exceptions are joined to the texts, which need no shuffle while those are few.
-    exceptions = stage_as_table(documents.where("NOT stays OR copies > 1"), repeated=F.count_if("stays"))
+    exceptions = stage_as_table(documents.where(~F.col("stays") | (F.col("copies") > 1)), repeated=F.count_if("stays"))
     worked, size = set_aside(docs, document=document_key()), exceptions.size * _KEY_BYTES
     kept = lookup(worked, exceptions.rows, "document", "anti", size)
     if exceptions.figures["repeated"]:
-        repeated = lookup(worked, exceptions.rows.where("stays"), "document", "semi", size)
+        repeated = lookup(worked, exceptions.rows.where(F.col("stays")), "document", "semi", size)
         kept = kept.unionByName(repeated.dropDuplicates(["document"]))
     return restore(kept, docs)

@@ -91,19 +91,23 @@ def _find_runs(batches: Batches, length: int) -> Batches:
 def _routes(runs: DataFrame, length: int, home_bytes: int) -> DataFrame:
     """Per document, the ``runs`` whose anchor occurs more than once, each with that anchor's home."""
     # One occurrence of an anchor brings fewer than twice ``length`` bytes with it, and two bring no fewer.
-    anchors = runs.groupBy("anchor").agg(F.expr("sum(load) AS load"), F.expr("min(place) AS place"))
+    anchors = runs.groupBy("anchor").agg(F.sum("load").alias("load"), F.min("place").alias("place"))
     shared = anchors.where(F.col("load") >= 2 * length)
     # Loads are rounded up to a power of 16, so that neighbouring anchors seldom fall into different classes.
-    load_class = f"greatest({_FREQUENT_LOAD}, pow(16, ceil(log(16, load))))"
-    stretch = f"ceil({home_bytes * max(1, length // 3)} / {load_class})"
-    number = f"shiftrightunsigned(xxhash64({stretch}, place DIV {stretch}), 1)"
-    home = f"if(load > {home_bytes}, {_CROWDED}, if(load > {_FREQUENT_LOAD}, ~{number}, {number}))"
+    load = F.col("load")
+    load_class = F.greatest(F.lit(_FREQUENT_LOAD), F.pow(16.0, F.ceil(F.log(16.0, load))))
+    stretch = F.ceil(home_bytes * max(1, length // 3) / load_class)
+    # Places have 64 bits, more than a division in doubles would keep.
+    number = F.shiftrightunsigned(F.xxhash64(stretch, F.call_function("div", F.col("place"), stretch)), 1)
+    home = F.when(load > home_bytes, _CROWDED).when(load > _FREQUENT_LOAD, F.bitwise_not(number)).otherwise(number)
     # Adaptive execution splits a hot anchor only if both sides of the join come straight from a shuffle. Joining
     # on the complement gives the homes theirs, without the extra column that ``lookup`` would add to every run.
-    homes = shared.selectExpr("~anchor AS complement", f"{home} AS home")
-    routed = runs.selectExpr("id", "windows", "place", "~anchor AS complement").join(homes, "complement")
-    run = F.expr("struct(int(pmod(place, shiftleft(1L, 32))) AS start, int(windows) AS windows, home)")
-    by_document = routed.groupBy("id", F.expr("int(shiftright(place, 32)) AS variant"))
+    complement = F.bitwise_not("anchor").alias("complement")
+    homes = shared.select(complement, home.alias("home"))
+    routed = runs.select("id", "windows", "place", complement).join(homes, "complement")
+    start = F.pmod("place", 1 << 32).cast("int")
+    run = F.struct(start.alias("start"), F.col("windows").cast("int").alias("windows"), "home")
+    by_document = routed.groupBy("id", F.shiftright("place", 32).cast("int").alias("variant"))
     return by_document.agg(F.sort_array(F.collect_list(run)).alias("runs"))
 
 
@@ -285,6 +289,8 @@ def remove_repeated_substrings(
     at_home = passages.repartition("home").sortWithinPartitions("home", *_KEY, "start")
     spans = map_batches(at_home, partial(_find_repeats, length=length, shard_bytes=shard_bytes), _SPAN)
 
-    marked = texts.join(spans.groupBy(*_KEY).agg(F.expr("collect_list(struct(start, stop)) AS spans")), _KEY, "left")
+    marked = texts.join(
+        spans.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")), _KEY, "left"
+    )
     cut = map_batches(marked, _cut, "id long, kept binary, removed array<struct<start: int, stop: int>>")
     return cut.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "kept", "removed")

@@ -63,7 +63,7 @@ def write_token_files(
     write = partial(_write_files, folder=qualified(spark, path), encoding=encoding, layout=layout, file_ids=file_ids)
     files = stage_as_table(map_batches(ordered, write, "file string, n_ids long, n_documents long"))
     placed = running_total(files, [], ["file"], "n_ids")
-    manifest = placed.selectExpr("file", "running_total - n_ids AS start", "n_ids", "n_documents")
+    manifest = placed.select("file", (F.col("running_total") - F.col("n_ids")).alias("start"), "n_ids", "n_documents")
     manifest.write.parquet(f"{path}/manifest")
 
 

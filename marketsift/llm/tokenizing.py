@@ -178,4 +178,4 @@ def tokenize(docs: DataFrame, encoding: Encoding) -> DataFrame:
 
 def id_count(ids: str = "ids") -> Column:
     """How many ids a binary value holds."""
-    return F.expr(f"length({ids}) DIV {ID_TYPE.itemsize}")
+    return F.floor(F.length(ids) / ID_TYPE.itemsize)

@@ -26,7 +26,7 @@ def register(spark: SparkSession) -> None:
         spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, where: Column | str | None = None, **options) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder, for which ``where`` holds.
 
     Conditions in ``where`` on the record's type and other named fields are tested before its block is
@@ -35,7 +35,9 @@ def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **op
     """
     register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
-    records = spark.read.format("warc").options(**options).load(qualified(spark, path)).where(where)
+    records = spark.read.format("warc").options(**options).load(qualified(spark, path))
+    if where is not None:
+        records = records.where(where)
     # Spark 4.1 keeps one reader per load, so a condition pushed in for one use of this frame would narrow
     # all its other uses too. Nothing is pushed through a test that Spark takes to be non-deterministic.
     return records.where(F.spark_partition_id() >= 0)
@@ -72,11 +74,11 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES, d
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
     contents = hashed.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    repeated = contents.agg(F.max("order").alias("original"), F.count("*").alias("pages")).where("pages > 1")
+    repeated = contents.agg(F.max("order").alias("original"), F.count("*").alias("pages")).where(F.col("pages") > 1)
     originals = stage_as_table(repeated.drop("pages"))
     known = lookup(hashed, originals.rows, "content", "left", originals.size * _ORIGINAL_BYTES)
 
-    revisits = F.expr("coalesce(`order` != original, false)")
+    revisits = F.col("original").isNotNull() & (F.col("order") != F.col("original"))
     others = F.create_map(
         F.lit(_PAGE_ID), F.col("page_id").cast("string"), F.lit("WARC-Profile"), F.when(revisits, _REVISIT_PROFILE)
     )
@@ -101,16 +103,17 @@ def read_archived_pages(spark: SparkSession, path: str, **readings: Column) -> D
     a revisit takes it from the response that it names, or is null if the archives lack that. Page ids are null
     in archives from elsewhere.
     """
-    readings = readings or {"html": F.expr("make_valid_utf8(string(payload))")}
+    readings = readings or {"html": F.make_valid_utf8(F.col("payload").cast("string"))}
     page = [
         F.try_element_at("other_fields", F.lit(_PAGE_ID.lower())).try_cast("long").alias("page_id"),
         F.col("target_uri").alias("url"),
         F.col("record_type"),
     ]
     read = F.struct(*(reading.alias(name) for name, reading in readings.items())).alias("read")
-    responses = stage_as_table(read_warc(spark, path, "record_type = 'response'").select(*page, "record_id", read)).rows
-    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
-    originals = responses.selectExpr("record_id", "page_id AS refers_to", "read").dropDuplicates(["record_id"])
+    responses = read_warc(spark, path, F.col("record_type") == "response")
+    responses = stage_as_table(responses.select(*page, "record_id", read)).rows
+    revisits = read_warc(spark, path, F.col("record_type") == "revisit", payloads=False)
+    originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "read").dropDuplicates(["record_id"])
     resolved = lookup(revisits.select(*page, F.col("refers_to").alias("record_id")), originals, "record_id")
     records = responses.unionByName(resolved, allowMissingColumns=True)
     return records.select("page_id", "url", "record_type", "refers_to", "read.*")
