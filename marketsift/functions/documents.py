@@ -57,7 +57,7 @@ def _parse_top_level(text: Column) -> Column:
         return F.map_from_arrays(F.array_distinct(names), F.transform(F.array_distinct(names), last_value))
 
     pieces = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}:]++)++|.'), 0)
-    flat = F.aggregate(pieces, F.expr("struct(0 AS depth, '' AS flat)"), add)["flat"]
+    flat = F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("flat")), add)["flat"]
     return let(F.from_json(F.concat(F.lit("["), flat, F.lit("]")), "array<variant>", _STRICT_AND_UNLIMITED), paired)
 
 

@@ -27,5 +27,5 @@ def week_of(time: ColumnOrName) -> Column:
 
 def clock_micros(time: ColumnOrName) -> Column:
     """Microseconds that the clock has advanced since 1970, for arithmetic on times."""
-    elapsed = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = as_column(time) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return (elapsed.cast("decimal(20,6)") * MICROS_PER_SECOND).cast("bigint")

@@ -63,11 +63,11 @@ class Examples:
         cls, split_rows: DataFrame, features: Sequence[str], label: str, max_classes: int = MAX_CLASSES
     ) -> "Examples":
         """Scale by all complete rows, and take the classes from the training rows alone."""
-        training = split_rows.where(is_complete(features)).where("NOT is_test")
+        training = split_rows.where(is_complete(features)).where(~F.col("is_test"))
         actions = [partial(measure, split_rows, features), partial(classes_of, training, label, max_classes)]
         moments, classes = side_by_side(split_rows.sparkSession, actions)
         rows = with_vector(moments.scale(split_rows), scaled_names(features))
-        return cls(rows, stage(rows.where("NOT is_test").select("features", label)).rows, label, classes, moments)
+        return cls(rows, stage(rows.where(~F.col("is_test")).select("features", label)).rows, label, classes, moments)
 
     def training(self, against_rest: int | None = None) -> DataFrame:
         """The training rows for MLlib: all classes, or one class against the rest."""
@@ -118,9 +118,9 @@ class Classifier:
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the best class as ``name``, and its probability or margin as ``score``."""
-        best = "int(array_position(_scores, array_max(_scores)))"
-        classes = f"cast(array({', '.join(map(str, self.classes))}) AS array<int>)"
-        chosen = {name: F.expr(f"try_element_at({classes}, {best})"), "score": F.array_max("_scores")}
+        best = F.array_position("_scores", F.array_max("_scores")).cast("int")
+        classes = F.lit(list(self.classes)).cast("array<int>")
+        chosen = {name: F.try_element_at(classes, best), "score": F.array_max("_scores")}
         return self._with_scores(rows).withColumns(chosen).drop("_scores")
 
     def _with_scores(self, rows: DataFrame) -> DataFrame:
@@ -146,13 +146,17 @@ def predict_with_all(examples: Examples) -> DataFrame:
 
 def accuracy_report(predictions: DataFrame, label: str, models: Sequence[str] = tuple(TRAINERS)) -> DataFrame:
     """Per ``model``, a column of predictions: the row counts and its accuracy on the test rows."""
-    hits = ", ".join(f"'{model}', count_if(is_test AND `{model}` = `{label}`)" for model in models)
-    counts = predictions.selectExpr("count(*) AS examples", "count_if(is_test) AS test_rows", f"map({hits}) AS hits")
-    return counts.selectExpr("*", "explode(hits) AS (model, correct)").selectExpr(
+    correct = [F.count_if(F.col("is_test") & (F.col(model) == F.col(label))) for model in models]
+    counts = predictions.agg(
+        F.count("*").alias("examples"),
+        F.count_if("is_test").alias("test_rows"),
+        F.map_from_arrays(F.lit(list(models)), F.array(*correct)).alias("hits"),
+    )
+    return counts.select("*", F.explode("hits").alias("model", "correct")).select(
         "model",
         "examples",
-        "examples - test_rows AS train_rows",
+        (F.col("examples") - F.col("test_rows")).alias("train_rows"),
         "test_rows",
         "correct",
-        "try_divide(correct, test_rows) AS accuracy",
+        F.try_divide("correct", "test_rows").alias("accuracy"),
     )

@@ -12,10 +12,9 @@ many they are. That leaves two questions.
 Clusters are then the connected components of a graph of cells.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.models.features import sql_double
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.components import connected_components
 from marketsift.operators.merging import lookup
@@ -32,27 +31,32 @@ _CUTS = 4
 # More than any row of the tables that are joined to the points.
 _ROW_BYTES = 256
 
-# A box's outermost points, which also give its bounds.
-_OUTLINE = """named_struct(
-    'west', named_struct('x', min(x), 'y', min_by(y, x)), 'east', named_struct('x', max(x), 'y', max_by(y, x)),
-    'south', named_struct('x', min_by(x, y), 'y', min(y)), 'north', named_struct('x', max_by(x, y), 'y', max(y))
-) AS outline"""
 
+def _outline() -> Column:
+    """As an aggregate, a box's outermost points, which also give its bounds."""
+    return F.struct(
+        F.struct(F.min("x").alias("x"), F.min_by("y", "x").alias("y")).alias("west"),
+        F.struct(F.max("x").alias("x"), F.max_by("y", "x").alias("y")).alias("east"),
+        F.struct(F.min_by("x", "y").alias("x"), F.min("y").alias("y")).alias("south"),
+        F.struct(F.max_by("x", "y").alias("x"), F.max("y").alias("y")).alias("north"),
+    ).alias("outline")
 
-def _within(dx: str, dy: str, radius: float) -> str:
-    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy})) <= {sql_double(radius)}"
+
+def _within(dx: Column, dy: Column, radius: float) -> Column:
+    return F.sqrt(dx * dx + dy * dy) <= radius
 
 
 def _sent_to(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
     """A copy of each row for the ``cell`` at each of these offsets from its own."""
-    copies = rows.selectExpr("*", f"inline(array({', '.join(map(str, offsets))})) AS (east, north)")
-    moved = F.expr("struct(cell.across + east AS across, cell.up + north AS up)")
-    return copies.withColumn("cell", moved).drop("east", "north")
+    offset = F.col("offset")
+    moved = F.struct((F.col("cell.across") + offset[0]).alias("across"), (F.col("cell.up") + offset[1]).alias("up"))
+    copies = rows.withColumn("offset", F.explode(F.lit([list(pair) for pair in offsets])))
+    return copies.withColumn("cell", moved).drop("offset")
 
 
-def _part(value: str, low: str, high: str) -> str:
+def _part(value: Column, low: Column, high: Column) -> Column:
     """In which part of its range a value lies. The two ends always differ, so cutting makes progress."""
-    return f"least(floor({_CUTS} * try_divide({value} - {low}, {high} - {low})), {_CUTS - 1})"
+    return F.least(F.floor(_CUTS * F.try_divide(value - low, high - low)), F.lit(_CUTS - 1))
 
 
 def _contacts(points: DataFrame, cells: Staged, radius: float, min_points: int) -> DataFrame:
@@ -63,39 +67,48 @@ def _contacts(points: DataFrame, cells: Staged, radius: float, min_points: int)
     """
     kinds = cells.rows.select("cell", "dense")
     probe_bytes = cells.figures["loners"] * len(_AROUND) * _ROW_BYTES
-    loners = lookup(points, kinds.where("NOT dense"), "cell", "semi", cells.size * _ROW_BYTES).selectExpr(
-        "id AS loner", "x AS loner_x", "y AS loner_y", "cell AS home", "cell"
+    loners = lookup(points, kinds.where(~F.col("dense")), "cell", "semi", cells.size * _ROW_BYTES).select(
+        F.col("id").alias("loner"),
+        F.col("x").alias("loner_x"),
+        F.col("y").alias("loner_y"),
+        F.col("cell").alias("home"),
+        "cell",
     )
     probes = _sent_to(loners, _AROUND).join(kinds, "cell")
     contacts = (
         lookup(points, probes, "cell", "inner", probe_bytes)
-        .where(_within("x - loner_x", "y - loner_y", radius))
-        .groupBy("loner", "home", "cell", F.expr("if(dense, NULL, id) AS other"))
+        .where(_within(F.col("x") - F.col("loner_x"), F.col("y") - F.col("loner_y"), radius))
+        .groupBy("loner", "home", "cell", F.when(F.col("dense"), None).otherwise(F.col("id")).alias("other"))
         .count()
     )
-    is_core = f"sum(count) OVER (PARTITION BY loner) >= {min_points} AS is_core"
-    return stage(contacts.selectExpr("loner", "home", "cell", "other", is_core)).rows
+    is_core = F.sum("count").over(Window.partitionBy("loner")) >= min_points
+    return stage(contacts.select("loner", "home", "cell", "other", is_core.alias("is_core"))).rows
 
 
 def _near_pairs(pairs: DataFrame, radius: float) -> DataFrame:
     """The pairs of boxes whose bounds are within reach, and whether their outermost points ``touch``."""
-    gap_x = "greatest(a_outline.west.x - b_outline.east.x, b_outline.west.x - a_outline.east.x, 0)"
-    gap_y = "greatest(a_outline.south.y - b_outline.north.y, b_outline.south.y - a_outline.north.y, 0)"
-    outermost = "array({0}.west, {0}.east, {0}.south, {0}.north)".format
-    touch = f"""exists({outermost("a_outline")}, p ->
-        exists({outermost("b_outline")}, q -> {_within("p.x - q.x", "p.y - q.y", radius)}))"""
-    return pairs.where(_within(gap_x, gap_y, radius)).withColumn("touch", F.expr(touch))
+    a, b = F.col("a_outline"), F.col("b_outline")
+    gap_x = F.greatest(a["west"]["x"] - b["east"]["x"], b["west"]["x"] - a["east"]["x"], F.lit(0))
+    gap_y = F.greatest(a["south"]["y"] - b["north"]["y"], b["south"]["y"] - a["north"]["y"], F.lit(0))
+    a_points, b_points = (F.array(box["west"], box["east"], box["south"], box["north"]) for box in (a, b))
+
+    def reaches_b(point: Column) -> Column:
+        return F.exists(b_points, lambda other: _within(point["x"] - other["x"], point["y"] - other["y"], radius))
+
+    return pairs.where(_within(gap_x, gap_y, radius)).withColumn("touch", F.exists(a_points, reaches_b))
 
 
 def _subdivide(members: DataFrame, undecided: Staged) -> tuple[DataFrame, DataFrame]:
     """Cut the boxes of undecided pairs. Returns their points in the smaller boxes, and the pairs of those."""
-    boxes = undecided.rows.selectExpr("stack(2, a, a_outline, b, b_outline) AS (box, outline)").distinct()
-    column, row = _part("x", "outline.west.x", "outline.east.x"), _part("y", "outline.south.y", "outline.north.y")
-    smaller_box = f"struct(box.cell, concat(box.path, {column}, {row}) AS path) AS box"
+    both_boxes = F.stack(F.lit(2), "a", "a_outline", "b", "b_outline").alias("box", "outline")
+    boxes = undecided.rows.select(both_boxes).distinct()
+    column = _part(F.col("x"), F.col("outline.west.x"), F.col("outline.east.x"))
+    row = _part(F.col("y"), F.col("outline.south.y"), F.col("outline.north.y"))
+    smaller_box = F.struct("box.cell", F.concat("box.path", column, row).alias("path")).alias("box")
     inside = lookup(members, boxes, "box", "inner", 2 * undecided.size * _ROW_BYTES)
-    members = stage_as_table(inside.selectExpr("box AS parent", smaller_box, "x", "y").distinct()).rows
-    parts = stage_as_table(members.groupBy("parent", "box").agg(F.expr(_OUTLINE))).rows
-    pairs = undecided.rows.selectExpr("a AS a_parent", "b AS b_parent")
+    members = stage_as_table(inside.select(F.col("box").alias("parent"), smaller_box, "x", "y").distinct()).rows
+    parts = stage_as_table(members.groupBy("parent", "box").agg(_outline())).rows
+    pairs = undecided.rows.select(F.col("a").alias("a_parent"), F.col("b").alias("b_parent"))
     for side in "ab":
         pairs = pairs.join(parts.toDF(f"{side}_parent", side, f"{side}_outline"), f"{side}_parent")
     return members.drop("parent"), pairs
@@ -103,18 +116,20 @@ def _subdivide(members: DataFrame, undecided: Staged) -> tuple[DataFrame, DataFr
 
 def _cell_components(points: DataFrame, dense: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
     """The components of the cells under the given edges and those between dense cells that touch."""
-    whole_cell = "struct(cell, '' AS path)"
+    whole_cell = F.struct("cell", F.lit("").alias("path"))
     ahead = [offset for offset in _AROUND if offset >= (0, 0)]
-    members = points.selectExpr(f"{whole_cell} AS box", "x", "y")
-    a, b = (dense.selectExpr(f"{whole_cell} AS {side}", f"outline AS {side}_outline", "cell") for side in "ab")
+    members = points.select(whole_cell.alias("box"), "x", "y")
+    a, b = (dense.select(whole_cell.alias(side), F.col("outline").alias(f"{side}_outline"), "cell") for side in "ab")
     pairs = _sent_to(a, ahead).join(b, "cell")
     while True:
         near = stage_as_table(_near_pairs(pairs, radius)).rows
-        components = connected_components(edges.union(near.where("touch").selectExpr("a.cell", "b.cell")))
-        doubtful = near.where("NOT touch").selectExpr("*", "a.cell AS a_cell", "b.cell AS b_cell")
+        components = connected_components(edges.union(near.where(F.col("touch")).select("a.cell", "b.cell")))
+        doubtful = near.where(~F.col("touch")).select(
+            "*", F.col("a.cell").alias("a_cell"), F.col("b.cell").alias("b_cell")
+        )
         for side in "ab":
             doubtful = lookup(doubtful, components.toDF(f"{side}_cell", f"{side}_component"), f"{side}_cell", "inner")
-        apart = doubtful.where("a_component != b_component")
+        apart = doubtful.where(F.col("a_component") != F.col("b_component"))
         undecided = stage_as_table(apart.select("a", "a_outline", "b", "b_outline"))
         if not undecided.size:
             return components.toDF("cell", "component")
@@ -129,34 +144,34 @@ def density_clusters(rows: DataFrame, key: str, x: str, y: str, radius: float =
     from 0 by their least core key. A border point takes the lowest cluster among its core
     neighbours, and noise takes -1. Coordinates must be finite.
     """
-    side = sql_double(radius * _SIDE)
-    cell = F.expr(f"struct(floor(x / {side}) AS across, floor(y / {side}) AS up)")
+    side = radius * _SIDE
+    cell = F.struct(F.floor(F.col("x") / side).alias("across"), F.floor(F.col("y") / side).alias("up"))
     points = derive_once(rows.select(key, x, y).toDF("id", "x", "y"), "cell", cell)
-    summaries = points.groupBy("cell").agg(F.expr("count(*) AS size"), F.expr("min(id) AS first_id"), F.expr(_OUTLINE))
+    summaries = points.groupBy("cell").agg(F.count("*").alias("size"), F.min("id").alias("first_id"), _outline())
     cells = stage(
         summaries.withColumn("dense", F.col("size") >= min_points),
-        loners=F.expr("coalesce(sum(if(dense, 0, size)), 0)"),
+        loners=F.coalesce(F.sum(F.when(F.col("dense"), 0).otherwise(F.col("size"))), F.lit(0)),
     )
-    dense = cells.rows.where("dense")
+    dense = cells.rows.where(F.col("dense"))
 
     contacts = _contacts(points, cells, radius, min_points)
-    loners = contacts.where("other = loner")
-    core_loners = loners.where("is_core")
+    loners = contacts.where(F.col("other") == F.col("loner"))
+    core_loners = loners.where(F.col("is_core"))
     with_core_loner = contacts.join(core_loners.select("other"), "other", "semi")
-    core_contacts = contacts.where("other IS NULL").unionByName(with_core_loner)
-    loner_edges = core_contacts.where("is_core").selectExpr("home AS a", "cell AS b")
+    core_contacts = contacts.where(F.col("other").isNull()).unionByName(with_core_loner)
+    loner_edges = core_contacts.where(F.col("is_core")).select(F.col("home").alias("a"), F.col("cell").alias("b"))
     components = _cell_components(points, dense, loner_edges, radius)
 
     first_ids = dense.select("cell", "first_id").union(core_loners.select("home", "loner"))
-    firsts = first_ids.join(components, "cell").groupBy("component").agg(F.expr("min(first_id) AS first_id"))
+    firsts = first_ids.join(components, "cell").groupBy("component").agg(F.min("first_id").alias("first_id"))
     numbered = number_rows(stage(firsts), ["first_id"], "cluster_id", start=0)
     clusters = lookup(components, numbered, "component", "inner").select("cell", "cluster_id")
 
     in_dense = lookup(points, clusters.join(dense, "cell", "semi"), "cell", "inner", cells.size * _ROW_BYTES)
-    reached = core_contacts.join(clusters, "cell").groupBy("loner").agg(F.expr("min(cluster_id) AS cluster_id"))
-    in_sparse = loners.join(reached, "loner", "left").selectExpr(
+    reached = core_contacts.join(clusters, "cell").groupBy("loner").agg(F.min("cluster_id").alias("cluster_id"))
+    in_sparse = loners.join(reached, "loner", "left").select(
         "loner",
-        "coalesce(cluster_id, -1)",
-        "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END",
+        F.coalesce("cluster_id", F.lit(-1)),
+        F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNull(), "noise").otherwise("border"),
     )
-    return in_dense.selectExpr("id", "cluster_id", "'core'").union(in_sparse).toDF(key, "cluster_id", "point_kind")
+    return in_dense.select("id", "cluster_id", F.lit("core")).union(in_sparse).toDF(key, "cluster_id", "point_kind")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -23,18 +23,13 @@ def scaled_names(features: Sequence[str]) -> list[str]:
     return [f"scaled_{name}" for name in features]
 
 
-def sql_double(value: float) -> str:
-    """A number as a SQL constant that loses no precision."""
-    return f"double('{float(value)!r}')"
-
-
 def with_scaled(rows: DataFrame, features: Sequence[str], scales: Sequence[float]) -> DataFrame:
     """The complete rows, with each feature divided by its scale and not centred; 0 where the scale is 0."""
     scaled = [
-        f"`{name}` / {sql_double(scale)} AS `{alias}`" if scale else f"0D AS `{alias}`"
+        (F.col(name) / float(scale) if scale else F.lit(0.0)).alias(alias)
         for name, scale, alias in zip(features, scales, scaled_names(features))
     ]
-    return rows.where(is_complete(features)).selectExpr("*", *scaled)
+    return rows.where(is_complete(features)).select("*", *scaled)
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
@@ -45,8 +40,8 @@ def with_vector(rows: DataFrame, columns: Sequence[str], name: str = "features")
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float], intercept: float = 0.0) -> Column:
     """A linear function of the columns."""
-    terms = [f"`{name}` * {sql_double(weight)}" for name, weight in zip(columns, weights)]
-    return F.expr(" + ".join([*terms, sql_double(intercept)]))
+    terms = [F.col(name) * float(weight) for name, weight in zip(columns, weights)]
+    return reduce(add, [*terms, F.lit(float(intercept))])
 
 
 @dataclass(frozen=True)
@@ -78,15 +73,14 @@ class Moments:
 def measure(rows: DataFrame, features: Sequence[str]) -> Moments:
     """The moments of the features, from one pass over the rows."""
     size = len(features)
-    names = [f"double(`{name}`)" for name in features]
+    values = [F.col(name).cast("double") for name in features]
     upper = np.triu_indices(size)
-    calls = {
-        "means": [f"avg({name})" for name in names],
-        "varies": [f"min({name}) < max({name})" for name in names],
-        "covariances": [f"covar_samp({names[i]}, {names[j]})" for i, j in zip(*upper)],
-    }
-    aggregates = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in calls.items()]
-    groups = rows.groupBy(is_complete(features).alias("complete")).agg(F.expr("count(*) AS size"), *aggregates)
+    groups = rows.groupBy(is_complete(features).alias("complete")).agg(
+        F.count("*").alias("size"),
+        F.array(*(F.avg(value) for value in values)).alias("means"),
+        F.array(*(F.min(value) < F.max(value) for value in values)).alias("varies"),
+        F.array(*(F.covar_samp(values[i], values[j]) for i, j in zip(*upper))).alias("covariances"),
+    )
 
     count, left_out, means, covariance = 0, 0, np.zeros(size), np.zeros((size, size))
     for group in groups.collect():

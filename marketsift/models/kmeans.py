@@ -4,14 +4,15 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import add
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.models.features import Moments, is_complete, scaled_names, sql_double, with_scaled, with_vector
+from marketsift.models.features import Moments, is_complete, scaled_names, with_scaled, with_vector
 from marketsift.operators.sampling import SEED
 from marketsift.sources.store import Store
 from marketsift.sources.tables import small_table
@@ -42,9 +43,9 @@ class SegmentModel:
         """For scaled rows, the nearest ``segment``, the lowest of ties, and the ``distance`` to its centre."""
         squares = []
         for centre in self.centres:
-            gaps = [f"(`{name}` - {sql_double(at)})" for name, at in zip(scaled_names(self.features), centre)]
-            squares.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
-        squared = F.expr(f"array({', '.join(squares)})").cast("array<double>")
+            gaps = [F.col(name) - float(at) for name, at in zip(scaled_names(self.features), centre)]
+            squares.append(reduce(add, (gap * gap for gap in gaps)))
+        squared = F.array(*squares).cast("array<double>")
         least = F.array_min(squared)
         return {"segment": (F.array_position(squared, least) - 1).cast("int"), "distance": F.sqrt(least)}
 
@@ -97,16 +98,18 @@ def _occupied_segments(
     fits = json.dumps([{"k": k, "centres": model.centres} for k, model in models.items()])
     # The centres are data rather than constants, which keeps the generated code small. Missing ones give null.
     squares = [
-        " + ".join(f"pow(`{name}` - get(get(centres, {segment}), {at}), 2)" for at, name in enumerate(names))
-        for segment in range(max(models))
+        reduce(add, (F.pow(F.col(name) - F.get(centre, at), 2) for at, name in enumerate(names)))
+        for centre in (F.get("centres", segment) for segment in range(max(models)))
     ]
     paired = points.rows.select("*", F.inline(F.from_json(F.lit(fits), _FITS_SCHEMA)))
-    placed = paired.selectExpr("*", f"array({', '.join(squares)}) AS squares").selectExpr(
-        "*", "array_min(squares) AS squared", "array_position(squares, array_min(squares)) - 1 AS segment"
+    placed = paired.withColumn("squares", F.array(*squares)).select(
+        "*",
+        F.array_min("squares").alias("squared"),
+        (F.array_position("squares", F.array_min("squares")) - 1).alias("segment"),
     )
     summaries = placed.groupBy("k", "segment").agg(
         F.sum(count).alias("size"),
-        F.expr("sum(count * squared) AS cost"),
+        F.sum(count * F.col("squared")).alias("cost"),
         F.array(*(F.sum(count * F.col(name)) / F.sum(count) for name in names)).alias("mean"),
         F.max(F.array("squared", *names)).alias("farthest"),
     )

@@ -1,6 +1,6 @@
 """Unregularised least squares, solved exactly from the moments of the training rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +13,9 @@ from marketsift.models.features import Moments, weighted_sum
 _COLLINEAR = 1e-12
 
 
-def _spread(function: str, column: str) -> str:
+def _spread(function: Callable[[str], Column], column: str) -> Column:
     """An aggregate of spread that is exactly 0 for a constant column, whatever rounding leaves."""
-    return f"{function}(`{column}`) * int(min(`{column}`) < max(`{column}`))"
+    return function(column) * (F.min(column) < F.max(column)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -48,21 +48,21 @@ class LinearModel:
         tested = split_rows.withColumns(
             {"_actual": F.when(F.col("is_test"), F.col(self.target)), "_predicted": self.prediction()}
         )
-        figures = tested.selectExpr(
-            "count(*) AS examples",
-            "count(_actual) AS test_rows",
-            "avg(pow(_actual - _predicted, 2)) AS mean_square",
-            f"{_spread('var_pop', '_actual')} AS variance",
-            *(f"{_spread('stddev_samp', name)} AS `{name}_scale`" for name in self.predictors),
+        figures = tested.select(
+            F.count("*").alias("examples"),
+            F.count("_actual").alias("test_rows"),
+            F.avg(F.pow(F.col("_actual") - F.col("_predicted"), 2)).alias("mean_square"),
+            _spread(F.var_pop, "_actual").alias("variance"),
+            *(_spread(F.stddev_samp, name).alias(f"{name}_scale") for name in self.predictors),
         )
         weights = [None] * len(self.weights) if self.intercept is None else self.weights
         return figures.select(
             "examples",
-            F.expr("examples - test_rows AS train_rows"),
+            (F.col("examples") - F.col("test_rows")).alias("train_rows"),
             "test_rows",
             *(f"{name}_scale" for name in self.predictors),
             F.lit(self.intercept).cast("double").alias("intercept"),
             *((F.zeroifnull(f"{name}_scale") * w).alias(f"{name}_weight") for name, w in zip(self.predictors, weights)),
-            F.expr("1 - try_divide(mean_square, variance) AS r2"),
-            F.expr("sqrt(mean_square) AS rmse"),
+            (1 - F.try_divide("mean_square", "variance")).alias("r2"),
+            F.sqrt("mean_square").alias("rmse"),
         )

@@ -4,11 +4,11 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.models.classifiers import MAX_CLASSES, class_position, classes_of, with_target
-from marketsift.models.features import is_complete, sql_double, with_vector
+from marketsift.models.features import is_complete, with_vector
 from marketsift.operators.sampling import SEED
 from marketsift.sources.tables import small_table
 
@@ -41,27 +41,27 @@ def rules_text(tree: DecisionTreeClassificationModel, columns: Sequence[str], cl
     return re.sub(r"(?<=Predict: )(\d+)\.0", lambda found: str(classes[int(found[1])]), named)
 
 
-def _leaf_id(splits: Splits, node: int = 1) -> str:
+def _leaf_id(splits: Splits, node: int = 1) -> Column:
     if node not in splits:
-        return str(node)
+        return F.lit(node)
     column, threshold = splits[node]
-    return f"if(`{column}` <= {sql_double(threshold)}, {_leaf_id(splits, 2 * node)}, {_leaf_id(splits, 2 * node + 1)})"
+    return F.when(F.col(column) <= threshold, _leaf_id(splits, 2 * node)).otherwise(_leaf_id(splits, 2 * node + 1))
 
 
 def node_table(rows: DataFrame, splits: Splits, label: str) -> DataFrame:
     """Per node: its split, the ``examples`` that reach it, their commonest label and how many agree."""
     levels = (2 * max(splits, default=0) + 1).bit_length()
-    ancestors = ", ".join(f"shiftright(leaf, {level})" for level in range(levels))
+    ancestors = F.array_remove(F.array(*(F.shiftright("leaf", level) for level in range(levels))), 0)
     nodes = (
-        rows.selectExpr(f"{_leaf_id(splits)} AS leaf", f"`{label}` AS label")
-        .selectExpr(f"explode(array_remove(array({ancestors}), 0)) AS node_id", "label")
+        rows.select(_leaf_id(splits).alias("leaf"), F.col(label).alias("label"))
+        .select(F.explode(ancestors).alias("node_id"), "label")
         .groupBy("node_id", "label")
         .count()
         .groupBy("node_id")
         .agg(
-            F.expr("sum(count) AS examples"),
-            F.expr("min_by(label, (-count, label))").alias(label),
-            F.expr("max(count) AS agreeing"),
+            F.sum("count").alias("examples"),
+            F.min_by("label", F.struct(-F.col("count"), "label")).alias(label),
+            F.max("count").alias("agreeing"),
         )
     )
     rules = [(node, *split) for node, split in splits.items()]

@@ -16,19 +16,20 @@ def first_event_after(rows: DataFrame, events: DataFrame, key: str, time: str, e
     takes the nearest event ahead. Events are also copied to the span before, whose rows they can serve.
     """
     moment = F.struct(key, time).alias("_moment")
-    span = F.expr(f"(`{time}` - pmod(`{time}`, {limit})) DIV {limit}")
+    span = F.call_function("div", F.col(time) - F.pmod(time, limit), F.lit(limit))
     asked = rows.select(key, time, span.alias("_span"))
     offered = events.select(key, time, F.explode(F.array(span, span - 1)).alias("_span"), F.col(event_id).alias("_id"))
     timeline = (
         asked.unionByName(offered, allowMissingColumns=True)
         .groupBy(key, "_span", time)
-        .agg(F.expr("min(_id) AS _id"), F.expr("bool_or(_id IS NULL) AS _asked"))
+        .agg(F.min("_id").alias("_id"), F.bool_or(F.col("_id").isNull()).alias("_asked"))
     )
     ahead = Window.partitionBy(key, "_span").orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, 0)
-    nearest = F.expr(f"last(if(_id IS NULL, NULL, struct(`{time}` AS time, _id AS id)), true)").over(ahead)
+    event = F.when(F.col("_id").isNotNull(), F.struct(F.col(time).alias("time"), F.col("_id").alias("id")))
+    delay = F.col("_next.time") - F.col(time)
     answers = (
-        timeline.withColumn("_next", nearest)
-        .where(f"_asked AND _next.time - `{time}` <= {limit}")
-        .select(moment, F.expr(f"struct(_next.time - `{time}` AS delay, _next.id AS id) AS event"))
+        timeline.withColumn("_next", F.last(event, ignorenulls=True).over(ahead))
+        .where(F.col("_asked") & (delay <= limit))
+        .select(moment, F.struct(delay.alias("delay"), F.col("_next.id").alias("id")).alias("event"))
     )
     return lookup(rows.select("*", moment), answers, "_moment").drop("_moment")

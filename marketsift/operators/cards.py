@@ -108,8 +108,8 @@ def cards_by_site(pages: DataFrame, layouts: Mapping[str, Layout], keep: Sequenc
 def explode_cards(pages: DataFrame) -> DataFrame:
     """One row per element of ``cards``, as the struct ``card`` with its ``card_pos`` counted from 1."""
     # Before an inner explode, Spark would compute a derived array twice more just to test it for emptiness.
-    cards = pages.selectExpr("* EXCEPT (cards)", "posexplode_outer(cards) AS (card_pos, card)")
-    return cards.where("card_pos IS NOT NULL").withColumn("card_pos", F.expr("card_pos + 1"))
+    cards = pages.select("*", F.posexplode_outer("cards").alias("card_pos", "card")).drop("cards")
+    return cards.where(F.col("card_pos").isNotNull()).withColumn("card_pos", F.col("card_pos") + 1)
 
 
 def extract_cards(pages: DataFrame, layout: Layout, keep: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -130,16 +130,18 @@ def of_site(pages: DataFrame, site: str) -> DataFrame:
 
 def first_cards(pages: DataFrame, is_valid: Callable[[Column], Column], count: int, among: int) -> DataFrame:
     """The first ``count`` valid ones ``among`` each page's first ``cards``, numbered as ``pick_no``."""
-    top = F.expr(f"transform(slice(cards, 1, {among}), (card, at) -> struct(at + 1 AS card_pos, card AS card))")
+    top = F.transform(
+        F.slice("cards", 1, among), lambda card, at: F.struct((at + 1).alias("card_pos"), card.alias("card"))
+    )
     picks = F.slice(F.filter(top, lambda placed: is_valid(placed["card"])), 1, count)
     picked = explode_cards(pages.withColumn("cards", picks)).withColumnRenamed("card_pos", "pick_no")
-    return picked.selectExpr("* EXCEPT (card)", "card.*")
+    return picked.withColumnRenamed("card", "_placed").select("*", "_placed.*").drop("_placed")
 
 
 def last_cards(pages: DataFrame, count: int) -> DataFrame:
     """The last ``count`` of each page's ``cards``, with ``pick_no`` counting from the bottom."""
     cards = explode_cards(pages.withColumn("_on_page", F.size("cards")))
-    picks = cards.selectExpr("* EXCEPT (_on_page)", "_on_page - card_pos + 1 AS pick_no")
+    picks = cards.withColumn("pick_no", F.col("_on_page") - F.col("card_pos") + 1).drop("_on_page")
     return picks.where(F.col("pick_no") <= count)
 
 

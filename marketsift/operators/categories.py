@@ -43,7 +43,7 @@ class Codebook:
         column_name = F.col("column_name")
         counts = stage(
             labels.groupBy("column_name", "label").count(),
-            label_bytes=F.expr("coalesce(sum(octet_length(label)), 0)"),
+            label_bytes=F.coalesce(F.sum(F.octet_length("label")), F.lit(0)),
             known=F.array(*(F.count(F.when(column_name == name, F.col("label"))) for name in columns)),
         )
         entries = number_rows(counts, frequency_order("label", "count"), "code", by=["column_name"], start=0)
@@ -56,7 +56,7 @@ class Codebook:
     def dictionary(self, column: str) -> DataFrame:
         """One column's labels and codes, as ``COLUMN`` and ``COLUMN_code``."""
         entries = self.entries.where(F.col("column_name") == column)
-        return entries.selectExpr(f"label AS `{column}`", f"code AS `{column}_code`")
+        return entries.select(F.col("label").alias(column), F.col("code").alias(f"{column}_code"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``COLUMN_code`` for every fitted column."""

@@ -19,21 +19,24 @@ TASK_EDGES = 1_000_000
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    return links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.expr("least(min(other), node) AS least"))
+    least = links.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
     return lookup(links, least, "node", "inner")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    greater = _with_least_neighbour(_both_ways(links)).where("other >= node")
-    return stage_as_table(greater.selectExpr("other AS node", "least AS other").distinct()).rows
+    greater = _with_least_neighbour(_both_ways(links)).where(F.col("other") >= F.col("node"))
+    return stage_as_table(greater.select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()).rows
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    lesser = _with_least_neighbour(links).selectExpr("if(other = least, node, other) AS node", "least AS other")
+    lesser = _with_least_neighbour(links).select(
+        F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other")).alias("node"),
+        F.col("least").alias("other"),
+    )
     return stage_as_table(lesser.distinct()).rows
 
 
@@ -53,8 +56,10 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         neighbours = _both_ways(links).groupBy("node")
         nodes = stage_as_table(
             neighbours.agg(
-                F.expr("least(min(other), node) AS component"),
-                F.expr("min(other) < node AND max(nullif(other, node)) > min(other) AS unsettled"),
+                F.least(F.min("other"), "node").alias("component"),
+                (
+                    (F.min("other") < F.col("node")) & (F.max(F.nullif("other", "node")) > F.min("other"))
+                ).alias("unsettled"),
             ),
             unsettled=F.count_if("unsettled"),
         )

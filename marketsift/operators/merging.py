@@ -30,7 +30,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     others = [name for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in rows.columns))
+    return latest.select(*(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns))
 
 
 def lookup(
@@ -63,13 +63,13 @@ def salted_lookup(
     if staged.size <= shard_rows:
         return staged.rows.join(table, key, how)
     key_hash = F.xxhash64(key).alias("_key_hash")
-    counts = staged.rows.groupBy(key_hash).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards"))
-    hot_keys = F.broadcast(counts.where("_shards > 1"))
+    counts = staged.rows.groupBy(key_hash).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+    hot_keys = F.broadcast(counts.where(F.col("_shards") > 1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.select("*", key_hash).join(hot_keys, "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
 
-    shards = F.expr("coalesce(_shards, 1)")
+    shards = F.coalesce("_shards", F.lit(1))
     dealt = salted(staged.rows, F.pmod(F.xxhash64(*staged.rows.columns), shards))
     copied = salted(table, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -45,13 +45,13 @@ def running_total(
     ranged = rows.repartitionByRange(task_count(staged.size, 4 * cores, task_rows), *by, *order)
     sliced = stage(ranged.withColumn("_slice", F.struct(*by, F.spark_partition_id().alias("_no")))).rows
     slices = sliced.groupBy("_slice").agg(F.sum(amount).alias("_sum")).select("*", "_slice.*")
-    offsets = _with_sums(slices, by, ["_no"], "_sum").selectExpr(
-        "_slice", "running_total - _sum AS _before", "group_total"
+    offsets = _with_sums(slices, by, ["_no"], "_sum").select(
+        "_slice", (F.col("running_total") - F.col("_sum")).alias("_before"), "group_total"
     )
     within = _with_sums(sliced, ["_slice"], order, amount).drop("group_total")
     return (
         within.join(offsets, "_slice")
-        .withColumn("running_total", F.expr("running_total + _before"))
+        .withColumn("running_total", F.col("running_total") + F.col("_before"))
         .drop("_slice", "_before")
     )
 

@@ -13,13 +13,13 @@ KERNEL_REACH = 39
 SMALLEST_DENSITY = 1e-12
 
 
-def _row_per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+def _row_per_column(rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """Aggregate the table once and lay the result out as a row per column, even for an empty table."""
     summaries = [
-        F.struct(F.lit(name).alias("column_name"), F.expr(f"struct({aggregates}) AS figures"))
+        F.struct(F.lit(name).alias("column_name"), aggregates.alias("figures"))
         for name, aggregates in figures.items()
     ]
-    return rows.agg(F.inline(F.array(*summaries))).selectExpr("column_name", "figures.*")
+    return rows.agg(F.inline(F.array(*summaries))).select("column_name", "figures.*")
 
 
 def _finite_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,38 +28,48 @@ def _finite_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: counts of finite and other values, mean, sample deviation and extremes."""
-    figures = """
-        count({0}) AS filled, count(*) - count({0}) AS missing, avg({0}) AS mean,
-        stddev_samp({0}) AS stddev, min({0}) AS minimum, max({0}) AS maximum
-    """
-    return _row_per_column(_finite_columns(rows, columns), {c: figures.format(f"`{c}`") for c in columns})
+    figures = {
+        name: F.struct(
+            F.count(name).alias("filled"),
+            (F.count("*") - F.count(name)).alias("missing"),
+            F.avg(name).alias("mean"),
+            F.stddev_samp(name).alias("stddev"),
+            F.min(name).alias("minimum"),
+            F.max(name).alias("maximum"),
+        )
+        for name in columns
+    }
+    return _row_per_column(_finite_columns(rows, columns), figures)
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Per column: the ``total_rows`` and how many are ``missing``, which means null or NaN."""
     figures = {}
     for name, kind in rows.dtypes:
-        is_missing = f"`{name}` IS NULL" + (f" OR isnan(`{name}`)" if kind in ("float", "double") else "")
-        figures[name] = f"count(*) AS total_rows, count_if({is_missing}) AS missing"
+        value = F.col(f"`{name}`")
+        is_missing = value.isNull() | F.isnan(value) if kind in ("float", "double") else value.isNull()
+        figures[name] = F.struct(F.count("*").alias("total_rows"), F.count_if(is_missing).alias("missing"))
     return _row_per_column(rows, figures)
 
 
 def duplicate_counts(rows: DataFrame) -> DataFrame:
     """One row: the number of rows, of distinct rows, and of rows that repeat another."""
-    copies = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    totals = copies.selectExpr("coalesce(sum(_copies), 0) AS total_rows", "count(*) AS distinct_rows")
-    return totals.selectExpr("*", "total_rows - distinct_rows AS duplicate_rows")
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    totals = copies.select(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("total_rows"), F.count("*").alias("distinct_rows")
+    )
+    return totals.select("*", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
 def _values_with_summary(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Every finite value as ``(column_name, value)``, and the one summary row of each column."""
     values = _finite_columns(rows, columns).unpivot([], list(columns), "column_name", "value")
-    return values.where("value IS NOT NULL"), describe(rows, columns)
+    return values.where(F.col("value").isNotNull()), describe(rows, columns)
 
 
 def _on_full_grid(sparse: DataFrame, step: str, last_step: Column) -> DataFrame:
     """Complete each column's ``amount`` by step with null amounts for the steps that it lacks."""
-    amounts = F.expr(f"map_from_entries(collect_list(struct({step}, amount))) AS amounts")
+    amounts = F.map_from_entries(F.collect_list(F.struct(step, "amount"))).alias("amounts")
     grid = sparse.groupBy("column_name", "lo", "span").agg(amounts)
     grid = grid.withColumn(step, F.explode(F.sequence(F.lit(0), last_step)))
     return grid.withColumn("amount", F.try_element_at("amounts", step))
@@ -68,19 +78,23 @@ def _on_full_grid(sparse: DataFrame, step: str, last_step: Column) -> DataFrame:
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
     """Per column and equal-width ``bin``, its edges and ``count``. A constant column has a single bin."""
     values, summary = _values_with_summary(rows, columns)
-    ranges = summary.selectExpr("column_name", "minimum AS lo", "maximum - minimum AS span")
-    bin_no = F.expr(f"if(span = 0, 0, int(least(floor({bins} * (value - lo) / span), {bins - 1}))) AS bin")
+    ranges = summary.select(
+        "column_name", F.col("minimum").alias("lo"), (F.col("maximum") - F.col("minimum")).alias("span")
+    )
+    lo, span = F.col("lo"), F.col("span")
+    last_bin = F.when(span == 0, 0).otherwise(bins - 1)
+    bin_no = F.least(F.floor(F.try_divide(bins * (F.col("value") - lo), span)), last_bin).cast("int").alias("bin")
     counts = (
         values.join(F.broadcast(ranges), "column_name")
         .groupBy("column_name", "lo", "span", bin_no)
-        .agg(F.expr("count(*) AS amount"))
+        .agg(F.count("*").alias("amount"))
     )
-    return _on_full_grid(counts, "bin", F.expr(f"if(span = 0, 0, {bins - 1})")).selectExpr(
+    return _on_full_grid(counts, "bin", last_bin).select(
         "column_name",
         "bin",
-        f"lo + bin * span / {bins} AS lower_edge",
-        f"lo + (bin + 1) * span / {bins} AS upper_edge",
-        "coalesce(amount, 0) AS count",
+        (lo + F.col("bin") * span / bins).alias("lower_edge"),
+        (lo + (F.col("bin") + 1) * span / bins).alias("upper_edge"),
+        F.coalesce("amount", F.lit(0)).alias("count"),
     )
 
 
@@ -91,24 +105,30 @@ def density_curves(rows: DataFrame, columns: Sequence[str], points: int = 200) -
     the points within its kernel's reach, which get fewer as the table grows.
     """
     values, summary = _values_with_summary(rows, columns)
-    kernels = summary.where("maximum > minimum").selectExpr(
-        "column_name", "filled", "minimum AS lo", "maximum - minimum AS span", "stddev * pow(filled, -0.2) AS h"
+    kernels = summary.where(F.col("maximum") > F.col("minimum")).select(
+        "column_name",
+        "filled",
+        F.col("minimum").alias("lo"),
+        (F.col("maximum") - F.col("minimum")).alias("span"),
+        (F.col("stddev") * F.pow("filled", -0.2)).alias("bandwidth"),
     )
     last = points - 1
-    x = f"lo + point_no * span / {last}"
-    within_reach = f"""sequence(
-        int(greatest(floor((value - {KERNEL_REACH} * h - lo) / span * {last}), 0)),
-        int(least(ceil((value + {KERNEL_REACH} * h - lo) / span * {last}), {last}))
-    )"""
-    kernel = f"exp(-pow(({x} - value) / h, 2) / 2) / (h * {math.sqrt(2 * math.pi)}D)"
+    value, lo, span, bandwidth = F.col("value"), F.col("lo"), F.col("span"), F.col("bandwidth")
+    x = lo + F.col("point_no") * span / last
+    within_reach = F.sequence(
+        F.greatest(F.floor((value - KERNEL_REACH * bandwidth - lo) / span * last), F.lit(0)).cast("int"),
+        F.least(F.ceil((value + KERNEL_REACH * bandwidth - lo) / span * last), F.lit(last)).cast("int"),
+    )
+    kernel = F.exp(-F.pow((x - value) / bandwidth, 2) / 2) / (bandwidth * math.sqrt(2 * math.pi))
     sums = (
         values.groupBy("column_name", "value")
         .count()
         .join(F.broadcast(kernels), "column_name")
-        .selectExpr("*", f"explode({within_reach}) AS point_no")
+        .withColumn("point_no", F.explode(within_reach))
         .groupBy("column_name", "lo", "span", "point_no")
-        .agg(F.expr(f"sum(count / filled * {kernel}) AS amount"))
+        .agg(F.sum(F.col("count") / F.col("filled") * kernel).alias("amount"))
     )
-    return _on_full_grid(sums, "point_no", F.lit(last)).selectExpr(
-        "column_name", "point_no", f"{x} AS x", f"if(amount >= {SMALLEST_DENSITY}, amount, 0) AS density"
+    density = F.when(F.col("amount") >= SMALLEST_DENSITY, F.col("amount")).otherwise(0.0)
+    return _on_full_grid(sums, "point_no", F.lit(last)).select(
+        "column_name", "point_no", x.alias("x"), density.alias("density")
     )

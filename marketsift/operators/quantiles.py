@@ -24,21 +24,21 @@ FENCE_TOLERANCE = 1e-9
 
 
 def _values(rows: DataFrame, by: str, column: str) -> DataFrame:
-    return derive_once(rows, "value", finite(column)).select(by, "value").where("value IS NOT NULL")
+    return derive_once(rows, "value", finite(column)).select(by, "value").where(F.col("value").isNotNull())
 
 
 def _ranked_values(rows: DataFrame, by: str, column: str, task_rows: int) -> DataFrame:
-    counted = _values(rows, by, column).groupBy(by, "value").agg(F.expr("count(*) AS copies"))
+    counted = _values(rows, by, column).groupBy(by, "value").agg(F.count("*").alias("copies"))
     return running_total(stage(counted), [by], ["value"], "copies", task_rows)
 
 
 def _interpolate(ranked: DataFrame, by: str, fractions: Mapping[str, float]) -> DataFrame:
-    columns = [F.expr("sum(copies) AS count")]
+    columns = [F.sum("copies").alias("count")]
     for name, fraction in fractions.items():
-        position = f"{float(fraction)}D * (group_total - 1)"
-        below = f"min(value) FILTER (WHERE running_total > floor({position}))"
-        above = f"min(value) FILTER (WHERE running_total > ceil({position}))"
-        columns.append(F.expr(f"{below} + ({above} - {below}) * max({position} % 1)").alias(name))
+        position = float(fraction) * (F.col("group_total") - 1)
+        below = F.min(F.when(F.col("running_total") > F.floor(position), F.col("value")))
+        above = F.min(F.when(F.col("running_total") > F.ceil(position), F.col("value")))
+        columns.append((below + (above - below) * F.max(position % 1)).alias(name))
     return ranked.groupBy(by).agg(*columns)
 
 
@@ -56,15 +56,15 @@ def box_statistics(rows: DataFrame, by: str, column: str, task_rows: int = SMALL
     box = F.struct(by).alias("_box")
     values = ranked.select(box, "value", "copies")
     boxes = _interpolate(ranked, by, QUARTILES).select(box, "*")
-    reach = f"{FENCE_RANGES}D * (q3 - q1) + {FENCE_TOLERANCE}D"
+    reach = FENCE_RANGES * (F.col("q3") - F.col("q1")) + FENCE_TOLERANCE
     return (
         lookup(values, boxes, "_box", "inner")
-        .withColumn("inside", F.expr(f"value BETWEEN q1 - ({reach}) AND q3 + ({reach})"))
+        .withColumn("inside", F.col("value").between(F.col("q1") - reach, F.col("q3") + reach))
         .groupBy(by, "count", *QUARTILES)
         .agg(
-            F.expr("min(value) FILTER (WHERE inside) AS low_whisker"),
-            F.expr("max(value) FILTER (WHERE inside) AS high_whisker"),
-            F.expr("sum(if(inside, 0, copies)) AS outliers"),
+            F.min(F.when(F.col("inside"), F.col("value"))).alias("low_whisker"),
+            F.max(F.when(F.col("inside"), F.col("value"))).alias("high_whisker"),
+            F.sum(F.when(F.col("inside"), 0).otherwise(F.col("copies"))).alias("outliers"),
         )
     )
 
@@ -75,5 +75,5 @@ def approximate_percentiles(
     """Per group and ``pct``, the ``count`` of values and a ``value`` of nearly that rank, in one pass."""
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))
     estimates = F.map_from_arrays(F.lit(list(percents)), sketch).alias("estimates")
-    sketched = _values(rows, by, column).groupBy(by).agg(F.expr("count(*) AS count"), estimates)
+    sketched = _values(rows, by, column).groupBy(by).agg(F.count("*").alias("count"), estimates)
     return sketched.select(by, "count", F.explode("estimates").alias("pct", "value"))

@@ -10,7 +10,7 @@ from marketsift.functions.prices import money_label
 
 def price_by(listings: DataFrame, *keys: str) -> DataFrame:
     """Per group, in key order: the number of ``listings``, their ``avg_price`` and its ``price_label``."""
-    report = listings.groupBy(*keys).agg(F.expr("count(*) AS listings"), F.expr("avg(price) AS avg_price"))
+    report = listings.groupBy(*keys).agg(F.count("*").alias("listings"), F.avg("price").alias("avg_price"))
     return report.withColumn("price_label", money_label("avg_price")).orderBy(*keys)
 
 

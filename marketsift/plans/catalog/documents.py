@@ -26,25 +26,24 @@ CATEGORY = "categoria"
 TEAM = "grupo"
 CAPTURED_AT = "fecha_captura"
 
-IS_DEAR = "price > 100"
-
-# The figures that reports give for a group of items.
-_FIGURES = {
-    "documents": "count(*)",
-    "named_items": "count(name)",
-    "valid_items": "count_if(name IS NOT NULL AND price > 0)",
-    "over_100": f"count_if({IS_DEAR})",
-    "avg_price": "avg(price)",
-    "min_price": "min(price)",
-    "max_price": "max(price)",
-}
+# An item that costs more than this is dear.
+DEAR_PRICE = 100
+
 # The stored report lists every field; the log names only the commonest.
 _LOGGED_FIELDS = 100
 
 
 def item_figures(items: DataFrame, *keys: str) -> DataFrame:
     """Per group: its documents, the named, valid and dear ones among them, and mean, lowest and highest price."""
-    return items.groupBy(*keys).agg(*(F.expr(f"{figure} AS {name}") for name, figure in _FIGURES.items()))
+    return items.groupBy(*keys).agg(
+        F.count("*").alias("documents"),
+        F.count("name").alias("named_items"),
+        F.count_if(F.col("name").isNotNull() & (F.col("price") > 0)).alias("valid_items"),
+        F.count_if(F.col("price") > DEAR_PRICE).alias("over_100"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:
@@ -75,15 +74,15 @@ def typed_items(documents: DataFrame, *keep: str) -> DataFrame:
 
 def field_inventory(documents: DataFrame) -> DataFrame:
     """Per top-level ``field`` and ``json_type`` of parsed documents: how many have it, and their ``share``."""
-    objects = documents.where("document IS NOT NULL")
+    objects = documents.where(F.col("document").isNotNull())
     fields = objects.select(F.posexplode_outer("document").alias("position", "field", "value"))
     # Counting each document's first field, or its lack of any, gives their total without a second pass.
     counts = fields.groupBy("field", json_type("value").alias("json_type")).agg(
-        F.expr("count(*) AS documents"), F.expr("count_if(coalesce(position, 0) = 0) AS firsts")
+        F.count("*").alias("documents"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("firsts")
     )
-    inventory = stage(counts, objects=F.expr("coalesce(sum(firsts), 0)"))
+    inventory = stage(counts, objects=F.coalesce(F.sum("firsts"), F.lit(0)))
     share = F.try_divide("documents", F.lit(inventory.figures["objects"]))
-    return inventory.rows.where("field IS NOT NULL").drop("firsts").withColumn("share", share)
+    return inventory.rows.where(F.col("field").isNotNull()).drop("firsts").withColumn("share", share)
 
 
 def report_schema(documents: DataFrame, store: Store) -> None:
@@ -110,8 +109,8 @@ def category_price_report(spark: SparkSession, data_dir: Source, out: Destinatio
     The fields and types that the collection holds are reported beside it.
     """
     documents = _documents(spark, data_dir)
-    categories = item_figures(typed_items(documents).where("readable"), "category")
-    totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("documents", "valid_items")}
+    categories = item_figures(typed_items(documents).where(F.col("readable")), "category")
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("documents", "valid_items")}
     passes = [partial(stage, categories, **totals), partial(report_schema, documents, open_store(spark, out))]
     report, _ = side_by_side(spark, passes)
     log.info("%(documents)d documents, %(valid_items)d with a name and a positive price", report.figures)
@@ -120,8 +119,10 @@ def category_price_report(spark: SparkSession, data_dir: Source, out: Destinatio
 
 def catalog_cleaning_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per team: documents stored, those with a name and a positive price, the rest, and those over 100."""
-    teams = item_figures(read_catalog_documents(spark, data_dir).where("readable"), "team")
-    return teams.selectExpr("team", "documents", "valid_items", "documents - valid_items AS dropped", "over_100")
+    teams = item_figures(read_catalog_documents(spark, data_dir).where(F.col("readable")), "team")
+    return teams.select(
+        "team", "documents", "valid_items", (F.col("documents") - F.col("valid_items")).alias("dropped"), "over_100"
+    )
 
 
 def top_clothing_brands(
@@ -132,9 +133,9 @@ def top_clothing_brands(
     priced = derive_once(goods, "price", if_number(member("document", PRICE))).where(F.col("price") > price_floor)
     brand = first_word(_text(GOODS_TITLE)).alias("brand")
     brands = stage(
-        priced.groupBy(brand).agg(F.expr("count(*) AS products"), exact_mean("price").alias("avg_price")),
-        products=F.expr("coalesce(sum(products), 0)"),
+        priced.groupBy(brand).agg(F.count("*").alias("products"), exact_mean("price").alias("avg_price")),
+        products=F.coalesce(F.sum("products"), F.lit(0)),
     )
     log.info("%(products)d products of %(count)d brands entered the report", brands.figures)
     top = top_rows(brands.rows, [F.desc("avg_price"), "brand"], count)
-    return top.selectExpr("place", "brand", "products", "avg_price")
+    return top.select("place", "brand", "products", "avg_price")

@@ -6,22 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.text import is_filled
-from marketsift.plans.catalog.documents import IS_DEAR, item_figures, parse_documents, report_schema, typed_items
+from marketsift.plans.catalog.documents import DEAR_PRICE, item_figures, parse_documents, report_schema, typed_items
 from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import side_by_side, stage
 
-# The sections in which a line counts, each with its label.
-_SECTIONS = """inline(if(
-    readable,
-    array(
-        ('all' AS section, NULL AS label),
-        ('category' AS section, category AS label),
-        ('team' AS section, team AS label)
-    ),
-    array(('damaged' AS section, NULL AS label))
-))"""
-
 
 def _lines(spark: SparkSession, folder: Source) -> DataFrame:
     """Every line that is not blank, as ``doc``. Compressed files are unpacked, and subfolders count."""
@@ -35,7 +24,9 @@ def import_catalog_export(spark: SparkSession, data_dir: Source, out: Destinatio
     Damaged lines are stored like the others. Ids are unique, but differ from one import to the next.
     """
     store = open_store(spark, out)
-    store.replace("catalog_docs", _lines(spark, data_dir).selectExpr("monotonically_increasing_id() AS doc_id", "doc"))
+    store.replace(
+        "catalog_docs", _lines(spark, data_dir).select(F.monotonically_increasing_id().alias("doc_id"), "doc")
+    )
     return read_table(spark, store, "catalog_docs")
 
 
@@ -47,5 +38,9 @@ def analyse_catalog_export(spark: SparkSession, data_dir: Source, out: Destinati
     """
     store, documents = open_store(spark, out), parse_documents(_lines(spark, data_dir))
     items, _ = side_by_side(spark, [partial(stage, typed_items(documents)), partial(report_schema, documents, store)])
-    store.replace("reports/dear_documents", items.rows.where(IS_DEAR).drop("readable"))
-    return item_figures(items.rows.select("*", F.expr(_SECTIONS)), "section", "label").orderBy("section", "label")
+    store.replace("reports/dear_documents", items.rows.where(F.col("price") > DEAR_PRICE).drop("readable"))
+    no_label = F.lit(None).cast("string")
+    labels = F.create_map(F.lit("all"), no_label, F.lit("category"), F.col("category"), F.lit("team"), F.col("team"))
+    sections = F.when(F.col("readable"), labels).otherwise(F.create_map(F.lit("damaged"), no_label))
+    counted = items.rows.select("*", F.explode(sections).alias("section", "label"))
+    return item_figures(counted, "section", "label").orderBy("section", "label")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import above
 from marketsift.functions.text import first_word
-from marketsift.plans.catalog.documents import IS_DEAR, item_figures
+from marketsift.plans.catalog.documents import DEAR_PRICE, item_figures
 from marketsift.sites import catalogs
 from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_pages, read_table
@@ -30,14 +30,14 @@ def load_book_catalog(spark: SparkSession, data_dir: Source, out: Destination =
     """
     store = open_store(spark, out)
     found = catalogs.books(read_pages(spark, data_dir), read_table(spark, data_dir, "crawls"))
-    books = stage(found, loaded=F.count("price"), rejected=F.expr("count_if(price IS NULL)"))
-    store.append(BOOKS, books.rows.where("price IS NOT NULL"))
+    books = stage(found, loaded=F.count("price"), rejected=F.count_if(F.col("price").isNull()))
+    store.append(BOOKS, books.rows.where(F.col("price").isNotNull()))
     if books.figures["rejected"]:
-        store.append("rejected_books", books.rows.where("price IS NULL").drop("price"))
+        store.append("rejected_books", books.rows.where(F.col("price").isNull()).drop("price"))
         log.warning("%(rejected)d price texts do not parse; rejected_books lists each", books.figures)
     log.info("%(loaded)d books loaded, %(rejected)d rejected", books.figures)
-    outcome = "if(price IS NULL, 'rejected', 'loaded') AS outcome"
-    return books.rows.selectExpr(
+    outcome = F.when(F.col("price").isNull(), "rejected").otherwise("loaded").alias("outcome")
+    return books.rows.select(
         "page_id", "card_pos", "name", "price_text", "price", outcome, "category", "team", "captured_at"
     )
 
@@ -48,8 +48,10 @@ def report_stored_books(spark: SparkSession, data_dir: Source, out: Destination
     Those over 100 replace ``reports/dear_books``, and the number per team replaces ``reports/books_per_team``.
     """
     books = open_store(spark, data_dir).read(BOOKS, _BOOK_SCHEMA)
-    per_team = books.groupBy("team").agg(F.expr("count(*) AS books"))
-    open_store(spark, out).publish({"reports/dear_books": books.where(IS_DEAR), "reports/books_per_team": per_team})
+    per_team = books.groupBy("team").agg(F.count("*").alias("books"))
+    open_store(spark, out).publish(
+        {"reports/dear_books": books.where(F.col("price") > DEAR_PRICE), "reports/books_per_team": per_team}
+    )
     categories = item_figures(books, "category").drop("over_100").withColumnRenamed("documents", "books")
     return categories.orderBy(F.desc("avg_price"), "category")
 
@@ -80,6 +82,6 @@ def marketplace_brand_prices(
         store.read("marketplace_items", items.schema)
         .where(above("price", price_floor))
         .groupBy(first_word("name").alias("brand"))
-        .agg(F.expr("count(*) AS products"), F.expr("avg(price) AS avg_price"))
+        .agg(F.count("*").alias("products"), F.avg("price").alias("avg_price"))
         .orderBy(F.desc("avg_price"), "brand")
     )

@@ -25,9 +25,9 @@ def import_page_archive(spark: SparkSession, data_dir: Source, out: Destination
     archive, store = open_store(spark, data_dir), open_store(spark, out)
     fetches = read_table(spark, archive, "fetch_log")
     page_id = first_match("url", r"/(-?[0-9]+)\.html\z").try_cast("long")
-    files = read_page_files(spark, archive.root).withColumn("page_id", page_id).where("page_id IS NOT NULL")
+    files = read_page_files(spark, archive.root).withColumn("page_id", page_id).where(F.col("page_id").isNotNull())
     pages = fetches.join(latest_per_key(files, ["page_id"], ["url"]).drop("url"), "page_id", "left")
-    figures = store.replace("result_pages", pages, missing=F.expr("count_if(html IS NULL)"))
+    figures = store.replace("result_pages", pages, missing=F.count_if(F.col("html").isNull()))
     if figures["missing"]:
         log.warning("%(missing)d of %(count)d logged pages have no file, or an empty one", figures)
 

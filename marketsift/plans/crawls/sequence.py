@@ -29,11 +29,12 @@ _PAGER_FIELDS = {
 
 def _next_links() -> dict[str, Column]:
     """For each site that chains its pages, the url that a page's pager leads to."""
-    forward = """zip_with(anchor_classes, anchor_texts, (classes, text) ->
-        contains(classes, 'next') OR contains(text, 'Siguiente'))"""
+    leads_on = F.zip_with(
+        "anchor_classes", "anchor_texts", lambda classes, text: classes.contains("next") | text.contains("Siguiente")
+    )
     enabled_arrow = F.when(~F.col("arrow_classes").rlike(r"(?<!\S)s-pagination-disabled(?!\S)"), F.col("arrow_link"))
     return {
-        "classifieds": F.expr(f"get(anchor_links, int(array_position({forward}, true)) - 1)"),
+        "classifieds": F.get("anchor_links", F.array_position(leads_on, True).cast("int") - 1),
         "portal": F.col("button_link"),
         "bookshop": F.col("item_link"),
         "shop_d": enabled_arrow,
@@ -48,10 +49,10 @@ def crawl_page_manifest(spark: SparkSession, data_dir: Source) -> DataFrame:
     stored = (
         read_table(spark, data_dir, "result_pages")
         .groupBy("crawl_id", "url")
-        .agg(F.expr("count(*) AS captures"), F.max_by("page_id", F.struct(*CAPTURE_ORDER)).alias("page_id"))
+        .agg(F.count("*").alias("captures"), F.max_by("page_id", F.struct(*CAPTURE_ORDER)).alias("page_id"))
     )
-    return expected.join(stored, ["crawl_id", "url"], "left").selectExpr(
-        "crawl_id", "page_no", "url", "coalesce(captures, 0) AS captures", "page_id"
+    return expected.join(stored, ["crawl_id", "url"], "left").select(
+        "crawl_id", "page_no", "url", F.coalesce("captures", F.lit(0)).alias("captures"), "page_id"
     )
 
 

@@ -27,16 +27,16 @@ def extraction_yield(spark: SparkSession, data_dir: Source) -> DataFrame:
     kept = F.coalesce(*(F.when(F.col("site") == name, F.size(cards)) for name, cards in valid_cards.items()))
     pages = cards_by_site(read_pages(spark, data_dir), layouts, ["crawl_id", "site", *CAPTURE_ORDER])
     counts = pages.withColumns({"detected": F.size("cards").cast("bigint"), "kept": kept.cast("bigint")})
-    return running_total(stage(counts.drop("cards")), ["crawl_id"], CAPTURE_ORDER, "kept").selectExpr(
-        "page_id", "crawl_id", "site", "detected", "kept", "running_total AS kept_so_far"
+    return running_total(stage(counts.drop("cards")), ["crawl_id"], CAPTURE_ORDER, "kept").select(
+        "page_id", "crawl_id", "site", "detected", "kept", F.col("running_total").alias("kept_so_far")
     )
 
 
 def first_valid_cards(spark: SparkSession, data_dir: Source, quota: int = 500) -> DataFrame:
     """Each classifieds crawl's quota: its first valid cards in the order in which it met them."""
     cards = classifieds.valid_cards(read_pages(spark, data_dir), keep=["crawl_id", *CAPTURE_ORDER])
-    return first_per_group(cards, ["crawl_id"], [*CAPTURE_ORDER, "card_pos"], quota).selectExpr(
-        "crawl_id", "pick_no", "page_id", "card_pos", "card.title", "card.price AS price_text", "card.link"
+    return first_per_group(cards, ["crawl_id"], [*CAPTURE_ORDER, "card_pos"], quota).select(
+        "crawl_id", "pick_no", "page_id", "card_pos", "card.title", F.col("card.price").alias("price_text"), "card.link"
     )
 
 

@@ -88,7 +88,7 @@ def with_unit_price(offers: DataFrame, weigh_by_unit: bool = False, rates: Rates
 def current_offers(offers: DataFrame) -> DataFrame:
     """The latest offer per shop and SKU if it is priced, with its format text as the new ``sku``."""
     # Offers without a SKU are dropped anyway; dropping them first keeps them out of the shuffle.
-    latest = latest_per_key(offers.where("sku IS NOT NULL"), ["shop", "sku"], ["captured_at", "offer_id"])
+    latest = latest_per_key(offers.where(F.col("sku").isNotNull()), ["shop", "sku"], ["captured_at", "offer_id"])
     priced = drop_placeholders(latest, "price_text", [NO_PRICE])
     return priced.withColumnRenamed("sku", "original_sku").withColumn("sku", F.col("format_text"))
 
@@ -120,11 +120,11 @@ def rating_review_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each offer's rating and review count read strictly and leniently, and whether that wins it for the models."""
     readings = {"strict": _popularity(lenient=False), "lenient": _popularity(lenient=True)}
     is_priced = comma_price("price_text").isNotNull() & listed_unit_price("format_text").isNotNull()
-    outcome = """CASE
-        WHEN is_priced AND strict_rating IS NOT NULL AND strict_reviews IS NOT NULL THEN 'usable'
-        WHEN is_priced AND lenient_rating IS NOT NULL AND lenient_reviews IS NOT NULL THEN 'recovered'
-        ELSE 'incomplete'
-    END"""
+    is_complete = {
+        way: F.col("is_priced") & F.col(f"{way}_rating").isNotNull() & F.col(f"{way}_reviews").isNotNull()
+        for way in readings
+    }
+    outcome = F.when(is_complete["strict"], "usable").when(is_complete["lenient"], "recovered").otherwise("incomplete")
     offers = identified(read_table(spark, data_dir, "raw_products")).select(
         "offer_id",
         "shop",
@@ -133,7 +133,7 @@ def rating_review_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
         *(readings[way][name].alias(f"{way}_{name}") for name in ("rating", "reviews") for way in readings),
         is_priced.alias("is_priced"),
     )
-    return offers.withColumn("outcome", F.expr(outcome)).drop("is_priced")
+    return offers.withColumn("outcome", outcome).drop("is_priced")
 
 
 def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
@@ -141,7 +141,7 @@ def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination
     store = open_store(spark, out)
     raw = read_table(spark, data_dir, "raw_products")
     offers = Tally(raw.drop("rating_text", "reviews_text", "currency", "team"))
-    current = current_offers(offers.rows).selectExpr(
+    current = current_offers(offers.rows).select(
         "offer_id", "shop", "original_sku", "sku", "brand", "price_text", "captured_at"
     )
     kept = store.replace("current_offers", current)["count"]
@@ -153,7 +153,7 @@ def normalize_product_offers(
     spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
 ) -> DataFrame:
     """Each offer's raw price and format beside its euro price, pack weight and euros per kilogram."""
-    return with_unit_price(read_table(spark, data_dir, "raw_products"), weigh_by_unit, rates).selectExpr(
+    return with_unit_price(read_table(spark, data_dir, "raw_products"), weigh_by_unit, rates).select(
         "offer_id", "shop", "price_text", "format_text", "price_eur", "weight_kg", "eur_per_kg"
     )
 
@@ -166,7 +166,7 @@ def pack_weight_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
         pack_weight("format_text").alias("weight_kg"),
         pack_weight_by_unit("format_text").alias("weight_by_unit_kg"),
     )
-    return readings.withColumn("agree", F.expr("weight_kg <=> weight_by_unit_kg"))
+    return readings.withColumn("agree", F.col("weight_kg").eqNullSafe(F.col("weight_by_unit_kg")))
 
 
 def query_clean_products(spark: SparkSession, data_dir: Source, sql: str = f"TABLE {CLEAN_PRODUCTS}") -> DataFrame:

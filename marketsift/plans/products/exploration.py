@@ -9,12 +9,7 @@ from marketsift.operators.categories import Codebook
 from marketsift.operators.profiling import describe, duplicate_counts, missing_counts
 from marketsift.plans.products.cleaning import curate_products, current_offers, with_unit_price
 from marketsift.plans.products.profiles import NUMBERS, charted_histograms
-from marketsift.plans.products.reports import (
-    dispersion_by_brand,
-    implausible_prices,
-    price_boxes,
-    prices_by_specialty,
-)
+from marketsift.plans.products.reports import dispersion_by_brand, implausible_prices, price_boxes, prices_by_specialty
 from marketsift.sources.store import Destination, open_store
 from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import stage_as_table
@@ -38,7 +33,7 @@ def compare_markets(
     offers = stage_as_table(priced.withColumn("rating", plain_decimal("rating_text"))).rows
     open_store(spark, out).publish(
         {
-            "reports/offers_per_shop": offers.groupBy("shop").agg(F.expr("count(*) AS offers")),
+            "reports/offers_per_shop": offers.groupBy("shop").agg(F.count("*").alias("offers")),
             "reports/offer_summary": describe(offers, ["price_eur", "weight_kg", "rating"]),
             "reports/offer_missing_values": missing_counts(offers),
             "reports/shop_price_boxes": price_boxes(offers),
@@ -47,9 +42,9 @@ def compare_markets(
     return (
         offers.groupBy("brand")
         .agg(
-            F.expr("count(*) AS offers"),
-            F.expr("count(eur_per_kg) AS priced"),
-            F.expr("avg(eur_per_kg) AS avg_eur_per_kg"),
+            F.count("*").alias("offers"),
+            F.count("eur_per_kg").alias("priced"),
+            F.avg("eur_per_kg").alias("avg_eur_per_kg"),
         )
         .orderBy(F.desc("avg_eur_per_kg"), "brand")
     )

@@ -34,7 +34,7 @@ def _screened_offers(spark: SparkSession, data_dir: Source, name: str, out: Dest
     """Store the offers of a shop that drops cards, and report how many of its cards were kept."""
     store = open_store(spark, out)
     parsed = shops.parse_pages(read_pages(spark, data_dir), [name])
-    pages = Tally(parsed, detected=F.expr("coalesce(sum(size(cards)), 0)"))
+    pages = Tally(parsed, detected=F.coalesce(F.sum(F.size("cards")), F.lit(0)))
     offers = shops.offers(pages.rows)
     kept = store.replace(f"{name}_offers", offers)["count"]
     log.info("%s: %d cards detected, %d kept", name, pages.figures()["detected"], kept)

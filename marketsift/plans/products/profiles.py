@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.operators.merging import union_sources
 from marketsift.operators.profiling import density_curves, describe, duplicate_counts, histograms, missing_counts
 from marketsift.operators.sampling import SEED, sample_rows
 from marketsift.plans.products.cleaning import identified
@@ -25,10 +24,11 @@ def describe_products(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def missing_value_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Null and NaN counts for every column of the raw and the typed product table."""
-    return union_sources(
+    raw, typed = (
         missing_counts(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("raw_products", "product_metrics")
     )
+    return raw.unionByName(typed)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -50,4 +50,4 @@ def product_density_curves(spark: SparkSession, data_dir: Source, points: int =
 def sample_products(spark: SparkSession, data_dir: Source, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
     """A random share of the raw offers for exploration, half by default."""
     sample = sample_rows(read_table(spark, data_dir, "raw_products"), "offer_id", fraction, seed)
-    return sample.selectExpr("offer_id", "shop", "sku", "price_text", "currency")
+    return sample.select("offer_id", "shop", "sku", "price_text", "currency")

@@ -30,27 +30,27 @@ PRICE_PERCENTS = (1, 25, 50, 75, 99)
 def dispersion_by_brand(products: DataFrame) -> DataFrame:
     """Per brand, with its frequency code: products, mean and spread of unit price, and mean rating."""
     brands = products.groupBy("brand").agg(
-        F.expr("count(*) AS products"),
+        F.count("*").alias("products"),
         exact_mean("price_kg", 2).alias("avg_price_kg"),
         rounded_stddev("price_kg", 2).alias("stddev_price_kg"),
         exact_mean("rating", 1).alias("avg_rating"),
     )
     coded = number_rows(stage(brands), frequency_order("brand", "products"), "brand_code", start=0)
-    return coded.selectExpr("brand_code", *brands.columns).orderBy(F.desc("avg_price_kg"), "brand_code")
+    return coded.select("brand_code", *brands.columns).orderBy(F.desc("avg_price_kg"), "brand_code")
 
 
 def prices_by_specialty(products: DataFrame) -> DataFrame:
     """Per brand and specialty: mean unit price and products."""
     return (
         products.groupBy("brand", "specialty")
-        .agg(exact_mean("price_kg", 2).alias("avg_price_kg"), F.expr("count(*) AS products"))
+        .agg(exact_mean("price_kg", 2).alias("avg_price_kg"), F.count("*").alias("products"))
         .orderBy("brand", F.desc("avg_price_kg"), "specialty")
     )
 
 
 def implausible_prices(products: DataFrame) -> DataFrame:
     """The products whose listed unit price is implausible, with the ``side`` on which it lies."""
-    listed = products.selectExpr("offer_id", "shop", "sku", "brand", "format_text", "price_kg")
+    listed = products.select("offer_id", "shop", "sku", "brand", "format_text", "price_kg")
     return outliers(listed, "price_kg", *PLAUSIBLE_PRICE_KG)
 
 
@@ -90,7 +90,7 @@ def approx_shop_price_percentiles(spark: SparkSession, data_dir: Source, rates:
     """Estimate each shop's euro price quartiles and outer percentiles in one pass, without sorting."""
     offers = with_euro_price(read_table(spark, data_dir, "raw_products"), rates)
     estimates = approximate_percentiles(offers, "shop", "price_eur", PRICE_PERCENTS)
-    return estimates.selectExpr("shop", "pct", "count AS offers", "value AS approx_price_eur")
+    return estimates.select("shop", "pct", F.col("count").alias("offers"), F.col("value").alias("approx_price_eur"))
 
 
 def shop_unit_prices_from_pages(
@@ -99,13 +99,13 @@ def shop_unit_prices_from_pages(
     """From stored shop pages to mean euros per kilogram by shop and brand, at each product's latest offer."""
     offers = shops.offers(shops.parse_pages(read_pages(spark, data_dir))).drop("rating_text", "reviews_text")
     latest = latest_per_key(identified(offers), ["shop", "sku"], ["captured_at", "page_id", "card_pos"])
-    priced = "price_eur > 0 AND weight_kg > 0"
+    is_priced = (F.col("price_eur") > 0) & (F.col("weight_kg") > 0)
     return (
         with_unit_price(latest, weigh_by_unit, rates)
         .groupBy("shop", "brand")
         .agg(
-            F.expr("count(*) AS products"),
-            F.expr(f"count_if({priced}) AS priced"),
-            F.expr(f"avg(eur_per_kg) FILTER (WHERE {priced}) AS avg_eur_per_kg"),
+            F.count("*").alias("products"),
+            F.count_if(is_priced).alias("priced"),
+            F.avg(F.when(is_priced, F.col("eur_per_kg"))).alias("avg_eur_per_kg"),
         )
     )

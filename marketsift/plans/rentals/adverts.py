@@ -66,4 +66,6 @@ def rent_price_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each rent text read in three ways. They disagree where a badge or another unit spoils the price."""
     prices = [read("price_text").alias(name) for name, read in RENT_READINGS.items()]
     readings = read_table(spark, data_dir, "rental_ads").select("ad_id", "price_text", *prices)
-    return readings.withColumn("agree", F.expr("strict_price = digits_price AND digits_price = first_amount"))
+    return readings.withColumn(
+        "agree", (F.col("strict_price") == F.col("digits_price")) & (F.col("digits_price") == F.col("first_amount"))
+    )

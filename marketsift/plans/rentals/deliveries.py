@@ -29,12 +29,14 @@ _MERGED_FILES = f"{HISTORY}/files"
 
 def _combine(rows: DataFrame) -> DataFrame:
     links = rows.groupBy("link").agg(
-        F.expr("max_by((record_id, site, title, address, price), (last_seen, record_id)) AS newest"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-        F.expr("sum(sightings) AS sightings"),
+        F.max_by(
+            F.struct("record_id", "site", "title", "address", "price"), F.struct("last_seen", "record_id")
+        ).alias("newest"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
     )
-    return links.selectExpr("link", "newest.*", "* EXCEPT (link, newest)")
+    return links.select("link", "newest.*", "first_seen", "last_seen", "sightings")
 
 
 def listing_table(store: Store) -> MergedTable:
@@ -49,10 +51,20 @@ def _batch_folder(store: Store, batch: str) -> str:
 
 def _sightings(records: DataFrame) -> DataFrame:
     """Each usable record as a row of the table, with its ``delivery``. All copies of a record lie in the same."""
-    usable = records.where("link IS NOT NULL").where(is_priced())
+    usable = records.where(F.col("link").isNotNull()).where(is_priced())
     folded = usable.withColumns({"address": fold_address("address"), "delivery": week_of("loaded_at").cast("string")})
-    seen = ("captured_at AS first_seen", "captured_at AS last_seen", "1L AS sightings")
-    return folded.selectExpr("link", "record_id", "site", "title", "address", "price", *seen, "delivery")
+    return folded.select(
+        "link",
+        "record_id",
+        "site",
+        "title",
+        "address",
+        "price",
+        F.col("captured_at").alias("first_seen"),
+        F.col("captured_at").alias("last_seen"),
+        F.lit(1).cast("long").alias("sightings"),
+        "delivery",
+    )
 
 
 def _not_yet_merged(sightings: DataFrame, store: Store, table: MergedTable) -> DataFrame:

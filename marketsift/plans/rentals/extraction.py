@@ -22,8 +22,8 @@ def site_listings(spark: SparkSession, source: Source, *sites: RentalSite) -> Da
     """
     pages = Tally(
         parse_pages(read_pages(spark, source), sites),
-        empty=F.expr("count_if(size(cards) = 0)"),
-        example=F.expr("min(if(size(cards) = 0, page_id, NULL))"),
+        empty=F.count_if(F.size("cards") == 0),
+        example=F.min(F.when(F.size("cards") == 0, F.col("page_id"))),
     )
     cards = stage_cards(pages.rows, sites)
     figures = {**pages.figures(), "sites": ", ".join(site.name for site in sites)}

@@ -14,7 +14,7 @@ SKETCH_BITS = 14
 
 
 def _linked_records(spark: SparkSession, data_dir: Source) -> DataFrame:
-    return read_table(spark, data_dir, "listing_records").where("link IS NOT NULL")
+    return read_table(spark, data_dir, "listing_records").where(F.col("link").isNotNull())
 
 
 def canonical_links(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -24,16 +24,16 @@ def canonical_links(spark: SparkSession, data_dir: Source) -> DataFrame:
         _linked_records(spark, data_dir)
         .groupBy("link")
         .agg(
-            F.expr("count(DISTINCT record_id) AS records"),
-            F.expr("min(captured_at) AS first_seen"),
-            F.expr("max(captured_at) AS last_seen"),
+            F.count_distinct("record_id").alias("records"),
+            F.min("captured_at").alias("first_seen"),
+            F.max("captured_at").alias("last_seen"),
         )
     )
     return spellings.groupBy(canonical_link("link").alias("canonical_link")).agg(
-        F.expr("count(*) AS spellings"),
-        F.expr("sum(records) AS records"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
+        F.count("*").alias("spellings"),
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 
@@ -44,12 +44,12 @@ def approx_distinct_listings(spark: SparkSession, data_dir: Source) -> DataFrame
     weeks = (
         _linked_records(spark, data_dir)
         .groupBy("site", week_of("captured_at").alias("week"))
-        .agg(F.expr("count(*) AS records"), sketch.alias("links"))
+        .agg(F.count("*").alias("records"), sketch.alias("links"))
     )
     return (
-        weeks.selectExpr("*", "explode(array(string(week), 'all')) AS period")
+        weeks.select("*", F.explode(F.array(F.col("week").cast("string"), F.lit("all"))).alias("period"))
         .groupBy("site", "period")
-        .agg(F.expr("sum(records) AS records"), F.expr("hll_sketch_estimate(hll_union_agg(links)) AS approx_links"))
+        .agg(F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("links")).alias("approx_links"))
     )
 
 
@@ -58,20 +58,23 @@ def listing_snapshot_changes(spark: SparkSession, data_dir: Source) -> DataFrame
     records = _linked_records(spark, data_dir).where(is_priced())
     weekly = records.select("link", week_of("captured_at").alias("week"), "price", *RECORD_ORDER)
     # Each weekly price is this week's ``now`` and next week's ``before``.
-    sides = latest_per_key(weekly, ["link", "week"], RECORD_ORDER).selectExpr(
-        "link", "stack(2, week, price, NULL, week + 7, NULL, price) AS (week_start, now, before)"
+    sides = latest_per_key(weekly, ["link", "week"], RECORD_ORDER).select(
+        "link",
+        F.stack(
+            F.lit(2), "week", "price", F.lit(None), F.col("week") + 7, F.lit(None), "price"
+        ).alias("week_start", "now", "before"),
     )
     return (
         sides.groupBy("link", "week_start")
-        .agg(F.expr("max(now) AS now"), F.expr("max(before) AS before"))
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
         .groupBy("week_start")
         .agg(
-            F.expr("count_if(before IS NULL) AS added"),
-            F.expr("count_if(now IS NULL) AS removed"),
-            F.expr("count_if(now > before) AS raised"),
-            F.expr("count_if(now < before) AS lowered"),
-            F.expr("count_if(now = before) AS unchanged"),
+            F.count_if(F.col("before").isNull()).alias("added"),
+            F.count_if(F.col("now").isNull()).alias("removed"),
+            F.count_if(F.col("now") > F.col("before")).alias("raised"),
+            F.count_if(F.col("now") < F.col("before")).alias("lowered"),
+            F.count_if(F.col("now") == F.col("before")).alias("unchanged"),
         )
-        .where("added + raised + lowered + unchanged > 0")
+        .where(F.col("added") + F.col("raised") + F.col("lowered") + F.col("unchanged") > 0)
         .orderBy("week_start")
     )

@@ -96,7 +96,10 @@ def rent_by_city_and_feature(
 ) -> DataFrame:
     """Mean rent per city: overall, under the feature ``all``, and by bedrooms, bathrooms and parking."""
     rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading, band).select(
-        _city_as_written(cities, OTHER_CITY).alias("city"), "price", F.expr("int(NULL) AS `all`"), *room_counts()
+        _city_as_written(cities, OTHER_CITY).alias("city"),
+        "price",
+        F.lit(None).cast("int").alias("all"),
+        *room_counts(),
     )
     return price_by_each(rents, ["all", *ROOMS], "feature", "amount", within=["city"])
 
@@ -114,7 +117,7 @@ def amenity_rent_impact(
     flags, in_title = keyword_flags("description", amenities), keyword_flags("title", title_keywords)
     for amenity in flags.keys() & in_title.keys():
         flags[amenity] = F.greatest(flags[amenity], in_title[amenity])
-    texts = rents.selectExpr("price", "lower(title) AS title", "lower(description) AS description")
+    texts = rents.select("price", F.lower("title").alias("title"), F.lower("description").alias("description"))
     return price_by_each(texts.withColumns(flags), list(flags), "amenity", "present")
 
 
@@ -139,7 +142,7 @@ def amenity_study(
         store.read("described_adverts", adverts.schema)
         .where(is_monthly_rent(band))
         .withColumn("city", _city_as_written(cities))
-        .where("city IS NOT NULL")
+        .where(F.col("city").isNotNull())
     )
     return price_by_each(rents, list(amenities), "amenity", "present", within=["city"])
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import above
@@ -57,18 +57,19 @@ def _report_source(site: str, records: int) -> None:
 
 def rental_source_health(spark: SparkSession, data_dir: Source) -> DataFrame:
     """What each expected rental site delivered: ``ok``, a ``warning`` if nothing, ``failed`` if none did."""
-    expected = read_table(spark, data_dir, "sites").where("kind = 'rental'").select("site")
+    expected = read_table(spark, data_dir, "sites").where(F.col("kind") == "rental").select("site")
     delivered = (
         read_table(spark, data_dir, "listing_records")
         .groupBy("site")
         .agg(
-            F.expr("count(*) AS records"),
+            F.count("*").alias("records"),
             F.count_if(is_priced()).alias("priced"),
-            F.expr("max(captured_at) AS last_capture"),
+            F.max("captured_at").alias("last_capture"),
         )
     )
-    verdict = "CASE WHEN records > 0 THEN 'ok' WHEN max(records) OVER () > 0 THEN 'warning' ELSE 'failed' END"
-    return expected.join(delivered, "site", "left").fillna(0).withColumn("verdict", F.expr(verdict))
+    any_delivered = F.max("records").over(Window.partitionBy()) > 0
+    verdict = F.when(F.col("records") > 0, "ok").when(any_delivered, "warning").otherwise("failed")
+    return expected.join(delivered, "site", "left").fillna(0).withColumn("verdict", verdict)
 
 
 def consolidate_listings(
@@ -85,7 +86,7 @@ def consolidate_listings(
         _report_source(*source)
     any_records = any(source.records for source in sources) or not records.isEmpty()
     columns = ("record_id", "link", "site", "captured_at", "title", "address", "price", *MEASURES)
-    snapshot = latest_listings(records.selectExpr(*columns))
+    snapshot = latest_listings(records.select(*columns))
     return _replace_snapshot(open_store(spark, out), snapshot, any_records, fail_if_empty)
 
 

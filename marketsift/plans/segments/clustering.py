@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketsift.models import pca
 from marketsift.models.dbscan import density_clusters
@@ -44,8 +45,15 @@ def store_labelled(products: DataFrame, key: str, store: Store, model: SegmentMo
     """
     assigned = codebook.encode(model.assign(products))
     vectors = with_vector(with_vector(assigned, FEATURES), scaled_names(FEATURES), "scaled_features")
-    labelled = vectors.selectExpr(
-        f"`{key}` AS example_id", "brand", "brand_code", *FEATURES, "features", "scaled_features", "segment", "distance"
+    labelled = vectors.select(
+        F.col(key).alias("example_id"),
+        "brand",
+        "brand_code",
+        *FEATURES,
+        "features",
+        "scaled_features",
+        "segment",
+        "distance",
     )
     store.as_parquet().replace(LABELLED_PRODUCTS, labelled)
     return store.as_parquet().read(LABELLED_PRODUCTS, labelled.schema)
@@ -54,7 +62,7 @@ def store_labelled(products: DataFrame, key: str, store: Store, model: SegmentMo
 def segment_products(spark: SparkSession, data_dir: Source, out: Destination = None, k: int = SEGMENTS) -> DataFrame:
     """Group the products into market segments, storing the labelled rows and the model for later jobs."""
     labelled = label_products(read_table(spark, data_dir, "product_metrics"), "product_id", open_store(spark, out), k)
-    return labelled.selectExpr("example_id AS product_id", "brand", *FEATURES, "segment", "distance")
+    return labelled.select(F.col("example_id").alias("product_id"), "brand", *FEATURES, "segment", "distance")
 
 
 def segment_elbow_curve(spark: SparkSession, data_dir: Source, least: int = 2, most: int = 10) -> DataFrame:
@@ -69,7 +77,7 @@ def segment_market_map(spark: SparkSession, data_dir: Source, k: int = SEGMENTS)
     products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
     placed = pca.with_scores(fit_segments(products, moments, k).assign(products), moments)
-    mapped = placed.selectExpr("product_id", "brand", "pc1", "pc2", "segment")
+    mapped = placed.select("product_id", "brand", "pc1", "pc2", "segment")
     return mapped if pca.has_components(moments) else mapped.limit(0)
 
 
@@ -78,7 +86,7 @@ def score_offers(spark: SparkSession, data_dir: Source, out: Store | str) -> Dat
     store = open_store(spark, out)
     offers = Tally(clean_products(read_table(spark, data_dir, "raw_products")))
     assigned = SegmentModel.load(store, SEGMENT_MODEL).assign(computed_once(offers.rows, *FEATURES))
-    scored = assigned.selectExpr("offer_id", *scaled_names(FEATURES), "segment", "distance")
+    scored = assigned.select("offer_id", *scaled_names(FEATURES), "segment", "distance")
     count = store.replace("scored_offers", scored)["count"]
     log.info("%d offers scored; %d incomplete ones are left out", count, offers.figures()["count"] - count)
     return store.read("scored_offers", scored.schema)

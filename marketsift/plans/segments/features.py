@@ -34,14 +34,14 @@ def category_codes(spark: SparkSession, data_dir: Source, out: Destination = Non
 def scale_product_features(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The four features of each complete product, divided by their standard deviations and not centred."""
     products = read_table(spark, data_dir, "product_metrics")
-    return measure_products(products).scale(products).selectExpr("product_id", *scaled_names(FEATURES))
+    return measure_products(products).scale(products).select("product_id", *scaled_names(FEATURES))
 
 
 def product_pca_scores(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each complete product's place on the two principal components of the scaled features."""
     products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
-    scores = pca.with_scores(moments.scale(products), moments).selectExpr("product_id", "brand", "pc1", "pc2")
+    scores = pca.with_scores(moments.scale(products), moments).select("product_id", "brand", "pc1", "pc2")
     return scores if pca.has_components(moments) else scores.limit(0)
 
 

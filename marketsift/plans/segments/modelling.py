@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketsift.models.classifiers import MAX_CLASSES, TRAINERS, Examples, accuracy_report, predict_with_all
 from marketsift.plans.products.cleaning import curate_products
@@ -53,14 +54,14 @@ def product_modelling_run(
     """Clean the raw offers, segment them, and train all five models from the stored labels."""
     store = open_store(spark, out)
     label_products(curate_products(spark, data_dir, store, lenient), "offer_id", store)
-    return train_product_models(spark, store.root, store).selectExpr(
-        "example_id AS offer_id",
+    return train_product_models(spark, store.root, store).select(
+        F.col("example_id").alias("offer_id"),
         "price_kg",
         LABEL,
         "is_test",
-        "decision_tree AS by_tree",
-        "random_forest AS by_forest",
-        "linear_svm AS by_svm",
-        "logistic_regression AS by_logistic",
+        F.col("decision_tree").alias("by_tree"),
+        F.col("random_forest").alias("by_forest"),
+        F.col("linear_svm").alias("by_svm"),
+        F.col("logistic_regression").alias("by_logistic"),
         "predicted_price_kg",
     )

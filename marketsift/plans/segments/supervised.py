@@ -6,7 +6,7 @@ imitates the clustering and nothing more.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsift.models.classifiers import MAX_CLASSES, Classifier, Examples, accuracy_report, predict_with_all
@@ -32,7 +32,7 @@ def read_split(spark: SparkSession, source: Source) -> DataFrame:
 
 def fit_price_model(split: DataFrame) -> LinearModel:
     """The unit-price model of the complete training rows."""
-    return LinearModel.fit(measure(split.where("NOT is_test"), FEATURES), PRICE_TARGET, PRICE_PREDICTORS)
+    return LinearModel.fit(measure(split.where(~F.col("is_test")), FEATURES), PRICE_TARGET, PRICE_PREDICTORS)
 
 
 def _examples(spark: SparkSession, data_dir: Source, max_classes: int) -> Examples:
@@ -45,10 +45,10 @@ def _classify(
     """Train one classifier, store its predictions as ``KIND_predictions`` and report its test accuracy."""
     store, examples = open_store(spark, out), _examples(spark, data_dir, max_classes)
     classifier = Classifier.fit(kind, examples)
-    predictions = classifier.predict(examples.rows).selectExpr(
-        "example_id", LABEL, "is_test", "predicted", f"score AS {score}"
+    predictions = classifier.predict(examples.rows).select(
+        "example_id", LABEL, "is_test", "predicted", F.col("score").alias(score)
     )
-    accuracy = F.expr(f"avg(if(is_test, int(predicted <=> {LABEL}), NULL))")
+    accuracy = F.avg(F.when(F.col("is_test"), F.col("predicted").eqNullSafe(F.col(LABEL)).cast("int")))
     figures = store.replace(f"{kind}_predictions", predictions, accuracy=accuracy)
     log.info("%s: test accuracy %s", kind, figures["accuracy"])
     return classifier, store.read(f"{kind}_predictions", predictions.schema)
@@ -57,7 +57,9 @@ def _classify(
 def train_test_split(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mark a random 30% of the labelled products as test rows, the same ones on every run."""
     split = read_split(spark, data_dir).select("example_id", LABEL, "is_test")
-    log.info("%d training rows, %d test rows", *split.selectExpr("count_if(NOT is_test)", "count_if(is_test)").first())
+    log.info(
+        "%d training rows, %d test rows", *split.select(F.count_if(~F.col("is_test")), F.count_if("is_test")).first()
+    )
     return split
 
 
@@ -102,7 +104,7 @@ def segment_tree_nodes(spark: SparkSession, data_dir: Source, max_classes: int =
     examples = _examples(spark, data_dir, max_classes)
     trees = Classifier.fit("decision_tree", examples).models
     splits = splits_of(trees[0], scaled_names(FEATURES)) if trees else {}
-    return node_table(examples.rows.where("NOT is_test"), splits, LABEL)
+    return node_table(examples.rows.where(~F.col("is_test")), splits, LABEL)
 
 
 def explain_segments(
@@ -116,14 +118,14 @@ def segment_profiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each segment's size and share, its mean features, and its number of brands and the leading one."""
     products = read_table(spark, data_dir, "labelled_products").where(is_complete(FEATURES))
     brands = products.groupBy(LABEL, "brand_code").agg(
-        F.expr("count(*) AS count"), *(F.sum(name).alias(name) for name in FEATURES)
+        F.count("*").alias("count"), *(F.sum(name).alias(name) for name in FEATURES)
     )
     segments = brands.groupBy(LABEL).agg(
-        F.expr("sum(count) AS products"),
-        F.expr("sum(count) / sum(sum(count)) OVER () AS share"),
-        *(F.expr(f"sum({name}) / sum(count) AS avg_{name}") for name in FEATURES),
-        F.expr("count(*) AS brands"),
-        F.expr("min_by(brand_code, (-count, brand_code)) AS top_brand_code"),
+        F.sum("count").alias("products"),
+        (F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy())).alias("share"),
+        *((F.sum(name) / F.sum("count")).alias(f"avg_{name}") for name in FEATURES),
+        F.count("*").alias("brands"),
+        F.min_by("brand_code", F.struct(-F.col("count"), "brand_code")).alias("top_brand_code"),
     )
     return segments.orderBy(LABEL)
 

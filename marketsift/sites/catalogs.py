@@ -21,9 +21,11 @@ _PAGE_COLUMNS = ("page_id", "crawl_id", "captured_at")
 
 def _items(priced_cards: DataFrame, crawls: DataFrame) -> DataFrame:
     """Catalogue items, stamped with the category and team of their crawl where it is known."""
-    items = priced_cards.selectExpr(*_PAGE_COLUMNS, "card_pos", "card.name", "card.price AS price_text", "price")
+    items = priced_cards.select(
+        *_PAGE_COLUMNS, "card_pos", "card.name", F.col("card.price").alias("price_text"), "price"
+    )
     stamped = lookup(items, crawls.select("crawl_id", "category", "team"), "crawl_id")
-    return stamped.selectExpr("page_id", "card_pos", "name", "price_text", "price", "category", "team", "captured_at")
+    return stamped.select("page_id", "card_pos", "name", "price_text", "price", "category", "team", "captured_at")
 
 
 def books(pages: DataFrame, crawls: DataFrame) -> DataFrame:

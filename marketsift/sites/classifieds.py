@@ -128,13 +128,13 @@ def card_sheet(pages: DataFrame) -> DataFrame:
     """What each located card displays, seller and teaser included, without visiting its advert."""
     rooms = items_by_position(F.col("card.items"), ("bedrooms", "parking", "bathrooms"))
     cards = valid_cards(pages, "location", "seller", "teaser", "items", keep=["page_id"])
-    return cards.where("card.location IS NOT NULL").select(
+    return cards.where(F.col("card.location").isNotNull()).select(
         "page_id",
         "card_pos",
         "card.title",
-        F.expr("card.price AS price_text"),
+        F.col("card.price").alias("price_text"),
         strict_price("card.price", ("$", ".")).alias("price"),
-        F.expr("card.location AS address"),
+        F.col("card.location").alias("address"),
         or_default("card.seller", NO_SELLER).alias("seller"),
         *(or_default(rooms[name], "0").alias(f"{name}_text") for name in ROOM_ICONS),
         or_default("card.teaser", NO_DESCRIPTION).alias("description"),

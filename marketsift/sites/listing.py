@@ -1,6 +1,8 @@
 """The record that every rental site is reduced to, and the way there from result and detail pages."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +74,7 @@ def stage_cards(parsed_pages: DataFrame, sites: Sequence[RentalSite]) -> Staged:
     values = _by_site({site.name: site.read_card for site in sites}, F.col("card"))
     cards = derive_once(explode_cards(parsed_pages), "values", values)
     advert = named(site=F.col("site"), link=F.coalesce(*(f"values.{site.name}.link" for site in sites)))
-    kept = cards.where(" OR ".join(f"values.{site.name} IS NOT NULL" for site in sites))
+    kept = cards.where(reduce(or_, (F.col("values")[site.name].isNotNull() for site in sites)))
     return stage(kept.select(advert.alias("advert"), "card_pos", *PAGE_COLUMNS, "values"))
 
 
@@ -88,7 +90,7 @@ def _linked_captures(cards: DataFrame, detail_pages: DataFrame, sites: Sequence[
         site.name: latest_capture(F.col("site") == site.name if site.own_details_only else None) for site in sites
     }
     captures = detail_pages.groupBy("url").agg(named(**latest).alias("latest"))
-    links = cards.selectExpr("advert.site", "advert.link AS url").distinct()
+    links = cards.select("advert.site", F.col("advert.link").alias("url")).distinct()
     detail_id = F.coalesce(*(F.when(F.col("site") == name, F.col("latest")[name]) for name in latest))
     return links.join(captures, "url").select("site", detail_id.alias("detail_id"))
 
@@ -108,7 +110,9 @@ def complete_cards(cards: Staged, detail_pages: DataFrame, sites: Sequence[Renta
     linked = with_markup(_linked_captures(cards.rows, detail_pages, sites), detail_pages)
     parsed = cards_by_site(linked, {site.name: Layout(None, site.detail_fields) for site in sites}, ["site", "url"])
     findings = _by_site({site.name: site.read_detail for site in sites}, F.col("card"))
-    details = explode_cards(parsed).select(F.expr("struct(site, url AS link) AS advert"), findings.alias("findings"))
+    details = explode_cards(parsed).select(
+        F.struct("site", F.col("url").alias("link")).alias("advert"), findings.alias("findings")
+    )
 
     joined, own_site = salted_lookup(cards, details, "advert"), F.col("advert.site")
     for site in (site for site in sites if site.needs):

@@ -228,6 +228,6 @@ def offers(parsed_pages: DataFrame, *page_columns: str) -> DataFrame:
     """One row per kept card of ``parse_pages``, followed by any further columns of its page."""
     return (
         explode_cards(parsed_pages)
-        .where("card IS NOT NULL")
-        .selectExpr("page_id", "card_pos", "site AS shop", "captured_at", "card.*", *page_columns)
+        .where(F.col("card").isNotNull())
+        .select("page_id", "card_pos", F.col("site").alias("shop"), "captured_at", "card.*", *page_columns)
     )

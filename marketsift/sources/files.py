@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,7 +51,7 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(path, length, modified)`` of a file, or of every data file under a folder. None of them is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
 
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

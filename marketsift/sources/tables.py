@@ -10,6 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,7 +49,9 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """
     lenient = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html", **lenient)
-    return files.where("length > 0").selectExpr("path AS url", "make_valid_utf8(string(content)) AS html")
+    return files.where(F.col("length") > 0).select(
+        F.col("path").alias("url"), F.make_valid_utf8(F.col("content").cast("string")).alias("html")
+    )
 
 
 def table_files(spark: SparkSession, data_dir: Source, name: str) -> DataFrame | None:

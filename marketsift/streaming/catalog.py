@@ -25,12 +25,12 @@ def validate_documents(lines: DataFrame) -> DataFrame:
     """
     stated = F.col("stated")
     price = F.when(stated.isNull(), 0.0).otherwise(F.coalesce(if_number(stated), pound_price(if_string(stated))))
-    outcome = "CASE WHEN document IS NULL THEN 'bad_document' WHEN price IS NULL THEN 'bad_price' ELSE 'loaded' END"
+    outcome = F.when(F.isnull("document"), "bad_document").when(F.isnull("price"), "bad_price").otherwise("loaded")
     return (
         parse_documents(lines)
         .withColumn("stated", member("document", PRICE))
         .withColumn("price", F.when(F.isnotnull("document"), price))
-        .selectExpr("doc_id", "doc", "price", f"{outcome} AS outcome")
+        .select("doc_id", "doc", "price", outcome.alias("outcome"))
     )
 
 
@@ -56,6 +56,6 @@ def stream_catalog_load(
         stored = spark.read.schema(documents.schema).parquet(path)
     else:
         stored = small_table(spark, [], documents.schema)
-    counts = stored.selectExpr("count_if(outcome = 'loaded')", "count_if(outcome != 'loaded')").first()
+    counts = stored.select(F.count_if(F.col("outcome") == "loaded"), F.count_if(F.col("outcome") != "loaded")).first()
     log.info("%d documents loaded, %d rejected", *counts)
     return stored.select("doc_id", "outcome", "price")

@@ -9,7 +9,7 @@ from marketsift.functions.text import contains_any
 from marketsift.functions.times import MICROS_PER_SECOND, clock_micros, day_of
 from marketsift.operators.asof import first_event_after
 from marketsift.operators.cards import extract_cards, of_site
-from marketsift.operators.merging import lookup, union_sources
+from marketsift.operators.merging import lookup
 from marketsift.plans.crawls.pages import BLOCK_MARKERS
 from marketsift.sites import classifieds
 from marketsift.sites.listing import PAGE_COLUMNS
@@ -59,16 +59,16 @@ def stream_block_monitor(
     fetches = pages.select(
         "site",
         day_of("captured_at").alias("capture_day"),
-        F.expr("1 AS fetches"),
-        F.expr("int(coalesce(html, '') = '') AS failed"),
+        F.lit(1).alias("fetches"),
+        (F.coalesce("html", F.lit("")) == "").cast("int").alias("failed"),
         contains_any("html", BLOCK_MARKERS["activity_check"]).cast("int").alias("blocked"),
     )
     run_stream(merging_into(table, fetches, _add_up_fetches), store, DAILY_FETCHES, every)
-    return table.read().withColumn("trouble_share", F.expr("(failed + blocked) / fetches"))
+    return table.read().withColumn("trouble_share", (F.col("failed") + F.col("blocked")) / F.col("fetches"))
 
 
 def _earliest_details(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("page_id", "card_pos", "link").agg(F.expr("min(detail) AS detail"))
+    return pairs.groupBy("page_id", "card_pos", "link").agg(F.min("detail").alias("detail"))
 
 
 def card_pair_table(store: Store) -> MergedTable:
@@ -111,12 +111,13 @@ def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int)
     days = {f"day={day}" for day in figures["days"]}.intersection(list_names(store.spark, log_path))
     log = store.spark.read.schema(logged.rows.drop("day").schema)
     sightings = _with_neighbours(log.parquet(*(f"{log_path}/{day}" for day in days)), number, figures)
-    cards = sightings.where("page_id IS NOT NULL")
-    details = sightings.where("detail_id IS NOT NULL").withColumn("fetch", F.struct("detail_id", "batch"))
+    cards = sightings.where(F.col("page_id").isNotNull())
+    details = sightings.where(F.col("detail_id").isNotNull()).withColumn("fetch", F.struct("detail_id", "batch"))
     pairs = first_event_after(cards, details, "link", "time", "fetch", LONGEST_WAIT_MICROS)
     changed = pairs.where(F.greatest("batch", "event.id.batch") == number)
-    detail = "if(event IS NULL, NULL, struct(event.delay AS wait_micros, event.id.detail_id AS id)) AS detail"
-    table.merge(str(number), _earliest_details(changed.selectExpr("page_id", "card_pos", "link", detail)))
+    fetch = F.struct(F.col("event.delay").alias("wait_micros"), F.col("event.id.detail_id").alias("id"))
+    detail = F.when(F.col("event").isNotNull(), fetch).alias("detail")
+    table.merge(str(number), _earliest_details(changed.select("page_id", "card_pos", "link", detail)))
 
 
 def stream_card_detail_match(
@@ -135,15 +136,12 @@ def stream_card_detail_match(
     store = open_store(spark, out)
     table = card_pair_table(store)
     pages = of_site(read_stream(spark, data_dir, "result_pages", files_per_batch), classifieds.SITE)
-    cards = extract_cards(pages, classifieds.LAYOUT.only("link"), PAGE_COLUMNS).where("card.link IS NOT NULL")
-    details = read_stream(spark, data_dir, "detail_pages", files_per_batch).where("html IS NOT NULL")
+    cards = extract_cards(pages, classifieds.LAYOUT.only("link"), PAGE_COLUMNS).where(F.col("card.link").isNotNull())
+    details = read_stream(spark, data_dir, "detail_pages", files_per_batch).where(F.col("html").isNotNull())
     time = clock_micros("captured_at").alias("time")
-    sightings = union_sources(
-        [
-            cards.select("card.link", time, "page_id", "card_pos"),
-            details.select(F.expr("url AS link"), time, "detail_id"),
-        ]
+    sightings = cards.select("card.link", time, "page_id", "card_pos").unionByName(
+        details.select(F.col("url").alias("link"), time, "detail_id"), allowMissingColumns=True
     )
     run_stream(sightings.writeStream.foreachBatch(partial(_pair_batch, store, table)), store, CARD_PAIRS, every)
-    wait = f"detail.wait_micros DIV {MICROS_PER_SECOND} AS wait_seconds"
-    return table.read().selectExpr("page_id", "card_pos", "link", "detail.id AS detail_id", wait)
+    wait = F.floor(F.col("detail.wait_micros") / MICROS_PER_SECOND).alias("wait_seconds")
+    return table.read().select("page_id", "card_pos", "link", F.col("detail.id").alias("detail_id"), wait)

@@ -46,7 +46,7 @@ def stream_listing_snapshot(
     """
     store = open_store(spark, out)
     table = snapshot_table(store)
-    records = read_stream(spark, data_dir, "listing_records", files_per_batch).selectExpr(*_SNAPSHOT_COLUMNS)
+    records = read_stream(spark, data_dir, "listing_records", files_per_batch).select(*_SNAPSHOT_COLUMNS)
     run_stream(merging_into(table, records, latest_listings), store, LIVE_SNAPSHOT, every)
     return table.read()
 
@@ -57,17 +57,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate reduces them before
     the shuffle, and a row is new if the first and the last batch that held it are the same.
     """
-    batches = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    batches = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns).agg(batches)
-    return seen.where("_is_new").drop("_is_new")
+    return seen.where(F.col("_is_new")).drop("_is_new")
 
 
 def _add_up_rents(figures: DataFrame) -> DataFrame:
     return figures.groupBy("capture_day", "city").agg(
-        F.expr("sum(records) AS records"),
-        F.expr("sum(total) AS total"),
-        F.expr("min(min_price) AS min_price"),
-        F.expr("max(max_price) AS max_price"),
+        F.sum("records").alias("records"),
+        F.sum("total").alias("total"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
     )
 
 
@@ -92,10 +92,20 @@ def stream_daily_city_rent(
     records = read_stream(spark, data_dir, "listing_records", files_per_batch).where(is_monthly_rent())
     city = first_label(F.lower("address"), CITIES, OTHER_CITY)
     rents = records.select("record_id", day_of("captured_at").alias("capture_day"), city.alias("city"), "price")
-    figures = first_arrivals(rents).selectExpr(
-        "capture_day", "city", "1L AS records", "price AS total", "price AS min_price", "price AS max_price"
+    figures = first_arrivals(rents).select(
+        "capture_day",
+        "city",
+        F.lit(1).cast("long").alias("records"),
+        F.col("price").alias("total"),
+        F.col("price").alias("min_price"),
+        F.col("price").alias("max_price"),
     )
     run_stream(merging_into(table, figures, _add_up_rents), store, DAILY_RENTS, every)
-    return table.read().selectExpr(
-        "capture_day", "city", "records", "total / records AS avg_price", "min_price", "max_price"
+    return table.read().select(
+        "capture_day",
+        "city",
+        "records",
+        (F.col("total") / F.col("records")).alias("avg_price"),
+        "min_price",
+        "max_price",
     )

@@ -55,7 +55,7 @@ class Tally:
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
         self._source = rows
-        self._aggregates = [F.expr("count(*) AS count"), *(c.alias(name) for name, c in aggregates.items())]
+        self._aggregates = [F.count("*").alias("count"), *(c.alias(name) for name, c in aggregates.items())]
         self._observation = Observation()
         self.rows = rows.observe(self._observation, *self._aggregates)
 
