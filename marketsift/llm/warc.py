@@ -22,6 +22,8 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` known to a session, and let Spark push conditions into Python sources."""
     supply_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks a Python source up in the calling thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(WarcDataSource.name()):
         spark.dataSource.register(WarcDataSource)
 

@@ -3,6 +3,7 @@
 import gzip
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,11 @@ def test_a_whole_table_matches_its_statement(spark, sample_dir, tmp_path):
     folder = write_tables(tmp_path / "full", pages=[*pages, *map(vars, table_rows(sample_dir, "pages"))])
     assert_same_rows(archived_pages(spark, folder), run_sql(folder, ARCHIVED_PAGES_SQL))
     assert archived_pages(spark, write_tables(tmp_path / "empty", pages=[])).collect() == []
+
+
+def test_archives_are_written_and_read_from_any_thread(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "a", "<p>hola")], "page_id long, url string, html string")
+    with ThreadPoolExecutor(1) as writer, ThreadPoolExecutor(1) as reader:
+        writer.submit(write_warc, page_records(pages), str(tmp_path)).result()
+        stored = reader.submit(lambda: read_archived_pages(spark, str(tmp_path)).collect()).result()
+    assert stored == [(1, "a", "response", None, "<p>hola")]
