@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift import build_session
+from marketsift.llm.frames import spread
 from marketsift.llm.line_dedup import delete_repeated_lines
-from marketsift.llm.mixing import repeat_documents, source_sizes
+from marketsift.llm.mixing import alternating_rates, repeat_documents, source_sizes
+from marketsift.llm.packing import packing_plan
 from marketsift.llm.quality import keep_good_documents
-from marketsift.llm.queries import alternating_rates, packing_plan, read_corpus, spread
 from marketsift.llm.simhash import drop_near_duplicates
 from marketsift.sources.files import list_names
 from marketsift.workspace import fresh_folder
@@ -67,7 +68,8 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     Every attempt at a stage writes to a numbered folder of its own. Given the ``out`` of a run that was
     interrupted, it goes on after the last stage that was completed.
     """
-    out, docs = out or fresh_folder(spark), read_corpus(spark, sf_dir)
+    out = out or fresh_folder(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         attempt = len(list_names(spark, f"{out}/{name}"))
         if "_SUCCESS" not in list_names(spark, f"{out}/{name}/{attempt}"):

@@ -13,5 +13,7 @@
 | ``packing`` | packs token ids into sequences of a fixed capacity |
 | ``token_files`` | stores token ids compactly, with random access |
 
-``queries`` applies each of them to a folder of tables. Nothing outside this package depends on it.
+Each module ends with a job of ``(spark, data_dir)`` that applies its operator to a whole table: ``documents``
+(doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id, embedding) or ``pages`` (page_id, url, html).
+Nothing outside this package depends on it.
 """

@@ -1,9 +1,13 @@
-"""Column helpers that the corpus operators share."""
+"""What the corpus operators share: words, the order of documents, and carrying a caller's columns along."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions import ColumnOrName
+from marketsift.sources.files import file_size
+from marketsift.sources.tables import SPLIT_BYTES
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,3 +57,11 @@ def restore(worked: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:
         for at, (name, folded) in enumerate(zip(rows.columns, names))
     ]
     return worked.select(*own, *(result.alias(name) for name, result in results.items() if name not in names))
+
+
+def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal out a table whose files are too few and too small to occupy the cluster. A larger one is not shuffled."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < 2 * len(files) <= cores and all(file_size(spark, unquote(file)) <= SPLIT_BYTES for file in files)
+    return rows.repartition(cores, key) if is_small else rows

@@ -13,11 +13,11 @@ that a third of the corpus shares costs no more per row than any other.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions import let
-from marketsift.llm.frames import WORD, document_key, restore, set_aside, text_or_empty
+from marketsift.llm.frames import WORD, document_key, restore, set_aside, spread, text_or_empty
 from marketsift.operators.merging import lookup
 from marketsift.workspace import stage_as_table
 
@@ -124,3 +124,10 @@ def delete_repeated_lines(
     if drop_emptied:
         marked = marked.where(F.isnull("deleted") | text.rlike(WORD))
     return restore(marked, docs, text=text, n_removed_lines=F.coalesce(F.array_size("deleted"), F.lit(0)).cast("long"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the runs of three lines or 200 characters that occurred earlier."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cleaned = delete_repeated_lines(spread(docs))
+    return cleaned.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "n_removed_lines")

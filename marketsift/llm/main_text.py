@@ -9,17 +9,47 @@ which gives the weights for the pages that do.
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from functools import lru_cache
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.text import WHITE_SPACE
-from marketsift.llm.frames import restore, set_aside, text_or_empty
-from marketsift.llm.page_tokens import Token, page_tokens
-from marketsift.llm.tasks import Batches, map_batches, supply_library
+from marketsift.llm.frames import restore, set_aside, spread, text_or_empty
+from marketsift.llm.tasks import Batches, supply_library
+from marketsift.operators.markup import ATTRIBUTE, ENDS_PARAGRAPH, TAG, TOKEN, VOID, decode
+
+# Element names by the part they play in text. Any other element is a container.
+_TAG_KINDS = {
+    "inline": """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small
+        span strike strong sub sup time tt u var wbr""",
+    "paragraph": "blockquote br figcaption figure h1 h2 h3 h4 h5 h6 p pre",
+    "list": "dd dl dt li ol ul",
+    "table": "caption table tbody td tfoot th thead tr",
+}
+_KIND_OF = {name: kind for kind, names in _TAG_KINDS.items() for name in names.split()}
+_BOXES = ("container", "article", "main")
+_IN_LINK_BLOCK = {"word": "link word", "outlying word": "link word", "inline": "link"}
+
+# Furniture is what surrounds an article or interrupts it. It is known by element name, ARIA role, or a word
+# of its class or id.
+_FURNITURE_NAMES = set("aside audio button canvas dialog footer form menu nav noscript object select svg video".split())
+_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+_FURNITURE_WORDS = set(
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
+    footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    replies share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Classes that describe a state or a subject, or the heading of the article itself.
+_NEUTRAL_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)-\S*|(?:article|entry|post)[-_]+header)")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 SAMPLE_PAGES = 5_000
 
@@ -53,6 +83,198 @@ _HAS_MARK = r"(?i)<(article|main)[\s>]|role\s*=\s*.?(article|main)"
 _SPACES = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
 
 
+# --- One page as a sequence of words and tags
+
+
+class Token(NamedTuple):
+    """A tag, or a run of ``count`` words, with what it adds to the text.
+
+    ``zone`` is "main" within the element that the page marks as its content, "beside" outside of that, and
+    "unmarked" on a page that has none. Within furniture, the first tag has the kind "furniture" and stands
+    for all of it; the other tokens are ``hidden``.
+    """
+
+    zone: str
+    kind: str
+    count: int
+    text: str
+    hidden: bool
+
+
+class _Tag(NamedTuple):
+    name: str
+    kind: str
+    opens: bool = False
+    closes: bool = False
+    furniture: bool = False
+    header: bool = False
+
+
+@lru_cache(maxsize=4096)
+def _read_tag(markup: str) -> _Tag | None:
+    if not (tag := TAG.fullmatch(markup)):
+        return None
+    name = tag[2].lower()
+    kind = _KIND_OF.get(name, "container")
+    if tag[1]:
+        return _Tag(name, kind, closes=True)
+    attributes = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(tag[3])}
+    # A heading's id is usually made from its own words.
+    names = attributes.get("class", "") + " " + ("" if re.fullmatch("h[1-6]", name) else attributes.get("id", ""))
+    words = {word.lower() for word in _NAME_WORD.findall(_NEUTRAL_CLASS.sub("", names))}
+    role = attributes.get("role", "").lower()
+    furniture = (
+        name in _FURNITURE_NAMES
+        or role in _FURNITURE_ROLES
+        or not words.isdisjoint(_FURNITURE_WORDS)
+        or name == "template"
+        or "hidden" in attributes
+        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+    )
+    opens = name not in VOID and not (name == "svg" and tag[3].endswith("/"))
+    if name in ("html", "body"):
+        return _Tag(name, kind, opens)
+    kind = "article" if "article" in (name, role) else "main" if "main" in (name, role) else kind
+    return _Tag(name, kind, opens, False, furniture, name == "header" or "header" in words)
+
+
+def _element_ends(tags: list[_Tag | None]) -> dict[int, int]:
+    """For each start tag, the position of its end tag, or of the tag that implies its end."""
+    ends, path, is_open = {}, [], Counter()
+
+    def close(name: str, at: int) -> None:
+        while True:
+            ends[start := path.pop()] = at
+            is_open[tags[start].name] -= 1
+            if tags[start].name == name:
+                return
+
+    for at, tag in enumerate(tags):
+        if tag and tag.closes and is_open[tag.name]:
+            close(tag.name, at)
+        elif tag and tag.opens:
+            if is_open["p"] and tag.name in ENDS_PARAGRAPH:
+                close("p", at)
+            if tag.name in ("a", "li", "td") and path and tags[path[-1]].name == tag.name:
+                close(tag.name, at)
+            path.append(at)
+            is_open[tag.name] += 1
+    return dict(sorted({**ends, **dict.fromkeys(path, len(tags))}.items()))
+
+
+class _Page:
+    """Tags by position, where the text at a position follows that tag, and the elements that matter."""
+
+    def __init__(self, html: str):
+        pieces = TOKEN.split(html)
+        self.tags, self.texts = [None, *map(_read_tag, pieces[1::4])], pieces[0::4]
+        self.ends = _element_ends(self.tags)
+        self._sizes = [0, *accumulate(len(text.strip()) for text in self.texts)]
+        self._titles = [at for at in self.ends if self.tags[at].name == "h1"]
+        articles, mains = ([at for at in self.ends if self.tags[at].kind == kind] for kind in ("article", "main"))
+        self._essential = sorted(mains + [at for at in articles if self._holds(at, self._titles)])
+
+        self.furniture = self._outermost(lambda at: self.tags[at].furniture)
+        self.main = self._marked_content(articles) or self._marked_content(mains)
+        self.furniture = self._outermost(
+            lambda at: self.tags[at].furniture or (self.tags[at].header and at not in self.main)
+        )
+        self.hidden = {at for start in self.furniture for at in range(start, self.ends[start])}
+        self.core = self._core()
+
+    def _holds(self, at: int, positions: list[int]) -> bool:
+        return bisect_left(positions, at) < bisect_left(positions, self.ends[at])
+
+    def _size(self, start: int, end: int) -> int:
+        return self._sizes[end] - self._sizes[start]
+
+    def _wraps_content(self, at: int) -> bool:
+        """A form around the whole page, or a box of class "left-sidebar-layout", is not furniture."""
+        has_most = 2 * self._size(at, self.ends[at]) > self._sizes[-1]
+        return self._holds(at, self._essential) or (
+            has_most and self._holds(at, self._titles) and not self.tags[at].header
+        )
+
+    def _outermost(self, is_furniture) -> list[int]:
+        found = []
+        for at in filter(is_furniture, self.ends):
+            if (not found or at >= self.ends[found[-1]]) and not self._wraps_content(at):
+                found.append(at)
+        return found
+
+    def _marked_content(self, marks: list[int]) -> range:
+        """The marked element with most text outside of furniture, unless it is a mere teaser on its page."""
+        taken = [0, *accumulate(self._size(at, self.ends[at]) for at in self.furniture)]
+
+        def size(start: int, end: int) -> int:
+            first, stop = bisect_right(self.furniture, start), bisect_left(self.furniture, end)
+            if first and start < self.ends[self.furniture[first - 1]]:
+                return -1
+            return self._size(start, end) - (taken[stop] - taken[first])
+
+        most, at = max(((size(at, self.ends[at]), -at) for at in marks), default=(-1, 0))
+        if most < 0 or (10 * most < size(0, len(self.tags)) and not self._holds(-at, self._essential)):
+            return range(0)
+        return range(-at, self.ends[-at])
+
+    def _core(self) -> set[int]:
+        """The positions within the box that has most text of its own, and those that share the first title's box."""
+        own, path = defaultdict(list), [0]
+        for at, tag in enumerate(self.tags):
+            while self.ends.get(path[-1], at + 1) <= at:
+                path.pop()
+            if at in self.ends and tag.kind in _BOXES:
+                path.append(at)
+            if at not in self.hidden:
+                own[path[-1]].append(at)
+        fullest = max(own, key=lambda box: sum(self._size(at, at + 1) for at in own[box]))
+        title = next((at for at in self._titles if at not in self.hidden), None)
+        beside_title = next((positions for positions in own.values() if title in positions), ())
+        return {*range(fullest, self.ends.get(fullest, len(self.tags))), *beside_title}
+
+
+def page_tokens(html: str) -> list[Token]:
+    """The words and tags of a page in order. Scripts, styles, comments and the title give no words.
+
+    In a block that is mostly link text and no paragraph or heading, words are of the kind "link word" and
+    inline tags of the kind "link". Other words away from the page's fullest box and its title, as in
+    comments and teasers, are of the kind "outlying word".
+    """
+    page, tokens = _Page(html), []
+    furniture = set(page.furniture)
+    block_start = block_words = link_words = link_until = 0
+    is_prose = False
+
+    def end_block() -> None:
+        if not is_prose and 2 * link_words > block_words:
+            for at, token in enumerate(tokens[block_start:], block_start):
+                tokens[at] = token._replace(kind=_IN_LINK_BLOCK.get(token.kind, token.kind))
+
+    for at, (tag, text) in enumerate(zip(page.tags, page.texts)):
+        zone = "main" if at in page.main else "beside" if page.main else "unmarked"
+        if tag:
+            if tag.kind != "inline":
+                end_block()
+                block_start, block_words, link_words = len(tokens), 0, 0
+                is_prose = is_prose if tag.name == "br" else tag.opens and tag.kind == "paragraph"
+            elif tag.name == "a" and tag.opens:
+                link_until = page.ends[at]
+            kind = "furniture" if at in furniture else "container" if tag.kind in _BOXES else tag.kind
+            hidden = at not in furniture and at - tag.closes in page.hidden
+            tokens.append(Token(zone, kind, 1, "" if tag.kind == "inline" else " ", hidden))
+        if text:
+            text = decode(text) if "&" in text else text
+            count = len(text.split())
+            tokens.append(Token(zone, "word" if at in page.core else "outlying word", count, text, at in page.hidden))
+            block_words += count
+            link_words += count * (at < link_until)
+    end_block()
+    return tokens
+
+
+# --- Weights, the best region, and the Spark job
+
+
 def _pages(column: pa.Array) -> Iterable[list[Token]]:
     return (page_tokens(html.as_py().decode("utf-8-sig", "replace")) for html in column)
 
@@ -86,7 +308,8 @@ def learn_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Weights
     labelled = pages.select("html").where(F.col("html").rlike(_HAS_MARK))
     one_in = max(1, math.ceil(labelled.count() / sample_pages))
     sample = labelled.where(F.pmod(F.xxhash64("html"), one_in) == 0).distinct().select(F.col("html").cast("binary"))
-    counted = map_batches(sample, _count_tokens, "zone string, kind string, inside boolean, tokens long")
+    supply_library(pages.sparkSession)
+    counted = sample.mapInArrow(_count_tokens, "zone string, kind string, inside boolean, tokens long")
     counts = Counter({tuple(row[:3]): row[3] for row in counted.groupBy("zone", "kind", "inside").sum().collect()})
     totals = {inside: sum(counts["unmarked", kind, inside] for kind in _UNMARKED) for inside in (True, False)}
 
@@ -139,3 +362,10 @@ def extract_main_text(pages: DataFrame, weights: Weights = PRIOR_WEIGHTS) -> Dat
         return _main_texts(column, weights)
 
     return restore(set_aside(pages, html=text_or_empty("html").cast("binary")), pages, text=extract("html"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learnt from the labelled pages among them."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    texts = extract_main_text(spread(pages, "page_id"), learn_weights(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

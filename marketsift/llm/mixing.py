@@ -7,11 +7,12 @@ so reruns and retried tasks agree, however the rows are partitioned.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.llm.frames import ordered_id, restore, set_aside, word_count
+from marketsift.llm.frames import ordered_id, restore, set_aside, spread, word_count
 from marketsift.operators.merging import lookup
+from marketsift.operators.ordering import number_rows
 from marketsift.sources.tables import small_table
 from marketsift.workspace import stage_as_table
 
@@ -104,3 +105,33 @@ def _join_rates(worked: DataFrame, rates: DataFrame) -> DataFrame:
     """Join on the source wrapped in a struct, where null equals null. Only rates measured as small are broadcast."""
     rate_bytes = rates.agg(F.sum(F.zeroifnull(F.octet_length("source")) + _RATE_BYTES)).first()[0]
     return lookup(worked, rates.withColumn("source", F.struct("source")), "source", "left", rate_bytes or 0)
+
+
+def alternating_rates(sizes: DataFrame) -> DataFrame:
+    """Rates for sources that weigh 1, 2, 3, 1, ... by name, null last, and are taken three times at most."""
+    numbered = number_rows(stage_as_table(sizes), [F.asc_nulls_last("source")], "place", start=0)
+    return repetition_rates(numbered.withColumn("weight", F.col("place") % 3 + 1), budget=1.0, max_rate=3.0)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix at ``alternating_rates`` takes, beside its source's size and target.
+
+    Every row of the table is reported, also one that the mix leaves out and each of several repeated ones.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    # The stored serial number tells repeated rows apart when their copies are counted.
+    serial = F.monotonically_increasing_id().alias("serial")
+    sized = stage_as_table(spread(docs).select(serial, "doc_id", "source", word_count().alias("size"))).rows
+
+    rates = alternating_rates(source_sizes(sized, F.col("size")))
+    rated = with_rates(sized, rates)
+    mix = repeat_documents(rated, rates)
+
+    # The rated rows have no ``copy``, so they count for nothing and keep the documents without copies in sight.
+    return (
+        mix.unionByName(rated, allowMissingColumns=True)
+        .groupBy("serial", "doc_id", "size", "source_size", "target", "source")
+        .agg(F.count("copy").alias("copies"))
+        .withColumn("taken", F.col("size") * F.col("copies"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    )

@@ -13,10 +13,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketsift.llm.tasks import Batches, map_batches, offsets_of, ranges
+from marketsift.llm.tasks import Batches, offsets_of, ranges, supply_library
 from marketsift.workspace import Staged, stage_as_table
 
 PIVOTS = 2048
@@ -75,7 +75,8 @@ def _with_permutations(rows: DataFrame, pivots: np.ndarray, count: int) -> Stage
     distinct = comparable.groupBy("id").agg(F.min("vector").alias("vector"))
     permute = partial(_permute, pivots=rows.sparkSession.sparkContext.broadcast(pivots), count=min(count, len(pivots)))
     schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, nearest array<int>"
-    return stage_as_table(map_batches(distinct, permute, schema))
+    supply_library(rows.sparkSession)
+    return stage_as_table(distinct.mapInArrow(permute, schema))
 
 
 def _choose_pivots(rows: DataFrame, count: int, seed: int) -> np.ndarray:
@@ -192,3 +193,10 @@ def nearest_neighbours(
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest others, among all vectors, of every vector whose id is divisible by 50."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return nearest_neighbours(build_index(vectors), queries, count=5)

@@ -12,12 +12,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketsift.llm.frames import restore, set_aside
+from marketsift.llm.frames import restore, set_aside, spread
 from marketsift.llm.tasks import offsets_of, supply_library
-from marketsift.llm.tokenizing import ID_TYPE, id_count
+from marketsift.llm.tokenizing import ID_TYPE, Encoding, id_count, tokenize, tokenizer_file
 from marketsift.workspace import stage_as_table
 
 CAPACITY = 2048
@@ -147,3 +147,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.col("pieces.offset").alias("offsets"),
         F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
     )
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 word-level ids, with a checksum of its ids."""
+    pieces = cut_pieces(tokenize(docs, Encoding(tokenizer_file("word_bpe_49k.json"))))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return packing_plan(spread(docs))

@@ -11,11 +11,11 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions import let
-from marketsift.llm.frames import WORD, restore, set_aside, text_or_empty, words
+from marketsift.llm.frames import WORD, restore, set_aside, spread, text_or_empty, words
 from marketsift.operators.merging import lookup
 from marketsift.workspace import stage_as_table
 
@@ -204,3 +204,9 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     )
     kept = lookup(set_aside(docs, key=_row_key()), rejected.rows, "key", "anti", rejected.figures["size"])
     return restore(kept, docs)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, whether it is kept, and the signals on which it is an outlier."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return judge_quality(spread(docs)).withColumn("outside", F.concat_ws(",", "outside"))

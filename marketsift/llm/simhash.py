@@ -17,11 +17,11 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.llm.frames import NO_ID, document_key, restore, set_aside, text_or_empty
-from marketsift.llm.tasks import Batches, changes, map_batches, offsets_of, portions, ranges
+from marketsift.llm.frames import NO_ID, document_key, restore, set_aside, spread, text_or_empty
+from marketsift.llm.tasks import Batches, changes, offsets_of, portions, ranges, supply_library
 from marketsift.operators.components import connected_components
 from marketsift.operators.forests import least_reachable
 from marketsift.operators.merging import lookup
@@ -159,16 +159,17 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_size:
     """Per row, its ``id``, ``variant`` and ``fingerprint``, and the same of the ``first`` document of its group."""
     if shingle_words < 1 or not 0 <= max_distance < _BYTES:
         raise ValueError(f"shingle_words must be positive, and max_distance between 0 and {_BYTES - 1}")
+    supply_library(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     take_prints = partial(_fingerprint_batches, shingle_words=shingle_words)
     schema = "id long, variant int, fingerprint long"
-    prints = stage_as_table(map_batches(texts.select("key.*", "text"), take_prints, schema)).rows
+    prints = stage_as_table(texts.select("key.*", "text").mapInArrow(take_prints, schema)).rows
 
     # Documents with the same fingerprint are one node, named after the first of them.
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct("id", "variant", "fingerprint")).alias("node"))
     nodes = stage_as_table(firsts.select("node"))
     link = partial(_link_tiles, max_distance=max_distance)
-    links = map_batches(_tiles(nodes, max_distance, cell_size), link, f"a {_NODE}, b {_NODE}")
+    links = _tiles(nodes, max_distance, cell_size).mapInArrow(link, f"a {_NODE}, b {_NODE}")
     groups = nodes.rows.join(connected_components(links), "node", "left")
     return lookup(
         prints, groups.select("node.fingerprint", F.coalesce("component", "node").alias("first")), "fingerprint"
@@ -214,3 +215,9 @@ def drop_near_duplicates(
         repeated = lookup(worked, exceptions.rows.where(F.col("stays")), "document", "semi", size)
         kept = kept.unionByName(repeated.dropDuplicates(["document"]))
     return restore(kept, docs)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over three-word shingles, and its group under links of at most three bits."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_groups(spread(docs), shingle_words=3, max_distance=3)

@@ -3,15 +3,24 @@
 Merging the transforms of a whole corpus would shuffle every suffix once per pass. Suffixes only need to
 meet if they can share a window of ``length`` bytes, so Spark first brings those together:
 
-1. Every window has an anchor (see ``anchors``). One whose anchor occurs once in the corpus cannot repeat.
+1. Every window has an anchor (see below). One whose anchor occurs once in the corpus cannot repeat.
 2. Each other anchor gets a *home*, named after one stretch of text in which it occurs. Neighbouring
    anchors mostly share it, so a copied passage travels there in one piece. Homes of frequent anchors
    cover less text, and an anchor too frequent for any home is split by the bytes around it.
 3. A task deals the passages of its homes into shards, transforms each shard, and merges the transforms
-   (see ``bwt``). Rows with a common prefix of ``length`` form an interval, and all but its earliest repeat.
+   (see below). Rows with a common prefix of ``length`` form an interval, and all but its earliest repeat.
 4. The repeated spans return to their documents and are cut out.
 
 Hashes only decide where bytes go. What is removed is decided on the bytes, so the result is exact.
+
+Anchors are short strings that stand for the windows around them (minimizers; Roberts et al., 2004).
+A window is any ``length`` consecutive bytes, and its anchor is the substring with the least hash among
+those of about a third of that length. Equal windows have the same anchor at the same place, and
+neighbouring windows mostly share theirs.
+
+The merge follows Holt and McMillan (Bioinformatics, 2014) and takes common prefixes from the pass in
+which two rows part, as Egidi and Manzini do (SPIRE 2017). A pass here doubles the depth instead of adding
+one symbol to it, so a depth of 100 takes six passes.
 """
 
 import math
@@ -21,13 +30,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.llm import bwt
-from marketsift.llm.anchors import anchor_runs, context_runs
-from marketsift.llm.frames import NO_ID, document_key, text_or_empty
-from marketsift.llm.tasks import Batches, changes, flat_bytes, map_batches, offsets_of, portions, ranges
+from marketsift.llm.frames import NO_ID, document_key, spread, text_or_empty
+from marketsift.llm.tasks import Batches, changes, flat_bytes, offsets_of, portions, ranges, supply_library
+
+_CHUNK_WINDOWS = 1 << 16
+# Anchors that collide only cause needless work, and with this many bits about one in a hundred does at 100 TB.
+_ANCHOR_BITS = 48
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+# The two odd multipliers of the SplitMix64 generator's output function.
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+# So many neighbouring windows share a context, which is all but so many bytes of each, less one.
+_BAND = 8
+
+# A symbol is a byte plus one, which leaves 0 for the end of a shard.
+_SYMBOL_BITS = 9
+
+# Two ranks and a position must fit one 64-bit sort key.
+MAX_SHARD_BYTES = (1 << 21) - 2
 
 LENGTH = 100
 HOME_BYTES = 1 << 20
@@ -48,6 +72,169 @@ _SPAN = "id long, variant int, start int, stop int"
 _SPAN_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
 
 
+# --- Anchors
+
+
+class Runs(NamedTuple):
+    """Stretches of consecutive ``windows`` from ``start`` in a ``text``, and the ``anchor`` that they share."""
+
+    text: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
+    occurrences: np.ndarray
+
+
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every position on."""
+    step = 8 if width >= 8 else 1
+    mixed = np.ndarray(len(data) - step + 1, f"<u{step}", data, strides=(1,)).astype(np.uint64)
+    mixed *= _MULTIPLIERS[0]
+    mixed ^= mixed >> np.uint64(32)
+    hashes = np.zeros(len(data) - width + 1, np.uint64)
+    for ahead in (*range(0, width - step, step), width - step):
+        hashes += mixed[ahead : ahead + len(hashes)]
+        hashes *= _MULTIPLIERS[1]
+    return hashes
+
+
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each window's anchor, the leftmost if tied, and the hash at every position."""
+    width = max(1, length // 3 - 1)
+    hashes = _hashes(data, width)
+    least = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+    covered, choices = 1, length - width + 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & _LOW_HALF).view(np.int64), hashes
+
+
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[Runs]:
+    """Cover all windows of the texts between ``offsets`` with runs, in bounded memory however long a text is."""
+    edges = np.concatenate([offsets, offsets[1:] - length + 1])
+    for low in range(0, len(data) - length + 1, _CHUNK_WINDOWS):
+        places, hashes = _anchors(data[low : low + _CHUNK_WINDOWS + length - 1], length)
+        opens = changes(places)
+        opens[edges[(edges >= low) & (edges < low + len(opens))] - low] = True
+        starts = np.flatnonzero(opens)
+        windows = np.diff(starts, append=len(opens))
+        texts = np.searchsorted(offsets, starts + low, "right") - 1
+        inside = starts + low + length <= offsets[texts + 1]
+        if inside.any():
+            starts, windows, texts = starts[inside], windows[inside], texts[inside]
+            anchors = (hashes[places[starts]] >> np.uint64(64 - _ANCHOR_BITS)).view(np.int64)
+            # In periodic text the same anchor follows itself.
+            firsts = np.flatnonzero(changes(anchors) | changes(texts))
+            yield Runs(
+                texts[firsts],
+                (starts + low - offsets[texts])[firsts],
+                np.add.reduceat(windows, firsts),
+                anchors[firsts],
+                np.diff(firsts, append=len(starts)),
+            )
+
+
+def context_runs(passage: bytes, length: int) -> Iterator[tuple[int, int, int]]:
+    """Cover a passage's windows with ``(start, stop, hash)`` of byte ranges, by nearly all of each window.
+
+    Windows whose anchor lies within the same band of offsets have most of their bytes in common. Equal
+    windows get the same hash of those bytes, and windows that share only the anchor do not.
+    """
+    band = min(_BAND, length)
+    places, _ = _anchors(np.frombuffer(passage, np.uint8), length)
+    windows = np.arange(len(places))
+    contexts = windows + (places - windows) % band
+    starts = np.flatnonzero(changes(contexts))
+    stops = np.append(starts[1:], len(places)) + length - 1
+    for start, stop, at in zip(starts.tolist(), stops.tolist(), contexts[starts].tolist()):
+        yield start, stop, xxhash.xxh3_64_intdigest(passage[at : at + length - band + 1]) >> 1
+
+
+# --- Transforms and their merge
+
+
+class Transform(NamedTuple):
+    """A shard's suffixes in order: the symbol ``before`` each, which is the transform, and where it ``starts``."""
+
+    before: np.ndarray
+    starts: np.ndarray
+
+
+class Merge(NamedTuple):
+    """The ``rows`` of several transforms, numbered end to end, in their joint order.
+
+    ``common`` is the greatest depth of any pass to which a row's suffix equals the one before it.
+    """
+
+    rows: np.ndarray
+    common: np.ndarray
+
+
+def shard_transform(shard: bytes) -> Transform:
+    """Sort one shard's suffixes, the empty one included, by doubling the prefixes of those that are still tied."""
+    if len(shard) > MAX_SHARD_BYTES:
+        raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes")
+    size = len(shard) + 1
+    bits = size.bit_length()
+    depth = (63 - bits) // _SYMBOL_BITS
+    symbols = np.zeros(size + depth, np.uint16)
+    symbols[: size - 1] = np.frombuffer(shard, np.uint8) + np.uint16(1)
+    keys = np.zeros(size, np.int64)
+    for ahead in range(depth):
+        keys <<= _SYMBOL_BITS
+        keys |= symbols[ahead : ahead + size]
+
+    rows = tied = np.arange(size)
+    ranks = np.empty(size, np.int64)
+    while len(rows):
+        packed = np.sort(keys << bits | tied)
+        tied, opens = packed & ((1 << bits) - 1), changes(packed >> bits)
+        ranks[tied] = groups = np.maximum.accumulate(rows * opens)
+        still = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        rows, tied = rows.take(still), tied.take(still)
+        keys = groups.take(still) << bits | ranks.take(tied + depth)
+        depth *= 2
+    starts = np.empty(size, np.int64)
+    starts[ranks] = np.arange(size)
+    return Transform(symbols.take(starts - 1), starts)
+
+
+def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merge:
+    """Interleave the rows of several transforms by the first ``depth`` symbols of their suffixes.
+
+    Only the transforms are read, not the texts. Each gives its rows' first symbols and, for every row, the
+    row of the suffix one symbol on. The interleave starts as one block per first symbol. A pass orders
+    each block by the blocks that its suffixes run on into, and splits it where those differ. A shard's own
+    rows are in that order already, so the stable sort does no more than merge one sorted run per shard.
+    """
+    offsets = offsets_of([len(before) for before in transforms])[:-1]
+    next_rows = np.concatenate([np.argsort(before, kind="stable") + at for before, at in zip(transforms, offsets)])
+    symbols = np.concatenate(transforms).take(next_rows).astype(np.int64) + len(transforms)
+    # Each shard ends in a symbol of its own, so no common prefix runs past an end.
+    symbols[offsets] = np.arange(len(transforms))
+    alphabet = (1 << _SYMBOL_BITS) + len(transforms)
+
+    rows = np.argsort(symbols, kind="stable")
+    common = (~changes(symbols.take(rows))).astype(np.int32)
+    blocks, onward, reached = symbols, next_rows, 1
+    for digit in f"{depth:b}"[1:]:
+        keys = blocks * (len(rows) + alphabet) + blocks.take(onward)
+        onward, reached = onward.take(onward), 2 * reached
+        if digit == "1":
+            keys = keys * alphabet + symbols.take(onward)
+            onward, reached = next_rows.take(onward), reached + 1
+        rows = np.argsort(keys, kind="stable")
+        opens = changes(keys.take(rows))
+        np.copyto(common, reached, where=~opens)
+        blocks = np.empty_like(keys)
+        blocks[rows] = np.cumsum(opens)
+    return Merge(rows, common)
+
+
+# --- The Spark job
+
+
 class _Passage(NamedTuple):
     """Bytes ``start`` to ``stop`` of a document. Without ``content``, it is already known to repeat as a whole."""
 
@@ -179,8 +366,8 @@ def _repeats(passages: Sequence[_Passage], length: int, shard_bytes: int) -> tup
     """The spans whose windows occur earlier among the passages, and the passages that are not wholly such."""
     shards = _deal(passages, shard_bytes)
     contents = [b"".join(passage.content for passage in shard) for shard in shards]
-    transforms = [bwt.transform(content) for content in contents]
-    merged = bwt.merge([transform.before for transform in transforms], length)
+    transforms = [shard_transform(content) for content in contents]
+    merged = merge_transforms([transform.before for transform in transforms], length)
 
     # From here on, a position counts through the passages of all shards end to end.
     passages = [passage for shard in shards for passage in shard]
@@ -276,21 +463,36 @@ def remove_repeated_substrings(
     text get the same result, and other rows of one id are ordered by a hash of their text. Other columns
     are ignored, and an empty table gives no rows.
     """
-    if length < 1 or not 1 <= shard_bytes <= (bwt.MAX_SHARD_BYTES - _PASSAGE_WINDOWS - length) // 2:
+    if length < 1 or not 1 <= shard_bytes <= (MAX_SHARD_BYTES - _PASSAGE_WINDOWS - length) // 2:
         raise ValueError("length must be positive, and shard_bytes between 1 and about a million")
+    supply_library(docs.sparkSession)
     keyed = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     texts = keyed.select("key.*", "text")
 
     run_schema = "id long, place long, windows long, load long, anchor long"
-    routes = _routes(map_batches(texts, partial(_find_runs, length=length), run_schema), length, home_bytes)
+    routes = _routes(texts.mapInArrow(partial(_find_runs, length=length), run_schema), length, home_bytes)
 
     passage_schema = f"{_SPAN}, home long, content binary"
-    passages = map_batches(texts.join(routes, _KEY), partial(_send_passages, length=length), passage_schema)
+    passages = texts.join(routes, _KEY).mapInArrow(partial(_send_passages, length=length), passage_schema)
     at_home = passages.repartition("home").sortWithinPartitions("home", *_KEY, "start")
-    spans = map_batches(at_home, partial(_find_repeats, length=length, shard_bytes=shard_bytes), _SPAN)
+    spans = at_home.mapInArrow(partial(_find_repeats, length=length, shard_bytes=shard_bytes), _SPAN)
 
     marked = texts.join(
         spans.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")), _KEY, "left"
     )
-    cut = map_batches(marked, _cut, "id long, kept binary, removed array<struct<start: int, stop: int>>")
+    cut = marked.mapInArrow(_cut, "id long, kept binary, removed array<struct<start: int, stop: int>>")
     return cut.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "kept", "removed")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text lies in strings of 100 bytes that occurred earlier, and a digest of the rest."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cut = remove_repeated_substrings(spread(docs), length=100)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.withColumn("n_removed", n_removed).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -1,26 +1,45 @@
 """A corpus as compressed files of token ids, in the order of its documents' ids.
 
-A folder holds the files (see ``token_shards``) and a Parquet ``manifest`` that lists them, each with the
+A folder holds the files and a Parquet ``manifest`` that lists them, each with the
 position of its first id in the corpus. Every attempt of a task writes under a new name, and Spark commits
 the manifest from the attempts that succeeded, so what a lost executor leaves behind is never read.
+
+Within a file, the ids are laid end to end and cut into chunks of a fixed number. A chunk is transposed
+into planes, each holding one byte or one bit of every id, and each plane is a zstandard frame. The
+high planes are nearly constant and shrink to almost nothing. All numbers are little-endian::
+
+    frames            chunk by chunk, plane by plane
+    chunk index       int64 per frame: where it starts, and one more for where the last one ends
+    document starts   int64 per document, counted in ids, and one more for the total
+    document ids      int64 per document
+    null ids          one byte per document
+    trailer           plane bits, ids per chunk, frames, documents (int64 each), and the magic bytes
 """
 
+import struct
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.llm.tasks import Batches, cut_bytes, map_batches, portions
-from marketsift.llm.token_shards import PlaneLayout, ShardReader, write_shard
-from marketsift.llm.tokenizing import ID_TYPE, Encoding, encode_batches, texts_of
+from marketsift.llm.tasks import Batches, cut_bytes, flat_bytes, offsets_of, portions, supply_library
+from marketsift.llm.tokenizing import ID_TYPE, Encoding, encode_batches, id_count, texts_of, tokenizer_file
 from marketsift.operators.ordering import running_total
 from marketsift.sources.files import list_names, qualified
-from marketsift.workspace import stage_as_table
+from marketsift.workspace import fresh_folder, stage_as_table
+
+_MAGIC = b"TOKPLAN1"
+_TRAILER = struct.Struct("<4q8s")
+_NUMBER = np.dtype("<i8")
 
 FILE_IDS = 1 << 26
 
@@ -28,6 +47,104 @@ _IDS_AT_ONCE = 1 << 21
 _MANIFEST = "file string, start long, n_ids long, n_documents long"
 
 
+# --- One file
+
+
+@dataclass(frozen=True)
+class PlaneLayout:
+    """How many ids make a chunk, and whether a plane holds 8 bits or 1 bit of each."""
+
+    chunk_ids: int = 1 << 17
+    plane_bits: int = 8
+
+    def __post_init__(self):
+        if self.chunk_ids < 1 or self.plane_bits not in (1, 8):
+            raise ValueError("chunk_ids must be positive, and plane_bits 1 or 8")
+
+    @property
+    def planes(self) -> int:
+        """The number of planes in a chunk."""
+        return 8 * ID_TYPE.itemsize // self.plane_bits
+
+    def split(self, ids: np.ndarray) -> np.ndarray:
+        """One row of bytes per plane, lowest first."""
+        planes = np.ascontiguousarray(ids.view(np.uint8).reshape(-1, ID_TYPE.itemsize).T)
+        if self.plane_bits == 1:
+            planes = np.packbits(np.unpackbits(planes, axis=0, bitorder="little"), axis=1, bitorder="little")
+        return planes
+
+    def join(self, planes: list[np.ndarray], count: int) -> np.ndarray:
+        """The ``count`` ids that were split into these planes."""
+        if self.plane_bits == 1:
+            bits = np.unpackbits(np.stack(planes), axis=1, count=count, bitorder="little")
+            planes = list(np.packbits(bits, axis=0, bitorder="little"))
+        return np.stack(planes, axis=1).view(ID_TYPE).ravel()
+
+
+def write_shard(file: pa.NativeFile, batches: Iterable[pa.RecordBatch], layout: PlaneLayout) -> tuple[int, int]:
+    """Write batches of ``(doc_id, ids)``, at least one, as they come. Returns the numbers of documents and ids."""
+    compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
+    frame_sizes, doc_ids, doc_sizes, pending = [], [], [], np.zeros(0, ID_TYPE)
+
+    def write_chunks(ids: np.ndarray) -> None:
+        for first in range(0, len(ids), layout.chunk_ids):
+            planes = layout.split(ids[first : first + layout.chunk_ids])
+            frame_sizes.extend(file.write(compressor.compress(plane)) for plane in planes)
+
+    for batch in batches:
+        data, offsets = flat_bytes(batch["ids"])
+        # A copy, since a slice would keep the whole input batch in memory.
+        doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
+        doc_sizes.append(np.diff(offsets) // ID_TYPE.itemsize)
+        pending = np.concatenate([pending, data.view(ID_TYPE)])
+        whole, pending = np.split(pending, [len(pending) - len(pending) % layout.chunk_ids])
+        write_chunks(whole)
+    write_chunks(pending)
+
+    documents, starts = pa.concat_arrays(doc_ids), offsets_of(np.concatenate(doc_sizes))
+    for numbers in (offsets_of(frame_sizes), starts, documents.fill_null(0).to_numpy()):
+        file.write(numbers.astype(_NUMBER).tobytes())
+    file.write(documents.is_null().to_numpy(zero_copy_only=False).tobytes())
+    file.write(_TRAILER.pack(layout.plane_bits, layout.chunk_ids, len(frame_sizes), len(documents), _MAGIC))
+    return len(documents), int(starts[-1])
+
+
+class ShardReader:
+    """Random access to one file: its ``doc_ids``, their ``starts``, and any range of its ids."""
+
+    def __init__(self, file: pa.NativeFile):
+        end = file.size() - _TRAILER.size
+        trailer = file.read_at(_TRAILER.size, max(end, 0))
+        if end < 0 or not trailer.endswith(_MAGIC):
+            raise ValueError("not a complete token file")
+        plane_bits, chunk_ids, frames, documents, _ = _TRAILER.unpack(trailer)
+        count = frames + 2 * documents + 2
+        size = count * _NUMBER.itemsize + documents
+        index = file.read_at(size, end - size)
+        self._file, self._layout = file, PlaneLayout(chunk_ids, plane_bits)
+        self._frames, self.starts, ids = np.split(np.frombuffer(index, _NUMBER, count), [frames + 1, count - documents])
+        self.doc_ids = pa.array(ids, mask=np.frombuffer(index, bool, offset=size - documents))
+
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """The ids from ``start`` to ``stop`` within this file. Only the chunks that hold them are read."""
+        size, stop = self._layout.chunk_ids, min(stop, self.starts[-1])
+        if start >= stop:
+            return np.zeros(0, ID_TYPE)
+        chunks = np.concatenate([self._chunk(number) for number in range(start // size, (stop - 1) // size + 1)])
+        return chunks[start % size :][: stop - start]
+
+    def _chunk(self, number: int) -> np.ndarray:
+        layout = self._layout
+        bounds = self._frames[number * layout.planes :][: layout.planes + 1]
+        stored = np.frombuffer(self._file.read_at(bounds[-1] - bounds[0], bounds[0]), np.uint8)
+        frames = np.split(stored, bounds[1:-1] - bounds[0])
+        planes = [np.frombuffer(zstandard.decompress(frame), np.uint8) for frame in frames]
+        return layout.join(planes, min(layout.chunk_ids, self.starts[-1] - number * layout.chunk_ids))
+
+
+# --- A corpus of files
+
+
 def _until_full(batches: Batches, file_ids: int) -> Batches:
     room = file_ids * ID_TYPE.itemsize
     while room > 0 and (batch := next(batches, None)) is not None:
@@ -61,7 +178,8 @@ def write_token_files(
         raise FileExistsError(f"{path} is not empty")
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_write_files, folder=qualified(spark, path), encoding=encoding, layout=layout, file_ids=file_ids)
-    files = stage_as_table(map_batches(ordered, write, "file string, n_ids long, n_documents long"))
+    supply_library(spark)
+    files = stage_as_table(ordered.mapInArrow(write, "file string, n_ids long, n_documents long"))
     placed = running_total(files, [], ["file"], "n_ids")
     manifest = placed.select("file", (F.col("running_total") - F.col("n_ids")).alias("start"), "n_ids", "n_documents")
     manifest.write.parquet(f"{path}/manifest")
@@ -80,14 +198,20 @@ def _read_files(batches: Batches, folder: str) -> Batches:
                 )
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, start, n_ids, n_documents)`` for each file of a corpus."""
-    return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` among all ids of the corpus, and its ``ids`` as from ``tokenize``."""
-    manifest = read_manifest(spark, path)
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
     files = manifest.repartitionByRange(max(1, manifest.count()), F.col("start"))
     read = partial(_read_files, folder=qualified(spark, path))
-    return map_batches(files, read, "doc_id long, start long, ids binary")
+    supply_library(spark)
+    return files.mapInArrow(read, "doc_id long, start long, ids binary")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the byte-level ids of all documents, and report each one's place, length and checksum as read back."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    folder = out or fresh_folder(spark)
+    write_token_files(docs, folder, Encoding(tokenizer_file("byte_bpe_50k.json")))
+
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", id_count().alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketsift.llm.frames import text_or_empty
-from marketsift.llm.tasks import Batches, cut_bytes, flat_bytes, map_batches, portions
+from marketsift.llm.tasks import Batches, cut_bytes, flat_bytes, portions, supply_library
 
 ID_TYPE = np.dtype("<u4")
 
@@ -173,7 +173,8 @@ def tokenize(docs: DataFrame, encoding: Encoding) -> DataFrame:
 
     A null or empty text gives the end id alone. Null and repeated ids are passed on, other columns are not.
     """
-    return map_batches(texts_of(docs), partial(encode_batches, encoding=encoding), "doc_id long, ids binary")
+    supply_library(docs.sparkSession)
+    return texts_of(docs).mapInArrow(partial(encode_batches, encoding=encoding), "doc_id long, ids binary")
 
 
 def id_count(ids: str = "ids") -> Column:

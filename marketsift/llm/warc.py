@@ -1,14 +1,91 @@
-"""Reading and writing web archives, with repeated payloads stored once."""
+"""Reading and writing web archives (WARC, ISO 28500; plain or gzipped), with repeated payloads stored once.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The ``warc`` format is a Python data source. It plans whole files into partitions of even size, takes over
+the conditions on a record's type and header fields, and decodes a payload only once its header has passed.
+"""
+
+import gzip
+import heapq
+import io
+import math
+import operator
+import re
+import struct
+import uuid
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import chain
+from typing import BinaryIO
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketsift.llm.frames import ordered_id, text_or_empty
 from marketsift.llm.tasks import supply_library
-from marketsift.llm.warc_source import SCHEMA, WarcDataSource, warc_date
 from marketsift.operators.merging import lookup
 from marketsift.sources.files import qualified
-from marketsift.workspace import stage_as_table
+from marketsift.workspace import fresh_folder, stage_as_table
+
+_BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*chunked", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+
+# A gzip header whose extra field "sl" holds the member's length and that of its content, as the standard
+# suggests, so that a reader can step over a record without inflating it.
+_MEMBER = struct.Struct("<4s6s6sII")
+_MEMBER_START, _NO_TIME, _SKIP_LENGTHS = b"\x1f\x8b\x08\x04", b"\0\0\0\0\0\xff", b"\x0c\0sl\x08\0"
+_MEMBER_END = struct.Struct("<II")
+_HEAD_STEP = 512
+
+# A record's named fields, by lower-case name, and a function that reads its block until the next is asked for.
+Record = tuple[dict[str, str], Callable[[], bytes]]
+
+# The columns that are named fields of a record.
+FIELDS = {
+    "record_type": "WARC-Type",
+    "record_id": "WARC-Record-ID",
+    "date": "WARC-Date",
+    "target_uri": "WARC-Target-URI",
+    "content_type": "Content-Type",
+    "payload_digest": "WARC-Payload-Digest",
+    "refers_to": "WARC-Refers-To",
+}
+_HEADER_COLUMNS = {"file": pa.string(), **dict.fromkeys(FIELDS, pa.string()), "content_length": pa.int64()}
+SCHEMA = pa.schema(
+    {
+        **_HEADER_COLUMNS,
+        "other_fields": pa.map_(pa.string(), pa.string()),
+        "http_headers": pa.string(),
+        "payload": pa.binary(),
+    }
+)
+
+PARTITION_BYTES = 128 << 20
+FILE_BYTES = 256 << 20
+
+_BATCH_BYTES = 8 << 20
+_ROW_BYTES = 2048
+_BUFFER_BYTES = 1 << 18
+_COMPARISONS = {
+    datasource.EqualTo: operator.eq,
+    datasource.GreaterThan: operator.gt,
+    datasource.GreaterThanOrEqual: operator.ge,
+    datasource.LessThan: operator.lt,
+    datasource.LessThanOrEqual: operator.le,
+    datasource.StringStartsWith: str.startswith,
+    datasource.StringEndsWith: str.endswith,
+    datasource.StringContains: operator.contains,
+}
+_PUSHED = (*_COMPARISONS, datasource.In, datasource.EqualNullSafe, datasource.IsNull, datasource.IsNotNull)
 
 MIN_REVISIT_BYTES = 1000
 
@@ -17,6 +94,295 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _ORIGINAL_BYTES = 128
 
+# What ``archived_pages`` returns, as DuckDB SQL over a view of the pages.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+originals AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END
+        AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM originals
+"""
+
+
+# --- The records of one file
+
+
+def encode_record(fields: Iterable[tuple[str, str]], block: bytes) -> bytes:
+    """One record. Control characters are percent-encoded, so that no value can forge a field."""
+    lines = [_CONTROL.sub(lambda found: quote(found[0]), f"{name}: {value}") for name, value in fields]
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
+
+
+def gzip_member(record: bytes) -> bytes:
+    """A record as a gzip member of its own, with skip lengths."""
+    deflated = zlib.compress(record, 4, -zlib.MAX_WBITS)
+    size = _MEMBER.size + len(deflated) + _MEMBER_END.size
+    start = _MEMBER.pack(_MEMBER_START, _NO_TIME, _SKIP_LENGTHS, size, len(record))
+    return start + deflated + _MEMBER_END.pack(zlib.crc32(record), len(record))
+
+
+def _parse_head(head: bytes) -> dict[str, str]:
+    version, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).strip("\r\n").split("\n")
+    fields = {}
+    for name, _, value in (line.partition(":") for line in lines):
+        name, value = name.lower(), value.strip(" \t\r")
+        fields[name] = f"{fields[name]}, {value}" if name in fields else value
+    if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
+        raise ValueError(f"not a WARC record: {head[:60]!r}")
+    return fields
+
+
+def _whole(block: bytes, fields: dict[str, str]) -> bytes:
+    if len(block) < int(fields["content-length"]):
+        raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
+    return block
+
+
+def _member_record(file: BinaryIO, end: int) -> Record:
+    """Inflate no more of the member that starts here than its fields."""
+    inflater, content = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
+    while _BLANK_LINE not in content and (more := file.read(min(_HEAD_STEP, end - file.tell()))):
+        content += inflater.decompress(more)
+    head, _, begun = content.partition(_BLANK_LINE)
+    fields = _parse_head(head)
+
+    def block() -> bytes:
+        rest = inflater.decompress(file.read(end - file.tell()))
+        return _whole((begun + rest)[: int(fields["content-length"])], fields)
+
+    return fields, block
+
+
+def _stream_records(stream: BinaryIO) -> Iterator[Record]:
+    lines = []
+    for line in iter(stream.readline, b""):
+        if line.strip(b"\r\n"):
+            lines.append(line)
+        elif lines:
+            fields, lines = _parse_head(b"".join(lines)), []
+            end = stream.tell() + int(fields["content-length"])
+            yield fields, lambda: _whole(stream.read(end - stream.tell()), fields)
+            stream.seek(end)
+    if lines:
+        raise ValueError(f"the last record is cut off: {lines[0][:60]!r}")
+
+
+def scan_records(file: io.BufferedReader) -> Iterator[Record]:
+    """Each record's fields. Its block is only decoded if asked for.
+
+    Plain files and gzip members with skip lengths are stepped over. Other gzip data has to be inflated
+    to find the next record, but an unwanted block is then neither kept nor parsed.
+    """
+    at = 0
+    while start := file.read(_MEMBER.size):
+        file.seek(at)
+        magic, _, extra, size, _ = _MEMBER.unpack(start.ljust(_MEMBER.size))
+        if (magic, extra) != (_MEMBER_START, _SKIP_LENGTHS) or size <= _MEMBER.size:
+            yield from _stream_records(gzip.GzipFile(fileobj=file, mode="rb") if magic[:2] == b"\x1f\x8b" else file)
+            return
+        at += size
+        yield _member_record(file, at)
+        file.seek(at)
+
+
+def split_http(block: bytes) -> tuple[str, bytes]:
+    """The header lines of an HTTP message, and its payload without any chunked framing."""
+    head, *rest = _HTTP_HEAD_END.split(block, maxsplit=1)
+    body = b"".join(rest)
+    return head.decode("latin-1"), _dechunked(body) if _CHUNKED.search(head) else body
+
+
+def _dechunked(body: bytes) -> bytes:
+    """Some crawlers join the chunks and keep the header, so a body that does not parse is left as it is."""
+    chunks, at = [], 0
+    while found := _CHUNK_SIZE.match(body, at):
+        if not (size := int(found[1], 16)):
+            return b"".join(chunks)
+        at = min(found.end() + size, len(body))
+        chunks.append(body[found.end() : at])
+    return body
+
+
+# --- The data source
+
+
+def warc_date() -> str:
+    """The present time as a record's date."""
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def _is_on_header(condition: datasource.Filter) -> bool:
+    if isinstance(condition, datasource.Not):
+        return _is_on_header(condition.child)
+    return isinstance(condition, _PUSHED) and condition.attribute[0] in _HEADER_COLUMNS
+
+
+def _holds(condition: datasource.Filter, row: dict) -> bool | None:
+    """As in SQL, a comparison with null is neither true nor false."""
+    if isinstance(condition, datasource.Not):
+        holds = _holds(condition.child, row)
+        return None if holds is None else not holds
+    value = row[condition.attribute[0]]
+    if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
+        return (value is None) == isinstance(condition, datasource.IsNull)
+    if isinstance(condition, datasource.EqualNullSafe):
+        return value == condition.value
+    if value is None or condition.value is None:
+        return None
+    if isinstance(condition, datasource.In):
+        return value in condition.value or (None if None in condition.value else False)
+    return _COMPARISONS[type(condition)](value, condition.value)
+
+
+@dataclass
+class _Files(datasource.InputPartition, datasource.WriterCommitMessage):
+    paths: list[str]
+
+
+class WarcReader(datasource.DataSourceReader):
+    """Plans partitions of whole files, and tests pushed conditions on a record's fields before touching its block."""
+
+    def __init__(self, options: dict[str, str]):
+        self._uri = options["path"]
+        self._payloads = options.get("payloads", "true").lower() == "true"
+        self._partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
+        self._min_partitions = int(options.get("min_partitions", 1))
+        self._conditions = []
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        self._conditions = [condition for condition in filters if _is_on_header(condition)]
+        return [condition for condition in filters if not _is_on_header(condition)]
+
+    def partitions(self) -> list[_Files]:
+        """Each file, largest first, goes to the partition that has least so far."""
+        file_system, root = FileSystem.from_uri(self._uri)
+        files = [file_system.get_file_info(root)]
+        if not files[0].is_file:
+            files = [
+                file
+                for file in file_system.get_file_info(FileSelector(root, recursive=True))
+                if file.is_file and file.path.endswith((".warc", ".warc.gz"))
+                if not any(part.startswith(("_", ".")) for part in file.path.removeprefix(root).split("/"))
+            ]
+        wanted = max(self._min_partitions, math.ceil(sum(file.size for file in files) / self._partition_bytes))
+        partitions = [_Files([]) for _ in range(max(1, min(wanted, len(files))))]
+        loads = [(0, number) for number in range(len(partitions))]
+        for file in sorted(files, key=lambda file: (-file.size, file.path)):
+            load, number = loads[0]
+            partitions[number].paths.append(file.path)
+            heapq.heapreplace(loads, (load + file.size, number))
+        return partitions
+
+    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in chain.from_iterable(map(self._rows, partition.paths)):
+            rows.append(row)
+            size += _ROW_BYTES + len(row.get("payload", b""))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+
+    def _rows(self, path: str) -> Iterator[dict]:
+        file_system, _ = FileSystem.from_uri(self._uri)
+        with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
+            try:
+                yield from filter(None, (self._row(path, *record) for record in scan_records(file)))
+            except (ValueError, EOFError, zlib.error) as error:
+                raise ValueError(f"{path} is damaged near byte {file.tell()}: {error}") from error
+
+    def _row(self, path: str, fields: dict[str, str], block: Callable[[], bytes]) -> dict | None:
+        others = dict(fields)
+        row = {column: others.pop(name.lower(), None) for column, name in FIELDS.items()}
+        row.update(file=path, content_length=int(others.pop("content-length")))
+        if not all(_holds(condition, row) for condition in self._conditions):
+            return None
+        row["other_fields"] = list(others.items())
+        if self._payloads and (row["content_type"] or "").lower().startswith("application/http"):
+            row["http_headers"], row["payload"] = split_http(block())
+        elif self._payloads:
+            row["payload"] = block()
+        return row
+
+
+class WarcWriter(datasource.DataSourceArrowWriter):
+    """Tasks write hidden files under names of their own. Only those of successful tasks are revealed, at the end."""
+
+    def __init__(self, options: dict[str, str]):
+        self._uri = options["path"]
+        self._gzip = options.get("compression", "gzip").lower() == "gzip"
+        self._file_bytes = int(options.get("file_bytes", FILE_BYTES))
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Files:
+        file_system, root = FileSystem.from_uri(self._uri)
+        slices = (batch[first : first + 256] for batch in iterator for first in range(0, len(batch), 256))
+        records, names = (self._encode(row) for rows in slices for row in rows.to_pylist()), []
+        for first in records:
+            names.append(f"part-{uuid.uuid4().hex}.warc" + ".gz" * self._gzip)
+            file_system.create_dir(root)
+            with file_system.open_output_stream(f"{root}/_{names[-1]}", None, _BUFFER_BYTES) as file:
+                size = file.write(self._encode(self._about(names[-1]))) + file.write(first)
+                while size < self._file_bytes and (record := next(records, None)):
+                    size += file.write(record)
+        return _Files(names)
+
+    def commit(self, messages: list[_Files]) -> None:
+        file_system, root = FileSystem.from_uri(self._uri)
+        file_system.create_dir(root)
+        for name in chain.from_iterable(message.paths for message in messages):
+            file_system.move(f"{root}/_{name}", f"{root}/{name}")
+
+    @staticmethod
+    def _about(name: str) -> dict:
+        return {
+            "record_type": "warcinfo",
+            "record_id": f"<{uuid.uuid4().urn}>",
+            "date": warc_date(),
+            "content_type": "application/warc-fields",
+            "other_fields": [("WARC-Filename", name)],
+            "payload": b"software: marketsift\r\nformat: WARC File Format 1.1\r\n",
+        }
+
+    def _encode(self, row: dict) -> bytes:
+        fields = [(name, row.get(column)) for column, name in FIELDS.items()] + (row.get("other_fields") or [])
+        block = row.get("payload") or b""
+        if row.get("http_headers") is not None:
+            block = f"{row['http_headers']}\r\n\r\n".encode("latin-1") + block
+        record = encode_record([(name, value) for name, value in fields if value is not None], block)
+        return gzip_member(record) if self._gzip else record
+
+
+class WarcDataSource(datasource.DataSource):
+    """One row per record. ``other_fields`` holds the fields without a column, and is read with lower-case names.
+
+    Reading takes the options ``payloads``, ``partition_bytes`` and ``min_partitions``. Writing appends, and takes
+    ``compression`` (gzip or none) and ``file_bytes``.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc"
+
+    def schema(self) -> StructType:
+        return from_arrow_schema(SCHEMA)
+
+    def reader(self, schema: StructType) -> WarcReader:
+        return WarcReader(self.options)
+
+    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are only ever appended to")
+        return WarcWriter(self.options)
+
+
+# --- Pages into archives and back
+
 
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` known to a session, and let Spark push conditions into Python sources."""
@@ -119,3 +485,13 @@ def read_archived_pages(spark: SparkSession, path: str, **readings: Column) -> D
     resolved = lookup(revisits.select(*page, F.col("refers_to").alias("record_id")), originals, "record_id")
     records = responses.unionByName(resolved, allowMissingColumns=True)
     return records.select("page_id", "url", "record_type", "refers_to", "read.*")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Archive every page, repeated payloads once, and report each record as it is read back."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    folder = out or fresh_folder(spark)
+    write_warc(page_records(pages), folder)
+
+    readings = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    return read_archived_pages(spark, folder, **readings).select("page_id", *readings, "record_type", "refers_to")

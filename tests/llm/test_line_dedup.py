@@ -5,8 +5,7 @@ from collections import Counter
 
 import pytest
 
-from marketsift.llm.line_dedup import delete_repeated_lines, winnow
-from marketsift.llm.queries import texts_without_repeated_lines
+from marketsift.llm.line_dedup import delete_repeated_lines, texts_without_repeated_lines, winnow
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, with_clashes, without_repeated_lines
 from tests.support.tables import table_rows
 

@@ -6,9 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marketsift.llm.mixing import mix_sources, repetition_rates
-from marketsift.llm.queries import source_mix
-from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, with_clashes, words_of
+from marketsift.llm.mixing import mix_sources, repetition_rates, source_mix
+from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, with_clashes, words_of
 
 
 def shared_out(sizes, weights, budget=1.0):
@@ -72,3 +71,10 @@ def test_the_mix_of_a_table(spark, sample_dir, tmp_path):
         taken[row.source] += row.taken
         variances[row.source] += row.size**2 / 4
     assert all(abs(taken[source] - targets[source]) <= 4 * math.sqrt(variances[source]) for source in sizes)
+
+
+def test_the_report_keeps_repeated_rows_apart(spark, tmp_path):
+    rows = [(1, prose(1, 10), "en", "small")] * 2 + [(2, prose(2, 500), "en", "large")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = source_mix(spark, str(tmp_path)).collect()
+    assert [(row.size, row.source_size, row.taken) for row in report if row.doc_id == 1] == [(10, 20, 30)] * 2

@@ -5,8 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from marketsift.llm.neighbours import build_index, nearest_neighbours
-from marketsift.llm.queries import embedding_neighbours
+from marketsift.llm.neighbours import build_index, embedding_neighbours, nearest_neighbours
 from tests.llm.corpus import with_clashes
 from tests.support.tables import table_rows
 

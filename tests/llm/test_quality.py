@@ -5,8 +5,14 @@ import re
 
 import pytest
 
-from marketsift.llm.quality import QualityRules, adaptive_thresholds, judge_quality, keep_good_documents, measure
-from marketsift.llm.queries import quality_verdicts
+from marketsift.llm.quality import (
+    QualityRules,
+    adaptive_thresholds,
+    judge_quality,
+    keep_good_documents,
+    measure,
+    quality_verdicts,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, quality_counts, with_clashes
 from tests.support.tables import table_rows
 

@@ -5,8 +5,13 @@ from itertools import combinations
 
 import pytest
 
-from marketsift.llm.queries import near_duplicates
-from marketsift.llm.simhash import drop_near_duplicates, fingerprint, leading_positions, near_duplicate_groups
+from marketsift.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    leading_positions,
+    near_duplicate_groups,
+    near_duplicates,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, simhash, simhash_groups, with_clashes
 from tests.support.tables import table_rows
 

@@ -9,9 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketsift.llm import bwt
-from marketsift.llm.queries import repeated_substrings
-from marketsift.llm.substring_dedup import remove_repeated_substrings
+from marketsift.llm.substring_dedup import (
+    merge_transforms,
+    remove_repeated_substrings,
+    repeated_substrings,
+    shard_transform,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_repeated_bytes
 from tests.support.tables import table_rows
 
@@ -26,7 +29,7 @@ def cut(rows):
 @settings(deadline=None)
 def test_a_transform_holds_the_symbol_before_each_sorted_suffix(shard):
     starts = sorted(range(len(shard) + 1), key=lambda start: shard[start:])
-    transform = bwt.transform(shard)
+    transform = shard_transform(shard)
     assert transform.starts.tolist() == starts
     assert transform.before.tolist() == [shard[start - 1] + 1 if start else 0 for start in starts]
 
@@ -34,9 +37,9 @@ def test_a_transform_holds_the_symbol_before_each_sorted_suffix(shard):
 @given(st.lists(shards, min_size=1, max_size=5), st.integers(1, 13))
 @settings(deadline=None)
 def test_a_merge_orders_all_suffixes_and_finds_their_common_prefixes(texts, depth):
-    transforms = [bwt.transform(text) for text in texts]
+    transforms = [shard_transform(text) for text in texts]
     prefixes = [text[start : start + depth] for text, each in zip(texts, transforms) for start in each.starts]
-    merged = bwt.merge([each.before for each in transforms], depth)
+    merged = merge_transforms([each.before for each in transforms], depth)
     ordered = [prefixes[row] for row in merged.rows]
     assert ordered == sorted(prefixes)
     for common, pair in zip(merged.common[1:], zip(ordered, ordered[1:])):

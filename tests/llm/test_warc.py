@@ -8,10 +8,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from marketsift.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
-from marketsift.llm.warc import page_records, read_archived_pages, read_warc, write_warc
-from marketsift.llm.warc_records import encode_record, gzip_member
-from marketsift.llm.warc_source import WarcReader
+from marketsift.llm.warc import (
+    ARCHIVED_PAGES_SQL,
+    WarcReader,
+    archived_pages,
+    encode_record,
+    gzip_member,
+    page_records,
+    read_archived_pages,
+    read_warc,
+    write_warc,
+)
 from tests.llm.corpus import prose, with_clashes
 from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 
