@@ -1,4 +1,7 @@
-"""Stripping, defaults, keyword tests and labelling by ordered rules."""
+"""Reading text: stripping, defaults, keyword tests and labels, advert links, and wall-clock times.
+
+Nothing here depends on the session's time zone.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -19,6 +22,18 @@ WHITE_SPACE = (
 # Labels, in order of priority where that matters, each with the substrings that signal it.
 Lexicon = Mapping[str, Sequence[str]]
 
+# The well-formed UTF-8 sequences of two to four bytes (RFC 3629), with one character standing for each byte.
+_MULTIBYTE = (
+    r"[\xC2-\xDF][\x80-\xBF]"
+    r"|(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+    r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
+)
+
+MICROS_PER_SECOND = 1_000_000
+
+
+# --- Text
+
 
 def strip(text: ColumnOrName) -> Column:
     """Remove white space from both ends, line breaks and no-break spaces included."""
@@ -91,3 +106,46 @@ def first_label(text: ColumnOrName, lexicon: Lexicon, default: str | None = None
     for label, keywords in others:
         choice = choice.when(contains_any(text, keywords), label)
     return choice.otherwise(default)
+
+
+# --- Advert links
+
+
+def canonical_link(link: ColumnOrName) -> Column:
+    """A link cut before its first ``#`` or ``?``, which identifies the advert however it was reached."""
+    return F.substring_index(F.substring_index(link, "#", 1), "?", 1)
+
+
+def decode_base64(encoded: ColumnOrName) -> Column:
+    """The text that base64 encodes, without bytes that are not UTF-8; null if invalid or mispadded."""
+    encoded = as_column(encoded)
+    well_formed = encoded.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z") & (F.length(encoded) % 4 == 0)
+    octets = F.decode(F.try_to_binary(F.when(well_formed, encoded), F.lit("base64")), "ISO-8859-1")
+    valid_octets = F.regexp_replace(octets, rf"({_MULTIBYTE})|[\x80-\xFF]", "$1")
+    return F.encode(valid_octets, "ISO-8859-1").cast("string")
+
+
+# --- Wall-clock times
+
+
+def parse_capture_time(text: ColumnOrName) -> Column:
+    """A real date and time written exactly like ``2026-03-02 17:05:09``; otherwise null."""
+    text = as_column(text)
+    well_formed = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+    return F.when(well_formed, text).try_cast("timestamp_ntz")
+
+
+def day_of(time: ColumnOrName) -> Column:
+    """The date of a time."""
+    return as_column(time).cast("date")
+
+
+def week_of(time: ColumnOrName) -> Column:
+    """The date of the Monday that starts a time's week."""
+    return F.trunc(day_of(time), "week")
+
+
+def clock_micros(time: ColumnOrName) -> Column:
+    """Microseconds that the clock has advanced since 1970, for arithmetic on times."""
+    elapsed = as_column(time) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(20,6)") * MICROS_PER_SECOND).cast("bigint")

@@ -1,11 +1,13 @@
-"""Four MLlib classifiers behind one interface, trained on the same scaled rows and the same split."""
+"""Four MLlib classifiers, trained on the same scaled rows and the same split, and the rules of their trees."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LinearSVC,
     LinearSVCModel,
@@ -17,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.models.features import Moments, is_complete, measure, scaled_names, weighted_sum, with_vector
-from marketsift.operators.sampling import SEED
+from marketsift.operators.cleaning import SEED
+from marketsift.sources.tables import small_table
 from marketsift.workspace import side_by_side, stage
 
 MAX_CLASSES = 100
@@ -25,6 +28,20 @@ MAX_DEPTH = 5
 FOREST_TREES = 20
 MAX_ITERATIONS = 10
 
+# By node id, the column and threshold of each split. The root is 1, and node n leads to 2n and 2n + 1.
+Splits = Mapping[int, tuple[str, float]]
+
+# Candidate thresholds per feature. An explanation is read for its thresholds, so they should be fine.
+_EXPLANATION_BINS = 256
+
+# Below this, a gain in purity is rounding noise.
+_LEAST_GAIN = 1e-12
+
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+
+
+# --- Training and scoring
+
 
 def classes_of(rows: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> list[int]:
     """The labels that occur, in order. They need not start at 0 or be consecutive."""
@@ -160,3 +177,64 @@ def accuracy_report(predictions: DataFrame, label: str, models: Sequence[str] =
         "correct",
         F.try_divide("correct", "test_rows").alias("accuracy"),
     )
+
+
+# --- Decision trees as tables that people can read
+
+
+def splits_of(tree: DecisionTreeClassificationModel, columns: Sequence[str]) -> Splits:
+    """The splits of a tree that was fitted on a vector of these columns."""
+    splits, pending = {}, [1]
+    for position, threshold in _NODE.findall(tree.toDebugString):
+        node = pending.pop()
+        if position:
+            splits[node] = (columns[int(position)], float(threshold))
+            pending += [2 * node + 1, 2 * node]
+    return splits
+
+
+def rules_text(tree: DecisionTreeClassificationModel, columns: Sequence[str], classes: Sequence[int]) -> str:
+    """A tree's nested rules, with column names and labels in place of their positions."""
+    named = re.sub(r"feature (\d+)", lambda found: columns[int(found[1])], tree.toDebugString)
+    return re.sub(r"(?<=Predict: )(\d+)\.0", lambda found: str(classes[int(found[1])]), named)
+
+
+def _leaf_id(splits: Splits, node: int = 1) -> Column:
+    if node not in splits:
+        return F.lit(node)
+    column, threshold = splits[node]
+    return F.when(F.col(column) <= threshold, _leaf_id(splits, 2 * node)).otherwise(_leaf_id(splits, 2 * node + 1))
+
+
+def node_table(rows: DataFrame, splits: Splits, label: str) -> DataFrame:
+    """Per node: its split, the ``examples`` that reach it, their commonest label and how many agree."""
+    levels = (2 * max(splits, default=0) + 1).bit_length()
+    ancestors = F.array_remove(F.array(*(F.shiftright("leaf", level) for level in range(levels))), 0)
+    nodes = (
+        rows.select(_leaf_id(splits).alias("leaf"), F.col(label).alias("label"))
+        .select(F.explode(ancestors).alias("node_id"), "label")
+        .groupBy("node_id", "label")
+        .count()
+        .groupBy("node_id")
+        .agg(
+            F.sum("count").alias("examples"),
+            F.min_by("label", F.struct(-F.col("count"), "label")).alias(label),
+            F.max("count").alias("agreeing"),
+        )
+    )
+    rules = [(node, *split) for node, split in splits.items()]
+    rule_table = small_table(rows.sparkSession, rules, "node_id int, feature string, threshold double")
+    return rule_table.join(nodes, "node_id", "right").orderBy("node_id")
+
+
+def explain_labels(
+    rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 3, max_classes: int = MAX_CLASSES
+) -> DataFrame:
+    """The ``node_table`` of a shallow tree fitted on all complete rows, in the features' own units."""
+    complete = rows.where(is_complete(features))
+    classes, splits = classes_of(complete, label, max_classes), {}
+    if len(classes) > 1:
+        examples = with_target(with_vector(complete, features), class_position(label, classes), len(classes))
+        tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=_EXPLANATION_BINS, minInfoGain=_LEAST_GAIN, seed=SEED)
+        splits = splits_of(tree.fit(examples), features)
+    return node_table(complete, splits, label)

@@ -1,16 +1,26 @@
-"""Numeric features and their moments, from which scaling, components and least squares all follow."""
+"""Numeric features, and the models that follow from their moments: scaling, components and least squares.
 
-from collections.abc import Sequence
+One pass over the rows gathers the means and covariances. Each model is then solved exactly from those.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import is_finite
+from marketsift.sources.tables import small_table
+
+# Predictors that are correlated more closely than this are treated as one.
+_COLLINEAR = 1e-12
+
+
+# --- Features and their moments
 
 
 def is_complete(features: Sequence[str]) -> Column:
@@ -93,3 +103,89 @@ def measure(rows: DataFrame, features: Sequence[str]) -> Moments:
         has_spread = np.isfinite(np.diag(covariance)) & group.varies
         covariance = np.where(np.outer(has_spread, has_spread), covariance, 0.0)
     return Moments(tuple(features), count, left_out, means, covariance)
+
+
+# --- Principal components of the scaled features
+
+
+def principal_axes(moments: Moments, count: int = 2) -> dict[str, np.ndarray]:
+    """The unit vectors of greatest variance as ``pc1``, ``pc2``, ..., each with its largest weight positive."""
+    _, vectors = np.linalg.eigh(moments.scaled_covariance)
+    leading = vectors.T[::-1][:count]
+    return {f"pc{rank}": axis * np.sign(axis[np.abs(axis).argmax()]) for rank, axis in enumerate(leading, 1)}
+
+
+def has_components(moments: Moments) -> bool:
+    """Fewer than two rows have no variance, and so no components."""
+    return moments.count >= 2
+
+
+def with_scores(scaled_rows: DataFrame, moments: Moments, count: int = 2) -> DataFrame:
+    """Add each row's uncentred score on every component. Unless it ``has_components``, they are all 0."""
+    columns, axes = scaled_names(moments.features), principal_axes(moments, count)
+    return scaled_rows.withColumns({name: weighted_sum(columns, axis) for name, axis in axes.items()})
+
+
+def component_loadings(spark: SparkSession, moments: Moments, count: int = 2) -> DataFrame:
+    """One row per ``feature`` with its weight in every component."""
+    axes = principal_axes(moments, count)
+    rows = zip(moments.features, *axes.values()) if has_components(moments) else []
+    return small_table(spark, rows, ", ".join(["feature string", *(f"{name}_weight double" for name in axes)]))
+
+
+# --- Unregularised least squares
+
+
+def _spread(function: Callable[[str], Column], column: str) -> Column:
+    """An aggregate of spread that is exactly 0 for a constant column, whatever rounding leaves."""
+    return function(column) * (F.min(column) < F.max(column)).cast("int")
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Weights in the predictors' own units. Without training rows, the ``intercept`` is None."""
+
+    target: str
+    predictors: Sequence[str]
+    weights: Sequence[float]
+    intercept: float | None
+
+    @classmethod
+    def fit(cls, training: Moments, target: str, predictors: Sequence[str]) -> "LinearModel":
+        """Solve the normal equations. A constant predictor gets weight 0."""
+        y, xs = training.features.index(target), [training.features.index(name) for name in predictors]
+        correlations, scales = training.scaled_covariance, training.scales
+        standard, *_ = np.linalg.lstsq(correlations[np.ix_(xs, xs)], correlations[xs, y], rcond=_COLLINEAR)
+        weights = np.divide(standard * scales[y], scales[xs], out=np.zeros(len(xs)), where=scales[xs] > 0)
+        intercept = float(training.means[y] - weights @ training.means[xs]) if training.count else None
+        return cls(target, predictors, weights.tolist(), intercept)
+
+    def prediction(self) -> Column:
+        """The predicted target; null if the model had nothing to train on."""
+        if self.intercept is None:
+            return F.lit(None).cast("double")
+        return weighted_sum(self.predictors, self.weights, self.intercept)
+
+    def report(self, split_rows: DataFrame) -> DataFrame:
+        """One row: counts, the predictors' scales, the coefficients in scaled units, and the test errors."""
+        tested = split_rows.withColumns(
+            {"_actual": F.when(F.col("is_test"), F.col(self.target)), "_predicted": self.prediction()}
+        )
+        figures = tested.select(
+            F.count("*").alias("examples"),
+            F.count("_actual").alias("test_rows"),
+            F.avg(F.pow(F.col("_actual") - F.col("_predicted"), 2)).alias("mean_square"),
+            _spread(F.var_pop, "_actual").alias("variance"),
+            *(_spread(F.stddev_samp, name).alias(f"{name}_scale") for name in self.predictors),
+        )
+        weights = [None] * len(self.weights) if self.intercept is None else self.weights
+        return figures.select(
+            "examples",
+            (F.col("examples") - F.col("test_rows")).alias("train_rows"),
+            "test_rows",
+            *(f"{name}_scale" for name in self.predictors),
+            F.lit(self.intercept).cast("double").alias("intercept"),
+            *((F.zeroifnull(f"{name}_scale") * w).alias(f"{name}_weight") for name, w in zip(self.predictors, weights)),
+            (1 - F.try_divide("mean_square", "variance")).alias("r2"),
+            F.sqrt("mean_square").alias("rmse"),
+        )

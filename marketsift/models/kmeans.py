@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.models.features import Moments, is_complete, scaled_names, with_scaled, with_vector
-from marketsift.operators.sampling import SEED
+from marketsift.operators.cleaning import SEED
 from marketsift.sources.store import Store
 from marketsift.sources.tables import small_table
 from marketsift.workspace import Staged, side_by_side, stage, task_count

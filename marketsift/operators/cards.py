@@ -123,11 +123,6 @@ def page_fields(pages: DataFrame, keep: Sequence[str], **fields: Field) -> DataF
     return parsed.select(*keep, F.inline_outer("cards"))
 
 
-def of_site(pages: DataFrame, site: str) -> DataFrame:
-    """One site's pages. Filter before extracting, since Spark cannot push a filter through Python."""
-    return pages.where(F.col("site") == site)
-
-
 def first_cards(pages: DataFrame, is_valid: Callable[[Column], Column], count: int, among: int) -> DataFrame:
     """The first ``count`` valid ones ``among`` each page's first ``cards``, numbered as ``pick_no``."""
     top = F.transform(

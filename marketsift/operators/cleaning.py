@@ -1,4 +1,7 @@
-"""Row filters that jobs share."""
+"""Choosing rows: the filters that jobs share, random samples and the test split.
+
+Random choices are drawn from a row's id, so that retries, row order and file layout change nothing.
+"""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -9,6 +12,10 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.text import is_filled
 
+SEED = 42
+
+_TICKETS = 1 << 30
+
 
 def derive_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is costly to compute and will be filtered on.
@@ -39,3 +46,18 @@ def outliers(rows: DataFrame, column: str, low: float, high: float) -> DataFrame
     value = F.col(column)
     outside = computed_once(rows, column).where(~value.between(low, high) & ~value.isNaN())
     return outside.withColumn("side", F.when(value < low, "low").otherwise("high"))
+
+
+def _is_drawn(key: str, share: float, seed: int, purpose: str) -> Column:
+    """True for a share of the keys. Draws for different purposes are independent."""
+    return F.pmod(F.xxhash64(F.lit(f"{purpose}:{seed}"), key), _TICKETS) < round(share * _TICKETS)
+
+
+def sample_rows(rows: DataFrame, key: str, fraction: float, seed: int = SEED) -> DataFrame:
+    """Keep each row with the given probability, without replacement."""
+    return rows.where(_is_drawn(key, fraction, seed, "sample"))
+
+
+def mark_test_rows(rows: DataFrame, key: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
+    """Add ``is_test``, true for the rows that are held out of training."""
+    return rows.withColumn("is_test", _is_drawn(key, test_share, seed, "test"))

@@ -1,4 +1,12 @@
-"""Data-quality profiles and distributions. Each covers all the columns it is given in the same pass."""
+"""Summaries of a table: data-quality profiles, distributions, percentiles and price reports.
+
+A profile covers all the columns it is given in the same pass. A price report is a partial aggregate, so only
+one row per task and group is shuffled.
+
+Spark's exact ``percentile`` gathers a group's distinct values in one task's memory. Here equal values
+are counted first and then ranked by a distributed running total, so a group may be of any size.
+Null, NaN and infinite values are left out.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,12 +14,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.functions.numbers import finite
+from marketsift.functions.numbers import finite, money_label
+from marketsift.operators.cleaning import derive_once
+from marketsift.operators.merging import lookup
+from marketsift.operators.ordering import running_total
+from marketsift.workspace import SMALL_TASK_ROWS, stage
 
 # Beyond this many bandwidths a Gaussian kernel is exactly zero in double arithmetic.
 KERNEL_REACH = 39
 SMALLEST_DENSITY = 1e-12
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# Tukey's fences lie this many interquartile ranges outside the box.
+FENCE_RANGES = 1.5
+FENCE_TOLERANCE = 1e-9
+
+
+# --- Profiles and distributions
+
 
 def _row_per_column(rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """Aggregate the table once and lay the result out as a row per column, even for an empty table."""
@@ -132,3 +153,78 @@ def density_curves(rows: DataFrame, columns: Sequence[str], points: int = 200) -
     return _on_full_grid(sums, "point_no", F.lit(last)).select(
         "column_name", "point_no", x.alias("x"), density.alias("density")
     )
+
+
+# --- Percentiles and box statistics per group
+
+
+def _values(rows: DataFrame, by: str, column: str) -> DataFrame:
+    return derive_once(rows, "value", finite(column)).select(by, "value").where(F.col("value").isNotNull())
+
+
+def _ranked_values(rows: DataFrame, by: str, column: str, task_rows: int) -> DataFrame:
+    counted = _values(rows, by, column).groupBy(by, "value").agg(F.count("*").alias("copies"))
+    return running_total(stage(counted), [by], ["value"], "copies", task_rows)
+
+
+def _interpolate(ranked: DataFrame, by: str, fractions: Mapping[str, float]) -> DataFrame:
+    columns = [F.sum("copies").alias("count")]
+    for name, fraction in fractions.items():
+        position = float(fraction) * (F.col("group_total") - 1)
+        below = F.min(F.when(F.col("running_total") > F.floor(position), F.col("value")))
+        above = F.min(F.when(F.col("running_total") > F.ceil(position), F.col("value")))
+        columns.append((below + (above - below) * F.max(position % 1)).alias(name))
+    return ranked.groupBy(by).agg(*columns)
+
+
+def exact_percentiles(
+    rows: DataFrame, by: str, column: str, fractions: Mapping[str, float], task_rows: int = SMALL_TASK_ROWS
+) -> DataFrame:
+    """Per group, the ``count`` of values and each named fraction p, interpolated at position p(n - 1)."""
+    return _interpolate(_ranked_values(rows, by, column, task_rows), by, fractions)
+
+
+def box_statistics(rows: DataFrame, by: str, column: str, task_rows: int = SMALL_TASK_ROWS) -> DataFrame:
+    """Per group, the count, exact quartiles, whiskers and number of outliers of a box plot."""
+    ranked = _ranked_values(rows, by, column, task_rows)
+    # A struct equals itself even when the key in it is null.
+    box = F.struct(by).alias("_box")
+    values = ranked.select(box, "value", "copies")
+    boxes = _interpolate(ranked, by, QUARTILES).select(box, "*")
+    reach = FENCE_RANGES * (F.col("q3") - F.col("q1")) + FENCE_TOLERANCE
+    return (
+        lookup(values, boxes, "_box", "inner")
+        .withColumn("inside", F.col("value").between(F.col("q1") - reach, F.col("q3") + reach))
+        .groupBy(by, "count", *QUARTILES)
+        .agg(
+            F.min(F.when(F.col("inside"), F.col("value"))).alias("low_whisker"),
+            F.max(F.when(F.col("inside"), F.col("value"))).alias("high_whisker"),
+            F.sum(F.when(F.col("inside"), 0).otherwise(F.col("copies"))).alias("outliers"),
+        )
+    )
+
+
+def approximate_percentiles(
+    rows: DataFrame, by: str, column: str, percents: Sequence[int], rank_error: float = 5e-4
+) -> DataFrame:
+    """Per group and ``pct``, the ``count`` of values and a ``value`` of nearly that rank, in one pass."""
+    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))
+    estimates = F.map_from_arrays(F.lit(list(percents)), sketch).alias("estimates")
+    sketched = _values(rows, by, column).groupBy(by).agg(F.count("*").alias("count"), estimates)
+    return sketched.select(by, "count", F.explode("estimates").alias("pct", "value"))
+
+
+# --- Price reports
+
+
+def price_by(listings: DataFrame, *keys: str) -> DataFrame:
+    """Per group, in key order: the number of ``listings``, their ``avg_price`` and its ``price_label``."""
+    report = listings.groupBy(*keys).agg(F.count("*").alias("listings"), F.avg("price").alias("avg_price"))
+    return report.withColumn("price_label", money_label("avg_price")).orderBy(*keys)
+
+
+def price_by_each(
+    listings: DataFrame, columns: Sequence[str], name: str, value: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """``price_by`` for each of several columns in one pass, keyed by the column's name and its value."""
+    return price_by(listings.unpivot([*within, "price"], list(columns), name, value), *within, name, value)

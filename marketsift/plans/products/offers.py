@@ -1,24 +1,43 @@
-"""From raw offers to typed products, and to prices and weights that compare across markets."""
+"""Pet-food offers, from the shops' stored pages to the clean product table.
+
+A bad card or page is skipped and never stops a run.
+"""
 
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.functions.numbers import decimal_comma, only_digits, plain_decimal, plain_integer
-from marketsift.functions.packs import listed_unit_price, pack_weight, pack_weight_by_unit
-from marketsift.functions.prices import UNITS_PER_EURO, Rates, comma_price, in_euros
+from marketsift.functions.numbers import (
+    UNITS_PER_EURO,
+    Rates,
+    comma_price,
+    decimal_comma,
+    in_euros,
+    listed_unit_price,
+    only_digits,
+    pack_weight,
+    pack_weight_by_unit,
+    plain_decimal,
+    plain_integer,
+)
 from marketsift.functions.text import first_label, joined
 from marketsift.operators.cleaning import drop_placeholders
-from marketsift.operators.merging import latest_per_key
-from marketsift.plans.products.extraction import COLLECTED_OFFERS
+from marketsift.operators.merging import latest_per_key, lookup
+from marketsift.sites import shops
 from marketsift.sites.shops import NO_ID, NO_NAME, NO_PRICE
+from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source, read_table
+from marketsift.sources.tables import Source, spread_pages
 from marketsift.workspace import Tally
 
 log = logging.getLogger(__name__)
 
+COLLECTED_OFFERS = "collected_offers"
+
+# The one shop whose offers record who collected them.
+TEAM_SHOP = "shop_d"
+
 CLEAN_PRODUCTS = "clean_products"
 
 # Veterinary diet types in order of priority, each with the lower-case words that name it.
@@ -33,6 +52,79 @@ SPECIALTIES = {
 NO_SPECIALTY = "General Care"
 
 
+# --- Raw offers out of each shop's stored pages
+
+
+def _offers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    return shops.offers(shops.parse_pages(spread_pages(result_pages), names))
+
+
+def _offers_with_team(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Offers with the team of their crawl. The join is per page, before the cards are spread into rows."""
+    crawls = spark.read.schema(SCHEMAS["crawls"]).parquet(f"{data_dir}/crawls.parquet")
+    teams = crawls.select("crawl_id", "team")
+    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    pages = lookup(shops.parse_pages(spread_pages(result_pages), names), teams, "crawl_id")
+    return shops.offers(pages.withColumn("team", F.when(F.col("site") == TEAM_SHOP, F.col("team"))), "team")
+
+
+def _screened_offers(spark: SparkSession, data_dir: str, name: str, out: Destination) -> DataFrame:
+    """Store the offers of a shop that drops cards, and report how many of its cards were kept."""
+    store = open_store(spark, out)
+    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    parsed = shops.parse_pages(spread_pages(result_pages), [name])
+    pages = Tally(parsed, detected=F.coalesce(F.sum(F.size("cards")), F.lit(0)))
+    offers = shops.offers(pages.rows)
+    kept = store.replace(f"{name}_offers", offers)["count"]
+    log.info("%s: %d cards detected, %d kept", name, pages.figures()["detected"], kept)
+    return store.read(f"{name}_offers", offers.schema)
+
+
+def extract_shop_a_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """shop_a's priced offers. The SKU comes from embedded JSON, else an attribute, else the link."""
+    return _screened_offers(spark, data_dir, "shop_a", out)
+
+
+def extract_shop_b_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """shop_b's priced offers. The SKU comes from an attribute, else the product's name."""
+    return _screened_offers(spark, data_dir, "shop_b", out)
+
+
+def extract_shop_c_and_f_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers of the two sister shops, which show neither brand nor reviews."""
+    return _offers(spark, data_dir, "shop_c", "shop_f").drop("currency")
+
+
+def extract_shop_d_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """shop_d's offers, with each price joined from its two pieces and the team that collected it."""
+    return _offers_with_team(spark, data_dir, "shop_d").drop("currency")
+
+
+def extract_shop_e_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """shop_e's offers, whichever element the current promotion puts the price in."""
+    return _offers(spark, data_dir, "shop_e").drop("currency")
+
+
+def extract_shop_g_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """shop_g's offers, priced in pesos, with nulls rather than placeholders for what is missing."""
+    return _offers(spark, data_dir, "shop_g")
+
+
+def collect_shop_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Extract all seven shops in one scan, append to ``collected_offers`` and return that collection."""
+    store = open_store(spark, out)
+    offers = _offers_with_team(spark, data_dir, *shops.SHOPS)
+    shop = F.col("shop")
+    counts = store.append(COLLECTED_OFFERS, offers, **{name: F.count_if(shop == name) for name in shops.SHOPS})
+    for name in shops.SHOPS:
+        log.log(logging.INFO if counts[name] else logging.WARNING, "%s: %d offers stored", name, counts[name])
+    return store.read(COLLECTED_OFFERS, offers.schema)
+
+
+# --- Typed products, and prices and weights that compare across markets
+
+
 def identified(offers: DataFrame) -> DataFrame:
     """The offers that have a real SKU."""
     return drop_placeholders(offers, "sku", ("", NO_ID, NO_NAME))
@@ -101,22 +193,24 @@ def _curate(raw: DataFrame, store: Store, lenient: bool) -> DataFrame:
     return store.read(CLEAN_PRODUCTS, products.schema)
 
 
-def curate_products(spark: SparkSession, data_dir: Source, out: Destination = None, lenient: bool = False) -> DataFrame:
+def curate_products(spark: SparkSession, data_dir: str, out: Destination = None, lenient: bool = False) -> DataFrame:
     """Clean the raw offers into ``clean_products``, replacing the stored table, and return it.
 
     With ``lenient``, ratings may have a decimal comma and review counts thousands dots.
     """
-    return _curate(read_table(spark, data_dir, "raw_products"), open_store(spark, out), lenient)
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    return _curate(raw_products, open_store(spark, out), lenient)
 
 
 def curate_collected_offers(
     spark: SparkSession, data_dir: Source, out: Destination = None, lenient: bool = False
 ) -> DataFrame:
     """Like ``curate_products``, for the offers that ``collect_shop_products`` has stored."""
-    return _curate(read_table(spark, data_dir, COLLECTED_OFFERS), open_store(spark, out), lenient)
+    offers = open_store(spark, data_dir).read(COLLECTED_OFFERS, SCHEMAS[COLLECTED_OFFERS])
+    return _curate(offers, open_store(spark, out), lenient)
 
 
-def rating_review_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
+def rating_review_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's rating and review count read strictly and leniently, and whether that wins it for the models."""
     readings = {"strict": _popularity(lenient=False), "lenient": _popularity(lenient=True)}
     is_priced = comma_price("price_text").isNotNull() & listed_unit_price("format_text").isNotNull()
@@ -125,7 +219,8 @@ def rating_review_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
         for way in readings
     }
     outcome = F.when(is_complete["strict"], "usable").when(is_complete["lenient"], "recovered").otherwise("incomplete")
-    offers = identified(read_table(spark, data_dir, "raw_products")).select(
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    offers = identified(raw_products).select(
         "offer_id",
         "shop",
         "rating_text",
@@ -136,10 +231,10 @@ def rating_review_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
     return offers.withColumn("outcome", outcome).drop("is_priced")
 
 
-def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def dedupe_shop_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Store the latest priced offer per shop and SKU as ``current_offers``, re-keyed by its format text."""
     store = open_store(spark, out)
-    raw = read_table(spark, data_dir, "raw_products")
+    raw = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
     offers = Tally(raw.drop("rating_text", "reviews_text", "currency", "team"))
     current = current_offers(offers.rows).select(
         "offer_id", "shop", "original_sku", "sku", "brand", "price_text", "captured_at"
@@ -150,17 +245,19 @@ def dedupe_shop_products(spark: SparkSession, data_dir: Source, out: Destination
 
 
 def normalize_product_offers(
-    spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
+    spark: SparkSession, data_dir: str, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
 ) -> DataFrame:
     """Each offer's raw price and format beside its euro price, pack weight and euros per kilogram."""
-    return with_unit_price(read_table(spark, data_dir, "raw_products"), weigh_by_unit, rates).select(
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    return with_unit_price(raw_products, weigh_by_unit, rates).select(
         "offer_id", "shop", "price_text", "format_text", "price_eur", "weight_kg", "eur_per_kg"
     )
 
 
-def pack_weight_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
+def pack_weight_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pack weight read from the whole text and from its own unit. A gap spoils euros per kilogram."""
-    readings = read_table(spark, data_dir, "raw_products").select(
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    readings = raw_products.select(
         "offer_id",
         "format_text",
         pack_weight("format_text").alias("weight_kg"),
@@ -169,7 +266,8 @@ def pack_weight_readings(spark: SparkSession, data_dir: Source) -> DataFrame:
     return readings.withColumn("agree", F.col("weight_kg").eqNullSafe(F.col("weight_by_unit_kg")))
 
 
-def query_clean_products(spark: SparkSession, data_dir: Source, sql: str = f"TABLE {CLEAN_PRODUCTS}") -> DataFrame:
+def query_clean_products(spark: SparkSession, data_dir: str, sql: str = f"TABLE {CLEAN_PRODUCTS}") -> DataFrame:
     """Run SQL over the cleaned offers, which stay in the session as the view ``clean_products``."""
-    clean_products(read_table(spark, data_dir, "raw_products")).createOrReplaceTempView(CLEAN_PRODUCTS)
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    clean_products(raw_products).createOrReplaceTempView(CLEAN_PRODUCTS)
     return spark.sql(sql)

@@ -1,31 +1,51 @@
-"""Price reports by brand and by shop."""
+"""Price reports and quality profiles of the pet-food products.
+
+The exploratory runs deliver a set of them at once, and store their side reports as ``reports/NAME``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.functions.aggregates import exact_mean, rounded_stddev
-from marketsift.functions.prices import UNITS_PER_EURO, Rates
-from marketsift.operators.categories import frequency_order
-from marketsift.operators.cleaning import outliers
+from marketsift.functions.numbers import UNITS_PER_EURO, Rates, exact_mean, plain_decimal, rounded_stddev
+from marketsift.operators.categories import Codebook, frequency_order
+from marketsift.operators.cleaning import SEED, outliers, sample_rows
 from marketsift.operators.merging import latest_per_key
 from marketsift.operators.ordering import number_rows
-from marketsift.operators.quantiles import approximate_percentiles, box_statistics
-from marketsift.plans.products.cleaning import (
+from marketsift.operators.profiling import (
+    approximate_percentiles,
+    box_statistics,
+    density_curves,
+    describe,
+    duplicate_counts,
+    histograms,
+    missing_counts,
+)
+from marketsift.plans.products.offers import (
     clean_products,
+    curate_products,
+    current_offers,
     identified,
     query_clean_products,
     with_euro_price,
     with_unit_price,
 )
 from marketsift.sites import shops
-from marketsift.sources.tables import Source, read_pages, read_table
-from marketsift.workspace import stage
+from marketsift.sources.schemas import SCHEMAS
+from marketsift.sources.store import Destination, open_store
+from marketsift.sources.tables import spread_pages
+from marketsift.workspace import stage, stage_as_table
 
 # Listed prices per kilogram outside this range are probably misread.
 PLAUSIBLE_PRICE_KG = (1, 50)
 
 PRICE_PERCENTS = (1, 25, 50, 75, 99)
 
+NUMBERS = ("price", "rating", "reviews", "price_kg")
+CHARTED = ("price_kg", "rating", "reviews")
+
+
+# --- Price reports by brand and by shop
+
 
 def dispersion_by_brand(products: DataFrame) -> DataFrame:
     """Per brand, with its frequency code: products, mean and spread of unit price, and mean rating."""
@@ -59,45 +79,50 @@ def price_boxes(priced_offers: DataFrame) -> DataFrame:
     return box_statistics(priced_offers, "shop", "price_eur").withColumnRenamed("count", "offers")
 
 
-def brand_dispersion(spark: SparkSession, data_dir: Source) -> DataFrame:
+def brand_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How listed prices per kilogram spread within each brand, dearest brand first."""
-    return dispersion_by_brand(clean_products(read_table(spark, data_dir, "raw_products")))
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    return dispersion_by_brand(clean_products(raw_products))
 
 
-def brand_price_ranking(spark: SparkSession, data_dir: Source) -> DataFrame:
+def brand_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand's place by mean listed price per kilogram, read from the view ``clean_products``."""
     brands = query_clean_products(spark, data_dir).groupBy("brand").agg(exact_mean("price_kg", 2).alias("avg_price_kg"))
     ranked = number_rows(stage(brands), [F.desc("avg_price_kg"), "brand"], "place")
     return ranked.select("place", "brand", "avg_price_kg").orderBy("place")
 
 
-def brand_specialty_prices(spark: SparkSession, data_dir: Source) -> DataFrame:
+def brand_specialty_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per kilogram of each brand's specialties, read from the view ``clean_products``."""
     return prices_by_specialty(query_clean_products(spark, data_dir))
 
 
-def unit_price_outliers(spark: SparkSession, data_dir: Source) -> DataFrame:
+def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose listed price per kilogram is implausibly low or high, to be checked by hand."""
-    return implausible_prices(clean_products(read_table(spark, data_dir, "raw_products")))
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    return implausible_prices(clean_products(raw_products))
 
 
-def shop_price_boxes(spark: SparkSession, data_dir: Source, rates: Rates = UNITS_PER_EURO) -> DataFrame:
+def shop_price_boxes(spark: SparkSession, data_dir: str, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of each shop's euro prices."""
-    return price_boxes(with_euro_price(read_table(spark, data_dir, "raw_products"), rates))
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    return price_boxes(with_euro_price(raw_products, rates))
 
 
-def approx_shop_price_percentiles(spark: SparkSession, data_dir: Source, rates: Rates = UNITS_PER_EURO) -> DataFrame:
+def approx_shop_price_percentiles(spark: SparkSession, data_dir: str, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Estimate each shop's euro price quartiles and outer percentiles in one pass, without sorting."""
-    offers = with_euro_price(read_table(spark, data_dir, "raw_products"), rates)
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    offers = with_euro_price(raw_products, rates)
     estimates = approximate_percentiles(offers, "shop", "price_eur", PRICE_PERCENTS)
     return estimates.select("shop", "pct", F.col("count").alias("offers"), F.col("value").alias("approx_price_eur"))
 
 
 def shop_unit_prices_from_pages(
-    spark: SparkSession, data_dir: Source, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
+    spark: SparkSession, data_dir: str, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
 ) -> DataFrame:
     """From stored shop pages to mean euros per kilogram by shop and brand, at each product's latest offer."""
-    offers = shops.offers(shops.parse_pages(read_pages(spark, data_dir))).drop("rating_text", "reviews_text")
+    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    offers = shops.offers(shops.parse_pages(spread_pages(result_pages))).drop("rating_text", "reviews_text")
     latest = latest_per_key(identified(offers), ["shop", "sku"], ["captured_at", "page_id", "card_pos"])
     is_priced = (F.col("price_eur") > 0) & (F.col("weight_kg") > 0)
     return (
@@ -109,3 +134,113 @@ def shop_unit_prices_from_pages(
             F.avg(F.when(is_priced, F.col("eur_per_kg"))).alias("avg_eur_per_kg"),
         )
     )
+
+
+# --- Quality checks and distributions of the raw and the typed product table
+
+
+def charted_histograms(products: DataFrame, bins: int = 30) -> DataFrame:
+    """Products per equal-width bin of unit price, rating and review count."""
+    return histograms(products, CHARTED, bins).withColumnRenamed("count", "products")
+
+
+def describe_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and extremes of each numeric product column."""
+    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    return describe(product_metrics, NUMBERS).drop("missing")
+
+
+def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and NaN counts for every column of the raw and the typed product table."""
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw = missing_counts(raw_products).select(F.lit("raw_products").alias("table_name"), "*")
+    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    typed = missing_counts(product_metrics).select(F.lit("product_metrics").alias("table_name"), "*")
+    return raw.unionByName(typed)
+
+
+def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many identified offers repeat another in all that the card showed, as reruns leave them."""
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    offers = identified(raw_products)
+    return duplicate_counts(offers.drop("offer_id", "currency", "team", "captured_at"))
+
+
+def product_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Histograms of unit price, rating and review count, empty bins included."""
+    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    return charted_histograms(product_metrics, bins)
+
+
+def product_density_curves(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+    """The smooth density curves that go with the histograms."""
+    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    return density_curves(product_metrics, CHARTED, points)
+
+
+def sample_products(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
+    """A random share of the raw offers for exploration, half by default."""
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    sample = sample_rows(raw_products, "offer_id", fraction, seed)
+    return sample.select("offer_id", "shop", "sku", "price_text", "currency")
+
+
+# --- Exploratory runs
+
+
+def compare_markets(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    dedupe: bool = False,
+    weigh_by_unit: bool = False,
+    rates: Rates = UNITS_PER_EURO,
+) -> DataFrame:
+    """Put euro and peso offers on one footing, profile them and rank brands by mean euros per kilogram.
+
+    Every offer counts unless ``dedupe`` keeps only the latest per shop and SKU. The offers are read
+    and parsed once, for all the reports.
+    """
+    raw = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    priced = with_unit_price(current_offers(raw) if dedupe else raw, weigh_by_unit, rates)
+    offers = stage_as_table(priced.withColumn("rating", plain_decimal("rating_text"))).rows
+    open_store(spark, out).publish(
+        {
+            "reports/offers_per_shop": offers.groupBy("shop").agg(F.count("*").alias("offers")),
+            "reports/offer_summary": describe(offers, ["price_eur", "weight_kg", "rating"]),
+            "reports/offer_missing_values": missing_counts(offers),
+            "reports/shop_price_boxes": price_boxes(offers),
+        }
+    )
+    return (
+        offers.groupBy("brand")
+        .agg(
+            F.count("*").alias("offers"),
+            F.count("eur_per_kg").alias("priced"),
+            F.avg("eur_per_kg").alias("avg_eur_per_kg"),
+        )
+        .orderBy(F.desc("avg_eur_per_kg"), "brand")
+    )
+
+
+def product_eda_run(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Clean and store the products, deliver their quality and price reports, and summarise each column.
+
+    All reports read the stored table, so the text is parsed once. Outliers and duplicates are
+    reported and never removed.
+    """
+    store = open_store(spark, out)
+    products = curate_products(spark, data_dir, store)
+    codebook = Codebook.fit(products, ["brand", "specialty"])
+    store.publish(
+        {
+            "reports/brand_codes": codebook.dictionary("brand"),
+            "reports/product_missing_values": missing_counts(products),
+            "reports/brand_dispersion": dispersion_by_brand(products),
+            "reports/brand_specialty_prices": prices_by_specialty(products),
+            "reports/unit_price_outliers": implausible_prices(products),
+            "reports/product_duplicates": duplicate_counts(products.drop("offer_id")),
+            "reports/product_histograms": charted_histograms(products),
+        }
+    )
+    return describe(codebook.encode(products), ["brand_code", *NUMBERS, "specialty_code"])

@@ -1,4 +1,4 @@
-"""Mean rent by city, rooms and amenity.
+"""Loading raw adverts, and mean rent by city, rooms and amenity.
 
 Reports on raw adverts take a ``reading`` of the price text. The default joins all its digits, which
 pushes a rent with a discount badge out of the plausible band; ``first_amount`` keeps it. The ``band`` of
@@ -11,21 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.functions.links import canonical_link
-from marketsift.functions.numbers import above
-from marketsift.functions.prices import RENT_READINGS
-from marketsift.functions.text import Lexicon, first_label, keyword_flags, or_default
-from marketsift.operators.cleaning import derive_once
-from marketsift.operators.reports import price_by, price_by_each
-from marketsift.plans.rentals.adverts import load_rental_ads, room_counts, stored_adverts
-from marketsift.plans.rentals.snapshot import RECORD_ORDER, latest_listings
+from marketsift.functions.numbers import RENT_READINGS, above, digits_price, joined_count
+from marketsift.functions.text import Lexicon, canonical_link, first_label, keyword_flags, or_default, strip
+from marketsift.operators.cleaning import derive_once, drop_blank
+from marketsift.operators.profiling import price_by, price_by_each
+from marketsift.plans.rentals.listings import RECORD_ORDER, latest_listings
 from marketsift.sites import classifieds, portal
-from marketsift.sites.listing import CITIES, OTHER_CITY, ROOMS, extract_records
-from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import Source, read_pages, read_table
+from marketsift.sites.listing import CITIES, NO_ADDRESS, NO_DESCRIPTION, OTHER_CITY, ROOMS, extract_records
+from marketsift.sources.schemas import SCHEMAS
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import Source, read_in_batches, small_table, spread_pages
 
 log = logging.getLogger(__name__)
 
+ADVERTS = "rental_adverts"
+
 # Plausible monthly rents in pesos. Nightly rates lie below; sale prices and misread ones lie above.
 RENT_BAND = (150_000, 1_500_000)
 PORTAL_PRICE_FLOOR = 10_000
@@ -46,6 +46,65 @@ STUDY_KEYWORDS = {
 }
 
 
+# --- Raw classified adverts, whose price and room counts are still text
+
+
+def room_counts() -> list[Column]:
+    """Bedrooms, bathrooms and parking spaces as numbers; 0 where the text gives none."""
+    return [joined_count(f"{room}_text").alias(room) for room in ROOMS]
+
+
+def typed_adverts(ads: DataFrame) -> DataFrame:
+    """The adverts that have a title and a price text, with stripped texts and numeric price and rooms."""
+    return drop_blank(ads, "title", "price_text").select(
+        "ad_id",
+        strip("title").alias("title"),
+        or_default(strip("address"), NO_ADDRESS).alias("address"),
+        or_default(strip("description"), NO_DESCRIPTION).alias("description"),
+        digits_price("price_text").alias("price"),
+        *room_counts(),
+        "link",
+        "team",
+        "captured_at",
+    )
+
+
+def stored_adverts(store: Store) -> DataFrame:
+    """The collection that ``load_rental_ads`` appends to; no rows before the first load."""
+    none = typed_adverts(small_table(store.spark, [], SCHEMAS["rental_ads"]))
+    return store.read(ADVERTS, none.schema) if store.holds(ADVERTS) else none
+
+
+def load_rental_ads(
+    spark: SparkSession, data_dir: str, out: Destination = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """Append the typed adverts to ``rental_adverts`` and return that collection.
+
+    Each batch of input files is committed on its own, so a stop keeps the batches before it. An
+    empty batch writes nothing.
+    """
+    store, stored = open_store(spark, out), 0
+    for batch in read_in_batches(spark, data_dir, "rental_ads", batch_bytes):
+        adverts = typed_adverts(batch)
+        if not adverts.isEmpty():
+            stored += store.append(ADVERTS, adverts)["count"]
+    log.info("loaded %d adverts", stored)
+    return stored_adverts(store)
+
+
+def rent_price_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rent text read in three ways. They disagree where a badge or another unit spoils the price."""
+    prices = [read("price_text").alias(name) for name, read in RENT_READINGS.items()]
+    rental_ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
+    readings = rental_ads.select("ad_id", "price_text", *prices)
+    return readings.withColumn(
+        "agree", (F.col("strict_price") == F.col("digits_price")) & (F.col("digits_price") == F.col("first_amount"))
+    )
+
+
+# --- Rent reports
+
+
 def is_monthly_rent(band: Sequence[float] = RENT_BAND) -> Column:
     """Whether a price is plausible as a monthly rent."""
     return F.col("price").between(*band)
@@ -67,10 +126,10 @@ def _report_size(adverts: DataFrame) -> None:
 
 
 def consolidated_rent_report(
-    spark: SparkSession, data_dir: Source, band: Sequence[float] = RENT_BAND, cities: Sequence[str] = CITY_NAMES
+    spark: SparkSession, data_dir: str, band: Sequence[float] = RENT_BAND, cities: Sequence[str] = CITY_NAMES
 ) -> DataFrame:
     """Mean rent by city and bedrooms across all sites, counting each advert once, at its latest price."""
-    records = read_table(spark, data_dir, "listing_records")
+    records = spark.read.schema(SCHEMAS["listing_records"]).parquet(f"{data_dir}/listing_records.parquet")
     adverts = records.select(canonical_link("link").alias("link"), "address", "bedrooms", "price", *RECORD_ORDER)
     rents = latest_listings(adverts).where(is_monthly_rent(band))
     city = first_label("address", {city: [city.lower()] for city in cities}, OTHER_CITY)
@@ -79,23 +138,24 @@ def consolidated_rent_report(
 
 
 def rent_by_feature(
-    spark: SparkSession, data_dir: Source, reading: str = "digits_price", band: Sequence[float] = RENT_BAND
+    spark: SparkSession, data_dir: str, reading: str = "digits_price", band: Sequence[float] = RENT_BAND
 ) -> DataFrame:
     """Mean rent by number of bedrooms, of bathrooms and of parking spaces."""
-    ads = read_table(spark, data_dir, "rental_ads")
+    ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
     _report_size(ads)
     return price_by_each(_monthly_rents(ads, reading, band).select("price", *room_counts()), ROOMS, "feature", "amount")
 
 
 def rent_by_city_and_feature(
     spark: SparkSession,
-    data_dir: Source,
+    data_dir: str,
     reading: str = "digits_price",
     band: Sequence[float] = RENT_BAND,
     cities: Sequence[str] = CITY_NAMES,
 ) -> DataFrame:
     """Mean rent per city: overall, under the feature ``all``, and by bedrooms, bathrooms and parking."""
-    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading, band).select(
+    rental_ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
+    rents = _monthly_rents(rental_ads, reading, band).select(
         _city_as_written(cities, OTHER_CITY).alias("city"),
         "price",
         F.lit(None).cast("int").alias("all"),
@@ -106,14 +166,15 @@ def rent_by_city_and_feature(
 
 def amenity_rent_impact(
     spark: SparkSession,
-    data_dir: Source,
+    data_dir: str,
     reading: str = "digits_price",
     band: Sequence[float] = RENT_BAND,
     amenities: Lexicon = DESCRIPTION_KEYWORDS,
     title_keywords: Lexicon = TITLE_KEYWORDS,
 ) -> DataFrame:
     """Mean rent with and without a gym, barbecue areas, a laundry and green areas, going by advert text."""
-    rents = _monthly_rents(read_table(spark, data_dir, "rental_ads"), reading, band)
+    rental_ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
+    rents = _monthly_rents(rental_ads, reading, band)
     flags, in_title = keyword_flags("description", amenities), keyword_flags("title", title_keywords)
     for amenity in flags.keys() & in_title.keys():
         flags[amenity] = F.greatest(flags[amenity], in_title[amenity])
@@ -123,7 +184,7 @@ def amenity_rent_impact(
 
 def amenity_study(
     spark: SparkSession,
-    data_dir: Source,
+    data_dir: str,
     out: Destination = None,
     band: Sequence[float] = RENT_BAND,
     cities: Sequence[str] = CITY_NAMES,
@@ -135,7 +196,9 @@ def amenity_study(
     are flagged as they are stored, so an amenity that is added later is null for the earlier ones.
     """
     store = open_store(spark, out)
-    pages, details = read_pages(spark, data_dir), read_pages(spark, data_dir, "detail_pages")
+    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    detail_pages = spark.read.schema(SCHEMAS["detail_pages"]).parquet(f"{data_dir}/detail_pages.parquet")
+    pages, details = spread_pages(result_pages), spread_pages(detail_pages)
     adverts = extract_records(pages, details, classifieds.described_adverts(amenities)).drop("site")
     store.append("described_adverts", adverts)
     rents = (
@@ -169,7 +232,7 @@ def report_stored_adverts(
 
 def rental_analysis_run(
     spark: SparkSession,
-    data_dir: Source,
+    data_dir: str,
     out: Destination = None,
     band: Sequence[float] = RENT_BAND,
     cities: Sequence[str] = CITY_NAMES,
@@ -181,13 +244,14 @@ def rental_analysis_run(
     return report_stored_adverts(spark, store, band, cities, amenities)
 
 
-def portal_room_report(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def portal_room_report(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """From portal result pages to mean rent by bedrooms and by bathrooms.
 
     The cards are appended to ``portal_cards``, and the report covers that whole collection.
     """
     store = open_store(spark, out)
-    cards = portal.card_summaries(read_pages(spark, data_dir))
+    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    cards = portal.card_summaries(spread_pages(result_pages))
     log.info("stored %d portal cards", store.append("portal_cards", cards)["count"])
     rents = store.read("portal_cards", cards.schema).where(above("price", PORTAL_PRICE_FLOOR))
     return price_by_each(rents, ["bedrooms", "bathrooms"], "feature", "amount")

@@ -1,4 +1,4 @@
-"""Grouping products into market segments and into dense clusters."""
+"""Preparing products for modelling, and grouping them into market segments and dense clusters."""
 
 import logging
 from functools import partial
@@ -6,24 +6,92 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.models import pca
 from marketsift.models.dbscan import density_clusters
-from marketsift.models.features import scaled_names, with_vector
+from marketsift.models.features import (
+    Moments,
+    component_loadings,
+    has_components,
+    is_complete,
+    measure,
+    scaled_names,
+    with_scores,
+    with_vector,
+)
 from marketsift.models.kmeans import SegmentModel, elbow_curve, fit_each, fit_segments
 from marketsift.operators.categories import Codebook
 from marketsift.operators.cleaning import computed_once
-from marketsift.plans.products.cleaning import clean_products
-from marketsift.plans.segments.features import FEATURES, measure_products
+from marketsift.operators.ordering import running_total
+from marketsift.operators.profiling import exact_percentiles
+from marketsift.plans.products.offers import (
+    CLEAN_PRODUCTS,
+    clean_products,
+    collect_shop_products,
+    curate_collected_offers,
+    offer_key,
+)
+from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source, read_table
-from marketsift.workspace import Tally, side_by_side
+from marketsift.sources.tables import Source
+from marketsift.workspace import Tally, side_by_side, stage, stage_as_table
 
 log = logging.getLogger(__name__)
 
+FEATURES = ("price_kg", "rating", "reviews", "price")
+
 SEGMENTS = 3
 SEGMENT_MODEL = "segment_model"
 LABELLED_PRODUCTS = "labelled_products"
 
+COSTED_SEGMENTS = range(2, 11)
+
+
+# --- Category codes, scaled features and the two-component market map
+
+
+def measure_products(products: DataFrame) -> Moments:
+    """The moments of the product features, reporting how many rows are too incomplete to model."""
+    moments = measure(products, FEATURES)
+    log.info("%d complete products; %d incomplete ones are left out", moments.count, moments.left_out)
+    return moments
+
+
+def category_codes(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """The brand and specialty dictionaries. The products with both codes replace ``coded_products``."""
+    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    codebook = Codebook.fit(products, ["brand", "specialty"])
+    open_store(spark, out).replace("coded_products", codebook.encode(products))
+    return codebook.entries.withColumnRenamed("count", "products")
+
+
+def scale_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four features of each complete product, divided by their standard deviations and not centred."""
+    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    return measure_products(products).scale(products).select("product_id", *scaled_names(FEATURES))
+
+
+def product_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete product's place on the two principal components of the scaled features."""
+    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    moments = measure_products(products)
+    scores = with_scores(moments.scale(products), moments).select("product_id", "brand", "pc1", "pc2")
+    return scores if has_components(moments) else scores.limit(0)
+
+
+def product_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature weighs in the two principal components."""
+    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    return component_loadings(spark, measure_products(product_metrics))
+
+
+def pca_percentile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range that holds the central 98% of products on each component, to frame the market map."""
+    scores = product_pca_scores(spark, data_dir).unpivot([], ["pc1", "pc2"], "component", "score")
+    bounds = exact_percentiles(scores, "component", "score", {"p01": 0.01, "p99": 0.99})
+    return bounds.withColumnRenamed("count", "products")
+
+
+# --- Market segments and dense clusters
+
 
 def _fit_and_save(products: DataFrame, store: Store, k: int) -> SegmentModel:
     model = fit_segments(products, measure_products(products), k)
@@ -59,32 +127,34 @@ def store_labelled(products: DataFrame, key: str, store: Store, model: SegmentMo
     return store.as_parquet().read(LABELLED_PRODUCTS, labelled.schema)
 
 
-def segment_products(spark: SparkSession, data_dir: Source, out: Destination = None, k: int = SEGMENTS) -> DataFrame:
+def segment_products(spark: SparkSession, data_dir: str, out: Destination = None, k: int = SEGMENTS) -> DataFrame:
     """Group the products into market segments, storing the labelled rows and the model for later jobs."""
-    labelled = label_products(read_table(spark, data_dir, "product_metrics"), "product_id", open_store(spark, out), k)
+    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    labelled = label_products(product_metrics, "product_id", open_store(spark, out), k)
     return labelled.select(F.col("example_id").alias("product_id"), "brand", *FEATURES, "segment", "distance")
 
 
-def segment_elbow_curve(spark: SparkSession, data_dir: Source, least: int = 2, most: int = 10) -> DataFrame:
+def segment_elbow_curve(spark: SparkSession, data_dir: str, least: int = 2, most: int = 10) -> DataFrame:
     """Centres, sizes and cost for each number of segments, so that an analyst can choose one."""
-    products = read_table(spark, data_dir, "product_metrics")
+    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
     curve = elbow_curve(spark, fit_each(products, measure_products(products), range(least, most + 1)), FEATURES)
     return curve.withColumnRenamed("count", "products").orderBy("k", "segment")
 
 
-def segment_market_map(spark: SparkSession, data_dir: Source, k: int = SEGMENTS) -> DataFrame:
+def segment_market_map(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
     """Each product's place on the two principal components beside its segment, fitted on all features."""
-    products = read_table(spark, data_dir, "product_metrics")
+    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
     moments = measure_products(products)
-    placed = pca.with_scores(fit_segments(products, moments, k).assign(products), moments)
+    placed = with_scores(fit_segments(products, moments, k).assign(products), moments)
     mapped = placed.select("product_id", "brand", "pc1", "pc2", "segment")
-    return mapped if pca.has_components(moments) else mapped.limit(0)
+    return mapped if has_components(moments) else mapped.limit(0)
 
 
-def score_offers(spark: SparkSession, data_dir: Source, out: Store | str) -> DataFrame:
+def score_offers(spark: SparkSession, data_dir: str, out: Store | str) -> DataFrame:
     """Assign the raw offers to the segments of the model saved in ``out``, as ``scored_offers``."""
     store = open_store(spark, out)
-    offers = Tally(clean_products(read_table(spark, data_dir, "raw_products")))
+    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    offers = Tally(clean_products(raw_products))
     assigned = SegmentModel.load(store, SEGMENT_MODEL).assign(computed_once(offers.rows, *FEATURES))
     scored = assigned.select("offer_id", *scaled_names(FEATURES), "segment", "distance")
     count = store.replace("scored_offers", scored)["count"]
@@ -92,18 +162,70 @@ def score_offers(spark: SparkSession, data_dir: Source, out: Store | str) -> Dat
     return store.read("scored_offers", scored.schema)
 
 
-def score_with_saved_segments(spark: SparkSession, data_dir: Source, out: Destination = None) -> DataFrame:
+def score_with_saved_segments(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Fit and save segments on the typed products, then score the raw offers from the saved model alone."""
     store = open_store(spark, out)
-    _fit_and_save(read_table(spark, data_dir, "product_metrics"), store, SEGMENTS)
+    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    _fit_and_save(product_metrics, store, SEGMENTS)
     return score_offers(spark, data_dir, store)
 
 
 def product_density_clusters(
-    spark: SparkSession, data_dir: Source, radius: float = 0.5, min_points: int = 5
+    spark: SparkSession, data_dir: str, radius: float = 0.5, min_points: int = 5
 ) -> DataFrame:
     """Dense groups of products on the two principal components; isolated products are noise."""
-    products = read_table(spark, data_dir, "product_metrics")
+    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
     moments = measure_products(products)
-    scores = pca.with_scores(moments.scale(products), moments)
+    scores = with_scores(moments.scale(products), moments)
     return density_clusters(scores, "product_id", "pc1", "pc2", radius, min_points)
+
+
+# --- The whole chain in one store: pages, collected offers, clean products, segments and clusters
+
+
+def _segment(examples: DataFrame, moments: Moments, store: Store, k: int) -> SegmentModel:
+    """Fit the segments, and store the model, the labelled rows and the reports."""
+    fitting = partial(fit_each, examples, moments, sorted({k, *COSTED_SEGMENTS}))
+    fits, codebook = side_by_side(store.spark, [fitting, partial(Codebook.fit, examples, ["brand"])])
+    model, loadings = fits[k].model, component_loadings(store.spark, moments)
+    log.info("component loadings: %s", {row.feature: row[1:] for row in loadings.collect()})
+    log.info("cost by number of segments: %s", {segments: fit.cost for segments, fit in fits.items()})
+    reports = {"reports/pca_loadings": loadings, "reports/segment_costs": elbow_curve(store.spark, fits, FEATURES)}
+    label = partial(store_labelled, examples, "example_id", store, model, codebook)
+    side_by_side(store.spark, [label, partial(model.save, store, SEGMENT_MODEL), partial(store.publish, reports)])
+    return model
+
+
+def segment_clean_products(
+    spark: SparkSession, data_dir: Source, out: Destination = None, k: int = SEGMENTS
+) -> DataFrame:
+    """Give each complete row of the stored ``clean_products`` its place on the market map, segment and cluster.
+
+    The model and the labelled rows are stored as by ``segment_products``. The component loadings replace
+    ``reports/pca_loadings``, and the cost of two to ten segments ``reports/segment_costs``.
+    """
+    store, products = open_store(spark, out), open_store(spark, data_dir).read(CLEAN_PRODUCTS)
+    key = offer_key(products)
+    shown = [*key, "shop", "sku", "brand", "specialty", *FEATURES]
+    complete = products.where(is_complete(FEATURES)).select(*shown)
+    moments, staged = side_by_side(spark, [partial(measure_products, products), partial(stage, complete)])
+    # Numbering the rows in key order also tells apart the copies that collecting the same pages again leaves.
+    numbered = running_total(staged, [], key, F.lit(1)).withColumnRenamed("running_total", "example_id")
+    examples = stage_as_table(numbered).rows
+
+    scores = with_scores(moments.scale(examples), moments)
+    cluster = partial(density_clusters, scores, "example_id", "pc1", "pc2")
+    model, clusters = side_by_side(spark, [partial(_segment, examples, moments, store, k), cluster])
+    placed = scores.withColumns(model.placement()).join(clusters, "example_id")
+    components = [F.when(F.lit(has_components(moments)), F.col(name)).alias(name) for name in ("pc1", "pc2")]
+    return placed.select(*shown, *components, "segment", "distance", "cluster_id", "point_kind")
+
+
+def product_segments_from_pages(
+    spark: SparkSession, data_dir: str, out: Destination = None, k: int = SEGMENTS, lenient: bool = False
+) -> DataFrame:
+    """From shop pages through the stored offers and clean products to the market map, segments and clusters."""
+    store = open_store(spark, out)
+    collect_shop_products(spark, data_dir, store)
+    curate_collected_offers(spark, store, store, lenient)
+    return segment_clean_products(spark, store, store, k)

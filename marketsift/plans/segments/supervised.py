@@ -5,18 +5,30 @@ imitates the clustering and nothing more.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketsift.models.classifiers import MAX_CLASSES, Classifier, Examples, accuracy_report, predict_with_all
-from marketsift.models.features import is_complete, measure, scaled_names
-from marketsift.models.regression import LinearModel
-from marketsift.models.trees import explain_labels, node_table, rules_text, splits_of
-from marketsift.operators.sampling import mark_test_rows
-from marketsift.plans.segments.features import FEATURES
-from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import Source, read_table
+from marketsift.models.classifiers import (
+    MAX_CLASSES,
+    TRAINERS,
+    Classifier,
+    Examples,
+    accuracy_report,
+    explain_labels,
+    node_table,
+    predict_with_all,
+    rules_text,
+    splits_of,
+)
+from marketsift.models.features import LinearModel, is_complete, measure, scaled_names
+from marketsift.operators.cleaning import mark_test_rows
+from marketsift.plans.products.offers import curate_products
+from marketsift.plans.segments.clustering import FEATURES, label_products
+from marketsift.sources.schemas import SCHEMAS
+from marketsift.sources.store import Destination, Store, open_store
+from marketsift.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +36,16 @@ LABEL = "segment"
 PRICE_TARGET = "price_kg"
 PRICE_PREDICTORS = ("rating", "reviews")
 
+PREDICTIONS = "model_predictions"
 
-def read_split(spark: SparkSession, source: Source) -> DataFrame:
+
+# --- Single models
+
+
+def read_split(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled products, with the one 70/30 split that all supervised jobs share."""
-    return mark_test_rows(read_table(spark, source, "labelled_products"), "example_id")
+    labelled_products = spark.read.schema(SCHEMAS["labelled_products"]).parquet(f"{folder}/labelled_products.parquet")
+    return mark_test_rows(labelled_products, "example_id")
 
 
 def fit_price_model(split: DataFrame) -> LinearModel:
@@ -35,12 +53,12 @@ def fit_price_model(split: DataFrame) -> LinearModel:
     return LinearModel.fit(measure(split.where(~F.col("is_test")), FEATURES), PRICE_TARGET, PRICE_PREDICTORS)
 
 
-def _examples(spark: SparkSession, data_dir: Source, max_classes: int) -> Examples:
+def _examples(spark: SparkSession, data_dir: str, max_classes: int) -> Examples:
     return Examples.prepare(read_split(spark, data_dir), FEATURES, LABEL, max_classes)
 
 
 def _classify(
-    spark: SparkSession, data_dir: Source, out: Destination, max_classes: int, kind: str, score: str
+    spark: SparkSession, data_dir: str, out: Destination, max_classes: int, kind: str, score: str
 ) -> tuple[Classifier, DataFrame]:
     """Train one classifier, store its predictions as ``KIND_predictions`` and report its test accuracy."""
     store, examples = open_store(spark, out), _examples(spark, data_dir, max_classes)
@@ -54,7 +72,7 @@ def _classify(
     return classifier, store.read(f"{kind}_predictions", predictions.schema)
 
 
-def train_test_split(spark: SparkSession, data_dir: Source) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a random 30% of the labelled products as test rows, the same ones on every run."""
     split = read_split(spark, data_dir).select("example_id", LABEL, "is_test")
     log.info(
@@ -64,7 +82,7 @@ def train_test_split(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def segment_decision_tree(
-    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+    spark: SparkSession, data_dir: str, out: Destination = None, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Predict each product's segment with one decision tree, and log the tree's rules."""
     classifier, predictions = _classify(spark, data_dir, out, max_classes, "decision_tree", "confidence")
@@ -74,32 +92,32 @@ def segment_decision_tree(
 
 
 def segment_random_forest(
-    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+    spark: SparkSession, data_dir: str, out: Destination = None, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Predict each product's segment with a forest of twenty trees."""
     return _classify(spark, data_dir, out, max_classes, "random_forest", "confidence")[1]
 
 
 def segment_linear_svm(
-    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+    spark: SparkSession, data_dir: str, out: Destination = None, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Predict each product's segment with one linear support vector machine per segment."""
     return _classify(spark, data_dir, out, max_classes, "linear_svm", "margin")[1]
 
 
 def segment_logistic_regression(
-    spark: SparkSession, data_dir: Source, out: Destination = None, max_classes: int = MAX_CLASSES
+    spark: SparkSession, data_dir: str, out: Destination = None, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Predict each product's segment and its probability with multinomial logistic regression."""
     return _classify(spark, data_dir, out, max_classes, "logistic_regression", "confidence")[1]
 
 
-def compare_segment_classifiers(spark: SparkSession, data_dir: Source, max_classes: int = MAX_CLASSES) -> DataFrame:
+def compare_segment_classifiers(spark: SparkSession, data_dir: str, max_classes: int = MAX_CLASSES) -> DataFrame:
     """The accuracy of all four classifiers on the same held-out rows."""
     return accuracy_report(predict_with_all(_examples(spark, data_dir, max_classes)), LABEL)
 
 
-def segment_tree_nodes(spark: SparkSession, data_dir: Source, max_classes: int = MAX_CLASSES) -> DataFrame:
+def segment_tree_nodes(spark: SparkSession, data_dir: str, max_classes: int = MAX_CLASSES) -> DataFrame:
     """The nodes of the tree behind ``segment_decision_tree``, with the training rows that reach each."""
     examples = _examples(spark, data_dir, max_classes)
     trees = Classifier.fit("decision_tree", examples).models
@@ -108,15 +126,17 @@ def segment_tree_nodes(spark: SparkSession, data_dir: Source, max_classes: int =
 
 
 def explain_segments(
-    spark: SparkSession, data_dir: Source, max_depth: int = 3, max_classes: int = MAX_CLASSES
+    spark: SparkSession, data_dir: str, max_depth: int = 3, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Explain the segments with a shallow tree whose thresholds are real prices, ratings and review counts."""
-    return explain_labels(read_table(spark, data_dir, "labelled_products"), FEATURES, LABEL, max_depth, max_classes)
+    labelled_products = spark.read.schema(SCHEMAS["labelled_products"]).parquet(f"{data_dir}/labelled_products.parquet")
+    return explain_labels(labelled_products, FEATURES, LABEL, max_depth, max_classes)
 
 
-def segment_profiles(spark: SparkSession, data_dir: Source) -> DataFrame:
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size and share, its mean features, and its number of brands and the leading one."""
-    products = read_table(spark, data_dir, "labelled_products").where(is_complete(FEATURES))
+    labelled_products = spark.read.schema(SCHEMAS["labelled_products"]).parquet(f"{data_dir}/labelled_products.parquet")
+    products = labelled_products.where(is_complete(FEATURES))
     brands = products.groupBy(LABEL, "brand_code").agg(
         F.count("*").alias("count"), *(F.sum(name).alias(name) for name in FEATURES)
     )
@@ -130,14 +150,64 @@ def segment_profiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     return segments.orderBy(LABEL)
 
 
-def unit_price_regression(spark: SparkSession, data_dir: Source) -> DataFrame:
+def unit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price per kilogram beside the one that its rating and review count predict."""
     split = read_split(spark, data_dir).where(is_complete(FEATURES))
     predicted = fit_price_model(split).prediction().alias("predicted_price_kg")
     return split.select("example_id", "brand_code", "price_kg", "is_test", predicted)
 
 
-def unit_price_regression_report(spark: SparkSession, data_dir: Source) -> DataFrame:
+def unit_price_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-price model's coefficients in scaled units, and how well it predicts the held-out rows."""
     split = read_split(spark, data_dir).where(is_complete(FEATURES))
     return fit_price_model(split).report(split)
+
+
+# --- The whole modelling chain, in two halves that meet in the stored labelled products
+
+
+def _report_models(store: Store, name: str, report: DataFrame) -> None:
+    """Store and log a report that has one row per model."""
+    store.replace(f"reports/{name}", report)
+    for row in store.read(f"reports/{name}", report.schema).collect():
+        log.info("%s: %s", name, row.asDict())
+
+
+def train_product_models(
+    spark: SparkSession, data_dir: str, out: Destination = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
+    """Train the four segment classifiers and the unit-price model from labelled products alone.
+
+    Their predictions replace ``model_predictions`` and are returned. Their test results replace
+    ``reports/classifier_accuracy`` and ``reports/price_model``.
+    """
+    store, split = open_store(spark, out), read_split(spark, data_dir)
+    first_passes = [partial(fit_price_model, split), partial(Examples.prepare, split, FEATURES, LABEL, max_classes)]
+    price_model, examples = side_by_side(spark, first_passes)
+    predictions = predict_with_all(examples).select(
+        "example_id", *FEATURES, LABEL, "is_test", *TRAINERS, price_model.prediction().alias("predicted_price_kg")
+    )
+    store.replace(PREDICTIONS, predictions)
+    stored = store.read(PREDICTIONS, predictions.schema)
+    reports = {"classifier_accuracy": accuracy_report(stored, LABEL), "price_model": price_model.report(stored)}
+    side_by_side(spark, [partial(_report_models, store, name, report) for name, report in reports.items()])
+    return stored
+
+
+def product_modelling_run(
+    spark: SparkSession, data_dir: str, out: Destination = None, lenient: bool = False
+) -> DataFrame:
+    """Clean the raw offers, segment them, and train all five models from the stored labels."""
+    store = open_store(spark, out)
+    label_products(curate_products(spark, data_dir, store, lenient), "offer_id", store)
+    return train_product_models(spark, store.root, store).select(
+        F.col("example_id").alias("offer_id"),
+        "price_kg",
+        LABEL,
+        "is_test",
+        F.col("decision_tree").alias("by_tree"),
+        F.col("random_forest").alias("by_forest"),
+        F.col("linear_svm").alias("by_svm"),
+        F.col("logistic_regression").alias("by_logistic"),
+        "predicted_price_kg",
+    )

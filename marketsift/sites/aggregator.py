@@ -4,10 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketsift.functions import let
-from marketsift.functions.links import decode_base64
-from marketsift.functions.numbers import count_or_zero, digits_before
-from marketsift.functions.prices import strict_price
-from marketsift.functions.text import first_label, keyword_flags, or_default
+from marketsift.functions.numbers import count_or_zero, digits_before, strict_price
+from marketsift.functions.text import decode_base64, first_label, keyword_flags, or_default
 from marketsift.operators.cards import Field, Layout
 from marketsift.sites.listing import RentalSite, named
 

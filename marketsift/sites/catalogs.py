@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.functions.prices import pound_price, strict_price
-from marketsift.operators.cards import Field, Layout, extract_cards, of_site
+from marketsift.functions.numbers import pound_price, strict_price
+from marketsift.operators.cards import Field, Layout, extract_cards
 from marketsift.operators.merging import lookup
 
 BOOKSHOP = Layout(
@@ -30,13 +30,13 @@ def _items(priced_cards: DataFrame, crawls: DataFrame) -> DataFrame:
 
 def books(pages: DataFrame, crawls: DataFrame) -> DataFrame:
     """The bookshop's cards that have a title link and a price text. A price that does not parse is null."""
-    cards = extract_cards(of_site(pages, "bookshop"), BOOKSHOP, _PAGE_COLUMNS)
+    cards = extract_cards(pages.where(F.col("site") == "bookshop"), BOOKSHOP, _PAGE_COLUMNS)
     complete = cards.where(F.isnotnull("card.anchor") & F.isnotnull("card.price"))
     return _items(complete.withColumn("price", pound_price("card.price")), crawls)
 
 
 def marketplace_items(pages: DataFrame, crawls: DataFrame) -> DataFrame:
     """The marketplace's cards that have a title and a price, in whole units; 0 if it does not parse."""
-    cards = extract_cards(of_site(pages, "marketplace"), MARKETPLACE, _PAGE_COLUMNS)
+    cards = extract_cards(pages.where(F.col("site") == "marketplace"), MARKETPLACE, _PAGE_COLUMNS)
     complete = cards.where(F.isnotnull("card.name") & F.isnotnull("card.price"))
     return _items(complete.withColumn("price", strict_price("card.price", (".", ","))), crawls)

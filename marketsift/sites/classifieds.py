@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions import let
-from marketsift.functions.numbers import count_or_zero, digits_before, joined_count
-from marketsift.functions.prices import digits_price, strict_price
+from marketsift.functions.numbers import count_or_zero, digits_before, digits_price, joined_count, strict_price
 from marketsift.functions.text import Lexicon, is_filled, keyword_flags, or_default
-from marketsift.operators.cards import Field, Layout, extract_cards, items_by_marker, items_by_position, of_site
+from marketsift.operators.cards import Field, Layout, extract_cards, items_by_marker, items_by_position
 from marketsift.sites.listing import NO_ADDRESS, NO_DESCRIPTION, PAGE_COLUMNS, ROOMS, RentalSite, named
 
 SITE = "classifieds"
@@ -57,7 +56,7 @@ def is_valid(card: Column) -> Column:
 
 def valid_cards(pages: DataFrame, *fields: str, keep: Sequence[str] = PAGE_COLUMNS) -> DataFrame:
     """The site's valid cards, with title, price, link and the other fields named."""
-    cards = extract_cards(of_site(pages, SITE), LAYOUT.only(*VALIDITY_FIELDS, "link", *fields), keep)
+    cards = extract_cards(pages.where(F.col("site") == SITE), LAYOUT.only(*VALIDITY_FIELDS, "link", *fields), keep)
     return cards.where(is_valid(F.col("card")))
 
 

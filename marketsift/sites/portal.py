@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions import let
-from marketsift.functions.links import canonical_link
-from marketsift.functions.numbers import ASCII_SPACE, count_or_zero, digits_before, first_integer
-from marketsift.functions.prices import strict_price
-from marketsift.functions.text import contains_any, first_label, is_filled, or_default
-from marketsift.operators.cards import Field, Layout, cards_by_page, extract_cards, of_site
+from marketsift.functions.numbers import ASCII_SPACE, count_or_zero, digits_before, first_integer, strict_price
+from marketsift.functions.text import canonical_link, contains_any, first_label, is_filled, or_default
+from marketsift.operators.cards import Field, Layout, cards_by_page, extract_cards
 from marketsift.sites.listing import (
     CITIES,
     MEASURES,
@@ -116,7 +114,7 @@ def _read_sheet(page: Column) -> Column:
 
 def spec_sheets(detail_pages: DataFrame) -> DataFrame:
     """Per advert url, the ``state`` and the measures of its latest capture, which alone is parsed."""
-    own_pages = of_site(detail_pages, SITE)
+    own_pages = detail_pages.where(F.col("site") == SITE)
     latest = with_markup(own_pages.groupBy("url").agg(latest_capture().alias("detail_id")).drop("url"), own_pages)
     parsed = cards_by_page(latest, Layout(None, SHEET_FIELDS), ["url", "detail_id"])
     sheets = parsed.select("url", "detail_id", F.inline(F.array(_read_sheet(F.get("cards", 0)))))
@@ -159,7 +157,7 @@ def card_summaries(pages: DataFrame) -> DataFrame:
     layout = LAYOUT.only(*VALIDITY_FIELDS, "location", "attributes")
     stated = {name: digits_before("card.attributes", units, ASCII_SPACE) for name, units in ATTRIBUTE_UNITS.items()}
     return (
-        extract_cards(of_site(pages, SITE), layout, PAGE_COLUMNS)
+        extract_cards(pages.where(F.col("site") == SITE), layout, PAGE_COLUMNS)
         .where(is_valid(card))
         .select(
             "page_id",

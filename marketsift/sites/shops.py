@@ -7,8 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.documents import member, parse_object
-from marketsift.functions.numbers import first_comma_as_dot, first_number_text, only_digits
-from marketsift.functions.prices import dotted_price_text, join_price_parts
+from marketsift.functions.numbers import (
+    dotted_price_text,
+    first_comma_as_dot,
+    first_number_text,
+    join_price_parts,
+    only_digits,
+)
 from marketsift.functions.text import first_non_empty, first_word, or_default, strip
 from marketsift.operators.cards import Field, Layout, cards_by_site, explode_cards
 

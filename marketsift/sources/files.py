@@ -1,11 +1,34 @@
-"""The few file operations that the DataFrame API lacks, on whatever file system a path names."""
+"""The few file operations that the DataFrame API lacks, on whatever file system a path names, and CSV exports.
 
+An export keeps accents, quotes, backslashes, outer spaces and line breaks.
+"""
+
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketsift.workspace import stage
+
+log = logging.getLogger(__name__)
+
+# Quotes are doubled, as RFC 4180 and spreadsheets expect, and nothing is trimmed.
+DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# A file with quoted line breaks cannot be split between readers, so files are kept moderate.
+ROWS_PER_FILE = 500_000
 
 
 def _locate(spark: SparkSession, path: str):
@@ -69,3 +92,22 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     if not file_system.rename(new, current):
         file_system.rename(replaced, current)
         raise OSError(f"cannot move {version}-new to {path}")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read an export with a declared schema. Empty text comes back as null."""
+    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+
+
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the export at ``path`` and return it as read back.
+
+    No rows usually means a changed page layout, so the last export is then left as it is.
+    """
+    staged = stage(rows)
+    if not staged.size:
+        log.warning("nothing to export; %s is left as it is", path)
+        return staged.rows
+    replace_folder(rows.sparkSession, path, staged.rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv)
+    log.info("exported %d rows to %s", staged.size, path)
+    return read_csv(rows.sparkSession, path, rows.schema)

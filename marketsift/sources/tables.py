@@ -1,7 +1,6 @@
-"""Input tables.
+"""Reading input tables in batches of files or as streams, and dealing out pages before they are parsed.
 
-Jobs read them from ``data_dir``: a folder that holds each as ``NAME.parquet``, a single file or a
-folder of files, or else a ``Store`` in any other format.
+A job's ``data_dir`` is a folder that holds each table as ``NAME.parquet``, a single file or a folder of files.
 """
 
 import re
@@ -16,29 +15,24 @@ from pyspark.sql.types import StructType
 
 from marketsift.sources.files import is_file, list_files
 from marketsift.sources.schemas import SCHEMAS
-from marketsift.sources.store import Store, open_store
+from marketsift.sources.store import Store
 
 FILES_PER_BATCH = 4096
 
 # What one task reads, by Spark's default.
 SPLIT_BYTES = 128 << 20
 
+# Where a job finds what an earlier job stored: its ``Store``, or the folder that it was given as ``out``.
 Source = Store | str
 
 
-def read_table(spark: SparkSession, data_dir: Source, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return open_store(spark, data_dir).read(name, SCHEMAS[name])
-
-
-def read_pages(spark: SparkSession, data_dir: Source, name: str = "result_pages") -> DataFrame:
-    """Read a table of stored pages that are about to be parsed.
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Lay out stored pages, whose first column is their id, for parsing.
 
     Markup compresses well and parses slowly, so a table with too few file splits to occupy the
     cluster is dealt out by id first. A larger table is parsed where it is read, without a shuffle.
     """
-    pages = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = pages.sparkSession.sparkContext.defaultParallelism
     return pages.repartition(cores, pages.columns[0]) if pages.rdd.getNumPartitions() < cores else pages
 
 
@@ -54,34 +48,24 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def table_files(spark: SparkSession, data_dir: Source, name: str) -> DataFrame | None:
-    """The ``list_files`` of a table; None if it lies in a database."""
-    path = open_store(spark, data_dir).address(name).get("path")
-    return list_files(spark, path) if path else None
-
-
-def read_files(spark: SparkSession, data_dir: Source, name: str, paths: Sequence[str]) -> DataFrame:
-    """Read some of the ``table_files``, with the table's declared schema."""
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some of a table's files, whatever characters their paths hold, and keep its partition columns."""
     if not paths:
         return small_table(spark, [], SCHEMAS[name])
-    source = open_store(spark, data_dir)
-    root = source.address(name)["path"]
-    options = {**source.options, **({} if is_file(spark, root) else {"basePath": root})}
+    root = f"{data_dir}/{name}.parquet"
+    options = {} if is_file(spark, root) else {"basePath": root}
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return spark.read.load(literal_paths, source.format, SCHEMAS[name], **options)
+    return spark.read.schema(SCHEMAS[name]).options(**options).parquet(*literal_paths)
 
 
 def read_in_batches(
-    spark: SparkSession, data_dir: Source, name: str, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> Iterator[DataFrame]:
     """Read a table as consecutive batches of whole files, for loads that commit as they go.
 
-    A batch ends once it has ``batch_bytes``, by default what gives every core one task. A table in a
-    database is a single batch.
+    A batch ends once it has ``batch_bytes``, by default what gives every core one task.
     """
-    if (files := table_files(spark, data_dir, name)) is None:
-        yield read_table(spark, data_dir, name)
-        return
+    files = list_files(spark, f"{data_dir}/{name}.parquet")
     batch_bytes = batch_bytes or SPLIT_BYTES * spark.sparkContext.defaultParallelism
     paths, size = [], 0
     for file in sorted(files.collect()):
@@ -93,16 +77,15 @@ def read_in_batches(
     yield read_files(spark, data_dir, name, paths)
 
 
-def read_stream(spark: SparkSession, data_dir: Source, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its files, those already there and those that arrive later."""
-    source = open_store(spark, data_dir)
-    address = source.address(name)
-    if "path" in address and is_file(spark, address["path"]):
+    path = f"{data_dir}/{name}.parquet"
+    if is_file(spark, path):
         # A file stream takes a folder or a pattern; this pattern matches the one file.
-        address = source.address("{" + name + "}")
+        path = f"{data_dir}/{{{name}}}.parquet"
     # By default Spark would ignore a file that is dated a week before the newest, such as a restored one.
-    reader = spark.readStream.options(**address, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.load(format=source.format, schema=SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(path)
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from marketsift.plans.crawls.pages import page_body_text
-from marketsift.plans.products.extraction import extract_shop_b_products, extract_shop_g_products
+from marketsift.plans.products.offers import extract_shop_b_products, extract_shop_g_products
 from tests.support.tables import write_tables
 
 FETCH = dict(url="https://site.example/", captured_at=datetime(2026, 3, 2))

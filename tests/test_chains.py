@@ -9,12 +9,19 @@ import numpy as np
 import pytest
 
 from marketsift import Store
-from marketsift.plans.catalog import documents, exports, loading
-from marketsift.plans.crawls.saved import import_page_archive
-from marketsift.plans.products.cleaning import curate_products
-from marketsift.plans.products.extraction import extract_shop_g_products
+from marketsift.plans.catalog.items import (
+    analyse_catalog_export,
+    catalog_cleaning_counts,
+    category_price_report,
+    import_catalog_export,
+    load_book_catalog,
+    report_stored_books,
+    top_clothing_brands,
+)
+from marketsift.plans.crawls.pages import import_page_archive
+from marketsift.plans.products.offers import curate_products, extract_shop_g_products
 from marketsift.plans.rentals.reports import rental_analysis_run, report_stored_adverts
-from marketsift.plans.segments.market import product_segments_from_pages, segment_clean_products
+from marketsift.plans.segments.clustering import product_segments_from_pages, segment_clean_products
 from marketsift.statements import result_statements
 from tests.support import page_jobs
 from tests.support.numeric import FEATURES, brute_force_dbscan, nearest, scaled, scores_of
@@ -70,8 +77,8 @@ def test_rent_reports_start_anew_from_the_stored_adverts(spark, awkward_dir, sto
 
 
 def test_book_reports_start_anew_from_the_stored_books(spark, sample_dir, store):
-    books = [book for book in loading.load_book_catalog(spark, sample_dir, store).collect() if book.price is not None]
-    assert_same_rows(loading.report_stored_books(spark, store, store), page_jobs.book_market_from_pages(sample_dir))
+    books = [book for book in load_book_catalog(spark, sample_dir, store).collect() if book.price is not None]
+    assert_same_rows(report_stored_books(spark, store, store), page_jobs.book_market_from_pages(sample_dir))
     assert dict(store.read("reports/books_per_team").collect()) == Counter(book.team for book in books)
     dear = sorted(book[:2] for book in books if book.price > 100)
     assert dear and sorted(book[:2] for book in store.read("reports/dear_books").collect()) == dear
@@ -83,7 +90,7 @@ def test_an_export_is_analysed_line_by_line(spark, store, tmp_path, reported):
     # The cut-off line is made up for the test.
     (tmp_path / "export" / "1.jsonl").write_text(f'{json.dumps(dear)}\r\n \n{{"item": "cut\n')
     (tmp_path / "export" / "later" / "2.jsonl").write_text(json.dumps(extra))
-    assert exports.analyse_catalog_export(spark, f"{tmp_path}/export", store).collect() == [
+    assert analyse_catalog_export(spark, f"{tmp_path}/export", store).collect() == [
         ("all", None, 2, 2, 2, 1, 100, 50, 150),
         ("category", None, 2, 2, 2, 1, 100, 50, 150),
         ("damaged", None, 1, 0, 0, 0, None, None, None),
@@ -98,9 +105,9 @@ def test_an_export_is_analysed_line_by_line(spark, store, tmp_path, reported):
 def test_catalogue_jobs_give_the_same_rows_on_an_imported_export(spark, sample_dir, store, tmp_path, reported):
     lines = [row.doc.replace("\n", " ") for row in table_rows(sample_dir, "catalog_docs") if row.doc]
     (tmp_path / "export.jsonl").write_text("\n".join(lines).replace('{"', '{"nuevo": true, "', 1), encoding="utf-8")
-    exports.import_catalog_export(spark, f"{tmp_path}/export.jsonl", store)
-    for job in (documents.category_price_report, documents.catalog_cleaning_counts, documents.top_clothing_brands):
-        assert_same_rows(job(spark, store), run_sql(sample_dir, STATEMENTS[job.__name__]))
+    import_catalog_export(spark, f"{tmp_path}/export.jsonl", store)
+    for job in (category_price_report, catalog_cleaning_counts, top_clothing_brands):
+        assert_same_rows(job(spark, store.root), run_sql(sample_dir, STATEMENTS[job.__name__]))
     assert "nuevo: boolean (1)" in reported.text
 
 
@@ -119,4 +126,4 @@ def test_saved_pages_become_a_table_that_extraction_reads(spark, store, tmp_path
         (None, None, None),
         (3, hashlib.sha256("\ufffd".encode()).hexdigest(), None),
     ]
-    assert extract_shop_g_products(spark, store).select("page_id", "sku").collect() == [(1, "Dog")]
+    assert extract_shop_g_products(spark, store.root).select("page_id", "sku").collect() == [(1, "Dog")]

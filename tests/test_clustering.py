@@ -12,9 +12,15 @@ from marketsift.models.dbscan import density_clusters
 from marketsift.models.features import measure
 from marketsift.models.kmeans import SegmentModel, fit_segments
 from marketsift.operators.components import connected_components
-from marketsift.plans.segments import clustering, features
-from marketsift.plans.segments.features import FEATURES
-from marketsift.sources.tables import read_table
+from marketsift.plans.segments import clustering
+from marketsift.plans.segments.clustering import (
+    FEATURES,
+    pca_percentile_bounds,
+    product_pca_loadings,
+    product_pca_scores,
+    scale_product_features,
+)
+from marketsift.sources.schemas import SCHEMAS
 from marketsift.statements import result_statements
 from tests.support.numeric import brute_force_dbscan, complete_rows, nearest, scaled, scores_of
 from tests.support.tables import run_sql, write_tables
@@ -32,22 +38,22 @@ def test_principal_components(spark, data_dir):
     table = complete_rows(data_dir, "product_metrics")
     axes, expected = scores_of(scaled(table))
 
-    loadings = features.product_pca_loadings(spark, data_dir).toPandas().set_index("feature").loc[list(FEATURES)]
+    loadings = product_pca_loadings(spark, data_dir).toPandas().set_index("feature").loc[list(FEATURES)]
     np.testing.assert_allclose(loadings, axes, atol=1e-9)
 
-    scores = by_id(features.product_pca_scores(spark, data_dir))
+    scores = by_id(product_pca_scores(spark, data_dir))
     assert list(scores.product_id) == list(table.product_id)
     np.testing.assert_allclose(scores[["pc1", "pc2"]], expected, atol=1e-8)
 
-    bounds = by_id(features.pca_percentile_bounds(spark, data_dir))
+    bounds = by_id(pca_percentile_bounds(spark, data_dir))
     assert list(zip(bounds.component, bounds.products)) == [("pc1", len(table)), ("pc2", len(table))]
     np.testing.assert_allclose(bounds[["p01", "p99"]], np.percentile(expected, [1, 99], axis=0).T, atol=1e-8)
 
 
 def test_one_product_has_no_components(spark, tmp_path):
     folder = write_tables(tmp_path, product_metrics=products([(1.0, 2.0, 3, 4.0), (None, 1.0, 1, 1.0)]))
-    assert features.scale_product_features(spark, folder).collect() == [(0, 0.0, 0.0, 0.0, 0.0)]
-    for job in (features.product_pca_loadings, features.pca_percentile_bounds, clustering.segment_market_map):
+    assert scale_product_features(spark, folder).collect() == [(0, 0.0, 0.0, 0.0, 0.0)]
+    for job in (product_pca_loadings, pca_percentile_bounds, clustering.segment_market_map):
         assert job(spark, folder).collect() == []
     assert clustering.product_density_clusters(spark, folder).collect() == [(0, -1, "noise")]
     assert clustering.segment_products(spark, folder).collect() == [(0, None, 1.0, 2.0, 3, 4.0, 0, 0.0)]
@@ -82,7 +88,7 @@ def test_segments_are_stored_with_their_model(spark, data_dir, tmp_path, reporte
 
 
 def test_segments_do_not_depend_on_the_input_layout(spark, sample_dir):
-    rows = read_table(spark, sample_dir, "product_metrics")
+    rows = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{sample_dir}/product_metrics.parquet")
     first, second = (fit_segments(layout, measure(layout, FEATURES), k=6) for layout in (rows, rows.repartition(7)))
     np.testing.assert_allclose(first.centres, second.centres, rtol=1e-9)
 

@@ -4,9 +4,8 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-from marketsift.plans.products.profiles import sample_products
-from marketsift.plans.products.reports import approx_shop_price_percentiles
-from marketsift.plans.rentals.history import approx_distinct_listings
+from marketsift.plans.products.reports import approx_shop_price_percentiles, sample_products
+from marketsift.plans.rentals.listings import approx_distinct_listings
 from marketsift.statements import result_statements
 from tests.support.tables import run_sql, table_rows
 

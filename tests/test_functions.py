@@ -8,8 +8,24 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marketsift.functions import aggregates, documents, links, numbers, packs, prices, text, times
-from marketsift.plans.products.cleaning import NO_SPECIALTY, SPECIALTIES
+from marketsift.functions import documents, numbers, text
+from marketsift.functions.numbers import (
+    comma_price,
+    digits_price,
+    exact_mean,
+    first_amount,
+    in_euros,
+    join_price_parts,
+    listed_unit_price,
+    money_label,
+    pack_weight,
+    pack_weight_by_unit,
+    pound_price,
+    rounded_stddev,
+    strict_price,
+)
+from marketsift.functions.text import canonical_link, clock_micros, decode_base64, parse_capture_time, week_of
+from marketsift.plans.products.offers import NO_SPECIALTY, SPECIALTIES
 
 HUGE = "9" * 400
 DEEP = "[" * 20_000 + "]" * 20_000
@@ -37,29 +53,29 @@ CASES = {
         {"piso 3, 55\xa0m2": "55", "54,5 m²": "5", "55 km2": None, "1" * 200_000: None},
     ),
     "strict_price": (
-        prices.strict_price,
+        strict_price,
         {"$520.000": 520000.0, "$ 450.000/mes": 450000.0, "$520.000\n-5%": 0.0, "UF 15": 0.0, None: 0.0},
     ),
-    "digits_price": (prices.digits_price, {"$520.000\n-5%": 5200005.0, "UF 15": 15.0, "Consultar": 0.0, HUGE: 0.0}),
-    "first_amount": (prices.first_amount, {"$520.000\n-5%": 520000.0, "UF 15": 15.0, "": 0.0}),
-    "pound_price": (prices.pound_price, {"£1,045.17": 1045.17, "n/a": None, "Â£5": None}),
-    "comma_price": (prices.comma_price, {"54,99 €": 54.99, "1.234,56 €": None, "Agotado": None}),
-    "join_price_parts": (lambda c: prices.join_price_parts(c, F.lit("99")), {"24,": "24.99", None: "0.99"}),
-    "in_euros": (lambda c: prices.in_euros(F.lit(49000.0), c), {"CLP": 50.0, "EUR": 49000.0, None: 49000.0}),
+    "digits_price": (digits_price, {"$520.000\n-5%": 5200005.0, "UF 15": 15.0, "Consultar": 0.0, HUGE: 0.0}),
+    "first_amount": (first_amount, {"$520.000\n-5%": 520000.0, "UF 15": 15.0, "": 0.0}),
+    "pound_price": (pound_price, {"£1,045.17": 1045.17, "n/a": None, "Â£5": None}),
+    "comma_price": (comma_price, {"54,99 €": 54.99, "1.234,56 €": None, "Agotado": None}),
+    "join_price_parts": (lambda c: join_price_parts(c, F.lit("99")), {"24,": "24.99", None: "0.99"}),
+    "in_euros": (lambda c: in_euros(F.lit(49000.0), c), {"CLP": 50.0, "EUR": 49000.0, None: 49000.0}),
     "money_label": (
-        lambda c: prices.money_label(c.cast("double")),
+        lambda c: money_label(c.cast("double")),
         {"616500.5": "$616,501", "2.5": "$3", "1499999.49": "$1,499,999"},
     ),
-    "listed_unit_price": (packs.listed_unit_price, {"12 kg 5,42 €/kg": 5.42, "2,5 kg 8,00 €/kg": 2.5, "12 kg": None}),
+    "listed_unit_price": (listed_unit_price, {"12 kg 5,42 €/kg": 5.42, "2,5 kg 8,00 €/kg": 2.5, "12 kg": None}),
     "pack_weight": (
-        packs.pack_weight,
+        pack_weight,
         {"2,5 kg": 2.5, "12 x 400 g": 0.4, "12 Kg": 0.012, "400 g 9,50 €/kg": 400.0, "3\xa0kg": None},
     ),
-    "pack_weight_by_unit": (packs.pack_weight_by_unit, {"12 Kg": 12.0, "400 g 9,50 €/kg": 0.4, "800GR": 0.8}),
+    "pack_weight_by_unit": (pack_weight_by_unit, {"12 Kg": 12.0, "400 g 9,50 €/kg": 0.4, "800GR": 0.8}),
     "canonical_link": (
-        links.canonical_link, {"https://a.example/x?p=1#f": "https://a.example/x", "a#b?c": "a", "": ""}
+        canonical_link, {"https://a.example/x?p=1#f": "https://a.example/x", "a#b?c": "a", "": ""}
     ),
-    "decode_base64": (links.decode_base64, {"L2E=": "/a", "L2E": None, "a": None, "L2E=L2E=": None, "L2 E=": None}),
+    "decode_base64": (decode_base64, {"L2E=": "/a", "L2E": None, "a": None, "L2E=L2E=": None, "L2 E=": None}),
     "json_type": (
         lambda c: documents.json_type(documents.member(documents.parse_object(c), "a")),
         {'{"a": 1e3}': "number", '{"a": "1"}': "string", '{"a": null}': "null", '{"A": 1}': None}
@@ -74,16 +90,16 @@ CASES = {
         | {'{"a": "x", "b": [1,]}': None, '{"a": "x", "b": [NaN]}': None, """{"a": "x", "b": ['c']}""": None},
     ),
     "parse_capture_time": (
-        times.parse_capture_time,
+        parse_capture_time,
         {"2026-03-29 02:30:00": datetime(2026, 3, 29, 2, 30), "2026-02-30 10:00:00": None}
         | {"2026-03-02 24:00:00": None, "2026-03-02 10:00:00\n": None, "2026-03-02": None},
     ),
     "week_of": (
-        lambda c: times.week_of(c.cast("timestamp_ntz")),
+        lambda c: week_of(c.cast("timestamp_ntz")),
         {"2026-03-08 23:59:59": date(2026, 3, 2), "2026-03-09 00:00:00": date(2026, 3, 9)},
     ),
     "clock_micros": (
-        lambda c: times.clock_micros(c.cast("timestamp_ntz")),
+        lambda c: clock_micros(c.cast("timestamp_ntz")),
         {"1969-12-31 23:59:59.5": -500_000, "2026-03-29 02:30:00": 1_774_751_400_000_000},
     ),
     "above": (lambda c: numbers.above(c.cast("double"), 1000), {"1000": False, "1001": True, "NaN": False}),
@@ -112,14 +128,14 @@ def test_base64_loses_exactly_the_bytes_that_are_not_utf8(spark):
     ]
     payloads = [b"".join(chance.choices(pieces, k=8)) for _ in range(500)]
     encoded = spark.createDataFrame([(base64.b64encode(payload).decode(),) for payload in payloads], "value string")
-    decoded = [row[0] for row in encoded.select(links.decode_base64("value")).collect()]
+    decoded = [row[0] for row in encoded.select(decode_base64("value")).collect()]
     assert decoded == [payload.decode("utf-8", "ignore") for payload in payloads]
 
 
 def test_ties_round_half_up_on_the_written_values(spark):
     groups = {"mean": [1.0, 1.01], "spread": [8.1, 8.1, 8.1, 8.11], "vast": [1e30, 3e30], "none": [None]}
     rows = spark.createDataFrame([(key, v) for key, values in groups.items() for v in values], "key string, v double")
-    result = rows.groupBy("key").agg(aggregates.exact_mean("v", 2), aggregates.rounded_stddev("v", 2)).collect()
+    result = rows.groupBy("key").agg(exact_mean("v", 2), rounded_stddev("v", 2)).collect()
     assert {key: figures for key, *figures in result} == {
         "mean": [1.01, 0.01],
         "spread": [8.1, 0.01],

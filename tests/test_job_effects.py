@@ -7,14 +7,34 @@ import pandas as pd
 import pytest
 
 from marketsift import Store
-from marketsift.plans.catalog import documents, loading
+from marketsift.plans.catalog.items import (
+    book_market_from_pages,
+    category_price_report,
+    load_book_catalog,
+    marketplace_brand_prices,
+    top_clothing_brands,
+)
 from marketsift.plans.crawls import pages
-from marketsift.plans.products import cleaning, exploration, reports
-from marketsift.plans.products import extraction as shop_extraction
-from marketsift.plans.rentals import adverts, extraction, snapshot
+from marketsift.plans.products import reports
+from marketsift.plans.products.offers import (
+    CLEAN_PRODUCTS,
+    collect_shop_products,
+    curate_products,
+    dedupe_shop_products,
+    extract_shop_b_products,
+    normalize_product_offers,
+    rating_review_readings,
+)
+from marketsift.plans.products.reports import compare_markets, product_eda_run
 from marketsift.plans.rentals import reports as rent_reports
-from marketsift.plans.rentals.reports import rent_by_feature
-from marketsift.plans.segments.features import category_codes
+from marketsift.plans.rentals.listings import (
+    SNAPSHOT,
+    consolidate_listings,
+    extract_aggregator_listings,
+    rental_snapshot_from_pages,
+)
+from marketsift.plans.rentals.reports import ADVERTS, load_rental_ads, rent_by_feature
+from marketsift.plans.segments.clustering import category_codes
 from marketsift.statements import result_statements
 from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 
@@ -31,18 +51,18 @@ def page(site, html, page_id=1):
     return dict(page_id=page_id, crawl_id=1, site=site, url="https://site.example/", captured_at=NOON, html=html)
 
 
-@pytest.mark.parametrize("job", [snapshot.consolidate_listings, snapshot.rental_snapshot_from_pages])
+@pytest.mark.parametrize("job", [consolidate_listings, rental_snapshot_from_pages])
 def test_the_snapshot_is_kept_if_every_site_is_empty(spark, store, tmp_path, reported, job):
-    store.replace(snapshot.SNAPSHOT, spark.sql("SELECT 'earlier' AS link"))
+    store.replace(SNAPSHOT, spark.sql("SELECT 'earlier' AS link"))
     empty = write_tables(tmp_path, sites=[], listing_records=[], result_pages=[], detail_pages=[])
     assert job(spark, empty, store).collect() == []
-    assert store.read(snapshot.SNAPSHOT).collect() == [("earlier",)]
+    assert store.read(SNAPSHOT).collect() == [("earlier",)]
     assert "no site delivered any record" in reported.text
 
 
 def test_consolidation_warns_of_a_silent_site_and_replaces_the_snapshot(spark, awkward_dir, store, reported):
-    first = set(snapshot.consolidate_listings(spark, awkward_dir, store).collect())
-    second = snapshot.consolidate_listings(spark, awkward_dir, store).collect()
+    first = set(consolidate_listings(spark, awkward_dir, store).collect())
+    second = consolidate_listings(spark, awkward_dir, store).collect()
     assert len(second) == len(first) and set(second) == first
     assert "aggregator delivered no records" in reported.text
     assert f"the snapshot holds {len(first)} listings" in reported.text
@@ -50,20 +70,20 @@ def test_consolidation_warns_of_a_silent_site_and_replaces_the_snapshot(spark, a
 
 def test_adverts_are_appended_batch_by_batch(spark, store, tmp_path):
     folder = write_tables(tmp_path / "in box", rental_ads=[{"ad_id": 0, "title": " ", "price_text": "$1"}])
-    assert adverts.load_rental_ads(spark, folder, store).collect() == []
+    assert load_rental_ads(spark, folder, store).collect() == []
     assert not Path(store.root).exists()
 
     write_tables(folder, rental_ads=[{"ad_id": 1, "title": "Piso", "price_text": "$1"}])
-    assert adverts.load_rental_ads(spark, folder, store).count() == 1
+    assert load_rental_ads(spark, folder, store).count() == 1
     # A made-up broken file, named so that it is loaded last.
     Path(folder, "rental_ads.parquet", "z.parquet").write_text("not a Parquet file")
     with pytest.raises(Exception, match="z.parquet"):
-        adverts.load_rental_ads(spark, folder, store, batch_bytes=1)
-    assert store.read(adverts.ADVERTS).count() == 2
+        load_rental_ads(spark, folder, store, batch_bytes=1)
+    assert store.read(ADVERTS).count() == 2
 
 
 def test_only_loaded_books_enter_the_collection(spark, awkward_dir, store, reported):
-    books = loading.load_book_catalog(spark, awkward_dir, store).collect()
+    books = load_book_catalog(spark, awkward_dir, store).collect()
     for outcome, collection in {"loaded": "books", "rejected": "rejected_books"}.items():
         expected = sorted((book.page_id, book.card_pos, book.price_text) for book in books if book.outcome == outcome)
         assert sorted(store.read(collection).select("page_id", "card_pos", "price_text").collect()) == expected
@@ -72,7 +92,7 @@ def test_only_loaded_books_enter_the_collection(spark, awkward_dir, store, repor
 
 def test_shops_without_offers_do_not_stop_collection(spark, store, tmp_path, reported):
     folder = write_tables(tmp_path, crawls=[], result_pages=[page("shop_g", "<div class=product-tile>")])
-    assert [shop_extraction.collect_shop_products(spark, folder, store).count() for _ in range(2)] == [1, 2]
+    assert [collect_shop_products(spark, folder, store).count() for _ in range(2)] == [1, 2]
     assert "shop_g: 1 offers stored" in reported.text and "shop_a: 0 offers stored" in reported.text
 
 
@@ -80,8 +100,8 @@ def test_extraction_reports_what_it_found(spark, tmp_path, reported):
     priced = "<div class=isk-product-card data-itemid=1><i class=isk-product-card__price data-min-price=2></div>"
     fetched = [page("shop_b", f"{priced}<div class=isk-product-card>"), page("aggregator", "<p>captcha", page_id=2)]
     folder = write_tables(tmp_path, result_pages=fetched, detail_pages=[])
-    shop_extraction.extract_shop_b_products(spark, folder)
-    extraction.extract_aggregator_listings(spark, folder)
+    extract_shop_b_products(spark, folder)
+    extract_aggregator_listings(spark, folder)
     assert "shop_b: 2 cards detected, 1 kept" in reported.text
     assert "1 of 1 aggregator pages have no cards, such as page 2" in reported.text
 
@@ -97,9 +117,9 @@ def test_callers_choose_the_selectors(spark, tmp_path):
 
 
 def test_exploration_delivers_its_reports(spark, awkward_dir, store, reported):
-    exploration.product_eda_run(spark, awkward_dir, store)
-    exploration.compare_markets(spark, awkward_dir, store, dedupe=True)
-    clean, folder = table_rows(store.root, cleaning.CLEAN_PRODUCTS), store.path("reports")
+    product_eda_run(spark, awkward_dir, store)
+    compare_markets(spark, awkward_dir, store, dedupe=True)
+    clean, folder = table_rows(store.root, CLEAN_PRODUCTS), store.path("reports")
     assert f"400 offers before cleaning, {len(clean)} after" in reported.text
     assert not hasattr(clean[0], "brand_code")
     assert len(list(Path(folder).glob("*.parquet"))) == 11
@@ -107,12 +127,12 @@ def test_exploration_delivers_its_reports(spark, awkward_dir, store, reported):
     assert table_rows(folder, "product_duplicates")[0].total_rows == len(clean)
     for name in ("brand_dispersion", "brand_specialty_prices"):
         assert sum(row.products for row in table_rows(folder, name)) == len(clean)
-    deduplicated = cleaning.dedupe_shop_products(spark, awkward_dir).count()
+    deduplicated = dedupe_shop_products(spark, awkward_dir).count()
     assert sum(row.offers for row in table_rows(folder, "offers_per_shop")) == deduplicated
 
 
 def test_side_reports_of_the_market_comparison(spark, awkward_dir, store):
-    exploration.compare_markets(spark, awkward_dir, store)
+    compare_markets(spark, awkward_dir, store)
     assert_same_rows(store.read("reports/shop_price_boxes"), run_sql(awkward_dir, STATEMENTS["shop_price_boxes"]))
     offers = pd.DataFrame(run_sql(awkward_dir, STATEMENTS["normalize_product_offers"]))
     missing = {row.column_name: row.missing for row in store.read("reports/offer_missing_values").collect()}
@@ -123,7 +143,7 @@ def test_side_reports_of_the_market_comparison(spark, awkward_dir, store):
 
 
 def test_side_reports_of_the_exploratory_run(spark, awkward_dir, store, tmp_path):
-    exploration.product_eda_run(spark, awkward_dir, store)
+    product_eda_run(spark, awkward_dir, store)
     assert_same_rows(store.read("reports/unit_price_outliers"), run_sql(awkward_dir, STATEMENTS["unit_price_outliers"]))
     clean = run_sql(awkward_dir, STATEMENTS["curate_products"])
     missing = {row.column_name: row.missing for row in store.read("reports/product_missing_values").collect()}
@@ -138,8 +158,8 @@ def test_side_reports_of_the_exploratory_run(spark, awkward_dir, store, tmp_path
         (rent_reports.amenity_study, "listings"),
         (rent_reports.portal_room_report, "listings"),
         (rent_reports.rental_analysis_run, "listings"),
-        (loading.marketplace_brand_prices, "products"),
-        (loading.book_market_from_pages, "books"),
+        (marketplace_brand_prices, "products"),
+        (book_market_from_pages, "books"),
     ],
 )
 def test_a_second_run_adds_to_the_collection_that_is_reported(spark, awkward_dir, store, job, count):
@@ -157,9 +177,9 @@ def test_coded_products_carry_the_codes_of_the_dictionaries(spark, awkward_dir,
 
 
 def test_rankings_and_deduplication_report_their_counts(spark, awkward_dir, reported):
-    brands = documents.top_clothing_brands(spark, awkward_dir, count=1000).collect()
+    brands = top_clothing_brands(spark, awkward_dir, count=1000).collect()
     assert f"{sum(row.products for row in brands)} products of {len(brands)} brands" in reported.text
-    kept = cleaning.dedupe_shop_products(spark, awkward_dir).count()
+    kept = dedupe_shop_products(spark, awkward_dir).count()
     assert f"400 offers before deduplication, {kept} after" in reported.text
 
 
@@ -173,8 +193,8 @@ def test_cleaned_products_can_be_queried_by_name(spark, awkward_dir):
     [
         (reports.brand_dispersion, "avg_price_kg"),
         (reports.brand_price_ranking, "avg_price_kg"),
-        (documents.category_price_report, "avg_price"),
-        (loading.marketplace_brand_prices, "avg_price"),
+        (category_price_report, "avg_price"),
+        (marketplace_brand_prices, "avg_price"),
     ],
 )
 def test_reports_put_the_dearest_first(spark, sample_dir, job, column):
@@ -192,16 +212,16 @@ def test_options_correct_the_literal_readings(spark, tmp_path):
     folder = write_tables(tmp_path, rental_ads=[{"ad_id": 1, "price_text": "$370.000\n-5%"}], raw_products=[offer])
     assert rent_by_feature(spark, folder).collect() == []
     assert {row.avg_price for row in rent_by_feature(spark, folder, reading="first_amount").collect()} == {370_000}
-    assert cleaning.normalize_product_offers(spark, folder).first().eur_per_kg == 5000
-    assert cleaning.normalize_product_offers(spark, folder, weigh_by_unit=True).first().eur_per_kg == 5
+    assert normalize_product_offers(spark, folder).first().eur_per_kg == 5000
+    assert normalize_product_offers(spark, folder, weigh_by_unit=True).first().eur_per_kg == 5
 
 
 def test_the_lenient_reading_wins_offers_back(spark, tmp_path):
     offer = dict(offer_id=1, sku="a", price_text="9", format_text="1,5 kg", rating_text="4,5", reviews_text="1.234")
     folder = write_tables(tmp_path, raw_products=[offer])
-    assert cleaning.rating_review_readings(spark, folder).first()[4:] == (None, 4.5, None, 1234, "recovered")
-    assert cleaning.curate_products(spark, folder).select("rating", "reviews").first() == (None, None)
-    assert cleaning.curate_products(spark, folder, lenient=True).select("rating", "reviews").first() == (4.5, 1234)
+    assert rating_review_readings(spark, folder).first()[4:] == (None, 4.5, None, 1234, "recovered")
+    assert curate_products(spark, folder).select("rating", "reviews").first() == (None, None)
+    assert curate_products(spark, folder, lenient=True).select("rating", "reviews").first() == (4.5, 1234)
 
 
 def test_callers_replace_the_rent_band_the_cities_and_the_keywords(spark, tmp_path):

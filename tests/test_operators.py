@@ -8,14 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketsift.operators.asof import first_event_after
 from marketsift.operators.cards import Field, page_fields
 from marketsift.operators.categories import Codebook
 from marketsift.operators.components import connected_components
-from marketsift.operators.merging import latest_per_key, lookup, salted_lookup, union_sources
+from marketsift.operators.merging import first_event_after, latest_per_key, lookup, salted_lookup
 from marketsift.operators.ordering import first_per_group, number_rows, running_total
 from marketsift.operators.paging import walk_links
-from marketsift.operators.quantiles import box_statistics, exact_percentiles
+from marketsift.operators.profiling import box_statistics, exact_percentiles
 from marketsift.workspace import stage, stage_as_table
 
 
@@ -24,11 +23,6 @@ def hot_key(chance):
     return chance.choice(["hot", None, f"k{chance.randrange(20)}"])
 
 
-def test_sources_are_pooled_by_column_name(spark):
-    pooled = union_sources([spark.sql("SELECT 1 AS a, 'x' AS b"), spark.sql("SELECT 'y' AS b, 2.5D AS c")])
-    assert sorted(pooled.collect(), key=lambda row: row.b) == [(1, "x", None), (None, "y", 2.5)]
-
-
 def test_latest_per_key_keeps_one_row_even_for_null_and_is_idempotent(spark):
     rows = spark.createDataFrame(
         [("a", 1, 9), ("a", 2, 1), ("a", 2, 3), ("a", 2, 3), (None, 1, 4), (None, 0, 5)], "k string, t int, id int"

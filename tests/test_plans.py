@@ -7,7 +7,7 @@ import pytest
 from marketsift.cli import find_jobs
 from marketsift.operators import cards
 from marketsift.sites import aggregator, listing
-from marketsift.sources.tables import read_table
+from marketsift.sources.schemas import SCHEMAS
 from tests.support import page_jobs
 from tests.support.tables import table_rows
 
@@ -74,7 +74,8 @@ def test_the_snapshot_parses_each_page_table_once_and_keeps_no_card_text(spark,
     JOBS["rental_snapshot_from_pages"](spark, sample_dir)
     assert ["page_id" in pages.columns for pages in parsed] == [True, False]
     sites = [aggregator.LISTINGS]
-    staged = listing.stage_cards(listing.parse_pages(read_table(spark, sample_dir, "result_pages"), sites), sites)
+    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{sample_dir}/result_pages.parquet")
+    staged = listing.stage_cards(listing.parse_pages(result_pages, sites), sites)
     assert staged.size and "text" not in staged.rows.schema.simpleString()
 
 

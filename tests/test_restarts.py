@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from marketsift import Store
 from marketsift.cli import find_jobs
-from marketsift.plans.rentals.deliveries import listing_table
+from marketsift.plans.rentals.listings import listing_table
 from marketsift.sources import merged_table
 from marketsift.statements import result_statements
-from marketsift.streaming.listings import snapshot_table
+from marketsift.streaming.jobs import snapshot_table
 from tests.support import page_jobs
 from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from marketsift import Store
-from marketsift.plans.products.cleaning import curate_products
+from marketsift.plans.crawls.pages import import_collection
+from marketsift.plans.products.offers import curate_products
 from marketsift.plans.rentals.reports import consolidated_rent_report
-from marketsift.sources.csv_files import export_csv
-from marketsift.sources.tables import from_records, read_page_files, read_table
+from marketsift.sources.files import export_csv
+from marketsift.sources.schemas import SCHEMAS
+from marketsift.sources.tables import from_records, read_page_files
 from marketsift.statements import result_statements
-from marketsift.streaming.listings import stream_listing_snapshot
+from marketsift.streaming.jobs import stream_listing_snapshot
 from marketsift.workspace import fresh_folder, shared_folder
 from tests.support.tables import assert_same_rows, run_sql, write_tables
 
@@ -40,11 +42,13 @@ def test_a_failed_refresh_leaves_the_last_good_table(spark, tmp_path):
     assert store.read("clean_products").select("offer_id", "sku").collect() == [(1, "a")]
 
 
-def test_jobs_read_their_input_from_a_store_of_json_documents(spark, awkward_dir, tmp_path):
+def test_jobs_run_on_an_imported_collection_of_json_documents(spark, awkward_dir, tmp_path):
     exported = Store(spark, str(tmp_path), "json")
-    exported.replace("listing_records", read_table(spark, awkward_dir, "listing_records"))
+    listing_records = spark.read.schema(SCHEMAS["listing_records"]).parquet(f"{awkward_dir}/listing_records.parquet")
+    exported.replace("listing_records", listing_records)
+    import_collection(spark, exported.root, f"{tmp_path}/tables", "listing_records", "json")
     for job in (consolidated_rent_report, stream_listing_snapshot):
-        assert_same_rows(job(spark, exported), run_sql(awkward_dir, result_statements()[job.__name__]))
+        assert_same_rows(job(spark, f"{tmp_path}/tables"), run_sql(awkward_dir, result_statements()[job.__name__]))
 
 
 def test_a_connector_is_given_its_options_and_the_collection(spark, tmp_path):

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from marketsift import Store
-from marketsift.plans.segments import modelling, supervised
+from marketsift.plans.segments import supervised
+from marketsift.plans.segments.supervised import product_modelling_run, train_product_models
 from marketsift.workspace import side_by_side
 from tests.support.numeric import FEATURES, complete_rows, least_squares, scaled
 from tests.support.tables import table_rows, write_tables
@@ -139,14 +140,14 @@ def test_the_number_of_classes_has_a_limit_that_can_be_set(spark, awkward_dir):
 
 
 def test_all_models_train_from_stored_labels_alone(spark, data_dir, examples, predictions):
-    found = by_id(modelling.train_product_models(spark, data_dir))
+    found = by_id(train_product_models(spark, data_dir))
     assert all(found[kind].equals(rows.predicted) for kind, rows in predictions.items())
     np.testing.assert_allclose(found.predicted_price_kg, least_squares(examples, examples.is_test))
 
 
 def test_modelling_run(spark, sample_dir, tmp_path):
     store = Store(spark, str(tmp_path))
-    result = by_id(modelling.product_modelling_run(spark, sample_dir, store))
+    result = by_id(product_modelling_run(spark, sample_dir, store))
     clean, tested = complete_rows(store.root, "clean_products"), result[result.is_test]
     assert list(result.offer_id) == list(clean.offer_id) == list(
         complete_rows(store.root, "labelled_products").example_id
