@@ -6,6 +6,10 @@ every window in it. Positions are joined on their fingerprint, and each match is
 forwards to the ends of the windows that chose it. Extensions that agree are the same run: the earliest
 stays, and the later ones, which overlap into the whole repeated stretch, are deleted.
 
+Headers, footers and licence lines are too short for such a window. They are told from chance repeats by a
+count over all documents: a line that occurs in ``min_texts`` different texts is a window by itself, and two
+such lines in a row are one too, which spans the blank lines between them.
+
 A position is compared with the earliest one of its run and never with each of the others, so a line
 that a third of the corpus shares costs no more per row than any other.
 """
@@ -23,6 +27,7 @@ from marketsift.workspace import stage_as_table
 
 MIN_LINES = 3
 MIN_CHARS = 200
+MIN_TEXTS = 3
 
 
 def _neighbourhoods(reach: int) -> Column:
@@ -86,6 +91,38 @@ def _extended_matches(fingerprints: DataFrame) -> DataFrame:
     )
 
 
+def _boilerplate_runs(docs: DataFrame, min_chars: int, min_texts: int) -> DataFrame:
+    """Each ``run`` of one or two short lines that each occur in ``min_texts`` different texts, and its ``place``."""
+    line, following = F.col("near")[1], F.col("near")[2]
+    short_lines = stage_as_table(
+        docs.select(document_key().alias("document"), "text")
+        .select("document", F.explode_outer(_neighbourhoods(1)).alias("near"))
+        .where(line["chars"] < min_chars)
+        .select(
+            "document",
+            line["hash"].alias("hash"),
+            line["number"].alias("number"),
+            following["hash"].alias("next_hash"),
+            following["number"].alias("next_number"),
+        )
+    ).rows
+    texts = short_lines.groupBy("hash").agg(F.count_distinct("document.variant").alias("texts"))
+    recurring = stage_as_table(texts.where(F.col("texts") >= min_texts).select("hash"), size=32 * F.count("*"))
+    singles = lookup(short_lines, recurring.rows, "hash", "semi", recurring.figures["size"])
+    pairs = lookup(singles, recurring.rows.toDF("next_hash"), "next_hash", "semi", recurring.figures["size"])
+
+    first_line = F.col("number").alias("first_line")
+    one_line_runs = singles.select(
+        F.array("hash").alias("run"),
+        F.struct("document", first_line, F.col("number").alias("last_line")).alias("place"),
+    )
+    two_line_runs = pairs.select(
+        F.array("hash", "next_hash").alias("run"),
+        F.struct("document", first_line, F.col("next_number").alias("last_line")).alias("place"),
+    )
+    return one_line_runs.unionByName(two_line_runs)
+
+
 def _later_places(runs: DataFrame) -> DataFrame:
     places = runs.groupBy("run").agg(F.min("place").alias("earliest"), F.count("*").alias("places"))
     repeated = lookup(runs, places.where(F.col("places") > 1), "run", "inner")
@@ -93,11 +130,16 @@ def _later_places(runs: DataFrame) -> DataFrame:
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, drop_emptied: bool = False
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    drop_emptied: bool = False,
+    min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
     """Every row, its ``text`` without the runs of lines that also start earlier, and ``n_removed_lines``.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters. Earlier is a smaller ``doc_id``,
+    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, or, however short it is, if each
+    of its lines occurs in ``min_texts`` different texts; copies of a text are one. Earlier is a smaller ``doc_id``,
     or the same document further up; runs are judged on the input, so the first occurrence of every line
     stays. Lines end at ``\\n`` and are compared by a 64-bit hash. Lines without a word are skipped in
     matching and go only from within a deleted run. With ``drop_emptied``, a row that loses every word goes.
@@ -107,7 +149,8 @@ def delete_repeated_lines(
     their text. Other columns are passed on, unless named ``n_removed_lines``. An empty table stays empty.
     """
     fingerprints = stage_as_table(winnow(docs, min_lines, min_chars)).rows
-    later = _later_places(stage_as_table(_extended_matches(fingerprints)).rows)
+    runs = _extended_matches(fingerprints).unionByName(_boilerplate_runs(docs, min_chars, min_texts))
+    later = _later_places(stage_as_table(runs).rows)
     lines = later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     deletions = stage_as_table(
         lines.groupBy("document").agg(F.collect_set("line").alias("deleted")),
@@ -127,7 +170,7 @@ def delete_repeated_lines(
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of three lines or 200 characters that occurred earlier."""
+    """Every text without the boilerplate lines and the runs of three lines or 200 characters that occurred earlier."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     cleaned = delete_repeated_lines(spread(docs))
     return cleaned.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "n_removed_lines")

@@ -71,15 +71,17 @@ def simhash_groups(texts, max_distance=3):
     return {doc_id: (f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in texts}
 
 
-def without_repeated_lines(texts, min_lines=3, min_chars=200):
+def without_repeated_lines(texts, min_lines=3, min_chars=200, min_texts=3):
     """Each text and the number of its lines that go, from every run of every length."""
+    texts_with = Counter(line for text in set(texts) for line in set((text or "").split("\n")))
     seen = set()
     for text in texts:
         lines = (text or "").split("\n")
         numbers, deleted = [number for number, line in enumerate(lines) if words_of(line)], set()
         for first, stop in combinations(range(len(numbers) + 1), 2):
             run = tuple(lines[number] for number in numbers[first:stop])
-            if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+            is_long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+            if run in seen and (is_long or all(texts_with[line] >= min_texts for line in run)):
                 deleted.update(range(numbers[first], numbers[stop - 1] + 1))
             seen.add(run)
         yield text and "\n".join(line for number, line in enumerate(lines) if number not in deleted), len(deleted)

@@ -18,16 +18,38 @@ def test_later_runs_go_and_short_repeats_stay(spark):
     passage = prose(1, 60, 60)
     texts = [f"a\nb\nc\nd\n{passage}\nend", "x\nb\n\nc\nd\ny", "a\nb\nz", f"new\n{passage}\nend\n", "q\nq\nq\nq\nq"]
     expected = [(texts[0], 0), ("x\ny", 4), (texts[2], 0), ("new\n", 2), ("q", 4)]
+    assert cleaned(delete_repeated_lines(documents(spark, texts), min_texts=4)) == expected
+    # By default "b", which three texts have, is boilerplate, and "a", which two have, is not.
+    expected[2] = ("a\nz", 1)
     assert cleaned(delete_repeated_lines(documents(spark, texts))) == expected
 
 
+def test_a_short_footer_in_a_third_of_the_rows_stays_only_in_the_first(spark):
+    bodies = [prose(number) for number in range(30)]
+    # The footer is made up for the test.
+    texts = [body if number % 3 else f"{body}\nAll rights reserved." for number, body in enumerate(bodies)]
+    expected = [(texts[0], 0), *((bodies[number], int(number % 3 == 0)) for number in range(1, 30))]
+    assert cleaned(delete_repeated_lines(documents(spark, texts))) == expected
+
+
+def test_two_lines_of_boilerplate_go_with_the_blank_between_them(spark):
+    texts = [f"top\n\nmenu\n{own}" for own in "abc"]
+    assert cleaned(delete_repeated_lines(documents(spark, texts))) == [(texts[0], 0), ("b", 3), ("c", 3)]
+
+
+def test_copies_of_one_text_do_not_make_a_line_boilerplate(spark):
+    texts = [*["yes\na"] * 3, "yes\nb\nyes\nc\nyes"]
+    assert cleaned(delete_repeated_lines(documents(spark, texts))) == [(text, 0) for text in texts]
+
+
+@pytest.mark.parametrize("min_texts", [3, 58, 1000])
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 200), (3, 9), (5, 200)])
-def test_random_texts_match_brute_force(spark, min_lines, min_chars):
+def test_random_texts_match_brute_force(spark, min_lines, min_chars, min_texts):
     chance = random.Random(min_lines)
     lines = ["a", "b", "cc", "é é", "a long line", "", " "]
     texts = [*ODD_TEXTS, *("\n".join(chance.choices(lines, k=chance.randrange(25))) for _ in range(80))]
-    found = cleaned(delete_repeated_lines(documents(spark, texts), min_lines, min_chars))
-    assert found == list(without_repeated_lines(texts, min_lines, min_chars))
+    found = cleaned(delete_repeated_lines(documents(spark, texts), min_lines, min_chars, min_texts=min_texts))
+    assert found == list(without_repeated_lines(texts, min_lines, min_chars, min_texts))
 
 
 def test_only_window_minima_are_fingerprints(spark):
