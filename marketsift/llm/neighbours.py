@@ -3,10 +3,12 @@
 A vector is represented by its nearest pivots, in order. The index is dealt into shards of a bounded
 size, and each shard posts its vectors in an inverted file with one list per pivot. A query reads the
 lists of its own nearest pivots, ranks the vectors by Spearman's footrule between the two orders, and
-reranks the best of them by their true cosine. Every block of queries visits every shard.
+reranks the best of them by their true cosine. The footrule cannot tell near copies apart, so reranking goes
+deeper for as long as its last candidates rival the best ones. Every block of queries visits every shard.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +30,8 @@ BLOCK_QUERIES = 65_536
 
 # However small a shard is, so many candidates are reranked for each neighbour that is asked for.
 _LEAST_RERANKED = 16
+# Cosines that differ by less than this are too close for the footrule to have put them in order.
+_NEAR_TIE = 1e-3
 _VECTORS_AT_ONCE = 1024
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -124,8 +128,10 @@ class _InvertedFile:
         self._sizes = np.bincount(prefixes.ravel(), minlength=pivots)
         self._starts = offsets_of(self._sizes)
 
-    def candidates(self, nearest: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` members with the least footrule distance from a query's ``nearest`` pivots.
+    def candidates(self, nearest: np.ndarray, count: int) -> Iterator[np.ndarray]:
+        """All members, in portions of growing footrule distance from a query's ``nearest`` pivots.
+
+        The first portion has ``count`` members and each later one doubles the total. Ties are never split.
 
         A pivot that one order lacks is taken to rank just behind the query's last. The distance is then a
         constant, less twice what each shared pivot saves, so only the query's own lists have to be read.
@@ -134,8 +140,13 @@ class _InvertedFile:
         postings = ranges(self._starts[nearest], sizes)
         later_ranks = np.maximum(self._ranks[postings], np.repeat(np.arange(len(nearest)), sizes))
         savings = np.bincount(self._members[postings], np.maximum(len(nearest) - later_ranks, 0), len(self.ids))
-        by_footrule_then_id = np.arange(len(self.ids)) - savings * len(self.ids)
-        return np.argpartition(by_footrule_then_id, min(count, len(self.ids)) - 1)[:count]
+        taken, previous_cut = 0, math.inf
+        while taken < len(savings):
+            left_out = max(len(savings) - max(count, 2 * taken), 0)
+            cut = np.partition(savings, left_out)[left_out]
+            portion = np.flatnonzero((savings >= cut) & (savings < previous_cut))
+            yield portion
+            taken, previous_cut = taken + len(portion), cut
 
 
 def _search_shard(entries: pa.Table, queries: pa.Table, pivots: int, count: int, rerank_share: float) -> pa.Table:
@@ -147,11 +158,18 @@ def _search_shard(entries: pa.Table, queries: pa.Table, pivots: int, count: int,
     for query_id, nearest, vector, norm in zip(
         queries["id"].to_numpy(), _rows_of(queries["nearest"]), *_with_norms(queries["vector"])
     ):
-        members = shard.candidates(nearest, reranked)
-        members = members[shard.ids[members] != query_id]
-        scores = (shard.vectors[members] * vector).sum(axis=1) / (shard.norms[members] * norm)
-        best = np.lexsort((members, -scores))[:count]
-        found.append((np.full(len(best), query_id), shard.ids[members[best]], scores[best]))
+        best_ids, best_scores, seen = np.empty(0, np.int64), np.empty(0), 0
+        # The share comes in two halves, so that the second shows whether the footrule has put the best first.
+        for portion in shard.candidates(nearest, reranked // 2 + 1):
+            members = portion[shard.ids[portion] != query_id]
+            cosines = (shard.vectors[members] * vector).sum(axis=1) / (shard.norms[members] * norm)
+            ids, scores = np.concatenate([best_ids, shard.ids[members]]), np.concatenate([best_scores, cosines])
+            best = np.lexsort((ids, -scores))[:count]
+            best_ids, best_scores, seen = ids[best], scores[best], seen + len(portion)
+            has_rival = (cosines >= best_scores.min(initial=math.inf) - _NEAR_TIE).any()
+            if seen >= reranked and not has_rival:
+                break
+        found.append((np.full(len(best_ids), query_id), best_ids, best_scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
 
@@ -166,8 +184,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``count`` nearest found for each row of ``vec_id, embedding``.
 
-    A query reads the lists of its ``probes`` nearest pivots and reranks ``rerank_share`` of each shard; at 1
-    the search is exact. The score is the cosine of the original vectors in double precision, and ties go to
+    A query reads the lists of its ``probes`` nearest pivots and reranks at least ``rerank_share`` of each
+    shard, and twice as much whenever the last half held a cosine that is among the best or nearly so. At a share
+    of 1 the search is exact. The score is the cosine of the original vectors in double precision, and ties go to
     the smaller id. The query's own id is never found. Queries are screened like the rows of ``build_index``,
     and one that takes no part, or has no candidates, has no rows.
     """

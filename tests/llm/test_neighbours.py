@@ -50,6 +50,17 @@ def test_recall_across_shards_when_a_third_of_the_vectors_are_one(spark):
     assert found_by(nearest_neighbours(index, queries, rerank_share=1, shard_vectors=5000)) == expected
 
 
+@pytest.mark.parametrize("noise", [1e-5, 1e-4, 1e-3])
+def test_recall_when_a_third_of_the_vectors_are_near_copies(spark, noise):
+    matrix = np.random.default_rng(2).normal(size=(9_000, 64))
+    matrix[::3] = matrix[0] + noise * matrix[::3]
+    vectors = dict(enumerate(matrix.tolist()))
+    table = spark.createDataFrame(list(vectors.items()), SCHEMA)
+    found = found_by(nearest_neighbours(build_index(table), table.where(table.vec_id % 100 == 0)))
+    assert_recall(found, brute_force(vectors, range(0, 9_000, 100)))
+    assert brute_force(vectors, range(0, 9_000, 300)).keys() <= found.keys()
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1e-300, 0.0]), (1, [1e300, 0.0]), (3, [-1.0, 0.0])]
