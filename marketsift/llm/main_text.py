@@ -5,6 +5,9 @@ region with the greatest sum is the article. A token's weight is the log of how
 occurs within articles than around them, counted on labelled pages: those whose publisher or annotator
 has wrapped the content in ``<article>`` or ``<main>``. Each is also counted as if it lacked that mark,
 which gives the weights for the pages that do.
+
+A marked story may run over several sibling articles, and begin at a title that precedes them in ``<main>``.
+The rest of that ``<main>`` is scored like an unmarked page, so the region can extend into its prose.
 """
 
 import math
@@ -89,9 +92,9 @@ _SPACES = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
 class Token(NamedTuple):
     """A tag, or a run of ``count`` words, with what it adds to the text.
 
-    ``zone`` is "main" within the element that the page marks as its content, "beside" outside of that, and
-    "unmarked" on a page that has none. Within furniture, the first tag has the kind "furniture" and stands
-    for all of it; the other tokens are ``hidden``.
+    ``zone`` is "main" within the story that the page marks as its content, "unmarked" in the rest of the
+    ``<main>`` around it and on a page without a mark, and "beside" elsewhere. Within furniture, the first tag
+    has the kind "furniture" and stands for all of it; the other tokens are ``hidden``.
     """
 
     zone: str
@@ -175,12 +178,19 @@ class _Page:
         self._essential = sorted(mains + [at for at in articles if self._holds(at, self._titles)])
 
         self.furniture = self._outermost(lambda at: self.tags[at].furniture)
-        self.main = self._marked_content(articles) or self._marked_content(mains)
+        story = self._marked_content(articles) or self._marked_content(mains)
+        self.marked = next((range(at, self.ends[at]) for at in mains if at < story.start < self.ends[at]), story)
+        # A story without a title of its own takes the last one before it, with the header that this may lie in.
+        before = range(self.marked.start, story.start)
+        has_title = any(at in story for at in self._titles)
+        headed = story if has_title else range(before.start, story.stop)
         self.furniture = self._outermost(
-            lambda at: self.tags[at].furniture or (self.tags[at].header and at not in self.main)
+            lambda at: self.tags[at].furniture or (self.tags[at].header and at not in headed)
         )
         self.hidden = {at for start in self.furniture for at in range(start, self.ends[start])}
-        self.core = self._core()
+        titles = [at for at in self._titles if at in before and at in headed and at not in self.hidden]
+        self.main = range(max(titles, default=story.start), story.stop)
+        self.core = self._core().union(range(headed.start, story.start))
 
     def _holds(self, at: int, positions: list[int]) -> bool:
         return bisect_left(positions, at) < bisect_left(positions, self.ends[at])
@@ -202,8 +212,26 @@ class _Page:
                 found.append(at)
         return found
 
+    def _siblings(self, at: int) -> list[int]:
+        """The elements that have the same parent as this one, itself included."""
+        parent = max((start for start, end in self.ends.items() if start < at < end), default=0)
+        within, children = range(parent + 1, self.ends.get(parent, len(self.tags))), []
+        for start in self.ends:
+            if start in within and (not children or start >= self.ends[children[-1]]):
+                children.append(start)
+        return children
+
+    def _starts_with_link(self, at: int) -> bool:
+        first_text = bisect_right(self._sizes, self._sizes[at]) - 1
+        around = (start for start in range(at, first_text + 1) if self.ends.get(start, 0) > first_text)
+        return any(self.tags[start].name == "a" for start in around)
+
     def _marked_content(self, marks: list[int]) -> range:
-        """The marked element with most text outside of furniture, unless it is a mere teaser on its page."""
+        """The marked element with most text outside of furniture and its marked siblings, from first to last.
+
+        A much shorter sibling that starts with a link is a teaser for another page. So is a whole story
+        that has no title and less than a tenth of its page's text.
+        """
         taken = [0, *accumulate(self._size(at, self.ends[at]) for at in self.furniture)]
 
         def size(start: int, end: int) -> int:
@@ -213,9 +241,16 @@ class _Page:
             return self._size(start, end) - (taken[stop] - taken[first])
 
         most, at = max(((size(at, self.ends[at]), -at) for at in marks), default=(-1, 0))
-        if most < 0 or (10 * most < size(0, len(self.tags)) and not self._holds(-at, self._essential)):
+        if most < 0:
+            return range(0)
+        sizes = {part: size(part, self.ends[part]) for part in set(marks).intersection(self._siblings(-at))}
+        parts = [
+            part for part, own in sizes.items() if 2 * own >= most or (own > 0 and not self._starts_with_link(part))
+        ]
+        is_essential = any(self._holds(part, self._essential) for part in parts)
+        if 10 * sum(sizes[part] for part in parts) < size(0, len(self.tags)) and not is_essential:
             return range(0)
-        return range(-at, self.ends[-at])
+        return range(min(parts), self.ends[max(parts)])
 
     def _core(self) -> set[int]:
         """The positions within the box that has most text of its own, and those that share the first title's box."""
@@ -251,7 +286,7 @@ def page_tokens(html: str) -> list[Token]:
                 tokens[at] = token._replace(kind=_IN_LINK_BLOCK.get(token.kind, token.kind))
 
     for at, (tag, text) in enumerate(zip(page.tags, page.texts)):
-        zone = "main" if at in page.main else "beside" if page.main else "unmarked"
+        zone = "main" if at in page.main else "beside" if page.main and at not in page.marked else "unmarked"
         if tag:
             if tag.kind != "inline":
                 end_block()
@@ -292,7 +327,7 @@ def _count_tokens(batches: Batches) -> Batches:
             counts["unmarked", token.kind, inside] += token.count
             # Where a mark bounds the article, the boxes that open and close within it are no sign of its end.
             is_wrapping = token.zone == "main" and not token.kind.startswith("link")
-            if not token.hidden:
+            if not token.hidden and token.zone != "unmarked":
                 counts[token.zone, token.kind, inside or is_wrapping] += token.count
     if counts:
         columns = zip(*((*key, count) for key, count in counts.items()))
