@@ -89,7 +89,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], name: str) -> DataFrame:
-    """Turn a collector's batch of records into rows of the named table. Absent keys become null."""
+    """Turn a small batch of a collector's records into rows of the named table. Absent keys become null.
+
+    The whole batch is held in the Spark driver's memory. Write larger ones to files and load them with
+    ``import_collection``, where the executors read the records.
+    """
     return spark.createDataFrame([dict(record) for record in records], SCHEMAS[name])
 
 
