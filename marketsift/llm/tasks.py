@@ -9,6 +9,7 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from marketsift.sources.files import create_file, qualified
@@ -60,6 +61,19 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = stop
 
 
+def text_portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive non-null texts of at most ``size`` bytes together. A longer text comes by itself."""
+    for first, stop in portions(flat_bytes(texts)[1], size):
+        yield texts[first:stop]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of non-null texts end to end, and the offsets at which each text's begin and the last one's end."""
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    is_word = pc.binary_length(pieces.values).to_numpy() > 0
+    return pieces.values.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
