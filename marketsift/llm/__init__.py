@@ -4,6 +4,9 @@
 |---|---|
 | ``warc`` | reads and writes web archives |
 | ``main_text`` | finds the article in a page |
+| ``language_id`` | tells the language of a text and of each of its words |
+| ``periodic_runs`` | finds and collapses stretches in which a text loops |
+| ``conversations`` | repairs the order of roles in conversations |
 | ``quality`` | rejects documents that are outliers for their language and source |
 | ``line_dedup`` | deletes runs of lines that occurred earlier |
 | ``substring_dedup`` | deletes long byte strings that occurred earlier |
@@ -13,7 +16,7 @@
 | ``packing`` | packs token ids into sequences of a fixed capacity |
 | ``token_files`` | stores token ids compactly, with random access |
 
-Each module ends with a job of ``(spark, data_dir)`` that applies its operator to a whole table: ``documents``
+Most modules end with a job of ``(spark, data_dir)`` that applies the operator to a whole table: ``documents``
 (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id, embedding) or ``pages`` (page_id, url, html).
 Nothing outside this package depends on it.
 """
