@@ -52,6 +52,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="store the job's tables here, and its result as results/JOB")
     run.add_argument("--format", default="parquet", help="store as parquet, orc or json, or through this connector")
+    run.add_argument("--database", help="keep a view of each replaced table in this database of the catalog")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter: text or JSON")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -78,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if out and out.default is out.empty and not options.out:
         raise SystemExit(f"{options.job} needs --out")
     spark = build_session(options.master)
-    store = Store(spark, options.out, options.format) if options.out else None
+    store = Store(spark, options.out, options.format, database=options.database) if options.out else None
     if out:
         arguments["out"] = store
     try:
@@ -86,6 +87,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except NothingToStore as error:
         raise SystemExit(f"{options.job}: {error}") from error
     if store:
-        store.replace(f"results/{options.job}", result)
+        store.export(f"results/{options.job}", result)
         result = store.read(f"results/{options.job}", result.schema)
     result.show(options.show, truncate=40)

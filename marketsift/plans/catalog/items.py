@@ -18,7 +18,7 @@ from marketsift.operators.ordering import top_rows
 from marketsift.sites import catalogs
 from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source, spread_pages
+from marketsift.sources.tables import Source, read_table, spread_pages
 from marketsift.workspace import side_by_side, stage
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog_docs = spark.read.schema(SCHEMAS["catalog_docs"]).parquet(f"{data_dir}/catalog_docs.parquet")
+    catalog_docs = read_table(spark, data_dir, "catalog_docs")
     return parse_documents(catalog_docs)
 
 
@@ -104,7 +104,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 def report_schema(documents: DataFrame, store: Store) -> None:
     """Store the ``field_inventory`` as ``reports/catalog_fields``, and log the fields and types found."""
     inventory = field_inventory(documents)
-    store.replace("reports/catalog_fields", inventory)
+    store.export("reports/catalog_fields", inventory)
     commonest = inventory.orderBy(F.desc("documents"), "field", "json_type").take(_LOGGED_FIELDS)
     log.info("catalogue schema: %s", ", ".join(f"{row.field}: {row.json_type} ({row.documents})" for row in commonest))
 
@@ -186,7 +186,7 @@ def analyse_catalog_export(spark: SparkSession, data_dir: str, out: Destination
     """
     store, documents = open_store(spark, out), parse_documents(_lines(spark, data_dir))
     items, _ = side_by_side(spark, [partial(stage, typed_items(documents)), partial(report_schema, documents, store)])
-    store.replace("reports/dear_documents", items.rows.where(F.col("price") > DEAR_PRICE).drop("readable"))
+    store.export("reports/dear_documents", items.rows.where(F.col("price") > DEAR_PRICE).drop("readable"))
     no_label = F.lit(None).cast("string")
     labels = F.create_map(F.lit("all"), no_label, F.lit("category"), F.col("category"), F.lit("team"), F.col("team"))
     sections = F.when(F.col("readable"), labels).otherwise(F.create_map(F.lit("damaged"), no_label))
@@ -203,8 +203,8 @@ def load_book_catalog(spark: SparkSession, data_dir: str, out: Destination = Non
     Each of the others goes to ``rejected_books`` with its price text, and the run goes on.
     """
     store = open_store(spark, out)
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
-    crawls = spark.read.schema(SCHEMAS["crawls"]).parquet(f"{data_dir}/crawls.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
+    crawls = read_table(spark, data_dir, "crawls")
     found = catalogs.books(spread_pages(result_pages), crawls)
     books = stage(found, loaded=F.count("price"), rejected=F.count_if(F.col("price").isNull()))
     store.append(BOOKS, books.rows.where(F.col("price").isNotNull()))
@@ -241,8 +241,8 @@ def book_market_from_pages(spark: SparkSession, data_dir: str, out: Destination
 
 def extract_marketplace_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace's goods with their whole price, and the category and team of their crawl."""
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
-    crawls = spark.read.schema(SCHEMAS["crawls"]).parquet(f"{data_dir}/crawls.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
+    crawls = read_table(spark, data_dir, "crawls")
     return catalogs.marketplace_items(spread_pages(result_pages), crawls)
 
 

@@ -28,7 +28,7 @@ from marketsift.sites import shops
 from marketsift.sites.shops import NO_ID, NO_NAME, NO_PRICE
 from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source, spread_pages
+from marketsift.sources.tables import Source, read_table, spread_pages
 from marketsift.workspace import Tally
 
 log = logging.getLogger(__name__)
@@ -56,15 +56,15 @@ NO_SPECIALTY = "General Care"
 
 
 def _offers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
     return shops.offers(shops.parse_pages(spread_pages(result_pages), names))
 
 
 def _offers_with_team(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Offers with the team of their crawl. The join is per page, before the cards are spread into rows."""
-    crawls = spark.read.schema(SCHEMAS["crawls"]).parquet(f"{data_dir}/crawls.parquet")
+    crawls = read_table(spark, data_dir, "crawls")
     teams = crawls.select("crawl_id", "team")
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
     pages = lookup(shops.parse_pages(spread_pages(result_pages), names), teams, "crawl_id")
     return shops.offers(pages.withColumn("team", F.when(F.col("site") == TEAM_SHOP, F.col("team"))), "team")
 
@@ -72,7 +72,7 @@ def _offers_with_team(spark: SparkSession, data_dir: str, *names: str) -> DataFr
 def _screened_offers(spark: SparkSession, data_dir: str, name: str, out: Destination) -> DataFrame:
     """Store the offers of a shop that drops cards, and report how many of its cards were kept."""
     store = open_store(spark, out)
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
     parsed = shops.parse_pages(spread_pages(result_pages), [name])
     pages = Tally(parsed, detected=F.coalesce(F.sum(F.size("cards")), F.lit(0)))
     offers = shops.offers(pages.rows)
@@ -198,7 +198,7 @@ def curate_products(spark: SparkSession, data_dir: str, out: Destination = None,
 
     With ``lenient``, ratings may have a decimal comma and review counts thousands dots.
     """
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     return _curate(raw_products, open_store(spark, out), lenient)
 
 
@@ -219,7 +219,7 @@ def rating_review_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         for way in readings
     }
     outcome = F.when(is_complete["strict"], "usable").when(is_complete["lenient"], "recovered").otherwise("incomplete")
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     offers = identified(raw_products).select(
         "offer_id",
         "shop",
@@ -234,7 +234,7 @@ def rating_review_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_shop_products(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Store the latest priced offer per shop and SKU as ``current_offers``, re-keyed by its format text."""
     store = open_store(spark, out)
-    raw = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw = read_table(spark, data_dir, "raw_products")
     offers = Tally(raw.drop("rating_text", "reviews_text", "currency", "team"))
     current = current_offers(offers.rows).select(
         "offer_id", "shop", "original_sku", "sku", "brand", "price_text", "captured_at"
@@ -248,7 +248,7 @@ def normalize_product_offers(
     spark: SparkSession, data_dir: str, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
 ) -> DataFrame:
     """Each offer's raw price and format beside its euro price, pack weight and euros per kilogram."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     return with_unit_price(raw_products, weigh_by_unit, rates).select(
         "offer_id", "shop", "price_text", "format_text", "price_eur", "weight_kg", "eur_per_kg"
     )
@@ -256,7 +256,7 @@ def normalize_product_offers(
 
 def pack_weight_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pack weight read from the whole text and from its own unit. A gap spoils euros per kilogram."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     readings = raw_products.select(
         "offer_id",
         "format_text",
@@ -268,6 +268,6 @@ def pack_weight_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_clean_products(spark: SparkSession, data_dir: str, sql: str = f"TABLE {CLEAN_PRODUCTS}") -> DataFrame:
     """Run SQL over the cleaned offers, which stay in the session as the view ``clean_products``."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     clean_products(raw_products).createOrReplaceTempView(CLEAN_PRODUCTS)
     return spark.sql(sql)

@@ -30,9 +30,8 @@ from marketsift.plans.products.offers import (
     with_unit_price,
 )
 from marketsift.sites import shops
-from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, open_store
-from marketsift.sources.tables import spread_pages
+from marketsift.sources.tables import read_table, spread_pages
 from marketsift.workspace import stage, stage_as_table
 
 # Listed prices per kilogram outside this range are probably misread.
@@ -81,7 +80,7 @@ def price_boxes(priced_offers: DataFrame) -> DataFrame:
 
 def brand_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How listed prices per kilogram spread within each brand, dearest brand first."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     return dispersion_by_brand(clean_products(raw_products))
 
 
@@ -99,19 +98,19 @@ def brand_specialty_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose listed price per kilogram is implausibly low or high, to be checked by hand."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     return implausible_prices(clean_products(raw_products))
 
 
 def shop_price_boxes(spark: SparkSession, data_dir: str, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of each shop's euro prices."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     return price_boxes(with_euro_price(raw_products, rates))
 
 
 def approx_shop_price_percentiles(spark: SparkSession, data_dir: str, rates: Rates = UNITS_PER_EURO) -> DataFrame:
     """Estimate each shop's euro price quartiles and outer percentiles in one pass, without sorting."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     offers = with_euro_price(raw_products, rates)
     estimates = approximate_percentiles(offers, "shop", "price_eur", PRICE_PERCENTS)
     return estimates.select("shop", "pct", F.col("count").alias("offers"), F.col("value").alias("approx_price_eur"))
@@ -121,7 +120,7 @@ def shop_unit_prices_from_pages(
     spark: SparkSession, data_dir: str, weigh_by_unit: bool = False, rates: Rates = UNITS_PER_EURO
 ) -> DataFrame:
     """From stored shop pages to mean euros per kilogram by shop and brand, at each product's latest offer."""
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
     offers = shops.offers(shops.parse_pages(spread_pages(result_pages))).drop("rating_text", "reviews_text")
     latest = latest_per_key(identified(offers), ["shop", "sku"], ["captured_at", "page_id", "card_pos"])
     is_priced = (F.col("price_eur") > 0) & (F.col("weight_kg") > 0)
@@ -146,41 +145,41 @@ def charted_histograms(products: DataFrame, bins: int = 30) -> DataFrame:
 
 def describe_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and extremes of each numeric product column."""
-    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    product_metrics = read_table(spark, data_dir, "product_metrics")
     return describe(product_metrics, NUMBERS).drop("missing")
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and NaN counts for every column of the raw and the typed product table."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     raw = missing_counts(raw_products).select(F.lit("raw_products").alias("table_name"), "*")
-    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    product_metrics = read_table(spark, data_dir, "product_metrics")
     typed = missing_counts(product_metrics).select(F.lit("product_metrics").alias("table_name"), "*")
     return raw.unionByName(typed)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many identified offers repeat another in all that the card showed, as reruns leave them."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     offers = identified(raw_products)
     return duplicate_counts(offers.drop("offer_id", "currency", "team", "captured_at"))
 
 
 def product_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Histograms of unit price, rating and review count, empty bins included."""
-    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    product_metrics = read_table(spark, data_dir, "product_metrics")
     return charted_histograms(product_metrics, bins)
 
 
 def product_density_curves(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """The smooth density curves that go with the histograms."""
-    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    product_metrics = read_table(spark, data_dir, "product_metrics")
     return density_curves(product_metrics, CHARTED, points)
 
 
 def sample_products(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
     """A random share of the raw offers for exploration, half by default."""
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     sample = sample_rows(raw_products, "offer_id", fraction, seed)
     return sample.select("offer_id", "shop", "sku", "price_text", "currency")
 
@@ -201,7 +200,7 @@ def compare_markets(
     Every offer counts unless ``dedupe`` keeps only the latest per shop and SKU. The offers are read
     and parsed once, for all the reports.
     """
-    raw = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw = read_table(spark, data_dir, "raw_products")
     priced = with_unit_price(current_offers(raw) if dedupe else raw, weigh_by_unit, rates)
     offers = stage_as_table(priced.withColumn("rating", plain_decimal("rating_text"))).rows
     open_store(spark, out).publish(

@@ -1,7 +1,8 @@
 """Rental listings, from the sites' stored pages to one current row per advert.
 
 Extraction skips a bad card or page and never stops for it. The snapshot holds each advert's latest validly
-priced record across all sites, and is rebuilt whole. Weekly deliveries can instead be merged into a table.
+priced record across all sites, and is rebuilt whole and published atomically. Weekly deliveries can instead be
+merged into a table.
 
 Beside the merged table lie two ledgers. ``files`` names the input files that are fully merged, so a run
 reads only the others. ``records`` holds each batch's records by week, so that one which arrives again,
@@ -10,6 +11,9 @@ in whatever file, is known by its id and counted once.
 
 import logging
 import uuid
+from datetime import date
+from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,14 +25,14 @@ from marketsift.sites import aggregator, classifieds, portal
 from marketsift.sites.listing import LISTING_COLUMNS, MEASURES, RentalSite, complete_cards, parse_pages, stage_cards
 from marketsift.sources.files import export_csv, list_files
 from marketsift.sources.merged_table import MergedTable
-from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, NothingToStore, Store, open_store
-from marketsift.sources.tables import read_files, small_table, spread_pages
-from marketsift.workspace import Tally, stage
+from marketsift.sources.tables import read_files, read_table, small_table, spread_pages, table_path
+from marketsift.workspace import Tally, fresh_folder, side_by_side, stage
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT = "listing_snapshot"
+SNAPSHOT_COLUMNS = ("record_id", "link", "site", "captured_at", "title", "address", "price", *MEASURES)
 
 # Anything up to this many pesos is a price that was not read, or that of an inactive advert.
 PRICE_FLOOR = 1000
@@ -56,7 +60,7 @@ def site_listings(spark: SparkSession, folder: str, *sites: RentalSite) -> DataF
 
     Pages without cards, often block pages, draw a warning.
     """
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{folder}/result_pages.parquet")
+    result_pages = read_table(spark, folder, "result_pages")
     pages = Tally(
         parse_pages(spread_pages(result_pages), sites),
         empty=F.count_if(F.size("cards") == 0),
@@ -66,7 +70,7 @@ def site_listings(spark: SparkSession, folder: str, *sites: RentalSite) -> DataF
     figures = {**pages.figures(), "sites": ", ".join(site.name for site in sites)}
     if figures["empty"]:
         log.warning("%(empty)d of %(count)d %(sites)s pages have no cards, such as page %(example)d", figures)
-    detail_pages = spark.read.schema(SCHEMAS["detail_pages"]).parquet(f"{folder}/detail_pages.parquet")
+    detail_pages = read_table(spark, folder, "detail_pages")
     return complete_cards(cards, spread_pages(detail_pages), sites).select("site", *LISTING_COLUMNS)
 
 
@@ -87,19 +91,19 @@ def extract_portal_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portal_spec_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area, rooms and amenities of each portal advert, and whether it is active, inactive or unreadable."""
-    detail_pages = spark.read.schema(SCHEMAS["detail_pages"]).parquet(f"{data_dir}/detail_pages.parquet")
+    detail_pages = read_table(spark, data_dir, "detail_pages")
     return portal.spec_sheets(spread_pages(detail_pages))
 
 
 def extract_portal_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, rooms and area of each portal card, for crawls that fetched no detail pages."""
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
     return portal.card_summaries(spread_pages(result_pages))
 
 
 def export_classified_csv(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Export the classifieds site's cards as ``classified_cards.csv`` and return them as read back."""
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
     sheet = classifieds.card_sheet(spread_pages(result_pages))
     return export_csv(sheet, open_store(spark, out).path("classified_cards.csv"))
 
@@ -112,9 +116,9 @@ def is_priced() -> Column:
     return above("price", PRICE_FLOOR)
 
 
-def latest_listings(records: DataFrame, order: tuple[str, ...] = RECORD_ORDER) -> DataFrame:
+def latest_listings(records: DataFrame, order: tuple[str, ...] = RECORD_ORDER, per: tuple[str, ...] = ()) -> DataFrame:
     """Per link, the newest validly priced record, so that a later unpriced one cannot erase a listing."""
-    latest = latest_per_key(records.where(is_priced()), ["link"], order)
+    latest = latest_per_key(records.where(is_priced()), ["link", *per], order)
     return latest.withColumn("address", fold_address("address"))
 
 
@@ -138,9 +142,9 @@ def _report_source(site: str, records: int) -> None:
 
 def rental_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each expected rental site delivered: ``ok``, a ``warning`` if nothing, ``failed`` if none did."""
-    sites = spark.read.schema(SCHEMAS["sites"]).parquet(f"{data_dir}/sites.parquet")
+    sites = read_table(spark, data_dir, "sites")
     expected = sites.where(F.col("kind") == "rental").select("site")
-    listing_records = spark.read.schema(SCHEMAS["listing_records"]).parquet(f"{data_dir}/listing_records.parquet")
+    listing_records = read_table(spark, data_dir, "listing_records")
     delivered = (
         listing_records.groupBy("site")
         .agg(
@@ -162,13 +166,12 @@ def consolidate_listings(
     A silent site draws a warning. If there are no records at all, nothing is written, and the job
     returns no rows or, with ``fail_if_empty``, raises ``NothingToStore``.
     """
-    records = spark.read.schema(SCHEMAS["listing_records"]).parquet(f"{data_dir}/listing_records.parquet")
+    records = read_table(spark, data_dir, "listing_records")
     sources = rental_source_health(spark, data_dir).select("site", "records").collect()
     for source in sources:
         _report_source(*source)
     any_records = any(source.records for source in sources) or not records.isEmpty()
-    columns = ("record_id", "link", "site", "captured_at", "title", "address", "price", *MEASURES)
-    snapshot = latest_listings(records.select(*columns))
+    snapshot = latest_listings(records.select(*SNAPSHOT_COLUMNS))
     return _replace_snapshot(open_store(spark, out), snapshot, any_records, fail_if_empty)
 
 
@@ -189,11 +192,60 @@ def rental_snapshot_from_pages(
     return _replace_snapshot(open_store(spark, out), snapshot, records.size > 0, fail_if_empty)
 
 
+def _weekly_snapshots(records: DataFrame) -> tuple[DataFrame, dict[date, str]]:
+    """Consolidate all deliveries in one shuffle. Returns the listings with their ``week_start``, and each week's label.
+
+    A label holds the Monday and a checksum of the listings, so it changes if the week's snapshot does.
+    """
+    spark, folder = records.sparkSession, fresh_folder(records.sparkSession)
+    delivered = records.select(*SNAPSHOT_COLUMNS, week_of("loaded_at").alias("week_start")).dropna(subset="week_start")
+    consolidated = latest_listings(delivered, per=("week_start",))
+    write = partial(consolidated.write.partitionBy("week_start").parquet, folder)
+    weeks, _ = side_by_side(spark, [delivered.select("week_start").distinct().collect, write])
+    listings = spark.read.schema(consolidated.schema).parquet(folder)
+    checksums = dict(listings.groupBy("week_start").agg(F.hex(F.bit_xor(F.xxhash64(*SNAPSHOT_COLUMNS)))).collect())
+    return listings, {monday: f"{monday}_{checksums.get(monday, 'empty')}" for (monday,) in sorted(weeks)}
+
+
+def publish_snapshot_versions(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Publish each week's delivery as the new snapshot, oldest first, and return what the readers of each get.
+
+    A delivery is the records that were loaded in one week, and is consolidated on its own. After each refresh
+    a reader opens the snapshot by its name. No reader's rows are fetched before the last refresh, and still each
+    gets the whole ``version`` that it opened. A run that is repeated or resumed skips the refreshes that are
+    done, up to the first week whose snapshot has changed since.
+    """
+    store = open_store(spark, out).as_parquet()
+    listings, labels = _weekly_snapshots(read_table(spark, data_dir, "listing_records"))
+    schema, history = listings.drop("week_start").schema, store.versions(SNAPSHOT)
+    published = {version.label: version for version in history}
+    done = [published[label] for label in takewhile(published.__contains__, labels.values())]
+    if done and len(done) == len(labels) and done[-1] != history[-1]:
+        done.pop()
+    if history:
+        store.register(SNAPSHOT)
+
+    def shown(reader: DataFrame, number: int, monday: date | None) -> DataFrame:
+        edition = {"version": F.lit(number), "week_start": F.lit(monday).cast("date")}
+        edition["is_current"] = F.lit(number == len(labels))
+        return reader.withColumns(edition).select(*edition, *SNAPSHOT_COLUMNS).drop(*MEASURES)
+
+    readers = [shown(listings.limit(0), 0, None)]
+    for number, (monday, label) in enumerate(labels.items(), 1):
+        if number <= len(done):
+            readers.append(shown(store.read(SNAPSHOT, schema, done[number - 1]), number, monday))
+            continue
+        snapshot = listings.where(F.col("week_start") == monday).drop("week_start")
+        log.info("the snapshot of %s holds %d listings", monday, store.replace(SNAPSHOT, snapshot, label)["count"])
+        readers.append(shown(store.read(SNAPSHOT, schema), number, monday))
+    return reduce(DataFrame.union, readers)
+
+
 # --- Adverts over time
 
 
 def _linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    listing_records = spark.read.schema(SCHEMAS["listing_records"]).parquet(f"{data_dir}/listing_records.parquet")
+    listing_records = read_table(spark, data_dir, "listing_records")
     return listing_records.where(F.col("link").isNotNull())
 
 
@@ -330,7 +382,7 @@ def upsert_listing_snapshot(spark: SparkSession, data_dir: str, out: Destination
     parts, and merged files may stay in the inbox or leave it.
     """
     store = open_store(spark, out).as_parquet()
-    files = list_files(spark, f"{data_dir}/listing_records.parquet")
+    files = list_files(spark, table_path(spark, data_dir, "listing_records"))
     if store.holds(_MERGED_FILES):
         files = files.join(store.read(_MERGED_FILES, files.schema), files.columns, "anti")
     if arrived := files.collect():

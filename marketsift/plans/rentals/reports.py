@@ -20,7 +20,7 @@ from marketsift.sites import classifieds, portal
 from marketsift.sites.listing import CITIES, NO_ADDRESS, NO_DESCRIPTION, OTHER_CITY, ROOMS, extract_records
 from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source, read_in_batches, small_table, spread_pages
+from marketsift.sources.tables import Source, read_in_batches, read_table, small_table, spread_pages
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ def load_rental_ads(
 def rent_price_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rent text read in three ways. They disagree where a badge or another unit spoils the price."""
     prices = [read("price_text").alias(name) for name, read in RENT_READINGS.items()]
-    rental_ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
+    rental_ads = read_table(spark, data_dir, "rental_ads")
     readings = rental_ads.select("ad_id", "price_text", *prices)
     return readings.withColumn(
         "agree", (F.col("strict_price") == F.col("digits_price")) & (F.col("digits_price") == F.col("first_amount"))
@@ -129,7 +129,7 @@ def consolidated_rent_report(
     spark: SparkSession, data_dir: str, band: Sequence[float] = RENT_BAND, cities: Sequence[str] = CITY_NAMES
 ) -> DataFrame:
     """Mean rent by city and bedrooms across all sites, counting each advert once, at its latest price."""
-    records = spark.read.schema(SCHEMAS["listing_records"]).parquet(f"{data_dir}/listing_records.parquet")
+    records = read_table(spark, data_dir, "listing_records")
     adverts = records.select(canonical_link("link").alias("link"), "address", "bedrooms", "price", *RECORD_ORDER)
     rents = latest_listings(adverts).where(is_monthly_rent(band))
     city = first_label("address", {city: [city.lower()] for city in cities}, OTHER_CITY)
@@ -141,7 +141,7 @@ def rent_by_feature(
     spark: SparkSession, data_dir: str, reading: str = "digits_price", band: Sequence[float] = RENT_BAND
 ) -> DataFrame:
     """Mean rent by number of bedrooms, of bathrooms and of parking spaces."""
-    ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
+    ads = read_table(spark, data_dir, "rental_ads")
     _report_size(ads)
     return price_by_each(_monthly_rents(ads, reading, band).select("price", *room_counts()), ROOMS, "feature", "amount")
 
@@ -154,7 +154,7 @@ def rent_by_city_and_feature(
     cities: Sequence[str] = CITY_NAMES,
 ) -> DataFrame:
     """Mean rent per city: overall, under the feature ``all``, and by bedrooms, bathrooms and parking."""
-    rental_ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
+    rental_ads = read_table(spark, data_dir, "rental_ads")
     rents = _monthly_rents(rental_ads, reading, band).select(
         _city_as_written(cities, OTHER_CITY).alias("city"),
         "price",
@@ -173,7 +173,7 @@ def amenity_rent_impact(
     title_keywords: Lexicon = TITLE_KEYWORDS,
 ) -> DataFrame:
     """Mean rent with and without a gym, barbecue areas, a laundry and green areas, going by advert text."""
-    rental_ads = spark.read.schema(SCHEMAS["rental_ads"]).parquet(f"{data_dir}/rental_ads.parquet")
+    rental_ads = read_table(spark, data_dir, "rental_ads")
     rents = _monthly_rents(rental_ads, reading, band)
     flags, in_title = keyword_flags("description", amenities), keyword_flags("title", title_keywords)
     for amenity in flags.keys() & in_title.keys():
@@ -196,8 +196,8 @@ def amenity_study(
     are flagged as they are stored, so an amenity that is added later is null for the earlier ones.
     """
     store = open_store(spark, out)
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
-    detail_pages = spark.read.schema(SCHEMAS["detail_pages"]).parquet(f"{data_dir}/detail_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
+    detail_pages = read_table(spark, data_dir, "detail_pages")
     pages, details = spread_pages(result_pages), spread_pages(detail_pages)
     adverts = extract_records(pages, details, classifieds.described_adverts(amenities)).drop("site")
     store.append("described_adverts", adverts)
@@ -250,7 +250,7 @@ def portal_room_report(spark: SparkSession, data_dir: str, out: Destination = No
     The cards are appended to ``portal_cards``, and the report covers that whole collection.
     """
     store = open_store(spark, out)
-    result_pages = spark.read.schema(SCHEMAS["result_pages"]).parquet(f"{data_dir}/result_pages.parquet")
+    result_pages = read_table(spark, data_dir, "result_pages")
     cards = portal.card_summaries(spread_pages(result_pages))
     log.info("stored %d portal cards", store.append("portal_cards", cards)["count"])
     rents = store.read("portal_cards", cards.schema).where(above("price", PORTAL_PRICE_FLOOR))

@@ -29,9 +29,8 @@ from marketsift.plans.products.offers import (
     curate_collected_offers,
     offer_key,
 )
-from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
-from marketsift.sources.tables import Source
+from marketsift.sources.tables import Source, read_table
 from marketsift.workspace import Tally, side_by_side, stage, stage_as_table
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def measure_products(products: DataFrame) -> Moments:
 
 def category_codes(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """The brand and specialty dictionaries. The products with both codes replace ``coded_products``."""
-    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    products = read_table(spark, data_dir, "product_metrics")
     codebook = Codebook.fit(products, ["brand", "specialty"])
     open_store(spark, out).replace("coded_products", codebook.encode(products))
     return codebook.entries.withColumnRenamed("count", "products")
@@ -65,13 +64,13 @@ def category_codes(spark: SparkSession, data_dir: str, out: Destination = None)
 
 def scale_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features of each complete product, divided by their standard deviations and not centred."""
-    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    products = read_table(spark, data_dir, "product_metrics")
     return measure_products(products).scale(products).select("product_id", *scaled_names(FEATURES))
 
 
 def product_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete product's place on the two principal components of the scaled features."""
-    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
     scores = with_scores(moments.scale(products), moments).select("product_id", "brand", "pc1", "pc2")
     return scores if has_components(moments) else scores.limit(0)
@@ -79,7 +78,7 @@ def product_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature weighs in the two principal components."""
-    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    product_metrics = read_table(spark, data_dir, "product_metrics")
     return component_loadings(spark, measure_products(product_metrics))
 
 
@@ -129,21 +128,21 @@ def store_labelled(products: DataFrame, key: str, store: Store, model: SegmentMo
 
 def segment_products(spark: SparkSession, data_dir: str, out: Destination = None, k: int = SEGMENTS) -> DataFrame:
     """Group the products into market segments, storing the labelled rows and the model for later jobs."""
-    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    product_metrics = read_table(spark, data_dir, "product_metrics")
     labelled = label_products(product_metrics, "product_id", open_store(spark, out), k)
     return labelled.select(F.col("example_id").alias("product_id"), "brand", *FEATURES, "segment", "distance")
 
 
 def segment_elbow_curve(spark: SparkSession, data_dir: str, least: int = 2, most: int = 10) -> DataFrame:
     """Centres, sizes and cost for each number of segments, so that an analyst can choose one."""
-    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    products = read_table(spark, data_dir, "product_metrics")
     curve = elbow_curve(spark, fit_each(products, measure_products(products), range(least, most + 1)), FEATURES)
     return curve.withColumnRenamed("count", "products").orderBy("k", "segment")
 
 
 def segment_market_map(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
     """Each product's place on the two principal components beside its segment, fitted on all features."""
-    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
     placed = with_scores(fit_segments(products, moments, k).assign(products), moments)
     mapped = placed.select("product_id", "brand", "pc1", "pc2", "segment")
@@ -153,7 +152,7 @@ def segment_market_map(spark: SparkSession, data_dir: str, k: int = SEGMENTS) ->
 def score_offers(spark: SparkSession, data_dir: str, out: Store | str) -> DataFrame:
     """Assign the raw offers to the segments of the model saved in ``out``, as ``scored_offers``."""
     store = open_store(spark, out)
-    raw_products = spark.read.schema(SCHEMAS["raw_products"]).parquet(f"{data_dir}/raw_products.parquet")
+    raw_products = read_table(spark, data_dir, "raw_products")
     offers = Tally(clean_products(raw_products))
     assigned = SegmentModel.load(store, SEGMENT_MODEL).assign(computed_once(offers.rows, *FEATURES))
     scored = assigned.select("offer_id", *scaled_names(FEATURES), "segment", "distance")
@@ -165,7 +164,7 @@ def score_offers(spark: SparkSession, data_dir: str, out: Store | str) -> DataFr
 def score_with_saved_segments(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Fit and save segments on the typed products, then score the raw offers from the saved model alone."""
     store = open_store(spark, out)
-    product_metrics = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    product_metrics = read_table(spark, data_dir, "product_metrics")
     _fit_and_save(product_metrics, store, SEGMENTS)
     return score_offers(spark, data_dir, store)
 
@@ -174,7 +173,7 @@ def product_density_clusters(
     spark: SparkSession, data_dir: str, radius: float = 0.5, min_points: int = 5
 ) -> DataFrame:
     """Dense groups of products on the two principal components; isolated products are noise."""
-    products = spark.read.schema(SCHEMAS["product_metrics"]).parquet(f"{data_dir}/product_metrics.parquet")
+    products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
     scores = with_scores(moments.scale(products), moments)
     return density_clusters(scores, "product_id", "pc1", "pc2", radius, min_points)

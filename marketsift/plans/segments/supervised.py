@@ -26,8 +26,8 @@ from marketsift.models.features import LinearModel, is_complete, measure, scaled
 from marketsift.operators.cleaning import mark_test_rows
 from marketsift.plans.products.offers import curate_products
 from marketsift.plans.segments.clustering import FEATURES, label_products
-from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
+from marketsift.sources.tables import read_table
 from marketsift.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ PREDICTIONS = "model_predictions"
 
 def read_split(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled products, with the one 70/30 split that all supervised jobs share."""
-    labelled_products = spark.read.schema(SCHEMAS["labelled_products"]).parquet(f"{folder}/labelled_products.parquet")
+    labelled_products = read_table(spark, folder, "labelled_products")
     return mark_test_rows(labelled_products, "example_id")
 
 
@@ -129,13 +129,13 @@ def explain_segments(
     spark: SparkSession, data_dir: str, max_depth: int = 3, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Explain the segments with a shallow tree whose thresholds are real prices, ratings and review counts."""
-    labelled_products = spark.read.schema(SCHEMAS["labelled_products"]).parquet(f"{data_dir}/labelled_products.parquet")
+    labelled_products = read_table(spark, data_dir, "labelled_products")
     return explain_labels(labelled_products, FEATURES, LABEL, max_depth, max_classes)
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size and share, its mean features, and its number of brands and the leading one."""
-    labelled_products = spark.read.schema(SCHEMAS["labelled_products"]).parquet(f"{data_dir}/labelled_products.parquet")
+    labelled_products = read_table(spark, data_dir, "labelled_products")
     products = labelled_products.where(is_complete(FEATURES))
     brands = products.groupBy(LABEL, "brand_code").agg(
         F.count("*").alias("count"), *(F.sum(name).alias(name) for name in FEATURES)
@@ -168,7 +168,7 @@ def unit_price_regression_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def _report_models(store: Store, name: str, report: DataFrame) -> None:
     """Store and log a report that has one row per model."""
-    store.replace(f"reports/{name}", report)
+    store.export(f"reports/{name}", report)
     for row in store.read(f"reports/{name}", report.schema).collect():
         log.info("%s: %s", name, row.asDict())
 

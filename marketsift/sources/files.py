@@ -36,6 +36,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, as Spark's readers take it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path as Spark understands it, which means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -80,7 +86,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder, and only if it succeeds put that in the place of ``path``.
 
-    Nothing is deleted. The replaced folder and any failed attempt stay in ``_versions``, beside ``path``.
+    This is for exports, which other tools expect as a plain folder. It takes two renames; ``versions`` has the
+    atomic way. Nothing is deleted: the replaced folder and any failed attempt stay in ``_versions``, beside ``path``.
     """
     file_system, current = _locate(spark, path)
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -1,7 +1,7 @@
 """Where jobs keep what must outlast them: collections, reports, models, exports and stream state."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -9,13 +9,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketsift.sources.files import list_names, replace_folder
+from marketsift.functions import quoted
+from marketsift.sources.files import absolute, list_names, replace_folder
+from marketsift.sources.versions import Version, current_folder, list_versions, publish_version
 from marketsift.workspace import Tally, fresh_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
+# Fills the folder that it is given.
+Write = Callable[[str], None]
+
 
 class NothingToStore(RuntimeError):
     """A job found no input at all, and left what is stored as it was."""
@@ -25,61 +30,101 @@ class NothingToStore(RuntimeError):
 class Store:
     """Named collections in one place.
 
-    In a file format, a collection is the folder ``root/NAME.FORMAT``. Any other format is taken to
-    be a document database connector, which gets ``options`` and the name as its ``collection``
-    option. Models, exports, merged tables and stream checkpoints are always files under ``root``.
+    In a file format, a collection lies in the folder ``root/NAME.FORMAT``, and replacing it publishes a new
+    version there. Given a ``database`` of Spark's catalog, the store also points the view ``DATABASE.NAME`` at
+    each new version, so that SQL users find it by name.
+
+    Any other format is taken to be a document database connector, which gets ``options`` and the name as its
+    ``collection`` option. Models, exports, merged tables and stream checkpoints are always files under ``root``.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    database: str | None = None
 
     def path(self, name: str) -> str:
         """A path under the store's root."""
         return f"{self.root.rstrip('/')}/{name}"
 
     def address(self, name: str) -> dict[str, str]:
-        """The options that lead a reader or writer to a collection."""
+        """The options that lead a reader or writer to a collection as it is now."""
         if self.format in FILE_FORMATS:
-            return {**self.options, "path": self.path(f"{name}.{self.format}")}
+            return {**self.options, "path": current_folder(self.spark, self._folder(name))}
         return {**self.options, "collection": name}
 
     def as_parquet(self) -> "Store":
-        """The same root as a Parquet store, for rows that only Parquet can hold, such as vectors."""
-        return self if self.format == "parquet" else Store(self.spark, self.root)
+        """The same root as a Parquet store, for input tables and for rows that only Parquet can hold."""
+        return self if self.format == "parquet" else Store(self.spark, self.root, database=self.database)
+
+    def versions(self, name: str) -> list[Version]:
+        """Every state that a collection in a file format was replaced with, oldest first."""
+        return list_versions(self.spark, self._folder(name))
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """Read a collection. Without a schema, it is inferred from what is stored."""
+    def read(self, name: str, schema: StructType | str | None = None, version: Version | None = None) -> DataFrame:
+        """Read a collection, or one of its earlier ``versions``. Without a schema, it is inferred.
+
+        In a file format, the frame keeps its rows however often the collection is replaced afterwards.
+        """
         reader = self.spark.read.format(self.format).options(**self.address(name))
-        return (reader if schema is None else reader.schema(schema)).load()
+        return (reader.option("path", version.folder) if version else reader).load(schema=schema)
 
     def holds(self, name: str) -> bool:
         """Whether a collection can be read. A database has every collection, if only an empty one."""
-        return self.format not in FILE_FORMATS or bool(list_names(self.spark, self.address(name)["path"]))
+        if self.format not in FILE_FORMATS:
+            return True
+        return any(entry != "_versions" for entry in list_names(self.spark, self.address(name)["path"]))
 
-    def replace(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    def replace(self, name: str, rows: DataFrame, label: str = "", **aggregates: Column) -> dict[str, Any]:
         """Make ``rows`` the whole collection. Returns their ``count`` and any other aggregates asked for.
 
-        In a file format, the earlier rows stay in place until the new ones are complete.
+        In a file format this is atomic: wherever it stops, readers find either all the earlier rows or all the
+        new ones. The new version carries the ``label``.
         """
-        return self._write(name, rows, "overwrite", aggregates)
+        return self._write(name, rows, aggregates, partial(self.replace_with, name, label=label))
+
+    def replace_with(self, name: str, write: Write, label: str = "") -> None:
+        """Like ``replace``, for a version whose files ``write`` makes in several steps."""
+        publish_version(self.spark, self._folder(name), write, label)
+        self.register(name)
+
+    def register(self, name: str) -> None:
+        """Point the collection's view at its current version, if the store has a ``database``.
+
+        Altering a view is one update of the catalog. Unlike a table's location, it brings new columns along,
+        and other sessions see it without being refreshed.
+        """
+        if self.database:
+            view, folder = f"{self.database}.{quoted(name)}", absolute(self.spark, self.address(name)["path"])
+            verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {self.format}.{quoted(folder)}")
 
     def append(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
-        """Add ``rows`` to the collection. Returns their ``count`` and any other aggregates asked for."""
-        return self._write(name, rows, "append", aggregates)
+        """Add ``rows`` to the collection as it is now. Returns their ``count`` and any other aggregates asked for."""
+        return self._write(name, rows, aggregates)
+
+    def export(self, name: str, rows: DataFrame) -> dict[str, Any]:
+        """Replace a report. It stays a plain folder that any tool can open, and so is not switched atomically."""
+        return self._write(name, rows, {}, partial(replace_folder, self.spark, self._folder(name)))
 
     def publish(self, reports: Mapping[str, DataFrame]) -> None:
-        """Replace several independent collections at once."""
-        side_by_side(self.spark, [partial(self.replace, name, rows) for name, rows in reports.items()])
-
-    def _write(self, name: str, rows: DataFrame, mode: str, aggregates: dict[str, Column]) -> dict[str, Any]:
-        tally = Tally(rows, **aggregates)
-        writer, address = tally.rows.write.format(self.format), self.address(name)
-        if mode == "overwrite" and self.format in FILE_FORMATS:
-            replace_folder(self.spark, address["path"], writer.options(**self.options).save)
+        """``export`` several independent reports at once."""
+        side_by_side(self.spark, [partial(self.export, name, rows) for name, rows in reports.items()])
+
+    def _folder(self, name: str) -> str:
+        return self.path(f"{name}.{self.format}")
+
+    def _write(
+        self, name: str, rows: DataFrame, aggregates: dict[str, Column], switch: Callable[[Write], None] | None = None
+    ) -> dict[str, Any]:
+        """Append, or else overwrite, in which case ``switch`` puts new files in the place of the old."""
+        tally, mode = Tally(rows, **aggregates), "overwrite" if switch else "append"
+        writer = tally.rows.write.format(self.format)
+        if switch and self.format in FILE_FORMATS:
+            switch(writer.options(**self.options).save)
         else:
-            writer.options(**address).mode(mode).save()
+            writer.options(**self.address(name)).mode(mode).save()
         figures = tally.figures()
         log.info("stored %d rows in %s (%s)", figures["count"], name, mode)
         return figures

@@ -1,6 +1,7 @@
-"""Reading input tables in batches of files or as streams, and dealing out pages before they are parsed.
+"""Reading input tables whole, in batches of files or as streams, and dealing out pages before they are parsed.
 
 A job's ``data_dir`` is a folder that holds each table as ``NAME.parquet``, a single file or a folder of files.
+Of a table that an earlier job replaced there, the current version is read.
 """
 
 import re
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from marketsift.sources.files import is_file, list_files
 from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Store
+from marketsift.sources.versions import current_folder
 
 FILES_PER_BATCH = 4096
 
@@ -26,6 +28,16 @@ SPLIT_BYTES = 128 << 20
 Source = Store | str
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder that holds a table's rows now."""
+    return current_folder(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The current version of an input table, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+
+
 def spread_pages(pages: DataFrame) -> DataFrame:
     """Lay out stored pages, whose first column is their id, for parsing.
 
@@ -52,7 +64,7 @@ def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[st
     """Read some of a table's files, whatever characters their paths hold, and keep its partition columns."""
     if not paths:
         return small_table(spark, [], SCHEMAS[name])
-    root = f"{data_dir}/{name}.parquet"
+    root = table_path(spark, data_dir, name)
     options = {} if is_file(spark, root) else {"basePath": root}
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     return spark.read.schema(SCHEMAS[name]).options(**options).parquet(*literal_paths)
@@ -65,7 +77,7 @@ def read_in_batches(
 
     A batch ends once it has ``batch_bytes``, by default what gives every core one task.
     """
-    files = list_files(spark, f"{data_dir}/{name}.parquet")
+    files = list_files(spark, table_path(spark, data_dir, name))
     batch_bytes = batch_bytes or SPLIT_BYTES * spark.sparkContext.defaultParallelism
     paths, size = [], 0
     for file in sorted(files.collect()):
@@ -79,7 +91,7 @@ def read_in_batches(
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its files, those already there and those that arrive later."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(spark, data_dir, name)
     if is_file(spark, path):
         # A file stream takes a folder or a pattern; this pattern matches the one file.
         path = f"{data_dir}/{{{name}}}.parquet"

@@ -33,16 +33,23 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def table_path(folder, name):
+    """A table's own file or folder, or that of the version which was published last."""
+    path = Path(folder) / f"{name}.parquet"
+    markers = sorted(path.glob("_published/[0-9]*"))
+    return path / "_versions" / markers[-1].name.split("-")[1] if markers else path
+
+
 def table_rows(folder, name):
     """A table's rows as objects."""
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+    return [SimpleNamespace(**row) for row in pq.read_table(table_path(folder, name)).to_pylist()]
 
 
 def run_sql(folder, sql):
     """DuckDB's answer over the tables of a folder, as dicts."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+            path = table_path(folder, name)
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         answer = database.sql(sql)
