@@ -10,7 +10,7 @@ from marketsift.functions.numbers import finite
 _JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
 
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_STRICT_AND_UNLIMITED = {
+STRICT_AND_UNLIMITED = {
     **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
     **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
@@ -35,7 +35,7 @@ def _parse_whole(text: Column) -> Column:
 def _is_well_formed(text: Column) -> Column:
     """Whether a parser that builds nothing gets through the text, its strings emptied, to a seal behind it."""
     sealed = F.concat(F.lit("["), F.regexp_replace(text, _STRING, '""'), F.lit(',{"seal":true}]'))
-    return F.get(F.from_json(sealed, "array<struct<seal: boolean>>", _STRICT_AND_UNLIMITED), 1)["seal"]
+    return F.get(F.from_json(sealed, "array<struct<seal: boolean>>", STRICT_AND_UNLIMITED), 1)["seal"]
 
 
 def _parse_top_level(text: Column) -> Column:
@@ -58,7 +58,7 @@ def _parse_top_level(text: Column) -> Column:
 
     pieces = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}:]++)++|.'), 0)
     flat = F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("flat")), add)["flat"]
-    return let(F.from_json(F.concat(F.lit("["), flat, F.lit("]")), "array<variant>", _STRICT_AND_UNLIMITED), paired)
+    return let(F.from_json(F.concat(F.lit("["), flat, F.lit("]")), "array<variant>", STRICT_AND_UNLIMITED), paired)
 
 
 def parse_object(text: ColumnOrName) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.documents import if_number, if_string, json_type, member, parse_object
 from marketsift.functions.numbers import above, exact_mean
-from marketsift.functions.text import first_word, is_filled, parse_capture_time
+from marketsift.functions.text import first_word, parse_capture_time
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.ordering import top_rows
 from marketsift.sites import catalogs
+from marketsift.sources.documents import DocumentFolder
 from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import Source, read_table, spread_pages
@@ -160,21 +161,13 @@ def top_clothing_brands(
 # --- Exports: folders of text files with one JSON document per line
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that is not blank, as ``doc``. Compressed files are unpacked, and subfolders count."""
-    lines = spark.read.text(folder, recursiveFileLookup=True)
-    return lines.where(is_filled("value")).toDF("doc")
-
-
 def import_catalog_export(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Store a folder of JSON-lines files as the table ``catalog_docs``, which every catalogue job can read.
 
     Damaged lines are stored like the others. Ids are unique, but differ from one import to the next.
     """
-    store = open_store(spark, out)
-    store.replace(
-        "catalog_docs", _lines(spark, data_dir).select(F.monotonically_increasing_id().alias("doc_id"), "doc")
-    )
+    store, lines = open_store(spark, out), DocumentFolder(spark, data_dir).lines("doc")
+    store.replace("catalog_docs", lines.select(F.monotonically_increasing_id().alias("doc_id"), "doc"))
     return store.read("catalog_docs", SCHEMAS["catalog_docs"])
 
 
@@ -184,7 +177,7 @@ def analyse_catalog_export(spark: SparkSession, data_dir: str, out: Destination
     The fields and types found replace ``reports/catalog_fields``, and the documents that cost over 100
     replace ``reports/dear_documents``.
     """
-    store, documents = open_store(spark, out), parse_documents(_lines(spark, data_dir))
+    store, documents = open_store(spark, out), parse_documents(DocumentFolder(spark, data_dir).lines("doc"))
     items, _ = side_by_side(spark, [partial(stage, typed_items(documents)), partial(report_schema, documents, store)])
     store.export("reports/dear_documents", items.rows.where(F.col("price") > DEAR_PRICE).drop("readable"))
     no_label = F.lit(None).cast("string")
