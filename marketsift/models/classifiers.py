@@ -12,6 +12,8 @@ from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -77,11 +79,16 @@ class Examples:
 
     @classmethod
     def prepare(
-        cls, split_rows: DataFrame, features: Sequence[str], label: str, max_classes: int = MAX_CLASSES
+        cls,
+        split_rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        max_classes: int = MAX_CLASSES,
+        measured: Moments | None = None,
     ) -> "Examples":
-        """Scale by all complete rows, and take the classes from the training rows alone."""
+        """Scale by all complete rows, unless they are ``measured``, and take the classes from the training rows."""
         training = split_rows.where(is_complete(features)).where(~F.col("is_test"))
-        actions = [partial(measure, split_rows, features), partial(classes_of, training, label, max_classes)]
+        actions = [lambda: measured or measure(split_rows, features), partial(classes_of, training, label, max_classes)]
         moments, classes = side_by_side(split_rows.sparkSession, actions)
         rows = with_vector(moments.scale(split_rows), scaled_names(features))
         return cls(rows, stage(rows.where(~F.col("is_test")).select("features", label)).rows, label, classes, moments)
@@ -118,6 +125,14 @@ TRAINERS: dict[str, Callable[[Examples], list[Model]]] = {
     "logistic_regression": _logistic_regression,
 }
 
+# What each trainer's models are loaded as.
+MODEL_TYPES = {
+    "decision_tree": DecisionTreeClassificationModel,
+    "random_forest": RandomForestClassificationModel,
+    "linear_svm": LinearSVCModel,
+    "logistic_regression": LogisticRegressionModel,
+}
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -148,19 +163,29 @@ class Classifier:
             columns = scaled_names(self.features)
             margins = [weighted_sum(columns, svm.coefficients.toArray(), svm.intercept) for svm in self.models]
             return rows.withColumn("_scores", F.array(*margins))
-        model.setProbabilityCol("_scores").setRawPredictionCol("").setPredictionCol("")
-        return model.transform(rows).withColumn("_scores", vector_to_array("_scores"))
+        # Columns are set on a copy, so that a shared or saved model keeps MLlib's usual ones.
+        columns = {model.probabilityCol: "_scores", model.rawPredictionCol: "", model.predictionCol: ""}
+        return model.transform(rows, columns).withColumn("_scores", vector_to_array("_scores"))
 
 
-def predict_with_all(examples: Examples) -> DataFrame:
-    """The examples with each classifier's prediction in a column of its name. They train side by side."""
+def fit_all(examples: Examples) -> dict[str, Classifier]:
+    """Each classifier of ``TRAINERS`` by its name. They train side by side."""
     fits = [partial(Classifier.fit, kind, examples) for kind in TRAINERS]
-    rows = examples.rows
-    for kind, classifier in zip(TRAINERS, side_by_side(rows.sparkSession, fits)):
+    return dict(zip(TRAINERS, side_by_side(examples.rows.sparkSession, fits)))
+
+
+def with_predictions(rows: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """Scaled rows with each classifier's prediction in a column of its name."""
+    for kind, classifier in classifiers.items():
         rows = classifier.predict(rows, kind)
     return rows.drop("score")
 
 
+def predict_with_all(examples: Examples) -> DataFrame:
+    """The examples with the prediction of each classifier that is trained on them."""
+    return with_predictions(examples.rows, fit_all(examples))
+
+
 def accuracy_report(predictions: DataFrame, label: str, models: Sequence[str] = tuple(TRAINERS)) -> DataFrame:
     """Per ``model``, a column of predictions: the row counts and its accuracy on the test rows."""
     correct = [F.count_if(F.col("is_test") & (F.col(model) == F.col(label))) for model in models]

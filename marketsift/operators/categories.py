@@ -15,6 +15,8 @@ from marketsift.operators.merging import lookup
 from marketsift.operators.ordering import number_rows
 from marketsift.workspace import stage
 
+ENTRY_SCHEMA = "column_name string, label string, code int, count bigint"
+
 # What an entry takes in a join's hash table besides its label.
 _ENTRY_BYTES = 64
 

@@ -38,6 +38,14 @@ PRICE_PREDICTORS = ("rating", "reviews")
 
 PREDICTIONS = "model_predictions"
 
+# What results call each classifier's prediction.
+PREDICTION_NAMES = {
+    "decision_tree": "by_tree",
+    "random_forest": "by_forest",
+    "linear_svm": "by_svm",
+    "logistic_regression": "by_logistic",
+}
+
 
 # --- Single models
 
@@ -205,9 +213,6 @@ def product_modelling_run(
         "price_kg",
         LABEL,
         "is_test",
-        F.col("decision_tree").alias("by_tree"),
-        F.col("random_forest").alias("by_forest"),
-        F.col("linear_svm").alias("by_svm"),
-        F.col("logistic_regression").alias("by_logistic"),
+        *(F.col(kind).alias(name) for kind, name in PREDICTION_NAMES.items()),
         "predicted_price_kg",
     )
