@@ -27,6 +27,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns))
 
 
+def can_broadcast(table_bytes: int | None) -> bool:
+    """Whether a table has been measured and is small enough to be sent to every executor."""
+    return table_bytes is not None and table_bytes <= BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", table_bytes: int | None = None
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def lookup(
     come straight from a shuffle, which a table just grouped by the key does not; joining on the
     key's hash as well gives that table the shuffle it needs.
     """
-    if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
+    if can_broadcast(table_bytes):
         return rows.join(F.broadcast(table), key, how)
     key_hash = F.xxhash64(key)
     rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)

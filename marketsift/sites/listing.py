@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marketsift.operators.cards import Field, Layout, cards_by_site, explode_cards
 from marketsift.operators.cleaning import derive_once
-from marketsift.operators.merging import lookup, salted_lookup
+from marketsift.operators.merging import salted_lookup
+from marketsift.operators.screening import KeyScreen
 from marketsift.workspace import Staged, stage
 
 ROOMS = ("bedrooms", "bathrooms", "parking")
@@ -92,26 +93,27 @@ def _linked_captures(cards: DataFrame, detail_pages: DataFrame, sites: Sequence[
     captures = detail_pages.groupBy("url").agg(named(**latest).alias("latest"))
     links = cards.select("advert.site", F.col("advert.link").alias("url")).distinct()
     detail_id = F.coalesce(*(F.when(F.col("site") == name, F.col("latest")[name]) for name in latest))
-    return links.join(captures, "url").select("site", detail_id.alias("detail_id"))
+    return links.join(captures, "url").select(detail_id.alias("detail_id"), "site")
 
 
-def with_markup(captures: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Add ``url`` and ``html`` to narrow rows with a ``detail_id``, so that only those pages need parsing."""
-    chosen, pages = stage(captures), detail_pages.select("detail_id", "url", "html")
-    return lookup(pages, chosen.rows, "detail_id", "inner", chosen.size * _CAPTURE_BYTES)
+def capture_screen(captures: DataFrame) -> KeyScreen:
+    """A screen for the detail pages that these distinct rows name, so that their markup is parsed where it lies."""
+    return KeyScreen(stage(captures.dropna()), _CAPTURE_BYTES)
 
 
 def complete_cards(cards: Staged, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
     """The records of ``stage_cards``, each after its ``site``, ``page_id``, ``card_pos`` and ``captured_at``.
 
     Only the latest capture of a linked url is parsed, by the rules of the linking site and once however
-    many cards link to it.
+    many cards link to it. No markup is shuffled, however many captures that is.
     """
-    linked = with_markup(_linked_captures(cards.rows, detail_pages, sites), detail_pages)
-    parsed = cards_by_site(linked, {site.name: Layout(None, site.detail_fields) for site in sites}, ["site", "url"])
+    screen, names = capture_screen(_linked_captures(cards.rows, detail_pages, sites)), [site.name for site in sites]
+    linked = screen.candidates(detail_pages.select("detail_id", "url", "html", F.explode(F.lit(names)).alias("site")))
+    layouts = {site.name: Layout(None, site.detail_fields) for site in sites}
     findings = _by_site({site.name: site.read_detail for site in sites}, F.col("card"))
-    details = explode_cards(parsed).select(
-        F.struct("site", F.col("url").alias("link")).alias("advert"), findings.alias("findings")
+    parsed = explode_cards(cards_by_site(linked, layouts, ["detail_id", "site", "url"]))
+    details = screen.confirmed(parsed.select("detail_id", "site", "url", findings.alias("findings"))).select(
+        F.struct("site", F.col("url").alias("link")).alias("advert"), "findings"
     )
 
     joined, own_site = salted_lookup(cards, details, "advert"), F.col("advert.site")

@@ -13,9 +13,9 @@ from marketsift.sites.listing import (
     NO_ADDRESS,
     PAGE_COLUMNS,
     RentalSite,
+    capture_screen,
     latest_capture,
     named,
-    with_markup,
 )
 
 SITE = "portal"
@@ -115,10 +115,10 @@ def _read_sheet(page: Column) -> Column:
 def spec_sheets(detail_pages: DataFrame) -> DataFrame:
     """Per advert url, the ``state`` and the measures of its latest capture, which alone is parsed."""
     own_pages = detail_pages.where(F.col("site") == SITE)
-    latest = with_markup(own_pages.groupBy("url").agg(latest_capture().alias("detail_id")).drop("url"), own_pages)
-    parsed = cards_by_page(latest, Layout(None, SHEET_FIELDS), ["url", "detail_id"])
+    latest = capture_screen(own_pages.groupBy("url").agg(latest_capture().alias("detail_id")).drop("url"))
+    parsed = cards_by_page(latest.candidates(own_pages), Layout(None, SHEET_FIELDS), ["url", "detail_id"])
     sheets = parsed.select("url", "detail_id", F.inline(F.array(_read_sheet(F.get("cards", 0)))))
-    return sheets.select("url", "state", "detail_id", *MEASURES)
+    return latest.confirmed(sheets).select("url", "state", "detail_id", *MEASURES)
 
 
 def _read_card(card: Column) -> Column:
