@@ -1,17 +1,21 @@
-"""Exact DBSCAN in the plane, without listing the pairs of neighbours.
+"""Exact DBSCAN in any number of dimensions, without listing the pairs of neighbours.
 
-The plane is cut into cells so small that any two points of a cell are neighbours (Gan and Tao,
-SIGMOD 2015). A cell with enough points is dense: all its points are core and belong together, however
-many they are. That leaves two questions.
+Space is cut into cells so small that any two points of a cell are neighbours (Gan and Tao, SIGMOD 2015). A
+cell with enough points is dense: all its points are core and belong together, however many they are. A k-d
+partition with halos finds which occupied cells lie near each other. That leaves two questions.
 
 - Which points of the other, sparse cells are core? Such a cell has only a few, so they can be sent to
-  the cells around it, and no point anywhere meets more than a fixed number of them.
+  the cells near it, and how many of them a point meets does not grow with the data.
 - Which dense cells touch? Their outermost points and bounding boxes nearly always tell. Where they
   do not, and the answer would join two clusters, the boxes are subdivided until they do.
 
-Clusters are then the connected components of a graph of cells.
+Clusters are then the connected components of a graph of cells. With many dimensions few cells are dense,
+and the work approaches the number of neighbouring pairs.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,65 +23,86 @@ from marketsift.operators.cleaning import derive_once
 from marketsift.operators.components import connected_components
 from marketsift.operators.merging import lookup
 from marketsift.operators.ordering import number_rows
+from marketsift.operators.proximity import LEAF_BOXES, are_near, is_within, near_boxes
 from marketsift.workspace import Staged, stage, stage_as_table
 
-# A cell's side as a share of the radius: its diagonal is shorter, and two sides are longer.
-_SIDE = 2 / 3
-_AROUND = [(across, up) for across in range(-2, 3) for up in range(-2, 3)]
+# A cell's diagonal as a share of the radius, with room for rounding.
+_DIAGONAL = 0.999
+
+# A box's outermost points are kept along this many axes.
+_WITNESSED_AXES = 4
+
+# An undecided box is cut into about this many parts. One with few points is cut so finely that they fall apart.
+_PARTS = 16
+_FEW_POINTS, _FINE_CUTS = 64, 1 << 20
+
+# More than a row of the tables that are joined to the points takes for each axis.
+_AXIS_BYTES = 128
 
-# An undecided box is cut into this many parts along each axis.
-_CUTS = 4
 
-# More than any row of the tables that are joined to the points.
-_ROW_BYTES = 256
+class _Space:
+    """The expressions that depend on the number of axes and the radius. A ``point`` is an array of coordinates."""
 
+    def __init__(self, axes: int, radius: float):
+        self.axes, self.radius, self.row_bytes = range(axes), radius, max(axes, 2) * _AXIS_BYTES
 
-def _outline() -> Column:
-    """As an aggregate, a box's outermost points, which also give its bounds."""
-    return F.struct(
-        F.struct(F.min("x").alias("x"), F.min_by("y", "x").alias("y")).alias("west"),
-        F.struct(F.max("x").alias("x"), F.max_by("y", "x").alias("y")).alias("east"),
-        F.struct(F.min_by("x", "y").alias("x"), F.min("y").alias("y")).alias("south"),
-        F.struct(F.max_by("x", "y").alias("x"), F.max("y").alias("y")).alias("north"),
-    ).alias("outline")
+    def cell(self) -> Column:
+        side = self.radius * _DIAGONAL / math.sqrt(len(self.axes))
+        return F.struct(*(F.floor(F.col("point")[axis] / side).alias(f"axis_{axis}") for axis in self.axes))
 
+    def are_neighbours(self, a: Column, b: Column) -> Column:
+        return is_within((a[axis] - b[axis] for axis in self.axes), self.radius)
 
-def _within(dx: Column, dy: Column, radius: float) -> Column:
-    return F.sqrt(dx * dx + dy * dy) <= radius
+    def outline(self) -> Column:
+        """As an aggregate, a box's ``size``, its corners ``low`` and ``high``, and some of its ``outermost`` points."""
+        places = [F.col("point")[axis] for axis in self.axes]
+        # Aggregates of single numbers need no sort. They settle a tie alike, so together they give one real point.
+        outermost = [
+            F.array(*(extreme(place, by) for place in places))
+            for by in places[:_WITNESSED_AXES]
+            for extreme in (F.min_by, F.max_by)
+        ]
+        corners = F.array(*map(F.min, places)).alias("low"), F.array(*map(F.max, places)).alias("high")
+        return F.struct(F.count("*").alias("size"), *corners, F.array(*outermost).alias("outermost")).alias("outline")
 
+    def near_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of boxes whose bounds are within reach, and whether their outermost points ``touch``."""
+        a, b = F.col("a_outline"), F.col("b_outline")
 
-def _sent_to(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
-    """A copy of each row for the ``cell`` at each of these offsets from its own."""
-    offset = F.col("offset")
-    moved = F.struct((F.col("cell.across") + offset[0]).alias("across"), (F.col("cell.up") + offset[1]).alias("up"))
-    copies = rows.withColumn("offset", F.explode(F.lit([list(pair) for pair in offsets])))
-    return copies.withColumn("cell", moved).drop("offset")
+        def reaches_b(point: Column) -> Column:
+            return F.exists(b["outermost"], lambda other: self.are_neighbours(point, other))
 
+        near = pairs.where(are_near(a, b, len(self.axes), self.radius))
+        return near.withColumn("touch", F.exists(a["outermost"], reaches_b))
 
-def _part(value: Column, low: Column, high: Column) -> Column:
-    """In which part of its range a value lies. The two ends always differ, so cutting makes progress."""
-    return F.least(F.floor(_CUTS * F.try_divide(value - low, high - low)), F.lit(_CUTS - 1))
+    def part(self) -> Column:
+        """In which part of its box's ``outline`` a point lies. The two ends differ, so cutting makes progress."""
+        coarse_cuts = max(2, round(_PARTS ** (1 / len(self.axes))))
+        cuts = F.when(F.col("outline.size") <= _FEW_POINTS, _FINE_CUTS).otherwise(coarse_cuts)
 
+        def along(axis: int) -> Column:
+            place, low, high = (F.col(name)[axis] for name in ("point", "outline.low", "outline.high"))
+            return F.least(F.floor(cuts * F.try_divide(place - low, high - low)), cuts - 1).cast("string")
 
-def _contacts(points: DataFrame, cells: Staged, radius: float, min_points: int) -> DataFrame:
+        return F.concat_ws(",", *map(along, self.axes))
+
+
+def _contacts(points: DataFrame, cells: Staged, near: Staged, space: _Space, min_points: int) -> DataFrame:
     """What lies near each ``loner``, a point of a sparse cell.
 
     There is a row per dense ``cell`` that has a neighbour of it, and one per neighbouring loner,
     itself included, named as ``other``.
     """
-    kinds = cells.rows.select("cell", "dense")
-    probe_bytes = cells.figures["loners"] * len(_AROUND) * _ROW_BYTES
-    loners = lookup(points, kinds.where(~F.col("dense")), "cell", "semi", cells.size * _ROW_BYTES).select(
-        F.col("id").alias("loner"),
-        F.col("x").alias("loner_x"),
-        F.col("y").alias("loner_y"),
-        F.col("cell").alias("home"),
-        "cell",
+    sparse = cells.rows.where(~F.col("dense")).select("cell")
+    loners = lookup(points, sparse, "cell", "semi", cells.size * space.row_bytes).select(
+        F.col("id").alias("loner"), F.col("point").alias("loner_point"), F.col("cell").alias("home")
+    )
+    around = near.rows.where(~F.col("a_dense")).select(
+        F.col("a_cell").alias("home"), F.col("b_cell").alias("cell"), F.col("b_dense").alias("dense")
     )
-    probes = _sent_to(loners, _AROUND).join(kinds, "cell")
     contacts = (
-        lookup(points, probes, "cell", "inner", probe_bytes)
-        .where(_within(F.col("x") - F.col("loner_x"), F.col("y") - F.col("loner_y"), radius))
+        lookup(points, loners.join(around, "home"), "cell", "inner", near.figures["probes"] * space.row_bytes)
+        .where(space.are_neighbours(F.col("point"), F.col("loner_point")))
         .groupBy("loner", "home", "cell", F.when(F.col("dense"), None).otherwise(F.col("id")).alias("other"))
         .count()
     )
@@ -85,46 +110,34 @@ def _contacts(points: DataFrame, cells: Staged, radius: float, min_points: int)
     return stage(contacts.select("loner", "home", "cell", "other", is_core.alias("is_core"))).rows
 
 
-def _near_pairs(pairs: DataFrame, radius: float) -> DataFrame:
-    """The pairs of boxes whose bounds are within reach, and whether their outermost points ``touch``."""
-    a, b = F.col("a_outline"), F.col("b_outline")
-    gap_x = F.greatest(a["west"]["x"] - b["east"]["x"], b["west"]["x"] - a["east"]["x"], F.lit(0))
-    gap_y = F.greatest(a["south"]["y"] - b["north"]["y"], b["south"]["y"] - a["north"]["y"], F.lit(0))
-    a_points, b_points = (F.array(box["west"], box["east"], box["south"], box["north"]) for box in (a, b))
-
-    def reaches_b(point: Column) -> Column:
-        return F.exists(b_points, lambda other: _within(point["x"] - other["x"], point["y"] - other["y"], radius))
-
-    return pairs.where(_within(gap_x, gap_y, radius)).withColumn("touch", F.exists(a_points, reaches_b))
-
-
-def _subdivide(members: DataFrame, undecided: Staged) -> tuple[DataFrame, DataFrame]:
+def _subdivide(members: DataFrame, undecided: Staged, space: _Space) -> tuple[DataFrame, DataFrame]:
     """Cut the boxes of undecided pairs. Returns their points in the smaller boxes, and the pairs of those."""
     both_boxes = F.stack(F.lit(2), "a", "a_outline", "b", "b_outline").alias("box", "outline")
-    boxes = undecided.rows.select(both_boxes).distinct()
-    column = _part(F.col("x"), F.col("outline.west.x"), F.col("outline.east.x"))
-    row = _part(F.col("y"), F.col("outline.south.y"), F.col("outline.north.y"))
-    smaller_box = F.struct("box.cell", F.concat("box.path", column, row).alias("path")).alias("box")
-    inside = lookup(members, boxes, "box", "inner", 2 * undecided.size * _ROW_BYTES)
-    members = stage_as_table(inside.select(F.col("box").alias("parent"), smaller_box, "x", "y").distinct()).rows
-    parts = stage_as_table(members.groupBy("parent", "box").agg(_outline())).rows
+    boxes = undecided.rows.select(both_boxes).withColumn("outline", F.col("outline").dropFields("outermost")).distinct()
+    smaller_box = F.struct("box.cell", F.concat_ws("/", "box.path", space.part()).alias("path")).alias("box")
+    inside = lookup(members, boxes, "box", "inner", 2 * undecided.size * space.row_bytes)
+    members = stage_as_table(inside.select(F.col("box").alias("parent"), smaller_box, "point").distinct()).rows
+    parts = stage_as_table(members.groupBy("parent", "box").agg(space.outline())).rows
     pairs = undecided.rows.select(F.col("a").alias("a_parent"), F.col("b").alias("b_parent"))
     for side in "ab":
         pairs = pairs.join(parts.toDF(f"{side}_parent", side, f"{side}_outline"), f"{side}_parent")
     return members.drop("parent"), pairs
 
 
-def _cell_components(points: DataFrame, dense: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
+def _cell_components(
+    points: DataFrame, dense: DataFrame, near: DataFrame, edges: DataFrame, space: _Space
+) -> DataFrame:
     """The components of the cells under the given edges and those between dense cells that touch."""
     whole_cell = F.struct("cell", F.lit("").alias("path"))
-    ahead = [offset for offset in _AROUND if offset >= (0, 0)]
-    members = points.select(whole_cell.alias("box"), "x", "y")
-    a, b = (dense.select(whole_cell.alias(side), F.col("outline").alias(f"{side}_outline"), "cell") for side in "ab")
-    pairs = _sent_to(a, ahead).join(b, "cell")
+    members = points.select(whole_cell.alias("box"), "point")
+    pairs = near.where(F.col("a_dense") & F.col("b_dense") & (F.col("a_cell") <= F.col("b_cell")))
+    for side in "ab":
+        outlines = dense.select("cell", whole_cell, "outline").toDF(f"{side}_cell", side, f"{side}_outline")
+        pairs = pairs.join(outlines, f"{side}_cell")
     while True:
-        near = stage_as_table(_near_pairs(pairs, radius)).rows
-        components = connected_components(edges.union(near.where(F.col("touch")).select("a.cell", "b.cell")))
-        doubtful = near.where(~F.col("touch")).select(
+        tested = stage_as_table(space.near_pairs(pairs.select("a", "a_outline", "b", "b_outline"))).rows
+        components = connected_components(edges.union(tested.where(F.col("touch")).select("a.cell", "b.cell")))
+        doubtful = tested.where(~F.col("touch")).select(
             "*", F.col("a.cell").alias("a_cell"), F.col("b.cell").alias("b_cell")
         )
         for side in "ab":
@@ -133,41 +146,52 @@ def _cell_components(points: DataFrame, dense: DataFrame, edges: DataFrame, radi
         undecided = stage_as_table(apart.select("a", "a_outline", "b", "b_outline"))
         if not undecided.size:
             return components.toDF("cell", "component")
-        members, pairs = _subdivide(members, undecided)
+        members, pairs = _subdivide(members, undecided, space)
         edges = components.toDF("a", "b")
 
 
-def density_clusters(rows: DataFrame, key: str, x: str, y: str, radius: float = 0.5, min_points: int = 5) -> DataFrame:
+def density_clusters(
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    radius: float = 0.5,
+    min_points: int = 5,
+    leaf_cells: int = LEAF_BOXES,
+) -> DataFrame:
     """Per unique ``key``, its ``cluster_id`` and ``point_kind``: core, border or noise.
 
-    A point is core if ``min_points`` lie within ``radius``, itself included. Clusters are numbered
-    from 0 by their least core key. A border point takes the lowest cluster among its core
+    A point is core if ``min_points`` lie within ``radius`` over the ``columns``, itself included. Clusters are
+    numbered from 0 by their least core key. A border point takes the lowest cluster among its core
     neighbours, and noise takes -1. Coordinates must be finite.
     """
-    side = radius * _SIDE
-    cell = F.struct(F.floor(F.col("x") / side).alias("across"), F.floor(F.col("y") / side).alias("up"))
-    points = derive_once(rows.select(key, x, y).toDF("id", "x", "y"), "cell", cell)
-    summaries = points.groupBy("cell").agg(F.count("*").alias("size"), F.min("id").alias("first_id"), _outline())
-    cells = stage(
-        summaries.withColumn("dense", F.col("size") >= min_points),
-        loners=F.coalesce(F.sum(F.when(F.col("dense"), 0).otherwise(F.col("size"))), F.lit(0)),
-    )
+    if not columns or radius <= 0:
+        raise ValueError("clustering needs at least one column and a positive radius")
+    space, point = _Space(len(columns), radius), F.array(*columns).cast("array<double>")
+    points = derive_once(rows.select(key, point).toDF("id", "point"), "cell", space.cell())
+    summaries = points.groupBy("cell").agg(F.min("id").alias("first_id"), space.outline())
+    cells = stage(summaries.withColumn("dense", F.col("outline.size") >= min_points))
     dense = cells.rows.where(F.col("dense"))
 
-    contacts = _contacts(points, cells, radius, min_points)
+    bounds = cells._replace(rows=cells.rows.select("cell", "dense", "outline.size", "outline.low", "outline.high"))
+    sides = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab" for name in ("cell", "dense", "size")]
+    near = stage(
+        near_boxes(bounds, len(columns), radius, leaf_cells).select(*sides),
+        probes=F.coalesce(F.sum(F.when(~F.col("a_dense"), F.col("a_size"))), F.lit(0)),
+    )
+    contacts = _contacts(points, cells, near, space, min_points)
     loners = contacts.where(F.col("other") == F.col("loner"))
     core_loners = loners.where(F.col("is_core"))
     with_core_loner = contacts.join(core_loners.select("other"), "other", "semi")
     core_contacts = contacts.where(F.col("other").isNull()).unionByName(with_core_loner)
     loner_edges = core_contacts.where(F.col("is_core")).select(F.col("home").alias("a"), F.col("cell").alias("b"))
-    components = _cell_components(points, dense, loner_edges, radius)
+    components = _cell_components(points, dense, near.rows, loner_edges, space)
 
     first_ids = dense.select("cell", "first_id").union(core_loners.select("home", "loner"))
     firsts = first_ids.join(components, "cell").groupBy("component").agg(F.min("first_id").alias("first_id"))
     numbered = number_rows(stage(firsts), ["first_id"], "cluster_id", start=0)
     clusters = lookup(components, numbered, "component", "inner").select("cell", "cluster_id")
 
-    in_dense = lookup(points, clusters.join(dense, "cell", "semi"), "cell", "inner", cells.size * _ROW_BYTES)
+    in_dense = lookup(points, clusters.join(dense, "cell", "semi"), "cell", "inner", cells.size * space.row_bytes)
     reached = core_contacts.join(clusters, "cell").groupBy("loner").agg(F.min("cluster_id").alias("cluster_id"))
     in_sparse = loners.join(reached, "loner", "left").select(
         "loner",

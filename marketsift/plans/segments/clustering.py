@@ -1,6 +1,7 @@
 """Preparing products for modelling, and grouping them into market segments and dense clusters."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,9 @@ COSTED_SEGMENTS = range(2, 11)
 # --- Category codes, scaled features and the two-component market map
 
 
-def measure_products(products: DataFrame) -> Moments:
+def measure_products(products: DataFrame, features: Sequence[str] = FEATURES) -> Moments:
     """The moments of the product features, reporting how many rows are too incomplete to model."""
-    moments = measure(products, FEATURES)
+    moments = measure(products, features)
     log.info("%d complete products; %d incomplete ones are left out", moments.count, moments.left_out)
     return moments
 
@@ -176,7 +177,16 @@ def product_density_clusters(
     products = read_table(spark, data_dir, "product_metrics")
     moments = measure_products(products)
     scores = with_scores(moments.scale(products), moments)
-    return density_clusters(scores, "product_id", "pc1", "pc2", radius, min_points)
+    return density_clusters(scores, "product_id", ["pc1", "pc2"], radius, min_points)
+
+
+def feature_density_clusters(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES, radius: float = 0.5, min_points: int = 5
+) -> DataFrame:
+    """Dense groups of products over any of their features, each scaled to unit spread; isolated ones are noise."""
+    products, features = read_table(spark, data_dir, "product_metrics"), sorted(set(features))
+    scaled = measure_products(products, features).scale(products)
+    return density_clusters(scaled, "product_id", scaled_names(features), radius, min_points)
 
 
 # --- The whole chain in one store: pages, collected offers, clean products, segments and clusters
@@ -213,7 +223,7 @@ def segment_clean_products(
     examples = stage_as_table(numbered).rows
 
     scores = with_scores(moments.scale(examples), moments)
-    cluster = partial(density_clusters, scores, "example_id", "pc1", "pc2")
+    cluster = partial(density_clusters, scores, "example_id", ["pc1", "pc2"])
     model, clusters = side_by_side(spark, [partial(_segment, examples, moments, store, k), cluster])
     placed = scores.withColumns(model.placement()).join(clusters, "example_id")
     components = [F.when(F.lit(has_components(moments)), F.col(name)).alias(name) for name in ("pc1", "pc2")]

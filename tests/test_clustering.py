@@ -12,6 +12,7 @@ from marketsift.models.dbscan import density_clusters
 from marketsift.models.features import measure
 from marketsift.models.kmeans import SegmentModel, fit_segments
 from marketsift.operators.components import connected_components
+from marketsift.operators.proximity import near_boxes
 from marketsift.plans.segments import clustering
 from marketsift.plans.segments.clustering import (
     FEATURES,
@@ -22,6 +23,7 @@ from marketsift.plans.segments.clustering import (
 )
 from marketsift.sources.schemas import SCHEMAS
 from marketsift.statements import result_statements
+from marketsift.workspace import stage
 from tests.support.numeric import brute_force_dbscan, complete_rows, nearest, scaled, scores_of
 from tests.support.tables import run_sql, write_tables
 
@@ -173,7 +175,7 @@ def test_density_clusters_that_barely_touch_or_barely_miss(spark):
     rows = spark.createDataFrame(
         [(n, *map(float, point)) for n, point in enumerate(points)], "n long, a double, b double"
     )
-    found = by_id(density_clusters(rows, "n", "a", "b"))
+    found = by_id(density_clusters(rows, "n", ["a", "b"]))
     assert set(found.point_kind) == {"core", "border", "noise"}
     assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(points, 0.5, 5)
 
@@ -184,5 +186,39 @@ def test_density_clusters_whose_cells_are_joined_across_tasks(spark, monkeypatch
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     points = np.random.default_rng(9).uniform(0, 7, (300, 2))
     rows = session.createDataFrame([(n, *xy) for n, xy in enumerate(points.tolist())], "n long, a double, b double")
-    found = by_id(density_clusters(rows, "n", "a", "b"))
+    found = by_id(density_clusters(rows, "n", ["a", "b"]))
     assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(points, 0.5, 5)
+
+
+def test_density_clusters_over_all_four_features(spark, data_dir, reported):
+    table = complete_rows(data_dir, "product_metrics")
+    found = by_id(clustering.feature_density_clusters(spark, data_dir, FEATURES[::-1]))
+    assert list(found.product_id) == list(table.product_id) and f"{len(table)} complete products" in reported.text
+    assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(scaled(table), 0.5, 5)
+
+
+@pytest.mark.parametrize(("axes", "scatter"), [(1, 60), (4, 2.6), (7, 1.2)])
+def test_density_clusters_in_any_dimension_across_leaves_and_with_a_hot_point(spark, axes, scatter):
+    chance, diagonal = np.random.default_rng(axes), np.ones(axes) / np.sqrt(axes)
+
+    def sheet(height):
+        spots = chance.uniform(-0.1, 0.1, (150, axes))
+        return spots + np.outer(height - spots @ diagonal, diagonal)
+
+    sheets = [sheet(-height) for height in (5, 5.501, 9, 9.497)]
+    points = chance.permutation(np.vstack([*sheets, np.zeros((500, axes)), chance.uniform(0, scatter, (400, axes))]))
+    columns = [f"x{axis}" for axis in range(axes)]
+    rows = spark.createDataFrame([(n, *point) for n, point in enumerate(points.tolist())], ["n", *columns])
+    found = by_id(density_clusters(rows, "n", columns, leaf_cells=60))
+    assert set(found.point_kind) == {"core", "border", "noise"}
+    assert list(zip(found.cluster_id, found.point_kind)) == brute_force_dbscan(points, 0.5, 5)
+
+
+def test_halos_give_every_near_pair_of_boxes_exactly_once(spark):
+    chance = np.random.default_rng(3)
+    lows = np.vstack([chance.normal(0, 1.5, (300, 3)).round(), np.zeros((30, 3)), chance.uniform(0, 1e6, (5, 3))])
+    highs = lows + chance.uniform(0, 0.9, lows.shape)
+    boxes = spark.createDataFrame(zip(range(len(lows)), lows.tolist(), highs.tolist()), ["n", "low", "high"])
+    pairs = near_boxes(stage(boxes), 3, 0.5, leaf_boxes=25).select("a.n", "b.n").collect()
+    gaps = np.maximum(0, np.maximum(lows[:, None] - highs[None], lows[None] - highs[:, None]))
+    assert sorted(map(list, pairs)) == np.argwhere(np.linalg.norm(gaps, axis=2) <= 0.5).tolist()
