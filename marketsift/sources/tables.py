@@ -10,7 +10,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,18 +47,6 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, pages.columns[0]) if pages.rdd.getNumPartitions() < cores else pages
 
 
-def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ``.html`` files under a folder as ``(url, html)``, with each one's location as its url.
-
-    Bytes that are not UTF-8 become U+FFFD. A file that is empty, unreadable or gone has no row.
-    """
-    lenient = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html", **lenient)
-    return files.where(F.col("length") > 0).select(
-        F.col("path").alias("url"), F.make_valid_utf8(F.col("content").cast("string")).alias("html")
-    )
-
-
 def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
     """Read some of a table's files, whatever characters their paths hold, and keep its partition columns."""
     if not paths:

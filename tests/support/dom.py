@@ -5,6 +5,7 @@ from html.parser import HTMLParser
 
 VOID = {"br", "hr", "img", "input", "link", "meta"}
 CLOSES_PARAGRAPH = {"article", "aside", "div", "footer", "h1", "h2", "h3", "li", "ol", "p", "section", "table", "ul"}
+BREAKS_LINE = CLOSES_PARAGRAPH | set("blockquote br dd dl dt form h4 h5 h6 header hr main nav pre tr".split())
 
 
 class Element:
@@ -59,6 +60,22 @@ class Element:
         return element and element.get(name)
 
 
+def _shown(element, hidden):
+    declarations = re.sub(r"\s|!important", "", (element.get("style") or "").lower()).split(";")
+    is_hidden = element.get("hidden") is not None or {"display:none", "visibility:hidden"} & set(declarations)
+    if is_hidden or element.matches(f"title, script, style, template, noscript, {hidden}"):
+        return ""
+    parts = (node.replace("\n", " ") if isinstance(node, str) else _shown(node, hidden) for node in element.children)
+    edge = "\n" if element.tag in BREAKS_LINE else ""
+    return edge + "".join(parts) + (" " if element.tag in ("td", "th") else edge)
+
+
+def rendered(html, hidden):
+    """The lines that a browser shows of a page, by walking its tree."""
+    lines = (" ".join(line.split()) for line in _shown(parse(html), hidden).split("\n"))
+    return None if html is None else "\n".join(filter(None, lines))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()

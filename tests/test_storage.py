@@ -12,8 +12,9 @@ from marketsift.plans.crawls.pages import import_collection
 from marketsift.plans.products.offers import curate_products
 from marketsift.plans.rentals.reports import consolidated_rent_report
 from marketsift.sources.files import export_csv
+from marketsift.sources.page_files import read_page_files
 from marketsift.sources.schemas import SCHEMAS
-from marketsift.sources.tables import from_records, read_page_files
+from marketsift.sources.tables import from_records
 from marketsift.statements import result_statements
 from marketsift.streaming.jobs import stream_listing_snapshot
 from marketsift.workspace import fresh_folder, shared_folder
