@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from marketsift.functions import ColumnOrName, as_column, let, quoted
 from marketsift.functions.documents import STRICT_AND_UNLIMITED
-from marketsift.functions.text import clock_micros, first_match
+from marketsift.functions.text import clock_micros
 
 MARK = "'"
 
@@ -25,11 +25,10 @@ JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # A string after its opening quote. One that is cut off runs to the end, so that no text is scanned twice.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 _ESCAPED_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
+_DOUBLE = f"{JSON_NUMBER}|-?Infinity|NaN"
+_MILLIS = "-?[0-9]{1,15}"
 _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:?\d\d)"
 
-# The first and the last millisecond of the years 1 to 9999, counted from 1970.
-_CALENDAR = (-62_135_596_800_000, 253_402_300_799_999)
-
 
 # --- Writing
 
@@ -127,56 +126,64 @@ def _elements(value: Column) -> Column:
     return F.transform(F.from_json(value, "array<string>", STRICT_AND_UNLIMITED), as_json)
 
 
-def _content(value: Column, wrapper: str, pattern: str) -> Column:
-    """Group 1 of the pattern, if the value is an object whose only member is the wrapper and matches it."""
-    opening = f'{{"{MARK}{wrapper}":'
-    return F.when(value.startswith(opening), first_match(value, rf"\A\Q{opening}\E{pattern}\}}\z"))
+def _is_wrapper(name: str, content: str) -> Callable[[Column], Column]:
+    """The test for an object whose only member has this name, and content that matches the pattern."""
+    opening = f'{{"{MARK}{name}":'
+    return lambda value: value.startswith(opening) & value.rlike(rf"\A\Q{opening}\E(?:{content})\}}\z")
 
 
-def _wrapped_text(value: Column, wrapper: str, pattern: str) -> Column:
-    return _content(value, wrapper, f'"{MARK}({pattern})"')
+def _string(pattern: str) -> str:
+    return f'"{MARK}(?:{pattern})"'
 
 
-def _time(millis: Column) -> Column:
-    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return start + F.when(millis.between(*_CALENDAR), millis) * F.make_dt_interval(secs=F.lit(0.001))
+def _wrapped_text(value: Column) -> Column:
+    """The last string within a wrapper."""
+    return F.substring_index(F.substring_index(value, MARK, -1), '"', 1)
+
 
+def _wrapped_long(value: Column) -> Column:
+    return _wrapped_text(value).try_cast("long")
 
-def _canonical_time(value: Column) -> Column:
-    return _time(_content(value, "$date", rf'\{{"{MARK}\$numberLong":"{MARK}(-?[0-9]{{1,18}})"\}}').cast("long"))
+
+def _time(millis: Column) -> Column:
+    return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def _relaxed_time(value: Column) -> Column:
-    spelled = F.unix_millis(_wrapped_text(value, "$date", _ISO_TIME).try_cast("timestamp"))
-    return _time(F.coalesce(spelled, _content(value, "$date", "(-?[0-9]{1,18})").cast("long")))
+def _spelled_time(value: Column) -> Column:
+    return _time(F.unix_millis(_wrapped_text(value).try_cast("timestamp")))
 
 
-def _other_number(value: Column) -> Column:
-    """The parser spells a number beyond the range of doubles as a quoted infinity."""
-    return F.btrim(value, F.lit('"')).try_cast("double")
+def _counted_time(value: Column) -> Column:
+    return _time(F.btrim(F.substring_index(value, ":", -1), F.lit(f'"{MARK}}}')).try_cast("long"))
 
 
 class Form(NamedTuple):
-    """One way to write a value of a type. ``read`` gives a marked value in that type, or null for another form."""
+    """One way to write a value of a type: whether a marked value ``fits`` it, and how to ``read`` one that does."""
 
     type: str
+    fits: Callable[[Column], Column]
     read: Callable[[Column], Column]
 
+    def if_readable(self) -> "Form":
+        """The form for only those values that its type can hold."""
+        return self._replace(fits=lambda value: self.fits(value) & self.read(value).isNotNull())
+
 
-# A value has the first of these forms that reads it. So a wrapper with wrong content is an ordinary object.
+# A value has the first of these forms that it fits. So a wrapper with wrong content is an ordinary object.
 FORMS = (
-    Form("string", lambda value: F.when(value.startswith(MARK), F.substr(value, F.lit(2)))),
-    Form("bigint", lambda value: _wrapped_text(value, "$numberInt", "-?[0-9]++").try_cast("long")),
-    Form("bigint", lambda value: _wrapped_text(value, "$numberLong", "-?[0-9]++").try_cast("long")),
-    Form("double", lambda value: _wrapped_text(value, "$numberDouble", f"{JSON_NUMBER}|-?Infinity|NaN").cast("double")),
-    Form("timestamp", _canonical_time),
-    Form("timestamp", _relaxed_time),
-    Form("string", lambda value: _wrapped_text(value, "$oid", r'[^"\\]++')),
-    Form("object", lambda value: F.when(value.startswith("{"), value)),
-    Form("array", lambda value: F.when(value.startswith("["), value)),
-    Form("boolean", lambda value: F.when(value.isin("true", "false"), value == "true")),
-    Form("bigint", lambda value: F.when(value.rlike(r"\A-?[0-9]{1,19}\z"), value).try_cast("long")),
-    Form("double", _other_number),
+    Form("string", lambda value: value.startswith(MARK), lambda value: F.substr(value, F.lit(2))),
+    Form("bigint", _is_wrapper("$numberInt", _string("-?[0-9]{1,18}")), _wrapped_long),
+    Form("bigint", _is_wrapper("$numberLong", _string("-?[0-9]{1,19}")), _wrapped_long).if_readable(),
+    Form("double", _is_wrapper("$numberDouble", _string(_DOUBLE)), lambda value: _wrapped_text(value).cast("double")),
+    Form("timestamp", _is_wrapper("$date", rf'\{{"{MARK}\$numberLong":{_string(_MILLIS)}\}}|{_MILLIS}'), _counted_time),
+    Form("timestamp", _is_wrapper("$date", _string(_ISO_TIME)), _spelled_time).if_readable(),
+    Form("string", _is_wrapper("$oid", _string(r"[\w-]*+")), _wrapped_text),
+    Form("object", lambda value: value.startswith("{"), as_column),
+    Form("array", lambda value: value.startswith("["), as_column),
+    Form("boolean", lambda value: value.isin("true", "false"), lambda value: value == "true"),
+    Form("bigint", lambda value: value.rlike(r"\A-?[0-9]{1,19}\z"), lambda value: value.try_cast("long")).if_readable(),
+    # The parser spells a number beyond the range of doubles as a quoted infinity.
+    Form("double", F.isnotnull, lambda value: F.btrim(value, F.lit('"')).try_cast("double")),
 )
 
 
@@ -185,7 +192,7 @@ def form_bit(value: ColumnOrName) -> Column:
     value = as_column(value)
     choice = F.when(value.isNull(), 0)
     for place, form in enumerate(FORMS):
-        choice = choice.when(form.read(value).isNotNull(), 1 << place)
+        choice = choice.when(form.fits(value), 1 << place)
     return choice
 
 
@@ -195,9 +202,10 @@ def forms_of(bits: int) -> list[Form]:
 
 
 def typed_value(value: Column, bits: int, column_type: str) -> Column:
-    """A marked value in a type that all the forms with these bits widen to. No other form is tested for.
+    """A marked value that has one of the forms with these bits, in a type that they all widen to.
 
-    A ``timestamp`` is in UTC and has no zone, and an ``array`` holds the JSON of each element.
+    A field with a single form needs no test at all. A ``timestamp`` is in UTC and has no zone, and an ``array``
+    holds the JSON of each element.
     """
 
     def widened(form: Form) -> Column:
@@ -208,4 +216,8 @@ def typed_value(value: Column, bits: int, column_type: str) -> Column:
             return own
         return F.when(own.isNotNull(), utc_text(own)) if form.type == "timestamp" else own.cast(column_type)
 
-    return F.coalesce(*map(widened, forms_of(bits))) if bits else value
+    *tested, last = forms_of(bits) or FORMS[:1]
+    typed = widened(last)
+    for form in reversed(tested):
+        typed = F.when(form.fits(value), widened(form)).otherwise(typed)
+    return typed
