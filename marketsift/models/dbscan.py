@@ -183,7 +183,9 @@ def density_clusters(
     core_loners = loners.where(F.col("is_core"))
     with_core_loner = contacts.join(core_loners.select("other"), "other", "semi")
     core_contacts = contacts.where(F.col("other").isNull()).unionByName(with_core_loner)
-    loner_edges = core_contacts.where(F.col("is_core")).select(F.col("home").alias("a"), F.col("cell").alias("b"))
+    # Two loners list each other, and one of those edges is enough.
+    is_needed = F.col("is_core") & (F.coalesce("other", "loner") <= F.col("loner"))
+    loner_edges = core_contacts.where(is_needed).select(F.col("home").alias("a"), F.col("cell").alias("b"))
     components = _cell_components(points, dense, near.rows, loner_edges, space)
 
     first_ids = dense.select("cell", "first_id").union(core_loners.select("home", "loner"))

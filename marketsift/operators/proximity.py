@@ -30,10 +30,13 @@ def is_within(differences: Iterable[Column], radius: float) -> Column:
     return F.sqrt(reduce(add, (difference * difference for difference in differences))) <= radius
 
 
+def _gap(a_low: Column, a_high: Column, b_low: Column, b_high: Column) -> Column:
+    return F.greatest(a_low - b_high, b_low - a_high, F.lit(0.0))
+
+
 def are_near(a: Column, b: Column, axes: int, radius: float) -> Column:
     """Whether two boxes, structs with the corners ``low`` and ``high``, come within the radius of each other."""
-    gaps = (F.greatest(a["low"][i] - b["high"][i], b["low"][i] - a["high"][i], F.lit(0.0)) for i in range(axes))
-    return is_within(gaps, radius)
+    return is_within((_gap(a["low"][i], a["high"][i], b["low"][i], b["high"][i]) for i in range(axes)), radius)
 
 
 def _splits(placed: DataFrame, axes: int, leaf_boxes: int) -> DataFrame:
@@ -87,7 +90,16 @@ def near_boxes(boxes: Staged, axes: int, radius: float, leaf_boxes: int = LEAF_B
     placed = stage_as_table(placed).rows
     while boxes.size > leaf_boxes and (splits := stage_as_table(_splits(placed, axes, leaf_boxes))).size:
         placed = stage_as_table(_descend(placed, splits, radius)).rows
-    owned = placed.where(F.col("is_own")).select("leaf", F.col("box").alias("a"))
-    tasks = max(placed.sparkSession.sparkContext.defaultParallelism, boxes.size // (16 * leaf_boxes))
-    paired = owned.repartition(tasks, "leaf").join(placed.select("leaf", F.col("box").alias("b")), "leaf")
-    return paired.where(are_near(F.col("a"), F.col("b"), axes, radius)).drop("leaf")
+
+    def flattened(rows: DataFrame, side: str) -> DataFrame:
+        """Most pairs fail the test, and plain columns are far quicker to read than arrays within a struct."""
+        corners = [F.col("box")[end][i].alias(f"{side}_{end}_{i}") for end in ("low", "high") for i in range(axes)]
+        return rows.select("leaf", F.col("box").alias(side), *corners)
+
+    # A leaf's own boxes are bounded in number, so they make the hash table. Few leaves are spread over lanes.
+    tasks = max(placed.sparkSession.sparkContext.defaultParallelism, boxes.size // (4 * leaf_boxes))
+    lanes = max(1, tasks * leaf_boxes // (boxes.size + leaf_boxes))
+    owned = flattened(placed.where(F.col("is_own")), "a").withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    dealt = flattened(placed, "b").withColumn("lane", F.pmod(F.hash("b"), lanes)).repartition(tasks, "leaf", "lane")
+    gaps = (_gap(*(F.col(f"{side}_{end}_{i}") for side in "ab" for end in ("low", "high"))) for i in range(axes))
+    return dealt.join(owned.hint("shuffle_hash"), ["leaf", "lane"]).where(is_within(gaps, radius)).select("a", "b")
