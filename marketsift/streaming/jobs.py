@@ -24,7 +24,7 @@ from marketsift.sources.files import list_names
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import FILES_PER_BATCH, read_stream, small_table
-from marketsift.workspace import Tally
+from marketsift.workspace import Staged, side_by_side, stage_as_table, task_count
 
 log = logging.getLogger(__name__)
 
@@ -282,41 +282,45 @@ def card_pair_table(store: Store) -> MergedTable:
     return MergedTable(store.spark, store.path(CARD_PAIRS), _PAIRS_SCHEMA, _earliest_details)
 
 
-def _with_neighbours(log: DataFrame, number: int, figures: dict[str, int]) -> DataFrame:
-    """A batch's sightings, and the earlier ones of the same links in the same or an adjacent hour."""
-    batch, hour = F.col("batch"), F.floor(F.col("time") / LONGEST_WAIT_MICROS)
-    new = log.where(batch == number)
-    if not number:
-        return new
-    slots = [F.xxhash64("link", hour + shift) for shift in (0, -1, 1)]
-    touched = new.select(F.explode(F.array(*slots)).alias("slot")).distinct()
+def _with_neighbours(new: Staged, log_path: str, number: int) -> DataFrame:
+    """A batch's sightings, and the logged earlier ones of the same links in the same or an adjacent hour."""
+    spark, figures = new.rows.sparkSession, new.figures
+    days = {f"day={day}" for day in figures["days"]}.intersection(list_names(spark, log_path))
+    if not days:
+        return new.rows
+    log = spark.read.schema(new.rows.schema).parquet(*(f"{log_path}/{day}" for day in days))
+    slots = [F.xxhash64("link", F.floor(F.col("time") / LONGEST_WAIT_MICROS) + shift) for shift in (0, -1, 1)]
+    touched = new.rows.select(F.explode(F.array(*slots)).alias("slot")).distinct()
     in_reach = F.col("time").between(figures["first"] - LONGEST_WAIT_MICROS, figures["last"] + LONGEST_WAIT_MICROS)
-    earlier = log.where((batch < number) & in_reach).withColumn("slot", slots[0])
-    touched_bytes = figures["count"] * len(slots) * _SLOT_BYTES
-    return new.unionByName(lookup(earlier, touched, "slot", "semi", touched_bytes).drop("slot"))
+    earlier = log.where((F.col("batch") < number) & in_reach).withColumn("slot", slots[0])
+    touched_bytes = new.size * len(slots) * _SLOT_BYTES
+    return new.rows.unionByName(lookup(earlier, touched, "slot", "semi", touched_bytes).drop("slot"))
 
 
 def _pair_batch(store: Store, table: MergedTable, batch: DataFrame, number: int) -> None:
-    """Log a batch of sightings, then merge the pairs in which the card or the winning detail page is new.
+    """Log a batch of sightings, and meanwhile merge the pairs in which the card or the winning detail page is new.
 
     The log is partitioned by capture day, and only the days within an hour of the batch's times are read.
     A replayed batch is logged twice, which changes no card's earliest page.
     """
     log_path = store.path(f"{CARD_PAIRS}_sightings")
     earlier, day, later = (F.floor((F.col("time") + hours * LONGEST_WAIT_MICROS) / _DAY_MICROS) for hours in (-1, 0, 1))
-    logged = Tally(
-        batch.withColumns({"day": day, "batch": F.lit(number)}).hint("rebalance", "day"),
+    new = stage_as_table(
+        batch.withColumn("batch", F.lit(number)),
         first=F.min("time"),
         last=F.max("time"),
         days=F.array_union(F.collect_set(earlier), F.collect_set(later)),
     )
-    logged.rows.write.partitionBy("day").mode("append").parquet(log_path)
-    figures = logged.figures()
-    if not figures["count"]:
+    if not new.size:
         return
-    days = {f"day={day}" for day in figures["days"]}.intersection(list_names(store.spark, log_path))
-    log = store.spark.read.schema(logged.rows.drop("day").schema)
-    sightings = _with_neighbours(log.parquet(*(f"{log_path}/{day}" for day in days)), number, figures)
+    tasks = max(store.spark.sparkContext.defaultParallelism, task_count(new.size, 1))
+    logged = new.rows.withColumn("day", day).repartitionByRange(tasks, "time", "page_id", "detail_id")
+    append = partial(logged.write.partitionBy("day").mode("append").parquet, log_path)
+    merge = partial(_merge_pairs, table, _with_neighbours(new, log_path, number), number)
+    side_by_side(batch.sparkSession, [append, merge])
+
+
+def _merge_pairs(table: MergedTable, sightings: DataFrame, number: int) -> None:
     cards = sightings.where(F.col("page_id").isNotNull())
     details = sightings.where(F.col("detail_id").isNotNull()).withColumn("fetch", F.struct("detail_id", "batch"))
     pairs = first_event_after(cards, details, "link", "time", "fetch", LONGEST_WAIT_MICROS)
