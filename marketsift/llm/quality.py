@@ -25,31 +25,33 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # More than the key of a rejected row takes.
 _KEY_BYTES = 128
 
-# The grouping ids of a rollup over language and source.
-_SOURCE, _LANGUAGE, _CORPUS = 0, 1, 3
+# The grouping ids of the sketches per language and source, and per language.
+_SOURCE, _LANGUAGE = 0, 1
 
 
 class Signal(NamedTuple):
     """The ratio of two measures, and on which sides of its group's median it can be too far out.
 
-    ``least_spread`` stands in for the group's spread where that is smaller, as when most values are 0.
+    The ``part`` grows in bursts: one harmless event, such as a heading in capitals or a long link, adds about
+    ``burst`` to it. That tells how much a document's value could vary by chance, which is the only spread to go
+    by in a group where most values are equal.
     """
 
     part: str
     whole: str
-    least_spread: float
+    burst: int
     low: bool = False
     high: bool = True
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.5, low=True),
-    "symbols": Signal("n_symbols", "n_words", 0.03),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.13),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.07),
-    "echoes": Signal("n_echoes", "n_words", 0.05),
-    "capitals": Signal("n_capitals", "word_chars", 0.06),
-    "non_letters": Signal("n_non_letters", "word_chars", 0.08),
+    "word_length": Signal("word_chars", "n_words", 8, low=True),
+    "symbols": Signal("n_symbols", "n_words", 8),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", 1),
+    "repeated_words": Signal("n_repeat_words", "n_words", 3 * REPEAT_WINDOW),
+    "echoes": Signal("n_echoes", "n_words", 8),
+    "capitals": Signal("n_capitals", "word_chars", 64),
+    "non_letters": Signal("n_non_letters", "word_chars", 96),
 }
 
 
@@ -59,13 +61,11 @@ class QualityRules:
 
     It is ``base_failed`` with fewer than ``min_words`` or more than ``max_repeat_percent`` of its words in
     repeated windows, and then does not shape the thresholds. Otherwise every signal must lie within
-    ``spreads`` spreads of its group's median. A source with fewer than ``min_group`` such documents in
-    a language uses the language's thresholds, and so rare a language those of the corpus.
+    ``spreads`` spreads of its group's median.
     """
 
     signals: Mapping[str, Signal] = field(default_factory=SIGNALS.copy)
     spreads: float = 4.0
-    min_group: int = 50
     min_words: int = 20
     max_repeat_percent: int = 30
     sketch_accuracy: int = 1000
@@ -146,27 +146,38 @@ def _value(signal: Signal) -> Column:
 def _fence(signal: Signal, rules: QualityRules) -> Column:
     quartiles = F.percentile_approx(_value(signal), [0.25, 0.5, 0.75], rules.sketch_accuracy)
     lower, median, upper = (quartiles[at] for at in range(3))
+    chance = F.sqrt(signal.burst * (F.col(signal.part) + signal.burst)) / F.greatest(F.col(signal.whole), F.lit(1))
     # Junk widens only its own side of the median, so the narrower side holds until junk is half of a group.
-    reach = rules.spreads * F.greatest(2 * F.least(median - lower, upper - median), F.lit(signal.least_spread))
+    observed = 2 * F.least(median - lower, upper - median)
+    width = F.greatest(observed, F.percentile_approx(chance, 0.5, rules.sketch_accuracy))
+    reach = rules.spreads * width * (1 + 1 / F.count("*"))
     low = median - reach if signal.low else F.lit(float("-inf"))
     high = median + reach if signal.high else F.lit(float("inf"))
     return F.struct(low.alias("low"), high.alias("high"))
 
 
+def _blended(name: str, side: str) -> Column:
+    own, language = (F.col(fences)[name][side] for fences in ("fences", "language_fences"))
+    return F.when(own == language, own).otherwise(own + (language - own) / F.col("size")).alias(side)
+
+
 def adaptive_thresholds(measures: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``(lang, source, fences)``, where ``fences`` has each signal's ``low`` and ``high``, for rows of ``measure``."""
+    """``(lang, source, fences)``, where ``fences`` has each signal's ``low`` and ``high``, for rows of ``measure``.
+
+    Sketches of a group give both its median and its spread: the distance between its quartiles, or the median
+    chance variation of its documents if that is more. One rule holds at every size. The fences of n documents
+    widen by one n-th, and move one n-th of the way to those of their language, so a document that is alone in
+    its source is judged by its language. No language is ever judged by another.
+    """
     fences = F.struct(*(_fence(signal, rules).alias(name) for name, signal in rules.signals.items()))
-    groups = measures.where(~F.col("base_failed")).select("*", "key.lang", "key.source").rollup("lang", "source")
+    judged = measures.where(~F.col("base_failed")).select("*", "key.lang", "key.source")
+    groups = judged.groupingSets([["lang", "source"], ["lang"]], "lang", "source")
     sketched = groups.agg(F.grouping_id().alias("level"), F.count("*").alias("size"), fences.alias("fences"))
-    level, language = F.col("level"), F.struct("lang").alias("language")
-    trusted = F.when((level == _CORPUS) | (F.col("size") >= rules.min_group), F.col("fences"))
-    levels = stage_as_table(sketched.withColumn("fences", trusted)).rows
+    levels, level, language = stage_as_table(sketched).rows, F.col("level"), F.struct("lang").alias("language")
     languages = levels.where(level == _LANGUAGE).select(language, F.col("fences").alias("language_fences"))
     sources = levels.where(level == _SOURCE).select("*", language)
-    corpus_fences = levels.where(level == _CORPUS).select("fences").scalar()
-    return sources.join(languages, "language").select(
-        "lang", "source", F.coalesce("fences", "language_fences", corpus_fences).alias("fences")
-    )
+    blended = [F.struct(_blended(name, "low"), _blended(name, "high")).alias(name) for name in rules.signals]
+    return sources.join(languages, "language").select("lang", "source", F.struct(*blended).alias("fences"))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from marketsift.llm.quality import (
+    SIGNALS,
     QualityRules,
     adaptive_thresholds,
     judge_quality,
@@ -41,7 +43,7 @@ def test_what_is_an_outlier_depends_on_language_and_source(spark):
         *[(with_symbols(0), "de", "web", False)] * 50,
         (with_symbols(1), "en", "web", False),
         (prose(1).upper(), "en", "web", False),
-        # Small groups go by their language, or by the corpus.
+        # A document alone in its source goes by its language, and a rare language by itself.
         (with_symbols(2), None, "rare", True),
         (with_symbols(2), "de", "rare", False),
         (with_symbols(2), "xx", "rare", False),
@@ -59,6 +61,37 @@ def test_fences_widen_with_the_spread_of_a_group(spark):
     assert row.fences.symbols.high == pytest.approx(0.4 + 0.4, abs=0.03)
 
 
+def test_a_language_is_judged_by_its_own_kind_however_few_its_documents(spark):
+    def in_another_script(seed):
+        chance = random.Random(seed)
+        return " ".join(chr(chance.randrange(0x4E00, 0x9FA5)) + chance.choice(["", "。"]) for _ in range(90))
+
+    rare = [(0, in_another_script(seed), f"one of {size}") for size in (1, 2, 5, 49, 50) for seed in range(size)]
+    docs = documents(spark, [*map(prose, range(300)), *rare])
+    assert judge_quality(docs).where("NOT kept").collect() == []
+
+
+def test_fences_and_verdicts_equal_those_of_exact_quantiles(spark, sample_dir):
+    def exact_fences(rows, signal):
+        part, whole = rows[signal.part], rows[signal.whole]
+        lower, median, upper = np.quantile(part / whole, [0.25, 0.5, 0.75], method="inverted_cdf")
+        chance = np.quantile(np.sqrt(signal.burst * (part + signal.burst)) / whole, 0.5, method="inverted_cdf")
+        return median + np.array([-4, 4]) * max(2 * min(median - lower, upper - median), chance) * (1 + 1 / len(rows))
+
+    docs, rules = spark.read.parquet(f"{sample_dir}/documents.parquet"), QualityRules(sketch_accuracy=100_000)
+    judged = measure(docs).where("NOT base_failed").select("key.*", "*").drop("key").toPandas().assign(kept=True)
+    found = {(row.lang, row.source): row.fences for row in adaptive_thresholds(measure(docs), rules).collect()}
+    for (lang, source), rows in judged.groupby(["lang", "source"]):
+        for name, signal in SIGNALS.items():
+            own, language = (exact_fences(peers, signal) for peers in (rows, judged[judged.lang == lang]))
+            low, high = own + (language - own) / len(rows)
+            low = low if signal.low else -np.inf
+            assert tuple(found[lang, source][name]) == pytest.approx((low, high))
+            judged.loc[rows.index, "kept"] &= (rows[signal.part] / rows[signal.whole]).between(low, high)
+    assert {row.doc_id for row in judge_quality(docs, rules).collect() if row.kept} == set(judged.doc_id[judged.kept])
+    assert all(len({fences[name].high for fences in found.values()}) > len(found) / 2 for name in SIGNALS)
+
+
 def test_filtering_passes_odd_rows_and_columns_on(spark):
     good = [(None, prose(1), None, None), (1, prose(2)), (1, prose(2))]
     docs = with_clashes(documents(spark, [*good, (None, None), (1, "short"), (2, "")]))
