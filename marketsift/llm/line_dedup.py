@@ -7,13 +7,15 @@ forwards to the ends of the windows that chose it. Extensions that agree are the
 stays, and the later ones, which overlap into the whole repeated stretch, are deleted.
 
 Headers, footers and licence lines are too short for such a window. They are told from chance repeats by a
-count over all documents: a line that occurs in ``min_texts`` different texts is a window by itself, and two
-such lines in a row are one too, which spans the blank lines between them.
+count over all documents: a line of words that occurs in a set share of the texts is a window by itself, and two
+such lines in a row are one too, which spans the blank lines between them. The braces and stock statements of
+program code recur just as often, but the code needs them, so they never count.
 
 A position is compared with the earliest one of its run and never with each of the others, so a line
 that a third of the corpus shares costs no more per row than any other.
 """
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -28,14 +30,22 @@ from marketsift.workspace import stage_as_table
 MIN_LINES = 3
 MIN_CHARS = 200
 MIN_TEXTS = 3
+MIN_SHARE = 1e-4
 
+# A line is taken for code or layout if it is indented, has no letter, or has a call or the punctuation of code.
+_CODE_LINE = r"\A\s|\A\P{L}*+\z|\w\(|[{};=<]"
 
-def _neighbourhoods(reach: int) -> Column:
-    """For each line with a word, the array of such lines from ``reach`` before it to ``reach`` after, or nulls."""
+
+def _neighbourhoods(reach: int, short_below: int = 0) -> Column:
+    """For each line with a word, the array of such lines from ``reach`` before it to ``reach`` after, or nulls.
+
+    A line ``is_phrase`` if it has fewer characters than ``short_below`` and is no code.
+    """
 
     def described(line: Column, number: Column) -> Column:
         fields = number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
-        return F.when(line.rlike(WORD), F.struct(*fields))
+        is_phrase = (F.length(line) < short_below) & ~line.rlike(_CODE_LINE) if short_below else F.lit(False)
+        return F.when(line.rlike(WORD), F.struct(*fields, is_phrase.alias("is_phrase")))
 
     def around_each(lines: Column) -> Column:
         steps = range(-reach, reach + 1)
@@ -92,12 +102,12 @@ def _extended_matches(fingerprints: DataFrame) -> DataFrame:
 
 
 def _boilerplate_runs(docs: DataFrame, min_chars: int, min_texts: int) -> DataFrame:
-    """Each ``run`` of one or two short lines that each occur in ``min_texts`` different texts, and its ``place``."""
+    """Each ``run`` of one or two phrases that each occur in ``min_texts`` different texts, and its ``place``."""
     line, following = F.col("near")[1], F.col("near")[2]
     short_lines = stage_as_table(
         docs.select(document_key().alias("document"), "text")
-        .select("document", F.explode_outer(_neighbourhoods(1)).alias("near"))
-        .where(line["chars"] < min_chars)
+        .select("document", F.explode_outer(_neighbourhoods(1, min_chars)).alias("near"))
+        .where(line["is_phrase"])
         .select(
             "document",
             line["hash"].alias("hash"),
@@ -135,11 +145,13 @@ def delete_repeated_lines(
     min_chars: int = MIN_CHARS,
     drop_emptied: bool = False,
     min_texts: int = MIN_TEXTS,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Every row, its ``text`` without the runs of lines that also start earlier, and ``n_removed_lines``.
 
     A run counts if it has ``min_lines`` lines or ``min_chars`` characters, or, however short it is, if each
-    of its lines occurs in ``min_texts`` different texts; copies of a text are one. Earlier is a smaller ``doc_id``,
+    of its lines is boilerplate: no code, and found in at least ``min_texts`` different texts and in at least
+    ``min_share`` as many as there are rows; copies of a text are one. Earlier is a smaller ``doc_id``,
     or the same document further up; runs are judged on the input, so the first occurrence of every line
     stays. Lines end at ``\\n`` and are compared by a 64-bit hash. Lines without a word are skipped in
     matching and go only from within a deleted run. With ``drop_emptied``, a row that loses every word goes.
@@ -149,7 +161,8 @@ def delete_repeated_lines(
     their text. Other columns are passed on, unless named ``n_removed_lines``. An empty table stays empty.
     """
     fingerprints = stage_as_table(winnow(docs, min_lines, min_chars)).rows
-    runs = _extended_matches(fingerprints).unionByName(_boilerplate_runs(docs, min_chars, min_texts))
+    enough_texts = max(min_texts, math.ceil(min_share * docs.count()))
+    runs = _extended_matches(fingerprints).unionByName(_boilerplate_runs(docs, min_chars, enough_texts))
     later = _later_places(stage_as_table(runs).rows)
     lines = later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     deletions = stage_as_table(

@@ -71,9 +71,14 @@ def simhash_groups(texts, max_distance=3):
     return {doc_id: (f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in texts}
 
 
+def is_code(line):
+    has_syntax = set(line) & set("{};=<") or re.search(r"\w\(", line, re.ASCII)
+    return line[:1] in " \t\v\f\r" or not any(map(str.isalpha, line)) or has_syntax
+
+
 def without_repeated_lines(texts, min_lines=3, min_chars=200, min_texts=3):
     """Each text and the number of its lines that go, from every run of every length."""
-    texts_with = Counter(line for text in set(texts) for line in set((text or "").split("\n")))
+    texts_with = Counter(line for text in set(texts) for line in set((text or "").split("\n")) if not is_code(line))
     seen = set()
     for text in texts:
         lines = (text or "").split("\n")

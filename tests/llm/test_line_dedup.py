@@ -32,6 +32,21 @@ def test_a_short_footer_in_a_third_of_the_rows_stays_only_in_the_first(spark):
     assert cleaned(delete_repeated_lines(documents(spark, texts))) == expected
 
 
+def test_code_keeps_its_braces_and_stock_lines_while_its_footer_goes(spark):
+    # The programs and their footer are made up for the test.
+    lines = ["#include <stdio.h>", "int NAME(int n) {", "  begin", "if (!NAME) {", "return -1;", "}", "NAME();", "}"]
+    programs = ["\n".join(lines).replace("NAME", name) for name in "fgh"]
+    texts = [f"{program}\n# Free to use for any purpose" for program in programs]
+    expected = [(texts[0], 0), (programs[1], 1), (programs[2], 1)]
+    assert cleaned(delete_repeated_lines(documents(spark, texts))) == expected
+
+
+def test_a_line_is_boilerplate_by_its_share_of_the_texts(spark):
+    texts = [f"own {number}\n{'Thank you.' if number < 9 else 'Read more'}" for number in range(100)]
+    removed = [count for _, count in cleaned(delete_repeated_lines(documents(spark, texts), min_share=0.1))]
+    assert removed == [0] * 10 + [1] * 90
+
+
 def test_two_lines_of_boilerplate_go_with_the_blank_between_them(spark):
     texts = [f"top\n\nmenu\n{own}" for own in "abc"]
     assert cleaned(delete_repeated_lines(documents(spark, texts))) == [(texts[0], 0), ("b", 3), ("c", 3)]
