@@ -5,17 +5,21 @@ size, and each shard posts its vectors in an inverted file with one list per piv
 lists of its own nearest pivots, ranks the vectors by Spearman's footrule between the two orders, and
 reranks the best of them by their true cosine. The footrule cannot tell near copies apart, so reranking goes
 deeper for as long as its last candidates rival the best ones. Every block of queries visits every shard.
+
+Vectors of different lengths have no cosine, so each length has pivots and shards of its own.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsift.llm.tasks import Batches, offsets_of, ranges, supply_library
@@ -27,6 +31,7 @@ PROBES = 128
 RERANK_SHARE = 0.08
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 65_536
+MAX_LENGTHS = 128
 
 # However small a shard is, so many candidates are reranked for each neighbour that is asked for.
 _LEAST_RERANKED = 16
@@ -38,9 +43,13 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit ``pivots``, and the stored ``entries``: every vector's ``id``, ``vector`` and ``nearest`` pivots."""
+    """The stored ``entries``, which are every vector's ``id``, ``vector`` and ``nearest`` pivots.
+
+    By length of vector, it has unit ``pivots`` and about how many ``vectors`` there are.
+    """
 
-    pivots: np.ndarray
+    pivots: Mapping[int, np.ndarray]
+    vectors: Mapping[int, int]
     entries: Staged
 
 
@@ -62,11 +71,22 @@ def _with_norms(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
 
-def _permute(batches: Batches, pivots: Broadcast, count: int) -> Batches:
-    for batch in batches:
-        for first in range(0, len(batch), _VECTORS_AT_ONCE):
-            some = batch[first : first + _VECTORS_AT_ONCE]
-            farness = _with_norms(some["vector"])[0].astype(np.float32) @ -pivots.value.T
+def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    lengths = pc.list_value_length(rows["vector"])
+    return ((length, rows.filter(pc.equal(lengths, length))) for length in lengths.unique().to_pylist())
+
+
+def _for_length(numbers: Mapping[int, int]) -> Column:
+    """The number that goes with the length of a row's vector; null if there is none."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "map<string,int>"), F.size("vector").cast("string"))
+
+
+def _permute(batches: Batches, pivots: Broadcast, most: int) -> Batches:
+    for length, rows in (group for batch in batches for group in _by_length(batch)):
+        count = min(most, len(pivots.value[length]))
+        for first in range(0, len(rows), _VECTORS_AT_ONCE):
+            some = rows[first : first + _VECTORS_AT_ONCE]
+            farness = _with_norms(some["vector"])[0].astype(np.float32) @ -pivots.value[length].T
             nearest = np.argpartition(farness, count - 1, axis=1)[:, :count]
             order = np.argsort(np.take_along_axis(farness, nearest, axis=1), axis=1, kind="stable")
             ordered = np.take_along_axis(nearest, order, axis=1).astype(np.int32).ravel()
@@ -74,40 +94,46 @@ def _permute(batches: Batches, pivots: Broadcast, count: int) -> Batches:
             yield some.append_column("nearest", lists)
 
 
-def _with_permutations(rows: DataFrame, pivots: np.ndarray, count: int) -> Staged:
-    comparable = rows.where(F.size("vector") == pivots.shape[1])
-    distinct = comparable.groupBy("id").agg(F.min("vector").alias("vector"))
-    permute = partial(_permute, pivots=rows.sparkSession.sparkContext.broadcast(pivots), count=min(count, len(pivots)))
+def _with_permutations(rows: DataFrame, pivots: Mapping[int, np.ndarray], count: int) -> Staged:
+    distinct = rows.where(F.size("vector").isin(list(pivots))).groupBy("id").agg(F.min("vector").alias("vector"))
+    permute = partial(_permute, pivots=rows.sparkSession.sparkContext.broadcast(pivots), most=count)
     schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, nearest array<int>"
     supply_library(rows.sparkSession)
     return stage_as_table(distinct.mapInArrow(permute, schema))
 
 
-def _choose_pivots(rows: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The distinct ones among ``2 * count`` vectors that are chosen by a hash of their id, ``count`` at most."""
-    figures = F.count("*").alias("rows"), F.approx_count_distinct("id").alias("ids")
-    commonest = rows.groupBy(F.size("vector").alias("size")).agg(*figures).orderBy(F.desc("rows"), "size").first()
-    if commonest is None:
-        return np.zeros((0, 0), np.float32)
-    # Thinning first keeps every task from sending a full sample of its own to the one that chooses.
-    draw, one_in = F.xxhash64(F.lit(seed), "id"), max(1, commonest["ids"] // (4 * count + 100))
-    thinned = rows.where((F.size("vector") == commonest["size"]) & (F.pmod(draw, one_in) == 0))
-    sample = thinned.orderBy(draw, "vector").limit(2 * count).toArrow()
-    vectors, norms = _with_norms(sample["vector"])
+def _directions(sample: pa.Table, count: int) -> np.ndarray:
+    vectors, norms = _with_norms(sample.sort_by("place")["vector"])
     directions = (vectors / norms[:, None]).astype(np.float32)
     return directions[np.sort(np.unique(directions, axis=0, return_index=True)[1])[:count]]
 
 
-def build_index(vectors: DataFrame, pivots: int = PIVOTS, prefix: int = PREFIX, seed: int = 0) -> PermutationIndex:
+def _choose_pivots(rows: DataFrame, vectors: Mapping[int, int], count: int, seed: int) -> dict[int, np.ndarray]:
+    """By length, the distinct ones among ``2 * count`` vectors chosen by a hash of their id, ``count`` at most."""
+    # Thinning first keeps every task from sending a full sample of its own to the one that chooses.
+    one_in = _for_length({length: max(1, ids // (4 * count + 100)) for length, ids in vectors.items()})
+    thinned = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id")).where(F.pmod("draw", one_in) == 0).distinct()
+    place = F.row_number().over(Window.partitionBy(F.size("vector")).orderBy("draw", "vector"))
+    sample = thinned.select("vector", place.alias("place")).where(F.col("place") <= 2 * count).toArrow()
+    return {length: _directions(of_length, count) for length, of_length in _by_length(sample)}
+
+
+def build_index(
+    vectors: DataFrame, pivots: int = PIVOTS, prefix: int = PREFIX, seed: int = 0, max_lengths: int = MAX_LENGTHS
+) -> PermutationIndex:
     """Index every row of ``vec_id, embedding`` by its ``prefix`` nearest among ``pivots`` sampled vectors.
 
-    The sample has at most ``2 * pivots`` rows. A row takes no part if its id is null, or if its vector is
-    null, empty or zero, has a null or non-finite component, or is not of the commonest length. A repeated
-    id counts once, with its least vector. Other columns are ignored, and an empty table gives an empty index.
+    The sample has at most ``2 * pivots`` rows for each length of vector; more than ``max_lengths`` lengths are
+    refused. A row takes no part if its id is null, or if its vector is null, empty or zero, or has a null or
+    non-finite component. A repeated id counts once, with its least vector. Other columns are ignored, and an
+    empty table gives an empty index.
     """
     rows = _usable(vectors)
-    chosen = _choose_pivots(rows, pivots, seed)
-    return PermutationIndex(chosen, _with_permutations(rows, chosen, prefix))
+    counts = dict(rows.groupBy(F.size("vector")).agg(F.approx_count_distinct("id")).take(max_lengths + 1))
+    if len(counts) > max_lengths:
+        raise ValueError(f"the vectors have more than {max_lengths} different lengths")
+    chosen = _choose_pivots(rows, counts, pivots, seed)
+    return PermutationIndex(chosen, counts, _with_permutations(rows, chosen, prefix))
 
 
 class _InvertedFile:
@@ -187,28 +213,30 @@ def nearest_neighbours(
     A query reads the lists of its ``probes`` nearest pivots and reranks at least ``rerank_share`` of each
     shard, and twice as much whenever the last half held a cosine that is among the best or nearly so. At a share
     of 1 the search is exact. The score is the cosine of the original vectors in double precision, and ties go to
-    the smaller id. The query's own id is never found. Queries are screened like the rows of ``build_index``,
-    and one that takes no part, or has no candidates, has no rows.
+    the smaller id. The query's own id is never found, nor a vector of another length. Queries are screened like
+    the rows of ``build_index``, and one that takes no part, or has no candidates, has no rows.
     """
     asked = _with_permutations(_usable(queries), index.pivots, probes)
-    shards = max(1, math.ceil(index.entries.size / shard_vectors))
-    blocks = max(1, math.ceil(asked.size / block_queries))
+    shards = _for_length({length: math.ceil(ids / shard_vectors) for length, ids in index.vectors.items()})
+    blocks, length = max(1, math.ceil(asked.size / block_queries)), F.size("vector").alias("length")
     entries = index.entries.rows.select(
         "*",
+        length,
         F.pmod(F.xxhash64("id"), shards).cast("int").alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
     visitors = asked.rows.select(
         "*",
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+        length,
+        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
         F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
     )
-    pivots = len(index.pivots)
+    pivots = max(map(len, index.pivots.values()), default=0)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, pivots, count, rerank_share)
 
-    tiles = entries.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
+    tiles = entries.groupBy("length", "shard", "block").cogroup(visitors.groupBy("length", "shard", "block"))
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)

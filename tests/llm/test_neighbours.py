@@ -61,6 +61,18 @@ def test_recall_when_a_third_of_the_vectors_are_near_copies(spark, noise):
     assert brute_force(vectors, range(0, 9_000, 300)).keys() <= found.keys()
 
 
+def test_vectors_of_every_length_are_searched_among_their_own(spark):
+    chance, rows, expected = np.random.default_rng(3), [], {}
+    for length, ids in {8: range(600), 32: range(1000, 1400), 3: range(2000, 2002)}.items():
+        vectors = dict(zip(ids, chance.normal(size=(len(ids), length)).tolist()))
+        rows += vectors.items()
+        expected |= brute_force(vectors, ids[::20])
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = found_by(nearest_neighbours(build_index(table), table.where("vec_id % 20 = 0"), shard_vectors=250))
+    assert_recall(found, expected)
+    assert (2000, 2001) in found
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1e-300, 0.0]), (1, [1e300, 0.0]), (3, [-1.0, 0.0])]
