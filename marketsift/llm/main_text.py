@@ -45,14 +45,32 @@ _IN_LINK_BLOCK = {"word": "link word", "outlying word": "link word", "inline": "
 _FURNITURE_NAMES = set("aside audio button canvas dialog footer form menu nav noscript object select svg video".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs footer masthead nav navbar newsletter pager
+    pagination popup promo sidebar sponsored subscribe toolbar topbar pubblicita publicidad publicidade publicite
+    werbung""".split()
+)
+_COMMENT_WORDS = set("comments replies comentarios commentaires commenti kommentare respuestas".split())
+# These are also subjects that an article may have, as in "market-share". They are sure only among layout words.
+_AMBIGUOUS_WORDS = set(
+    """banner comment consent cookie cookies menu modal navigation notice related reply share sharing social sponsor
+    widget comentario commentaire commento kommentar respuesta""".split()
+)
+_LAYOUT_WORDS = set(
+    """area article articles author bar block body bottom box btn button buttons container content entry form header
+    icons inner item left link links list main media meta page panel post posts primary reader right section site
+    stories text thread top user wrap wrapper""".split()
 )
 # Classes that describe a state or a subject, or the heading of the article itself.
-_NEUTRAL_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)-\S*|(?:article|entry|post)[-_]+header)")
+_NEUTRAL_CLASS = re.compile(
+    r"""(?<!\S)(?:(?:has|with|no|tag|category)-\S*
+    | comments?-(?:open|closed|enabled|disabled)
+    | (?:article|entry|post)[-_]+header)""",
+    re.VERBOSE,
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# A name of a few words, perhaps with "says" or a colon, that does not end as a sentence.
+_BYLINE = re.compile(r"\s*+(?:\S++\s++){0,4}\S++(?<![.!?])\s*+")
 
 SAMPLE_PAGES = 5_000
 
@@ -111,6 +129,8 @@ class _Tag(NamedTuple):
     closes: bool = False
     furniture: bool = False
     header: bool = False
+    doubtful: bool = False
+    may_wrap: bool = False
 
 
 @lru_cache(maxsize=4096)
@@ -124,12 +144,14 @@ def _read_tag(markup: str) -> _Tag | None:
     attributes = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(tag[3])}
     # A heading's id is usually made from its own words.
     names = attributes.get("class", "") + " " + ("" if re.fullmatch("h[1-6]", name) else attributes.get("id", ""))
-    words = {word.lower() for word in _NAME_WORD.findall(_NEUTRAL_CLASS.sub("", names))}
+    by_name = [set(map(str.lower, _NAME_WORD.findall(part))) for part in _NEUTRAL_CLASS.sub("", names).split()]
+    words = set().union(*by_name)
     role = attributes.get("role", "").lower()
     furniture = (
         name in _FURNITURE_NAMES
         or role in _FURNITURE_ROLES
-        or not words.isdisjoint(_FURNITURE_WORDS)
+        or not words.isdisjoint(_FURNITURE_WORDS | _COMMENT_WORDS)
+        or any(own & _AMBIGUOUS_WORDS and own - _AMBIGUOUS_WORDS <= _LAYOUT_WORDS for own in by_name)
         or name == "template"
         or "hidden" in attributes
         or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
@@ -138,7 +160,9 @@ def _read_tag(markup: str) -> _Tag | None:
     if name in ("html", "body"):
         return _Tag(name, kind, opens)
     kind = "article" if "article" in (name, role) else "main" if "main" in (name, role) else kind
-    return _Tag(name, kind, opens, False, furniture, name == "header" or "header" in words)
+    doubtful = not furniture and not words.isdisjoint(_AMBIGUOUS_WORDS) and kind not in ("inline", "table")
+    may_wrap = name == "form" or doubtful or (name != "aside" and "sidebar" in words)
+    return _Tag(name, kind, opens, False, furniture, name == "header" or "header" in words, doubtful, may_wrap)
 
 
 def _element_ends(tags: list[_Tag | None]) -> dict[int, int]:
@@ -174,18 +198,24 @@ class _Page:
         self.ends = _element_ends(self.tags)
         self._sizes = [0, *accumulate(len(text.strip()) for text in self.texts)]
         self._titles = [at for at in self.ends if self.tags[at].name == "h1"]
+        self._links, self._paragraphs = ([at for at in self.ends if self.tags[at].name == name] for name in "ap")
         articles, mains = ([at for at in self.ends if self.tags[at].kind == kind] for kind in ("article", "main"))
         self._essential = sorted(mains + [at for at in articles if self._holds(at, self._titles)])
-
-        self.furniture = self._outermost(lambda at: self.tags[at].furniture)
+        self._wrapped = []
+        self.furniture = self._outermost(self._is_furniture)
+        stories = [at for at in articles if not self._is_teaser(at)]
+        if all(self._is_within_furniture(at + 1) for at in stories + mains):
+            self._wrapped = sorted(stories + self._titles)
+            self.furniture = self._outermost(self._is_furniture)
         story = self._marked_content(articles) or self._marked_content(mains)
         self.marked = next((range(at, self.ends[at]) for at in mains if at < story.start < self.ends[at]), story)
         # A story without a title of its own takes the last one before it, with the header that this may lie in.
         before = range(self.marked.start, story.start)
         has_title = any(at in story for at in self._titles)
         headed = story if has_title else range(before.start, story.stop)
+        replies = {at for at in articles if story and at >= story.stop and self._is_reply(at, story.start)}
         self.furniture = self._outermost(
-            lambda at: self.tags[at].furniture or (self.tags[at].header and at not in headed)
+            lambda at: self._is_furniture(at, story) or at in replies or (self.tags[at].header and at not in headed)
         )
         self.hidden = {at for start in self.furniture for at in range(start, self.ends[start])}
         titles = [at for at in self._titles if at in before and at in headed and at not in self.hidden]
@@ -198,12 +228,22 @@ class _Page:
     def _size(self, start: int, end: int) -> int:
         return self._sizes[end] - self._sizes[start]
 
+    def _is_furniture(self, at: int, story: range = range(0)) -> bool:
+        """Within the story, a doubtful name is taken for a subject, unless the element is a box of links."""
+        if not self.tags[at].doubtful:
+            return self.tags[at].furniture
+        return at not in story or (self._holds(at, self._links) and not self._holds(at, self._paragraphs))
+
+    def _is_within_furniture(self, at: int) -> bool:
+        before = bisect_left(self.furniture, at)
+        return bool(before) and at <= self.ends[self.furniture[before - 1]]
+
     def _wraps_content(self, at: int) -> bool:
-        """A form around the whole page, or a box of class "left-sidebar-layout", is not furniture."""
-        has_most = 2 * self._size(at, self.ends[at]) > self._sizes[-1]
-        return self._holds(at, self._essential) or (
-            has_most and self._holds(at, self._titles) and not self.tags[at].header
-        )
+        """A form around the whole page, or a box of class "left-sidebar-layout", is not furniture.
+
+        It shows by holding a title or a story on a page that has no story elsewhere.
+        """
+        return self._holds(at, self._essential) or (self.tags[at].may_wrap and self._holds(at, self._wrapped))
 
     def _outermost(self, is_furniture) -> list[int]:
         found = []
@@ -221,16 +261,31 @@ class _Page:
                 children.append(start)
         return children
 
+    def _first_text(self, at: int) -> int:
+        return min(bisect_right(self._sizes, self._sizes[at]), self.ends[at]) - 1
+
     def _starts_with_link(self, at: int) -> bool:
-        first_text = bisect_right(self._sizes, self._sizes[at]) - 1
-        around = (start for start in range(at, first_text + 1) if self.ends.get(start, 0) > first_text)
-        return any(self.tags[start].name == "a" for start in around)
+        before = bisect_right(self._links, first_text := self._first_text(at))
+        return bool(before) and self.ends[self._links[before - 1]] > first_text
+
+    def _is_teaser(self, at: int) -> bool:
+        """A teaser for another page starts with a link, and has neither a title nor a second paragraph."""
+        paragraphs = bisect_left(self._paragraphs, self.ends[at]) - bisect_left(self._paragraphs, at)
+        return paragraphs < 2 and self._starts_with_link(at) and not self._holds(at, self._essential)
+
+    def _is_reply(self, at: int, story: int) -> bool:
+        """An article after the story is a reader's if it opens with a name instead of a heading or a sentence."""
+        first_text = self._first_text(at)
+        is_headed = any(tag and re.fullmatch("h[1-6]", tag.name) for tag in self.tags[at : first_text + 1])
+        following = range(first_text + 1, self.ends[at])
+        stop = next((end for end in following if self.tags[end] and self.tags[end].kind != "inline"), following.stop)
+        is_byline = _BYLINE.fullmatch("".join(self.texts[first_text:stop])) and self._size(stop, following.stop)
+        return at > story and not is_headed and bool(is_byline)
 
     def _marked_content(self, marks: list[int]) -> range:
         """The marked element with most text outside of furniture and its marked siblings, from first to last.
 
-        A much shorter sibling that starts with a link is a teaser for another page. So is a whole story
-        that has no title and less than a tenth of its page's text.
+        Teasers and replies are left out. How much text surrounds a story plays no part.
         """
         taken = [0, *accumulate(self._size(at, self.ends[at]) for at in self.furniture)]
 
@@ -240,16 +295,11 @@ class _Page:
                 return -1
             return self._size(start, end) - (taken[stop] - taken[first])
 
-        most, at = max(((size(at, self.ends[at]), -at) for at in marks), default=(-1, 0))
-        if most < 0:
-            return range(0)
-        sizes = {part: size(part, self.ends[part]) for part in set(marks).intersection(self._siblings(-at))}
-        parts = [
-            part for part, own in sizes.items() if 2 * own >= most or (own > 0 and not self._starts_with_link(part))
-        ]
-        is_essential = any(self._holds(part, self._essential) for part in parts)
-        if 10 * sum(sizes[part] for part in parts) < size(0, len(self.tags)) and not is_essential:
+        sizes = {at: own for at in marks if (own := size(at, self.ends[at])) >= 0 and not self._is_teaser(at)}
+        if not sizes:
             return range(0)
+        at = max(sizes, key=sizes.get)
+        parts = [at, *(part for part in self._siblings(at) if sizes.get(part) and not self._is_reply(part, at))]
         return range(min(parts), self.ends[max(parts)])
 
     def _core(self) -> set[int]:
@@ -372,12 +422,18 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
+def _score(token: Token, weights: Weights) -> float:
+    """Beside a marked story a run of words counts once, so that no amount of them can outweigh the story."""
+    count = min(token.count, 1) if token.zone == "beside" else token.count
+    return 0 if token.hidden else weights[token.zone, token.kind] * count
+
+
 def _main_texts(column: pa.Array, weights: Weights) -> pa.Array:
     texts = []
     for tokens in _pages(column):
         # Tags within furniture still part the words on either side of it.
         shown = [token for token in tokens if not token.hidden or token.kind not in _WORD_KINDS]
-        scores = (0 if token.hidden else weights[token.zone, token.kind] * token.count for token in shown)
+        scores = (_score(token, weights) for token in shown)
         texts.append(_SPACES.sub(" ", "".join(token.text for token in shown[best_region(scores)])).strip(" "))
     return pa.array(texts, pa.string())
 
