@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketsift.llm.frames import ordered_id, text_or_empty
+from marketsift.llm.frames import ordered_id, spread, text_or_empty
 from marketsift.llm.tasks import supply_library
 from marketsift.operators.merging import lookup
-from marketsift.sources.files import qualified
+from marketsift.sources.files import list_names, qualified
 from marketsift.workspace import fresh_folder, stage_as_table
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -488,10 +488,15 @@ def read_archived_pages(spark: SparkSession, path: str, **readings: Column) -> D
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Archive every page, repeated payloads once, and report each record as it is read back."""
+    """Archive every page, repeated payloads once, and report each record as it is read back.
+
+    A folder ``out`` that holds anything is refused, since its records would be read back too.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     folder = out or fresh_folder(spark)
-    write_warc(page_records(pages), folder)
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    write_warc(page_records(spread(pages, "page_id")), folder)
 
     readings = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     return read_archived_pages(spark, folder, **readings).select("page_id", *readings, "record_type", "refers_to")

@@ -1,6 +1,7 @@
 """Archives survive a round trip, foreign ones are read, and unwanted payloads are never decoded."""
 
 import gzip
+import hashlib
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -117,6 +118,16 @@ def test_a_whole_table_matches_its_statement(spark, sample_dir, tmp_path):
     assert archived_pages(spark, write_tables(tmp_path / "empty", pages=[])).collect() == []
 
 
+def test_records_equal_plain_python_and_a_used_folder_is_refused(spark, tmp_path):
+    payloads = dict(enumerate(["é".encode() * 500, b"x" * 999, b""] * 2))
+    folder = write_tables(tmp_path, pages=[{"page_id": page, "html": data.decode()} for page, data in payloads.items()])
+    expected = [(page, len(data), hashlib.sha1(data).hexdigest(), "response", None) for page, data in payloads.items()]
+    expected[0] = (*expected[0][:3], "revisit", 3)
+    assert sorted(archived_pages(spark, folder, f"{tmp_path}/out").collect()) == expected
+    with pytest.raises(FileExistsError):
+        archived_pages(spark, folder, f"{tmp_path}/out")
+
+
 def test_archives_are_written_and_read_from_any_thread(spark, tmp_path):
     pages = spark.createDataFrame([(1, "a", "<p>hola")], "page_id long, url string, html string")
     with ThreadPoolExecutor(1) as writer, ThreadPoolExecutor(1) as reader:
