@@ -92,11 +92,12 @@ def mix_sources(
 ) -> DataFrame:
     """The whole mix, for weights given as a mapping or as a table of ``source`` and ``weight``.
 
-    ``source_sizes``, ``repetition_rates`` and ``repeat_documents`` say what becomes of unusual rows.
+    The weights of a source that is listed twice add up. ``source_sizes``, ``repetition_rates`` and
+    ``repeat_documents`` say what becomes of unusual rows.
     """
     if isinstance(weights, Mapping):
         weights = small_table(docs.sparkSession, weights.items(), "source string, weight double")
-    named = weights.select(F.col("source").alias("weighted_source"), "weight")
+    named = weights.groupBy(F.col("source").alias("weighted_source")).agg(F.sum("weight").alias("weight"))
     sources = source_sizes(docs, size).join(named, F.col("source").eqNullSafe(F.col("weighted_source")), "left")
     return repeat_documents(docs, repetition_rates(sources, budget, max_rate), seed)
 

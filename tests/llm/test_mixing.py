@@ -41,6 +41,8 @@ def test_documents_get_the_whole_rate_and_one_copy_by_chance(spark):
     assert Counter(row.source for row in mix) == pytest.approx({"rare": 4500, "common": 4500}, rel=0.03)
     assert len({(row.doc_id, row.copy) for row in mix}) == len(mix)
     assert sorted(mix_sources(docs.repartition(7), {"rare": 1, "common": 1}).collect()) == sorted(mix)
+    twice = spark.createDataFrame([("rare", 0.5), ("rare", 0.5), ("common", 1.0)], "source string, weight double")
+    assert sorted(mix_sources(docs, twice).collect()) == sorted(mix)
     assert sorted(mix_sources(docs, {"rare": 1, "common": 1}, seed=1).collect()) != sorted(mix)
 
 
