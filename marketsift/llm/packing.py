@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from marketsift.llm.frames import restore, set_aside, spread
 from marketsift.llm.tasks import offsets_of, supply_library
 from marketsift.llm.tokenizing import ID_TYPE, Encoding, id_count, tokenize, tokenizer_file
+from marketsift.operators.merging import lookup
 from marketsift.workspace import stage_as_table
 
 CAPACITY = 2048
 POOL_PIECES = 200_000
 
+# More than a piece's place takes in a join's hash table.
+_PLACE_BYTES = 160
+
 
 class _Unpacked:
     """The lengths that are still to be packed."""
@@ -101,7 +105,11 @@ def _plan_pool(pool: int, counts: Mapping[int, int], capacity: int) -> pa.Table:
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)`` from ``tokenize``. Only documents beyond ``capacity`` are cut."""
+    """``(doc_id, piece, start, length, ids)`` from ``tokenize``. Only documents beyond ``capacity`` are cut.
+
+    A row with null or no ids has no pieces. Repeated rows are each cut, a null id is passed on, other columns
+    are ignored, and an empty table stays empty.
+    """
     starts = F.sequence(F.lit(0).cast("long"), id_count() - 1, F.lit(capacity).cast("long"))
     cut = tokenized.where(id_count() > 0).select("doc_id", "ids", F.posexplode(starts).alias("piece", "start"))
     ids = F.substring("ids", F.col("start") * ID_TYPE.itemsize + 1, capacity * ID_TYPE.itemsize)
@@ -138,7 +146,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, doc_ids, offsets, ids)``: the training sequences, from packed pieces that kept their ``ids``."""
+    """``(sequence_id, doc_ids, offsets, ids)``: the training sequences, from packed pieces that kept their ``ids``.
+
+    Pieces without a place are left out, and a repeated or null id appears once per piece. Other columns are
+    ignored, and an empty table stays empty.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(pieces)
     return sequences.select(
@@ -149,10 +161,25 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 word-level ids, with a checksum of its ids."""
+def _checked_pieces(docs: DataFrame) -> DataFrame:
     pieces = cut_pieces(tokenize(docs, Encoding(tokenizer_file("word_bpe_49k.json"))))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 word-level ids, with a checksum of its ids.
+
+    A null or empty text is one piece, which holds the end id, and a long one is cut. Repeated rows are each
+    placed, and ties as in ``pack_pieces``. Other columns are ignored, and an empty table stays empty.
+    """
+    return pack_pieces(_checked_pieces(docs).drop("ids"))
+
+
+def packed_ids(docs: DataFrame) -> DataFrame:
+    """The ``packing_plan`` with each piece's ``ids``, which wait in a table while only the lengths are packed."""
+    pieces = stage_as_table(_checked_pieces(docs).withColumn("row", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.rows.select("row", "doc_id", "piece", "length")).select("row", "sequence_id", "offset")
+    return lookup(pieces.rows, places, "row", "inner", pieces.size * _PLACE_BYTES).drop("row")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
