@@ -1,56 +1,76 @@
-"""From raw documents to the layout of training sequences.
+"""From raw documents to training sequences.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
 
 Each stage takes what the one before it kept, as a table of ``doc_id, text, lang, source, n_chars``, and
-its result is written as Parquet before the next one starts. Other columns are ignored. The operator that
-a stage calls says what becomes of nulls, empty and long texts, ties and repeated rows; an empty table
-passes through every stage.
+its result is written as Parquet before the next one starts. In every stage, other columns are ignored, long
+texts are read whole, and an empty table stays empty. The last stage stores each piece's token ids and place, and
+the command then joins them into ``OUT_DIR/sequences.parquet``.
 """
 
 import argparse
+import hashlib
+import inspect
+import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift import build_session
-from marketsift.llm.frames import spread
-from marketsift.llm.line_dedup import delete_repeated_lines
-from marketsift.llm.mixing import alternating_rates, repeat_documents, source_sizes
-from marketsift.llm.packing import packing_plan
-from marketsift.llm.quality import keep_good_documents
-from marketsift.llm.simhash import drop_near_duplicates
-from marketsift.sources.files import list_names
+from marketsift import Store, build_session
+from marketsift.llm import line_dedup, mixing, packing, quality, simhash
+from marketsift.llm.frames import spread, word_count
+from marketsift.sources.files import create_file, list_files, list_names
 from marketsift.workspace import fresh_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+RULES = quality.QualityRules()
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or outliers for their language and source."""
-    return keep_good_documents(spread(docs.select(*COLUMNS)))
+    """Drop documents that are too short, too repetitive, or outliers for their language and source.
+
+    A null or empty text is too short. A null language or source is a group like any other, a value on a fence
+    is within it, and repeated rows stay or go together.
+    """
+    return quality.keep_good_documents(spread(docs.select(*COLUMNS)), RULES)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and recount ``n_chars``. A document that loses every word goes."""
-    cleaned = delete_repeated_lines(spread(docs.select(*COLUMNS)), drop_emptied=True)
-    recounted = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", recounted).select(*COLUMNS)
+    """Delete runs of lines that occurred earlier, and recount ``n_chars``.
+
+    A document goes if this cuts it below the length that the quality rules ask for. One that loses nothing stays
+    as it is, even if null or empty. A null id comes first, and rows that repeat id and text are treated alike.
+    """
+    cleaned, is_cut = line_dedup.delete_repeated_lines(spread(docs.select(*COLUMNS))), F.col("n_removed_lines") > 0
+    recounted = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.where(~is_cut | (word_count() >= RULES.min_words)).withColumn("n_chars", recounted).select(*COLUMNS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints link at three bits or fewer."""
-    return drop_near_duplicates(spread(docs.select(*COLUMNS)), shingle_words=3, max_distance=3)
+    """Keep the first document of each group whose SimHash fingerprints link at three bits or fewer.
+
+    Null and empty texts have the fingerprint 0 and so form one group. Of repeated rows, one stays.
+    """
+    return simhash.drop_near_duplicates(spread(docs.select(*COLUMNS)), shingle_words=3, max_distance=3)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the sources to weights of 1, 2, 3, 1, ... The copies of a document keep its id."""
-    return repeat_documents(docs.select(*COLUMNS), alternating_rates(source_sizes(docs))).select(*COLUMNS)
+    """Repeat and thin the sources to weights of 1, 2, 3, 1, ... The copies of a document keep its id.
+
+    A null source comes last in that order. Null and empty texts have size 0 and are taken at their source's rate.
+    """
+    rates = mixing.alternating_rates(mixing.source_sizes(docs))
+    return mixing.repeat_documents(docs.select(*COLUMNS), rates).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, each copy on its own, in a sequence of at most 2048 token ids."""
-    return packing_plan(spread(docs.select("doc_id", "text")))
+    """Give every piece of every row, each copy on its own, its token ids and a place in a sequence of 2048 at most.
+
+    A null or empty text is one piece that holds only the end id. Pieces of equal length are placed in order of id.
+    """
+    return packing.packed_ids(spread(docs.select("doc_id", "text")))
 
 
 STAGES = [
@@ -62,26 +82,33 @@ STAGES = [
 ]
 
 
+def _origin(spark: SparkSession, source: str) -> str:
+    """A file name for all that a stage's result depends on: its input files, the code and the tokenizers."""
+    files = list_files(spark, source).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modified"))).first()
+    code = [Path(__file__).read_bytes(), *map(inspect.getsource, (quality, line_dedup, simhash, mixing, packing))]
+    return "_FROM_" + hashlib.sha256(repr([*files, code, os.environ.get("TOKENIZER_DIR")]).encode()).hexdigest()
+
+
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, keeping each result under ``out/STAGE``.
 
-    Every attempt at a stage writes to a numbered folder of its own. Given the ``out`` of a run that was
-    interrupted, it goes on after the last stage that was completed.
+    Every attempt at a stage writes to a numbered folder of its own, and on success records there what it was
+    made from. Given the ``out`` of an earlier run, a stage is skipped only if that is still the same.
     """
-    out = out or fresh_folder(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    out, source = out or fresh_folder(spark), f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        attempt = len(list_names(spark, f"{out}/{name}"))
-        if "_SUCCESS" not in list_names(spark, f"{out}/{name}/{attempt}"):
+        origin, attempt = _origin(spark, source), len(list_names(spark, f"{out}/{name}"))
+        if origin not in list_names(spark, f"{out}/{name}/{attempt}"):
             attempt += 1
-            stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}/{attempt}")
-        docs = spark.read.parquet(f"{out}/{name}/{attempt}")
-    return docs
+            stage(spark, spark.read.parquet(source), sf_dir).write.parquet(f"{out}/{name}/{attempt}")
+            create_file(spark, f"{out}/{name}/{attempt}/{origin}")
+        source = f"{out}/{name}/{attempt}"
+    return spark.read.parquet(source)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("out", help="where each stage's result is kept")
-    options = parser.parse_args()
-    run(build_session(), options.data, options.out)
+    options, session = parser.parse_args(), build_session()
+    Store(session, options.out).export("sequences", packing.assemble_sequences(run(session, options.data, options.out)))
