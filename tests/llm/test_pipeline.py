@@ -3,10 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from marketsift.llm.packing import assemble_sequences
+from marketsift.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -24,6 +28,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
         (102, f"{prose(102)}\n{passage}"),
         (103, prose(3).replace(" ", "  ")),
         *[(104, prose(104), None, None)] * 2,
+        (106, f"{prose(4)}\nOnly a stub is left."),
         (None, prose(105, 20_000)),
         *enumerate(ODD_TEXTS, 200),
     ]
@@ -38,24 +43,56 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
         patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], (names[2], crash)])
         corpus_pipeline.run(spark, folder, out)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(names[0], crash), *corpus_pipeline.STAGES[1:]])
-    pieces = corpus_pipeline.run(spark, folder, out).collect()
+    packed = corpus_pipeline.run(spark, folder, out)
+    pieces = packed.collect()
 
     tables = [spark.read.parquet(f"{out}/{name}/1") for name in names[:-1]]
     assert all(table.columns == list(corpus_pipeline.COLUMNS) for table in tables)
     good, trimmed, distinct, mixed = (Counter(row.doc_id for row in table.collect()) for table in tables)
-    assert good == Counter([*range(80), 101, 102, 103, 104, 104, None])
-    assert good - trimmed == {101: 1} and trimmed - distinct == {103: 1, 104: 1}
+    assert good == Counter([*range(80), 101, 102, 103, 104, 104, 106, None])
+    assert good - trimmed == {101: 1, 106: 1} and trimmed - distinct == {103: 1, 104: 1}
     assert tables[2].where("doc_id = 102").select("text", "n_chars").first() == (prose(102), len(prose(102)))
     assert mixed.keys() <= distinct.keys() and {mixed[number] for number in range(20)} == {3}
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == mixed
 
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    for piece in (piece for piece in pieces if piece.doc_id in range(80)):
+        ids = tokenizer.encode(prose(piece.doc_id), add_special_tokens=False).ids
+        assert sequences[piece.sequence_id][piece.offset :][: piece.length].tolist() == [*ids, 0]
+
+
+def test_stages_are_reused_only_for_the_input_that_they_were_made_from(spark, tmp_path, monkeypatch):
+    runs, out = [], f"{tmp_path}/out"
+    passing_on = [(name, lambda spark, docs, folder: runs.append(folder) or docs) for name in "ab"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", passing_on)
+    first, second = (data_folder(documents(spark, [text]), tmp_path / text) for text in ("first", "second"))
+    texts = [corpus_pipeline.run(spark, folder, out).first().text for folder in (first, first, second)]
+    assert texts == ["first", "first", "second"] and len(runs) == 4
+    spark.read.parquet(f"{first}/documents.parquet").write.mode("append").parquet(f"{second}/documents.parquet")
+    assert corpus_pipeline.run(spark, second, out).count() == 2
+
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(documents(spark, []), tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize(("stage", "rows"), list(zip((stage for _, stage in corpus_pipeline.STAGES), (2, 4, 2, 4, 4))))
-def test_a_stage_takes_odd_rows_and_columns(spark, stage, rows):
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [2, 3]),
+        ("line_dedup", [0, 1, 2, 3]),
+        ("simhash_near_dedup", [0, 2]),
+        ("source_mixing", [0, 1, 2, 3]),
+        ("best_fit_packing", [0, 1, 2, 3]),
+    ],
+)
+def test_a_stage_takes_odd_rows_and_columns(spark, name, kept):
     odd = [(None, None, None, None), (1, "", None, None), *[(2, prose(2), None, None)] * 2]
     docs = with_clashes(documents(spark, odd).withColumn("n_chars", F.lit(None).cast("long")))
-    assert stage(spark, docs, "").count() == rows
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()
+    if name == "best_fit_packing":
+        only_end_id = Counter((odd[at][0], not odd[at][1]) for at in kept)
+        assert Counter((row.doc_id, row.ids == bytes(4)) for row in rows) == only_end_id
+    else:
+        assert Counter(rows) == Counter((*odd[at], None) for at in kept)
