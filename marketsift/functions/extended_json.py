@@ -116,13 +116,14 @@ def _compact_json(value: Column) -> Column:
     return F.when(value.contains("\\uD"), F.array_join(F.transform(pieces, unescaped), "")).otherwise(text)
 
 
-def _elements(value: Column) -> Column:
-    """The compact JSON of each element of a marked array."""
+def as_json(value: Column) -> Column:
+    """Any marked value as compact JSON, in which a string has its quotes."""
+    requoted = F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
+    return F.coalesce(_compact_json(F.when(value.startswith(MARK), requoted).otherwise(value)), F.lit("null"))
 
-    def as_json(element: Column) -> Column:
-        requoted = F.regexp_replace(F.to_json(F.array(element)), r"\A\[|\]\z", "")
-        return F.coalesce(_compact_json(F.when(element.startswith(MARK), requoted).otherwise(element)), F.lit("null"))
 
+def _elements(value: Column) -> Column:
+    """The compact JSON of each element of a marked array."""
     return F.transform(F.from_json(value, "array<string>", STRICT_AND_UNLIMITED), as_json)
 
 
@@ -196,6 +197,11 @@ def form_bit(value: ColumnOrName) -> Column:
     return choice
 
 
+def own_type(value: Column) -> Column:
+    """The type that a marked value has by itself, before any widening."""
+    return F.coalesce(*(F.when(form.fits(value), form.type) for form in FORMS))
+
+
 def forms_of(bits: int) -> list[Form]:
     """The forms whose bits are set."""
     return [form for place, form in enumerate(FORMS) if bits >> place & 1]

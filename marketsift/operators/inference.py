@@ -1,11 +1,16 @@
 """From documents that follow no schema to a typed table, without naming a field and without Python on executors.
 
-Every document counts, not a sample. A field's evidence is the set of forms in which its values are written. Such
-sets merge by bitwise or, so each task sends on one row per field and the order of the documents cannot matter.
-Fields that hold nothing but objects are opened in a further pass, which reads only those objects.
+Every document counts, not a sample. A field's evidence is how often its values are written in each form. Such
+counts add up, so each task sends on a few rows per field and the order of the documents cannot matter.
+Fields that hold objects are opened in a further pass, which reads only those objects.
+
+One price of ``"n/a"`` among a billion numbers would widen their column to text. With a tolerance, a field keeps
+the type that prevails in it, and the few *misfits* are stored beside their row, so that nothing is lost.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count, groupby
 from typing import NamedTuple
@@ -16,12 +21,15 @@ from pyspark.sql.types import StructType
 
 from marketsift.functions import quoted
 from marketsift.functions.extended_json import (
+    FORMS,
     JSON_NUMBER,
     MARK,
+    as_json,
     form_bit,
     forms_of,
     open_document,
     open_object,
+    own_type,
     typed_value,
     utc_text,
 )
@@ -34,17 +42,41 @@ MAX_FIELDS = 10_000
 # A document database allows no deeper nesting than this.
 MAX_DEPTH = 100
 
+# The column that lists a row's misfits. A table has it only if there are any.
+MISFITS = "_misfits"
+_MISFIT_LIST = "array<struct<path: string, column_type: string, value_type: string, value: string>>"
+
 # The names that lead from a document to a field.
 Path = tuple[str, ...]
 
 
 class InferredField(NamedTuple):
-    """A field, the forms and the number of its non-null values, and the type that holds them all."""
+    """A field, its ``type`` and the ``forms`` that this holds, as bits.
+
+    Its non-null ``values`` have the forms that were ``seen``, and ``misfits`` of them one that the type lacks.
+    """
 
     path: Path
+    type: str
     forms: int
+    seen: int
     values: int
-    type: str
+    misfits: int
+
+    @classmethod
+    def judge(cls, path: Path, counts: Mapping[int, int], tolerance: float) -> "InferredField":
+        """From the number of values per form: the type that leaves out ``tolerance`` of them at most, or else text."""
+        values, by_kind = sum(counts.values()), defaultdict(Counter)
+        for form, times in counts.items():
+            kind = widest_type(form)
+            by_kind["double" if kind == "bigint" else kind][form] = times
+        by_kind.pop("string", None)
+        held = next((own for own in by_kind.values() if values - own.total() <= tolerance * values), counts)
+        return cls(path, widest_type(sum(held)), sum(held), sum(counts), values, values - sum(held.values()))
+
+    def rejects(self, value: Column) -> Column:
+        """Whether a marked value is a misfit here."""
+        return form_bit(value).bitwiseAND(~self.forms) != 0
 
 
 def widest_type(forms: int) -> str:
@@ -55,29 +87,41 @@ def widest_type(forms: int) -> str:
     return "double" if types == {"bigint", "double"} else "string"
 
 
-def _fields(documents: DataFrame, text: str, max_fields: int, max_depth: int) -> Iterator[InferredField]:
+def _evidence(members: DataFrame, most_fields: int) -> dict[tuple[int, str], dict[int, int]]:
+    """By parent and name, the number of non-null values per form. It is complete if it has ``most_fields`` or fewer."""
+    counted, evidence = members.groupBy("parent", "name", "form").count(), {}
+    for parent, name, form, times in counted.limit(most_fields * (len(FORMS) + 1) + 1).collect():
+        evidence.setdefault((parent, name), {}).update({form: times} if form else {})
+    return evidence
+
+
+def _fields(
+    documents: DataFrame, text: str, tolerance: float, max_fields: int, max_depth: int
+) -> Iterator[InferredField]:
+    """Every field, also those of the type ``object`` that give way to their own."""
     objects = documents.select(F.lit(0).alias("parent"), open_document(text).alias("members"))
     parents, room = [()], max_fields
     for depth in range(1, max_depth + 1):
         # Before an inner explode, Spark would parse each document twice more just to test it for emptiness.
         members = objects.select("parent", F.explode_outer("members").alias("name", "value")).dropna(subset="name")
-        evidence = members.groupBy("parent", "name").agg(F.bit_or(form_bit("value")), F.count("value"))
-        found, nested = evidence.limit(room + 1).collect(), []
+        members = members.withColumn("form", form_bit("value"))
+        found, nested = _evidence(members, room), []
         if (room := room - len(found)) < 0:
             raise ValueError(f"the documents have over {max_fields} fields; raise max_fields, or lower max_depth")
-        for parent, name, forms, values in found:
-            column_type = widest_type(forms)
-            if column_type == "object" and depth < max_depth:
-                nested.append((parent, name, len(nested)))
-            else:
-                path = (*parents[parent], name.removeprefix(MARK))
-                yield InferredField(path, forms, values, "string" if column_type == "object" else column_type)
+        for (parent, name), counts in found.items():
+            field = InferredField.judge((*parents[parent], name.removeprefix(MARK)), counts, tolerance)
+            if field.type == "object" and depth == max_depth:
+                field = field._replace(type="string", forms=field.seen, misfits=0)
+            elif field.type == "object":
+                nested.append((parent, name, field.forms, len(nested)))
+            yield field
         if not nested:
             return
-        numbered = F.broadcast(small_table(documents.sparkSession, nested, "parent int, name string, number int"))
-        inner = stage_as_table(members.join(numbered, ["parent", "name"]).select("number", "value")).rows
+        numbered = small_table(documents.sparkSession, nested, "parent int, name string, form int, number int")
+        holders = members.join(F.broadcast(numbered), ["parent", "name", "form"])
+        inner = stage_as_table(holders.select("number", "value")).rows
         objects = inner.select(F.col("number").alias("parent"), open_object(F.col("value")).alias("members"))
-        parents = [(*parents[parent], name.removeprefix(MARK)) for parent, name, _ in nested]
+        parents = [(*parents[parent], name.removeprefix(MARK)) for parent, name, *_ in nested]
 
 
 def _column_names(paths: Iterable[Path], reserved: Iterable[str]) -> Iterator[str]:
@@ -92,9 +136,13 @@ def _column_names(paths: Iterable[Path], reserved: Iterable[str]) -> Iterator[st
 
 @dataclass(frozen=True)
 class CollectionSchema:
-    """The inferred fields by the name of their column, and the columns to ``keep`` beside them."""
+    """The inferred fields by the name of their column, and the columns to ``keep`` beside them.
+
+    The ``contested`` fields are those with misfits. One that mostly holds objects has no column of its own.
+    """
 
     columns: dict[str, InferredField]
+    contested: dict[Path, InferredField]
     text: str
     keep: Sequence[str]
 
@@ -104,41 +152,66 @@ class CollectionSchema:
         documents: DataFrame,
         text: str = "doc",
         keep: Sequence[str] = (),
+        tolerance: float = 0.0,
         max_fields: int = MAX_FIELDS,
         max_depth: int = MAX_DEPTH,
     ) -> "CollectionSchema":
         """Find every field of the JSON objects in the column ``text``. Any other text is passed over.
 
         Names are case-sensitive. A field's type is the ``widest_type`` of all its non-null values. One that holds
-        only objects gives way to their fields, down to ``max_depth``, where objects stay JSON text.
+        only objects gives way to their fields, down to ``max_depth``, where objects stay JSON text. Values that
+        would widen a field to text are its misfits instead, if they are at most the share ``tolerance`` of it.
         """
-        found = sorted(_fields(documents, text, max_fields, max_depth))
-        return cls(dict(zip(_column_names((field.path for field in found), keep), found)), text, keep)
+        if not 0 <= tolerance < 0.5:
+            raise ValueError("the tolerance is a share below one half, so that only one type can prevail")
+        found = sorted(_fields(documents, text, tolerance, max_fields, max_depth))
+        leaves = [field for field in found if field.type != "object"]
+        names = _column_names((field.path for field in leaves), [*keep, MISFITS])
+        return cls(dict(zip(names, leaves)), {field.path: field for field in found if field.misfits}, text, keep)
 
     def table(self, documents: DataFrame) -> DataFrame:
         """One row per JSON object: the columns to keep, and one per field in its type. Each level is parsed once."""
-        holders = {field.path[:depth] for field in self.columns.values() for depth in range(len(field.path))} | {()}
+        paths = [*(field.path for field in self.columns.values()), *self.contested]
+        holders = {path[:depth] for path in paths for depth in range(len(path))} | {()}
         opened = {path: f"_object_{number}" for number, path in enumerate(sorted(holders, key=len))}
 
         def member(path: Path) -> Column:
             return F.try_element_at(opened[path[:-1]], F.lit(MARK + path[-1]))
 
+        def fitting(path: Path) -> Column:
+            value = member(path)
+            return F.when(~self.contested[path].rejects(value), value) if path in self.contested else value
+
+        def misfit(field: InferredField) -> Column:
+            value = member(field.path)
+            described = F.struct(F.lit(".".join(field.path)), F.lit(field.type), own_type(value), as_json(value))
+            return F.when(field.rejects(value), described)
+
         rows = derive_once(documents, opened[()], open_document(self.text)).dropna(subset=opened[()])
         for _, level in groupby(filter(None, opened), len):
-            rows = rows.withColumns({opened[path]: open_object(member(path)) for path in level})
-        raw = {f"_member_{number}": member(field.path) for number, field in enumerate(self.columns.values())}
+            rows = rows.withColumns({opened[path]: open_object(fitting(path)) for path in level})
+        raw = {f"_member_{number}": fitting(field.path) for number, field in enumerate(self.columns.values())}
         typed = [
             typed_value(F.col(value), field.forms, field.type).alias(name)
             for value, (name, field) in zip(raw, self.columns.items())
         ]
+        if self.contested:
+            misfits = F.array_compact(F.array(*map(misfit, self.contested.values())))
+            typed.append(misfits.cast(_MISFIT_LIST).alias(MISFITS))
         return rows.withColumns(raw).select(*map(quoted, self.keep), *typed)
 
+    def misfits(self, table: DataFrame) -> DataFrame:
+        """Per misfit of a ``table``: the kept columns, ``path``, ``column_type``, ``value_type`` and JSON ``value``."""
+        listed = F.col(MISFITS) if self.contested else F.lit(None).cast(_MISFIT_LIST)
+        return table.select(*map(quoted, self.keep), F.inline(listed))
+
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per field: its ``path``, its column's name and type, the types seen, and how many values it has."""
-        rows = [
-            (".".join(path), name, column_type, " ".join(sorted({form.type for form in forms_of(forms)})), values)
-            for name, (path, forms, values, column_type) in self.columns.items()
-        ]
+
+        def seen(field: InferredField) -> str:
+            return " ".join(sorted({form.type for form in forms_of(field.seen)}))
+
+        rows = [(".".join(f.path), name, f.type, seen(f), f.values) for name, f in self.columns.items()]
         return small_table(spark, rows, "path string, column_name string, column_type string, seen string, values long")
 
     def cells(self, table: DataFrame) -> DataFrame:
@@ -172,6 +245,26 @@ class CollectionSchema:
             }
         )
 
+    def profile(self, table: DataFrame) -> DataFrame:
+        """One row per column of a ``table`` that has values: how full it is, and the range of its ``cells``.
+
+        Only finite numbers have a part in the three figures of numbers. Of equally common texts, the least is
+        given. Equal values are counted first, so a value that fills a third of the table is one row per task.
+        """
+        number, text, times = F.col("number_value"), F.col("text_value"), F.col("count")
+        finite = F.when(F.abs(number) < math.inf, number)
+        counted = self.cells(table).groupBy("path", "column_type", number, text).count()
+        return counted.groupBy("path", "column_type").agg(
+            F.sum(times).alias("filled"),
+            (table.count() - F.sum(times)).alias("missing"),
+            F.count("*").alias("distinct_values"),
+            F.min(finite).alias("min_number"),
+            (F.sum(finite * times) / F.sum(F.when(finite.isNotNull(), times))).alias("mean_number"),
+            F.max(finite).alias("max_number"),
+            F.max(F.length(text)).alias("longest_text"),
+            F.min_by(text, F.when(text.isNotNull(), F.struct(-times, text))).alias("commonest_text"),
+        )
+
 
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
     """An inferred table in the columns that a consumer expects. One that no document has is null."""

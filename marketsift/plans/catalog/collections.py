@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 CATALOG_TABLE = "catalog_table"
 LISTING_DOCUMENTS = "listing_documents"
 
+# Where a table is typed for analysis, up to this share of a field's values may be set aside as misfits.
+TOLERANCE = 0.1
+
 # The stored report lists every field; the log names only so many.
 _LOGGED_FIELDS = 100
 
@@ -28,15 +31,18 @@ _LOGGED_FIELDS = 100
 
 
 def store_typed_table(
-    documents: DataFrame, store: Store, name: str, text: str, keep: Sequence[str] = (), **limits: int
+    documents: DataFrame, store: Store, name: str, text: str, keep: Sequence[str] = (), **options: float
 ) -> tuple[CollectionSchema, DataFrame]:
     """Infer the documents' schema, and replace the table ``name`` and its report ``reports/NAME_schema``.
 
-    Returns the schema and the table as stored. Damaged documents are counted and left out.
+    The ``options`` are those of ``CollectionSchema.infer``. Returns the schema and the table as stored. Damaged
+    documents are counted and left out.
     """
-    schema, lines = CollectionSchema.infer(documents, text, keep, **limits), Tally(documents)
+    schema, lines = CollectionSchema.infer(documents, text, keep, **options), Tally(documents)
     fields = (f"{column} {field.type}" for column, field in schema.columns.items())
     log.info("%s has %d fields: %s", name, len(schema.columns), ", ".join(islice(fields, _LOGGED_FIELDS)))
+    for field in islice(schema.contested.values(), _LOGGED_FIELDS):
+        log.warning("%d of %d values of %s are no %s", field.misfits, field.values, ".".join(field.path), field.type)
     table = schema.table(lines.rows)
     report = partial(store.export, f"reports/{name}_schema", schema.report(store.spark))
     figures, _ = side_by_side(store.spark, [partial(store.replace, name, table), report])
@@ -45,28 +51,58 @@ def store_typed_table(
     return schema, store.read(name, table.schema)
 
 
+def _store_catalog(
+    spark: SparkSession, data_dir: str, out: Destination, tolerance: float
+) -> tuple[CollectionSchema, DataFrame]:
+    documents = spread_pages(read_table(spark, data_dir, "catalog_docs"))
+    return store_typed_table(documents, open_store(spark, out), CATALOG_TABLE, "doc", ["doc_id"], tolerance=tolerance)
+
+
 def infer_collection_table(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Store the catalogue as the typed ``catalog_table`` without naming a field, and return its values one by one."""
-    documents = spread_pages(read_table(spark, data_dir, "catalog_docs"))
-    schema, table = store_typed_table(documents, open_store(spark, out), CATALOG_TABLE, "doc", ["doc_id"])
+    schema, table = _store_catalog(spark, data_dir, out, tolerance=0.0)
     return schema.cells(table)
 
 
+def collection_misfits(
+    spark: SparkSession, data_dir: str, out: Destination = None, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Store ``catalog_table`` in the types that prevail in its fields, and list the values that do not have them.
+
+    So a price stays a number although a few collectors wrote text, and these documents can be mended at the source.
+    """
+    schema, table = _store_catalog(spark, data_dir, out, tolerance)
+    return schema.misfits(table)
+
+
+def profile_collection(
+    spark: SparkSession, data_dir: str, out: Destination = None, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Describe every field of the catalogue without naming one, as ``collection_misfits`` stores it.
+
+    A field is ``missing`` from a document that lacks it, or has null or a misfit there.
+    """
+    schema, table = _store_catalog(spark, data_dir, out, tolerance)
+    return schema.profile(table).orderBy("path")
+
+
 def import_documents(
     spark: SparkSession,
     data_dir: str,
     out: Destination = None,
     name: str = "documents",
+    tolerance: float = 0.0,
     max_fields: int = MAX_FIELDS,
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Store any folder of JSON or Extended JSON lines as the typed table ``name``, and return that.
 
     Objects below ``max_depth`` stay JSON text, which suits those whose names are data, such as ids or dates.
+    Up to the share ``tolerance`` of a field's values go to the column ``_misfits`` rather than widen it to text.
     """
-    lines, limits = DocumentFolder(spark, data_dir).lines(), {"max_fields": max_fields, "max_depth": max_depth}
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    return store_typed_table(numbered, open_store(spark, out), name, "document", ["line_id"], **limits)[1]
+    numbered = DocumentFolder(spark, data_dir).lines().withColumn("line_id", F.monotonically_increasing_id())
+    options = {"tolerance": tolerance, "max_fields": max_fields, "max_depth": max_depth}
+    return store_typed_table(numbered, open_store(spark, out), name, "document", ["line_id"], **options)[1]
 
 
 # --- From a table to documents

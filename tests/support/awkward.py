@@ -254,6 +254,7 @@ DOCUMENTS = [
         for price in ('"£1,045.20 "', '"n/a"', '"1e3"', '""', "null", "true", "[1]")
     ),
     ' \n{"item": "sin precio"}\n',
+    *(f'{{"unidades": {units}}}' for units in (*range(9), '"agotado"')),
     *("{}", "[]", '[{"item": "x"}]', '"texto"', "12", "null", "", None),
     *(
         '{"item": "cortado", "valor": 3',

@@ -14,16 +14,20 @@ from marketsift import Store
 from marketsift.operators.inference import CollectionSchema
 from marketsift.plans.catalog.collections import (
     CATALOG_TABLE,
+    collection_misfits,
     export_documents,
     import_documents,
     infer_collection_table,
+    profile_collection,
     publish_listing_documents,
 )
 from marketsift.sources.documents import DocumentFolder
+from marketsift.statements import result_statements
 from tests.support.awkward import DOCUMENTS
-from tests.support.tables import assert_same_rows, table_rows, write_tables
+from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+STATEMENTS = result_statements()
 
 # Made-up documents that disagree about nearly every field. The damaged ones come from DOCUMENTS.
 CONFLICTS = [
@@ -120,6 +124,49 @@ def test_a_collection_without_fields_gives_no_values(spark, tmp_path, docs):
     assert cells.collect() == [] and [kind for _, kind in cells.dtypes] == "bigint string string double string".split()
 
 
+def test_the_statement_knows_wrappers_and_nested_fields(spark, tmp_path):
+    folder = catalog(tmp_path, CONFLICTS)
+    assert_same_rows(infer_collection_table(spark, folder), run_sql(folder, STATEMENTS["infer_collection_table"]))
+
+
+def test_a_few_misfits_are_set_aside_instead_of_widening_their_field(spark, tmp_path, reported):
+    # Made-up documents, of which the last two disagree with the rest. Only "stock" has over a tenth of misfits.
+    usual = [{"price": n, "seller": {"id": n}, "name": "ab"[n % 2], "stock": n or "none"} for n in range(18)]
+    odd = [{"price": 'n/"a"', "seller": "unknown", "name": 7, "stock": "?"}, {"price": 2.5, "seller": {"id": [1]}}]
+    folder, store = catalog(tmp_path, map(json.dumps, usual + odd)), Store(spark, f"{tmp_path}/out")
+    misfits = collection_misfits(spark, folder, store)
+    assert sorted(misfits.collect()) == [
+        (18, "price", "double", "string", '"n/\\"a\\""'),
+        (18, "seller", "object", "string", '"unknown"'),
+        (19, "seller.id", "bigint", "array", "[1]"),
+    ]
+    assert_same_rows(misfits, run_sql(folder, STATEMENTS["collection_misfits"]))
+    assert "1 of 20 values of price are no double" in reported.text
+
+    table = store.read(CATALOG_TABLE).drop("_misfits")
+    assert table.dtypes[1:] == [("name", "string"), ("price", "double"), ("seller.id", "bigint"), ("stock", "string")]
+    last_rows = [(17, "b", 17, 17, "17"), (18, "7", None, None, "?"), (19, None, 2.5, None, None)]
+    assert sorted(table.collect())[17:] == last_rows
+
+    profile = profile_collection(spark, folder)
+    assert_same_rows(profile, run_sql(folder, STATEMENTS["profile_collection"]))
+    assert profile.collect()[::2] == [
+        ("name", "string", 19, 1, 3, 7, 7, 7, 1, "a"),
+        ("seller.id", "bigint", 18, 2, 18, 0, 8.5, 17, None, None),
+    ]
+
+
+def test_a_wrapper_among_objects_is_a_misfit_and_adds_no_field(spark):
+    lines = [*['{"at": {"day": 1}}'] * 3, '{"at": {"$date": 5}}']
+    documents = spark.createDataFrame(enumerate(lines), "id int, doc string")
+    schema = CollectionSchema.infer(documents, keep=["id"], tolerance=0.25)
+    assert list(schema.columns) == ["at.day"]
+    assert schema.misfits(schema.table(documents)).collect() == [(3, "at", "object", "timestamp", '{"$date":5}')]
+    assert not CollectionSchema.infer(documents, tolerance=0.25, max_depth=1).contested
+    with pytest.raises(ValueError, match="below one half"):
+        CollectionSchema.infer(documents, tolerance=0.5)
+
+
 def test_names_that_are_data_stay_json_below_the_depth_limit(spark, tmp_path):
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "1.jsonl").write_text("\n".join(json.dumps({"by_day": {day: 1}}) for day in range(9)))
