@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or go back to an earlier version of a stored table."""
 
 import argparse
 import importlib
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from marketsift import plans, streaming
 from marketsift.session import build_session
 from marketsift.sources.store import NothingToStore, Store
+from marketsift.workspace import scratch_space
 
 Job = Callable[..., DataFrame]
 
@@ -51,26 +52,33 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="store the job's tables here, and its result as results/JOB")
-    run.add_argument("--format", default="parquet", help="store as parquet, orc or json, or through this connector")
-    run.add_argument("--database", help="keep a view of each replaced table in this database of the catalog")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter: text or JSON")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    run.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    versions = commands.add_parser("versions", help="list the versions of a stored table, the current one last")
+    versions.add_argument("table", metavar="TABLE")
+    versions.add_argument("--out", required=True, help="the folder in which a job stored the table")
+    versions.add_argument("--restore", type=int, metavar="NUMBER", help="first make this version current again")
+    for command in (run, versions):
+        command.add_argument("--format", default="parquet", help="parquet, orc, json, or a database's connector")
+        command.add_argument("--database", help="keep a view of each replaced table in this database of the catalog")
+        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Entry point of the ``marketsift`` command."""
-    jobs = find_jobs()
-    options = _parser(list(jobs)).parse_args(argv)
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
+def _show_versions(options: argparse.Namespace) -> None:
+    store = Store(build_session(options.master), options.out, options.format, database=options.database)
+    if options.restore is not None:
+        try:
+            store.restore(options.table, options.restore)
+        except LookupError as error:
+            raise SystemExit(str(error)) from error
+    for version in store.versions(options.table):
+        print(f"{version.number:6}  {version.folder}  {version.label}".rstrip())
 
+
+def _run(job: Job, options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketsift").setLevel(logging.INFO)
-    job = jobs[options.job]
     arguments = _job_arguments(job, options.set)
     parameters = inspect.signature(job).parameters
     if "fail_if_empty" in parameters:
@@ -82,11 +90,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = Store(spark, options.out, options.format, database=options.database) if options.out else None
     if out:
         arguments["out"] = store
-    try:
-        result = job(spark, options.data, **arguments)
-    except NothingToStore as error:
-        raise SystemExit(f"{options.job}: {error}") from error
-    if store:
-        store.export(f"results/{options.job}", result)
-        result = store.read(f"results/{options.job}", result.schema)
-    result.show(options.show, truncate=40)
+    with scratch_space(spark):
+        try:
+            result = job(spark, options.data, **arguments)
+        except NothingToStore as error:
+            raise SystemExit(f"{options.job}: {error}") from error
+        if store:
+            store.export(f"results/{options.job}", result)
+            result = store.read(f"results/{options.job}", result.schema)
+        result.show(options.show, truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Entry point of the ``marketsift`` command."""
+    jobs = find_jobs()
+    options = _parser(list(jobs)).parse_args(argv)
+    if options.command == "run":
+        _run(jobs[options.job], options)
+    elif options.command == "versions":
+        _show_versions(options)
+    else:
+        for name, job in jobs.items():
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")

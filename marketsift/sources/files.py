@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketsift.workspace import stage
+from marketsift.workspace import locate, stage
 
 log = logging.getLogger(__name__)
 
@@ -31,38 +31,33 @@ DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its file system and from the root, as Spark's readers take it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path as Spark understands it, which means the same on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -71,7 +66,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, failing if it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     stream.write(content)
     stream.close()
@@ -89,11 +84,11 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     This is for exports, which other tools expect as a plain folder. It takes two renames; ``versions`` has the
     atomic way. Nothing is deleted: the replaced folder and any failed attempt stay in ``_versions``, beside ``path``.
     """
-    file_system, current = _locate(spark, path)
+    file_system, current = locate(spark, path)
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     version = f"{current.getParent().toString()}/_versions/{current.getName()}/{stamp}"
     write(f"{version}-new")
-    (_, new), (_, replaced) = _locate(spark, f"{version}-new"), _locate(spark, f"{version}-replaced")
+    (_, new), (_, replaced) = locate(spark, f"{version}-new"), locate(spark, f"{version}-replaced")
     if file_system.exists(current) and not file_system.rename(current, replaced):
         raise OSError(f"cannot set {path} aside; its replacement is in {version}-new")
     if not file_system.rename(new, current):

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from marketsift.functions import quoted
 from marketsift.sources.files import absolute, list_names, replace_folder
-from marketsift.sources.versions import Version, current_folder, list_versions, publish_version
+from marketsift.sources.versions import Version, current_folder, list_versions, publish_version, restore_version
 from marketsift.workspace import Tally, fresh_folder, side_by_side
 
 log = logging.getLogger(__name__)
@@ -89,6 +89,11 @@ class Store:
         publish_version(self.spark, self._folder(name), write, label)
         self.register(name)
 
+    def restore(self, name: str, number: int) -> None:
+        """Undo refreshes of a collection in a file format, by making the version of this number current again."""
+        restore_version(self.spark, self._folder(name), number)
+        self.register(name)
+
     def register(self, name: str) -> None:
         """Point the collection's view at its current version, if the store has a ``database``.
 

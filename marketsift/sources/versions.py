@@ -5,7 +5,8 @@ creating one empty file under ``_published``, whose name holds the version's num
 That one step is atomic on any file system, object stores included. So a refresh appears whole or not at all,
 and a reader keeps the files that it started with.
 
-Nothing is deleted. A version that is no longer the newest may be expired once its readers have finished.
+Nothing is deleted, so a bad refresh is undone by publishing an earlier folder again. Any folder but the current
+one may be expired once its readers have finished.
 """
 
 import re
@@ -45,6 +46,18 @@ def publish_version(spark: SparkSession, path: str, write: Callable[[str], None]
         raise ValueError(f"a label is made of letters, digits, dots, dashes and underscores, unlike {label!r}")
     folder = uuid.uuid4().hex
     write(f"{path}/_versions/{folder}")
+    return _publish(spark, path, folder, label)
+
+
+def restore_version(spark: SparkSession, path: str, number: int) -> Version:
+    """Make an earlier version current again under a new number, as atomically as a refresh and without copying it."""
+    folder = {version.number: version.folder for version in list_versions(spark, path)}.get(number)
+    if not folder or not list_names(spark, folder):
+        raise LookupError(f"{path} has no version {number}, or it has expired")
+    return _publish(spark, path, folder.rpartition("/")[2], f"restored-{number}")
+
+
+def _publish(spark: SparkSession, path: str, folder: str, label: str) -> Version:
     number = max((version.number for version in list_versions(spark, path)), default=0) + 1
     create_file(spark, f"{path}/_published/{number:010}-{folder}-{label}")
     return Version(number, f"{path}/_versions/{folder}", label)

@@ -24,7 +24,7 @@ from marketsift.sources.files import list_names
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import FILES_PER_BATCH, read_stream, small_table
-from marketsift.workspace import Staged, side_by_side, stage_as_table, task_count
+from marketsift.workspace import Staged, scratch_space, side_by_side, stage_as_table, task_count
 
 log = logging.getLogger(__name__)
 
@@ -352,6 +352,11 @@ def stream_card_detail_match(
     sightings = cards.select("card.link", time, "page_id", "card_pos").unionByName(
         details.select(F.col("url").alias("link"), time, "detail_id"), allowMissingColumns=True
     )
-    run_stream(sightings.writeStream.foreachBatch(partial(_pair_batch, store, table)), store, CARD_PAIRS, every)
+
+    def pair(batch: DataFrame, number: int) -> None:
+        with scratch_space(spark):
+            _pair_batch(store, table, batch, number)
+
+    run_stream(sightings.writeStream.foreachBatch(pair), store, CARD_PAIRS, every)
     wait = F.floor(F.col("detail.wait_micros") / MICROS_PER_SECOND).alias("wait_seconds")
     return table.read().select("page_id", "card_pos", "link", F.col("detail.id").alias("detail_id"), wait)

@@ -4,8 +4,9 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, NamedTuple, TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The property of a thread that names the folder for its staged tables.
+_SCRATCH_PROPERTY = "marketsift.scratch"
+
 # Fewer rows than the first are not worth a task of their own, and no task is given more than the second.
 SMALL_TASK_ROWS = 100_000
 LARGE_TASK_ROWS = 4_000_000
@@ -47,6 +51,30 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/marketsift-{uuid.uuid4().hex}"
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that this thread stages in a new folder, and delete that folder on leaving.
+
+    Store or collect every result within the block, as it may rest on those tables. Work started by
+    ``side_by_side`` belongs to the block, and that of other threads does not. Blocks may nest.
+    """
+    context, folder = spark.sparkContext, fresh_folder(spark)
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 class Tally:
     """Aggregates gathered while another action consumes ``rows``, which saves a pass over the data.
 
@@ -93,9 +121,11 @@ def stage_as_table(rows: DataFrame, **aggregates: Column) -> Staged:
     A checkpoint inherits the size estimate of its plan. Every join multiplies estimates, so in a loop
     the number doubles in length with each pass, until planning takes longer than the work.
     """
-    path, tally = fresh_folder(rows.sparkSession), Tally(rows, **aggregates)
+    spark, tally = rows.sparkSession, Tally(rows, **aggregates)
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else fresh_folder(spark)
     tally.rows.write.parquet(path)
-    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), tally.figures())
+    return Staged(spark.read.schema(rows.schema).parquet(path), tally.figures())
 
 
 def task_count(rows: int, parallelism: int, small_task_rows: int = SMALL_TASK_ROWS) -> int:

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marketsift import Store
+from marketsift import Store, cli
 from marketsift.plans.rentals.listings import SNAPSHOT, SNAPSHOT_COLUMNS, publish_snapshot_versions
 from marketsift.sources import versions
 from marketsift.statements import result_statements
@@ -47,6 +47,20 @@ def test_readers_keep_their_version_whether_they_came_by_store_or_by_catalog(spa
     assert store.read("ads", version=first).count() == 10
 
 
+def test_a_bad_refresh_is_undone_without_copying_rows(spark, store, capsys):
+    store.replace("ads", edition(spark, 1))
+    store.replace("ads", edition(spark, 2))
+    earlier_reader, command = store.read("ads"), ["versions", "ads", "--out", store.root, "--database", store.database]
+    cli.main([*command, "--restore", "1"])
+    assert store.read("ads").collect() == spark.table(f"{store.database}.ads").collect() == [(1,)] * 10
+    assert earlier_reader.collect() == [(2,)] * 20
+    first, _, restored = store.versions("ads")
+    assert restored == (3, first.folder, "restored-1")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "2", "3"]
+    with pytest.raises(SystemExit, match="no version 7"):
+        cli.main([*command, "--restore", "7"])
+
+
 @pytest.mark.parametrize(("step", "stored"), [("write", 1), ("publish", 1), ("register", 2)])
 def test_a_stop_at_any_step_leaves_a_whole_table(spark, store, monkeypatch, step, stored):
     store.replace("ads", edition(spark, 1))
