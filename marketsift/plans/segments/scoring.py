@@ -16,7 +16,7 @@ from marketsift.plans.segments.clustering import FEATURES, SEGMENTS
 from marketsift.plans.segments.supervised import LABEL, PREDICTION_NAMES, PRICE_PREDICTORS, PRICE_TARGET
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import read_table
-from marketsift.sources.versions import current_folder, publish_version
+from marketsift.sources.versions import Version, current_folder, list_versions, publish_version
 from marketsift.workspace import Tally, side_by_side
 
 log = logging.getLogger(__name__)
@@ -26,9 +26,15 @@ PRODUCT_MODELS = "product_models"
 CATEGORIES = ("brand", "specialty")
 
 
-def load_product_models(store: Store) -> FittedChain:
-    """The chain that was last saved in the store."""
-    return FittedChain.read().session(store.spark).load(current_folder(store.spark, store.path(PRODUCT_MODELS)))
+def product_model_versions(store: Store) -> list[Version]:
+    """Every chain that was saved in the store, oldest first."""
+    return list_versions(store.spark, store.path(PRODUCT_MODELS))
+
+
+def load_product_models(store: Store, version: Version | None = None) -> FittedChain:
+    """The chain that was last saved in the store, or another of its ``product_model_versions``."""
+    folder = version.folder if version else current_folder(store.spark, store.path(PRODUCT_MODELS))
+    return FittedChain.read().session(store.spark).load(folder)
 
 
 def _split_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +48,23 @@ def _fit_and_save(products: DataFrame, store: Store, k: int) -> FittedChain:
     return chain
 
 
+def ensure_product_models(store: Store, data_dir: str) -> None:
+    """Fit and save a chain on the folder's products, unless the store has one."""
+    if not product_model_versions(store):
+        _fit_and_save(_split_products(store.spark, data_dir), store, SEGMENTS)
+
+
+def scores_of(chain: FittedChain, rows: DataFrame, *keep: str) -> DataFrame:
+    """Of each complete row, the columns to ``keep``, its codes, its segment and all predictions."""
+    scores = chain.transform(computed_once(rows, *FEATURES)).withColumnsRenamed(PREDICTION_NAMES)
+    codes = [f"{category}_code" for category in CATEGORIES]
+    return scores.select(*keep, *codes, LABEL, *PREDICTION_NAMES.values(), f"predicted_{PRICE_TARGET}")
+
+
 def _score(chain: FittedChain, rows: DataFrame, store: Store, name: str, *keep: str, **figures: Column) -> DataFrame:
     """Replace the table ``name`` with the scores of the complete rows, and report the rest and the ``figures``."""
     counted = Tally(rows)
-    scores = chain.transform(computed_once(counted.rows, *FEATURES)).withColumnsRenamed(PREDICTION_NAMES)
-    codes = [f"{category}_code" for category in CATEGORIES]
-    scores = scores.select(*keep, *codes, LABEL, *PREDICTION_NAMES.values(), f"predicted_{PRICE_TARGET}")
+    scores = scores_of(chain, counted.rows, *keep)
     measured = store.replace(name, scores, **figures)
     scored = measured.pop("count")
     log.info("%s: %d rows scored; %d incomplete ones are left out", name, scored, counted.figures()["count"] - scored)

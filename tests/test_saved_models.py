@@ -5,15 +5,18 @@ import shutil
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from marketsift import Store
 from marketsift.models.chain import ModelChain
 from marketsift.plans.segments import scoring
+from marketsift.sources import merged_table
 from marketsift.sources.tables import read_table
-from marketsift.sources.versions import current_folder
+from marketsift.sources.versions import current_folder, restore_version
 from marketsift.statements import result_statements
+from marketsift.streaming.scoring import stream_offer_scores
 from tests.support.numeric import FEATURES, complete_rows, least_squares, nearest, scaled
 from tests.support.tables import assert_same_rows, run_sql, table_rows, write_tables
 
@@ -79,6 +82,32 @@ def test_reloaded_models_equal_the_fitted_ones_and_are_mllib_models(spark, sampl
     assert (forest.getNumTrees, forest.getPredictionCol()) == (20, "prediction")
 
 
+def test_a_stream_scores_each_offer_once_with_the_models_of_its_time(spark, sample_dir, run, tmp_path, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("made-up crash")
+
+    first_store, scores, _ = run
+    store, offers = Store(spark, f"{tmp_path}/out"), list(map(vars, table_rows(sample_dir, "raw_products")))
+    shutil.copytree(first_store.path(scoring.PRODUCT_MODELS), store.path(scoring.PRODUCT_MODELS))
+    inbox = write_tables(tmp_path / "inbox", raw_products=offers[::2], product_metrics=[])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(merged_table, "create_file", crash)
+        stream_offer_scores(spark, inbox, store)
+    stream_offer_scores(spark, inbox, store)
+
+    # A refit on no products goes wrong, scores one offer, and is undone.
+    scoring.save_product_models(spark, inbox, store)
+    stream_offer_scores(spark, write_tables(inbox, raw_products=[dict(OFFER, offer_id=-1)]), store)
+    restore_version(spark, store.path(scoring.PRODUCT_MODELS), 1)
+    streamed = stream_offer_scores(spark, write_tables(inbox, raw_products=offers[1::2]), store)
+
+    assert streamed.where("model_version = 2").select("offer_id", "segment").collect() == [(-1, None)]
+    found = streamed.where("model_version <> 2").orderBy("offer_id").toPandas().set_index("offer_id")
+    versions = {offer["offer_id"]: 3 if place % 2 else 1 for place, offer in enumerate(offers)}
+    assert list(found.pop("model_version")) == [versions[offer_id] for offer_id in found.index]
+    assert found.equals(scores[scores.source == "offer"].set_index("row_id")[found.columns])
+
+
 def test_models_of_no_products_still_load_and_score(spark, tmp_path):
     folder = write_tables(tmp_path, product_metrics=[], raw_products=[dict(OFFER, offer_id=1, brand="Any")])
     scores = scoring.score_offers_with_saved_models(spark, folder)
