@@ -177,7 +177,8 @@ def write_token_files(
     if list_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_files, folder=qualified(spark, path), encoding=encoding, layout=layout, file_ids=file_ids)
+    folder, shipped = qualified(spark, path), encoding.shipped(spark)
+    write = partial(_write_files, folder=folder, encoding=shipped, layout=layout, file_ids=file_ids)
     supply_library(spark)
     files = stage_as_table(ordered.mapInArrow(write, "file string, n_ids long, n_documents long"))
     placed = running_total(files, [], ["file"], "n_ids")

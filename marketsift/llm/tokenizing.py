@@ -6,14 +6,16 @@ A document's ids travel as one binary value of little-endian unsigned 32-bit int
 import os
 import string
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache, partial
 from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -22,6 +24,9 @@ from marketsift.llm.tasks import Batches, cut_bytes, flat_bytes, portions, suppl
 
 ID_TYPE = np.dtype("<u4")
 
+# Several times the file of a vocabulary of a quarter of a million tokens.
+MAX_TOKENIZER_BYTES = 128 << 20
+
 _PORTION_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_200_000
 _LONGEST_REMEMBERED = 32
@@ -48,7 +53,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer file, which every executor must find at ``path``, and the id that ends each document.
+    """A tokenizer file at ``path`` on the machine that submits the job, and the id that ends each document.
 
     Most of a corpus is the same words over and over, so each worker remembers the ids of the words it has
     met. That needs a tokenizer whose tokens never reach across the start of a word, which is checked on
@@ -62,6 +67,17 @@ class Encoding:
     specials_as_text: bool = False
     # Workers outlive jobs. This keeps a job from using what was remembered of an earlier file at the same path.
     _identity: str = field(default_factory=lambda: uuid.uuid4().hex, repr=False)
+    _shipped: Broadcast | None = field(default=None, repr=False, compare=False)
+
+    def shipped(self, spark: SparkSession) -> "Encoding":
+        """The encoding for use in tasks, to which it brings the file's content."""
+        if os.path.getsize(self.path) > MAX_TOKENIZER_BYTES:
+            raise ValueError(f"{self.path} is too large for a tokenizer file")
+        return replace(self, _shipped=spark.sparkContext.broadcast(self.definition()))
+
+    def definition(self) -> str:
+        """The content of the file."""
+        return self._shipped.value if self._shipped else Path(self.path).read_text(encoding="utf-8")
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray, is_reserved: np.ndarray) -> np.ndarray:
@@ -83,7 +99,7 @@ class _Encoder:
     def __init__(self, encoding: Encoding):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = self._tokenizer = Tokenizer.from_file(encoding.path)
+        tokenizer = self._tokenizer = Tokenizer.from_str(encoding.definition())
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = encoding.specials_as_text
@@ -174,7 +190,8 @@ def tokenize(docs: DataFrame, encoding: Encoding) -> DataFrame:
     A null or empty text gives the end id alone. Null and repeated ids are passed on, other columns are not.
     """
     supply_library(docs.sparkSession)
-    return texts_of(docs).mapInArrow(partial(encode_batches, encoding=encoding), "doc_id long, ids binary")
+    encode = partial(encode_batches, encoding=encoding.shipped(docs.sparkSession))
+    return texts_of(docs).mapInArrow(encode, "doc_id long, ids binary")
 
 
 def id_count(ids: str = "ids") -> Column:
