@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -46,8 +46,8 @@ _MEMBER_START, _NO_TIME, _SKIP_LENGTHS = b"\x1f\x8b\x08\x04", b"\0\0\0\0\0\xff",
 _MEMBER_END = struct.Struct("<II")
 _HEAD_STEP = 512
 
-# A record's named fields, by lower-case name, and a function that reads its block until the next is asked for.
-Record = tuple[dict[str, str], Callable[[], bytes]]
+# What damaged bytes raise. Any other error may pass, so it is left to fail the task, which Spark then tries again.
+_DAMAGE = (ValueError, EOFError, zlib.error, gzip.BadGzipFile)
 
 # The columns that are named fields of a record.
 FIELDS = {
@@ -66,6 +66,7 @@ SCHEMA = pa.schema(
         "other_fields": pa.map_(pa.string(), pa.string()),
         "http_headers": pa.string(),
         "payload": pa.binary(),
+        "damage": pa.string(),
     }
 )
 
@@ -111,6 +112,17 @@ FROM originals
 # --- The records of one file
 
 
+class Record(NamedTuple):
+    """A record's named ``fields`` by lower-case name, and a function that reads its ``block`` until the next is due.
+
+    One whose fields could not be read has only a description of the ``damage``.
+    """
+
+    fields: dict[str, str]
+    block: Callable[[], bytes]
+    damage: str | None = None
+
+
 def encode_record(fields: Iterable[tuple[str, str]], block: bytes) -> bytes:
     """One record. Control characters are percent-encoded, so that no value can forge a field."""
     lines = [_CONTROL.sub(lambda found: quote(found[0]), f"{name}: {value}") for name, value in fields]
@@ -155,7 +167,7 @@ def _member_record(file: BinaryIO, end: int) -> Record:
         rest = inflater.decompress(file.read(end - file.tell()))
         return _whole((begun + rest)[: int(fields["content-length"])], fields)
 
-    return fields, block
+    return Record(fields, block)
 
 
 def _stream_records(stream: BinaryIO) -> Iterator[Record]:
@@ -166,7 +178,7 @@ def _stream_records(stream: BinaryIO) -> Iterator[Record]:
         elif lines:
             fields, lines = _parse_head(b"".join(lines)), []
             end = stream.tell() + int(fields["content-length"])
-            yield fields, lambda: _whole(stream.read(end - stream.tell()), fields)
+            yield Record(fields, lambda: _whole(stream.read(end - stream.tell()), fields))
             stream.seek(end)
     if lines:
         raise ValueError(f"the last record is cut off: {lines[0][:60]!r}")
@@ -176,18 +188,24 @@ def scan_records(file: io.BufferedReader) -> Iterator[Record]:
     """Each record's fields. Its block is only decoded if asked for.
 
     Plain files and gzip members with skip lengths are stepped over. Other gzip data has to be inflated
-    to find the next record, but an unwanted block is then neither kept nor parsed.
+    to find the next record, but an unwanted block is then neither kept nor parsed. Only skip lengths
+    show where to go on after damage, so without them it ends the file.
     """
     at = 0
     while start := file.read(_MEMBER.size):
         file.seek(at)
         magic, _, extra, size, _ = _MEMBER.unpack(start.ljust(_MEMBER.size))
         if (magic, extra) != (_MEMBER_START, _SKIP_LENGTHS) or size <= _MEMBER.size:
-            yield from _stream_records(gzip.GzipFile(fileobj=file, mode="rb") if magic[:2] == b"\x1f\x8b" else file)
+            try:
+                yield from _stream_records(gzip.GzipFile(fileobj=file, mode="rb") if magic[:2] == b"\x1f\x8b" else file)
+            except _DAMAGE as error:
+                yield Record({}, bytes, f"near byte {file.tell()}, and unreadable from there on: {error}")
             return
-        at += size
-        yield _member_record(file, at)
-        file.seek(at)
+        try:
+            yield _member_record(file, at + size)
+        except _DAMAGE as error:
+            yield Record({}, bytes, f"at byte {at}: {error}")
+        file.seek(at := at + size)
 
 
 def split_http(block: bytes) -> tuple[str, bytes]:
@@ -250,6 +268,7 @@ class WarcReader(datasource.DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self._uri = options["path"]
         self._payloads = options.get("payloads", "true").lower() == "true"
+        self._reports_damage = options.get("report_damage", "false").lower() == "true"
         self._partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
         self._min_partitions = int(options.get("min_partitions", 1))
         self._conditions = []
@@ -292,23 +311,31 @@ class WarcReader(datasource.DataSourceReader):
     def _rows(self, path: str) -> Iterator[dict]:
         file_system, _ = FileSystem.from_uri(self._uri)
         with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
-            try:
-                yield from filter(None, (self._row(path, *record) for record in scan_records(file)))
-            except (ValueError, EOFError, zlib.error) as error:
-                raise ValueError(f"{path} is damaged near byte {file.tell()}: {error}") from error
+            for record in scan_records(file):
+                row = self._header(path, record)
+                is_wanted = all(_holds(condition, row) for condition in self._conditions)
+                if is_wanted and self._payloads and not record.damage:
+                    try:
+                        row |= self._content(record)
+                    except _DAMAGE as error:
+                        row["damage"] = f"near byte {file.tell()}: {error}"
+                if row["damage"] and not self._reports_damage:
+                    raise ValueError(f"{path} is damaged {row['damage']}")
+                if is_wanted:
+                    yield row
 
-    def _row(self, path: str, fields: dict[str, str], block: Callable[[], bytes]) -> dict | None:
-        others = dict(fields)
+    @staticmethod
+    def _header(path: str, record: Record) -> dict:
+        others = dict(record.fields)
         row = {column: others.pop(name.lower(), None) for column, name in FIELDS.items()}
-        row.update(file=path, content_length=int(others.pop("content-length")))
-        if not all(_holds(condition, row) for condition in self._conditions):
-            return None
-        row["other_fields"] = list(others.items())
-        if self._payloads and (row["content_type"] or "").lower().startswith("application/http"):
-            row["http_headers"], row["payload"] = split_http(block())
-        elif self._payloads:
-            row["payload"] = block()
-        return row
+        row["content_length"] = None if record.damage else int(others.pop("content-length"))
+        return row | {"file": path, "other_fields": list(others.items()), "damage": record.damage}
+
+    @staticmethod
+    def _content(record: Record) -> dict:
+        if record.fields.get("content-type", "").lower().startswith("application/http"):
+            return dict(zip(("http_headers", "payload"), split_http(record.block())))
+        return {"payload": record.block()}
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
@@ -361,8 +388,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 class WarcDataSource(datasource.DataSource):
     """One row per record. ``other_fields`` holds the fields without a column, and is read with lower-case names.
 
-    Reading takes the options ``payloads``, ``partition_bytes`` and ``min_partitions``. Writing appends, and takes
-    ``compression`` (gzip or none) and ``file_bytes``.
+    Reading takes the options ``payloads``, ``report_damage``, ``partition_bytes`` and ``min_partitions``. Writing
+    appends, and takes ``compression`` (gzip or none) and ``file_bytes``.
     """
 
     @classmethod
@@ -399,7 +426,8 @@ def read_warc(spark: SparkSession, path: str, where: Column | str | None = None,
 
     Conditions in ``where`` on the record's type and other named fields are tested before its block is
     decoded, and with ``payloads=False`` no block is. An absent field is null, a folder without archives
-    gives no rows, and a damaged file fails the read by name.
+    gives no rows, and a damaged file fails the read by name. With ``report_damage=True`` the read goes on instead:
+    the record has its ``damage`` described, no payload, and of its fields those that could be read.
     """
     register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}

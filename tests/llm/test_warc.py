@@ -86,6 +86,23 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_damage_can_be_reported_while_the_rest_is_read(spark, tmp_path):
+    # Records that are deliberately corrupted in their payload and in their fields, and a file that is cut off.
+    intact = gzip_member(encode_record([("WARC-Type", "resource")], random.Random(1).randbytes(5000)))
+    bad_payload, bad_fields = intact[:3000] + b"x" * 10 + intact[3010:], gzip_member(b"no record\r\n\r\n")
+    (tmp_path / "a.warc.gz").write_bytes(bad_payload + bad_fields + gzip_member(FOREIGN[2]))
+    (tmp_path / "b.warc").write_bytes(FOREIGN[0] + FOREIGN[1][:25])
+    records = read_warc(spark, str(tmp_path), report_damage=True).collect()
+    assert Counter((row.record_type, row.payload, row.damage is not None) for row in records) == {
+        ("resource", None, True): 1,
+        (None, None, True): 2,
+        ("response", b"<p>hola", False): 1,
+        ("warcinfo", b"software: other", False): 1,
+    }
+    with pytest.raises(Exception, match="b.warc is damaged"):
+        read_warc(spark, f"{tmp_path}/b.warc", "record_type = 'warcinfo'", payloads=False).collect()
+
+
 def test_files_are_planned_into_even_partitions(tmp_path):
     for name, size in zip("abcd", (600, 300, 200, 100)):
         (tmp_path / f"{name}.warc").write_bytes(bytes(size))
