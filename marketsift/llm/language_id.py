@@ -7,6 +7,7 @@ sentence stands out. Labels exist only for whole documents; code-switched traini
 Spark draws a bounded sample, the model is fitted on that, and labelling is one scan without a shuffle.
 """
 
+import io
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from marketsift.llm.chain_crf import Features, Learner, forward_backward
 from marketsift.llm.frames import restore, set_aside, spread, text_or_empty
 from marketsift.llm.tasks import changes, flat_bytes, offsets_of, ranges, split_words, supply_library, text_portions
+from marketsift.sources.files import create_file
 from marketsift.workspace import stage_as_table
 
 UNDETERMINED = "und"
@@ -196,6 +198,19 @@ class LanguageTagger:
             learner.step(features.take(chains.words[spliced]), offsets_of(sizes)[::_CHAIN_PIECES], labels[spliced])
         return cls(names.tolist(), lexicon, learner.weights, learner.transitions)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a new file on any of Spark's file systems, as plain NumPy arrays."""
+        content, arrays = io.BytesIO(), {"weights": self.weights, "transitions": self.transitions}
+        np.savez_compressed(content, languages=np.array(self.languages, str), **self.lexicon._asdict(), **arrays)
+        create_file(spark, path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageTagger":
+        """The tagger that was saved at ``path``. It labels later corpora exactly as it did its own."""
+        with np.load(io.BytesIO(spark.read.load(path, "binaryFile").first().content)) as saved:
+            lexicon = Lexicon(*(saved[name] for name in Lexicon._fields))
+            return cls(saved["languages"].tolist(), lexicon, saved["weights"], saved["transitions"])
+
     def tag(self, texts: pa.Array) -> pa.StructArray:
         """The ``RESULT`` of each text."""
         chains, names = Chains.of(texts), pa.array([*self.languages, UNDETERMINED])

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketsift.llm.chain_crf import forward_backward
-from marketsift.llm.language_id import Training, predicted_languages, tag_languages, train_tagger, training_sample
+from marketsift.llm.language_id import (
+    LanguageTagger,
+    Training,
+    predicted_languages,
+    tag_languages,
+    train_tagger,
+    training_sample,
+)
 from tests.llm.corpus import documents, keeps_clashes, with_clashes, words_of
 from tests.support.tables import table_rows
 
@@ -84,6 +91,13 @@ def test_odd_rows(spark, tagger):
     assert tag_languages(broken, tagger).select("lang_pred").first().lang_pred == "ka"
 
 
+def test_a_saved_tagger_labels_as_the_fitted_one(spark, tagger, tmp_path):
+    docs = documents(spark, [None, sentence("ha", 500), f"{sentence('ka', 500)} {sentence('cy', 500)}"])
+    tagger.save(spark, f"{tmp_path}/tagger.npz")
+    reloaded = LanguageTagger.load(spark.newSession(), f"{tmp_path}/tagger.npz")
+    assert tag_languages(docs, reloaded).collect() == tag_languages(docs, tagger).collect()
+
+
 def test_without_labels_nothing_is_known(spark):
     nothing = documents(spark, [])
     ignorant = train_tagger(nothing)
