@@ -21,7 +21,7 @@ from marketsift import Store, build_session
 from marketsift.llm import line_dedup, mixing, packing, quality, simhash
 from marketsift.llm.frames import spread, word_count
 from marketsift.sources.files import create_file, list_files, list_names
-from marketsift.workspace import fresh_folder
+from marketsift.workspace import fresh_folder, scratch_space
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -93,14 +93,16 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, keeping each result under ``out/STAGE``.
 
     Every attempt at a stage writes to a numbered folder of its own, and on success records there what it was
-    made from. Given the ``out`` of an earlier run, a stage is skipped only if that is still the same.
+    made from. Given the ``out`` of an earlier run, a stage is skipped only if that is still the same. A stage's
+    intermediate tables are released as soon as its result is written.
     """
     out, source = out or fresh_folder(spark), f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
         origin, attempt = _origin(spark, source), len(list_names(spark, f"{out}/{name}"))
         if origin not in list_names(spark, f"{out}/{name}/{attempt}"):
             attempt += 1
-            stage(spark, spark.read.parquet(source), sf_dir).write.parquet(f"{out}/{name}/{attempt}")
+            with scratch_space(spark):
+                stage(spark, spark.read.parquet(source), sf_dir).write.parquet(f"{out}/{name}/{attempt}")
             create_file(spark, f"{out}/{name}/{attempt}/{origin}")
         source = f"{out}/{name}/{attempt}"
     return spark.read.parquet(source)
