@@ -6,7 +6,8 @@ meet if they can share a window of ``length`` bytes, so Spark first brings those
 1. Every window has an anchor (see below). One whose anchor occurs once in the corpus cannot repeat.
 2. Each other anchor gets a *home*, named after one stretch of text in which it occurs. Neighbouring
    anchors mostly share it, so a copied passage travels there in one piece. Homes of frequent anchors
-   cover less text, and an anchor too frequent for any home is split by the bytes around it.
+   cover less text, and an anchor too frequent for any home is split by the bytes around it, its *context*.
+   Contexts are measured in turn, and one that is still too frequent is split into single windows.
 3. A task deals the passages of its homes into shards, transforms each shard, and merges the transforms
    (see below). Rows with a common prefix of ``length`` form an interval, and all but its earliest repeat.
 4. The repeated spans return to their documents and are cut out.
@@ -30,6 +31,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +69,13 @@ _NO_WINDOW = np.iinfo(np.int64).max
 # The homes of frequent anchors are negative numbers, and this one says that an anchor is too frequent for any.
 _CROWDED = -1
 
+# At most so many contexts are split, which bounds their broadcast. Any other holds a smaller share than one of these.
+_MOST_HOT_CONTEXTS = 100_000
+
 _KEY = ["id", "variant"]
 _SPAN = "id long, variant int, start int, stop int"
 _SPAN_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+_PASSAGE = f"{_SPAN}, home long, content binary"
 
 
 # --- Anchors
@@ -322,6 +328,16 @@ class _Sender:
                         yield _Passage(*key, low, high, context, text[low:high])
         yield from (_Passage(*key, start, stop, key[0], None) for start, stop in _united(copies))
 
+    def windows(self, passage: _Passage) -> Iterator[_Passage]:
+        """Each window by itself, at a home that only equal ones share and to which this sender sends only one."""
+        for start in range(passage.start, passage.stop - self._length + 1):
+            span = (passage.id, passage.variant, start, start + self._length)
+            content = passage.content[start - passage.start :][: self._length]
+            if self._is_copy(content, span[:3]):
+                yield _Passage(*span, passage.id, None)
+            else:
+                yield _Passage(*span, xxhash.xxh3_64_intdigest(content) >> 1, content)
+
     def _stretches(self, starts: np.ndarray, windows: np.ndarray, homes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Join consecutive runs that have the same home, up to a bounded size."""
         stops = starts + windows
@@ -350,6 +366,38 @@ def _send_passages(batches: Batches, length: int) -> Batches:
         yield _batch(passages, [*_SPAN_TYPES, pa.int64(), pa.binary()])
 
 
+def _split_hot_passages(batches: Batches, length: int) -> Batches:
+    sender = _Sender(length)
+    for batch in batches:
+        passages, is_hot = batch.drop_columns("is_hot"), batch["is_hot"]
+        hot = map(_Passage, *(column.to_pylist() for column in passages.filter(is_hot).columns))
+        yield passages.filter(pc.invert(is_hot))
+        yield _batch([window for passage in hot for window in sender.windows(passage)], passages.schema.types)
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each document's ``id`` and ``variant``, and its ``text`` as UTF-8."""
+    keyed = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
+    return keyed.select("key.*", "text")
+
+
+def routed_passages(texts: DataFrame, length: int = LENGTH, home_bytes: int = HOME_BYTES) -> DataFrame:
+    """The passages of ``keyed_texts`` that may repeat, each with a ``home`` at which it meets all equal windows."""
+
+    def sent(routes: DataFrame) -> DataFrame:
+        return texts.join(routes, _KEY).mapInArrow(partial(_send_passages, length=length), _PASSAGE)
+
+    supply_library(texts.sparkSession)
+    run_schema, load = "id long, place long, windows long, load long, anchor long", F.col("load")
+    routes = _routes(texts.mapInArrow(partial(_find_runs, length=length), run_schema), length, home_bytes)
+    crowded = routes.withColumn("runs", F.filter("runs", lambda run: run["home"] == _CROWDED))
+    contexts = sent(crowded.where(F.size("runs") > 0)).groupBy("home").agg(F.sum(F.length("content")).alias("load"))
+    hot = contexts.where(load > home_bytes).orderBy(load.desc(), "home").limit(_MOST_HOT_CONTEXTS)
+    is_hot = (load.isNotNull() & F.col("content").isNotNull()).alias("is_hot")
+    marked = sent(routes).join(F.broadcast(hot), "home", "left").select(*_Passage._fields, is_hot)
+    return marked.mapInArrow(partial(_split_hot_passages, length=length), _PASSAGE)
+
+
 def _deal(passages: Sequence[_Passage], shard_bytes: int) -> list[list[_Passage]]:
     """Give each passage to the shard that has least. That parts copies, so a shard has few ties to sort out."""
     total = sum(len(passage.content) for passage in passages)
@@ -465,15 +513,8 @@ def remove_repeated_substrings(
     """
     if length < 1 or not 1 <= shard_bytes <= (MAX_SHARD_BYTES - _PASSAGE_WINDOWS - length) // 2:
         raise ValueError("length must be positive, and shard_bytes between 1 and about a million")
-    supply_library(docs.sparkSession)
-    keyed = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
-    texts = keyed.select("key.*", "text")
-
-    run_schema = "id long, place long, windows long, load long, anchor long"
-    routes = _routes(texts.mapInArrow(partial(_find_runs, length=length), run_schema), length, home_bytes)
-
-    passage_schema = f"{_SPAN}, home long, content binary"
-    passages = texts.join(routes, _KEY).mapInArrow(partial(_send_passages, length=length), passage_schema)
+    texts = keyed_texts(docs)
+    passages = routed_passages(texts, length, home_bytes)
     at_home = passages.repartition("home").sortWithinPartitions("home", *_KEY, "start")
     spans = at_home.mapInArrow(partial(_find_repeats, length=length, shard_bytes=shard_bytes), _SPAN)
 

@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketsift.llm.substring_dedup import (
+    keyed_texts,
     merge_transforms,
     remove_repeated_substrings,
     repeated_substrings,
+    routed_passages,
     shard_transform,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_repeated_bytes
@@ -63,6 +65,17 @@ def test_removal_is_exact_however_the_work_is_split(spark, length, home_bytes, s
     assert cut(found) == list(without_repeated_bytes(texts, length))
 
 
+@pytest.mark.parametrize("count", [700, 2100])
+def test_homes_stay_small_when_every_text_has_a_line_just_shorter_than_a_window(spark, count):
+    line, home_bytes = prose(0)[:95], 2000
+    texts = [f"{prose(number, 4)} {line} {prose(-number - count, 4)}" for number in range(count)]
+    docs, loads = documents(spark, texts), Counter()
+    for passage in routed_passages(keyed_texts(docs), home_bytes=home_bytes).collect():
+        loads[passage.home] += len(passage.content or b"")
+    assert max(loads.values()) <= 2 * home_bytes
+    assert cut(remove_repeated_substrings(docs, home_bytes=home_bytes)) == list(without_repeated_bytes(texts))
+
+
 def test_long_texts_are_read_whole(spark):
     long = prose(1, 60_000)
     texts = [long + long[1000:1200], "new " + long[5:] + " end", "z" * 200_000]
