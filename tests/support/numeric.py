@@ -3,12 +3,14 @@
 import numpy as np
 import pandas as pd
 
+from tests.support.tables import table_path
+
 FEATURES = ["price_kg", "rating", "reviews", "price"]
 
 
 def complete_rows(folder, name):
     """A table's rows with four finite features, by id."""
-    table = pd.read_parquet(f"{folder}/{name}.parquet")
+    table = pd.read_parquet(table_path(folder, name))
     return table[np.isfinite(table[FEATURES]).all(axis=1)].sort_values(table.columns[0], ignore_index=True)
 
 
