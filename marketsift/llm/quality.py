@@ -5,7 +5,7 @@ language and source, fences are set around the median, and a join back to the me
 verdicts. Fences, unlike a cut at some percentile, reject nothing in a group that has no outliers.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from marketsift.functions import let
 from marketsift.llm.frames import WORD, restore, set_aside, spread, text_or_empty, words
 from marketsift.operators.merging import lookup
-from marketsift.workspace import stage_as_table
+from marketsift.workspace import stage_as_table, task_count
 
 REPEAT_WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# More than the key of a rejected row takes.
-_KEY_BYTES = 128
+_KEY = ("doc_id", "lang", "source")
 
 # The grouping ids of the sketches per language and source, and per language.
 _SOURCE, _LANGUAGE = 0, 1
@@ -118,22 +117,18 @@ def _character_measures(unusual: Column) -> Column:
     return F.struct(*(F.regexp_count(unusual, F.lit(pattern)).alias(name) for name, pattern in patterns.items()))
 
 
-def _row_key() -> Column:
-    """Equal for rows that must get the same verdict, and safe to join on when the id is null or repeated."""
-    return F.struct("doc_id", "lang", "source", F.xxhash64(text_or_empty()).alias("text_hash"))
-
-
-def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row, its ``key`` (id, language, source and text hash), the counts behind the signals and ``base_failed``."""
+def measure(docs: DataFrame, rules: QualityRules = QualityRules(), keep: Sequence[str] = ()) -> DataFrame:
+    """Per row, the columns to ``keep``, its ``key`` (id, language, source), the signals' counts and ``base_failed``."""
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measured = docs.select(
-        _row_key().alias("key"),
+        *keep,
+        F.struct(*_KEY).alias("key"),
         let(words(text), _word_measures).alias("words"),
         let(lines, _line_measures).alias("lines"),
         let(F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""), _character_measures).alias("characters"),
-    ).select("key", "words.*", "lines.*", "characters.*")
-    counts = measured.select("key", *(F.col(name).cast("long") for name in measured.columns[1:]))
+    ).select(*keep, "key", "words.*", "lines.*", "characters.*")
+    counts = measured.withColumns({name: F.col(name).cast("long") for name in measured.drop(*keep, "key").columns})
     is_short = F.col("n_words") < rules.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return counts.withColumn("base_failed", is_short | is_repetitive)
@@ -180,13 +175,16 @@ def adaptive_thresholds(measures: DataFrame, rules: QualityRules = QualityRules(
     return sources.join(languages, "language").select("lang", "source", F.struct(*blended).alias("fences"))
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    measures = stage_as_table(measure(docs, rules)).rows
+def _verdicts(docs: DataFrame, rules: QualityRules, keep: Sequence[str] = ()) -> DataFrame:
+    measures = stage_as_table(measure(docs, rules, keep))
+    # A group gets one sketch from every task, so tasks are sized by their rows and not by the texts beside them.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, task_count(measures.size, 1))
+    fences = adaptive_thresholds(measures.rows.coalesce(tasks), rules)
     thresholds = stage_as_table(
-        adaptive_thresholds(measures, rules).select(F.struct("lang", "source").alias("peers"), "fences"),
+        fences.select(F.struct("lang", "source").alias("peers"), "fences"),
         size=F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("peers", "fences")))), F.lit(0)),
     )
-    grouped = measures.select("*", F.struct("key.lang", "key.source").alias("peers"))
+    grouped = measures.rows.select("*", F.struct("key.lang", "key.source").alias("peers"))
     fenced = lookup(grouped, thresholds.rows, "peers", "left", thresholds.figures["size"])
     within = {
         name: _value(signal).between(F.col("fences")[name]["low"], F.col("fences")[name]["high"])
@@ -208,13 +206,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, repeated ones included, with all their columns unchanged."""
-    rejected = stage_as_table(
-        _verdicts(docs, rules).where(~F.col("kept")).select("key"),
-        size=F.coalesce(F.sum(F.octet_length(F.concat_ws("", "key.lang", "key.source")) + _KEY_BYTES), F.lit(0)),
-    )
-    kept = lookup(set_aside(docs, key=_row_key()), rejected.rows, "key", "anti", rejected.figures["size"])
-    return restore(kept, docs)
+    """The rows that ``judge_quality`` keeps, repeated ones included, with all their columns unchanged.
+
+    Rows are stored beside their measures and only the fences are joined to them, so no text is shuffled however
+    many are rejected.
+    """
+    worked = set_aside(docs, **{name: F.col(name) for name in (*_KEY, "text")})
+    verdicts = _verdicts(worked, rules, keep=worked.drop(*_KEY, "text").columns)
+    return restore(verdicts.where(F.col("kept")), docs)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

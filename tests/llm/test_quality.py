@@ -102,6 +102,13 @@ def test_filtering_passes_odd_rows_and_columns_on(spark):
     assert [row.kept for row in judge_quality(documents(spark, [None])).collect()] == [False]
 
 
+def test_filtering_joins_the_texts_to_nothing_but_the_fences(spark):
+    kept = keep_good_documents(documents(spark, [prose(1), prose(2), "short"]))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    (join,) = re.findall("Join .*", plan)
+    assert "peers#" in join and "key#" not in join
+
+
 def test_verdicts_agree_with_held_out_labels_without_python(spark, sample_dir):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, sample_dir).collect()}
     docs = table_rows(sample_dir, "documents")
