@@ -3,29 +3,32 @@
 Pieces are dealt by a hash into pools of a bounded size, and each pool is packed on its own. The packer
 sees only how many pieces of each length its pool has; a join then hands each piece one of the places
 planned for its length. So token ids never enter the packing task, and equal lengths cost next to nothing.
+
+Where the ids themselves are to be stored, that join would shuffle all of them. ``pack_in_place`` instead takes
+the pieces that a task holds anyway as its pools, at the price of one partly filled sequence for each.
 """
 
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsift.llm.frames import restore, set_aside, spread
-from marketsift.llm.tasks import offsets_of, supply_library
+from marketsift.llm.tasks import Batches, offsets_of, supply_library
 from marketsift.llm.tokenizing import ID_TYPE, Encoding, id_count, tokenize, tokenizer_file
-from marketsift.operators.merging import lookup
 from marketsift.workspace import stage_as_table
 
 CAPACITY = 2048
 POOL_PIECES = 200_000
-
-# More than a piece's place takes in a join's hash table.
-_PLACE_BYTES = 160
+POOL_TOKENS = 16 << 20
 
 
 class _Unpacked:
@@ -145,6 +148,42 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
     return restore(placed, pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def _consecutive_pools(batches: Batches, pool_tokens: int) -> Iterator[pa.Table]:
+    held, tokens = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (tokens := tokens + batch["length"].to_numpy().sum()) >= pool_tokens:
+            yield pa.Table.from_batches(held)
+            held, tokens = [], 0
+    if tokens:
+        yield pa.Table.from_batches(held)
+
+
+def _pack_partition(batches: Batches, capacity: int, pool_tokens: int) -> Batches:
+    earlier_pieces = 0
+    for pool in _consecutive_pools(batches, pool_tokens):
+        plan = _plan_pool(TaskContext.get().partitionId(), Counter(pool["length"].to_pylist()), capacity)
+        order = pc.sort_indices(pool, [(name, "ascending") for name in ("length", "doc_id", "piece")])
+        places = plan.take(np.argsort(order))
+        pool = pool.append_column("sequence_id", pc.add(places["sequence_id"], earlier_pieces))
+        yield from pool.append_column("offset", places["offset"]).to_batches()
+        earlier_pieces += len(pool)
+
+
+def pack_in_place(pieces: DataFrame, capacity: int = CAPACITY, pool_tokens: int = POOL_TOKENS) -> DataFrame:
+    """Like ``pack_pieces`` for the rows of ``cut_pieces``, without a shuffle and without an intermediate table.
+
+    A pool is a partition's consecutive pieces, up to the batch with which they reach ``pool_tokens``. The places
+    therefore depend on the layout of the input, so store the result before shuffling it. Every row is placed
+    once, also if it is repeated or its id is null, and ties go by ``doc_id`` and ``piece``. Other columns are
+    ignored, and an empty table stays empty.
+    """
+    supply_library(pieces.sparkSession)
+    schema = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+    pack = partial(_pack_partition, capacity=capacity, pool_tokens=pool_tokens)
+    return pieces.select("doc_id", "piece", "start", "length", "ids").mapInArrow(pack, schema)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, doc_ids, offsets, ids)``: the training sequences, from packed pieces that kept their ``ids``.
 
@@ -161,9 +200,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _checked_pieces(docs: DataFrame) -> DataFrame:
-    pieces = cut_pieces(tokenize(docs, Encoding(tokenizer_file("word_bpe_49k.json"))))
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+def _word_level_pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(tokenize(docs, Encoding(tokenizer_file("word_bpe_49k.json"))))
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -172,14 +210,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     A null or empty text is one piece, which holds the end id, and a long one is cut. Repeated rows are each
     placed, and ties as in ``pack_pieces``. Other columns are ignored, and an empty table stays empty.
     """
-    return pack_pieces(_checked_pieces(docs).drop("ids"))
+    return pack_pieces(_word_level_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_ids(docs: DataFrame) -> DataFrame:
-    """The ``packing_plan`` with each piece's ``ids``, which wait in a table while only the lengths are packed."""
-    pieces = stage_as_table(_checked_pieces(docs).withColumn("row", F.monotonically_increasing_id()))
-    places = pack_pieces(pieces.rows.select("row", "doc_id", "piece", "length")).select("row", "sequence_id", "offset")
-    return lookup(pieces.rows, places, "row", "inner", pieces.size * _PLACE_BYTES).drop("row")
+    """Like ``packing_plan``, with each piece's ``ids``, which ``pack_in_place`` leaves where they were encoded."""
+    return pack_in_place(_word_level_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
