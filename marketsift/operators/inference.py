@@ -74,6 +74,11 @@ class InferredField(NamedTuple):
         held = next((own for own in by_kind.values() if values - own.total() <= tolerance * values), counts)
         return cls(path, widest_type(sum(held)), sum(held), sum(counts), values, values - sum(held.values()))
 
+    def down_to(self, max_depth: int) -> "InferredField":
+        """The field as JSON text if it holds objects that lie too deep to be opened, and otherwise as it is."""
+        is_closed = self.type == "object" and len(self.path) == max_depth
+        return self._replace(type="string", forms=self.seen, misfits=0) if is_closed else self
+
     def rejects(self, value: Column) -> Column:
         """Whether a marked value is a misfit here."""
         return form_bit(value).bitwiseAND(~self.forms) != 0
@@ -87,6 +92,12 @@ def widest_type(forms: int) -> str:
     return "double" if types == {"bigint", "double"} else "string"
 
 
+def check_tolerance(tolerance: float) -> None:
+    """Refuse a share of misfits at which two types could prevail in one field."""
+    if not 0 <= tolerance < 0.5:
+        raise ValueError("the tolerance is a share below one half, so that only one type can prevail")
+
+
 def _evidence(members: DataFrame, most_fields: int) -> dict[tuple[int, str], dict[int, int]]:
     """By parent and name, the number of non-null values per form. It is complete if it has ``most_fields`` or fewer."""
     counted, evidence = members.groupBy("parent", "name", "form").count(), {}
@@ -101,7 +112,7 @@ def _fields(
     """Every field, also those of the type ``object`` that give way to their own."""
     objects = documents.select(F.lit(0).alias("parent"), open_document(text).alias("members"))
     parents, room = [()], max_fields
-    for depth in range(1, max_depth + 1):
+    for _ in range(max_depth):
         # Before an inner explode, Spark would parse each document twice more just to test it for emptiness.
         members = objects.select("parent", F.explode_outer("members").alias("name", "value")).dropna(subset="name")
         members = members.withColumn("form", form_bit("value"))
@@ -109,10 +120,9 @@ def _fields(
         if (room := room - len(found)) < 0:
             raise ValueError(f"the documents have over {max_fields} fields; raise max_fields, or lower max_depth")
         for (parent, name), counts in found.items():
-            field = InferredField.judge((*parents[parent], name.removeprefix(MARK)), counts, tolerance)
-            if field.type == "object" and depth == max_depth:
-                field = field._replace(type="string", forms=field.seen, misfits=0)
-            elif field.type == "object":
+            path = (*parents[parent], name.removeprefix(MARK))
+            field = InferredField.judge(path, counts, tolerance).down_to(max_depth)
+            if field.type == "object":
                 nested.append((parent, name, field.forms, len(nested)))
             yield field
         if not nested:
@@ -162,9 +172,13 @@ class CollectionSchema:
         only objects gives way to their fields, down to ``max_depth``, where objects stay JSON text. Values that
         would widen a field to text are its misfits instead, if they are at most the share ``tolerance`` of it.
         """
-        if not 0 <= tolerance < 0.5:
-            raise ValueError("the tolerance is a share below one half, so that only one type can prevail")
-        found = sorted(_fields(documents, text, tolerance, max_fields, max_depth))
+        check_tolerance(tolerance)
+        return cls.of(_fields(documents, text, tolerance, max_fields, max_depth), text, keep)
+
+    @classmethod
+    def of(cls, fields: Iterable[InferredField], text: str, keep: Sequence[str]) -> "CollectionSchema":
+        """Give each of these fields a column, unless it gives way to fields of its own."""
+        found = sorted(fields)
         leaves = [field for field in found if field.type != "object"]
         names = _column_names((field.path for field in leaves), [*keep, MISFITS])
         return cls(dict(zip(names, leaves)), {field.path: field for field in found if field.misfits}, text, keep)

@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketsift.operators.evidence import evidence_by_period, schema_changes
 from marketsift.operators.inference import MAX_DEPTH, MAX_FIELDS, CollectionSchema, conform
+from marketsift.operators.unnesting import MAX_TABLES, TypedTable, split_into_tables
 from marketsift.sites import classifieds, portal
 from marketsift.sources.documents import DocumentFolder
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import Source, read_table, spread_pages
+from marketsift.sources.versions import current_folder, publish_version
 from marketsift.workspace import Tally, side_by_side
 
 log = logging.getLogger(__name__)
@@ -105,6 +108,65 @@ def import_documents(
     return store_typed_table(numbered, open_store(spark, out), name, "document", ["line_id"], **options)[1]
 
 
+def collection_schema_changes(spark: SparkSession, data_dir: str, dated_by: str = "$.fecha_captura") -> DataFrame:
+    """Show week by week which fields of the catalogue are added, widen, vanish or return, to catch a changed collector.
+
+    A document belongs to the Monday-based week of the date that starts the text at the JSON path ``dated_by``.
+    Those without one form a null week, which comes first.
+    """
+    documents = spread_pages(read_table(spark, data_dir, "catalog_docs"))
+    day = F.regexp_extract(F.get_json_object("doc", dated_by), r"\A\d{4}-\d\d-\d\d", 0).try_cast("date")
+    changes = schema_changes(evidence_by_period(documents, "doc", F.trunc(day, "week")))
+    return changes.withColumnRenamed("period", "week_start").orderBy("week_start", "path")
+
+
+# --- From documents with arrays to a family of tables
+
+
+def store_tables(
+    documents: DataFrame, store: Store, name: str, text: str, keys: Sequence[str], **options: float
+) -> list[TypedTable]:
+    """Replace the family ``name`` with what ``split_into_tables`` makes of the documents, given these ``options``.
+
+    All its tables are one version, so a reader never joins new elements to old documents.
+    """
+    tables = []
+
+    def write(folder: str) -> None:
+        family = Store(store.spark, folder)
+
+        def keep(table: str, rows: DataFrame) -> DataFrame:
+            family.append(table, rows)
+            return family.read(table, rows.schema)
+
+        tables.extend(split_into_tables(documents, name, text, keys, keep, **options))
+
+    publish_version(store.spark, store.path(name), write)
+    return tables
+
+
+def open_tables(store: Store, name: str) -> Store:
+    """The current version of a family of tables. It stays the same however often the family is replaced."""
+    return Store(store.spark, current_folder(store.spark, store.path(name)))
+
+
+def import_document_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    name: str = "documents",
+    tolerance: float = 0.0,
+    max_tables: int = MAX_TABLES,
+    max_depth: int = MAX_DEPTH,
+) -> DataFrame:
+    """Like ``import_documents``, but also store each array field as a typed table. Lists the fields of all tables."""
+    numbered = DocumentFolder(spark, data_dir).lines().withColumn("line_id", F.monotonically_increasing_id())
+    options = {"tolerance": tolerance, "max_tables": max_tables, "max_depth": max_depth}
+    tables = store_tables(numbered, open_store(spark, out), name, "document", ["line_id"], **options)
+    reports = (table.schema.report(spark).select(F.lit(table.name).alias("table_name"), "*") for table in tables)
+    return reduce(DataFrame.unionByName, reports)
+
+
 # --- From a table to documents
 
 
