@@ -38,7 +38,7 @@ class FittedChain(Model, MLWritable, MLReadable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """The complete rows with ``COLUMN_code``, ``segment``, a column per classifier and ``predicted_TARGET``.
 
-        A label that is null or was not seen at fitting gets the code after all known ones.
+        A label that is null or was not seen at fitting gets the codebook's code for unknown ones.
         """
         assigned = with_vector(self.segments.assign(dataset), scaled_names(self.segments.features))
         classified = with_predictions(assigned, self.classifiers).drop("features")
@@ -59,24 +59,38 @@ class ModelChain(Estimator):
 
     Codes come from all rows, and scales and segments from all complete ones. The classifiers, which imitate the
     segments, and the model of ``target`` learn only from the complete rows that are not held out.
+
+    A fit from scratch numbers labels and segments anew. Given the ``earlier`` chain that it succeeds, it keeps
+    that one's codes and segment numbers instead, so that stored scores and reports keep their meaning.
     """
 
     def __init__(
-        self, categories: Sequence[str], features: Sequence[str], target: str, predictors: Sequence[str], k: int = 3
+        self,
+        categories: Sequence[str],
+        features: Sequence[str],
+        target: str,
+        predictors: Sequence[str],
+        k: int = 3,
+        earlier: FittedChain | None = None,
     ):
         super().__init__()
         self.categories, self.features, self.k = categories, features, k
-        self.target, self.predictors = target, predictors
+        self.target, self.predictors, self.earlier = target, predictors, earlier
 
     def _fit(self, dataset: DataFrame) -> FittedChain:
         training = partial(measure, dataset.where(~F.col("is_test")), self.features)
-        fits = [partial(Codebook.fit, dataset, self.categories), partial(self._fit_segments, dataset), training]
+        fits = [partial(self._fit_codes, dataset), partial(self._fit_segments, dataset), training]
         codebook, (segments, classifiers), moments = side_by_side(dataset.sparkSession, fits)
         return FittedChain(codebook, segments, classifiers, LinearModel.fit(moments, self.target, self.predictors))
 
+    def _fit_codes(self, rows: DataFrame) -> Codebook:
+        return self.earlier.codebook.extended(rows) if self.earlier else Codebook.fit(rows, self.categories)
+
     def _fit_segments(self, rows: DataFrame) -> tuple[SegmentModel, dict[str, Classifier]]:
         moments = measure(rows, self.features)
         segments = fit_segments(rows, moments, self.k)
+        if self.earlier:
+            segments = segments.numbered_like(self.earlier.segments, rows)
         labelled = segments.assign(rows).select(*self.features, "segment", "is_test")
         return segments, fit_all(Examples.prepare(labelled, self.features, "segment", self.k, moments))
 

@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial, reduce
 from operator import add
 from typing import NamedTuple
@@ -53,6 +53,21 @@ class SegmentModel:
         """The complete rows with their scaled features and their ``placement``."""
         return with_scaled(rows, self.features, self.scales).withColumns(self.placement())
 
+    def numbered_like(self, earlier: "SegmentModel", rows: DataFrame) -> "SegmentModel":
+        """The same segments, each under the number of the earlier one with which it shares most of the rows.
+
+        The largest overlaps choose first. A segment that finds no free counterpart takes the lowest number left.
+        """
+        before = earlier.assign(rows).select(*self.features, F.col("segment").alias("number"))
+        overlaps = self.assign(before).groupBy("number", "segment").count().dropna().collect()
+        numbers, matched = range(len(self.centres)), {}
+        for number, segment, _ in sorted(overlaps, key=lambda overlap: (-overlap["count"], *overlap)):
+            if number in numbers and number not in matched and segment not in matched.values():
+                matched[number] = segment
+        unmatched = (segment for segment in numbers if segment not in matched.values())
+        order = [matched[number] if number in matched else next(unmatched) for number in numbers]
+        return replace(self, centres=[self.centres[segment] for segment in order])
+
     def save(self, store: Store, name: str) -> None:
         """Store the model as one Parquet row, which any engine can read."""
         store.as_parquet().replace(name, small_table(store.spark, [astuple(self)], _MODEL_SCHEMA))

@@ -4,7 +4,7 @@ The codes are those of MLlib's ``StringIndexer`` with ``handleInvalid="keep"``,
 stays a table, since the number of brands grows with the data.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +26,20 @@ def frequency_order(label: str, count: str) -> list[Column]:
     return [F.isnull(label), F.desc(count), F.col(label)]
 
 
+def _label_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.unpivot([], list(columns), "column_name", "label").groupBy("column_name", "label").count()
+
+
+def _entry_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length("label")), F.lit(0)) + F.count("*") * _ENTRY_BYTES
+
+
 @dataclass(frozen=True)
 class Codebook:
     """The dictionaries of one or more columns.
 
     ``entries`` has a row ``(column_name, label, code, count)`` per label seen. Null has the code
-    after all labels, however frequent it is, and labels not seen at fitting share that code.
+    after all labels of the first fit, however frequent it is, and labels not seen so far share that code.
     """
 
     entries: DataFrame
@@ -41,20 +49,30 @@ class Codebook:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Codebook":
         """Number each column's labels from 0 in ``frequency_order``, in one pass."""
-        labels = rows.unpivot([], list(columns), "column_name", "label")
         column_name = F.col("column_name")
         counts = stage(
-            labels.groupBy("column_name", "label").count(),
-            label_bytes=F.coalesce(F.sum(F.octet_length("label")), F.lit(0)),
+            _label_counts(rows, columns),
+            size_bytes=_entry_bytes(),
             known=F.array(*(F.count(F.when(column_name == name, F.col("label"))) for name in columns)),
         )
         entries = number_rows(counts, frequency_order("label", "count"), "code", by=["column_name"], start=0)
         return cls(
             entries.select("column_name", "label", "code", "count"),
             dict(zip(columns, counts.figures["known"])),
-            counts.figures["label_bytes"] + counts.size * _ENTRY_BYTES,
+            counts.figures["size_bytes"],
         )
 
+    def extended(self, rows: DataFrame) -> "Codebook":
+        """Add the new labels of ``rows`` after all codes in use, in ``frequency_order``. No entry changes."""
+        counts, column_name = _label_counts(rows, self.unknown_codes).dropna(), F.col("column_name")
+        new = stage(counts.join(self.entries, ["column_name", "label"], "anti"), size_bytes=_entry_bytes())
+        highest = dict(self.entries.groupBy(column_name).max("code").collect())
+        in_use = {name: max(unknown, highest.get(name, 0)) for name, unknown in self.unknown_codes.items()}
+        last_code = F.coalesce(*(F.when(column_name == name, code) for name, code in in_use.items()))
+        numbered = number_rows(new, frequency_order("label", "count"), "code", by=["column_name"])
+        entries = self.entries.unionByName(numbered.withColumn("code", last_code + F.col("code")))
+        return Codebook(entries, self.unknown_codes, self.size_bytes + new.figures["size_bytes"])
+
     def dictionary(self, column: str) -> DataFrame:
         """One column's labels and codes, as ``COLUMN`` and ``COLUMN_code``."""
         entries = self.entries.where(F.col("column_name") == column)

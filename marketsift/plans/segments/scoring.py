@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.models.chain import FittedChain, ModelChain
+from marketsift.models.features import is_complete
 from marketsift.operators.cleaning import computed_once, mark_test_rows
 from marketsift.plans.products.offers import clean_products
 from marketsift.plans.segments.clustering import FEATURES, SEGMENTS
@@ -17,7 +18,7 @@ from marketsift.plans.segments.supervised import LABEL, PREDICTION_NAMES, PRICE_
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import read_table
 from marketsift.sources.versions import Version, current_folder, list_versions, publish_version
-from marketsift.workspace import Tally, side_by_side
+from marketsift.workspace import Tally, side_by_side, stage_as_table
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +42,8 @@ def _split_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_test_rows(read_table(spark, data_dir, "product_metrics"), "product_id")
 
 
-def _fit_and_save(products: DataFrame, store: Store, k: int) -> FittedChain:
-    chain = ModelChain(CATEGORIES, FEATURES, PRICE_TARGET, PRICE_PREDICTORS, k).fit(products)
+def _fit_and_save(products: DataFrame, store: Store, k: int, earlier: FittedChain | None = None) -> FittedChain:
+    chain = ModelChain(CATEGORIES, FEATURES, PRICE_TARGET, PRICE_PREDICTORS, k, earlier).fit(products)
     version = publish_version(store.spark, store.path(PRODUCT_MODELS), chain.write().session(store.spark).save)
     log.info("saved version %d of %s", version.number, PRODUCT_MODELS)
     return chain
@@ -117,3 +118,45 @@ def score_offers_with_saved_models(spark: SparkSession, data_dir: str, out: Dest
         *PREDICTION_NAMES.values(),
         "predicted_price_kg",
     )
+
+
+def _products_and_offers(spark: SparkSession, data_dir: str, lenient: bool) -> DataFrame:
+    offers = mark_test_rows(clean_products(read_table(spark, data_dir, "raw_products"), lenient), "offer_id")
+    shared = (*CATEGORIES, *FEATURES, "is_test")
+    of_products, of_offers = (
+        rows.select(F.lit(source).alias("source"), F.col(f"{source}_id").alias("row_id"), *shared)
+        for source, rows in (("product", _split_products(spark, data_dir)), ("offer", offers))
+    )
+    return of_products.unionByName(of_offers)
+
+
+def compare_chains(earlier: FittedChain, later: FittedChain, rows: DataFrame, *keep: str) -> DataFrame:
+    """Each complete row's codes, segment and predicted price by the later chain, and as ``NAME_before`` by the earlier.
+
+    Both score a row where it is read, so their results need no join.
+    """
+    compared = (*(f"{category}_code" for category in CATEGORIES), LABEL, f"predicted_{PRICE_TARGET}")
+    before = earlier.transform(rows).select(*rows.columns, *(F.col(name).alias(f"{name}_before") for name in compared))
+    return later.transform(before).select(*keep, *(f"{name}{when}" for name in compared for when in ("_before", "")))
+
+
+def refit_product_models(
+    spark: SparkSession, data_dir: str, out: Destination = None, k: int = SEGMENTS, lenient: bool = False
+) -> DataFrame:
+    """Refit the saved models on products and new offers, keeping codes and segment numbers, and show the effect.
+
+    New brands get codes of their own. Without saved models, these are first fitted on the products alone; without
+    a complete row, the saved ones stay. Stores and returns each complete row's scores before and after.
+    """
+    store = open_store(spark, out)
+    ensure_product_models(store, data_dir)
+    earlier = later = load_product_models(store)
+    known = stage_as_table(_products_and_offers(spark, data_dir, lenient), complete=F.count_if(is_complete(FEATURES)))
+    if known.figures["complete"]:
+        later = _fit_and_save(known.rows, store, k, earlier)
+    else:
+        log.warning("no complete row to learn from; %s are left as they are", PRODUCT_MODELS)
+    changes = compare_chains(earlier, later, known.rows, "source", "row_id", "is_test")
+    figures = store.replace("refit_changes", changes, moved=F.count_if(~F.equal_null(LABEL, f"{LABEL}_before")))
+    log.info("the refit moves %d of %d rows to another segment", figures["moved"], figures["count"])
+    return store.read("refit_changes", changes.schema)

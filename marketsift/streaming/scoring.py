@@ -42,8 +42,8 @@ def stream_offer_scores(
 
     The models are those saved in ``out``; if there are none yet, they are first fitted on the products. Every
     batch takes the version that is current when it starts and records it as ``model_version``, so a refit takes
-    effect without stopping the stream, and earlier scores stay as they are. Codes and segments of different
-    versions cannot be compared. Offers without all four features get no row.
+    effect without stopping the stream, and earlier scores stay as they are. Codes and segments keep their
+    meaning only across versions made by ``refit_product_models``. Offers without all four features get no row.
     """
     store = open_store(spark, out)
     ensure_product_models(store, data_dir)

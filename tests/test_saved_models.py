@@ -1,6 +1,7 @@
 """The saved model chain scores as the fitted one does, and needs nothing but its folder."""
 
 import shutil
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,11 @@ from pyspark.ml.classification import RandomForestClassificationModel
 
 from marketsift import Store
 from marketsift.models.chain import ModelChain
+from marketsift.models.kmeans import SegmentModel
+from marketsift.operators.categories import Codebook
 from marketsift.plans.segments import scoring
 from marketsift.sources import merged_table
-from marketsift.sources.tables import read_table
+from marketsift.sources.tables import read_table, small_table
 from marketsift.sources.versions import current_folder, restore_version
 from marketsift.statements import result_statements
 from marketsift.streaming.scoring import stream_offer_scores
@@ -113,3 +116,49 @@ def test_models_of_no_products_still_load_and_score(spark, tmp_path):
     scores = scoring.score_offers_with_saved_models(spark, folder)
     known = {"source": "offer", "row_id": 1, "brand_code": 0, "specialty_code": 0}
     assert_same_rows(scores, [dict.fromkeys(scores.columns) | known])
+
+
+def test_an_extended_codebook_never_changes_or_reuses_a_code(spark):
+    def brands(*labels):
+        return small_table(spark, [(label,) for label in labels], "brand string")
+
+    codebook = Codebook.fit(brands(*"bba"), ["brand"]).extended(brands(*"aaazzy", None)).extended(brands(*"zx"))
+    codes = dict(codebook.encode(brands(*"abxyz?", None)).collect())
+    assert codes == {"b": 0, "a": 1, None: 2, "?": 2, "z": 3, "y": 4, "x": 5}
+
+
+@pytest.mark.parametrize(
+    ("centres", "renumbered"),
+    [([21, 1, 11], [1, 11, 21]), ([30, 11, 20, 1], [1, 11, 20, 30]), ([11, 25], [11, 25]), ([25, 4], [4, 25])],
+)
+def test_segments_take_the_numbers_of_their_predecessors(spark, centres, renumbered):
+    def model(places):
+        return SegmentModel(["x"], [1.0], [[place] for place in places])
+
+    rows = small_table(spark, [(x,) for x in (0.0, 1.0, 2.0, 10.0, 11.0, 20.0, 21.0, 30.0, None)], "x double")
+    assert model(centres).numbered_like(model([0, 10, 20]), rows) == model(renumbered)
+
+
+def test_a_refit_learns_from_offers_and_keeps_codes_and_segment_numbers(spark, sample_dir, run, tmp_path):
+    first_store, scores, _ = run
+    store = Store(spark, f"{tmp_path}/out")
+    shutil.copytree(first_store.path(scoring.PRODUCT_MODELS), store.path(scoring.PRODUCT_MODELS))
+    changes = scoring.refit_product_models(spark, sample_dir, store).orderBy("source", "row_id").toPandas()
+    for name in ("brand_code", "specialty_code", "segment", "predicted_price_kg"):
+        assert list(changes[f"{name}_before"]) == list(scores[name])
+
+    refitted = scoring.load_product_models(store)
+    offers = pd.DataFrame(run_sql(sample_dir, STATEMENTS["curate_products"])).dropna(subset=FEATURES)
+    rows = pd.concat([offers.sort_values("offer_id"), complete_rows(sample_dir, "product_metrics")], ignore_index=True)
+    is_new = (changes.brand_code_before == refitted.codebook.unknown_codes["brand"]) & rows.brand.notna()
+    assert is_new.any() and list(changes.brand_code != changes.brand_code_before) == list(is_new)
+    assert changes.brand_code.nunique() == rows.brand.fillna("no brand").nunique()
+
+    assert list(changes.segment) == list(nearest(scaled(rows[FEATURES]), refitted.segments.centres)[0])
+    overlaps = pd.crosstab(changes.segment_before, changes.segment).to_numpy()
+    assert overlaps.trace() == max(overlaps[:, order].trace() for order in permutations(range(3)))
+    np.testing.assert_allclose(changes.predicted_price_kg, least_squares(rows, changes.is_test), atol=1e-6)
+
+    nothing = write_tables(tmp_path, product_metrics=[], raw_products=[])
+    assert scoring.refit_product_models(spark, nothing, store).count() == 0
+    assert len(scoring.product_model_versions(store)) == 2
