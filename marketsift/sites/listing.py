@@ -108,11 +108,15 @@ def complete_cards(cards: Staged, detail_pages: DataFrame, sites: Sequence[Renta
     many cards link to it. No markup is shuffled, however many captures that is.
     """
     screen, names = capture_screen(_linked_captures(cards.rows, detail_pages, sites)), [site.name for site in sites]
-    linked = screen.candidates(detail_pages.select("detail_id", "url", "html", F.explode(F.lit(names)).alias("site")))
+    offered = detail_pages.select("detail_id", "url", "html", F.explode(F.lit(names)).alias("site"))
     layouts = {site.name: Layout(None, site.detail_fields) for site in sites}
     findings = _by_site({site.name: site.read_detail for site in sites}, F.col("card"))
-    parsed = explode_cards(cards_by_site(linked, layouts, ["detail_id", "site", "url"]))
-    details = screen.confirmed(parsed.select("detail_id", "site", "url", findings.alias("findings"))).select(
+
+    def read(linked: DataFrame) -> DataFrame:
+        parsed = explode_cards(cards_by_site(linked, layouts, ["detail_id", "site", "url"]))
+        return parsed.select("detail_id", "site", "url", findings.alias("findings"))
+
+    details = screen.confirmed(screen.narrowed(offered, read)).select(
         F.struct("site", F.col("url").alias("link")).alias("advert"), "findings"
     )
 

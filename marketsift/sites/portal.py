@@ -112,13 +112,16 @@ def _read_sheet(page: Column) -> Column:
     return let(let(F.lower(page["text"]), state_of), sheet)
 
 
+def _sheets_of(pages: DataFrame) -> DataFrame:
+    parsed = cards_by_page(pages, Layout(None, SHEET_FIELDS), ["url", "detail_id"])
+    return parsed.select("url", "detail_id", F.inline(F.array(_read_sheet(F.get("cards", 0)))))
+
+
 def spec_sheets(detail_pages: DataFrame) -> DataFrame:
     """Per advert url, the ``state`` and the measures of its latest capture, which alone is parsed."""
     own_pages = detail_pages.where(F.col("site") == SITE)
     latest = capture_screen(own_pages.groupBy("url").agg(latest_capture().alias("detail_id")).drop("url"))
-    parsed = cards_by_page(latest.candidates(own_pages), Layout(None, SHEET_FIELDS), ["url", "detail_id"])
-    sheets = parsed.select("url", "detail_id", F.inline(F.array(_read_sheet(F.get("cards", 0)))))
-    return latest.confirmed(sheets).select("url", "state", "detail_id", *MEASURES)
+    return latest.confirmed(latest.narrowed(own_pages, _sheets_of)).select("url", "state", "detail_id", *MEASURES)
 
 
 def _read_card(card: Column) -> Column:

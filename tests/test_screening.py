@@ -82,6 +82,36 @@ def test_no_exchange_carries_markup_and_a_full_filter_changes_no_row(
     assert_same_rows(result, getattr(page_jobs, name)(large_dir))
 
 
+@pytest.mark.parametrize("name", ["amenity_study", "portal_spec_sheets", "follow_next_links"])
+def test_screening_in_rounds_changes_no_row_and_shuffles_no_markup(session, large_dir, computed, monkeypatch, name):
+    monkeypatch.setattr(screening, "ROUND_KEYS", 20)
+    result = JOBS[name](session, large_dir)
+    carried = [columns for frame in (*computed, result) for columns in exchanged(frame)]
+    assert any("_round" in columns for columns in carried)
+    assert not [columns for columns in carried if "html" in columns or "cards:" in columns]
+    assert_same_rows(result, getattr(page_jobs, name)(large_dir))
+
+
+def test_rounds_keep_the_screen_sharp_and_read_each_file_once(session, monkeypatch, tmp_path):
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.range(0, 64_000, numPartitions=64).write.parquet(f"{tmp_path}/rows")
+    rows, files_read = session.read.parquet(f"{tmp_path}/rows"), []
+    screen = screening.KeyScreen(workspace.stage(session.range(0, 64_000, 10)), key_bytes=8)
+    monkeypatch.setattr(screening.bloom_filtered, "__defaults__", (32,))
+    assert screen.narrowed(rows, lambda passed: passed).count() > 40_000
+
+    def narrow(passed):
+        files_read.append(passed.rdd.getNumPartitions())
+        return passed
+
+    monkeypatch.setattr(screening, "ROUND_KEYS", 1024)
+    narrowed = screen.narrowed(rows, narrow)
+    assert narrowed.count() < 16_000 and len(files_read) > 1 and sum(files_read) == 64
+    assert sorted(row.id for row in screen.confirmed(narrowed).collect()) == list(range(0, 64_000, 10))
+    assert screen.narrowed(rows.where("id % 10 = 1"), narrow).count() == 0
+    assert screen.confirmed(screen.narrowed(session.range(100), narrow)).count() == 10
+
+
 def test_the_filter_loses_no_key_and_passes_few_others(spark):
     rows = spark.range(200_000).selectExpr("id", "cast(id % 3 AS string) AS site")
     keys = workspace.stage(rows.where("id % 10 = 0"))
