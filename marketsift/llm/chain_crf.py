@@ -4,12 +4,22 @@ Chains lie end to end in one array, with the offsets at which they start. A posi
 sum of its features' weights, and each pair of neighbouring labels adds the weight of its transition.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
 from marketsift.llm.tasks import offsets_of, ranges
 
+# A longer chain is cut into blocks of this many positions, which then advance side by side.
+BLOCK = 1024
+
+# Summing up a block costs the cube of the number of labels. Beyond this many, cutting a chain saves no time.
+_MOST_LABELS_TO_CUT = 32
+
+# The most weights that are gathered at once, however many features one item has.
+_GATHERED = 1 << 24
+
 
 class Posterior(NamedTuple):
     """Each position's probability of each label, and how often each label is expected to follow each other."""
@@ -18,6 +28,16 @@ class Posterior(NamedTuple):
     transitions: np.ndarray
 
 
+def _running(lengths: np.ndarray) -> np.ndarray:
+    """How many of the chains have a first position, a second, and so on."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+
+
+def _evidence(scores: np.ndarray) -> np.ndarray:
+    # NumPy compares whole columns many times faster than it finds the maximum of each short row.
+    return np.exp(scores - reduce(np.maximum, scores.T)[:, None])
+
+
 def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> Posterior:
     """The exact posterior of chains of any length.
 
@@ -25,14 +45,13 @@ def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.nd
     second ones, and so on. One matrix product then advances every chain that is still running.
     """
     lengths = np.diff(offsets)
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    running = _running(lengths)
     starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
     positions = starts[ranges(np.zeros_like(running), running)] + np.repeat(np.arange(len(running)), running)
     bounds = offsets_of(running).tolist()
     steps = list(zip(bounds, bounds[1:], bounds[2:]))
 
-    evidence = scores[positions]
-    evidence = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    evidence = _evidence(scores.take(positions, axis=0))
     moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
     sums = np.ones((len(moves), 1), scores.dtype)
     ahead, behind, expected = evidence / (evidence @ sums), np.ones_like(evidence), np.zeros_like(moves)
@@ -51,6 +70,45 @@ def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.nd
     return Posterior(marginals / (marginals @ sums), expected * moves)
 
 
+def _transfers(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Per block, the relative weight of all labellings that lead from each first label to each last one."""
+    order = np.argsort(-lengths, kind="stable")
+    starts, labels = starts[order], len(moves)
+    transfers = np.eye(labels)[:, :, None] * _evidence(scores[starts]).T
+    for step, running in enumerate(_running(lengths)[1:].tolist(), 1):
+        reached = moves.T @ transfers[:, :, :running] * _evidence(scores.take(starts[:running] + step, axis=0)).T
+        transfers[:, :, :running] = reached / reached.sum(axis=(0, 1))
+    return transfers.transpose(2, 0, 1)[np.argsort(order)]
+
+
+def label_marginals(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray, block: int = BLOCK) -> np.ndarray:
+    """The exact marginals of ``forward_backward``, in far fewer steps if a chain is long.
+
+    A long chain is cut into blocks, and each is summed up as one matrix. The forward and backward messages cross a
+    whole block per step. Added to the scores at its two ends, they make each block a chain of its own.
+    """
+    counts = -(-np.diff(offsets) // block)
+    if counts.max(initial=0) <= 1 or len(transitions) > _MOST_LABELS_TO_CUT:
+        return forward_backward(scores, offsets, transitions).marginals
+    numbers = ranges(np.zeros_like(counts), counts)
+    bounds = np.append(np.repeat(offsets[:-1], counts) + numbers * block, offsets[-1])
+    cut = np.flatnonzero(np.repeat(counts > 1, counts))
+    starts, stops, moves = bounds[cut], bounds[cut + 1], np.exp(transitions - transitions.max(), dtype=np.float64)
+    transfers, followers = _transfers(scores, starts, stops - starts, moves), np.flatnonzero(numbers[cut]).tolist()
+
+    ahead, behind = np.ones((2, len(cut), len(moves)))
+    for at in followers:
+        reached = ahead[at - 1] @ transfers[at - 1] @ moves
+        ahead[at] = reached / reached.sum()
+    for at in reversed(followers):
+        onwards = moves @ (transfers[at] @ behind[at])
+        behind[at - 1] = onwards / onwards.sum()
+    informed = scores.copy()
+    informed[starts] += np.log(ahead)
+    informed[stops - 1] += np.log(behind)
+    return forward_backward(informed, bounds, transitions).marginals
+
+
 class Features(NamedTuple):
     """The feature numbers of items end to end, and the offsets at which each item's begin."""
 
@@ -64,7 +122,12 @@ class Features(NamedTuple):
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each item's sum of weights by label. Every item must have a feature."""
-        return np.add.reduceat(weights.take(self.numbers, axis=0), self.offsets[:-1])
+        sums, step = np.zeros((len(self.offsets) - 1, weights.shape[1]), weights.dtype), _GATHERED // weights.shape[1]
+        for first in range(0, len(self.numbers), step):
+            gathered = weights.take(self.numbers[first : first + step], axis=0)
+            low, high = np.searchsorted(self.offsets, [first + 1, first + len(gathered)])
+            sums[low - 1 : high] += np.add.reduceat(gathered, np.maximum(self.offsets[low - 1 : high] - first, 0))
+        return sums
 
 
 class Learner:

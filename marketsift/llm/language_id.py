@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsift.llm.chain_crf import Features, Learner, forward_backward
+from marketsift.llm.chain_crf import Features, Learner, label_marginals
 from marketsift.llm.frames import restore, set_aside, spread, text_or_empty
 from marketsift.llm.tasks import changes, flat_bytes, offsets_of, ranges, split_words, supply_library, text_portions
 from marketsift.sources.files import create_file
@@ -218,7 +218,7 @@ class LanguageTagger:
         for first in range(0, len(scores), _SCORED_WORDS):
             spellings = Spellings.of(chains.distinct[first : first + _SCORED_WORDS])
             scores[first : first + _SCORED_WORDS] = word_features(spellings, self.lexicon).scores(self.weights)
-        marginals = forward_backward(scores[chains.words], chains.offsets, self.transitions).marginals
+        marginals = label_marginals(scores[chains.words], chains.offsets, self.transitions)
 
         owners = chains.texts()
         votes = np.stack([np.bincount(owners, chains.letters * share, len(texts)) for share in marginals.T], axis=1)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketsift.llm.chain_crf import forward_backward
+from marketsift.llm import chain_crf
+from marketsift.llm.chain_crf import Features, forward_backward, label_marginals
 from marketsift.llm.language_id import (
     LanguageTagger,
     Training,
@@ -49,6 +50,23 @@ def tagger(labelled):
     return train_tagger(labelled)
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 64, 1000])
+@pytest.mark.parametrize("certainty", [0.1, 3, 1000])
+def test_chains_cut_into_blocks_keep_their_marginals(block, certainty):
+    chance, offsets = np.random.default_rng(block), np.cumsum([0, 0, 300, 1, 7, 0, 14, 15, 64, 0])
+    scores, transitions = certainty * chance.normal(size=(offsets[-1], 4)), chance.normal(size=(4, 4)) + 9 * np.eye(4)
+    whole = forward_backward(scores, offsets, transitions).marginals
+    np.testing.assert_allclose(label_marginals(scores, offsets, transitions, block), whole, atol=1e-9)
+
+
+def test_an_item_with_more_features_than_are_gathered_at_once_is_scored_whole(monkeypatch):
+    monkeypatch.setattr(chain_crf, "_GATHERED", 8)
+    chance, offsets = np.random.default_rng(2), np.cumsum([0, 1, 3, 30, 2, 4, 1])
+    numbers, weights = chance.integers(9, size=offsets[-1]), chance.normal(size=(9, 2))
+    expected = [weights[numbers[first:stop]].sum(axis=0) for first, stop in pairwise(offsets)]
+    np.testing.assert_allclose(Features(numbers, offsets).scores(weights), expected)
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     chance, offsets = np.random.default_rng(1), np.cumsum([0, 3, 0, 1, 6, 2, 6])
     scores, transitions = 2 * chance.normal(size=(offsets[-1], 3)), chance.normal(size=(3, 3))
