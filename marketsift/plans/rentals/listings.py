@@ -11,6 +11,7 @@ in whatever file, is known by its id and counted once.
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import takewhile
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.numbers import above
 from marketsift.functions.text import canonical_link, fold_address, week_of
+from marketsift.operators.comparing import row_changes
 from marketsift.operators.merging import latest_per_key
 from marketsift.sites import aggregator, classifieds, portal
 from marketsift.sites.listing import LISTING_COLUMNS, MEASURES, RentalSite, complete_cards, parse_pages, stage_cards
 from marketsift.sources.files import export_csv, list_files
 from marketsift.sources.merged_table import MergedTable
 from marketsift.sources.store import Destination, NothingToStore, Store, open_store
-from marketsift.sources.tables import read_files, read_table, small_table, spread_pages, table_path
+from marketsift.sources.tables import Source, read_files, read_table, small_table, spread_pages, table_path
 from marketsift.workspace import Tally, fresh_folder, side_by_side, stage
 
 log = logging.getLogger(__name__)
@@ -241,6 +243,38 @@ def publish_snapshot_versions(spark: SparkSession, data_dir: str, out: Destinati
     return reduce(DataFrame.union, readers)
 
 
+def stored_table_changes(
+    spark: SparkSession,
+    data_dir: Source,
+    name: str = SNAPSHOT,
+    keys: Sequence[str] = ("link",),
+    ignored: Sequence[str] = (),
+    since: int = 1,
+) -> DataFrame:
+    """List the rows that each refresh of a stored table after version ``since`` added, removed or changed.
+
+    A consumer who holds that version need fetch only these rows. The ``ignored`` columns are not compared.
+    """
+    store = open_store(spark, data_dir)
+    versions = {version.number: version for version in store.versions(name) if version.number >= since}
+    if since not in versions:
+        raise LookupError(f"{name} has no version {since}")
+    states = {number: store.read(name, version=version).drop(*ignored) for number, version in versions.items()}
+    return row_changes(states, keys)
+
+
+def snapshot_version_changes(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
+    """Publish the weekly snapshots, and list from the stored versions which adverts each refresh touched, and how.
+
+    An advert that was merely seen again, under a new record id and time, has not changed.
+    """
+    store = open_store(spark, out).as_parquet()
+    publish_snapshot_versions(spark, data_dir, store)
+    schema = read_table(spark, data_dir, "listing_records").select(*SNAPSHOT_COLUMNS).drop(*RECORD_ORDER).schema
+    states = {version.number: store.read(SNAPSHOT, schema, version) for version in store.versions(SNAPSHOT)}
+    return row_changes(states or {0: small_table(spark, [], schema)}, ["link"])
+
+
 # --- Adverts over time
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketsift.models.chain import FittedChain, ModelChain
 from marketsift.models.features import is_complete
 from marketsift.operators.cleaning import computed_once, mark_test_rows
+from marketsift.operators.comparing import BINS, population_shift
 from marketsift.plans.products.offers import clean_products
 from marketsift.plans.segments.clustering import FEATURES, SEGMENTS
 from marketsift.plans.segments.supervised import LABEL, PREDICTION_NAMES, PRICE_PREDICTORS, PRICE_TARGET
@@ -26,6 +27,9 @@ PRODUCT_MODELS = "product_models"
 
 CATEGORIES = ("brand", "specialty")
 
+# The customary marks for a moderate and for a major population stability index.
+WATCH_SHIFT, REFIT_SHIFT = 0.1, 0.25
+
 
 def product_model_versions(store: Store) -> list[Version]:
     """Every chain that was saved in the store, oldest first."""
@@ -120,6 +124,19 @@ def score_offers_with_saved_models(spark: SparkSession, data_dir: str, out: Dest
     )
 
 
+def offer_feature_drift(spark: SparkSession, data_dir: str, bins: int = BINS, lenient: bool = False) -> DataFrame:
+    """Show where the features of new offers differ from those of the products, to tell when the models need a refit.
+
+    Only rows that the models can score count. Each feature's ``verdict`` is ``stable``, ``watch`` or ``refit``.
+    """
+    products, is_usable = read_table(spark, data_dir, "product_metrics"), is_complete(FEATURES)
+    offers = computed_once(clean_products(read_table(spark, data_dir, "raw_products"), lenient), *FEATURES)
+    shifts = population_shift(products.where(is_usable), offers.where(is_usable), FEATURES, bins)
+    index = F.col("feature_shift")
+    verdict = F.when(index >= REFIT_SHIFT, "refit").when(index >= WATCH_SHIFT, "watch").otherwise("stable")
+    return shifts.withColumn("verdict", verdict).orderBy("feature", "bin_no")
+
+
 def _products_and_offers(spark: SparkSession, data_dir: str, lenient: bool) -> DataFrame:
     offers = mark_test_rows(clean_products(read_table(spark, data_dir, "raw_products"), lenient), "offer_id")
     shared = (*CATEGORIES, *FEATURES, "is_test")
