@@ -1,18 +1,22 @@
-"""Keeping the schema of a document collection current as its documents arrive."""
+"""Keeping the schema of a document collection, or its whole typed table, current as its documents arrive."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketsift.operators.evidence import EVIDENCE_SCHEMA, add_up, gather_evidence, schema_from
 from marketsift.operators.inference import CollectionSchema
 from marketsift.sources.merged_table import MergedTable
+from marketsift.sources.schemas import SCHEMAS
 from marketsift.sources.store import Destination, Store, open_store
 from marketsift.sources.tables import FILES_PER_BATCH, read_stream
+from marketsift.sources.typed_collection import TypedCollection
 from marketsift.streaming.jobs import run_stream
 from marketsift.workspace import scratch_space
 
 CATALOG_EVIDENCE = "catalog_evidence"
+LIVE_CATALOG = "live_catalog_table"
 
 
 def evidence_table(store: Store) -> MergedTable:
@@ -51,3 +55,31 @@ def stream_collection_schema(
     writer = documents.writeStream.foreachBatch(partial(_merge, evidence_table(store)))
     run_stream(writer, store, CATALOG_EVIDENCE, every)
     return current_schema(store, tolerance=tolerance).report(spark)
+
+
+def live_catalog(store: Store) -> TypedCollection:
+    """The typed table that ``stream_collection_table`` maintains."""
+    return TypedCollection(store.spark, store.path(LIVE_CATALOG), StructType.fromDDL(SCHEMAS["catalog_docs"]))
+
+
+def stream_collection_table(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    tolerance: float = 0.0,
+) -> DataFrame:
+    """Keep the catalogue's typed table current while fields appear and widen, each document once across restarts.
+
+    Returns the table's values one by one, the same that typing the whole collection anew would give.
+    """
+    store = open_store(spark, out)
+    collection, documents = live_catalog(store), read_stream(spark, data_dir, "catalog_docs", files_per_batch)
+
+    def add(batch: DataFrame, number: int) -> None:
+        collection.add(number, batch, tolerance)
+
+    run_stream(documents.writeStream.foreachBatch(add), store, LIVE_CATALOG, every)
+    schema, table = collection.open()
+    return schema.cells(table)
