@@ -33,6 +33,8 @@ from marketsift.workspace import Tally, fresh_folder, side_by_side, stage
 
 log = logging.getLogger(__name__)
 
+RENTAL_SITES = classifieds.LISTINGS, aggregator.LISTINGS, portal.LISTINGS
+
 SNAPSHOT = "listing_snapshot"
 SNAPSHOT_COLUMNS = ("record_id", "link", "site", "captured_at", "title", "address", "price", *MEASURES)
 
@@ -124,7 +126,8 @@ def latest_listings(records: DataFrame, order: tuple[str, ...] = RECORD_ORDER, p
     return latest.withColumn("address", fold_address("address"))
 
 
-def _replace_snapshot(store: Store, snapshot: DataFrame, any_records: bool, fail_if_empty: bool) -> DataFrame:
+def replace_snapshot(store: Store, snapshot: DataFrame, any_records: bool, fail_if_empty: bool) -> DataFrame:
+    """Publish a new snapshot and return it as stored, unless there were no records to make it from."""
     if not any_records:
         problem = "no site delivered any record; the stored snapshot is left as it is"
         if fail_if_empty:
@@ -174,7 +177,17 @@ def consolidate_listings(
         _report_source(*source)
     any_records = any(source.records for source in sources) or not records.isEmpty()
     snapshot = latest_listings(records.select(*SNAPSHOT_COLUMNS))
-    return _replace_snapshot(open_store(spark, out), snapshot, any_records, fail_if_empty)
+    return replace_snapshot(open_store(spark, out), snapshot, any_records, fail_if_empty)
+
+
+def snapshot_of_cards(card_records: DataFrame, store: Store, fail_if_empty: bool) -> DataFrame:
+    """Report how many records each site's cards gave, and replace the snapshot with the latest of them."""
+    yields = {site.name: F.count_if(F.col("site") == site.name) for site in RENTAL_SITES}
+    records = stage(card_records, **yields)
+    for site in yields:
+        _report_source(site, records.figures[site])
+    snapshot = latest_listings(records.rows, ("captured_at", "page_id", "card_pos"))
+    return replace_snapshot(store, snapshot, records.size > 0, fail_if_empty)
 
 
 def rental_snapshot_from_pages(
@@ -185,13 +198,7 @@ def rental_snapshot_from_pages(
     The records are checkpointed, so each site's yield is known before the snapshot is touched. If no
     site yields any, the job ends as ``consolidate_listings`` does.
     """
-    sites = classifieds.LISTINGS, aggregator.LISTINGS, portal.LISTINGS
-    yields = {site.name: F.count_if(F.col("site") == site.name) for site in sites}
-    records = stage(site_listings(spark, data_dir, *sites), **yields)
-    for site in yields:
-        _report_source(site, records.figures[site])
-    snapshot = latest_listings(records.rows, ("captured_at", "page_id", "card_pos"))
-    return _replace_snapshot(open_store(spark, out), snapshot, records.size > 0, fail_if_empty)
+    return snapshot_of_cards(site_listings(spark, data_dir, *RENTAL_SITES), open_store(spark, out), fail_if_empty)
 
 
 def _weekly_snapshots(records: DataFrame) -> tuple[DataFrame, dict[date, str]]:

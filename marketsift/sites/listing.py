@@ -1,7 +1,7 @@
 """The record that every rental site is reduced to, and the way there from result and detail pages."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -70,13 +70,18 @@ def parse_pages(pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
     return cards_by_site(pages, {site.name: site.layout for site in sites}, ["site", *PAGE_COLUMNS])
 
 
-def stage_cards(parsed_pages: DataFrame, sites: Sequence[RentalSite]) -> Staged:
-    """Checkpoint the values of the cards that are kept, and none of their raw text."""
+def kept_cards(parsed_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """The values of the cards that are kept, and none of their raw text."""
     values = _by_site({site.name: site.read_card for site in sites}, F.col("card"))
     cards = derive_once(explode_cards(parsed_pages), "values", values)
     advert = named(site=F.col("site"), link=F.coalesce(*(f"values.{site.name}.link" for site in sites)))
     kept = cards.where(reduce(or_, (F.col("values")[site.name].isNotNull() for site in sites)))
-    return stage(kept.select(advert.alias("advert"), "card_pos", *PAGE_COLUMNS, "values"))
+    return kept.select(advert.alias("advert"), "card_pos", *PAGE_COLUMNS, "values")
+
+
+def stage_cards(parsed_pages: DataFrame, sites: Sequence[RentalSite]) -> Staged:
+    """Checkpoint the ``kept_cards``."""
+    return stage(kept_cards(parsed_pages, sites))
 
 
 def latest_capture(among: Column | None = None) -> Column:
@@ -85,7 +90,7 @@ def latest_capture(among: Column | None = None) -> Column:
     return F.max(capture if among is None else F.when(among, capture))["detail_id"]
 
 
-def _linked_captures(cards: DataFrame, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+def linked_captures(cards: DataFrame, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
     """For each ``site`` and url that it links to, the ``detail_id`` of the capture that counts."""
     latest = {
         site.name: latest_capture(F.col("site") == site.name if site.own_details_only else None) for site in sites
@@ -101,25 +106,24 @@ def capture_screen(captures: DataFrame) -> KeyScreen:
     return KeyScreen(stage(captures.dropna()), _CAPTURE_BYTES)
 
 
-def complete_cards(cards: Staged, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
-    """The records of ``stage_cards``, each after its ``site``, ``page_id``, ``card_pos`` and ``captured_at``.
-
-    Only the latest capture of a linked url is parsed, by the rules of the linking site and once however
-    many cards link to it. No markup is shuffled, however many captures that is.
-    """
-    screen, names = capture_screen(_linked_captures(cards.rows, detail_pages, sites)), [site.name for site in sites]
-    offered = detail_pages.select("detail_id", "url", "html", F.explode(F.lit(names)).alias("site"))
+def findings_of(detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """``(detail_id, site, url, findings)``, with each page read by the rules of its ``site``."""
     layouts = {site.name: Layout(None, site.detail_fields) for site in sites}
     findings = _by_site({site.name: site.read_detail for site in sites}, F.col("card"))
+    parsed = explode_cards(cards_by_site(detail_pages, layouts, ["detail_id", "site", "url"]))
+    return parsed.select("detail_id", "site", "url", findings.alias("findings"))
 
-    def read(linked: DataFrame) -> DataFrame:
-        parsed = explode_cards(cards_by_site(linked, layouts, ["detail_id", "site", "url"]))
-        return parsed.select("detail_id", "site", "url", findings.alias("findings"))
 
-    details = screen.confirmed(screen.narrowed(offered, read)).select(
-        F.struct("site", F.col("url").alias("link")).alias("advert"), "findings"
-    )
+def read_captures(captures: DataFrame, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """The ``findings_of`` only these ``linked_captures``, each under the site that links to it."""
+    screen, names = capture_screen(captures), [site.name for site in sites]
+    offered = detail_pages.select("detail_id", "url", "html", F.explode(F.lit(names)).alias("site"))
+    return screen.confirmed(screen.narrowed(offered, partial(findings_of, sites=sites)))
+
 
+def combine_records(cards: Staged, findings: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """The records of cards and the findings of ``read_captures``, of which an advert has one row at most."""
+    details = findings.select(F.struct("site", F.col("url").alias("link")).alias("advert"), "findings")
     joined, own_site = salted_lookup(cards, details, "advert"), F.col("advert.site")
     for site in (site for site in sites if site.needs):
         joined = joined.where((own_site != site.name) | F.isnotnull(f"findings.{site.name}.{site.needs}"))
@@ -131,6 +135,16 @@ def complete_cards(cards: Staged, detail_pages: DataFrame, sites: Sequence[Renta
     return joined.select(own_site, "page_id", "card_pos", "captured_at", *columns)
 
 
+def complete_cards(cards: Staged, detail_pages: DataFrame, sites: Sequence[RentalSite]) -> DataFrame:
+    """The records of ``stage_cards``, each after its ``site``, ``page_id``, ``card_pos`` and ``captured_at``.
+
+    Only the latest capture of a linked url is parsed, by the rules of the linking site and once however
+    many cards link to it. No markup is shuffled, however many captures that is.
+    """
+    captures = linked_captures(cards.rows, detail_pages, sites)
+    return combine_records(cards, read_captures(captures, detail_pages, sites), sites)
+
+
 def extract_records(pages: DataFrame, detail_pages: DataFrame, *sites: RentalSite) -> DataFrame:
     """From pages to the records of ``complete_cards``."""
     return complete_cards(stage_cards(parse_pages(pages, sites), sites), detail_pages, sites)
