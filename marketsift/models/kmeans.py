@@ -8,11 +8,13 @@ from functools import partial, reduce
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.models.features import Moments, is_complete, scaled_names, with_scaled, with_vector
+from marketsift.models.matching import best_assignment
 from marketsift.operators.cleaning import SEED
 from marketsift.sources.store import Store
 from marketsift.sources.tables import small_table
@@ -54,19 +56,13 @@ class SegmentModel:
         return with_scaled(rows, self.features, self.scales).withColumns(self.placement())
 
     def numbered_like(self, earlier: "SegmentModel", rows: DataFrame) -> "SegmentModel":
-        """The same segments, each under the number of the earlier one with which it shares most of the rows.
-
-        The largest overlaps choose first. A segment that finds no free counterpart takes the lowest number left.
-        """
+        """The same segments, numbered from 0 so that as many rows as possible keep their earlier number."""
         before = earlier.assign(rows).select(*self.features, F.col("segment").alias("number"))
-        overlaps = self.assign(before).groupBy("number", "segment").count().dropna().collect()
-        numbers, matched = range(len(self.centres)), {}
-        for number, segment, _ in sorted(overlaps, key=lambda overlap: (-overlap["count"], *overlap)):
-            if number in numbers and number not in matched and segment not in matched.values():
-                matched[number] = segment
-        unmatched = (segment for segment in numbers if segment not in matched.values())
-        order = [matched[number] if number in matched else next(unmatched) for number in numbers]
-        return replace(self, centres=[self.centres[segment] for segment in order])
+        overlaps = np.zeros((len(self.centres), len(self.centres)), np.int64)
+        for number, segment, shared in self.assign(before).groupBy("number", "segment").count().dropna().collect():
+            if number < len(overlaps):
+                overlaps[number, segment] = shared
+        return replace(self, centres=[self.centres[segment] for segment in best_assignment(overlaps)])
 
     def save(self, store: Store, name: str) -> None:
         """Store the model as one Parquet row, which any engine can read."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketsift.models.chain import FittedChain, ModelChain
 from marketsift.models.features import is_complete
+from marketsift.models.trial import ALL_ROWS, MARGIN, try_chains
 from marketsift.operators.cleaning import computed_once, mark_test_rows
 from marketsift.operators.comparing import BINS, population_shift
 from marketsift.plans.products.offers import clean_products
@@ -46,8 +47,11 @@ def _split_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_test_rows(read_table(spark, data_dir, "product_metrics"), "product_id")
 
 
-def _fit_and_save(products: DataFrame, store: Store, k: int, earlier: FittedChain | None = None) -> FittedChain:
-    chain = ModelChain(CATEGORIES, FEATURES, PRICE_TARGET, PRICE_PREDICTORS, k, earlier).fit(products)
+def _fit(products: DataFrame, k: int, earlier: FittedChain | None = None) -> FittedChain:
+    return ModelChain(CATEGORIES, FEATURES, PRICE_TARGET, PRICE_PREDICTORS, k, earlier).fit(products)
+
+
+def _save(chain: FittedChain, store: Store) -> FittedChain:
     version = publish_version(store.spark, store.path(PRODUCT_MODELS), chain.write().session(store.spark).save)
     log.info("saved version %d of %s", version.number, PRODUCT_MODELS)
     return chain
@@ -56,7 +60,7 @@ def _fit_and_save(products: DataFrame, store: Store, k: int, earlier: FittedChai
 def ensure_product_models(store: Store, data_dir: str) -> None:
     """Fit and save a chain on the folder's products, unless the store has one."""
     if not product_model_versions(store):
-        _fit_and_save(_split_products(store.spark, data_dir), store, SEGMENTS)
+        _save(_fit(_split_products(store.spark, data_dir), SEGMENTS), store)
 
 
 def scores_of(chain: FittedChain, rows: DataFrame, *keep: str) -> DataFrame:
@@ -93,7 +97,7 @@ def _score_offers(chain: FittedChain, raw_offers: DataFrame, store: Store, lenie
 def save_product_models(spark: SparkSession, data_dir: str, out: Destination = None, k: int = SEGMENTS) -> DataFrame:
     """Fit and save codes, scaling, segments, four classifiers and the price model, and score the products with them."""
     store, products = open_store(spark, out), _split_products(spark, data_dir)
-    return _score_products(_fit_and_save(products, store, k), products, store)
+    return _score_products(_save(_fit(products, k), store), products, store)
 
 
 def score_new_offers(spark: SparkSession, data_dir: str, out: Store | str, lenient: bool = False) -> DataFrame:
@@ -105,7 +109,7 @@ def score_new_offers(spark: SparkSession, data_dir: str, out: Store | str, lenie
 def score_offers_with_saved_models(spark: SparkSession, data_dir: str, out: Destination = None) -> DataFrame:
     """Fit and save the models on the typed products, then reload them to score those and the raw offers alike."""
     store, products = open_store(spark, out), _split_products(spark, data_dir)
-    _fit_and_save(products, store, SEGMENTS)
+    _save(_fit(products, SEGMENTS), store)
     chain, offers = load_product_models(store), read_table(spark, data_dir, "raw_products")
     runs = [partial(_score_products, chain, products, store), partial(_score_offers, chain, offers, store)]
     of_products, of_offers = (
@@ -170,10 +174,45 @@ def refit_product_models(
     earlier = later = load_product_models(store)
     known = stage_as_table(_products_and_offers(spark, data_dir, lenient), complete=F.count_if(is_complete(FEATURES)))
     if known.figures["complete"]:
-        later = _fit_and_save(known.rows, store, k, earlier)
+        later = _save(_fit(known.rows, k, earlier), store)
     else:
         log.warning("no complete row to learn from; %s are left as they are", PRODUCT_MODELS)
     changes = compare_chains(earlier, later, known.rows, "source", "row_id", "is_test")
     figures = store.replace("refit_changes", changes, moved=F.count_if(~F.equal_null(LABEL, f"{LABEL}_before")))
     log.info("the refit moves %d of %d rows to another segment", figures["moved"], figures["count"])
     return store.read("refit_changes", changes.schema)
+
+
+def promote_product_models(
+    spark: SparkSession,
+    data_dir: str,
+    out: Destination = None,
+    k: int = SEGMENTS,
+    lenient: bool = False,
+    margin: float = MARGIN,
+) -> DataFrame:
+    """Refit the saved models, but put the new ones in use only if none does worse on the held-out rows.
+
+    This is ``refit_product_models`` for unattended runs: a stream that scores offers never sees a refit that failed
+    its trial. The verdicts on all rows decide, and those per ``source`` show where a loss comes from. Without
+    complete rows both to learn from and to test on, the saved models stay. Stores and returns the trial's figures.
+    """
+    store = open_store(spark, out)
+    ensure_product_models(store, data_dir)
+    current, is_test = load_product_models(store), F.col("is_test")
+    parts = F.count_if(is_complete(FEATURES) & is_test), F.count_if(is_complete(FEATURES) & ~is_test)
+    known = stage_as_table(_products_and_offers(spark, data_dir, lenient), can_try=F.least(*parts) > 0)
+    new = _fit(known.rows, k, current) if known.figures["can_try"] else current
+
+    failed = F.count_if((F.col("source") == ALL_ROWS) & (F.col("verdict") == "worse"))
+    trial = stage_as_table(try_chains(current, new, known.rows.where(is_test), "source", margin), failed=failed)
+    promoted = new is not current and not trial.figures["failed"]
+    if promoted:
+        _save(new, store)
+    elif new is current:
+        log.warning("too few complete rows for a trial; %s are left as they are", PRODUCT_MODELS)
+    else:
+        log.warning("%d refitted models do worse; %s are left as they are", trial.figures["failed"], PRODUCT_MODELS)
+    report = trial.rows.withColumn("promoted", F.lit(promoted))
+    store.replace("model_trial", report)
+    return store.read("model_trial", report.schema).orderBy("source", "model")
