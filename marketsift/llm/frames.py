@@ -31,6 +31,17 @@ def word_count(text: ColumnOrName = "text") -> Column:
     return F.size(words(text)).cast("long")
 
 
+def spaced_words(text: ColumnOrName = "text") -> Column:
+    """Each word with the white space before it, and last any that ends the text. Joined, they are the text again."""
+    return F.regexp_extract_all(text_or_empty(text), F.lit(rf"[\x20\x09-\x0D]*+{WORD}|[\x20\x09-\x0D]+"), 0)
+
+
+def stretch(pieces: Column, first: Column, stop: Column) -> Column:
+    """The pieces from ``first`` up to ``stop`` as one text. Within a lambda, ``slice`` would copy the whole array."""
+    chosen = F.transform(F.sequence(first.cast("int"), stop.cast("int") - 1), lambda at: pieces[at])
+    return F.when(first < stop, F.array_join(chosen, "")).otherwise("")
+
+
 def ordered_id(name: str = "doc_id") -> Column:
     """An id as a long that is never null."""
     return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID))

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketsift.functions import let
 from marketsift.llm.chain_crf import Features, Learner, label_marginals
-from marketsift.llm.frames import restore, set_aside, spread, text_or_empty
+from marketsift.llm.frames import restore, set_aside, spaced_words, spread, stretch, text_or_empty
 from marketsift.llm.tasks import changes, flat_bytes, offsets_of, ranges, split_words, supply_library, text_portions
 from marketsift.sources.files import create_file
 from marketsift.workspace import stage_as_table
@@ -293,6 +294,43 @@ def tag_languages(docs: DataFrame, tagger: LanguageTagger, text: str = "text") -
     return restore(tagged, docs, **{name: F.col("found")[name] for name in ("lang_pred", "score", "spans")})
 
 
+def _passages(min_words: int) -> Column:
+    """A tagged row's text as an array of ``(lang, text)``."""
+
+    def switches(spans: Column) -> Column:
+        return F.filter(spans, lambda span, at: ~span["lang"].eqNullSafe(F.get(spans, at - 1)["lang"]))
+
+    def cut(pieces: Column, openers: Column) -> Column:
+        def passage(opener: Column, at: Column) -> Column:
+            first = F.when(at > 0, opener["start"]).otherwise(0)
+            stop = F.coalesce(F.get(openers, at + 1)["start"], F.size(pieces))
+            return F.struct(opener["lang"].alias("lang"), stretch(pieces, first, stop).alias("text"))
+
+        return F.transform(openers, passage)
+
+    def cut_if_mixed(openers: Column) -> Column:
+        whole = F.array(F.struct(F.coalesce(F.get(openers, 0)["lang"], "lang_pred").alias("lang"), "text"))
+        return F.when(F.size(openers) > 1, let(spaced_words(), lambda pieces: cut(pieces, openers))).otherwise(whole)
+
+    return let(let(F.filter("spans", lambda span: span["length"] >= min_words), switches), cut_if_mixed)
+
+
+def split_by_language(docs: DataFrame, tagger: LanguageTagger, min_words: int = 5) -> DataFrame:
+    """One row per ``passage`` of a text that keeps to one language, numbered from 0, as its ``text`` and ``lang_pred``.
+
+    A passage opens where ``tag_languages`` finds a span of another language with at least ``min_words`` words. So a
+    name or a borrowed phrase stays in the sentence around it. In order, a row's passages add up to its text exactly.
+
+    A text without such a span is one passage in the language of the whole, which is ``und`` for a null or empty one.
+    A long text is cut wherever it switches, to its end. Repeated rows get equal passages. Other columns are passed on
+    to each passage, except that one named like a result is replaced. An empty table gives no rows.
+    """
+    aside = set_aside(docs, text=F.col("text"))
+    passages = F.posexplode_outer(_passages(min_words)).alias("number", "passage")
+    cut = tag_languages(aside, tagger).select(*aside.columns, passages)
+    return restore(cut, docs, text=F.col("passage.text"), passage=F.col("number"), lang_pred=F.col("passage.lang"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and score. A third of the documents are ``held_out`` of training, to judge it by."""
     docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -14,10 +14,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.llm.frames import restore, set_aside, text_or_empty
+from marketsift.functions import let
+from marketsift.llm.frames import restore, set_aside, spaced_words, stretch, text_or_empty
 from marketsift.llm.suffix_arrays import child_intervals, common_prefixes, match_lengths, sort_suffixes
 from marketsift.llm.tasks import changes, offsets_of, portions, ranges, split_words, supply_library, text_portions
 
@@ -118,7 +119,31 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 24, min_periods: int =
     return restore(examined, docs, **{name: F.col("found")[name] for name in ("n_words", "runs", "collapsed_text")})
 
 
-def collapse_periodic_runs(docs: DataFrame, min_words: int = 24, min_periods: int = 3) -> DataFrame:
-    """The rows with ``text`` collapsed where ``find_periodic_runs`` finds a run. Any other text, or null, stays."""
+def _cut_out_repeats(text: Column, runs: Column) -> Column:
+    """The text without what its runs hold after their first period, and otherwise character for character.
+
+    Runs overlap and nest. But with the starts and the ends of their repeats each in order, none is open exactly
+    between the n-th end and the start after the n-th.
+    """
+    starts = F.sort_array(F.transform(runs, lambda run: run["start"] + run["period"]))
+    ends = F.sort_array(F.transform(runs, lambda run: run["start"] + run["length"]))
+
+    def outside(pieces: Column) -> Column:
+        firsts, stops = F.array_prepend(ends, 0), F.array_append(starts, F.size(pieces))
+        return F.array_join(F.zip_with(firsts, stops, lambda first, stop: stretch(pieces, first, stop)), "")
+
+    return let(spaced_words(text), outside)
+
+
+def collapse_periodic_runs(
+    docs: DataFrame, min_words: int = 24, min_periods: int = 3, keep_layout: bool = False
+) -> DataFrame:
+    """The rows with ``text`` collapsed where ``find_periodic_runs`` finds a run. Any other text, or null, stays.
+
+    A collapsed text is one line, unless it is to ``keep_layout``. Then a dropped word takes only the white space
+    before it along, so paragraphs and indentation survive for steps that work on lines. The words are the same
+    either way. Long texts, repeated rows and empty tables are treated as there, and no other column changes.
+    """
     examined = find_periodic_runs(set_aside(docs, text=F.col("text")), min_words, min_periods)
-    return restore(examined, docs, text=F.when(F.size("runs") > 0, F.col("collapsed_text")).otherwise(F.col("text")))
+    collapsed = _cut_out_repeats(F.col("text"), F.col("runs")) if keep_layout else F.col("collapsed_text")
+    return restore(examined, docs, text=F.when(F.size("runs") > 0, collapsed).otherwise(F.col("text")))

@@ -13,6 +13,7 @@ from marketsift.llm.language_id import (
     LanguageTagger,
     Training,
     predicted_languages,
+    split_by_language,
     tag_languages,
     train_tagger,
     training_sample,
@@ -109,6 +110,32 @@ def test_odd_rows(spark, tagger):
     assert tag_languages(broken, tagger).select("lang_pred").first().lang_pred == "ka"
 
 
+def test_a_mixed_text_is_split_where_it_switches_and_a_borrowed_word_stays(spark, tagger):
+    passages = [
+        ("ka", " 1. kati tuka kina taku kiti щако kuna tika naki tuti kaka"),
+        ("ro", "\n\nrodel lemor rolo mordel relo delro (2)"),
+        ("ka", "\tkati tuka kina taku kiti\n"),
+    ]
+    docs = documents(spark, ["".join(text for _, text in passages)])
+    split = split_by_language(docs, tagger)
+    assert [(row.passage, (row.lang_pred, row.text)) for row in split.collect()] == list(enumerate(passages))
+    assert [row.lang_pred for row in split_by_language(docs, tagger, 1).collect()] == ["ka", "cy", "ka", "ro", "ka"]
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_splitting_odd_rows_loses_no_row_and_no_character(spark, tagger):
+    languages = ["ka", "cy"] * 2000
+    long = "\n".join(sentence(language, seed) for seed, language in enumerate(languages))
+    texts = [None, "", " \n", "12 + 3", "kati", "kati", long]
+    docs = with_clashes(documents(spark, texts)).selectExpr("*", "5 AS spans", "6 AS number", "'x' AS passage")
+    rows = split_by_language(docs, tagger).orderBy("doc_id", "passage").collect()
+    assert [(row.text, row.lang_pred) for row in rows[:6]] == list(zip(texts, ["und"] * 4 + ["ka"] * 2))
+    assert [row.lang_pred for row in rows[6:]] == languages and "".join(row.text for row in rows[6:]) == long
+    assert keeps_clashes(rows) and {(row.spans, row.number) for row in rows} == {(5, 6)}
+    assert split_by_language(docs.limit(0), tagger).collect() == []
+
+
 def test_a_saved_tagger_labels_as_the_fitted_one(spark, tagger, tmp_path):
     docs = documents(spark, [None, sentence("ha", 500), f"{sentence('ka', 500)} {sentence('cy', 500)}"])
     tagger.save(spark, f"{tmp_path}/tagger.npz")

@@ -1,6 +1,7 @@
 """Run detection against trying every period, on made-up texts that loop."""
 
 import random
+import re
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -99,6 +100,30 @@ def test_collapsing_changes_only_texts_that_loop_and_keeps_every_column(spark):
     ]
 
 
+def test_collapsing_can_keep_lines_and_indentation(spark):
+    def without_repeats(text):
+        runs = sequences.periodic_runs(words_of(text))
+        dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+        places = iter(range(len(text)))
+        return re.sub(r"\s*\S+", lambda word: "" if next(places) in dropped else word[0], text, flags=re.ASCII)
+
+    chance = random.Random(8)
+    nested = "".join(word + chance.choice([" ", "\n", "\t ", "\r\n\r\n"]) for word in fibonacci_words(600))
+    stuck = "Title\n\n" + "  print('🌊\xa0x')\n" * 30 + "\nThe  end. "
+    texts = [stuck, stuck, *ODD_TEXTS, nested, " " + ("no " * 30 + "stop\n") * 4, "a b " * 14 + "a\tc " * 14]
+    docs = with_clashes(documents(spark, texts))
+    rows = collapse_periodic_runs(docs, keep_layout=True).orderBy("doc_id").collect()
+    assert rows[0].text == "Title\n\n  print('🌊\xa0x')\n\nThe  end. " and keeps_clashes(rows)
+    assert [row.text for row in rows] == [text and without_repeats(text) for text in texts]
+    assert collapse_periodic_runs(docs.limit(0), keep_layout=True).collect() == []
+
+
+def test_the_layout_of_a_long_text_with_many_runs_is_kept(spark):
+    text = "".join(f"line{number} " * 24 + "\n" for number in range(10_000))
+    (row,) = collapse_periodic_runs(documents(spark, [text]), keep_layout=True).collect()
+    assert row.text == "".join(f"line{number} \n" for number in range(10_000))
+
+
 def test_an_empty_table_and_the_plan(spark):
     found = find_periodic_runs(documents(spark, []))
     plan = found._jdf.queryExecution().executedPlan().toString()
