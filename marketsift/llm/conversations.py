@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from marketsift.functions import ColumnOrName
+from marketsift.functions import ColumnOrName, let
 from marketsift.llm.role_edits import OTHER, START, UNUSABLE, EditCosts, EditSearch, entries
 from marketsift.llm.tasks import Batches, supply_library
 from marketsift.operators.merging import lookup
@@ -211,6 +211,44 @@ def repaired_turns(repairs: DataFrame) -> DataFrame:
     )
 
 
+def _halves_side_by_side(repairs: DataFrame) -> DataFrame:
+    """Per ``exchange`` of a part, the edits behind its ``prompt`` and ``response``. One in another part is null."""
+    turns = F.filter("edits", lambda edit: (edit["edit"] != "D") & ~edit["new_role"].startswith("s"))
+
+    def paired(kept: Column) -> Column:
+        lead = F.get(kept, 0)["new_role"].startswith("a").cast("int")
+
+        def exchange(at: Column) -> Column:
+            number = F.shiftright(F.col("turns_before") + at, 1).alias("exchange")
+            return F.struct(number, F.get(kept, at).alias("prompt"), F.get(kept, at + 1).alias("response"))
+
+        return F.when(F.size(kept) > 0, F.transform(F.sequence(-lead, F.size(kept) - 1, F.lit(2)), exchange))
+
+    return repairs.select("conv_id", F.inline_outer(let(turns, paired))).where(F.isnotnull("exchange"))
+
+
+def repaired_exchanges(repairs: DataFrame) -> DataFrame:
+    """The repaired conversations as training pairs: ``(conv_id, exchange, prompt, response, flaw)``, numbered from 0.
+
+    A repair makes roles alternate, but a model should not learn to give an inserted, empty answer. So ``flaw`` is the
+    first that either turn has of ``inserted``, ``reroled`` and ``truncated``, and null for a pair that is sound.
+
+    System turns are in no pair, and a conversation without pairs has no row. Odd rows are settled by
+    ``repair_conversations``. Turns are paired where they lie; only those at the border of two parts are shuffled.
+    """
+    is_complete, halves = F.isnotnull("prompt") & F.isnotnull("response"), ("prompt", "response")
+    at_borders = _halves_side_by_side(repairs.where(~F.col("is_whole"))).where(~is_complete)
+    rejoined = at_borders.groupBy("conv_id", "exchange").agg(*(F.max(half).alias(half) for half in halves))
+    pairs = _halves_side_by_side(repairs).where(is_complete).unionByName(rejoined)
+
+    def either(field: str, value: str) -> Column:
+        return F.lit(value).isin(*(F.col(half)[field] for half in halves))
+
+    flaw = F.when(either("edit", "I"), "inserted").when(either("edit", "R"), "reroled")
+    flaw = flaw.when(either("fault", "truncated"), "truncated").alias("flaw")
+    return pairs.select("conv_id", "exchange", *(F.col(half)["text"].alias(half) for half in halves), flaw)
+
+
 # --- One line of findings per conversation
 
 

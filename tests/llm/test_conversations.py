@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketsift.llm.conversations import repair_conversations, repair_report, repaired_turns
+from marketsift.llm.conversations import repair_conversations, repair_report, repaired_exchanges, repaired_turns
 from marketsift.llm.role_edits import EditCosts, EditSearch, entries
 from tests.llm import sequences
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -91,6 +91,29 @@ def test_reports_and_repaired_turns_equal_the_search(turns, conversations, limit
     assert repairs.where("conv_id = 105").count() == (16 if limits else 1)
 
 
+def exchanges_of(conv_id, turns):
+    rows = list(sequences.marked(turns))
+    _, audit, repaired = sequences.cheapest_repair(rows)
+    faults = (fault for *_, fault in rows)
+    edits = [(edit, "inserted" if edit == "I" else next(faults)) for edit in audit]
+    flaws = ["reroled" if edit == "R" else fault for edit, fault in edits if edit != "D"]
+    for number, at in enumerate(range(len(repaired) % 2, len(repaired), 2)):
+        flaw = min(filter(None, flaws[at : at + 2]), default=None)
+        yield dict(conv_id=conv_id, exchange=number, prompt=repaired[at][1], response=repaired[at + 1][1], flaw=flaw)
+
+
+@pytest.mark.parametrize("limits", [{}, {"short_rows": 3}], ids=["whole", "in blocks"])
+def test_exchanges_pair_the_repaired_turns_and_name_their_flaws(turns, conversations, limits):
+    expected = [pair for conv_id, rows in conversations.items() for pair in exchanges_of(conv_id, rows)]
+    assert {pair["flaw"] for pair in expected} == {None, "inserted", "reroled", "truncated"}
+    exchanges = repaired_exchanges(repair_conversations(turns, **limits))
+    if not limits:
+        # Whole conversations have no borders, so the shuffle that rejoins pairs is planned without any input.
+        plan = exchanges._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 2 and "LocalTableScan <empty>" in plan.rpartition("Exchange")[2]
+    assert_same_rows(exchanges, expected)
+
+
 def test_a_repair_spelled_out(spark):
     rows = [("system", "Be brief."), ("assistant", "Hello"), ("assistant", "Hi."), ("user", " "), ("user", "Bye.")]
     turns = spark.createDataFrame([(7, number, *row) for number, row in enumerate(rows)], SCHEMA)
@@ -110,5 +133,6 @@ def test_short_conversations_are_shuffled_once_and_an_empty_table_gives_no_rows(
     assert plan.count("Exchange") == 1
     nothing = repair_conversations(spark.createDataFrame([], SCHEMA))
     assert repair_report(nothing).collect() == repaired_turns(nothing).collect() == []
+    assert repaired_exchanges(nothing).collect() == []
     with pytest.raises(ValueError, match="insertion"):
         EditCosts(insert=0)
