@@ -201,3 +201,66 @@ def density_clusters(
         F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNull(), "noise").otherwise("border"),
     )
     return in_dense.select("id", "cluster_id", F.lit("core")).union(in_sparse).toDF(key, "cluster_id", "point_kind")
+
+
+def _lowest_in_reach(pairs: DataFrame, members: DataFrame, found: DataFrame, space: _Space) -> DataFrame:
+    """Lower each ``probe``'s cluster to that of any box paired with it that has one of its ``members`` in reach.
+
+    A box is cut only while its outline leaves that open and its cluster would be the lowest so far.
+    """
+    probe, cluster = F.col("probe"), F.col("box.cluster_id")
+    as_box = F.struct(probe.alias("low"), probe.alias("high"))
+    is_near = are_near(as_box, F.col("outline"), len(space.axes), space.radius)
+    touches = F.exists("outline.outermost", lambda point: space.are_neighbours(probe, point)).alias("touch")
+    bounds = F.col("outline").dropFields("outermost").alias("outline")
+    while True:
+        tested = stage_as_table(pairs.where(is_near).select(probe, "box", bounds, touches)).rows
+        reached = found.union(tested.where(F.col("touch")).select(probe, cluster))
+        found = stage_as_table(reached.groupBy(probe).agg(F.min("cluster_id").alias("cluster_id"))).rows
+        doubtful = tested.where(~F.col("touch")).join(found, "probe", "left")
+        undecided = stage_as_table(doubtful.where(F.isnull("cluster_id") | (cluster < F.col("cluster_id"))))
+        if not undecided.size:
+            return found
+        boxes = undecided.rows.select("box", "outline").distinct()
+        inside = lookup(members, boxes, "box", "inner", undecided.size * space.row_bytes)
+        smaller_box = F.col("box").withField("path", F.concat_ws("/", "box.path", space.part())).alias("box")
+        cut = stage_as_table(inside.select(F.col("box").alias("parent"), smaller_box, "point")).rows
+        parts, members = cut.groupBy("parent", "box").agg(space.outline()), cut.drop("parent")
+        pairs = lookup(undecided.rows.select(probe, F.col("box").alias("parent")), parts, "parent", "inner")
+
+
+def clusters_in_reach(
+    rows: DataFrame,
+    cores: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    radius: float = 0.5,
+    leaf_cells: int = LEAF_BOXES,
+) -> DataFrame:
+    """Each row's ``key`` and the lowest ``cluster_id`` among the ``cores`` within ``radius`` of it, or -1.
+
+    This is the rule for border points, applied to rows that had no part in the clustering. Equal points are placed
+    once. One that shares its cell with a core point is in reach of it, and is compared only with the cells of lower
+    clusters, so the inside of a cluster costs no pairs at all. Coordinates must be finite.
+    """
+    space, point = _Space(len(columns), radius), F.array(*columns).cast("array<double>").alias("point")
+    asked, is_probe = stage_as_table(rows.select(F.col(key).alias("id"), point)).rows, F.isnull("cluster_id")
+    both = asked.select("point").unionByName(cores.select(point, "cluster_id"), allowMissingColumns=True)
+    points = stage_as_table(both.distinct().withColumn("cell", space.cell())).rows
+    cells = stage_as_table(points.groupBy("cell", "cluster_id").agg(space.outline()))
+    homes = cells.rows.where(~is_probe).groupBy("cell").agg(F.min("cluster_id").alias("own_cluster"))
+
+    def whole_cell(prefix: str = "") -> Column:
+        return F.struct(f"{prefix}cell", f"{prefix}cluster_id", F.lit("").alias("path")).alias("box")
+
+    bounds = cells._replace(rows=cells.rows.select("cell", "cluster_id", "outline.low", "outline.high"))
+    near = near_boxes(bounds, len(columns), radius, leaf_cells).where(F.isnull("a.cluster_id"))
+    offered = near.select("a.cell", whole_cell("b.")).join(homes, "cell", "left")
+    lower = offered.where(F.isnull("own_cluster") | (F.col("box.cluster_id") < F.col("own_cluster")))
+    outlined = lower.join(cells.rows.where(~is_probe).select(whole_cell(), "outline"), "box")
+
+    probes = points.where(is_probe).select("cell", F.col("point").alias("probe"))
+    at_home = lookup(probes, homes, "cell", "inner", cells.size * space.row_bytes).select("probe", "own_cluster")
+    pairs, members = lookup(probes, outlined, "cell", "inner"), points.where(~is_probe).select(whole_cell(), "point")
+    found = _lowest_in_reach(pairs, members, at_home.toDF("probe", "cluster_id"), space).toDF("point", "cluster_id")
+    return lookup(asked, found, "point").select("id", F.coalesce("cluster_id", F.lit(-1))).toDF(key, "cluster_id")
