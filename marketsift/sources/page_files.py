@@ -10,6 +10,7 @@ from marketsift.functions.encodings import WESTERN, decode_page, detect_encoding
 from marketsift.functions.text import first_match
 from marketsift.operators.cleaning import derive_once
 from marketsift.operators.merging import BROADCAST_BYTES
+from marketsift.session import use_page_batches
 from marketsift.sources.tables import SPLIT_BYTES
 from marketsift.workspace import Tally, stage_as_table
 
@@ -27,6 +28,7 @@ def _decoded(files: DataFrame, fallback: str | None) -> DataFrame:
     if fallback is None:
         as_saved = {"encoding": F.lit("utf-8"), "decided_by": F.lit("caller")}
         return files.withColumns({"html": F.make_valid_utf8(files.content.cast("string")), **as_saved}).drop("content")
+    use_page_batches(files.sparkSession)
     decided = derive_once(files, "decision", detect_encoding("content", fallback))
     pages = decided.select("*", decode_page("content", "decision").alias("html"), "decision.*")
     return pages.drop("content", "decision", "skipped")
@@ -73,7 +75,8 @@ def write_page_table(
         own_entries = entries.rows.where(F.pmod("share", batches) == batch).select("path", *fetches.columns)
         # Spark would give every few dozen files a task, and so an output file, of their own.
         tasks = max(spark.sparkContext.defaultParallelism, entries.figures["file_bytes"] // (batches * SPLIT_BYTES))
-        united = own_files.join(F.broadcast(own_entries), "path").select(*fetches.columns, "content").coalesce(tasks)
+        # Merged after the join, a task would set that up, and count its table's memory, anew for each of those groups.
+        united = own_files.coalesce(tasks).join(F.broadcast(own_entries), "path").select(*fetches.columns, "content")
         pages = Tally(_decoded(united, fallback), spoiled=F.count_if(F.col("html").contains("\ufffd")))
         pages.rows.write.mode("append").parquet(target)
         stored += pages.figures()["count"]

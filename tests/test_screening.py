@@ -133,3 +133,16 @@ def test_saved_files_meet_their_log_in_batches_and_are_never_shuffled(session, c
     carried = [columns for frame in computed for columns in exchanged(frame)]
     assert sum("url" in columns for columns in carried) > 4
     assert not [columns for columns in carried if "html" in columns or "content" in columns]
+
+
+def test_a_task_joins_all_its_saved_files_to_the_log_at_once(session, computed, tmp_path):
+    archive = write_tables(tmp_path / "archive", fetch_log=[dict(page_id=number) for number in range(200)])
+    for number in range(200):
+        (tmp_path / "archive" / f"{number}.html").write_text(f"page {number}")
+    write_page_table(read_table(session, archive, "fetch_log"), archive, f"{tmp_path}/out.parquet")
+
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in computed]
+    merging_plans = [plan for plan in plans if "Coalesce" in plan]
+    assert merging_plans and all(plan.index("BroadcastHashJoin") < plan.index("Coalesce") for plan in merging_plans)
+    stored = sorted((row.page_id, row.html) for row in table_rows(tmp_path, "out"))
+    assert stored == [(number, f"page {number}") for number in range(200)]
