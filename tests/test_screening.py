@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from marketsift import workspace
 from marketsift.cli import find_jobs
 from marketsift.operators import merging, screening
+from marketsift.plans.crawls.pages import import_page_archive
 from marketsift.sources.page_files import write_page_table
 from marketsift.sources.tables import read_table
 from tests.support import page_jobs
@@ -135,14 +136,29 @@ def test_saved_files_meet_their_log_in_batches_and_are_never_shuffled(session, c
     assert not [columns for columns in carried if "html" in columns or "content" in columns]
 
 
+def merges_files_before_joining(frames):
+    """Whether some plans merge partitions, and all of them do so beneath their join."""
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in frames]
+    merged = [plan for plan in plans if "Coalesce" in plan]
+    return merged and all(plan.index("BroadcastHashJoin") < plan.index("Coalesce") for plan in merged)
+
+
 def test_a_task_joins_all_its_saved_files_to_the_log_at_once(session, computed, tmp_path):
     archive = write_tables(tmp_path / "archive", fetch_log=[dict(page_id=number) for number in range(200)])
     for number in range(200):
         (tmp_path / "archive" / f"{number}.html").write_text(f"page {number}")
     write_page_table(read_table(session, archive, "fetch_log"), archive, f"{tmp_path}/out.parquet")
 
-    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in computed]
-    merging_plans = [plan for plan in plans if "Coalesce" in plan]
-    assert merging_plans and all(plan.index("BroadcastHashJoin") < plan.index("Coalesce") for plan in merging_plans)
+    assert merges_files_before_joining(computed)
     stored = sorted((row.page_id, row.html) for row in table_rows(tmp_path, "out"))
     assert stored == [(number, f"page {number}") for number in range(200)]
+
+
+def test_a_utf8_import_joins_once_per_task_and_keeps_entries_without_a_file(session, computed, tmp_path):
+    archive = write_tables(tmp_path / "archive", fetch_log=[dict(page_id=number) for number in range(201)])
+    for number in range(200):
+        (tmp_path / "archive" / f"{number}.html").write_text(f"<title>{number}</title>")
+    titles = import_page_archive(session, archive, f"{tmp_path}/out").select("page_id", "title")
+
+    assert merges_files_before_joining(computed)
+    assert sorted(titles.collect()) == [*((number, str(number)) for number in range(200)), (200, None)]
