@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from marketsift.plans.crawls.pages import extraction_yield
 from marketsift.plans.rentals.listings import rental_snapshot_from_pages
 from tests.support import page_jobs
 from tests.support.tables import assert_same_rows, table_rows, write_tables
@@ -17,11 +18,12 @@ MOST_BYTES = 5 << 20
 @pytest.fixture(scope="module")
 def long_pages_dir(awkward_dir, tmp_path_factory):
     """A classifieds page, made up for the test, in so many padded captures that each of four tasks gets 10 MB."""
-    results, details = (list(map(vars, table_rows(awkward_dir, name))) for name in ("result_pages", "detail_pages"))
+    results = map(vars, table_rows(awkward_dir, "result_pages"))
+    others = {name: map(vars, table_rows(awkward_dir, name)) for name in ("crawls", "detail_pages")}
     page = max((page for page in results if page["site"] == "classifieds"), key=lambda page: len(page["html"] or ""))
     padded = page | {"html": page["html"].rjust(PAGE_BYTES)}
     captures = [padded | {"page_id": number} for number in range(PAGES)]
-    return write_tables(tmp_path_factory.mktemp("long"), result_pages=captures, detail_pages=details)
+    return write_tables(tmp_path_factory.mktemp("long"), result_pages=captures, **others)
 
 
 @pytest.fixture
@@ -32,8 +34,9 @@ def session(spark):
 
 @pytest.fixture
 def received(spark, monkeypatch):
-    """Counts the bytes that reach the parser, and its oversized batches."""
-    frame, total, oversized = type(spark.range(0)), spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    """Counts the bytes that reach the parser, its oversized batches, and its answers that cover too many pages."""
+    frame = type(spark.range(0))
+    total, oversized, long_answers = (spark.sparkContext.accumulator(0) for _ in range(3))
 
     def counted(batches):
         for batch in batches:
@@ -41,11 +44,16 @@ def received(spark, monkeypatch):
             oversized.add(batch.nbytes > MOST_BYTES)
             yield batch
 
+    def answered(batches):
+        for batch in batches:
+            long_answers.add(len(batch) * PAGE_BYTES > MOST_BYTES)
+            yield batch
+
     def counting(self, parse, schema, map_in_arrow=frame.mapInArrow):
-        return map_in_arrow(self, lambda batches: parse(counted(batches)), schema)
+        return map_in_arrow(self, lambda batches: answered(parse(counted(batches))), schema)
 
     monkeypatch.setattr(frame, "mapInArrow", counting)
-    return SimpleNamespace(total=total, oversized=oversized)
+    return SimpleNamespace(total=total, oversized=oversized, long_answers=long_answers)
 
 
 def test_the_snapshot_parses_all_pages_in_small_batches(session, long_pages_dir, received):
@@ -53,3 +61,14 @@ def test_the_snapshot_parses_all_pages_in_small_batches(session, long_pages_dir,
     assert expected
     assert_same_rows(rental_snapshot_from_pages(session, long_pages_dir), expected)
     assert received.total.value >= PAGES * PAGE_BYTES and received.oversized.value == 0
+
+
+def test_the_yield_counts_all_pages_in_small_batches(session, long_pages_dir, received):
+    assert_same_rows(extraction_yield(session, long_pages_dir), page_jobs.extraction_yield(long_pages_dir))
+    assert received.total.value >= PAGES * PAGE_BYTES and received.oversized.value == 0
+
+
+def test_a_sessions_own_batch_size_is_kept_and_its_batches_are_read_in_parts(session, long_pages_dir, received):
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert_same_rows(extraction_yield(session, long_pages_dir), page_jobs.extraction_yield(long_pages_dir))
+    assert received.oversized.value > 0 and received.long_answers.value == 0
