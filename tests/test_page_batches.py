@@ -6,6 +6,7 @@ import pytest
 
 from marketsift.plans.crawls.pages import extraction_yield
 from marketsift.plans.rentals.listings import rental_snapshot_from_pages
+from marketsift.streaming.pages import stream_snapshot_from_pages
 from tests.support import page_jobs
 from tests.support.tables import assert_same_rows, table_rows, write_tables
 
@@ -72,3 +73,9 @@ def test_a_sessions_own_batch_size_is_kept_and_its_batches_are_read_in_parts(ses
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
     assert_same_rows(extraction_yield(session, long_pages_dir), page_jobs.extraction_yield(long_pages_dir))
     assert received.oversized.value > 0 and received.long_answers.value == 0
+
+
+def test_the_stream_parses_all_pages_in_small_batches(session, long_pages_dir, received):
+    expected = page_jobs.rental_snapshot_from_pages(long_pages_dir)
+    assert_same_rows(stream_snapshot_from_pages(session, long_pages_dir), expected)
+    assert received.total.value >= PAGES * PAGE_BYTES and received.oversized.value == 0
