@@ -25,6 +25,7 @@ from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, UserDefinedTableFun
 from marketsift.functions import quoted
 from marketsift.functions.text import WHITE_SPACE
 from marketsift.operators.cards import markup
+from marketsift.session import use_page_batches
 
 FUNCTION_NAME = "cards"
 
@@ -73,6 +74,8 @@ def card_function() -> UserDefinedTableFunction:
 
 def register_card_function(spark: SparkSession, name: str = FUNCTION_NAME) -> None:
     """Make the function available to the session's SQL."""
+    # Spark turns a whole batch of pages into Python rows before it hands the first to the function.
+    use_page_batches(spark)
     spark.udtf.register(name, card_function())
 
 

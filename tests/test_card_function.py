@@ -1,12 +1,15 @@
 """Cards read in SQL equal those of the DataFrame operators."""
 
+import gc
 import re
 from collections import defaultdict
 from statistics import fmean
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Row
 
+from marketsift.operators import markup
 from marketsift.operators.card_function import query_tables
 from marketsift.operators.cards import extract_cards
 from marketsift.plans.crawls.analysts import query_stored_tables, seller_rents_by_sql
@@ -77,3 +80,21 @@ def test_mistakes_surface_before_any_task_runs(spark, arguments, complaint):
 def test_the_statement_reads_only_the_sites_markup(spark, sample_dir):
     plan = seller_rents_by_sql(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(site,classifieds)" in plan and "ArrowEvalPythonUDTF" in plan and "captured_at" not in plan
+
+
+def test_python_holds_only_a_few_megabytes_of_a_tasks_pages(spark, monkeypatch):
+    class CountingReader:
+        """Gives each page one card, which tells how many pages were in memory when the first was read."""
+
+        def __init__(self, *layout):
+            self.held = sum(type(value) is Row and value[:1] == ("long",) for value in gc.get_objects())
+
+        def read(self, html, url):
+            return [(str(self.held),)]
+
+    monkeypatch.setattr(markup, "CardReader", CountingReader)
+    session, page_bytes = spark.newSession(), 100_000
+    pages = session.range(0, 200, numPartitions=1).selectExpr("'long' AS site", f"lpad(id, {page_bytes}) AS html")
+    sql = "SELECT count(*), max(int(held)) FROM cards(TABLE(pages), 'li', held => 'b')"
+    cards, held = query_tables(session, sql, pages=pages).first()
+    assert cards == 200 and 0 < held * page_bytes < 5 << 20
