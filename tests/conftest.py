@@ -61,7 +61,9 @@ def results(spark, data_dir, request):
 
 
 @pytest.fixture
-def reported(caplog):
+def reported(caplog, monkeypatch):
     """What the jobs log."""
+    # Once PySpark has logged a query's error, it switches pytest's handler to JSON, which escapes line breaks.
+    monkeypatch.setattr(caplog.handler, "format", logging.Formatter().format)
     caplog.set_level(logging.INFO, logger="marketsift")
     return caplog
