@@ -57,12 +57,13 @@ def write_page_table(
 
     The log is matched with the files by their paths alone. It then comes to the files rather than they to it: the
     matched entries are measured and cut into batches of about ``batch_bytes``, and each batch is broadcast to a
-    scan of only its own files.
+    scan of only its own files. Nothing but these batches is broadcast.
     """
     spark = fetches.sparkSession
     files, page_id = _html_files(spark, folder), first_match("path", r"/(-?[0-9]+)\.html\z").try_cast("long")
     listed = files.select(page_id.alias("page_id"), F.struct("path", "length", _share().alias("share")).alias("file"))
-    matched = fetches.join(listed.groupBy("page_id").agg(F.max("file").alias("file")), "page_id")
+    # Left to choose, Spark goes by the log's compressed size, and sends it whole although it may unpack thirtyfold.
+    matched = fetches.join(listed.groupBy("page_id").agg(F.max("file").alias("file")).hint("merge"), "page_id")
     entries = stage_as_table(
         matched.select(*fetches.columns, "file.*"),
         own_bytes=F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)),
@@ -85,7 +86,7 @@ def write_page_table(
 
     written = spark.read.schema("page_id bigint").parquet(target) if batches else entries.rows
     no_page = dict.fromkeys(("html", "encoding", "decided_by"), F.lit(None).cast("string"))
-    missing = Tally(fetches.join(written, "page_id", "anti").withColumns(no_page))
+    missing = Tally(fetches.join(written.hint("merge"), "page_id", "anti").withColumns(no_page))
     missing.rows.write.mode("append").parquet(target)
     if count := missing.figures()["count"]:
         log.warning("%d of %d logged pages have no file, or an empty one", count, stored + count)

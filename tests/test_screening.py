@@ -1,5 +1,7 @@
 """However many pages are chosen, their markup stays in the task that reads it, and the rows are the same."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -15,13 +17,13 @@ from tests.support.tables import assert_same_rows, table_rows, write_tables
 JOBS = find_jobs()
 
 
-def exchanged(frame):
-    """The columns and nested fields that each shuffle or broadcast of a frame's plan carries."""
+def exchanged(frame, kind="Exchange"):
+    """The columns and nested fields that each shuffle or broadcast of a frame's plan carries, or each of one kind."""
 
     def walk(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from walk(node.initialPlan())
-        if node.nodeName().endswith("Exchange"):
+        if node.nodeName().endswith(kind):
             yield node.schema().catalogString()
         for number in range(node.children().size()):
             yield from walk(node.children().apply(number))
@@ -162,3 +164,18 @@ def test_a_utf8_import_joins_once_per_task_and_keeps_entries_without_a_file(sess
 
     assert merges_files_before_joining(computed)
     assert sorted(titles.collect()) == [*((number, str(number)) for number in range(200)), (200, None)]
+
+
+def test_a_log_that_is_small_on_disk_is_still_broadcast_only_in_batches(spark, computed, tmp_path):
+    log = [dict(page_id=number, url=f"https://site.example/{number}") for number in (*range(41), 7, 40, None)]
+    archive = write_tables(tmp_path / "archive", fetch_log=log)
+    pages = {number: f"page {number}" for number in (*range(40), 99)}
+    for number, html in pages.items():
+        (tmp_path / "archive" / f"{number}.html").write_text(html)
+    write_page_table(read_table(spark, archive, "fetch_log"), archive, f"{tmp_path}/out.parquet", batch_bytes=3000)
+
+    # Only a batch of matched entries has both a file's path and the log's columns.
+    broadcast = [columns for frame in computed for columns in exchanged(frame, "BroadcastExchange")]
+    assert broadcast and not [columns for columns in broadcast if "path" not in columns or "url" not in columns]
+    stored = Counter((row.page_id, row.html) for row in table_rows(tmp_path, "out"))
+    assert stored == Counter((entry["page_id"], pages.get(entry["page_id"])) for entry in log)
